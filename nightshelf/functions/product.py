@@ -41,3 +41,12 @@ def list_tokens(text: str, blanks: Sequence[str] = BLANK_TEXTS) -> str:
 def link_targets(text: str) -> str:
     """The distinct products that a list names."""
     return f"array_except({list_tokens(text)}, array(''))"
+
+
+def check_digit(barcode: str, digits: int) -> str:
+    """The GS1 check digit in which a barcode of this many digits has to end."""
+    weighted = (
+        f"{3 if (digits - place) % 2 else 1} * try_cast(substr({barcode}, {place}, 1) AS INT)"
+        for place in range(1, digits)
+    )
+    return f"pmod(-({' + '.join(weighted)}), 10)"

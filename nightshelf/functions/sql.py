@@ -43,10 +43,13 @@ def text_at(position: str, texts: Iterable[str | None]) -> str:
     return f"{array_of(map(literal, texts))}[{position}]"
 
 
-def lookup(value: str, table: Mapping[str, str]) -> str:
+def lookup(value: str, table: Mapping[str, str | None]) -> str:
     """The text that a constant table holds for `value`, or null."""
-    cases = (f"WHEN {literal(key)} THEN {literal(text)}" for key, text in table.items())
-    return f"CASE {value} {' '.join(cases)} END"
+    keys_of: dict[str | None, list[str]] = {}
+    for key, text in table.items():
+        keys_of.setdefault(text, []).append(key)
+    cases = (f"WHEN {is_one_of(value, keys)} THEN {literal(t)}" for t, keys in keys_of.items())
+    return f"CASE {' '.join(cases)} END"
 
 
 def string_map(entries: Mapping[str, str]) -> str:

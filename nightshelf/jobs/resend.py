@@ -10,6 +10,7 @@ from nightshelf.operators.snapshot import current_rows, narrow_sources
 from nightshelf.sinks.outputs import Outputs
 from nightshelf.sinks.publish import RequestLimits, product_outcomes, publish
 from nightshelf.sources.tables import Sources
+from nightshelf.storage import files
 from nightshelf.storage.scratch import WorkingTable, materialize
 from nightshelf.transports.delivery import Transport
 
@@ -28,6 +29,8 @@ def resend_failures(
     Returns each such product with its `outcome` and two statuses. One that has left the snapshot
     is not sent and is 'gone'.
     """
+    if files.exists(sources.spark, outputs.path("responses", run_id)):
+        raise FileExistsError(f"run {run_id} already has responses; choose a new run id")
     codes = failing_products(response_log).selectExpr(f"identifier AS {KEY}").distinct()
     codes = materialize(codes, "failing-codes")
     rows = WorkingTable(current_rows(narrow_sources(sources, codes)), "resent-rows")

@@ -5,13 +5,26 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from nightshelf.functions.sql import array_of, literal, quoted
-from nightshelf.functions.text import encoding_checks, loose_code
+from nightshelf.functions.product import check_digit
+from nightshelf.functions.sql import array_of, literal, named_struct, quoted
+from nightshelf.functions.text import blank_to_null, encoding_checks, is_digits, loose_code
 from nightshelf.model.schemas import KEY
 from nightshelf.operators.columns import aggregate, melt, strip_trailing_spaces, text_columns
-from nightshelf.operators.erp import MAIN_WAREHOUSE, item_codes, warehouse_rows
+from nightshelf.operators.erp import MAIN_WAREHOUSE, item_codes, only_active, warehouse_rows
 from nightshelf.operators.snapshot import erp_rows
 from nightshelf.sources.tables import Sources
+from nightshelf.storage.scratch import materialize
+
+# The ERP's barcode columns, with the number of digits that each should have.
+BARCODE_DIGITS = {"udf_upc": 12, "udf_gtin14": 14}
+
+# Pairs of ERP prices of which the first should not be below the second, by the name of the conflict.
+PRICE_FLOORS = {
+    "price_below_cost": ("standard_unit_price", "standard_unit_cost"),
+    "price_below_advertised_minimum": ("standard_unit_price", "udf_map_price"),
+    "list_price_below_price": ("suggested_retail_price", "standard_unit_price"),
+    "vendor_price_below_cost": ("udf_amazon_vendor_price", "standard_unit_cost"),
+}
 
 
 def items_left_out(
@@ -93,10 +106,12 @@ def orphan_rows(items: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that several rows have, and the columns in which these rows disagree.
 
-    The key column alone shows which keys repeat; only their rows are compared in full.
+    The key column alone shows which keys repeat. They are stored first, so that Spark knows how
+    few they are and can pick their rows out without shuffling the table.
     """
     others = sorted(column for column in rows.columns if column != key)
-    repeated = aggregate(rows, [key], copies="count(*)").where("copies > 1").select(key)
+    counts = aggregate(rows, [key], copies="count(*)")
+    repeated = materialize(counts.where("copies > 1").select(key), "repeated-keys")
     variants = aggregate(rows.join(repeated, key, "left_semi"), rows.columns, _copies="count(*)")
 
     def name_if_conflicting(column: str) -> str:
@@ -136,3 +151,39 @@ def snapshot_encoding_problems(sources: Sources) -> DataFrame:
     for required in (sources.web_general, sources.web_product_info, erp):
         in_content = in_content.join(required.select(KEY).distinct(), KEY, "left_semi")
     return encoding_problems(erp).unionByName(in_content).distinct()
+
+
+def barcode_problems(items: DataFrame) -> DataFrame:
+    """Each barcode that is 'malformed', a 'placeholder' of zeros, or has a 'wrong_check_digit'."""
+
+    def finding(column: str, digits: int) -> str:
+        barcode = blank_to_null(column)
+        problem = f"""
+            CASE WHEN NOT {is_digits(barcode, digits)} THEN 'malformed'
+                 WHEN {column} = repeat('0', {digits}) THEN 'placeholder'
+                 WHEN right({column}, 1) <> string({check_digit(column, digits)})
+                     THEN 'wrong_check_digit' END"""
+        return named_struct({"barcode": column, "problem": problem})
+
+    findings = {column: finding(column, digits) for column, digits in BARCODE_DIGITS.items()}
+    checked = melt(strip_trailing_spaces(items), [KEY], findings, "column_name", "finding")
+    return checked.selectExpr(KEY, "column_name", "finding.*").where("problem IS NOT NULL")
+
+
+def price_conflicts(
+    items: DataFrame, floors: Mapping[str, tuple[str, str]] = PRICE_FLOORS
+) -> DataFrame:
+    """Each price of an active item that is below another of its prices which should be its floor."""
+    findings = {
+        name: f"IF({amount} < {floor}, {named_struct({'amount': amount, 'floor': floor})}, NULL)"
+        for name, (amount, floor) in floors.items()
+    }
+    active = only_active(strip_trailing_spaces(items))
+    return melt(active, [KEY, "product_line"], findings, "conflict", "prices").selectExpr(
+        KEY,
+        "product_line",
+        "conflict",
+        "prices.amount",
+        "prices.floor AS floor_amount",
+        "prices.floor - prices.amount AS shortfall",
+    )

@@ -11,6 +11,7 @@ from nightshelf.model.attributes import ASSOCIATIONS, DEFAULT_MAP, AttributeMap,
 from nightshelf.operators.columns import aggregate
 from nightshelf.operators.documents import RowMapping
 from nightshelf.operators.erp import item_codes
+from nightshelf.storage.scratch import materialize
 
 _LISTS = {a.catalog_field: quoted(a.catalog_field, "associations") for a in ASSOCIATIONS}
 _ALL_ENTRIES = f"concat({', '.join(f'coalesce({ids}, array())' for ids in _LISTS.values())})"
@@ -161,15 +162,13 @@ def disable_products(catalog: DataFrame, identifiers: DataFrame) -> DataFrame:
         field: f"filter({entries}, id -> id IS NULL OR NOT array_contains(lost, id))"
         for field, entries in _LISTS.items()
     }
-    return (
-        catalog.join(identifiers.selectExpr("identifier", "true AS gone"), "identifier", "left")
-        .join(losses, "identifier", "left")
-        .selectExpr(
-            "identifier",
-            "enabled AND gone IS NULL AS enabled",
-            "attribute_values",
-            f"IF(lost IS NULL, associations, {named_struct(remaining)}) AS associations",
-        )
+    gone = identifiers.selectExpr("identifier", "true AS gone")
+    edits = materialize(gone.join(losses, "identifier", "full"), "catalog-edits")
+    return catalog.join(edits, "identifier", "left").selectExpr(
+        "identifier",
+        "enabled AND gone IS NULL AS enabled",
+        "attribute_values",
+        f"IF(lost IS NULL, associations, {named_struct(remaining)}) AS associations",
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from nightshelf.functions.product import link_targets
-from nightshelf.functions.sql import array_of, is_one_of, named_struct, quoted
+from nightshelf.functions.sql import array_of, is_one_of, named_struct, quoted, text_at
 from nightshelf.functions.text import as_text
 from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap, Kind
 from nightshelf.model.schemas import KEY
@@ -46,6 +46,35 @@ def column_changes(pairs: DataFrame, attribute_map: AttributeMap = DEFAULT_MAP)
     )
 
 
+def change_summary(pairs: DataFrame) -> DataFrame:
+    """Per column, among the products in both snapshots: how many were set, changed or cleared.
+
+    A source table that was extracted only in part shows here as a column cleared for many.
+    """
+    columns = pairs.schema["current"].dataType.names
+
+    def fate(column: str) -> str:
+        old, new = _both_sides(column)
+        return f"""CASE WHEN {old} IS NULL THEN IF({new} IS NULL, 'empty', 'set')
+                        WHEN {new} IS NULL THEN 'cleared'
+                        WHEN {old} = {new} THEN 'kept' ELSE 'changed' END"""
+
+    in_both = pairs.where("previous IS NOT NULL AND current IS NOT NULL")
+    counts = aggregate(
+        in_both.selectExpr(f"posexplode({array_of(map(fate, columns))}) AS (place, fate)"),
+        ["place"],
+        filled_before="count_if(fate NOT IN ('empty', 'set'))",
+        newly_set="count_if(fate = 'set')",
+        changed="count_if(fate = 'changed')",
+        cleared="count_if(fate = 'cleared')",
+    )
+    return counts.selectExpr(
+        f"{text_at('place', columns)} AS column_name",
+        "* EXCEPT (place)",
+        "try_divide(cleared, filled_before) AS cleared_share",
+    )
+
+
 def attribute_patches(pairs: DataFrame, attribute_map: AttributeMap = DEFAULT_MAP) -> DataFrame:
     """The attributes to set, change or clear for each update.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from nightshelf.functions.sql import quoted, struct_of
 from nightshelf.model.schemas import KEY
-from nightshelf.operators.columns import aggregate, pick
+from nightshelf.operators.columns import aggregate
 
 EDIT_TIME = "date_updated"
 
@@ -34,11 +34,13 @@ def preferred_rows(
     wanted = [column for column in others if columns is None or column in columns]
     if not wanted:
         return rows.select(key).distinct()
-    order = [struct_of(others[: others.index(wanted[-1]) + 1])]
-    if EDIT_TIME in others:
-        order.insert(0, f"{EDIT_TIME} DESC NULLS LAST")
-    kept = keep_first_per_key(rows, [key], order)
-    return kept if columns is None else pick(kept, [key, *wanted])
+    # As one struct, a row is copied in one piece and serves as its own sort key.
+    row = struct_of(others[: others.index(wanted[-1]) + 1])
+    edited = EDIT_TIME if EDIT_TIME in others else "0"
+    packed = rows.selectExpr(quoted(key), f"{edited} AS _edited", f"{row} AS _row")
+    kept = keep_first_per_key(packed, [key], ["_edited DESC NULLS LAST", "_row"])
+    fields = ["_row.*"] if columns is None else [quoted(column, "_row") for column in wanted]
+    return kept.selectExpr(quoted(key), *fields)
 
 
 def drop_all_duplicates(rows: DataFrame, ignoring: Sequence[str]) -> DataFrame:

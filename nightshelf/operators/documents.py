@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from nightshelf.functions.product import enabled_flag, list_tokens, product_link, yes_no_to_boolean
-from nightshelf.functions.sql import array_of, literal, named_struct, quoted, struct_of, text_at
+from nightshelf.functions.sql import array_of, literal, lookup, named_struct, quoted, struct_of
 from nightshelf.functions.text import as_text, blank_to_null
 from nightshelf.model.attributes import DEFAULT_MAP, Association, Attribute, AttributeMap, Kind
 from nightshelf.model.phases import ASSOCIATIONS, PHASES, VALUES, WHOLE_DOCUMENT
@@ -74,15 +74,17 @@ def attribute_values(rows: DataFrame, attribute_map: AttributeMap = DEFAULT_MAP)
     """One row per product and attribute that has a value, with its kind, text and unit."""
     mapping = RowMapping(attribute_map, rows.schema)
     attributes = attribute_map.attributes
-    cells = rows.selectExpr(
-        f"{mapping.identifier} AS identifier", f"posexplode({mapping.texts()}) AS (place, data)"
+    wide = rows.selectExpr(
+        f"{mapping.identifier} AS identifier",
+        *(f"{mapping.text(a)} AS {quoted(a.code)}" for a in attributes),
     )
-    return cells.where("data IS NOT NULL").selectExpr(
+    cells = wide.unpivot("identifier", None, "attribute", "data").where("data IS NOT NULL")
+    return cells.selectExpr(
         "identifier",
-        f"{text_at('place', (a.code for a in attributes))} AS attribute",
-        f"{text_at('place', (a.kind for a in attributes))} AS kind",
+        "attribute",
+        f"{lookup('attribute', {a.code: a.kind for a in attributes})} AS kind",
         "data",
-        f"{text_at('place', (a.unit for a in attributes))} AS unit",
+        f"{lookup('attribute', {a.code: a.unit for a in attributes})} AS unit",
     )
 
 

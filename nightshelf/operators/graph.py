@@ -18,10 +18,9 @@ from nightshelf.storage.scratch import WorkingTable, materialize, shared_folder
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has an edge to another, with its `group_id` and `group_size`.
 
-    The id is the group's smallest node. Every pass merges each node into the neighbour that comes
-    first in a fresh pseudo-random order. That removes a constant share of the nodes whatever the
-    graph's shape, so the passes are logarithmic in number and shrink geometrically (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    The id is the group's smallest node. Every pass merges nodes into nearby leaders, picked by a
+    fresh pseudo-random order so that no numbering of the nodes is a bad case. The graph shrinks
+    geometrically, and even a long chain takes a logarithmic number of passes.
     """
     remaining = WorkingTable(_undirected(edges), "edges")
     merges: list[WorkingTable] = []
@@ -46,13 +45,18 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str) -> str:
-        return f"named_struct('rank', xxhash64({seed}, {node}), 'node', {node})"
+    """A node's leader is its first neighbour or that one's first neighbour, whichever is first.
 
-    offers = edges.selectExpr(
-        "explode(array(src, dst)) AS node", f"least({ranked('src')}, {ranked('dst')}) AS offer"
+    Looking two steps ahead lets a hub and all its spokes agree in a single pass.
+    """
+    both_ways = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
+    ranked = f"named_struct('rank', xxhash64({seed}, dst), 'node', dst)"
+    firsts = aggregate(both_ways, ["src"], near=f"min({ranked})")
+    return (
+        firsts.selectExpr("src AS node", "near", "near.node AS via")
+        .join(firsts.toDF("via", "far"), "via")
+        .selectExpr("node", "least(near, far).node AS leader")
     )
-    return aggregate(offers, ["node"], leader="min(offer).node")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -124,43 +128,20 @@ def page_rank(
 
     A score is what flows in along edges plus a floor that is the same for all nodes. Scores sum to
     1, so the floor follows from the total inflow, and nodes without edges need no work in a pass.
-    Edges are partitioned once, a node with very many being split into blocks, and a pass shuffles
-    only one sum per node.
+    Edges are partitioned once, and a pass shuffles only one sum per node.
     """
     shared_folder(nodes.sparkSession)
     stored_edges = WorkingTable(edges, "edges")
-    ends = stored_edges.rows.selectExpr("stack(2, src, 0, 1, dst, 1, 0)")
-    degrees = WorkingTable(
-        aggregate(
-            nodes.selectExpr("node", "0 AS arrives", "0 AS leaves").union(ends),
-            ["node"],
-            links_in="sum(arrives)",
-            links_out="sum(leaves)",
-        ),
-        "degrees",
-    )
-    blocks = f"int(ceil(links_out / {edges_per_block}))"
-    routes = (
-        stored_edges.rows.join(degrees.rows.selectExpr("node AS dst", f"{blocks} AS blocks"), "dst")
-        .join(degrees.rows.selectExpr("node AS src", "links_out"), "src")
-        .selectExpr("*", f"pmod(hash(dst), {blocks}) AS block")
-        .repartition("src", "block")
-        .sortWithinPartitions("src", "block")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    degrees = WorkingTable(_numbered_degrees(nodes, stored_edges.rows, edges_per_block), "degrees")
+    routes = _routes(stored_edges.rows, degrees.rows).persist(StorageLevel.MEMORY_AND_DISK)
     node_count = max(degrees.row_count, 1)
     floor = 1 / node_count
-    inflows = degrees.rows.selectExpr("node AS dst", "0 AS blocks", "0D AS inflow").limit(0)
+    inflows = degrees.rows.selectExpr("id", "blocks", "0D AS inflow").limit(0)
     try:
         for _ in range(iterations):
-            per_block = inflows.where("blocks > 0").selectExpr(
-                "dst AS src", "explode(sequence(0, blocks - 1)) AS block", "inflow"
-            )
-            passed_on = f"{damping!r}D * ({floor!r}D + coalesce(inflow, 0)) / links_out"
-            flows = routes.join(per_block, ["src", "block"], "left")
             total = Observation()
             inflows = (
-                aggregate(flows, ["dst", "blocks"], inflow=f"sum({passed_on})")
+                _pass_on(routes, inflows, floor, damping)
                 .observe(total, F.expr("coalesce(sum(inflow), 0) AS inflow"))
                 .checkpoint()
             )
@@ -168,6 +149,40 @@ def page_rank(
     finally:
         routes.unpersist()
     stored_edges.drop()
-    return degrees.rows.join(inflows.withColumnRenamed("dst", "node"), "node", "left").selectExpr(
+    return degrees.rows.join(inflows, "id", "left").selectExpr(
         "node", "links_in", "links_out", f"{floor!r}D + coalesce(inflow, 0) AS score"
     )
+
+
+def _numbered_degrees(nodes: DataFrame, edges: DataFrame, edges_per_block: int) -> DataFrame:
+    """Each node's degrees, a numeric `id`, and the number of `blocks` that its edges fill."""
+    ends = edges.selectExpr("stack(2, src, 0, 1, dst, 1, 0)")
+    degrees = aggregate(
+        nodes.selectExpr("node", "0 AS arrives", "0 AS leaves").union(ends),
+        ["node"],
+        links_in="sum(arrives)",
+        links_out="sum(leaves)",
+        blocks=f"int(ceil(sum(leaves) / {edges_per_block}))",
+    )
+    return degrees.selectExpr("*", "monotonically_increasing_id() AS id")
+
+
+def _routes(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The edges by number, partitioned by sender and block so that no sender fills a partition."""
+    senders = degrees.selectExpr("node AS src", "id AS sender", "links_out", "blocks AS spread")
+    return (
+        edges.join(degrees.selectExpr("node AS dst", "id", "blocks"), "dst")
+        .join(senders, "src")
+        .selectExpr("sender", "pmod(hash(id), spread) AS block", "links_out", "id", "blocks")
+        .repartition("sender", "block")
+        .sortWithinPartitions("sender", "block")
+    )
+
+
+def _pass_on(routes: DataFrame, inflows: DataFrame, floor: float, damping: float) -> DataFrame:
+    per_block = inflows.where("blocks > 0").selectExpr(
+        "id AS sender", "explode(sequence(0, blocks - 1)) AS block", "inflow"
+    )
+    share = f"{damping!r}D * ({floor!r}D + coalesce(inflow, 0)) / links_out"
+    flows = routes.join(per_block, ["sender", "block"], "left")
+    return aggregate(flows, ["id", "blocks"], inflow=f"sum({share})")

@@ -10,20 +10,26 @@ from nightshelf.model.schemas import CONTENT, KEY, TABLES
 from nightshelf.operators.columns import pick
 from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.erp import MAIN_WAREHOUSE, erp_extract
+from nightshelf.operators.skew import ROWS_PER_SHARE, SHARE, CrowdedKeys, join_columns
 from nightshelf.sources.tables import SOURCE_TABLES, Sources
 
 GENERAL_KEY = "general_item_code"
 
 
 def content_extract(
-    general: DataFrame, info: DataFrame, google: DataFrame, product_lines: DataFrame
+    general: DataFrame,
+    info: DataFrame,
+    google: DataFrame,
+    product_lines: DataFrame,
+    rows_per_share: int = ROWS_PER_SHARE,
 ) -> DataFrame:
     """Each general row with whatever the other three web tables hold for it.
 
     `general_item_code` is always filled, while `item_code` is null for a product without an info
-    row. Repeated keys multiply.
+    row. Repeated keys multiply; a key that gives over `rows_per_share` rows is split over tasks.
     """
-    return _join_content(_with_brand_style(general, product_lines), info, google)
+    crowded = _crowded_content(general, info, google, rows_per_share)
+    return _spread_content(crowded, product_lines).drop(SHARE)
 
 
 def enrich_items(erp: DataFrame, content: DataFrame, require_info: bool = True) -> DataFrame:
@@ -33,7 +39,8 @@ def enrich_items(erp: DataFrame, content: DataFrame, require_info: bool = True)
     """
     if require_info:
         content = content.where(f"{KEY} IS NOT NULL")
-    return erp.join(content.drop(KEY).withColumnRenamed(GENERAL_KEY, KEY), KEY, "left")
+    by_code = content.drop(KEY).withColumnRenamed(GENERAL_KEY, KEY)
+    return erp.join(by_code, join_columns(erp, KEY), "left")
 
 
 def erp_rows(sources: Sources, warehouse_code: str = MAIN_WAREHOUSE) -> DataFrame:
@@ -44,13 +51,19 @@ def erp_rows(sources: Sources, warehouse_code: str = MAIN_WAREHOUSE) -> DataFram
 
 
 def build_snapshot(
-    sources: Sources, warehouse_code: str = MAIN_WAREHOUSE, require_info: bool = True
+    sources: Sources,
+    warehouse_code: str = MAIN_WAREHOUSE,
+    require_info: bool = True,
+    rows_per_share: int = ROWS_PER_SHARE,
 ) -> DataFrame:
     """The whole snapshot, with one row for every combination of a product's source rows."""
-    content = content_extract(
-        sources.web_general, sources.web_product_info, sources.web_google, sources.web_product_line
+    crowded = _crowded_content(
+        sources.web_general, sources.web_product_info, sources.web_google, rows_per_share
     )
-    return enrich_items(erp_rows(sources, warehouse_code), content, require_info)
+    needed = ["general", "info"] if require_info else ["general"]
+    erp = crowded.copy_to_shares(erp_rows(sources, warehouse_code), if_in=needed)
+    content = _spread_content(crowded, sources.web_product_line)
+    return enrich_items(erp, content, require_info).drop(SHARE)
 
 
 def current_rows(
@@ -98,11 +111,23 @@ def _with_brand_style(general: DataFrame, product_lines: DataFrame) -> DataFrame
     return general.join(product_lines, "product_line", "left").drop("product_line")
 
 
+def _crowded_content(
+    general: DataFrame, info: DataFrame, google: DataFrame, rows_per_share: int
+) -> CrowdedKeys:
+    return CrowdedKeys({"general": general, "info": info, "google": google}, KEY, rows_per_share)
+
+
+def _spread_content(crowded: CrowdedKeys, product_lines: DataFrame) -> DataFrame:
+    general = _with_brand_style(crowded.spread("general"), product_lines)
+    return _join_content(general, crowded.spread("info"), crowded.spread("google"))
+
+
 def _join_content(general: DataFrame, info: DataFrame, google: DataFrame) -> DataFrame:
+    keyed_info = info.selectExpr(f"{KEY} AS {GENERAL_KEY}", "*")
     joined = (
-        general.join(google, KEY, "left")
+        general.join(google, join_columns(general, KEY), "left")
         .withColumnRenamed(KEY, GENERAL_KEY)
-        .join(info.selectExpr(f"{KEY} AS {GENERAL_KEY}", "*"), GENERAL_KEY, "left")
+        .join(keyed_info, join_columns(general, GENERAL_KEY), "left")
     )
     present = set(joined.columns)
-    return pick(joined, [GENERAL_KEY, KEY, *(c for c in CONTENT.names if c in present)])
+    return pick(joined, [c for c in (GENERAL_KEY, KEY, SHARE, *CONTENT.names) if c in present])

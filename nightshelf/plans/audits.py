@@ -1,6 +1,6 @@
 """Audits and profiles of the product data."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from nightshelf.operators.columns import strip_trailing_spaces
 from nightshelf.operators.erp import only_active
 from nightshelf.operators.snapshot import current_rows
 from nightshelf.plans.extracts import ERP_TABLES
+from nightshelf.session import side_by_side
 from nightshelf.sources.tables import read_sources, read_table, read_tables
 
 _WEB_TABLES = ("web_general", "web_product_info", "web_google")
@@ -44,11 +45,12 @@ def orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The repeated keys that multiply snapshot rows, and the columns in which they conflict."""
-    tables = read_tables(spark, tables_dir, *_UNENFORCED_KEYS)
-    findings = (
-        audits.repeated_keys(rows, key).selectExpr(f"{literal(name)} AS table_name", "*")
-        for rows, (name, key) in zip(tables, _UNENFORCED_KEYS.items())
-    )
+
+    def audit(name: str) -> DataFrame:
+        repeats = audits.repeated_keys(read_table(spark, tables_dir, name), _UNENFORCED_KEYS[name])
+        return repeats.selectExpr(f"{literal(name)} AS table_name", "*")
+
+    findings = side_by_side(spark, *(partial(audit, name) for name in _UNENFORCED_KEYS))
     return reduce(DataFrame.unionByName, findings)
 
 
@@ -57,6 +59,16 @@ def utf8_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.snapshot_encoding_problems(read_sources(spark, tables_dir))
 
 
+def barcode_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The barcodes that a marketplace would refuse, including those that only look right."""
+    return audits.barcode_problems(read_table(spark, tables_dir, "erp_item"))
+
+
+def price_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published prices that contradict each other, such as a sale price below cost."""
+    return audits.price_conflicts(read_table(spark, tables_dir, "erp_item"))
+
+
 def attribute_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How completely each attribute is filled among enabled products, per brand and overall."""
     enabled = only_active(current_rows(read_sources(spark, tables_dir)))

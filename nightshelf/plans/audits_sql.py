@@ -2,6 +2,7 @@
 
 from nightshelf.model.attributes import DEFAULT_MAP, Kind
 from nightshelf.model.schemas import SNAPSHOT, TABLES, TEXT
+from nightshelf.operators.audits import PRICE_FLOORS
 from nightshelf.plans.shared_sql import WITH_PRODUCTS, attributes_of, loose, text, union_all
 
 ITEMS_LEFT_OUT_SQL = f"""{WITH_PRODUCTS}
@@ -68,6 +69,26 @@ WHERE contains(cell, chr(65533))
 UNION SELECT item_code, column_name, 'control_char' FROM cells
 WHERE regexp_matches(translate(cell, chr(9) || chr(10) || chr(13), '   '), '[\x00-\x1F]')"""
 
+BARCODE_AUDIT_SQL = f"""{WITH_PRODUCTS},
+barcodes AS (
+    SELECT item_code, 'udf_upc' AS column_name, udf_upc AS barcode, 12 AS digits FROM items
+    UNION ALL SELECT item_code, 'udf_gtin14', udf_gtin14, 14 FROM items)
+SELECT item_code, column_name, barcode,
+       CASE WHEN length(barcode) <> digits OR regexp_matches(barcode, '[^0-9]') THEN 'malformed'
+            WHEN barcode::BIGINT = 0 THEN 'placeholder'
+            WHEN list_sum([(ascii(barcode[-i]) - 48) * (3 - 2 * (i % 2))
+                           FOR i IN range(1, digits + 1)]) % 10 <> 0 THEN 'wrong_check_digit'
+       END AS problem
+FROM barcodes WHERE barcode NOT IN ('', 'nan') AND problem IS NOT NULL"""
+
+PRICE_CONFLICTS_SQL = WITH_PRODUCTS + union_all(
+    f"""
+    SELECT item_code, product_line, '{name}' AS conflict, {amount} AS amount,
+           {floor} AS floor_amount, {floor} - {amount} AS shortfall
+    FROM items WHERE inactive_item IS DISTINCT FROM 'Y' AND {amount} < {floor}"""
+    for name, (amount, floor) in PRICE_FLOORS.items()
+)
+
 ATTRIBUTE_COMPLETENESS_SQL = f"""{WITH_PRODUCTS},
 enabled_rows AS (FROM current_rows WHERE inactive_item IS DISTINCT FROM 'Y'),
 cells AS (FROM ({attributes_of("enabled_rows")}) JOIN enabled_rows ON identifier = item_code)

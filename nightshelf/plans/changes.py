@@ -45,6 +45,11 @@ def column_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.column_changes(read_pairs(spark, tables_dir))
 
 
+def change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many products each column changed for, to stop a broken extract before it is sent."""
+    return changes.change_summary(read_pairs(spark, tables_dir))
+
+
 def needless_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which phases each updated product needs, and which would get an identical document."""
     return changes.phases_needed(read_pairs(spark, tables_dir))

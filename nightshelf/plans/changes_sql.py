@@ -41,10 +41,18 @@ _CELLS = ", ".join(
 )
 
 _WITH_CELLS = f"""{WITH_PRODUCTS},
-changed_cells AS (
-    FROM (SELECT item_code, unnest([{_CELLS}], recursive := true)
-          FROM current_rows c JOIN previous_rows p USING (item_code))
-    WHERE old_value IS DISTINCT FROM new_value)"""
+cells AS (
+    SELECT item_code, unnest([{_CELLS}], recursive := true)
+    FROM current_rows c JOIN previous_rows p USING (item_code)),
+changed_cells AS (FROM cells WHERE old_value IS DISTINCT FROM new_value)"""
+
+CHANGE_SUMMARY_SQL = f"""{_WITH_CELLS}
+SELECT column_name, count(old_value) AS filled_before,
+       count(new_value) FILTER (old_value IS NULL) AS newly_set,
+       count(*) FILTER (old_value <> new_value) AS changed,
+       count(old_value) FILTER (new_value IS NULL) AS cleared,
+       cleared / nullif(filled_before, 0) AS cleared_share
+FROM cells GROUP BY 1"""
 
 COLUMN_CHANGES_SQL = f"{_WITH_CELLS} FROM changed_cells"
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these; they only affect speed.
+# No result depends on these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -17,6 +17,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Write the few parts of a staged comparison side by side instead of sorting wide rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The JVM does not compile longer methods, and code generated for wide rows exceeds this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One sync uses more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -72,7 +72,7 @@ class RemotePim:
             reply = self._patch_with_retries("\n".join(payloads).encode())
             lines = [json.loads(line) for line in reply.splitlines() if line.strip()]
             answers = {line.get("identifier"): _answer(line) for line in lines}
-        except (HTTPException, ValueError, KeyError, AttributeError) as error:
+        except (HTTPException, ValueError, TypeError, KeyError, AttributeError) as error:
             raise TransportError(f"unreadable reply: {error!r}") from error
         passed_over = Answer(None, "the reply has no line for this product")
         return [answers.get(json.loads(payload)["identifier"], passed_over) for payload in payloads]
@@ -110,5 +110,9 @@ class RemotePim:
 
 
 def _answer(line: dict[str, Any]) -> Answer:
-    errors = line.get("errors")
-    return Answer(line.get("status_code"), line.get("message"), errors and json.dumps(errors) or None)
+    status, message, errors = (line.get(name) for name in ("status_code", "message", "errors"))
+    return Answer(
+        None if status is None else int(status),
+        None if message is None else str(message),
+        json.dumps(errors) if errors else None,
+    )
