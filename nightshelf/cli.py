@@ -175,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--folder", required=True, help="for the job's tables and checkpoint")
     streaming.add_argument("--every", type=int, help="keep going, with a batch every N seconds")
 
-    parser = argparse.ArgumentParser(prog="nightshelf", description="Keep a PIM in step with an ERP.")
+    parser = argparse.ArgumentParser("nightshelf", description="Keep a PIM in step with an ERP.")
     commands = parser.add_subparsers(required=True)
 
     def command(

@@ -69,6 +69,6 @@ def encoding_checks(text: str) -> dict[str, str]:
     valid = f"is_valid_utf8({text})"
     return {
         "invalid_utf8": f"(NOT {valid})",
-        "replacement_char": f"(contains({text}, '�') AND {valid})",
+        "replacement_char": f"(contains({text}, '\ufffd') AND {valid})",
         "control_char": f"({matches(text, _CONTROL_CHARACTER)} AND {valid})",
     }

@@ -1,5 +1,17 @@
 """Arithmetic on times without a zone. None of it depends on the session time zone."""
 
+from datetime import datetime
+
+
+def time_literal(time: datetime) -> str:
+    """A literal for a time without a zone."""
+    return f"TIMESTAMP_NTZ '{time}'"
+
+
+def is_between(time: str, start: datetime, end: datetime) -> str:
+    """Whether `time` lies in a period, both ends included."""
+    return f"({time} >= {time_literal(start)} AND {time} <= {time_literal(end)})"
+
 
 def whole_seconds(start: str, end: str) -> str:
     """The number of full seconds from `start` to `end`."""

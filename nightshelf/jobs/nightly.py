@@ -80,7 +80,9 @@ class SyncRun:
         self._options = options
         self._journal = Journal(state.spark, outputs.path("journal", run_id))
 
-    def advance(self, sources: Sources, transport: Transport, stop_after: Step | None = None) -> None:
+    def advance(
+        self, sources: Sources, transport: Transport, stop_after: Step | None = None
+    ) -> None:
         """Do the steps that no earlier start has finished."""
         attempt = self._journal.begin_attempt()
         actions = {
@@ -154,7 +156,8 @@ class SyncRun:
                 f"a later run has committed, so run {self.run_id} would send outdated documents"
             )
         limits = self._options.limits
-        publish_phase(self.documents(), phase, transport, self.outputs, self.run_id, limits, attempt)
+        documents = self.documents()
+        publish_phase(documents, phase, transport, self.outputs, self.run_id, limits, attempt)
 
     def _report(self) -> None:
         this_run = self.state.spark.sql(

@@ -34,7 +34,8 @@ def resend_failures(
     codes = failing_products(response_log).selectExpr(f"identifier AS {KEY}").distinct()
     codes = materialize(codes, "failing-codes")
     rows = WorkingTable(current_rows(narrow_sources(sources, codes)), "resent-rows")
-    responses = publish(build_documents(rows.rows, attribute_map), transport, outputs, run_id, limits)
+    documents = build_documents(rows.rows, attribute_map)
+    responses = publish(documents, transport, outputs, run_id, limits)
     rows.drop()
     answered = codes.toDF("identifier").join(product_outcomes(responses), "identifier", "left")
     return answered.selectExpr(

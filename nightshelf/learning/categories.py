@@ -35,7 +35,8 @@ def suggest_categories(products: DataFrame) -> DataFrame:
         products.selectExpr("*", label), f"{distinct_words(NAMING_COLUMNS)} AS words"
     )
     if not examples.row_count:
-        return with_answers(examples.rows, "string(NULL) AS predicted", "double(NULL) AS confidence")
+        nothing = ("string(NULL) AS predicted", "double(NULL) AS confidence")
+        return with_answers(examples.rows, *nothing)
 
     train = examples.rows.where(IS_TRAIN)
     categories = StringIndexer(inputCol="label", outputCol="category").fit(train)

@@ -53,7 +53,8 @@ def _with_features(examples: DataFrame) -> DataFrame:
     """Treat magnitudes far outside the usual, such as sizes in millimetres, as unknown."""
     quartiles = {name: f"percentile_approx({name}, array(0.25, 0.75))" for name in MAGNITUDES}
     known = {}
-    for name, found in aggregate(examples.where(IS_TRAIN), [], **quartiles).first().asDict().items():
+    usual = aggregate(examples.where(IS_TRAIN), [], **quartiles).first()
+    for name, found in usual.asDict().items():
         low, high = found or (0, 0)
         margin = 2 * (high - low)
         known[name] = f"coalesce({name} BETWEEN {low - margin}D AND {high + margin}D, false)"
@@ -65,4 +66,5 @@ def _with_features(examples: DataFrame) -> DataFrame:
         f"IF({test}, {value}, 0D)" for name, test in known.items() for value in ("1D", name)
     )
     terms = f"IF({has_size}, words, transform(words, word -> 'unsized ' || word))"
-    return examples.withColumns({"amounts": array_to_vector(F.expr(amounts)), "terms": F.expr(terms)})
+    features = {"amounts": array_to_vector(F.expr(amounts)), "terms": F.expr(terms)}
+    return examples.withColumns(features)

@@ -18,7 +18,7 @@ from nightshelf.storage.scratch import materialize
 # The ERP's barcode columns, with the number of digits that each should have.
 BARCODE_DIGITS = {"udf_upc": 12, "udf_gtin14": 14}
 
-# Pairs of ERP prices of which the first should not be below the second, by the name of the conflict.
+# Pairs of ERP prices of which the first should not be below the second, by the conflict's name.
 PRICE_FLOORS = {
     "price_below_cost": ("standard_unit_price", "standard_unit_cost"),
     "price_below_advertised_minimum": ("standard_unit_price", "udf_map_price"),
@@ -55,7 +55,7 @@ def items_left_out(
 
 
 def _stack_codes(tables: Mapping[str, DataFrame]) -> DataFrame:
-    tagged = (rows.selectExpr(f"{literal(name)} AS table_name", KEY) for name, rows in tables.items())
+    tagged = (t.selectExpr(f"{literal(name)} AS table_name", KEY) for name, t in tables.items())
     return reduce(DataFrame.unionByName, tagged)
 
 
@@ -173,7 +173,7 @@ def barcode_problems(items: DataFrame) -> DataFrame:
 def price_conflicts(
     items: DataFrame, floors: Mapping[str, tuple[str, str]] = PRICE_FLOORS
 ) -> DataFrame:
-    """Each price of an active item that is below another of its prices which should be its floor."""
+    """Each price of an active item that is below the price which should be its floor."""
     findings = {
         name: f"IF({amount} < {floor}, {named_struct({'amount': amount, 'floor': floor})}, NULL)"
         for name, (amount, floor) in floors.items()

@@ -185,7 +185,8 @@ def price_changes_by_line(pairs: DataFrame, attribute_map: AttributeMap = DEFAUL
         net_change="CAST(coalesce(sum(net_change), 0) AS DECIMAL(22, 2))",
     )
     medians = exact_median(per_ratio, group, "ratio", "products")
-    return join_null_safe(totals, medians.withColumnRenamed("median", "median_ratio"), group, "left")
+    summary = join_null_safe(totals, medians, group, "left")
+    return summary.withColumnRenamed("median", "median_ratio")
 
 
 def diff_disagreements(by_key: DataFrame, by_content: DataFrame) -> DataFrame:

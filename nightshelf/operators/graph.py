@@ -75,7 +75,7 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     """For edges with one `dst` per `src`: the `last` node of each src's chain and the `hops` to it.
 
     Both are null where the chain never ends. Each pass doubles the distance covered. While any
-    finite chain is unfinished, a pass finishes at least one, so the first idle pass ends the search.
+    finite chain is unfinished, a pass finishes at least one, so the first idle pass is the last.
     """
     goes_on = successors.selectExpr("src AS dst", "true AS goes_on")
     first_hop = successors.join(goes_on, "dst", "left").selectExpr(

@@ -20,7 +20,7 @@ LIST_COLUMNS = tuple(association.column for association in ASSOCIATIONS)
 def association_lists(
     rows: DataFrame, associations: Sequence[Association] = ASSOCIATIONS
 ) -> DataFrame:
-    """Every token of every list as it is sent, by `position`; one row of nulls for an empty list."""
+    """Every token of every list as it is sent, by `position`; an empty list gives one null row."""
     lists = {a.name: list_tokens(quoted(a.column)) for a in associations}
     return (
         melt(rows, [KEY], lists, "association", "tokens")

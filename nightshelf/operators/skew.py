@@ -63,7 +63,7 @@ class CrowdedKeys:
             **{name: f"count_if(_table = {literal(name)})" for name in self._tables},
         )
         joined_rows = " * ".join(f"greatest({quoted(name)}, 1D)" for name in self._tables)
-        sizes = (named_struct({"size": quoted(name), "name": literal(name)}) for name in self._tables)
+        sizes = (named_struct({"size": quoted(n), "name": literal(n)}) for n in self._tables)
         return counts.where(f"{joined_rows} > {rows_per_share}").selectExpr(
             "*",
             f"ceil({joined_rows} / {rows_per_share}) AS _shares",

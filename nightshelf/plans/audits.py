@@ -29,7 +29,7 @@ def items_left_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def content_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ERP items without web content, which row they lack, and whether a mistyped code is why."""
+    """The ERP items without web content, which row they lack, and whether a typo is the cause."""
     return audits.content_gaps(*read_tables(spark, tables_dir, "erp_item", *_WEB_TABLES))
 
 

@@ -39,7 +39,8 @@ QUALIFY origin = max(origin) OVER (PARTITION BY identifier, section, field)"""
 CATALOG_DRIFT_SQL = rf"""{_WITH_HELD},
 findings AS (
     SELECT coalesce(identifier, item_code) AS identifier,
-           CASE WHEN p.identifier IS NULL THEN 'not_in_pim' WHEN item_code IS NULL THEN 'only_in_pim'
+           CASE WHEN p.identifier IS NULL THEN 'not_in_pim'
+                WHEN item_code IS NULL THEN 'only_in_pim'
                 WHEN enabled <> (inactive_item IS DISTINCT FROM 'Y') THEN 'enabled_differs'
            END AS problem,
            NULL::VARCHAR AS attribute, NULL::VARCHAR AS source_data, NULL::VARCHAR AS pim_data,

@@ -58,7 +58,8 @@ COLUMN_CHANGES_SQL = f"{_WITH_CELLS} FROM changed_cells"
 
 NEEDLESS_RESENDS_SQL = f"""{_WITH_CELLS},
 before AS ({documents_of("previous_rows")}),
-cell_counts AS (SELECT item_code, count(*)::INTEGER AS changed_columns FROM changed_cells GROUP BY 1)
+cell_counts AS (
+    SELECT item_code, count(*)::INTEGER AS changed_columns FROM changed_cells GROUP BY 1)
 SELECT item_code AS identifier, changed_columns,
        sent.values_part <> before.values_part AS values_changed,
        sent.associations_part <> before.associations_part AS associations_changed,

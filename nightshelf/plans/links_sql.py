@@ -33,7 +33,8 @@ DANGLING_ASSOCIATIONS_SQL = f"""{_WITH_LINKS}
 SELECT association, target, count(*) AS referrers, min(item_code) AS first_referrer,
        CASE WHEN target IN (SELECT item_code FROM items) THEN 'left_out'
             WHEN target IN (SELECT item_code FROM last_snapshot) THEN 'removed'
-            WHEN {loose("target")} IN (SELECT {loose("item_code")} FROM current_rows) THEN 'mistyped'
+            WHEN {loose("target")} IN (SELECT {loose("item_code")} FROM current_rows)
+                THEN 'mistyped'
             ELSE 'unknown' END AS reason
 FROM current_links WHERE target NOT IN (SELECT item_code FROM current_rows) GROUP BY 1, 2"""
 
@@ -82,7 +83,8 @@ barcodes AS (
     WHERE regexp_full_match(barcode, '[0-9]{{14}}') AND regexp_matches(barcode, '[1-9]')),
 members AS (SELECT DISTINCT item_code FROM barcodes),
 neighbours AS MATERIALIZED (
-    SELECT a.item_code AS one, b.item_code AS other FROM barcodes a JOIN barcodes b USING (barcode)),
+    SELECT a.item_code AS one, b.item_code AS other
+    FROM barcodes a JOIN barcodes b USING (barcode)),
 {_SMALLEST_CONNECTED}
 FROM grouped WHERE group_size > 1"""
 
@@ -114,7 +116,8 @@ walks AS (
     SELECT item_code, successor AS reached, [item_code] AS passed FROM successors
     UNION ALL
     SELECT w.item_code, s.successor, list_append(passed, reached)
-    FROM walks w JOIN successors s ON s.item_code = reached WHERE NOT list_contains(passed, reached))
+    FROM walks w JOIN successors s ON s.item_code = reached
+    WHERE NOT list_contains(passed, reached))
 SELECT item_code, successor,
        CASE WHEN reached IS NULL THEN 'loop'
             WHEN reached IN (SELECT item_code FROM items) THEN 'resolved' ELSE 'dead_end' END

@@ -23,7 +23,9 @@ def publish_documents(spark: SparkSession, tables_dir: str, batch_size: int = 10
     return responses.select(*_ANSWER)
 
 
-def publish_to_remote_pim(spark: SparkSession, tables_dir: str, max_concurrent: int = 8) -> DataFrame:
+def publish_to_remote_pim(
+    spark: SparkSession, tables_dir: str, max_concurrent: int = 8
+) -> DataFrame:
     """Send today's changes to the live PIM at `PIM_BASE_URL`, logging in from the environment.
 
     Without that variable this is a dry run of the same HTTP client that opens no connection. The

@@ -15,11 +15,13 @@ tried AS (
     SELECT identifier, CASE WHEN length(description) > 4000 THEN 'payload too large'
                             WHEN values_status = 422 THEN 'bad UPC' END AS error
     FROM sent)
-SELECT identifier, error IS NULL AS delivered, error, count(error) OVER () AS fail_count FROM tried"""
+SELECT identifier, error IS NULL AS delivered, error, count(error) OVER () AS fail_count
+FROM tried"""
 
 RESEND_OPEN_FAILURES_SQL = f"""{WITH_PRODUCTS}, {RESPONSE_TABLES}
 SELECT identifier,
-       CASE is_accepted WHEN true THEN 'accepted' WHEN false THEN 'failed' ELSE 'gone' END AS outcome,
+       CASE is_accepted WHEN true THEN 'accepted' WHEN false THEN 'failed' ELSE 'gone' END
+           AS outcome,
        values_status, associations_status
 FROM (SELECT DISTINCT identifier FROM last_of_all WHERE NOT is_ok)
 LEFT JOIN ({documents_of("current_rows")}) USING (identifier)"""

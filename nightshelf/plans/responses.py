@@ -46,7 +46,7 @@ def alert_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What each run sent per phase, and how many products ended accepted, rejected or unanswered."""
+    """What each run sent per phase, and how many products were accepted, rejected or unanswered."""
     return responses.run_summary(_read_log(spark, tables_dir))
 
 

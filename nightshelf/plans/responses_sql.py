@@ -82,7 +82,8 @@ FROM marked GROUP BY 1, 2"""
 
 REJECTION_CAUSES_SQL = f"""WITH {RESPONSE_TABLES},
 parsed AS (
-    SELECT *, json_extract(CASE WHEN json_valid(errors_json) THEN errors_json END, '$[*]') AS listed,
+    SELECT *, CASE WHEN json_valid(errors_json) THEN errors_json END AS valid_json,
+           json_extract(valid_json, '$[*]') AS listed,
            coalesce(list_distinct([json_type(e) FOR e IN listed]) = ['OBJECT'], false) AS usable
     FROM answers WHERE is_refused),
 causes AS (

@@ -33,7 +33,8 @@ def json_of(columns: Iterable[str]) -> str:
 
 def tokens(value: str) -> str:
     """The tokens of a list column."""
-    return f"CASE WHEN {value} NOT IN ('', 'nan') THEN string_split_regex({value}, '[|,]') ELSE [] END"
+    split = f"string_split_regex({value}, '[|,]')"
+    return f"CASE WHEN {value} NOT IN ('', 'nan') THEN {split} ELSE [] END"
 
 
 def loose(code: str) -> str:

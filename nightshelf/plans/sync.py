@@ -49,7 +49,9 @@ def run_sync(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) ->
     return _with_saved_price(run.outcomes(), run)
 
 
-def run_sync_by_content(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def run_sync_by_content(
+    spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Run the job under the `ByContent` policy; return each product sent and its answers."""
     options = nightly.SyncOptions(policy=ByContent())
     run = _Rehearsal(spark, tables_dir).run(run_date, stand_in_pim, options=options)
@@ -67,7 +69,9 @@ def run_sync_by_content(spark: SparkSession, tables_dir: str, run_date: date = R
     )
 
 
-def run_sync_first_load(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def run_sync_first_load(
+    spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Run the job without any state, so that it sends the whole catalog; count per brand."""
     run = _Rehearsal(spark, tables_dir, with_state=False).run(run_date, stand_in_pim)
     brands = run.changes().selectExpr(f"{KEY} AS identifier", "product_line")

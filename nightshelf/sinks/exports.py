@@ -13,12 +13,14 @@ from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap
 from nightshelf.operators.documents import measure_columns, payload_json
 from nightshelf.operators.validation import DEFAULT_RULES, Rule, check_documents
 from nightshelf.sources.delimited import csv_reader, csv_writer
+from nightshelf.storage import files
 
 
 def export_json_lines(documents: DataFrame, folder: str) -> DataFrame:
     """Write one document per line to `documents.jsonl`; returns each line's identifier and text."""
     path = f"{folder}/documents.jsonl"
-    documents.selectExpr(payload_json()).write.mode("overwrite").text(path)
+    with files.replacing(documents.sparkSession, path) as draft:
+        documents.selectExpr(payload_json()).write.text(draft)
     return documents.sparkSession.read.text(path).selectExpr(
         "get_json_object(value, '$.identifier') AS identifier", "value AS document"
     )
@@ -30,7 +32,8 @@ def export_measures(
     """Write each product's measures and their units to `measures.csv`."""
     path = f"{folder}/measures.csv"
     flat = measure_columns(rows, attribute_map)
-    csv_writer(flat).mode("overwrite").save(path)
+    with files.replacing(rows.sparkSession, path) as draft:
+        csv_writer(flat).save(draft)
     return csv_reader(rows.sparkSession, flat.schema).load(path)
 
 
@@ -55,8 +58,8 @@ def screen_documents(
         "violations",
         "IF(size(violations) = 0, 'ready', 'quarantined') AS verdict",
     )
-    writer = judged.write.partitionBy("verdict").option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(path)
+    with files.replacing(documents.sparkSession, path) as draft:
+        judged.write.partitionBy("verdict").parquet(draft)
     stored = documents.sparkSession.read.schema(judged.schema).parquet(path)
     return Screening(
         ready=stored.where("verdict = 'ready'").select("identifier", "document"),

@@ -4,6 +4,8 @@
     responses/run=<id>/during=<phase>/         Parquet, one row per payload
     transport_errors/run=<id>/during=<phase>/  CSV, one row per failed request
     error_report/run=<id>/                     CSV, one row per rejected product
+    item_errors/run=<id>/                      CSV, one row per failure of a per-item upsert
+    journal/run=<id>/                          the steps that a nightly run has finished
     alerts/                                    Parquet, one row per run and kind of failure
 
 Writing a run again replaces that run's part of a table and touches no other run.
@@ -17,7 +19,14 @@ from pyspark.sql.types import StructField, StructType
 from nightshelf.functions.sql import lookup
 from nightshelf.model.phases import PHASES
 from nightshelf.model.schemas import INT, LONG, PIM_RESPONSE, TEXT, TIME, schema_of
-from nightshelf.operators import alerts as alerting
+from nightshelf.operators.alerts import (
+    DEFAULT_ROUTES,
+    TRANSPORT_KINDS,
+    VALIDATION,
+    Route,
+    failure_counts,
+    route_alerts,
+)
 from nightshelf.operators.responses import error_report, transport_errors
 from nightshelf.session import side_by_side
 from nightshelf.sources.delimited import csv_reader, csv_writer
@@ -73,8 +82,8 @@ class Outputs:
 
         Sorting reads its input twice, so build the documents from stored rows.
         """
-        path = self.path("documents", run_id)
-        documents.orderBy("identifier").write.mode("overwrite").parquet(path)
+        with files.replacing(self.spark, self.path("documents", run_id)) as draft:
+            documents.orderBy("identifier").write.parquet(draft)
 
     def documents(self, run_id: int) -> DataFrame:
         """The recorded documents of a run."""
@@ -82,7 +91,8 @@ class Outputs:
 
     def write_responses(self, responses: DataFrame, run_id: int, phase: str) -> None:
         """Store the responses of one phase."""
-        responses.write.mode("overwrite").parquet(self.path("responses", run_id, phase))
+        with files.replacing(self.spark, self.path("responses", run_id, phase)) as draft:
+            responses.write.parquet(draft)
 
     def responses(self, run_id: int | None = None) -> DataFrame:
         """The stored responses."""
@@ -92,7 +102,7 @@ class Outputs:
     def write_transport_errors(self, log: DataFrame) -> None:
         """Write one log for each run and phase that occurs in `log`."""
         keyed = log.selectExpr("*", "run_id AS run", "phase AS during")
-        self._replace_parts(keyed, "transport_errors", "run", "during")
+        self._replace_runs(keyed, "transport_errors", "run", "during")
 
     def write_empty_transport_errors(self, run_id: int) -> None:
         """Give each phase of a run that has no log an empty one, to show that nothing failed."""
@@ -112,7 +122,7 @@ class Outputs:
         A large run is spread over several files, whose names follow the order of identifiers.
         """
         ordered = report.selectExpr("*", "run_id AS run").orderBy("run", "identifier")
-        self._replace_parts(ordered, "error_report", "run")
+        self._replace_runs(ordered, "error_report", "run")
 
     def error_report(self, run_id: int | None = None) -> DataFrame:
         """The written error reports."""
@@ -123,15 +133,26 @@ class Outputs:
         stored = self._load(self.spark.read.format("parquet").schema(ALERT), self.path("alerts"))
         return stored if run_id is None else stored.where(f"run_id = {run_id}")
 
+    def write_alerts(self, failures: DataFrame, routes: Mapping[str, Route]) -> None:
+        """Raise an alert for each dated failure count whose run has none of that kind yet."""
+        attachments = {VALIDATION: self.path("error_report", "<run>")} | {
+            kind: self.path("transport_errors", "<run>", phase)
+            for phase, kind in TRANSPORT_KINDS.items()
+        }
+        report_path = f"replace({lookup('kind', attachments)}, '<run>', string(run_id))"
+        new = failures.join(self.alerts(), ["run_id", "kind"], "left_anti")
+        alerts = route_alerts(new.selectExpr("*", f"{report_path} AS report_path"), routes)
+        alerts.write.mode("append").parquet(self.path("alerts"))
+
     def report_failures(
         self,
         responses: DataFrame,
         run_dates: DataFrame,
-        routes: Mapping[str, alerting.Route] = alerting.DEFAULT_ROUTES,
+        routes: Mapping[str, Route] = DEFAULT_ROUTES,
     ) -> None:
         """Write the transport logs and error reports of some runs, then alerts that point to them.
 
-        `run_dates` has each run's `run_date`. A run never gets a second alert of the same kind.
+        `run_dates` has each run's `run_date`.
         """
         report = WorkingTable(error_report(responses), "error-report")
         side_by_side(
@@ -139,24 +160,12 @@ class Outputs:
             lambda: self.write_transport_errors(transport_errors(responses)),
             lambda: self.write_error_report(report.rows),
         )
-        attachments = {alerting.VALIDATION: self.path("error_report", "<run>")} | {
-            kind: self.path("transport_errors", "<run>", phase)
-            for phase, kind in alerting.TRANSPORT_KINDS.items()
-        }
-        report_path = f"replace({lookup('kind', attachments)}, '<run>', string(run_id))"
-        new_failures = (
-            alerting.failure_counts(responses, report.rows)
-            .join(self.alerts(), ["run_id", "kind"], "left_anti")
-            .join(run_dates, "run_id")
-            .selectExpr("*", f"{report_path} AS report_path")
-        )
-        alerting.route_alerts(new_failures, routes).write.mode("append").parquet(self.path("alerts"))
+        self.write_alerts(failure_counts(responses, report.rows).join(run_dates, "run_id"), routes)
         report.drop()
 
-    def _replace_parts(self, rows: DataFrame, table: str, *part_columns: str) -> None:
-        writer = csv_writer(rows).partitionBy(*part_columns)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path(table))
+    def _replace_runs(self, rows: DataFrame, table: str, *part_columns: str) -> None:
+        with files.replacing_parts(self.spark, self.path(table)) as draft:
+            csv_writer(rows).partitionBy(*part_columns).save(draft)
 
     def _load(self, reader: DataFrameReader, path: str) -> DataFrame:
-        paths = [path] if files.exists(self.spark, path) else []
-        return reader.option("recursiveFileLookup", "true").load(paths)
+        return reader.option("recursiveFileLookup", "true").load(files.if_present(self.spark, path))

@@ -17,6 +17,7 @@ from nightshelf.operators.columns import aggregate, pick
 from nightshelf.operators.documents import payload_json
 from nightshelf.sinks.outputs import STORED_RESPONSE, Outputs
 from nightshelf.sources.delimited import csv_reader, csv_writer
+from nightshelf.storage import files
 from nightshelf.transports.delivery import DELIVERY_SCHEMA, Transport, deliver
 
 
@@ -108,7 +109,8 @@ def upsert_per_item(
         "identifier", "coalesce(message, 'status ' || status_code) AS error"
     )
     log_path = outputs.path("item_errors", run_id)
-    csv_writer(failures).mode("overwrite").save(log_path)
+    with files.replacing(outputs.spark, log_path) as draft:
+        csv_writer(failures).save(draft)
     log = csv_reader(outputs.spark, failures.schema).load(log_path)
     delivered = results.where(accepted()).selectExpr("identifier", "true AS delivered")
     everything = delivered.unionByName(

@@ -53,7 +53,8 @@ def parse_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         for f in schema
         if f.dataType != TEXT
     ]
-    checked = texts.selectExpr("*", f"coalesce({', '.join([*misfits, literal(None)])}) AS bad_column")
+    first_misfit = f"coalesce({', '.join([*misfits, literal(None)])})"
+    checked = texts.selectExpr("*", f"{first_misfit} AS bad_column")
     text = f"to_csv({struct_of(schema.names)}, {string_map(DIALECT)})"
     return checked.selectExpr(
         *(f"{value} AS {quoted(name)}" for name, value in typed.items()),

@@ -27,7 +27,7 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Parse the column `value`: the columns of `schema`, or only the `broken_line` if it misfits."""
+    """Parse the column `value` into the columns of `schema`, or else keep it as `broken_line`."""
     layout = StructType([*schema.fields, StructField(_UNREADABLE, TEXT)]).simpleString()
     parsed = parse_strictly("value", layout, columnNameOfCorruptRecord=_UNREADABLE)
     intact = (
@@ -53,13 +53,16 @@ def load_responses(lines: DataFrame, folder: str) -> LoadResult:
     intact = parsed.rows.where("broken_line IS NULL")
     responses = aggregate(intact, PIM_RESPONSE.names, deliveries="count(*)")
     broken = parsed.rows.where("broken_line IS NOT NULL").select("broken_line")
-    side_by_side(spark, lambda: responses.write.parquet(table), lambda: broken.write.text(quarantine))
+    side_by_side(
+        spark, lambda: responses.write.parquet(table), lambda: broken.write.text(quarantine)
+    )
     parsed.drop()
-    return LoadResult(spark.read.schema(responses.schema).parquet(table), spark.read.text(quarantine))
+    loaded = spark.read.schema(responses.schema).parquet(table)
+    return LoadResult(loaded, spark.read.text(quarantine))
 
 
 def response_load_summary(load: LoadResult) -> DataFrame:
-    """Lines and responses per run, phase and status, and one row for the quarantine if it has any."""
+    """Lines and responses per run, phase and status, and one more row for any quarantined lines."""
     loaded = aggregate(
         load.loaded.selectExpr("'loaded' AS load_status", "*"),
         ["load_status", "run_id", "phase", "status_code"],

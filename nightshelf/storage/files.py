@@ -1,7 +1,13 @@
-"""The few file operations that Spark's readers and writers do not offer."""
+"""The few file operations that Spark's readers and writers do not offer.
+
+Nothing here deletes what an earlier write has left. Names that begin with a dot are hidden from
+Spark's readers.
+"""
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -20,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def if_present(spark: SparkSession, path: str) -> list[str]:
+    """The paths to give a reader, so that a table which was never written reads as empty."""
+    return [path] if exists(spark, path) else []
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """`path` with its scheme, as it can be used from any working directory."""
     file_system, location = locate(spark, path)
@@ -35,6 +46,39 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    file_system, location = locate(spark, source)
+    _, destination = locate(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    if not file_system.rename(location, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a draft path to write to, which takes the place of `folder` once it is complete.
+
+    Spark's overwrite mode deletes the old content before it has the new. Here a failed write
+    leaves the old content in place, and a successful one keeps it beside under a hidden name.
+    """
+    draft = _hidden_beside(folder, "draft")
+    yield draft
+    _put_in_place(spark, draft, folder)
+
+
+@contextmanager
+def replacing_parts(spark: SparkSession, table: str) -> Iterator[str]:
+    """Like `replacing`, for each folder written into the draft. Other parts of `table` stay."""
+    draft = _hidden_beside(f"{table}/parts", "draft")
+    yield draft
+    for name in list_names(spark, draft):
+        _put_in_place(spark, f"{draft}/{name}", f"{table}/{name}")
+    file_system, emptied = locate(spark, draft)
+    file_system.delete(emptied, True)
+
+
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a file that `create_record` wrote."""
     file_system, location = locate(spark, path)
@@ -47,13 +91,22 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def create_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Create a small JSON file that readers see whole or not at all. It must not exist yet."""
-    file_system, location = locate(spark, path)
-    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    draft = _hidden_beside(path, "draft")
+    file_system, location = locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(record).encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        file_system.delete(draft, False)
-        raise FileExistsError(path)
+    move(spark, draft, path)
+
+
+def _put_in_place(spark: SparkSession, draft: str, folder: str) -> None:
+    if exists(spark, folder):
+        move(spark, folder, _hidden_beside(folder, "replaced"))
+    move(spark, draft, folder)
+
+
+def _hidden_beside(path: str, tag: str) -> str:
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/.{name}.{tag}-{uuid.uuid4().hex}"

@@ -49,8 +49,8 @@ class ItemSync(StreamJob):
     """Enriches ERP items as they arrive and puts each new or changed one's document in an outbox.
 
     The stream takes the place of `sources.erp_item`. Every item is treated alone and compared with
-    `previous`, so the outbox does not depend on how items are batched. Each batch has its own
-    folder in the outbox, which a replay writes again rather than adds to.
+    `previous`, so the outbox does not depend on how items are batched. A batch's folder appears in
+    the outbox whole, and a replayed batch that finds it there does nothing.
     """
 
     input_schema = ERP_ITEM
@@ -70,18 +70,21 @@ class ItemSync(StreamJob):
         self._outbox = f"{folder}/outbox"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        folder = f"{self._outbox}/batch={batch_id}"
+        if files.exists(self.spark, folder):
+            return
         codes = WorkingTable(item_codes(batch), "arrived-codes")
         changes = self._changes(batch.selectExpr("*", f"{KEY} AS source_code"), codes.rows)
         documents = build_documents(changes, self._attribute_map, ["source_code", "change_type"])
         entries = documents.selectExpr(
             "source_code", "identifier", "change_type", f"{payload_json()} AS document"
         )
-        entries.write.mode("overwrite").parquet(f"{self._outbox}/batch={batch_id}")
+        with files.replacing(self.spark, folder) as draft:
+            entries.write.parquet(draft)
         codes.drop()
 
     def result(self) -> DataFrame:
-        paths = [self._outbox] if files.exists(self.spark, self._outbox) else []
-        return self.spark.read.schema(OUTBOX).parquet(*paths)
+        return self.spark.read.schema(OUTBOX).parquet(*files.if_present(self.spark, self._outbox))
 
     def _changes(self, items: DataFrame, codes: DataFrame) -> DataFrame:
         near = narrow_sources(self._sources, codes)

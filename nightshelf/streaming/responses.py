@@ -1,120 +1,125 @@
 """Streaming jobs over the PIM's responses. Each ends with what its batch operator would give."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from nightshelf.functions.status import outcome, unanswered
+from nightshelf.functions.times import is_between, time_literal
 from nightshelf.model.schemas import DATE, PIM_RESPONSE, TEXT
 from nightshelf.operators import failures, responses
-from nightshelf.operators.columns import join_null_safe
+from nightshelf.operators.columns import join_null_safe, pick
 from nightshelf.storage.versioned import VersionedTable
 from nightshelf.streaming.base import StreamJob
 from nightshelf.streaming.tables import ResponseLedger, UpsertTable
 
-_RECEIVED_DATE = "CAST(received_at AS DATE) AS received_date"
 _LANDED = StructType(
     [*PIM_RESPONSE.fields, StructField("outcome", TEXT), StructField("received_date", DATE)]
 )
 
 
-class _ResponseJob(StreamJob):
-    input_schema = PIM_RESPONSE
+def _no_responses(spark: SparkSession) -> DataFrame:
+    """An empty log, on which an operator shows the schema of its result."""
+    return spark.read.schema(PIM_RESPONSE).parquet()
 
-    def _no_responses(self) -> DataFrame:
-        return self.spark.read.schema(PIM_RESPONSE).parquet()
-
-    def _open_ledger(self, partition: str, *columns: str) -> ResponseLedger:
-        kept = {"response_id", "received_at", partition, *columns}
-        schema = StructType([field for field in _LANDED if field.name in kept])
-        return ResponseLedger(self.spark, f"{self.folder}/responses", schema, partition)
 
+class ProductStatus(StreamJob):
+    """Keeps each product's sync status. Spark's state store holds one small row per product."""
 
-class ResponseIngest(_ResponseJob):
-    """Lands every response exactly once, with its outcome, in a table divided by date."""
+    input_schema = PIM_RESPONSE
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._ledger = self._open_ledger("received_date", *_LANDED.names)
+        schema = responses.product_status(_no_responses(spark)).schema
+        self._table = UpsertTable.last_write_wins(spark, f"{folder}/status", schema, ["identifier"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.selectExpr("*", f"{outcome()} AS outcome", _RECEIVED_DATE)
+        return responses.product_status(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._ledger.land(batch)
+        self._table.upsert(batch)
 
     def result(self) -> DataFrame:
-        return self._ledger.read()
+        return self._table.read()
 
 
-class ProductStatus(_ResponseJob):
-    """Keeps each product's sync status. Spark's state store holds one small row per product."""
+class _LedgerJob(StreamJob):
+    """A job that lands the `columns` it needs of each response, once, by `partition`."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    input_schema = PIM_RESPONSE
+
+    def __init__(self, spark: SparkSession, folder: str, partition: str, *columns: str) -> None:
         super().__init__(spark, folder)
-        schema = responses.product_status(self._no_responses()).schema
-        self._table = UpsertTable.last_write_wins(spark, f"{folder}/status", schema, ["identifier"])
+        kept = {"response_id", "received_at", partition, *columns}
+        schema = StructType([field for field in _LANDED if field.name in kept])
+        self._ledger = ResponseLedger(spark, f"{folder}/responses", schema, partition)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return responses.product_status(stream)
+        derived = (f"{outcome()} AS outcome", "CAST(received_at AS DATE) AS received_date")
+        return pick(stream.selectExpr("*", *derived), self._ledger.schema.names)
+
+
+class ResponseIngest(_LedgerJob):
+    """Lands every response exactly once, with its outcome, in a table divided by date."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, "received_date", *_LANDED.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch)
+        self._ledger.land(batch)
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self._ledger.read()
 
 
-class LiveErrorReport(_ResponseJob):
+class LiveErrorReport(_LedgerJob):
     """Keeps the error report while runs are going.
 
-    Only the products in a batch are paired again, from the landed responses of their runs. A
-    withdrawn rejection is stored as a row without statuses, which hides the earlier row.
+    Only the products in a batch are written again, paired from the landed responses of their runs.
+    A withdrawn rejection is stored as a row without statuses, which hides the earlier row.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._ledger = self._open_ledger("run_id", "phase", "identifier", "status_code", "message")
-        schema = responses.pair_rejections(responses.with_report_key(self._no_responses())).schema
+        super().__init__(spark, folder, "run_id", "phase", "identifier", "status_code", "message")
         self._table = UpsertTable.last_write_wins(
-            spark, f"{folder}/report", schema, responses.REPORT_KEY
+            spark, f"{folder}/report", self._pair(_no_responses(spark)).schema, responses.REPORT_KEY
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return responses.with_report_key(stream)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if runs := self._ledger.land(batch):
-            paired = responses.pair_rejections(responses.with_report_key(self._ledger.read(runs)))
-            arrived = batch.select(*responses.REPORT_KEY).distinct()
+            arrived = responses.with_report_key(batch).select(*responses.REPORT_KEY).distinct()
+            paired = self._pair(self._ledger.read(runs))
             self._table.upsert(join_null_safe(paired, arrived, responses.REPORT_KEY))
 
     def result(self) -> DataFrame:
         return responses.standing_rejections(self._table.read())
 
+    @staticmethod
+    def _pair(rows: DataFrame) -> DataFrame:
+        return responses.pair_rejections(responses.with_report_key(rows))
 
-class FailureRates(_ResponseJob):
+
+class FailureRates(_LedgerJob):
     """Keeps the share of failures per phase in sliding windows, recounting those a batch hits."""
 
-    def __init__(self, spark: SparkSession, folder: str, minutes: int = 30, every: int = 10) -> None:
-        super().__init__(spark, folder)
+    _WINDOW = ["phase", "window_start"]
+
+    def __init__(
+        self, spark: SparkSession, folder: str, minutes: int = 30, every: int = 10
+    ) -> None:
+        super().__init__(spark, folder, "received_date", "phase", "status_code")
         self._minutes = minutes
         self._every = every
-        self._keys = ["phase", "window_start"]
-        self._ledger = self._open_ledger("received_date", "phase", "status_code")
-        schema = self._rates(self._no_responses()).schema
-        self._table = UpsertTable.last_write_wins(spark, f"{folder}/rates", schema, self._keys)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.selectExpr("response_id", "received_at", "phase", "status_code", _RECEIVED_DATE)
+        schema = self._rates(_no_responses(spark)).schema
+        self._table = UpsertTable.last_write_wins(spark, f"{folder}/rates", schema, self._WINDOW)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if days := self._ledger.land(batch):
             reach = timedelta(minutes=self._minutes).days + 1
             nearby = {day + timedelta(shift) for day in days for shift in range(-reach, reach + 1)}
-            hit = self._rates(batch).select(*self._keys)
-            self._table.upsert(self._rates(self._ledger.read(nearby)).join(hit, self._keys))
+            hit = self._rates(batch).select(*self._WINDOW)
+            self._table.upsert(self._rates(self._ledger.read(nearby)).join(hit, self._WINDOW))
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -123,7 +128,7 @@ class FailureRates(_ResponseJob):
         return failures.failure_rates(rows, self._minutes, self._every)
 
 
-class OutageSessions(_ResponseJob):
+class OutageSessions(_LedgerJob):
     """Keeps a table of outages, which late responses may extend or join.
 
     After a batch, the outages near its dates are worked out again from the landed responses. The
@@ -131,35 +136,37 @@ class OutageSessions(_ResponseJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 10) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "received_date", "request_id", "identifier", "status_code")
         self._gap_minutes = gap_minutes
-        self._ledger = self._open_ledger("received_date", "request_id", "identifier", "status_code")
-        schema = failures.outages(self._no_responses()).schema
+        schema = failures.outages(_no_responses(spark)).schema
         self._table = VersionedTable(spark, f"{folder}/outages", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(unanswered()).drop("message", "errors_json").selectExpr("*", _RECEIVED_DATE)
+        return super().prepare(stream.where(unanswered()))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if days := self._ledger.land(batch):
             version = self._table.latest_version()
             stored = self._table.read(version)
             start, end = self._period_affected(stored, days[0], days[-1])
-            members = self._ledger.read().where(
-                f"received_date BETWEEN date({start}) AND date({end})"
-                f" AND received_at BETWEEN {start} AND {end}"
-            )
-            untouched = stored.where(f"started_at NOT BETWEEN {start} AND {end}")
+            landed_days = map(date.fromisoformat, self._ledger.partitions())
+            landed = self._ledger.read([d for d in landed_days if start.date() <= d <= end.date()])
+            members = landed.where(is_between("received_at", start, end))
+            untouched = stored.where(f"NOT {is_between('started_at', start, end)}")
             renewed = failures.outages(members, self._gap_minutes)
             self._table.save(untouched.unionByName(renewed), based_on=version)
 
     def result(self) -> DataFrame:
         return self._table.read()
 
-    def _period_affected(self, stored: DataFrame, first: date, last: date) -> list[str]:
-        """The days from `first` to `last` and all outages within a gap of them, as SQL times."""
-        start, end = f"TIMESTAMP_NTZ '{first}'", f"TIMESTAMP_NTZ '{last + timedelta(1)}'"
-        gap = f"INTERVAL {self._gap_minutes} MINUTES"
-        near = stored.where(f"ended_at >= {start} - {gap} AND started_at <= {end} + {gap}")
-        period = near.selectExpr(f"least(min(started_at), {start})", f"greatest(max(ended_at), {end})")
-        return [f"TIMESTAMP_NTZ '{time}'" for time in period.first()]
+    def _period_affected(
+        self, stored: DataFrame, first: date, last: date
+    ) -> tuple[datetime, datetime]:
+        """The days from `first` to `last`, widened to hold all outages within a gap of them."""
+        start, end = datetime.combine(first, time.min), datetime.combine(last, time.max)
+        gap = timedelta(minutes=self._gap_minutes)
+        near = stored.where(
+            f"ended_at >= {time_literal(start - gap)} AND started_at <= {time_literal(end + gap)}"
+        )
+        earliest, latest = near.selectExpr("min(started_at)", "max(ended_at)").first()
+        return min(start, earliest or start), max(end, latest or end)

@@ -4,7 +4,6 @@ from collections.abc import Callable, Collection, Sequence
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from nightshelf.model.schemas import INT
@@ -29,7 +28,7 @@ class UpsertTable:
         path: str,
         schema: StructType,
         choose: Callable[[DataFrame], DataFrame],
-        compact_every: int = 50,
+        compact_every: int = 30,
     ) -> None:
         stored = StructType([*schema.fields, StructField(_REVISION, INT)])
         self._table = VersionedTable(spark, path, stored)
@@ -73,22 +72,30 @@ class ResponseLedger:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str) -> None:
         self._spark = spark
         self._path = path
-        self._schema = schema
+        self.schema = schema
         self._partition = partition
 
     def land(self, batch: DataFrame) -> list[Any]:
         """Append the responses not yet held. Returns the partitions that the batch touches."""
         touched = sorted(row[0] for row in batch.select(self._partition).distinct().collect())
         if touched:
-            arrived = pick(batch, self._schema.names).dropDuplicates(self._IDENTITY)
+            arrived = pick(batch, self.schema.names).dropDuplicates(self._IDENTITY)
             fresh = arrived.join(self.read(touched), self._IDENTITY, "left_anti")
             # Rebalancing gathers small partitions into few files and splits a large one.
             writer = fresh.hint("rebalance", self._partition).write.partitionBy(self._partition)
             writer.mode("append").parquet(self._path)
         return touched
 
+    def partitions(self) -> list[str]:
+        """The values, as text, for which there is a partition."""
+        return [name.partition("=")[2] for name in files.list_names(self._spark, self._path)]
+
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
-        """The responses of some partitions, or of all."""
-        paths = [self._path] if files.exists(self._spark, self._path) else []
-        held = self._spark.read.schema(self._schema).parquet(*paths)
-        return held if partitions is None else held.where(F.col(self._partition).isin(*partitions))
+        """The responses of all partitions, or of some; the others' files are not even listed."""
+        reader = self._spark.read.schema(self.schema)
+        if partitions is None:
+            return reader.parquet(*files.if_present(self._spark, self._path))
+        found = sorted(set(self.partitions()).intersection(map(str, partitions)))
+        if found:
+            reader = reader.option("basePath", self._path)
+        return reader.parquet(*(f"{self._path}/{self._partition}={value}" for value in found))

@@ -26,15 +26,15 @@ VENDORS = ["001", "01", "002", ""]
 
 TEXTS = [
     *("", "nan", "NaN", " ", "nan ", "plain", "Plain", " both ", "0", "a,b", "a\tb\t", "${x}"),
-    *('say "hi"', "back\\slash", "two\nlines\r\n", "\x00\x1f\x7f", "bad �", " ", "😀"),
+    *('say "hi"', "back\\slash", "two\nlines\r\n", "\x00\x1f\x7f", "bad \ufffd", "\u2028", "😀"),
     "Ａ",
 ]
 BY_TYPE = {
     schemas.TEXT: TEXTS,
-    schemas.AMOUNT: [Decimal(a) for a in ("0.00", "0.50", "19.90", "-3.10", "7.00", "9999999999.99")],
+    schemas.AMOUNT: list(map(Decimal, ("0.00", "0.50", "19.90", "-3.10", "7.00", "9999999999.99"))),
     schemas.DATE: [date(1753, 1, 1), date(2024, 2, 29), date(9999, 12, 31)],
     # Two of these times do not exist in zones that move their clocks on that night.
-    schemas.TIME: [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 30, 0, 500), datetime(2024, 3, 10, 3, 10)],
+    schemas.TIME: [datetime(2024, 3, 10, *time) for time in ((2, 30), (2, 30, 0, 500), (3, 10))],
     schemas.INT: [0, -1, 12, 2**31 - 1],
     schemas.LONG: [0, 5, 2**40],
     schemas.BOOLEAN: [True, False],
@@ -70,9 +70,10 @@ RECEIPT_BODIES = [
     '{"data": [{"owner": {"id": "no"}, "id": "TK-\\u00e9"}, {"id": "later"}]}',
     *('{"data": [{"id": 5}]}', '{"data": [{"id": ""}]}', '{"data": [{"ID": "x"}]}', '{"data": []}'),
     *('{"data": {"id": "x"}}', '[{"data": [{"id": "x"}]}]', '{"data": [{"id": "TK-2"}, 7]}'),
-    *('{"data": [{"id": "x"}]', '{"data": [{"id": "x"}]} junk', '{"data": [null, {"id": "x"}]}', ""),
+    *('{"data": [{"id": "x"}]', '{"data": [{"id": "x"}]} junk', '{"data": [null, {"id": "x"}]}'),
+    "",
 ]
-HELD_AMOUNTS = ["19.9", "019.9000", "19.90" + "0" * 40 + "1", "-0", ".5", "0.5", "7", "7.", "+7", "70"]
+HELD_AMOUNTS = ["19.9", "019.9000", f"19.9{'0' * 41}1", "-0", ".5", "0.5", "7", "7.", "+7", "70"]
 
 
 class _Maker:
@@ -110,7 +111,8 @@ class _Maker:
             for key in keys
             for _ in range(self.random.choice([0, 1, 1, 1, 1, 1, 2, 3]))
         ]
-        near_copies = [{**r, schema.names[-1]: self.value(schema[-1])} for r in self.some(rows, 0.1)]
+        last = schema[-1]
+        near_copies = [row | {last.name: self.value(last)} for row in self.some(rows, 0.1)]
         return rows + near_copies + self.some(rows, 0.1)
 
     def sources(self):
@@ -134,7 +136,8 @@ class _Maker:
                 for warehouse in self.some(["000"], 0.85) + self.some(["000 ", "0", "0001"], 0.2)
             ],
             "erp_product_line": [
-                self.row(schemas.ERP_PRODUCT_LINE, product_line=line) for line in [*LINES[:-1], "AAA "]
+                self.row(schemas.ERP_PRODUCT_LINE, product_line=line)
+                for line in [*LINES[:-1], "AAA "]
             ],
             "web_general": self.web_rows(schemas.WEB_GENERAL, web_codes),
             "web_product_info": self.web_rows(schemas.WEB_PRODUCT_INFO, web_codes),
@@ -143,7 +146,8 @@ class _Maker:
         }
 
     def yesterday(self, today):
-        fates = {code: self.one_of(["same", "same", "edited", "new", "renamed"], 0) for code in CODES}
+        choices = ["same", "same", "edited", "new", "renamed"]
+        fates = {code: self.one_of(choices, 0) for code in CODES}
         rows = [self.row(schemas.SNAPSHOT, item_code=code) for code in GONE_CODES[:4]]
         for row in sorted(today, key=repr):
             fate = fates[row["item_code"]]

@@ -26,7 +26,7 @@ def test_a_plan_writes_its_result(spark, tables, tmp_path):
 def test_a_sync_needs_a_login_before_it_does_any_work(tables, tmp_path, monkeypatch):
     monkeypatch.delenv("PIM_BASE_URL", raising=False)
     with pytest.raises(SystemExit, match="PIM_BASE_URL"):
-        cli.main(["sync", "--tables", tables, "--state", f"{tmp_path}/s", "--output", str(tmp_path)])
+        cli.main(["sync", "--tables", tables, "--state", str(tmp_path), "--output", str(tmp_path)])
     assert list(tmp_path.iterdir()) == []
 
 

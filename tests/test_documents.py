@@ -52,7 +52,10 @@ def test_mapping_needs_neither_a_shuffle_nor_python(spark, sample_dir):
 
 def test_the_map_and_the_link_are_parameters(spark):
     own_map = AttributeMap(
-        attributes=(Attribute("page", "product_url", is_link=True), Attribute("the name", "title70")),
+        attributes=(
+            Attribute("page", "product_url", is_link=True),
+            Attribute("the name", "title70"),
+        ),
         link_base="https://own.example/",
         link_suffix="#top",
         blank_texts=("",),
@@ -85,6 +88,15 @@ def test_exporting_again_replaces_the_export_and_nothing_else(spark, tmp_path):
         lines = exports.export_json_lines(build_documents(rows), str(tmp_path))
     assert sorted(by_key(lines, "identifier", "document")) == ["B", "line\nbreak"]
     assert (tmp_path / "notes.txt").exists()
+    assert any(tmp_path.glob(".documents.jsonl.replaced-*/part-*"))
+
+
+def test_a_failed_export_leaves_the_earlier_one_in_place(spark, tmp_path):
+    documents = build_documents(frame(spark, SNAPSHOT, [PRODUCT]))
+    earlier = exports.export_json_lines(documents, str(tmp_path))
+    with pytest.raises(Exception, match="no luck"):
+        exports.export_json_lines(documents.where("raise_error('no luck') IS NULL"), str(tmp_path))
+    assert earlier.count() == 1
 
 
 def test_the_measure_export_names_each_unit_column_after_its_measure(spark, tmp_path):

@@ -45,7 +45,8 @@ def test_price_quantiles(spark, tables_dir):
         assert row.p05 <= row.p50 <= row.p95
         for level, estimate in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
             places = range(bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate) + 1)
-            assert min(abs(place - level * row.amounts) for place in places) <= row.amounts / 100 + 1
+            distance = min(abs(place - level * row.amounts) for place in places)
+            assert distance <= row.amounts / 100 + 1
 
 
 def test_exact_median(spark):

@@ -118,6 +118,7 @@ def test_is_one_value(check):
 
 def test_first_record_id(check):
     # Made-up replies of a ticket service.
-    without_id = ['{"data": [{"id": 5}]}', '{"data": [{}, {"id": "B"}]}', '{"data": [{"id": "A"', None]
+    cut_short = '{"data": [{"id": "A"'
+    without_id = ['{"data": [{"id": 5}]}', '{"data": [{}, {"id": "B"}]}', cut_short, None]
     with_id = {'{"data": [{"by": {"id": "no"}, "id": "\\u00e9"}]}': "é"}
     check(json_text.first_record_id("x"), dict.fromkeys(without_id) | with_id)

@@ -25,7 +25,7 @@ def outputs(spark, tmp_path):
     return Outputs(spark, str(tmp_path / "output"))
 
 
-def test_values_go_first_in_bounded_requests_and_reading_sends_nothing(documents, outputs, tmp_path):
+def test_values_go_first_in_bounded_requests_and_only_once(documents, outputs, tmp_path):
     pim = Recorder(tmp_path / "requests")
     responses = publish(documents, pim.transport, outputs, 1, RequestLimits(batch_size=3))
     outcomes = by_key(product_outcomes(responses), "identifier", "outcome")

@@ -44,7 +44,8 @@ def test_logs_in_once_and_sends_one_payload_per_line():
 
 
 def test_answers_are_matched_by_identifier_and_a_missing_one_stays_open():
-    line = {"identifier": "B", "status_code": 422, "message": "no", "errors": [{"attribute": "UPC"}]}
+    errors = [{"attribute": "UPC"}]
+    line = {"identifier": "B", "status_code": 422, "message": "no", "errors": errors}
     pim, _ = scripted(TOKEN, json.dumps(line).encode())
     unanswered, refused = pim("values", PAYLOADS)
     assert unanswered.status_code is None

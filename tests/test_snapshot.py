@@ -18,7 +18,8 @@ def sources(spark, awkward_dir):
 
 
 def web_tables(sources):
-    return sources.web_general, sources.web_product_info, sources.web_google, sources.web_product_line
+    names = ("web_general", "web_product_info", "web_google", "web_product_line")
+    return [getattr(sources, name) for name in names]
 
 
 def test_the_snapshot_has_the_declared_columns(sources):
@@ -53,7 +54,8 @@ def test_general_content_needs_an_info_row_unless_told_otherwise(spark, tmp_path
     whole = simple_sources(spark, tmp_path / "tables", {"A": {"magento_id": 7}})
     no_info = replace(whole, web_product_info=whole.web_product_info.limit(0))
     assert by_key(build_snapshot(no_info), "item_code", "magento_id") == {"A": None}
-    assert by_key(build_snapshot(no_info, require_info=False), "item_code", "magento_id") == {"A": 7}
+    lenient = build_snapshot(no_info, require_info=False)
+    assert by_key(lenient, "item_code", "magento_id") == {"A": 7}
 
 
 @pytest.mark.parametrize("require_info", [True, False])

@@ -17,10 +17,11 @@ from tests.support import bag, by_key, frame
 
 def test_csv_gives_back_any_text(spark, tmp_path):
     chance = random.Random(1)
-    pieces = [*'a "\\\n\r\t,#\0é😀﻿', "\r\n"]
+    pieces = [*'a "\\\n\r\t,#\0é😀\ufeff', "\r\n"]
 
     def value():
-        return None if chance.random() < 0.1 else "".join(chance.choices(pieces, k=chance.randrange(5)))
+        text = "".join(chance.choices(pieces, k=chance.randrange(5)))
+        return None if chance.random() < 0.1 else text
 
     layout = schema_of(a=TEXT, b=TEXT, c=TEXT)
     rows = [(value(), value(), value()) for _ in range(3000)]
@@ -61,7 +62,7 @@ def test_json_exports_give_back_a_table_unchanged(spark, awkward_dir, tmp_path):
 def test_broken_response_lines_are_kept_unchanged_and_repeats_dropped(spark, tmp_path):
     # Made-up lines, all but the first broken on purpose.
     good = '{"response_id": 1, "run_id": 2, "received_at": "2025-03-09T02:30:00.000001"}'
-    broken = [good[:-10], good + " x", f"[{good}]", '{"response_id": "one"}', "null", " <html> ", ""]
+    broken = [good[:-10], good + " x", f"[{good}]", '{"run_id": "one"}', "null", " <html> ", ""]
     lines = frame(spark, "value string", [(line,) for line in [good, good, *broken]])
     load = json_lines.load_responses(lines, str(tmp_path / "load"))
     loaded = load.loaded.selectExpr("response_id", "deliveries", "string(received_at)")
@@ -91,13 +92,15 @@ def database_url(spark, awkward_dir):
 def test_every_row_is_read_once_however_the_read_is_divided(
     spark, database_url, awkward_dir, connections
 ):
-    (vendors,) = Database(database_url, connections=connections).read_tables(spark, "erp_item_vendor")
+    database = Database(database_url, connections=connections)
+    (vendors,) = database.read_tables(spark, "erp_item_vendor")
     assert bag(vendors) == bag(read_table(spark, awkward_dir, "erp_item_vendor"))
     assert len(bag(vendors.selectExpr("spark_partition_id()"))) == connections
 
 
 def test_null_quoted_and_repeated_keys_are_read_once(spark, database_url):
-    rows = Database(database_url, connections=9).read(spark, "loose", schema_of(code=TEXT), ["code"])
+    database = Database(database_url, connections=9)
+    rows = database.read(spark, "loose", schema_of(code=TEXT), ["code"])
     assert bag(rows) == Counter((code,) for code in ("a'b", "a'b ", "b", "b", None, "c"))
 
 
