@@ -24,9 +24,15 @@ def is_one_value(text: str) -> str:
     )
 
 
-def opens_with(text: str, bracket: str) -> str:
-    """Whether the first character other than JSON white space is the given bracket."""
-    return matches(text, rf"\A[ \t\r\n]*\{bracket}")
+def is_enclosed(text: str, brackets: str) -> str:
+    """For a text that parses: whether it is one object ('{}') or array ('[]') and nothing more.
+
+    If its first closing bracket is its last character, nothing can follow the value, which spares
+    most texts from being parsed again.
+    """
+    opening, closing = brackets
+    opens = matches(text, rf"\A[ \t\r\n]*\{opening}")
+    return f"({opens} AND (instr({text}, '{closing}') = length({text}) OR {is_one_value(text)}))"
 
 
 def first_record_id(body: str) -> str:

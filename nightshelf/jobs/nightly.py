@@ -115,7 +115,7 @@ class SyncRun:
         """The recorded documents; none if there was nothing to send."""
         if self._comparison["has_documents"]:
             return self.outputs.documents(self.run_id)
-        return self._build_documents()
+        return build_documents(self._rows_to_send(), self._options.attribute_map)
 
     def responses(self) -> DataFrame:
         """The stored responses of both phases."""
@@ -135,9 +135,8 @@ class SyncRun:
         schema = StructType([StructField(self._options.policy.label, TEXT), *self.state.schema])
         return self.state.spark.read.schema(schema).parquet(*folders_of(parts, CHANGED))
 
-    def _build_documents(self) -> DataFrame:
-        rows = self._options.policy.to_send(self.changes())
-        return build_documents(rows, self._options.attribute_map)
+    def _rows_to_send(self) -> DataFrame:
+        return self._options.policy.to_send(self.changes())
 
     def _compare(self, sources: Sources) -> dict[str, Any]:
         self._options.attribute_map.check_columns(self.state.schema.names)
@@ -148,7 +147,7 @@ class SyncRun:
         return {"based_on": version, "parts": parts, "has_documents": has_documents}
 
     def _record_documents(self) -> None:
-        self.outputs.write_documents(self._build_documents(), self.run_id)
+        self.outputs.write_documents(self._rows_to_send(), self.run_id, self._options.attribute_map)
 
     def _send(self, phase: str, transport: Transport, attempt: int) -> None:
         if self.state.latest_version() != self._comparison["based_on"]:

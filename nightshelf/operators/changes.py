@@ -10,6 +10,7 @@ from nightshelf.model.schemas import KEY
 from nightshelf.operators.columns import aggregate, join_null_safe, melt
 from nightshelf.operators.documents import RowMapping
 from nightshelf.operators.quantiles import exact_median
+from nightshelf.operators.skew import join_per_key
 from nightshelf.storage.scratch import materialize
 
 _SIDES = ("previous", "current")
@@ -145,10 +146,8 @@ def renamed_items(pairs: DataFrame) -> DataFrame:
         candidates="count_if(is_new)",
         deletes="count_if(NOT is_new)",
     )
-    matched = moved.where("NOT is_new").join(
-        per_content.where("candidates > 0 AND deletes > 0"), ["digest", "content"]
-    )
-    return matched.selectExpr(
+    matches = per_content.where("candidates > 0 AND deletes > 0")
+    return join_per_key(moved.where("NOT is_new"), matches, ["digest", "content"]).selectExpr(
         f"{KEY} AS old_item_code",
         "new_item_code",
         "candidates",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nightshelf.operators.columns import aggregate
+from nightshelf.operators.skew import join_per_key
 from nightshelf.storage.scratch import WorkingTable, materialize, shared_folder
 
 
@@ -25,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = WorkingTable(_undirected(edges), "edges")
     merges: list[WorkingTable] = []
     while not merges or remaining.row_count:
-        merges.append(WorkingTable(_choose_leaders(remaining.rows, len(merges)), "leaders"))
+        merges.append(_choose_leaders(remaining.rows, seed=len(merges)))
         contracted = WorkingTable(_contract(remaining.rows, merges[-1].rows), "edges")
         remaining.drop()
         remaining = contracted
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for table in (remaining, *merges):
         table.drop()
     groups = aggregate(members, ["leader"], group_id="min(node)", group_size="count(*)")
-    return members.join(groups, "leader").drop("leader")
+    return join_per_key(members, groups, "leader").drop("leader")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -44,19 +45,20 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return ordered.where("src <> dst").distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, seed: int) -> WorkingTable:
     """A node's leader is its first neighbour or that one's first neighbour, whichever is first.
 
     Looking two steps ahead lets a hub and all its spokes agree in a single pass.
     """
     both_ways = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
     ranked = f"named_struct('rank', xxhash64({seed}, dst), 'node', dst)"
-    firsts = aggregate(both_ways, ["src"], near=f"min({ranked})")
-    return (
-        firsts.selectExpr("src AS node", "near", "near.node AS via")
-        .join(firsts.toDF("via", "far"), "via")
-        .selectExpr("node", "least(near, far).node AS leader")
-    )
+    firsts = WorkingTable(aggregate(both_ways, ["src"], near=f"min({ranked})"), "neighbours")
+    first_step = firsts.rows.selectExpr("src AS node", "near", "near.node AS via")
+    two_steps = first_step.join(firsts.rows.toDF("via", "far"), "via")
+    choices = two_steps.selectExpr("node", "least(near, far).node AS leader")
+    leaders = WorkingTable(choices, "leaders")
+    firsts.drop()
+    return leaders
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -102,18 +104,16 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Every `node` that edges lead to from the start nodes, with its `depth`, however deep.
 
     Of all shortest paths to it, `origin` is the smallest start and `parent` the smallest node one
-    step before. Only the newest level is joined to the edges in a pass.
+    step before. Each pass joins the newest level to `edges`, so pass a stored table.
     """
-    stored_edges = WorkingTable(edges, "edges")
     roots = starts.selectExpr("node", "node AS origin", "IF(false, node, NULL) AS parent")
     levels = [WorkingTable(roots.selectExpr("*", "0 AS depth"), "level")]
     while levels[-1].row_count:
         frontier = levels[-1].rows.selectExpr("node AS src", "origin")
-        steps = stored_edges.rows.join(frontier, "src").withColumnRenamed("dst", "node")
+        steps = edges.join(frontier, "src").withColumnRenamed("dst", "node")
         reached = aggregate(steps, ["node"], origin="min(origin)", parent="min(src)")
         fresh = reached.join(WorkingTable.read_all(levels).select("node"), "node", "left_anti")
         levels.append(WorkingTable(fresh.selectExpr("*", f"{len(levels)} AS depth"), "level"))
-    stored_edges.drop()
     return WorkingTable.read_all(levels)
 
 

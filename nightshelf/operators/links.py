@@ -12,6 +12,7 @@ from nightshelf.model.schemas import KEY
 from nightshelf.operators import graph
 from nightshelf.operators.columns import aggregate, melt, strip_trailing_spaces
 from nightshelf.operators.erp import item_codes
+from nightshelf.operators.skew import join_per_key
 from nightshelf.storage.scratch import materialize
 
 LIST_COLUMNS = tuple(association.column for association in ASSOCIATIONS)
@@ -41,11 +42,16 @@ def _products(rows: DataFrame) -> DataFrame:
     return rows.select(KEY).distinct()
 
 
-def _links_between_products(
+def _product_graph(
     rows: DataFrame, associations: Sequence[Association] = ASSOCIATIONS
-) -> DataFrame:
-    outward = links_of(rows, associations).where(f"target <> {KEY}")
-    return outward.join(_products(rows).toDF("target"), "target", "left_semi")
+) -> tuple[DataFrame, DataFrame]:
+    """The products, and the distinct edges from each to the other products that it links to.
+
+    The products are stored, which lets Spark split the join for a target that everybody names.
+    """
+    products = materialize(_products(rows), "products")
+    outward = _edges(links_of(rows, associations)).where("src <> dst").distinct()
+    return products, outward.join(products.toDF("dst"), "dst").select("src", "dst")
 
 
 def _edges(links: DataFrame) -> DataFrame:
@@ -91,45 +97,42 @@ def one_way_links(rows: DataFrame, associations: Sequence[Association] = ASSOCIA
         f" AS ({KEY}, association, target, stated)"
     )
     unreturned = aggregate(sides, [KEY, "association", "target"], alone="bool_and(stated)")
-    return (
-        unreturned.where("alone")
-        .join(_products(rows).toDF("target"), "target")
-        .selectExpr(KEY, "association", "target", f"{counterpart} AS missing_association")
-    )
+    between = join_per_key(unreturned.where("alone"), _products(rows).toDF("target"), "target")
+    return between.selectExpr(KEY, "association", "target", f"{counterpart} AS missing_association")
 
 
 def association_groups(rows: DataFrame) -> DataFrame:
     """Each product with the group of all products that links tie it to, in either direction."""
-    groups = graph.connected_components(_edges(_links_between_products(rows)))
-    grouped = _products(rows).join(groups.withColumnRenamed("node", KEY), KEY, "left")
-    return grouped.selectExpr(
+    products, edges = _product_graph(rows)
+    groups = graph.connected_components(edges).withColumnRenamed("node", KEY)
+    return products.join(groups, KEY, "left").selectExpr(
         KEY, f"coalesce(group_id, {KEY}) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
 
 
 def association_rank(rows: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's PageRank over the links between products."""
-    edges = _edges(_links_between_products(rows)).distinct()
-    ranks = graph.page_rank(_products(rows).toDF("node"), edges, iterations, damping)
+    products, edges = _product_graph(rows)
+    ranks = graph.page_rank(products.toDF("node"), edges, iterations, damping)
     return ranks.withColumnRenamed("node", KEY)
 
 
 def top_main_units(rows: DataFrame) -> DataFrame:
     """Each product's nearest main unit that has none itself; null if it only leads into a loop."""
     main_unit = [association for association in ASSOCIATIONS if association.name == "mainUnit"]
-    upward = _links_between_products(rows, main_unit)
-    tops = _products(rows).join(_products(upward), KEY, "left_anti")
-    downward = upward.selectExpr("target AS src", f"{KEY} AS dst")
+    products, upward = _product_graph(rows, main_unit)
+    downward = materialize(upward.selectExpr("dst AS src", "src AS dst"), "edges")
+    tops = products.toDF("dst").join(downward, "dst", "left_anti")
     reached = graph.breadth_first(tops.toDF("node"), downward)
     found = reached.selectExpr(f"node AS {KEY}", "origin AS top_unit", "depth AS hops")
-    return _products(rows).join(found, KEY, "left")
+    return products.join(found, KEY, "left")
 
 
 def publish_closure(changed: DataFrame, current: DataFrame, catalog: DataFrame) -> DataFrame:
     """The changed products, and all that their links need and the catalog lacks, at any depth."""
     held = catalog.select("identifier")
     lacking = current.selectExpr(f"{KEY} AS dst").join(held.toDF("dst"), "dst", "left_anti")
-    edges = _edges(links_of(current)).join(lacking, "dst", "left_semi")
+    edges = materialize(join_per_key(_edges(links_of(current)), lacking, "dst"), "edges")
     return (
         graph.breadth_first(changed.selectExpr(f"{KEY} AS node"), edges)
         .selectExpr("node AS identifier", "depth", "parent AS needed_by")
@@ -146,18 +149,15 @@ def replacement_chains(items: DataFrame) -> DataFrame:
     successors = materialize(
         aggregate(named.where("dst IS NOT NULL"), ["src"], dst="min(dst)"), "successors"
     )
-    return (
-        graph.follow_chains(successors)
-        .join(successors, "src")
-        .join(item_codes(items).selectExpr(f"{KEY} AS last", "true AS is_item"), "last", "left")
-        .selectExpr(
-            f"src AS {KEY}",
-            "dst AS successor",
-            """CASE WHEN last IS NULL THEN 'loop'
-                    WHEN is_item THEN 'resolved' ELSE 'dead_end' END AS status""",
-            "last AS final_code",
-            "hops",
-        )
+    chains = graph.follow_chains(successors).join(successors, "src")
+    known = item_codes(items).selectExpr(f"{KEY} AS last", "true AS is_item")
+    return join_per_key(chains, known, "last", "left").selectExpr(
+        f"src AS {KEY}",
+        "dst AS successor",
+        """CASE WHEN last IS NULL THEN 'loop'
+                WHEN is_item THEN 'resolved' ELSE 'dead_end' END AS status""",
+        "last AS final_code",
+        "hops",
     )
 
 
@@ -175,5 +175,5 @@ def duplicate_item_groups(items: DataFrame) -> DataFrame:
         .where("barcode <> repeat('0', 14)")
     )
     holders = aggregate(barcodes, ["barcode"], dst="min(src)", uses="count(*)").where("uses > 1")
-    groups = graph.connected_components(barcodes.join(holders, "barcode"))
+    groups = graph.connected_components(join_per_key(barcodes, holders, "barcode"))
     return groups.withColumnRenamed("node", KEY)

@@ -12,6 +12,7 @@ from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap, Kind
 from nightshelf.model.schemas import KEY
 from nightshelf.operators.columns import aggregate, join_null_safe, melt, text_columns
 from nightshelf.operators.documents import RowMapping
+from nightshelf.storage.scratch import materialize
 
 PRICE_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -100,4 +101,4 @@ def category_roots(rows: DataFrame, path_column: str = "google_product_category"
     paths = rows.select(KEY, path_column).distinct()
     rooted = paths.selectExpr("*", f"{category_root(quoted(path_column))} AS category_root")
     sizes = aggregate(rooted, ["category_root"], root_products=f"count(DISTINCT {KEY})")
-    return join_null_safe(rooted, sizes, ["category_root"])
+    return join_null_safe(rooted, materialize(sizes, "root-sizes"), ["category_root"])

@@ -7,7 +7,7 @@ shrinks before the shuffle, and never a window.
 
 from pyspark.sql import DataFrame
 
-from nightshelf.functions.json_text import is_one_value, opens_with, parse_strictly
+from nightshelf.functions.json_text import is_enclosed, parse_strictly
 from nightshelf.functions.sql import is_one_of
 from nightshelf.functions.status import accepted, rejected, unanswered
 from nightshelf.model.phases import ASSOCIATIONS, PHASES, VALUES
@@ -154,8 +154,8 @@ def rejection_causes(responses: DataFrame) -> DataFrame:
         responses.where(rejected()), *carried[1:], "message", "errors_json"
     ).selectExpr("*", f"{parse_strictly('errors_json', _ERROR_LIST)} AS listed")
     well_formed = (
-        f"size(listed) > 0 AND size(array_compact(listed)) = size(listed)"
-        f" AND {opens_with('errors_json', '[')} AND {is_one_value('errors_json')}"
+        "size(listed) > 0 AND size(array_compact(listed)) = size(listed)"
+        f" AND {is_enclosed('errors_json', '[]')}"
     )
     fallback = "array(named_struct('property', NULL, 'attribute', NULL, 'message', message))"
     errors = rejections.selectExpr(*carried, f"IF({well_formed}, listed, {fallback}) AS errors")

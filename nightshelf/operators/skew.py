@@ -1,4 +1,8 @@
-"""Salting for a chain of joins on one key, which adaptive execution cannot split by itself."""
+"""Joins in which one key may hold a large share of the rows.
+
+Adaptive execution splits a hot key only in a single join whose two sides both come straight from a
+shuffle. `join_per_key` arranges for that, and `CrowdedKeys` salts a whole chain of joins.
+"""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -13,6 +17,17 @@ SHARE = "_share"
 ROWS_PER_SHARE = 10_000
 
 
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, keys: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join skewed rows to a table that was grouped by the join key.
+
+    Joined directly, the grouped side would keep its partitioning and the hot key could not be
+    split. Once stored, it is broadcast if it turns out small, and shuffled anew otherwise.
+    """
+    return rows.join(materialize(per_key, "per-key"), keys, how)
+
+
 def join_columns(rows: DataFrame, key: str) -> list[str]:
     """The columns on which to join a table that `CrowdedKeys` may have spread."""
     return [key, SHARE] if SHARE in rows.columns else [key]

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from nightshelf.model.attributes import DEFAULT_MAP, Kind
 from nightshelf.operators import documents
 from nightshelf.operators.snapshot import current_rows
-from nightshelf.plans.inputs import RUN_ID, new_outputs, read_upserts, stored_documents
+from nightshelf.plans.inputs import RUN_ID, new_outputs, read_upserts
 from nightshelf.sinks import exports
 from nightshelf.sources.tables import read_sources
-from nightshelf.storage.scratch import new_folder
+from nightshelf.storage.scratch import materialize, new_folder
 
 
 def map_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def build_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_audit_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record today's documents, and return the payload of each phase as made from the record."""
     outputs = new_outputs(spark)
-    outputs.write_documents(stored_documents(spark, tables_dir), RUN_ID)
+    outputs.write_documents(materialize(read_upserts(spark, tables_dir), "upserts"), RUN_ID)
     return documents.split_payload_phases(outputs.documents(RUN_ID))
 
 

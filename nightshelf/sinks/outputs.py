@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from nightshelf.functions.sql import lookup
+from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap
 from nightshelf.model.phases import PHASES
 from nightshelf.model.schemas import INT, LONG, PIM_RESPONSE, TEXT, TIME, schema_of
 from nightshelf.operators.alerts import (
@@ -27,9 +28,11 @@ from nightshelf.operators.alerts import (
     failure_counts,
     route_alerts,
 )
+from nightshelf.operators.documents import build_documents
 from nightshelf.operators.responses import error_report, transport_errors
 from nightshelf.session import side_by_side
 from nightshelf.sources.delimited import csv_reader, csv_writer
+from nightshelf.sources.tables import no_rows
 from nightshelf.storage import files
 from nightshelf.storage.scratch import WorkingTable
 
@@ -77,13 +80,16 @@ class Outputs:
         run_part = "" if run_id is None else f"/run={run_id}"
         return f"{self.root}/{table}{run_part}" + (f"/during={phase}" if phase else "")
 
-    def write_documents(self, documents: DataFrame, run_id: int) -> None:
-        """Record a run's documents, ordered by identifier across files.
+    def write_documents(
+        self, rows: DataFrame, run_id: int, attribute_map: AttributeMap = DEFAULT_MAP
+    ) -> None:
+        """Record the documents of snapshot rows, ordered by identifier across files.
 
-        Sorting reads its input twice, so build the documents from stored rows.
+        Sorting reads its input twice, so pass stored rows. They are sorted while still flat.
         """
+        documents = build_documents(rows.orderBy(attribute_map.key_column), attribute_map)
         with files.replacing(self.spark, self.path("documents", run_id)) as draft:
-            documents.orderBy("identifier").write.parquet(draft)
+            documents.write.parquet(draft)
 
     def documents(self, run_id: int) -> DataFrame:
         """The recorded documents of a run."""
@@ -109,7 +115,7 @@ class Outputs:
         for phase in PHASES:
             path = self.path("transport_errors", run_id, phase)
             if not files.exists(self.spark, path):
-                csv_writer(self.spark.createDataFrame([], TRANSPORT_ERROR).limit(0)).save(path)
+                csv_writer(no_rows(self.spark, TRANSPORT_ERROR)).save(path)
 
     def transport_errors(self, run_id: int | None = None) -> DataFrame:
         """The logged failed requests."""

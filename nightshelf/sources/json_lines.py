@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from nightshelf.functions.json_text import is_one_value, opens_with, parse_strictly
+from nightshelf.functions.json_text import is_enclosed, parse_strictly
 from nightshelf.model.schemas import PIM_RESPONSE, TEXT
 from nightshelf.operators.columns import aggregate
 from nightshelf.session import side_by_side
@@ -30,9 +30,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Parse the column `value` into the columns of `schema`, or else keep it as `broken_line`."""
     layout = StructType([*schema.fields, StructField(_UNREADABLE, TEXT)]).simpleString()
     parsed = parse_strictly("value", layout, columnNameOfCorruptRecord=_UNREADABLE)
-    intact = (
-        f"parsed.{_UNREADABLE} IS NULL AND {opens_with('value', '{')} AND {is_one_value('value')}"
-    )
+    intact = f"parsed.{_UNREADABLE} IS NULL AND {is_enclosed('value', '{}')}"
     return (
         lines.selectExpr("value", f"{parsed} AS parsed")
         .selectExpr("value", f"IF({intact}, parsed, NULL) AS record")

@@ -39,6 +39,11 @@ def require_columns(table: str, found: Iterable[str], schema: StructType) -> Non
         raise ValueError(f"table {table} lacks the columns {', '.join(missing)}")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table."""
+    return spark.read.schema(schema).parquet()
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a folder of tables keeps the table `name`, as one file or a folder of files."""
     return f"{folder}/{name}.parquet"

@@ -10,6 +10,7 @@ from nightshelf.functions.times import is_between, time_literal
 from nightshelf.model.schemas import DATE, PIM_RESPONSE, TEXT
 from nightshelf.operators import failures, responses
 from nightshelf.operators.columns import join_null_safe, pick
+from nightshelf.sources.tables import no_rows
 from nightshelf.storage.versioned import VersionedTable
 from nightshelf.streaming.base import StreamJob
 from nightshelf.streaming.tables import ResponseLedger, UpsertTable
@@ -19,11 +20,6 @@ _LANDED = StructType(
 )
 
 
-def _no_responses(spark: SparkSession) -> DataFrame:
-    """An empty log, on which an operator shows the schema of its result."""
-    return spark.read.schema(PIM_RESPONSE).parquet()
-
-
 class ProductStatus(StreamJob):
     """Keeps each product's sync status. Spark's state store holds one small row per product."""
 
@@ -31,7 +27,7 @@ class ProductStatus(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = responses.product_status(_no_responses(spark)).schema
+        schema = responses.product_status(no_rows(spark, PIM_RESPONSE)).schema
         self._table = UpsertTable.last_write_wins(spark, f"{folder}/status", schema, ["identifier"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -82,8 +78,9 @@ class LiveErrorReport(_LedgerJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, "run_id", "phase", "identifier", "status_code", "message")
+        schema = self._pair(no_rows(spark, PIM_RESPONSE)).schema
         self._table = UpsertTable.last_write_wins(
-            spark, f"{folder}/report", self._pair(_no_responses(spark)).schema, responses.REPORT_KEY
+            spark, f"{folder}/report", schema, responses.REPORT_KEY
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -111,7 +108,7 @@ class FailureRates(_LedgerJob):
         super().__init__(spark, folder, "received_date", "phase", "status_code")
         self._minutes = minutes
         self._every = every
-        schema = self._rates(_no_responses(spark)).schema
+        schema = self._rates(no_rows(spark, PIM_RESPONSE)).schema
         self._table = UpsertTable.last_write_wins(spark, f"{folder}/rates", schema, self._WINDOW)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -138,7 +135,7 @@ class OutageSessions(_LedgerJob):
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 10) -> None:
         super().__init__(spark, folder, "received_date", "request_id", "identifier", "status_code")
         self._gap_minutes = gap_minutes
-        schema = failures.outages(_no_responses(spark)).schema
+        schema = failures.outages(no_rows(spark, PIM_RESPONSE)).schema
         self._table = VersionedTable(spark, f"{folder}/outages", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -10,13 +10,13 @@ from tests.awkward_tables import awkward_tables, write_tables
 @pytest.fixture(scope="session")
 def spark():
     """A session that retries a failed task once, in a time zone that moves its clocks."""
-    settings = {
+    options = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*,2]", settings)
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -43,14 +43,26 @@ def awkward_dir(tmp_path_factory, awkward_rows):
 
 
 @pytest.fixture
-def only_shuffles(spark):
-    """Plan small tables as large ones would be planned: no broadcasts and no merged partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
+def settings(spark):
+    """Sets SQL options for one test."""
+    before = {}
+
+    def apply(options):
+        for name, value in options.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in before.items():
         spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+
+
+@pytest.fixture
+def only_shuffles(settings):
+    """Plan small tables as large ones would be planned: no broadcasts and no merged partitions."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )

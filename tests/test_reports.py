@@ -5,7 +5,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from nightshelf.operators import alerts, failures
-from nightshelf.operators.documents import build_documents
 from nightshelf.operators.responses import error_report
 from nightshelf.plans.responses import sync_alerts
 from nightshelf.plans.responses_sql import ALERT_TITLES_SQL, REJECTION_EPISODES_SQL
@@ -70,7 +69,7 @@ def test_recorded_documents_are_nested_ordered_and_replaced(
 ):
     rows = read_table(spark, awkward_dir, "last_snapshot")
     for _ in range(2):
-        outputs.write_documents(build_documents(rows), run_id=1)
+        outputs.write_documents(rows, run_id=1)
     parts = sorted(tmp_path.glob("documents/run=1/part-*"))
     stored = [document for part in parts for document in pq.read_table(part).to_pylist()]
     assert len(parts) > 1
