@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from types import ModuleType
 
@@ -74,20 +75,27 @@ def available_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return public_functions(*_PLAN_MODULES)
 
 
+@contextmanager
+def _exiting_if_unset() -> Iterator[None]:
+    """Turn the complaint about a missing environment variable into a plain message."""
+    try:
+        yield
+    except ValueError as error:
+        raise SystemExit(f"nightshelf: {error}") from None
+
+
 def _sources(options: argparse.Namespace) -> Sources:
-    spark = build_session()
     if options.tables:
-        return read_sources(spark, options.tables)
-    erp = Database.from_environment("ERP", connections=options.connections)
-    content = Database.from_environment("CONTENT", connections=options.connections)
-    return read_database_sources(spark, erp, content)
+        return read_sources(build_session(), options.tables)
+    with _exiting_if_unset():
+        erp = Database.from_environment("ERP", connections=options.connections)
+        content = Database.from_environment("CONTENT", connections=options.connections)
+    return read_database_sources(build_session(), erp, content)
 
 
 def _pim() -> RemotePim:
-    try:
+    with _exiting_if_unset():
         return RemotePim.from_environment()
-    except ValueError as error:
-        raise SystemExit(f"nightshelf: {error}") from None
 
 
 def _limits(options: argparse.Namespace) -> RequestLimits:

@@ -9,12 +9,22 @@ from pyspark.sql import functions as F
 from nightshelf.functions.status import accepted, rejected, unanswered
 from nightshelf.functions.times import time_slot, whole_seconds
 from nightshelf.operators.columns import aggregate
-from nightshelf.operators.responses import distinct_responses, in_order
+from nightshelf.operators.responses import RESPONSE_IDENTITY, in_order
+from nightshelf.operators.skew import join_per_key
 from nightshelf.storage.scratch import materialize
 
 _TRACK = ["identifier", "phase"]
 
 
+def _without_repeats(joined: DataFrame) -> DataFrame:
+    """Drop repeated responses after a join by product.
+
+    The shuffle by id spreads out a product that fails all the time, and leaves adaptive execution
+    free to split that product's side of the join.
+    """
+    return joined.dropDuplicates(RESPONSE_IDENTITY)
+
+
 def failing_products(responses: DataFrame) -> DataFrame:
     """Each product and phase whose `latest` response is not accepted, with its `last_accepted`."""
     standing = aggregate(
@@ -29,13 +39,10 @@ def failing_products(responses: DataFrame) -> DataFrame:
 def open_failures(responses: DataFrame) -> DataFrame:
     """The failing products with their last response and the failures since they were accepted."""
     failing = materialize(failing_products(responses), "failing-products")
-    # Repeats are dropped after the join: the shuffle by id spreads out a product that fails all
-    # the time, and leaves adaptive execution free to split that product's side of the join.
-    still_open = (
+    still_open = _without_repeats(
         responses.where(f"NOT {accepted()}")
         .join(failing.drop("latest"), _TRACK)
         .where(f"last_accepted IS NULL OR {in_order()} > last_accepted")
-        .dropDuplicates(["response_id", "received_at"])
     )
     counts = aggregate(
         still_open,
@@ -64,12 +71,11 @@ def rejection_episodes(responses: DataFrame, slot_seconds: int = 60) -> DataFram
     does not depend on `slot_seconds`.
     """
     slot = [*_TRACK, "slot"]
-    answered = responses.where(f"identifier IS NOT NULL AND NOT {unanswered()}").selectExpr(
-        "*", f"{rejected()} AS refused"
-    )
+    answered = responses.where(f"NOT {unanswered()}").selectExpr("*", f"{rejected()} AS refused")
+    troubled = answered.where("refused AND identifier IS NOT NULL").select(*_TRACK).distinct()
     in_slot = f"OVER (PARTITION BY {', '.join(slot)} ORDER BY received_at, response_id)"
     numbered = (
-        distinct_responses(answered, *_TRACK, "run_id", "received_at", "refused")
+        _without_repeats(join_per_key(answered, troubled, _TRACK))
         .selectExpr("*", f"{time_slot('received_at', slot_seconds)} AS slot")
         .selectExpr("*", f"lag(refused) {in_slot} AS before", f"lead(refused) {in_slot} AS after")
         .selectExpr("*", f"count_if(refused AND before IS NOT TRUE) {in_slot} AS local_no")

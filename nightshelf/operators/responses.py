@@ -20,6 +20,9 @@ REPORT_SUFFIXES = {VALUES: "_data_sync_error", ASSOCIATIONS: "_associations_sync
 # A response without an identifier cannot be paired, so it is reported under its own id.
 REPORT_KEY = ["run_id", "identifier", "keyless_id"]
 
+# Rows that agree in these are copies. Our own ids are hashes, and the time rules out collisions.
+RESPONSE_IDENTITY = ["response_id", "received_at"]
+
 IN_EITHER_PHASE = is_one_of("phase", PHASES)
 
 _ERROR_LIST = "array<struct<property: string, attribute: string, message: string>>"

@@ -8,6 +8,7 @@ it wants is taken.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,19 +31,28 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        return [int(name.removesuffix(".json")) for name in names]
+        return list(range(1, self.latest_version() + 1))
 
     def latest_version(self) -> int:
-        """The version that readers see."""
-        return max(self.versions(), default=0)
+        """The version that readers see.
+
+        A stream commits too often for all commits to be listed each time. Their numbers have no
+        gaps, so the last is found by bisection.
+        """
+        beyond = 1
+        while self._is_committed(beyond):
+            beyond *= 2
+        first_free = bisect_left(
+            range(beyond), True, lo=beyond // 2 + 1, key=lambda v: not self._is_committed(v)
+        )
+        return first_free - 1
 
     def folders(self, version: int | None = None) -> list[str]:
         """The data folders of a version, by default the latest."""
         version = self.latest_version() if version is None else version
         if version == 0:
             return []
-        if not files.exists(self.spark, self._commit_path(version)):
+        if not self._is_committed(version):
             raise LookupError(f"{self.path} has no version {version}")
         commit = files.read_record(self.spark, self._commit_path(version))
         return [
@@ -92,6 +102,24 @@ class VersionedTable:
         """Stage `rows` and commit them as a whole new version."""
         return self.commit([self.stage(rows)], based_on)
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the last `keep_versions` versions needs.
+
+        They may be removed once no writer is active and no stopped run is waiting to be resumed.
+        """
+        if keep_versions < 1:
+            raise ValueError("the latest version has to be kept")
+        data = f"{self.path}/data/"
+        needed = {
+            folder.removeprefix(data).partition("/")[0]
+            for version in self.versions()[-keep_versions:]
+            for folder in self.folders(version)
+        }
+        return [data + name for name in files.list_names(self.spark, data) if name not in needed]
+
+    def _is_committed(self, version: int) -> bool:
+        return files.exists(self.spark, self._commit_path(version))
+
     def _portable(self, folder: str) -> str:
         if folder.startswith(f"{self.path}/data/"):
             return folder.removeprefix(f"{self.path}/")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from nightshelf.model.schemas import INT
 from nightshelf.operators.columns import pick
 from nightshelf.operators.dedupe import keep_first_per_key
+from nightshelf.operators.responses import RESPONSE_IDENTITY
 from nightshelf.storage import files
 from nightshelf.storage.versioned import VersionedTable
 
@@ -67,8 +68,6 @@ class ResponseLedger:
     partitions that it touches, however late it is and however long the stream has run.
     """
 
-    _IDENTITY = ["response_id", "received_at"]
-
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str) -> None:
         self._spark = spark
         self._path = path
@@ -79,8 +78,8 @@ class ResponseLedger:
         """Append the responses not yet held. Returns the partitions that the batch touches."""
         touched = sorted(row[0] for row in batch.select(self._partition).distinct().collect())
         if touched:
-            arrived = pick(batch, self.schema.names).dropDuplicates(self._IDENTITY)
-            fresh = arrived.join(self.read(touched), self._IDENTITY, "left_anti")
+            arrived = pick(batch, self.schema.names).dropDuplicates(RESPONSE_IDENTITY)
+            fresh = arrived.join(self.read(touched), RESPONSE_IDENTITY, "left_anti")
             # Rebalancing gathers small partitions into few files and splits a large one.
             writer = fresh.hint("rebalance", self._partition).write.partitionBy(self._partition)
             writer.mode("append").parquet(self._path)

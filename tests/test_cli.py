@@ -30,6 +30,12 @@ def test_a_sync_needs_a_login_before_it_does_any_work(tables, tmp_path, monkeypa
     assert list(tmp_path.iterdir()) == []
 
 
+def test_reading_databases_needs_their_addresses(tmp_path, monkeypatch):
+    monkeypatch.delenv("ERP_JDBC_URL", raising=False)
+    with pytest.raises(SystemExit, match="ERP_JDBC_URL"):
+        cli.main(["seed", "--databases", "--state", str(tmp_path)])
+
+
 def test_pause_resume_and_resend(spark, tables, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(RemotePim, "from_environment", RemotePim.dry_run)
     common = ["--tables", tables, "--output", f"{tmp_path}/output"]

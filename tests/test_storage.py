@@ -47,6 +47,22 @@ def test_a_commit_can_be_repeated_but_not_overruled(spark, table):
     assert prices(table.read()) == {"A": 1}
 
 
+def test_the_latest_version_is_found_after_any_number_of_commits(table):
+    assert [(table.commit([]), table.latest_version()) for _ in range(18)] == [
+        (version, version) for version in range(1, 19)
+    ]
+
+
+def test_a_folder_is_unused_only_if_no_kept_version_lists_any_part_of_it(spark, table):
+    rows = frame(spark, LAYOUT, [("A", 1)])
+    first, abandoned = table.stage(rows), table.stage(rows)
+    (shared,) = table.stage_parts(rows.selectExpr("*", "'old' AS part"), "part").values()
+    table.commit([first, shared])
+    table.commit([shared])
+    assert table.unused_folders(keep_versions=2) == [abandoned]
+    assert table.unused_folders(keep_versions=1) == sorted([first, abandoned])
+
+
 def test_an_old_layout_is_read_under_the_declared_one(spark, table):
     table.save(frame(spark, "retired int, item_code string", [(5, "A")]))
     assert list(bag(table.read())) == [("A", None)]
