@@ -12,7 +12,7 @@ from nightshelf.learning.examples import IS_TRAIN, distinct_words, store_example
 from nightshelf.operators.columns import aggregate
 
 # Weight is volume times density, so it is linear in logarithms. The logarithm of a missing, zero
-# or negative amount is null.
+# or negative amount is null. The most telling magnitude comes first.
 MAGNITUDES = {
     "box": "ln(ship_length) + ln(ship_width) + ln(ship_height)",
     "body": "ln(item_length) + ln(item_width) + ln(item_height)",
@@ -50,21 +50,25 @@ def estimate_ship_weights(products: DataFrame) -> DataFrame:
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
-    """Treat magnitudes far outside the usual, such as sizes in millimetres, as unknown."""
+    """Describe each product by its `basis`, which has a slope and an intercept of its own.
+
+    A word tells a density where the size is known, and a whole weight where it is not, so the two
+    cases are learned as different terms.
+    """
+    amounts = array_of(
+        f"IF(basis = '{name}', {value}, 0D)" for name in MAGNITUDES for value in ("1D", name)
+    )
+    terms = "IF(basis IN ('box', 'body'), words, transform(words, word -> 'unsized ' || word))"
+    based = examples.selectExpr("*", f"{_first_plausible(examples.where(IS_TRAIN))} AS basis")
+    return based.withColumns({"amounts": array_to_vector(F.expr(amounts)), "terms": F.expr(terms)})
+
+
+def _first_plausible(train: DataFrame) -> str:
+    """SQL that names the first magnitude not far outside the usual, as millimetres would be."""
     quartiles = {name: f"percentile_approx({name}, array(0.25, 0.75))" for name in MAGNITUDES}
-    known = {}
-    usual = aggregate(examples.where(IS_TRAIN), [], **quartiles).first()
-    for name, found in usual.asDict().items():
+    cases = []
+    for name, found in aggregate(train, [], **quartiles).first().asDict().items():
         low, high = found or (0, 0)
         margin = 2 * (high - low)
-        known[name] = f"coalesce({name} BETWEEN {low - margin}D AND {high + margin}D, false)"
-    # The box tells most; the bare product's size counts only without it, the cost without either.
-    known["body"] += f" AND NOT {known['box']}"
-    has_size = f"({known['box']} OR {known['body']})"
-    known["cost"] += f" AND NOT {has_size}"
-    amounts = array_of(
-        f"IF({test}, {value}, 0D)" for name, test in known.items() for value in ("1D", name)
-    )
-    terms = f"IF({has_size}, words, transform(words, word -> 'unsized ' || word))"
-    features = {"amounts": array_to_vector(F.expr(amounts)), "terms": F.expr(terms)}
-    return examples.withColumns(features)
+        cases.append(f"WHEN {name} BETWEEN {low - margin}D AND {high + margin}D THEN '{name}'")
+    return f"CASE {' '.join(cases)} END"

@@ -15,6 +15,9 @@ from nightshelf.operators.columns import aggregate
 from nightshelf.operators.skew import join_per_key
 from nightshelf.storage.scratch import WorkingTable, materialize, shared_folder
 
+# A deep search combines its levels at this count, so that a pass never lists more folders.
+_LEVELS_PER_SCAN = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has an edge to another, with its `group_id` and `group_size`.
@@ -107,16 +110,29 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     step before. Each pass joins the newest level to `edges`, so pass a stored table.
     """
     roots = starts.selectExpr("node", "node AS origin", "IF(false, node, NULL) AS parent")
-    levels = [WorkingTable(roots.selectExpr("*", "0 AS depth"), "level")]
-    while levels[-1].row_count:
-        frontier = levels[-1].rows.selectExpr("node AS src", "origin")
+    newest = WorkingTable(roots.selectExpr("*", "0 AS depth"), "level")
+    levels = [newest]
+    depth = 0
+    while newest.row_count:
+        depth += 1
+        frontier = newest.rows.selectExpr("node AS src", "origin")
         steps = edges.join(frontier, "src").withColumnRenamed("dst", "node")
         reached = aggregate(steps, ["node"], origin="min(origin)", parent="min(src)")
         fresh = reached.join(WorkingTable.read_all(levels).select("node"), "node", "left_anti")
-        levels.append(WorkingTable(fresh.selectExpr("*", f"{len(levels)} AS depth"), "level"))
+        newest = WorkingTable(fresh.selectExpr("*", f"{depth} AS depth"), "level")
+        if len(levels) == _LEVELS_PER_SCAN:
+            levels = [_combined(levels)]
+        levels.append(newest)
     return WorkingTable.read_all(levels)
 
 
+def _combined(levels: list[WorkingTable]) -> WorkingTable:
+    combined = WorkingTable(WorkingTable.read_all(levels), "levels")
+    for level in levels:
+        level.drop()
+    return combined
+
+
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,

@@ -218,8 +218,8 @@ def phase_order_problems(responses: DataFrame) -> DataFrame:
                       WHEN associations_responses = 0 THEN 'no_associations'
                       WHEN first_associations_at < last_values_at THEN 'out_of_order'
                  END AS problem"""
-    judged = seen.selectExpr("run_id", "identifier", problem, "* EXCEPT (run_id, identifier)")
-    return judged.where("problem IS NOT NULL")
+    checked = seen.selectExpr("run_id", "identifier", problem, "* EXCEPT (run_id, identifier)")
+    return checked.where("problem IS NOT NULL")
 
 
 def rolling_products(responses: DataFrame, days: int = 7, precision: int = 14) -> DataFrame:

@@ -40,7 +40,7 @@ _EMPTY_TOKENS = union_all(
 )
 
 VALIDATE_DOCUMENTS_SQL = f"""{WITH_PRODUCTS},
-judged AS (
+checked AS (
     SELECT identifier, attribute AS field,
            CASE WHEN attribute = 'UPC' AND NOT regexp_full_match(data, '[0-9]{{12}}')
                   OR attribute = 'GTIN' AND NOT regexp_full_match(data, '[0-9]{{14}}')
@@ -50,4 +50,4 @@ judged AS (
                 WHEN kind IN ('price', 'measure') AND data LIKE '-%' THEN 'negative_amount'
            END AS rule, data
     FROM ({attributes_of("upserts")}))
-FROM judged WHERE rule IS NOT NULL UNION ALL {_EMPTY_TOKENS}"""
+FROM checked WHERE rule IS NOT NULL UNION ALL {_EMPTY_TOKENS}"""

@@ -52,15 +52,15 @@ def screen_documents(
 ) -> Screening:
     """In one pass, sort documents into `screened/verdict=ready` and `.../verdict=quarantined`."""
     path = f"{folder}/screened"
-    judged = check_documents(documents, rules, attribute_map).selectExpr(
+    checked = check_documents(documents, rules, attribute_map).selectExpr(
         "identifier",
         f"{payload_json()} AS document",
         "violations",
         "IF(size(violations) = 0, 'ready', 'quarantined') AS verdict",
     )
     with files.replacing(documents.sparkSession, path) as draft:
-        judged.write.partitionBy("verdict").parquet(draft)
-    stored = documents.sparkSession.read.schema(judged.schema).parquet(path)
+        checked.write.partitionBy("verdict").parquet(draft)
+    stored = documents.sparkSession.read.schema(checked.schema).parquet(path)
     return Screening(
         ready=stored.where("verdict = 'ready'").select("identifier", "document"),
         quarantined=stored.where("verdict = 'quarantined'").drop("verdict"),

@@ -51,6 +51,9 @@ class ItemSync(StreamJob):
     The stream takes the place of `sources.erp_item`. Every item is treated alone and compared with
     `previous`, so the outbox does not depend on how items are batched. A batch's folder appears in
     the outbox whole, and a replayed batch that finds it there does nothing.
+
+    Each batch scans the other tables and keeps only its own products' rows, so prefer few large
+    batches to many small ones.
     """
 
     input_schema = ERP_ITEM

@@ -13,7 +13,7 @@ from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 from nightshelf.transports.delivery import Answer, TransportError
-from nightshelf.transports.stand_in import judge
+from nightshelf.transports.stand_in import answer_to
 
 LOGIN_VARIABLES = ("PIM_BASE_URL", "PIM_CLIENT_ID", "PIM_SECRET", "PIM_USERNAME", "PIM_PASSWORD")
 
@@ -29,7 +29,7 @@ def in_process(request: Request, timeout: float) -> bytes:
     if request.get_method() == "POST":
         return b'{"access_token": "dry-run"}'
     documents = map(json.loads, request.data.split(b"\n"))
-    lines = ({"identifier": d["identifier"], **judge(d)._asdict()} for d in documents)
+    lines = ({"identifier": d["identifier"], **answer_to(d)._asdict()} for d in documents)
     return "\n".join(map(json.dumps, lines)).encode()
 
 

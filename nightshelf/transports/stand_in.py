@@ -18,7 +18,7 @@ def _data(document: dict[str, Any], code: str) -> Any:
     return envelopes[0]["data"] if envelopes else None
 
 
-def judge(document: dict[str, Any]) -> Answer:
+def answer_to(document: dict[str, Any]) -> Answer:
     """Apply the two rules for which a PIM most often refuses a payload."""
     upc = _data(document, "UPC")
     if upc is not None and not _UPC.fullmatch(upc):
@@ -29,8 +29,8 @@ def judge(document: dict[str, Any]) -> Answer:
 
 
 def stand_in_pim(phase: str, payloads: Sequence[str]) -> list[Answer]:
-    """Judge each payload of a bulk request alone."""
-    return [judge(json.loads(payload)) for payload in payloads]
+    """Answer each payload of a bulk request alone."""
+    return [answer_to(json.loads(payload)) for payload in payloads]
 
 
 def accepting_pim(phase: str, payloads: Sequence[str]) -> list[Answer]:
@@ -44,7 +44,7 @@ def single_item_pim(phase: str, payloads: Sequence[str]) -> list[Answer]:
     document = json.loads(payload)
     if len(_data(document, "TextOnlyDescription") or "") > LONGEST_DESCRIPTION:
         raise TransportError("payload too large")
-    answer = judge({"values": document["values"]})
+    answer = answer_to({"values": document["values"]})
     if answer != ACCEPTED:
         raise TransportError(answer.message)
     return [answer]

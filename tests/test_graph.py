@@ -38,7 +38,8 @@ def test_chains_of_any_length_end_and_loops_do_not(spark):
 
 
 def test_breadth_first_finds_the_smallest_origin_and_parent_of_shortest_paths(spark):
-    edges, starts = random_edges(60, 150), [3, 40, 99]
+    long_tail = [(node, node + 1) for node in range(99, 119)]
+    edges, starts = random_edges(60, 150) + long_tail + [(119, 100)], [3, 40, 99]
     expected = {node: (node, None, 0) for node in starts}
     for depth in range(1, 60):
         level = {node for node, found in expected.items() if found[2] == depth - 1}
