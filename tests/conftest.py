@@ -6,12 +6,17 @@ import pytest
 from nightshelf.session import build_session
 from tests.awkward_tables import awkward_tables, write_tables
 
+# Jobs over a few rows end before the JVM's optimizing compiler could pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
     """A session that retries a failed task once, in a time zone that moves its clocks."""
     options = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
