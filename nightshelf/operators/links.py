@@ -122,7 +122,7 @@ def top_main_units(rows: DataFrame) -> DataFrame:
     main_unit = [association for association in ASSOCIATIONS if association.name == "mainUnit"]
     products, upward = _product_graph(rows, main_unit)
     downward = materialize(upward.selectExpr("dst AS src", "src AS dst"), "edges")
-    tops = products.toDF("dst").join(downward, "dst", "left_anti")
+    tops = products.toDF("dst").join(downward.select("dst").distinct(), "dst", "left_anti")
     reached = graph.breadth_first(tops.toDF("node"), downward)
     found = reached.selectExpr(f"node AS {KEY}", "origin AS top_unit", "depth AS hops")
     return products.join(found, KEY, "left")
