@@ -1,20 +1,32 @@
 """The text operators over a folder of Parquet tables, with the parameters used in production.
 
 The tables are `documents` (doc_id, text, ...), `pages` (page_id, url, html), `benchmark` (item_id,
-text) and `labels` (doc_id, toxic).
+text) and `labels` (doc_id, toxic). Tokenizer files are in the folder `tokenizer_dir`, by default the
+one that the environment variable TOKENIZER_DIR names.
 """
 
+import os
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightshelf.llm import warc
+from nightshelf.llm.decontamination import contamination
+from nightshelf.llm.near_duplicates import near_duplicate_groups
 from nightshelf.llm.personal_data import CARD, EMAIL, IP_ADDRESS, PHONE, find_personal_data
+from nightshelf.llm.pieces import encode_pieces
 from nightshelf.llm.sharding import shard_records
+from nightshelf.llm.shingles import Similarity
 from nightshelf.llm.tasks import utf8
+from nightshelf.llm.token_counts import add_token_counts
+from nightshelf.llm.toxicity import THRESHOLD, add_toxicity_scores, train_toxicity_model
 from nightshelf.llm.urls import ALLOW, BLOCK, judge_urls
 from nightshelf.storage.scratch import materialize, new_folder
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+TOKEN_LIMIT = 512
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 URL_RULES = {
@@ -31,6 +43,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a tokenizer's file."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles, and whether it is the one kept."""
+    documents = read_table(spark, tables_dir, "documents")
+    return near_duplicate_groups(documents, similarity=Similarity(words=4, percent=80))
+
+
+def document_token_counts(
+    spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it exceeds `TOKEN_LIMIT`."""
+    documents = read_table(spark, tables_dir, "documents")
+    return add_token_counts(documents, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)).select(
+        "doc_id",
+        F.length(utf8("text")).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+    )
+
+
 def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, each payload once, and list the records that reading them back finds."""
     folder = new_folder(spark, "archives")
@@ -38,6 +74,32 @@ def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.archived_pages(warc.read_archives(spark, folder)).drop("payload")
 
 
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word passages of the benchmark, and whose."""
+    tables = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return contamination(*tables).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(sort_array(CAST(items AS ARRAY<STRING>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def document_pieces(
+    spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's best SentencePiece ids, its next best segmentations and a round-trip check."""
+    return encoded_documents(read_table(spark, tables_dir, "documents"), tokenizer_dir)
+
+
+def encoded_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """`doc_id`, `n_pieces` and the fields of each document's encoding."""
+    encoded = encode_pieces(documents, tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encoded.selectExpr("doc_id", "bigint(size(encoding.ids)) AS n_pieces", "encoding.*")
+
+
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the four common kinds."""
 
@@ -86,3 +148,16 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity. A quarter is `held_out` from training, to measure accuracy on."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = train_toxicity_model(documents, read_table(spark, tables_dir, "labels").where(~held_out))
+    return add_toxicity_scores(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
