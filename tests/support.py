@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from nightshelf.model.schemas import TABLES
 from nightshelf.sources.tables import Sources, read_sources
 from tests.awkward_tables import write_tables
 
@@ -45,8 +44,8 @@ def simple_sources(spark: SparkSession, folder: Path, products: dict[str, dict])
 def run_sql(statement: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that DuckDB gives over a folder of tables."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.read_parquet(f"{tables_dir}/{name}.parquet").create_view(name)
+        for table in Path(tables_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(statement)
         return result.columns, result.fetchall()
 
