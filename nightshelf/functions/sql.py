@@ -1,6 +1,6 @@
 """Quoting and composition of SQL expression text."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 
 def quoted(column: str, parent: str | None = None) -> str:
@@ -38,6 +38,13 @@ def is_one_of(value: str, texts: Iterable[str]) -> str:
     return f"({value} IN ({choices}))" if choices else "false"
 
 
+def any_of(conditions: Sequence[str]) -> str:
+    """Whether one of several conditions holds. The tree is balanced, so there may be thousands."""
+    if half := len(conditions) // 2:
+        return f"({any_of(conditions[:half])} OR {any_of(conditions[half:])})"
+    return conditions[0]
+
+
 def text_at(position: str, texts: Iterable[str | None]) -> str:
     """The entry of a constant list at a zero-based position, as `posexplode` numbers them."""
     return f"{array_of(map(literal, texts))}[{position}]"
@@ -55,3 +62,10 @@ def lookup(value: str, table: Mapping[str, str | None]) -> str:
 def string_map(entries: Mapping[str, str]) -> str:
     """A constant map of texts, such as the options of `from_json`."""
     return f"map({', '.join(f'{literal(key)}, {literal(text)}' for key, text in entries.items())})"
+
+
+def content_digest(columns: Iterable[str]) -> str:
+    """The SHA-256 of some columns' names and values, as 32 bytes. Null differs from every value."""
+    seconds = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    exact_times = string_map({"timestampNTZFormat": seconds, "timestampFormat": f"{seconds}XXX"})
+    return f"unhex(sha2(to_json({struct_of(columns)}, {exact_times}), 256))"

@@ -1,6 +1,9 @@
 """Arithmetic on times without a zone. None of it depends on the session time zone."""
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
+
+from nightshelf.functions.sql import array_of
 
 
 def time_literal(time: datetime) -> str:
@@ -8,6 +11,11 @@ def time_literal(time: datetime) -> str:
     return f"TIMESTAMP_NTZ '{time}'"
 
 
+def date_array(days: Iterable[date]) -> str:
+    """A constant array of dates, which may be empty."""
+    return "CAST({} AS ARRAY<DATE>)".format(array_of(f"DATE '{day}'" for day in days))
+
+
 def is_between(time: str, start: datetime, end: datetime) -> str:
     """Whether `time` lies in a period, both ends included."""
     return f"({time} >= {time_literal(start)} AND {time} <= {time_literal(end)})"

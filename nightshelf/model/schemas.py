@@ -163,6 +163,10 @@ CONTENT = StructType(
 
 SNAPSHOT = StructType(ERP_EXTRACT.fields + CONTENT.fields)
 
+# The whole snapshots of several nights in one table.
+NIGHT = "snapshot_date"
+SNAPSHOT_ARCHIVE = StructType([*SNAPSHOT.fields, StructField(NIGHT, DATE)])
+
 PIM_PRODUCT = schema_of(
     identifier=TEXT,
     enabled=BOOLEAN,
@@ -196,6 +200,7 @@ TABLES = {
     "web_google": WEB_GOOGLE,
     "web_product_line": WEB_PRODUCT_LINE,
     "last_snapshot": SNAPSHOT,
+    "snapshot_archive": SNAPSHOT_ARCHIVE,
     "pim_product": PIM_PRODUCT,
     "pim_response": PIM_RESPONSE,
     "ticket_receipt": TICKET_RECEIPT,

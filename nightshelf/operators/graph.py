@@ -15,9 +15,6 @@ from nightshelf.operators.columns import aggregate
 from nightshelf.operators.skew import join_per_key
 from nightshelf.storage.scratch import WorkingTable, materialize, shared_folder
 
-# A deep search combines its levels at this count, so that a pass never lists more folders.
-_LEVELS_PER_SCAN = 16
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has an edge to another, with its `group_id` and `group_size`.
@@ -107,30 +104,44 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Every `node` that edges lead to from the start nodes, with its `depth`, however deep.
 
     Of all shortest paths to it, `origin` is the smallest start and `parent` the smallest node one
-    step before. Each pass joins the newest level to `edges`, so pass a stored table.
+    step before. Pass stored, distinct edges: they are read several times.
+
+    A node with one incoming edge simply follows its parent, so chains and trees of such nodes are
+    collapsed by doubling. Only the other nodes, the junctions, are searched pass by pass.
+    """
+    starts = materialize(starts.select("node").distinct(), "starts")
+    inward = edges.where("src <> dst").join(starts.toDF("dst"), "dst", "left_anti")
+    parents = materialize(aggregate(inward, ["dst"], only="min(src)", count="count(*)"), "parents")
+    chains = follow_chains(parents.where("count = 1").selectExpr("dst AS src", "only AS dst"))
+    junctions = parents.where("count > 1").select("dst")
+    routes = inward.join(junctions, "dst").join(chains, "src", "left").selectExpr(
+        "coalesce(last, src) AS node", "coalesce(hops, 0) + 1 AS hops", "src", "dst"
+    )
+    found = _shortest_paths(starts, materialize(routes, "routes"))
+    following = chains.toDF("dst", "node", "hops").join(parents, "dst").join(found, "node")
+    return found.union(following.selectExpr("dst", "origin", "only", "depth + hops"))
+
+
+def _shortest_paths(starts: DataFrame, routes: DataFrame) -> DataFrame:
+    """Along routes that lead from a `node` to `dst` in so many `hops`, the last of them from `src`.
+
+    A pass extends only the paths that the pass before improved.
     """
-    roots = starts.selectExpr("node", "node AS origin", "IF(false, node, NULL) AS parent")
-    newest = WorkingTable(roots.selectExpr("*", "0 AS depth"), "level")
-    levels = [newest]
-    depth = 0
-    while newest.row_count:
-        depth += 1
-        frontier = newest.rows.selectExpr("node AS src", "origin")
-        steps = edges.join(frontier, "src").withColumnRenamed("dst", "node")
-        reached = aggregate(steps, ["node"], origin="min(origin)", parent="min(src)")
-        fresh = reached.join(WorkingTable.read_all(levels).select("node"), "node", "left_anti")
-        newest = WorkingTable(fresh.selectExpr("*", f"{depth} AS depth"), "level")
-        if len(levels) == _LEVELS_PER_SCAN:
-            levels = [_combined(levels)]
-        levels.append(newest)
-    return WorkingTable.read_all(levels)
-
-
-def _combined(levels: list[WorkingTable]) -> WorkingTable:
-    combined = WorkingTable(WorkingTable.read_all(levels), "levels")
-    for level in levels:
-        level.drop()
-    return combined
+    roots = starts.selectExpr("node", "node origin", "IF(false, node, NULL) parent", "0 depth")
+    best = WorkingTable(roots.selectExpr("*", "true AS improved"), "paths", count_where="improved")
+    while best.row_count:
+        extended = routes.join(best.rows.where("improved"), "node")
+        offers = extended.selectExpr("dst", "origin", "src", "depth + hops", "true")
+        chosen = aggregate(
+            best.rows.withColumn("improved", F.lit(False)).union(offers),
+            ["node"],
+            path="min(struct(depth, origin, improved))",
+            parent="min(struct(depth, parent)).parent",
+        )
+        paths = chosen.select("node", "path.origin", "parent", "path.depth", "path.improved")
+        best, outdated = WorkingTable(paths, "paths", count_where="improved"), best
+        outdated.drop()
+    return best.rows.drop("improved")
 
 
 def page_rank(

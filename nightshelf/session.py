@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,5 +44,6 @@ def build_session(
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, in the caller's job group, and return the results."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]

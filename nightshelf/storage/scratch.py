@@ -1,20 +1,25 @@
 """Working tables in the cluster's shared checkpoint folder.
 
 A written table outlives any executor, and it gives the planner true sizes, so a side is broadcast
-only when it really is small. Results that a caller reads lazily stay in the folder; let the
-cluster's retention rule for checkpoints clear them.
+only when it really is small. A job runs inside `working_tables`, which drops them when it ends.
+Outside of one, results that a caller reads lazily stay in the folder; let the cluster's retention
+rule for checkpoints clear them.
 """
 
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nightshelf.storage import files
 
+_scope: ContextVar[list["WorkingTable"]] = ContextVar("working_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -40,6 +45,7 @@ class WorkingTable:
     def __init__(self, rows: DataFrame, label: str, count_where: str = "true") -> None:
         self._spark = rows.sparkSession
         self._path = new_folder(self._spark, label)
+        _scope.get([]).append(self)
         self._written = Observation()
         counted = rows.observe(self._written, F.expr(f"count_if({count_where}) AS row_count"))
         counted.write.parquet(self._path)
@@ -50,12 +56,6 @@ class WorkingTable:
         """The rows that meet `count_where`. They were counted during the write."""
         return self._written.get["row_count"]
 
-    @staticmethod
-    def read_all(tables: Sequence["WorkingTable"]) -> DataFrame:
-        """The rows of several tables with the same columns, as one scan."""
-        first = tables[0]
-        return first._spark.read.schema(first.rows.schema).parquet(*(t._path for t in tables))
-
     def drop(self) -> None:
         """Remove the folder that this object made. `rows` cannot be read afterwards."""
         file_system, location = files.locate(self._spark, self._path)
@@ -65,3 +65,16 @@ class WorkingTable:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, for a result that several later steps read."""
     return WorkingTable(rows, label).rows
+
+
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Drop every working table made inside the block when it ends, also if it fails."""
+    made: list[WorkingTable] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for table in made:
+            table.drop()

@@ -161,6 +161,16 @@ class _Maker:
                 rows.extend(row | {"item_code": old + row["item_code"]} for old in old_codes)
         return rows
 
+    def archive(self, usual, other):
+        """Nights on which each product has its rows of one of two snapshots, or none at all."""
+        rows = []
+        for day in (1, 3, 4, 5, 9, 12):
+            chosen = {code: self.one_of([usual] * 20 + [other]) or [] for code in CODES}
+            lost = {"title70": None, "keywords": None} if day == 4 else {}
+            night = {"snapshot_date": date(2025, 3, day), **lost}
+            rows += [r | night for code in CODES for r in chosen[code] if r["item_code"] == code]
+        return self.random.sample(rows, len(rows))
+
     def catalog_product(self, code):
         values = [
             {
@@ -212,14 +222,14 @@ def _as_arrow(name: str, rows: list[dict]) -> pa.Table:
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
-    """Write all twelve tables; those not given are empty, and columns not given are null."""
+    """Write all the tables; those not given are empty, and columns not given are null."""
     for name in schemas.TABLES:
         pq.write_table(_as_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all twelve tables."""
+    """The rows of all the tables."""
     maker = _Maker(seed)
     tables = maker.sources()
     with duckdb.connect() as database:
@@ -228,9 +238,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         today = database.sql(f"{WITH_PRODUCTS} FROM today").to_arrow_table().to_pylist()
     responses = [maker.response(number) for number in range(500)]
     receipts = [maker.receipt(number) for number in range(50)]
+    yesterday = maker.yesterday(today)
     return tables | {
-        "last_snapshot": maker.yesterday(today),
+        "last_snapshot": yesterday,
         "pim_product": [maker.catalog_product(c) for c in maker.some(CODES, 0.5) + GONE_CODES[2:]],
         "pim_response": responses + maker.some(responses, 0.2),
         "ticket_receipt": receipts + maker.some(receipts, 0.2),
+        "snapshot_archive": maker.archive(sorted(today, key=repr), yesterday),
     }

@@ -4,8 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightshelf.operators import graph
+from nightshelf.storage.scratch import WorkingTable
 from tests.support import bag, by_key, frame
 
 EDGES = "src int, dst int"
@@ -54,6 +56,41 @@ def test_breadth_first_finds_the_smallest_origin_and_parent_of_shortest_paths(sp
     )
 
 
+def test_a_chain_of_a_thousand_links_takes_few_passes(spark, monkeypatch):
+    written = []
+
+    def counted(rows, label, **options):
+        written.append(label)
+        return WorkingTable(rows, label, **options)
+
+    monkeypatch.setattr(graph, "WorkingTable", counted)
+    # The second start joins the chain at 500 by a path of the same length, and wins both ties.
+    edges = [(n, n + 1) for n in (*range(1000), *range(-500, -1))] + [(-1, 500)]
+    starts = frame(spark, "node int", [(0,), (-500,)])
+    found = graph.breadth_first(starts, frame(spark, EDGES, edges))
+    assert set(bag(found.where("node IN (499, 500, 1000)"))) == {
+        (499, 0, 498, 499),
+        (500, -500, -1, 500),
+        (1000, -500, 999, 1000),
+    }
+    assert found.count() == 1501
+    assert len(written) < 20
+
+
+def test_the_links_of_a_hub_are_spread_over_tasks(spark, settings, only_shuffles):
+    settings(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        }
+    )
+    nodes = spark.range(1, 60_001, numPartitions=12)
+    edges = nodes.selectExpr("id AS src", "IF(id % 3 = 0, 0, -id) AS dst")
+    tasks = graph.follow_chains(edges).groupBy(F.input_file_name()).count()
+    assert max(row["count"] for row in tasks.collect()) < 10_000
+
+
 def test_page_rank_with_dead_ends_and_a_node_that_is_split_into_blocks(spark):
     edges = sorted({*random_edges(30, 40), *((0, node) for node in range(1, 25))})
     nodes = range(35)
