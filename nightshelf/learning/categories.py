@@ -1,14 +1,19 @@
-"""Suggesting a top-level shopping category from a product's text."""
+"""Suggesting a top-level shopping category from a product's text, by naive Bayes over words.
+
+The model is a table with a row for each word and each category that it was seen in. Categories are
+free text, so nothing bounds their number; neither they nor the words are hashed or collected.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightshelf.functions.product import category_root
 from nightshelf.functions.text import blank_to_null
 from nightshelf.learning.examples import IS_TRAIN, distinct_words, store_examples, with_answers
+from nightshelf.model.schemas import KEY
+from nightshelf.operators.columns import aggregate
+from nightshelf.operators.skew import join_per_key
+from nightshelf.storage.scratch import materialize
 
 # The columns that say what a product is. Those of the shopping feed would give the answer away.
 NAMING_COLUMNS = (
@@ -20,35 +25,46 @@ NAMING_COLUMNS = (
     "price_list_description",
 )
 
-# The model has a weight per category and word bucket; this many keep it small enough for tasks.
-_MODEL_WEIGHTS = 2**19
-_FEWEST_BUCKETS = 2**10
-
 
-def suggest_categories(products: DataFrame) -> DataFrame:
+def suggest_categories(products: DataFrame, smoothing: float = 0.1) -> DataFrame:
     """Each product's known top-level category as `label`, the `predicted` one and its `confidence`.
 
-    Naive Bayes over hashed words learns in one aggregation, whatever the size of the catalog.
+    A category's word frequencies are mixed with the share `smoothing` of the whole catalog's. The
+    candidates for a product are the categories that share a word with it, and the commonest one.
     """
     label = f"{blank_to_null(category_root('google_product_category'))} AS label"
     examples = store_examples(
         products.selectExpr("*", label), f"{distinct_words(NAMING_COLUMNS)} AS words"
     )
-    if not examples.row_count:
-        nothing = ("string(NULL) AS predicted", "double(NULL) AS confidence")
-        return with_answers(examples.rows, *nothing)
-
-    train = examples.rows.where(IS_TRAIN)
-    categories = StringIndexer(inputCol="label", outputCol="category").fit(train)
-    buckets = max(_MODEL_WEIGHTS // len(categories.labels), _FEWEST_BUCKETS)
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True),
-        NaiveBayes(labelCol="category", smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=categories.labels),
-    ]
-    scored = Pipeline(stages=stages).fit(categories.transform(train)).transform(examples.rows)
-    return with_answers(
-        scored.withColumn("chances", vector_to_array("probability")),
-        "predicted",
-        "array_max(chances) AS confidence",
+    train = examples.rows.where(IS_TRAIN).withColumnRenamed("label", "category")
+    categories = materialize(
+        aggregate(train, ["category"], products="count(*)", length="sum(size(words))"), "categories"
+    )
+    # Every product gets the empty word, which leads to the commonest category without any gain.
+    commonest = categories.orderBy(F.desc("products"), "category").limit(1)
+    fallback = commonest.selectExpr("'' AS word", "category", "0D AS gain")
+    gains = _word_gains(train, categories, smoothing).union(fallback)
+    words = examples.rows.selectExpr(KEY, "explode(array_append(words, '')) AS word")
+    summed = aggregate(join_per_key(words, gains, "word"), [KEY, "category"], gain="sum(gain)")
+    scored = summed.join(categories, "category").selectExpr("*", "gain + ln(products) AS score")
+    answers = aggregate(
+        scored.selectExpr("*", f"max(score) OVER (PARTITION BY {KEY}) - score AS behind"),
+        [KEY],
+        predicted="min(category) FILTER (WHERE behind = 0)",
+        confidence="1 / sum(exp(-behind))",
+    )
+    return with_answers(examples.rows.join(answers, KEY, "left"), "predicted", "confidence")
+
+
+def _word_gains(train: DataFrame, categories: DataFrame, smoothing: float) -> DataFrame:
+    """How much log-likelihood a `word` gives a `category` over those that it was never seen in."""
+    uses = train.selectExpr("category", "explode(words) AS word")
+    counts = materialize(aggregate(uses, ["word", "category"], uses="count(*)"), "word-counts")
+    total = categories.selectExpr("coalesce(sum(length), 0)").first()[0]
+    overall = aggregate(counts, ["word"], all_uses="sum(uses)")
+    lift = f"(uses / length) * ({total}D / all_uses)"
+    return (
+        join_per_key(counts, overall, "word")
+        .join(categories, "category")
+        .selectExpr("word", "category", f"log1p({1 / smoothing - 1}D * {lift}) AS gain")
     )

@@ -1,20 +1,19 @@
 """Learning which products the PIM will reject, since its validation rules are not known.
 
 A PIM validates one attribute at a time: a text is too long or too short, an amount is out of
-range, a required value is missing, an option is not set up. So the model is a short list of such
+range, a required value is missing, an option is not set up. So the model is a table of such
 rules. All candidates are counted in one aggregation, and those whose products are rejected too
 often for chance are kept.
 """
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from nightshelf.functions.sql import array_of, literal, named_struct, quoted, text_at
 from nightshelf.functions.status import rejected, unanswered
 from nightshelf.learning.examples import IS_TRAIN, store_examples, with_answers
 from nightshelf.model.attributes import ATTRIBUTES, DEFAULT_MAP, Attribute, Kind
 from nightshelf.model.phases import VALUES
-from nightshelf.model.schemas import KEY
+from nightshelf.model.schemas import AMOUNT, KEY
 from nightshelf.operators.columns import aggregate
 from nightshelf.operators.dedupe import keep_first_per_key
 from nightshelf.operators.documents import RowMapping
@@ -26,18 +25,32 @@ OPTION_ATTRIBUTES = ("Brand", "COO", "ProductType", "Condition", "MainOrAccessor
 
 # Evidence is a log-likelihood ratio: chance reaches this much in about one of 3,000 candidates.
 _LEAST_EVIDENCE = 8
-_MODEL_SIZE = 200
 
-_CODES = [attribute.code for attribute in ATTRIBUTES]
+_AMOUNT_KINDS = (Kind.PRICE, Kind.MEASURE)
+_BREAKS_LIMIT = """CASE test WHEN 'missing' THEN size IS NULL
+                             WHEN 'at_least' THEN size >= bound ELSE size <= bound END"""
 
 
 def learn_rejection_rules(products: DataFrame, responses: DataFrame) -> DataFrame:
-    """The rules that the PIM appears to apply, with the train `products` that break each.
+    """The rules that the PIM appears to apply, with all the answered `products` that break each.
 
-    `test` is 'missing', 'equals' an `option`, or 'at_least' or 'at_most' a `size`. A text's size
-    is its length, an amount's the number of binary digits of its cents, with the amount's sign.
+    `test` is 'missing', 'equals' an `option`, or 'at_least' or 'at_most' a `limit`: a length
+    in characters or an amount in the attribute's `unit`, and a value that some product has. Limits
+    on amounts are tried a power of two apart.
     """
-    return _learn(_examples(products, responses).rows.where(IS_TRAIN))
+    codes = text_at("place", (attribute.code for attribute in ATTRIBUTES))
+    units = text_at("place", (attribute.unit or "characters" for attribute in ATTRIBUTES))
+    return _learn(_examples(products, responses).rows.where("label IS NOT NULL")).selectExpr(
+        f"{codes} AS attribute",
+        "test",
+        "value AS `limit`",
+        f"IF(value IS NULL, NULL, {units}) AS unit",
+        "option",
+        "n AS products",
+        "k AS rejected",
+        "risk",
+        "evidence",
+    )
 
 
 def score_rejection_risk(products: DataFrame, responses: DataFrame) -> DataFrame:
@@ -48,12 +61,17 @@ def score_rejection_risk(products: DataFrame, responses: DataFrame) -> DataFrame
     examples = _examples(products, responses)
     if not examples.row_count:
         return with_answers(examples.rows, "double(NULL) AS risk")
-    train = examples.rows.where(IS_TRAIN)
-    strongest = _learn(train).orderBy(F.desc("evidence"), "attribute", "test", "option")
-    rates = [f"IF({_breaks(r)}, {r.risk}D, NULL)" for r in strongest.take(_MODEL_SIZE)]
-    worst = f"array_max({array_of([*rates, 'double(NULL)'])})"
-    usual = _rejection_rate(train.where(f"{worst} IS NULL"))
-    return with_answers(examples.rows, f"greatest({worst}, {usual}D) AS risk")
+    rules = materialize(_learn(examples.rows.where(IS_TRAIN)), "rules")
+    cells = _cells(examples.rows, KEY)
+    # An attribute has at most three rules of these kinds, but may have one for each of its options.
+    limits = rules.where("test <> 'equals'").selectExpr("place", "test", "size AS bound", "risk")
+    beyond = cells.join(limits.hint("broadcast"), "place").where(_BREAKS_LIMIT)
+    listed = cells.join(rules.select("place", "option", "risk"), ["place", "option"])
+    broken = beyond.select(KEY, "risk").union(listed.select(KEY, "risk"))
+    judged = examples.rows.join(aggregate(broken, [KEY], worst="max(risk)"), KEY, "left")
+    judged = materialize(judged.drop("traits"), "judged")
+    usual = _rejection_rate(judged.where(f"{IS_TRAIN} AND worst IS NULL"))
+    return with_answers(judged, f"greatest(worst, {usual}D) AS risk")
 
 
 def _examples(products: DataFrame, responses: DataFrame) -> WorkingTable:
@@ -65,11 +83,12 @@ def _examples(products: DataFrame, responses: DataFrame) -> WorkingTable:
 
     def trait(attribute: Attribute) -> str:
         text, amount = mapping.text(attribute), quoted(attribute.column)
-        size = f"length({text})"
-        if attribute.kind in (Kind.PRICE, Kind.MEASURE):
-            size = f"int(signum({amount}) * ceil(log2(1 + 100 * abs({amount}))))"
+        size = value = f"length({text})"
+        if attribute.kind in _AMOUNT_KINDS:
+            size, value = f"int(signum({amount}) * ceil(log2(1 + 100 * abs({amount}))))", amount
         option = text if attribute.code in OPTION_ATTRIBUTES else literal(None)
-        return named_struct({"size": size, "option": option})
+        value = f"CAST({value} AS {AMOUNT.simpleString()})"
+        return named_struct({"size": size, "value": value, "option": option})
 
     traits = f"{array_of(map(trait, ATTRIBUTES))} AS traits"
     return store_examples(products.join(labels, KEY, "left"), traits)
@@ -80,25 +99,34 @@ def _rejection_rate(examples: DataFrame) -> float:
     return examples.selectExpr("(count_if(label) + 0.5D) / (count(*) + 1)").first()[0]
 
 
+def _cells(examples: DataFrame, column: str) -> DataFrame:
+    exploded = examples.selectExpr(column, "posexplode(traits) AS (place, trait)")
+    return exploded.selectExpr(column, "place", "trait.*")
+
+
 def _learn(train: DataFrame) -> DataFrame:
-    cells = train.selectExpr("label", "posexplode(traits) AS (place, trait)").selectExpr(
-        "label", "place", "trait.*"
-    )
-    tallies = materialize(
-        aggregate(cells, ["place", "size", "option"], n="count(*)", k="count_if(label)"), "tallies"
+    """The rules by attribute `place`: `n` products break one, and `k` of them were rejected."""
+    tallies = aggregate(
+        _cells(train, "label"),
+        ["place", "size", "option"],
+        n="count(*)",
+        k="count_if(label)",
+        least="min(value)",
+        most="max(value)",
     )
+    tallies = materialize(tallies, "tallies")
     sums = {"n": "sum(n)", "k": "sum(k)"}
 
-    def limit(test: str, direction: str) -> DataFrame:
+    def limit(test: str, direction: str, value: str) -> DataFrame:
         window = f"OVER (PARTITION BY place ORDER BY size {direction})"
-        return aggregate(tallies.where("size IS NOT NULL"), ["place", "size"], **sums).selectExpr(
-            "place", f"'{test}' AS test", "size", *(f"{s} {window} AS {c}" for c, s in sums.items())
-        )
+        running = (f"{total} {window} AS {name}" for name, total in sums.items())
+        sizes = aggregate(tallies.where("size IS NOT NULL"), ["place", "size"], value=value, **sums)
+        return sizes.selectExpr("place", f"'{test}' AS test", "size", "value", *running)
 
     single_values = tallies.where("size IS NULL OR option IS NOT NULL").selectExpr(
         "place", "IF(size IS NULL, 'missing', 'equals') AS test", "option", "n", "k"
     )
-    limits = limit("at_most", "ASC").unionByName(limit("at_least", "DESC"))
+    limits = limit("at_most", "ASC", "max(most)").union(limit("at_least", "DESC", "min(least)"))
     base = f"{_rejection_rate(train)}D"
     evidence = f"k * ln(k / n / {base}) + IF(k = n, 0, (n - k) * ln((1 - k / n) / (1 - {base})))"
     credible = (
@@ -108,23 +136,4 @@ def _learn(train: DataFrame) -> DataFrame:
         .where(f"evidence >= {_LEAST_EVIDENCE}")
     )
     best = keep_first_per_key(credible, ["place", "test", "option"], ["evidence DESC", "size"])
-    return best.selectExpr(
-        f"{text_at('place', _CODES)} AS attribute",
-        "test",
-        "size",
-        "option",
-        "n AS products",
-        "k AS rejected",
-        f"(k + {base}) / (n + 1) AS risk",
-        "evidence",
-    )
-
-
-def _breaks(rule: Row) -> str:
-    trait = f"traits[{_CODES.index(rule.attribute)}]"
-    return {
-        "missing": f"{trait}.size IS NULL",
-        "equals": f"{trait}.option = {literal(rule.option)}",
-        "at_least": f"{trait}.size >= {rule.size}",
-        "at_most": f"{trait}.size <= {rule.size}",
-    }[rule.test]
+    return best.selectExpr("*", f"(k + {base}) / (n + 1) AS risk")

@@ -1,4 +1,4 @@
-"""Suggestions learned from the saved snapshot. Each keeps a fifth of its labels for testing."""
+"""Suggestions learned from the saved snapshot. Predictions hold a fifth of the labels out."""
 
 from pyspark.sql import DataFrame, SparkSession
 

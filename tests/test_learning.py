@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -112,16 +113,38 @@ def test_one_train_row_is_enough(spark):
     assert all(None not in found.values() for found in all_predictions(spark, codes, 1))
 
 
-def test_each_kind_of_rule_is_discovered(spark):
+def test_each_kind_of_rule_is_discovered_from_all_answered_products(spark):
     faults = [{"title70": "x" * 71}, {"udf_upc": "1"}, {"product_line": "NEW"}, {"keywords": None}]
+    faults.append({"standard_unit_price": Decimal("-12.50")})
     sound = {"title70": "x" * 70, "udf_upc": "1" * 12, "product_line": "OLD", "keywords": "k"}
+    sound["standard_unit_price"] = Decimal(20)
     fault_of = dict(zip(CODES, faults * 15))
     products = [{"item_code": code} | sound | fault_of.get(code, {}) for code in CODES]
     log = answers(spark, {code: 422 if code in fault_of else 204 for code in CODES})
     rules = learn_rejection_rules(frame(spark, SNAPSHOT, products), log)
-    assert set(bag(rules, "attribute", "test", "size", "option")) == {
-        ("Title70", "at_least", 71, None),
-        ("UPC", "at_most", 1, None),
-        ("Brand", "equals", None, "NEW"),
-        ("Keywords", "missing", None, None),
+    assert set(bag(rules, "attribute", "test", "limit", "unit", "option", "products")) == {
+        ("Title70", "at_least", 71, "characters", None, 15),
+        ("UPC", "at_most", 1, "characters", None, 15),
+        ("SalePrice", "at_most", Decimal("-12.50"), "USD", None, 15),
+        ("Brand", "equals", None, None, "NEW", 15),
+        ("Keywords", "missing", None, None, None, 15),
     }
+
+
+def test_every_one_of_300_rejected_brands_is_a_high_risk(spark):
+    numbers = {f"P-{number}": number % 1_200 for number in range(24_000)}
+    products = [{"item_code": code, "product_line": f"B{n}"} for code, n in numbers.items()]
+    log = answers(spark, {code: 422 if n < 300 else 204 for code, n in numbers.items()})
+    risks = by_key(score_rejection_risk(frame(spark, SNAPSHOT, products), log), "item_code", "risk")
+    assert all(risk > 0.9 if numbers[code] < 300 else risk < 0.01 for code, risk in risks.items())
+
+
+def test_hundreds_of_categories_are_told_apart(spark):
+    words = ["".join(letters) for letters in product("abcdefghi", repeat=3)]
+    rows = [
+        {"item_code": f"{word}-{copy}", "title70": word, "google_product_category": f"{word}>x"}
+        for word in words
+        for copy in range(9)
+    ]
+    suggestions = suggest_categories(frame(spark, SNAPSHOT, rows))
+    assert bag(suggestions.selectExpr("label = predicted")) == {(True,): len(rows)}
