@@ -36,7 +36,16 @@ def is_enclosed(text: str, brackets: str) -> str:
 
 
 def first_record_id(body: str) -> str:
-    """The string id of the first record in a body such as {"data": [{"id": "TK-1"}]}, or null."""
-    found = f"try_variant_get(try_parse_json({body}), '$.data[0].id')"
-    is_string = f"schema_of_variant({found}) = 'STRING'"
-    return f"IF({is_one_value(body)} AND {is_string}, CAST({found} AS STRING), NULL)"
+    """The string id of the first record in a body such as {"data": [{"id": "TK-1"}]}, or null.
+
+    Only the id is read as a variant, which tells its type but cannot hold a repeated key.
+    """
+    flaw = parse_strictly(body, "flaw string", columnNameOfCorruptRecord="flaw")
+    found = f"from_json(get_json_object({body}, '$.data[0]'), 'id variant').id"
+    conditions = (
+        is_one_value(body),
+        f"{flaw} <=> named_struct('flaw', {literal(None)})",
+        f"get_json_object({body}, '$.data[0].id') IS NOT NULL",
+        f"schema_of_variant({found}) = 'STRING'",
+    )
+    return f"IF({' AND '.join(conditions)}, CAST({found} AS STRING), NULL)"

@@ -1,10 +1,13 @@
 """A history of the snapshot that tells what each product looked like on any day."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from nightshelf.functions.sql import content_digest
+from nightshelf.functions.times import date_array
 from nightshelf.model.schemas import DATE, KEY, SNAPSHOT, TEXT, schema_of
 from nightshelf.operators.columns import align_to
 from nightshelf.operators.diff import upserts
@@ -18,12 +21,13 @@ VALIDITY = schema_of(valid_from=DATE, valid_to=DATE, closed_by=TEXT)
 class SnapshotHistory:
     """One row per version of a product: all snapshot columns and the days on which they held.
 
-    Open and closed versions are stored apart. A merge rewrites only the open ones, so its cost
-    does not grow with the length of the history.
+    Open and closed versions are stored apart. A merge rewrites only the open ones and those closed
+    on its own day, so its cost does not grow with the length of the history.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = SNAPSHOT) -> None:
         self._table = VersionedTable(spark, path, StructType(schema.fields + VALIDITY.fields))
+        self._digest = content_digest(schema.names)
 
     def read(self) -> DataFrame:
         """All versions of all products."""
@@ -34,6 +38,13 @@ class SnapshotHistory:
         held = f"valid_from <= DATE '{day}' AND (valid_to IS NULL OR valid_to > DATE '{day}')"
         return self.read().where(held).drop(*VALIDITY.names)
 
+    def versions_on(self, days: Iterable[date]) -> DataFrame:
+        """For each day, as `as_of`, the versions that held on it, with their `version_no`."""
+        number = f"row_number() OVER (PARTITION BY {KEY} ORDER BY valid_from) AS version_no"
+        holds = "day -> valid_from <= day AND (valid_to IS NULL OR valid_to > day)"
+        held_on = f"explode(filter({date_array(sorted(set(days)))}, {holds})) AS as_of"
+        return self.read().selectExpr("*", number).selectExpr(held_on, "*")
+
     def start(self, rows: DataFrame, day: date) -> None:
         """Begin a new history with one open version per row."""
         self._commit(self._opened(rows, day), kept=[], based_on=0)
@@ -41,26 +52,47 @@ class SnapshotHistory:
     def merge(self, changes: DataFrame, run_date: date) -> None:
         """Close the versions that a change set ends and open those that it begins.
 
-        Merge runs in the order of their dates. A change that the history already has, or has
-        moved past, is skipped, so merging a run again writes nothing.
+        Merge runs in their order. A change that the history already has, or has moved past, is
+        skipped, so merging a run again writes nothing. A product has one version per day: a second
+        change on a day takes the place of the first, and a change back undoes it.
         """
         version = self._table.latest_version()
+        folders = self._table.folders(version)
+        recent = [folder for folder in folders if folder.endswith(("=open", f"={run_date}"))]
+        versions = self._table.read_folders(recent)
         day = f"DATE '{run_date}'"
-        up_to_date = self._table.read(version).where(f"valid_from >= {day} OR valid_to >= {day}")
-        pending = WorkingTable(changes.join(up_to_date, KEY, "left_anti"), "history-changes")
+        moved_past = self._table.read(version).where(f"valid_from > {day} OR valid_to > {day}")
+        held = versions.where("valid_to IS NULL").selectExpr(KEY, f"{self._digest} AS held")
+        news = (
+            changes.selectExpr("*", f"IF(change_type = 'delete', NULL, {self._digest}) AS wanted")
+            .join(moved_past, KEY, "left_anti")
+            .join(held, KEY, "left")
+            .where("NOT (wanted <=> held)")
+        )
+        pending = WorkingTable(news, "history-changes")
         if pending.row_count:
-            folders = self._table.folders(version)
-            closed = [folder for folder in folders if folder.endswith("=closed")]
-            still_open = self._table.read_folders([f for f in folders if f not in closed])
-            endings = pending.rows.selectExpr(KEY, f"{day} AS valid_to", "change_type AS closed_by")
-            earlier = still_open.drop("valid_to", "closed_by").join(endings, KEY, "left")
-            merged = earlier.unionByName(self._opened(upserts(pending.rows), run_date))
-            self._commit(merged, kept=closed, based_on=version)
+            merged = self._apply(pending.rows, versions, run_date)
+            self._commit(merged, kept=[f for f in folders if f not in recent], based_on=version)
         pending.drop()
 
+    def _apply(self, changes: DataFrame, versions: DataFrame, run_date: date) -> DataFrame:
+        """Take changed products back to the start of the day, and change them from there."""
+        day = f"DATE '{run_date}'"
+        fates = changes.selectExpr(KEY, "wanted", "IF(wanted IS NULL, 'delete', 'update') AS fate")
+        ending = f"IF(fate IS NULL, closed_by, IF(wanted = {self._digest}, NULL, fate))"
+        earlier = (
+            versions.join(fates, KEY, "left")
+            .where(f"fate IS NULL OR valid_from < {day}")
+            .selectExpr("* EXCEPT (valid_to, closed_by, wanted, fate)", f"{ending} AS closed_by")
+            .selectExpr("*", f"IF(closed_by IS NULL, NULL, {day}) AS valid_to")
+        )
+        ended_today = versions.where(f"valid_to = {day}").selectExpr(KEY, f"{self._digest} wanted")
+        beginning = upserts(changes).join(ended_today, [KEY, "wanted"], "left_anti")
+        return earlier.unionByName(self._opened(beginning, run_date))
+
     def _opened(self, rows: DataFrame, day: date) -> DataFrame:
         return align_to(rows.selectExpr("*", f"DATE '{day}' AS valid_from"), self._table.schema)
 
     def _commit(self, versions: DataFrame, kept: list[str], based_on: int) -> None:
-        labelled = versions.selectExpr("*", "IF(valid_to IS NULL, 'open', 'closed') AS part")
+        labelled = versions.selectExpr("*", "coalesce(string(valid_to), 'open') AS part")
         self._table.commit([*kept, *self._table.stage_parts(labelled, "part").values()], based_on)

@@ -3,10 +3,11 @@
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from nightshelf.functions.sql import literal, quoted, string_map, struct_of
-from nightshelf.model.schemas import TEXT, schema_of
+from nightshelf.functions.text import matches
+from nightshelf.model.schemas import BOOLEAN, DATE, TEXT, TIME, schema_of
 from nightshelf.operators.columns import strip_trailing_spaces
 from nightshelf.sources.loads import LoadResult
 
@@ -20,6 +21,12 @@ DIALECT = {
 }
 
 _MISSHAPEN = "_misshapen_record"
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_SHAPES = {
+    DATE: _DAY,
+    TIME: _DAY + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6}0*)?",
+    BOOLEAN: "(?i:true|false|0|1)",
+}
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -47,7 +54,7 @@ def parse_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     as_texts = schema_of(**dict.fromkeys([*schema.names, _MISSHAPEN], TEXT))
     texts = csv_reader(spark, as_texts).option("columnNameOfCorruptRecord", _MISSHAPEN).load(path)
-    typed = {f.name: f"try_cast({quoted(f.name)} AS {f.dataType.simpleString()})" for f in schema}
+    typed = {field.name: _exactly(field) for field in schema}
     misfits = [
         f"IF({quoted(f.name)} <> '' AND {typed[f.name]} IS NULL, {literal(f.name)}, NULL)"
         for f in schema
@@ -63,6 +70,15 @@ def parse_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
+def _exactly(field: StructField) -> str:
+    """SQL for a text as its field's type, or null. A bare cast would round, fill in or cut off."""
+    text, kind = quoted(field.name), field.dataType
+    value, shape = f"try_cast({text} AS {kind.simpleString()})", _SHAPES.get(kind)
+    if isinstance(kind, DecimalType):
+        shape = rf"[+-]?[0-9]*(\.[0-9]{{0,{kind.scale}}}0*)?"
+    return f"IF({matches(text, rf'\A *{shape} *\z')}, {value}, NULL)" if shape else value
+
+
 def load_erp_export(spark: SparkSession, path: str, schema: StructType, folder: str) -> LoadResult:
     """Load a CSV export of an ERP table into a new folder, without trailing spaces.
 

@@ -122,3 +122,16 @@ def test_first_record_id(check):
     without_id = ['{"data": [{"id": 5}]}', '{"data": [{}, {"id": "B"}]}', cut_short, None]
     with_id = {'{"data": [{"by": {"id": "no"}, "id": "\\u00e9"}]}': "é"}
     check(json_text.first_record_id("x"), dict.fromkeys(without_id) | with_id)
+
+
+def test_first_record_id_is_not_affected_by_other_keys(check):
+    # Made-up replies of a ticket service.
+    expected = {
+        '{"data":[{"id":"TK-1"}],"k":1,"k":2}': "TK-1",
+        '{"data":[{"k":1,"id":"TK-2","k":{"a":1,"a":2}}, 5],"flaw":"none"}': "TK-2",
+        '{"data":["{\\"id\\":\\"TK-3\\"}"]}': None,
+        '{"data":{"id":"TK-4"}}': None,
+        """{"data":[{"id":"TK-5"}],'k':1}""": None,
+        '{"data":[{"id":null}]}': None,
+    }
+    check(json_text.first_record_id("x"), expected)

@@ -1,11 +1,13 @@
 import shutil
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from nightshelf.model.schemas import INT, TEXT, schema_of
 from nightshelf.operators.diff import diff_by_key
+from nightshelf.session import side_by_side
 from nightshelf.sinks.history import SnapshotHistory
 from nightshelf.storage import scratch
 from nightshelf.storage.versioned import VersionedTable
@@ -112,3 +114,39 @@ def test_history_tells_what_held_on_each_day(spark, tmp_path):
         (first, second, "delete"),
         (third, None, None),
     }
+
+
+def test_a_second_change_on_a_day_takes_the_place_of_the_first(spark, tmp_path):
+    before, today = date(2025, 1, 1), date(2025, 1, 2)
+    states = [
+        {"twice": 1, "back": 1, "returns": 1, "leaves": 1, "once": 1},
+        {"twice": 2, "back": 2, "leaves": 2, "once": 2, "brief": 2},
+        {"twice": 3, "back": 1, "returns": 3, "once": 2},
+    ]
+    start, *runs = (frame(spark, LAYOUT, list(state.items())) for state in states)
+    history = SnapshotHistory(spark, str(tmp_path), LAYOUT)
+    history.start(start, before)
+    for snapshot in runs:
+        history.merge(diff_by_key(snapshot, history.as_of(today)), today)
+    assert sorted(bag(history.read()).elements()) == [
+        ("back", 1, before, None, None),
+        ("leaves", 1, before, today, "delete"),
+        ("once", 1, before, today, "update"),
+        ("once", 2, today, None, None),
+        ("returns", 1, before, today, "update"),
+        ("returns", 3, today, None, None),
+        ("twice", 1, before, today, "update"),
+        ("twice", 3, today, None, None),
+    ]
+
+
+def test_a_scope_drops_its_own_working_tables_even_after_a_failure(spark):
+    def store():
+        files = scratch.materialize(spark.range(1), "test").inputFiles()
+        return Path(files[0].removeprefix("file:"))
+
+    outside, inside = store(), []
+    with pytest.raises(KeyError), scratch.working_tables():
+        inside += [store(), *side_by_side(spark, store)]
+        raise KeyError
+    assert [path.exists() for path in (outside, *inside)] == [True, False, False]
