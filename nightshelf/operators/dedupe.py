@@ -4,9 +4,10 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from nightshelf.functions.sql import quoted, struct_of
+from nightshelf.functions.sql import content_digest, quoted, struct_of
 from nightshelf.model.schemas import KEY
 from nightshelf.operators.columns import aggregate
+from nightshelf.operators.skew import join_per_key
 
 EDIT_TIME = "date_updated"
 
@@ -46,15 +47,12 @@ def preferred_rows(
 def drop_all_duplicates(rows: DataFrame, ignoring: Sequence[str]) -> DataFrame:
     """Remove every row that equals another one in all columns but `ignoring`; null equals null.
 
-    Copies are counted by an aggregate rather than a window, so they collapse before the shuffle.
-    The leading hash only makes rows cheap to tell apart; equality is decided on the values.
+    Only SHA-256 digests are counted, and copies collapse before the shuffle. The rows are read
+    twice, so pass stored ones; they are not shuffled at all if few of them stay.
     """
-    content = struct_of(column for column in rows.columns if column not in ignoring)
-    packed = rows.selectExpr(f"{content} AS content", f"{struct_of(ignoring)} AS ignored")
-    groups = aggregate(
-        packed.selectExpr("xxhash64(content) AS digest", "*"),
-        ["digest", "content"],
-        copies="count(*)",
-        ignored="first(ignored)",
-    )
-    return groups.where("copies = 1").selectExpr("ignored.*", "content.*")
+    digest = content_digest(column for column in rows.columns if column not in ignoring)
+    # Declared as never null, or the join's own null check would compute each digest a second time.
+    digested = rows.selectExpr("*", f"coalesce({digest}, X'') AS _digest")
+    counts = aggregate(digested, ["_digest"], copies="count(*)")
+    single = counts.where("copies = 1").drop("copies")
+    return join_per_key(digested, single, "_digest", "left_semi").drop("_digest")

@@ -71,7 +71,7 @@ def diff_by_content(current: DataFrame, previous: DataFrame, key: str = KEY) ->
 
     `taken_from` is 'current' or 'previous'; a current row is preferred. Since keys are not
     compared, equal products cancel out and a removed product comes back with its old values.
-    Prefer `diff_by_key` unless a consumer relies on this behaviour.
+    Prefer `diff_by_key` unless a consumer relies on this behaviour. Both inputs are read twice.
     """
     stacked = current.selectExpr("'current' AS taken_from", "*").union(
         align_to(previous, current.schema).selectExpr("'previous' AS taken_from", "*")

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from nightshelf.model.schemas import KEY
 from nightshelf.operators import changes, diff
 from nightshelf.operators.columns import fold_columns
+from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.erp import only_active, only_product_type
 from nightshelf.operators.snapshot import build_snapshot
 from nightshelf.plans.extracts import SHOWN_COLUMNS
-from nightshelf.plans.inputs import pair_days, read_both_days, read_pairs, read_upserts
+from nightshelf.plans.inputs import read_both_days, read_pairs, read_upserts
+from nightshelf.storage.scratch import materialize
 
 
 def diff_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,16 +22,17 @@ def diff_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def diff_by_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The products that have a row whose content occurs only once in both snapshots."""
     sources, previous = read_both_days(spark, tables_dir)
-    changed = diff.diff_by_content(build_snapshot(sources), previous)
+    changed = diff.diff_by_content(materialize(build_snapshot(sources), "snapshot"), previous)
     return fold_columns(changed, ["taken_from", *SHOWN_COLUMNS])
 
 
 def diff_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The products that comparing by content misses or sends wrongly."""
     sources, previous = read_both_days(spark, tables_dir)
+    snapshot = materialize(build_snapshot(sources), "snapshot")
     return changes.diff_disagreements(
-        diff.changed_rows(pair_days(sources, previous)),
-        diff.diff_by_content(build_snapshot(sources), previous),
+        diff.diff_by_key(preferred_rows(snapshot), preferred_rows(previous)),
+        diff.diff_by_content(snapshot, previous),
     )
 
 

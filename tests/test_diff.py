@@ -1,3 +1,6 @@
+import re
+from datetime import datetime
+
 import pytest
 
 from nightshelf.operators.dedupe import preferred_rows
@@ -81,3 +84,17 @@ def test_long_texts_cross_the_network_once_per_snapshot(spark, sample_dir, only_
     plan = physical_plan(diff_by_key(current_rows(sources), preferred_rows(previous)))
     # One shuffle per table, plus one each after the narrow vendor and brand joins.
     assert plan.count("Exchange hashpartitioning") == 8 + 2
+
+
+def test_by_content_nothing_is_shuffled_or_sorted_by_the_whole_content(days, only_shuffles):
+    plan = physical_plan(diff_by_content(*days))
+    assert set(re.findall(r"hashpartitioning\((\w+)#\d+, 8", plan)) == {"_digest", "item_code"}
+    assert set(re.findall(r"Sort \[(\w+)", plan)) == {"_digest", "item_code"}
+    # Each snapshot is joined to the digests on its own, and the few rows that stay meet by code.
+    assert (plan.count("Exchange"), plan.count("SortAggregate")) == (2 * 2 + 1, 0)
+
+
+def test_by_content_a_microsecond_is_a_change(spark):
+    layout = "item_code string, seen timestamp_ntz"
+    days = (frame(spark, layout, [("K", datetime(2025, 3, 9, 2, 30, 0, n))]) for n in (1, 2))
+    assert diff_by_content(*days).count() == 1
