@@ -14,6 +14,7 @@ from nightshelf.operators.skew import join_per_key
 from nightshelf.storage.scratch import materialize
 
 _TRACK = ["identifier", "phase"]
+_WINDOW = ["phase", "window_start", "window_end"]
 
 
 def _without_repeats(joined: DataFrame) -> DataFrame:
@@ -80,6 +81,8 @@ def rejection_episodes(responses: DataFrame, slot_seconds: int = 60) -> DataFram
         .selectExpr("*", f"lag(refused) {in_slot} AS before", f"lead(refused) {in_slot} AS after")
         .selectExpr("*", f"count_if(refused AND before IS NOT TRUE) {in_slot} AS local_no")
     )
+    needed = (*slot, "run_id", "received_at", "refused", "before", "after", "local_no")
+    numbered = materialize(numbered.select(*needed), "numbered-responses")
     across_slots = f"OVER (PARTITION BY {', '.join(_TRACK)} ORDER BY slot)"
     offsets = (
         aggregate(
@@ -108,21 +111,36 @@ def rejection_episodes(responses: DataFrame, slot_seconds: int = 60) -> DataFram
     return episodes.selectExpr("*", f"{whole_seconds('started_at', 'fixed_at')} AS seconds_to_fix")
 
 
-def failure_rates(responses: DataFrame, minutes: int = 30, every: int = 10) -> DataFrame:
-    """Per phase and sliding window, the share of failures among responses that hold no repeats."""
+def window_counts(responses: DataFrame, minutes: int = 30, every: int = 10) -> DataFrame:
+    """Per phase and sliding window, the responses and their failures. Rows must not repeat."""
     window = f"window(received_at, '{minutes} minutes', '{every} minutes') AS span"
-    counts = aggregate(
+    return aggregate(
         responses.selectExpr("phase", "status_code", window).selectExpr(
             "*", "span.start AS window_start", "span.end AS window_end"
         ),
-        ["phase", "window_start", "window_end"],
+        _WINDOW,
         responses="count(*)",
         rejected=f"count_if({rejected()})",
         unanswered=f"count_if({unanswered()})",
     )
+
+
+def merge_window_counts(counts: DataFrame) -> DataFrame:
+    """The `window_counts` of a whole log from those of its parts, which must not overlap."""
+    sums = {name: f"sum({name})" for name in ("responses", "rejected", "unanswered")}
+    return aggregate(counts, _WINDOW, **sums)
+
+
+def with_failure_rate(counts: DataFrame) -> DataFrame:
+    """Add the share of failures to `window_counts`."""
     return counts.selectExpr("*", "(rejected + unanswered) / responses AS failure_rate")
 
 
+def failure_rates(responses: DataFrame, minutes: int = 30, every: int = 10) -> DataFrame:
+    """Per phase and sliding window, the share of failures among responses that hold no repeats."""
+    return with_failure_rate(window_counts(responses, minutes, every))
+
+
 def outages(responses: DataFrame, gap_minutes: int = 10) -> DataFrame:
     """Chains of unanswered responses at most `gap_minutes` apart. The input holds no repeats.
 

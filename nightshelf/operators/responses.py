@@ -13,6 +13,7 @@ from nightshelf.functions.status import accepted, rejected, unanswered
 from nightshelf.model.phases import ASSOCIATIONS, PHASES, VALUES
 from nightshelf.operators.columns import aggregate, pick
 from nightshelf.operators.profiles import distinct_sketch
+from nightshelf.operators.skew import join_per_key
 
 # How the error report's columns end, by the phase that they describe.
 REPORT_SUFFIXES = {VALUES: "_data_sync_error", ASSOCIATIONS: "_associations_sync_error"}
@@ -44,13 +45,24 @@ def with_report_key(responses: DataFrame) -> DataFrame:
     return responses.where(IN_EITHER_PHASE).selectExpr("*", keyless_id)
 
 
-def pair_rejections(keyed: DataFrame) -> DataFrame:
-    """For each report key that was ever rejected, each phase's rejection if it still stands."""
+def last_verdicts(keyed: DataFrame) -> DataFrame:
+    """Per report key, a column for each phase's last response, which holds any `rejection`."""
     verdict = in_order(f"IF({rejected()}, struct(status_code, message), NULL) AS rejection")
     last = {phase: f"max({verdict}) FILTER (WHERE phase = '{phase}')" for phase in PHASES}
-    paired = aggregate(keyed, REPORT_KEY, ever_rejected=f"bool_or({rejected()})", **last)
-    return paired.where("ever_rejected").selectExpr(
-        *REPORT_KEY,
+    return aggregate(keyed, REPORT_KEY, **last)
+
+
+def merge_verdicts(verdicts: DataFrame) -> DataFrame:
+    """The `last_verdicts` of a whole log from those of its parts, which may overlap."""
+    return aggregate(verdicts, REPORT_KEY, **{phase: f"max(`{phase}`)" for phase in PHASES})
+
+
+def standing_rejections(verdicts: DataFrame) -> DataFrame:
+    """The rows of the report, from `last_verdicts`."""
+    refused = " OR ".join(f"`{phase}`.rejection IS NOT NULL" for phase in PHASES)
+    return verdicts.where(refused).selectExpr(
+        "run_id",
+        "identifier",
         *(
             f"`{phase}`.rejection.{field} AS {field}{suffix}"
             for phase, suffix in REPORT_SUFFIXES.items()
@@ -59,15 +71,15 @@ def pair_rejections(keyed: DataFrame) -> DataFrame:
     )
 
 
-def standing_rejections(paired: DataFrame) -> DataFrame:
-    """The rows of `pair_rejections` that belong in the report."""
-    codes = (f"status_code{suffix} IS NOT NULL" for suffix in REPORT_SUFFIXES.values())
-    return paired.where(" OR ".join(codes)).drop("keyless_id")
-
-
 def error_report(responses: DataFrame) -> DataFrame:
-    """Per run, each product whose last response in a phase is a rejection, phases side by side."""
-    return standing_rejections(pair_rejections(with_report_key(responses)))
+    """Per run, each product whose last response in a phase is a rejection, phases side by side.
+
+    Most products are never rejected, and their responses are set aside before any are sorted. That
+    goes by a hash, whose collisions only let a few more through.
+    """
+    keyed = with_report_key(responses).selectExpr("*", f"xxhash64({', '.join(REPORT_KEY)}) AS code")
+    troubled = keyed.where(rejected()).select("code").distinct()
+    return standing_rejections(last_verdicts(join_per_key(keyed, troubled, "code", "left_semi")))
 
 
 def transport_errors(responses: DataFrame) -> DataFrame:
@@ -147,21 +159,28 @@ def run_summary(responses: DataFrame) -> DataFrame:
     return pick(totals.join(requests, group), leading + trailing)
 
 
-def rejection_causes(responses: DataFrame) -> DataFrame:
-    """The PIM's validation errors, counted by phase, property, attribute and message.
+def with_errors(rejections: DataFrame) -> DataFrame:
+    """Add each rejection's `errors`: structs of `property`, `attribute` and `message`.
 
-    A rejection without a well-formed error list counts as one error with its own message.
+    A rejection without a well-formed error list is one error with its own message. A field that is
+    absent or JSON null is null. Any other that is no string is its JSON, written anew: without
+    white space, and with a fraction or an exponent as a double, so `1.10` is '1.1'.
     """
-    carried = ["response_id", "run_id", "phase", "identifier", "received_at"]
-    rejections = distinct_responses(
-        responses.where(rejected()), *carried[1:], "message", "errors_json"
-    ).selectExpr("*", f"{parse_strictly('errors_json', _ERROR_LIST)} AS listed")
     well_formed = (
         "size(listed) > 0 AND size(array_compact(listed)) = size(listed)"
         f" AND {is_enclosed('errors_json', '[]')}"
     )
     fallback = "array(named_struct('property', NULL, 'attribute', NULL, 'message', message))"
-    errors = rejections.selectExpr(*carried, f"IF({well_formed}, listed, {fallback}) AS errors")
+    parsed = rejections.selectExpr("*", f"{parse_strictly('errors_json', _ERROR_LIST)} AS listed")
+    errors = f"IF({well_formed}, listed, {fallback}) AS errors"
+    return parsed.selectExpr("* EXCEPT (listed)", errors)
+
+
+def rejection_causes(responses: DataFrame) -> DataFrame:
+    """The errors that `with_errors` finds, counted by phase, property, attribute and message."""
+    carried = ["response_id", "run_id", "phase", "identifier", "received_at"]
+    rejections = responses.where(rejected())
+    errors = with_errors(distinct_responses(rejections, *carried[1:], "message", "errors_json"))
     # One row per response and distinct error, so that responses are counted without DISTINCT.
     causes = errors.selectExpr("*", "explode(array_distinct(errors)) AS cause").selectExpr(
         *carried, "cause.*", "size(errors) - size(array_remove(errors, cause)) AS repeats"

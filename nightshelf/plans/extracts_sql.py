@@ -10,12 +10,12 @@ LISTED_COLUMNS = f"""{", ".join(SHOWN_COLUMNS)},
 
 BUILD_SNAPSHOT_SQL = f"{WITH_PRODUCTS} SELECT {LISTED_COLUMNS} FROM today"
 
-_IS_SELLABLE = """(category2 = 'NEW' AND inactive_item <> 'Y'
+IS_SELLABLE = """(category2 = 'NEW' AND inactive_item <> 'Y'
     OR category2 = 'USED' AND product_type <> 'D')"""
 
 SELLABLE_ITEMS_SQL = f"""{WITH_PRODUCTS}
 SELECT item_code, product_line, category2, inactive_item, product_type, standard_unit_price
-FROM items WHERE {_IS_SELLABLE}"""
+FROM items WHERE {IS_SELLABLE}"""
 
 _FLAGS = ", ".join(
     f"CASE WHEN {column} IN ('Y', 'N') THEN {column} = 'Y' END AS {name}"
@@ -30,7 +30,7 @@ SELECT item_code, product_line, primary_vendor_no, vendor_no, vendor_alias_item_
        standard_unit_price, minimum_order_qty, reorder_point_qty
 FROM items JOIN main_stock USING (item_code) JOIN vendors USING (item_code)
 JOIN brands USING (product_line)
-WHERE {_IS_SELLABLE} AND vendor_no = coalesce(primary_vendor_no, vendor_no)"""
+WHERE {IS_SELLABLE} AND vendor_no = coalesce(primary_vendor_no, vendor_no)"""
 
 _SIDE_COLUMNS = (
     "inactive_item",

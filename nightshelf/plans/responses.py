@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightshelf.operators import alerts, failures, responses
+from nightshelf.operators import alerts, failures, nights, responses
 from nightshelf.plans.inputs import new_outputs
 from nightshelf.sources.tables import read_table, read_tables
+from nightshelf.storage.scratch import materialize, working_tables
 
 
 def _read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -14,7 +15,9 @@ def _read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each run's rejected products with both phases' errors side by side, and return them."""
     outputs = new_outputs(spark)
-    outputs.write_error_report(responses.error_report(_read_log(spark, tables_dir)))
+    with working_tables():
+        report = responses.error_report(_read_log(spark, tables_dir))
+        outputs.write_error_report(materialize(report, "error-report"))
     return outputs.error_report()
 
 
@@ -55,6 +58,12 @@ def rejection_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.rejection_causes(_read_log(spark, tables_dir))
 
 
+def rejected_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each refused attribute with its value of that night, and whether it was edited since."""
+    log, archive = read_tables(spark, tables_dir, "pim_response", "snapshot_archive")
+    return nights.rejected_values(log, archive)
+
+
 def rejections_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejections traced back to the primary vendor whose item data caused them."""
     log, items = read_tables(spark, tables_dir, "pim_response", "erp_item")

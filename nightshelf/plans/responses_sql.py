@@ -1,5 +1,8 @@
 """The results of `responses` in DuckDB SQL."""
 
+from nightshelf.model.attributes import ATTRIBUTES
+from nightshelf.plans.shared_sql import WITH_NIGHTS, attribute_text
+
 RESPONSE_TABLES = """
 answers AS (
     SELECT *, coalesce(status_code BETWEEN 200 AND 299, false) AS is_ok,
@@ -80,7 +83,7 @@ SELECT run_id, phase, count(*) AS responses, count(DISTINCT request_id) AS reque
        min(received_at) AS started_at, max(received_at) AS ended_at
 FROM marked GROUP BY 1, 2"""
 
-REJECTION_CAUSES_SQL = f"""WITH {RESPONSE_TABLES},
+_CAUSE_TABLES = f"""{RESPONSE_TABLES},
 parsed AS (
     SELECT *, CASE WHEN json_valid(errors_json) THEN errors_json END AS valid_json,
            json_extract(valid_json, '$[*]') AS listed,
@@ -92,12 +95,36 @@ causes AS (
     FROM (SELECT *, unnest(listed) AS e FROM parsed WHERE usable)
     UNION ALL
     SELECT phase, NULL, NULL, message, response_id, identifier, run_id, received_at
-    FROM parsed WHERE NOT usable)
+    FROM parsed WHERE NOT usable)"""
+
+REJECTION_CAUSES_SQL = f"""WITH {_CAUSE_TABLES}
 SELECT phase, property, attribute, message, count(*) AS errors,
        count(DISTINCT response_id) AS responses, count(DISTINCT identifier) AS products,
        count(DISTINCT run_id) AS runs, max(received_at) AS last_seen_at
 FROM causes GROUP BY 1, 2, 3, 4"""
 
+_ATTRIBUTE_TEXTS = ", ".join(f"'{a.code}': {attribute_text(a)}" for a in ATTRIBUTES)
+
+REJECTED_VALUES_SQL = f"""{WITH_NIGHTS}, {_CAUSE_TABLES},
+run_nights AS (
+    SELECT run_id, max(snapshot_date) AS snapshot_date
+    FROM (SELECT run_id, min(received_at)::DATE AS run_date FROM answers GROUP BY 1)
+    JOIN nights ON snapshot_date <= run_date GROUP BY 1),
+refused AS (
+    SELECT run_id, identifier, attribute, min(message) AS message
+    FROM causes SEMI JOIN last_in_run USING (response_id)
+    WHERE phase = 'values' AND identifier IS NOT NULL AND attribute IS NOT NULL GROUP BY 1, 2, 3),
+texts AS (
+    SELECT item_code, snapshot_date AS night, MAP {{{_ATTRIBUTE_TEXTS}}} AS data FROM night_rows)
+SELECT run_id, identifier, attribute, message, snapshot_date, s.data[attribute] AS sent_data,
+       l.data[attribute] AS latest_data,
+       CASE WHEN s.item_code IS NULL THEN 'unknown' WHEN l.item_code IS NULL THEN 'gone'
+            WHEN sent_data IS NOT DISTINCT FROM latest_data THEN 'unchanged'
+            ELSE 'edited' END AS state
+FROM refused JOIN run_nights USING (run_id)
+LEFT JOIN texts s ON s.item_code = identifier AND s.night = snapshot_date
+LEFT JOIN (FROM texts QUALIFY night = max(night) OVER ()) l ON l.item_code = identifier"""
+
 REJECTIONS_BY_VENDOR_SQL = f"""WITH {RESPONSE_TABLES},
 vendors AS (
     SELECT rtrim(item_code, ' ') AS identifier,

@@ -132,14 +132,16 @@ def _trimmed(table: str) -> str:
     return f"SELECT {', '.join(columns)}, t.{stored_key} AS {table}_key FROM {table} t"
 
 
-def _one_per_code(table: str) -> str:
+def _one_per_code(table: str, key: str = "item_code") -> str:
     order = preference(SNAPSHOT.names)
-    return f"FROM {table} QUALIFY row_number() OVER (PARTITION BY item_code ORDER BY {order}) = 1"
+    return f"FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"
 
 
-WITH_PRODUCTS = f"""
+def with_products(item_condition: str) -> str:
+    """The snapshot and its changes, for the ERP items that meet a condition."""
+    return f"""
 WITH RECURSIVE
-items AS ({_trimmed("erp_item")}),
+items AS (FROM ({_trimmed("erp_item")}) WHERE {item_condition}),
 vendors AS ({_trimmed("erp_item_vendor")}),
 brands AS ({_trimmed("erp_product_line")}),
 main_stock AS (FROM ({_trimmed("erp_item_warehouse")}) WHERE warehouse_code = '000'),
@@ -168,3 +170,16 @@ content_changes AS (
           QUALIFY count(*) OVER (PARTITION BY {", ".join(CONTENT_COLUMNS)}) = 1)
     QUALIFY row_number() OVER (
         PARTITION BY item_code ORDER BY taken_from, {preference(SNAPSHOT.names)}) = 1)"""
+
+
+WITH_PRODUCTS = with_products("true")
+
+WITH_NIGHTS = f"""
+WITH RECURSIVE
+nights AS (
+    SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS night_no
+    FROM (SELECT DISTINCT snapshot_date FROM snapshot_archive)),
+night_rows AS (
+    SELECT *, [{", ".join(map(text, CONTENT_COLUMNS))}] AS cells
+    FROM ({_one_per_code("snapshot_archive", "item_code, snapshot_date")})
+    JOIN nights USING (snapshot_date))"""

@@ -1,5 +1,6 @@
 """Keeping the snapshot: as a baseline, as a versioned table and as a history."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 from functools import reduce
 
@@ -7,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightshelf.jobs.nightly import seed_state, snapshot_state
 from nightshelf.model.schemas import KEY
-from nightshelf.operators.columns import aggregate, join_null_safe
+from nightshelf.operators.columns import aggregate, fold_columns, join_null_safe
 from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.diff import apply_changes, diff_by_key, upserts
+from nightshelf.operators.nights import archived_nights, snapshot_of
 from nightshelf.operators.snapshot import current_rows
+from nightshelf.plans.extracts import SHOWN_COLUMNS
 from nightshelf.plans.inputs import RUN_DATE, read_both_days
 from nightshelf.sinks.history import VALIDITY, SnapshotHistory
-from nightshelf.sources.tables import read_sources
+from nightshelf.sources.tables import read_sources, read_table
 from nightshelf.storage.scratch import WorkingTable, new_folder
 
+REPORTING_DAYS = (date(2025, 2, 26), date(2025, 3, 2), date(2025, 3, 4), RUN_DATE)
+
 
 def snapshot_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save today's snapshot as the baseline; per brand, show it and any changes left pending."""
@@ -77,3 +82,16 @@ def snapshot_history(spark: SparkSession, tables_dir: str, run_date: date = RUN_
     return history.read().select(
         KEY, *VALIDITY.names, "inactive_item", "standard_unit_price", "title150"
     )
+
+
+def snapshot_as_of(
+    spark: SparkSession, tables_dir: str, days: Iterable[date] = REPORTING_DAYS
+) -> DataFrame:
+    """Merge the archived nights into a history, and read the catalog as it stood on some days."""
+    archive = read_table(spark, tables_dir, "snapshot_archive")
+    history = SnapshotHistory(spark, new_folder(spark, "history"))
+    for night in archived_nights(archive):
+        rows = preferred_rows(snapshot_of(archive, night))
+        history.merge(diff_by_key(rows, history.as_of(night)), night)
+    shown = ["as_of", KEY, "version_no", "valid_from", "valid_to", *SHOWN_COLUMNS[1:]]
+    return fold_columns(history.versions_on(days).drop("closed_by"), shown)

@@ -1,6 +1,7 @@
 """The results of `state` in DuckDB SQL."""
 
-from nightshelf.plans.shared_sql import WITH_PRODUCTS
+from nightshelf.plans.extracts_sql import LISTED_COLUMNS
+from nightshelf.plans.shared_sql import WITH_NIGHTS, WITH_PRODUCTS
 
 SNAPSHOT_SEED_SQL = f"""{WITH_PRODUCTS}
 SELECT product_line, count(*) AS state_rows, count(DISTINCT item_code) AS products,
@@ -21,3 +22,19 @@ FROM previous_rows p LEFT JOIN changes USING (item_code)
 UNION ALL
 SELECT item_code, DATE '2025-03-07', NULL, NULL, inactive_item, standard_unit_price, title150
 FROM upserts"""
+
+SNAPSHOT_AS_OF_SQL = f"""{WITH_NIGHTS},
+marked AS (
+    SELECT *, (night_no - 1, cells) IS DISTINCT FROM lag((night_no, cells)) OVER by_night AS opens
+    FROM night_rows WINDOW by_night AS (PARTITION BY item_code ORDER BY night_no)),
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY item_code ORDER BY night_no) AS version_no
+    FROM marked),
+versions AS (
+    SELECT *, max(night_no) OVER (PARTITION BY item_code, version_no) + 1 AS ending_no
+    FROM numbered QUALIFY opens)
+SELECT as_of, item_code, version_no, v.snapshot_date AS valid_from, n.snapshot_date AS valid_to,
+       {LISTED_COLUMNS.removeprefix("item_code, ")}
+FROM versions v LEFT JOIN nights n ON n.night_no = ending_no,
+     unnest(['2025-02-26', '2025-03-02', '2025-03-04', '2025-03-07']::DATE[]) days(as_of)
+WHERE valid_from <= as_of AND (valid_to IS NULL OR valid_to > as_of)"""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from nightshelf.storage.scratch import working_tables
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one folder, and resumes from there.
@@ -32,7 +34,7 @@ class StreamJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(self.process)
+            .foreachBatch(working_tables()(self.process))
             .start()
         )
 

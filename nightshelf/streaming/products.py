@@ -1,29 +1,55 @@
 """Streaming jobs over edits of the source tables."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nightshelf.functions.sql import struct_of
+from nightshelf.functions.sql import content_digest
 from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap
 from nightshelf.model.schemas import (
+    DATE,
     ERP_ITEM,
     KEY,
     LONG,
+    NIGHT,
     SNAPSHOT,
+    SNAPSHOT_ARCHIVE,
     TEXT,
     WEB_PRODUCT_INFO,
     schema_of,
 )
+from nightshelf.operators.columns import aggregate
 from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.documents import build_documents, payload_json
 from nightshelf.operators.erp import erp_extract, item_codes
-from nightshelf.operators.snapshot import enrich_items, narrow_sources, preferred_content
+from nightshelf.operators.nights import preferred_per_night, successive_changes
+from nightshelf.operators.snapshot import enrich_items, preferred_content
+from nightshelf.session import side_by_side
 from nightshelf.sources.tables import Sources
 from nightshelf.storage import files
-from nightshelf.storage.scratch import WorkingTable
+from nightshelf.storage.scratch import materialize
 from nightshelf.streaming.base import StreamJob
 from nightshelf.streaming.tables import UpsertTable
 
 OUTBOX = schema_of(source_code=TEXT, identifier=TEXT, change_type=TEXT, document=TEXT, batch=LONG)
+FEED = schema_of(
+    identifier=TEXT,
+    snapshot_date=DATE,
+    change_type=TEXT,
+    previous_date=DATE,
+    changed_columns=TEXT,
+    document=TEXT,
+)
+
+_DIGEST = content_digest(SNAPSHOT.names)
+
+
+def _only_codes(codes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Narrows tables to some stored codes. Files that are in order of code are mostly skipped."""
+    in_range = F.col(KEY).between(*codes.select(F.min(KEY), F.max(KEY)).first())
+    return lambda table: table.where(in_range).join(codes, KEY, "left_semi")
 
 
 class ContentUpsert(StreamJob):
@@ -52,8 +78,9 @@ class ItemSync(StreamJob):
     `previous`, so the outbox does not depend on how items are batched. A batch's folder appears in
     the outbox whole, and a replayed batch that finds it there does nothing.
 
-    Each batch scans the other tables and keeps only its own products' rows, so prefer few large
-    batches to many small ones.
+    The other tables are read once, when the stream starts. Each product's content is chosen then,
+    its previous row is reduced to a digest, and all is stored in order of code, so that a batch
+    reads only the range of codes that it spans.
     """
 
     input_schema = ERP_ITEM
@@ -71,34 +98,74 @@ class ItemSync(StreamJob):
         self._previous = previous
         self._attribute_map = attribute_map
         self._outbox = f"{folder}/outbox"
+        self._by_code: list[DataFrame] = []
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        def store(rows: DataFrame) -> DataFrame:
+            return materialize(rows.repartitionByRange(KEY).sortWithinPartitions(KEY), "by-code")
+
+        tables = (
+            self._sources.erp_item_vendor.withColumn(KEY, F.rtrim(KEY)),
+            self._sources.erp_item_warehouse.withColumn(KEY, F.rtrim(KEY)),
+            preferred_content(self._sources).where(f"{KEY} IS NOT NULL"),
+            preferred_rows(self._previous).selectExpr(KEY, f"{_DIGEST} AS previous"),
+        )
+        self._by_code = side_by_side(self.spark, *(partial(store, rows) for rows in tables))
+        return stream.selectExpr("*", f"{KEY} AS source_code")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         folder = f"{self._outbox}/batch={batch_id}"
         if files.exists(self.spark, folder):
             return
-        codes = WorkingTable(item_codes(batch), "arrived-codes")
-        changes = self._changes(batch.selectExpr("*", f"{KEY} AS source_code"), codes.rows)
+        changes = self._changes(batch)
         documents = build_documents(changes, self._attribute_map, ["source_code", "change_type"])
         entries = documents.selectExpr(
             "source_code", "identifier", "change_type", f"{payload_json()} AS document"
         )
         with files.replacing(self.spark, folder) as draft:
             entries.write.parquet(draft)
-        codes.drop()
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(OUTBOX).parquet(*files.if_present(self.spark, self._outbox))
 
-    def _changes(self, items: DataFrame, codes: DataFrame) -> DataFrame:
-        near = narrow_sources(self._sources, codes)
-        erp = erp_extract(
-            items, near.erp_item_vendor, near.erp_item_warehouse, carry=["source_code"]
-        )
-        rows = enrich_items(preferred_rows(erp, "source_code"), preferred_content(near))
-        whole_row = struct_of(SNAPSHOT.names)
-        known = preferred_rows(self._previous.join(codes, KEY, "left_semi"))
+    def _changes(self, items: DataFrame) -> DataFrame:
+        narrow = _only_codes(materialize(item_codes(items), "arrived-codes"))
+        vendors, warehouses, content, digests = map(narrow, self._by_code)
+        erp = erp_extract(items, vendors, warehouses, carry=["source_code"])
         return (
-            rows.join(known.selectExpr(KEY, f"{whole_row} AS previous"), KEY, "left")
-            .where(f"NOT (previous <=> {whole_row})")
+            enrich_items(preferred_rows(erp, "source_code"), content)
+            .join(digests, KEY, "left")
+            .where(f"NOT (previous <=> {_DIGEST})")
             .selectExpr("*", "IF(previous IS NULL, 'insert', 'update') AS change_type")
         )
+
+
+class ChangeFeed(StreamJob):
+    """Keeps a feed of each product's successive changes, from dated snapshot rows in any order.
+
+    A late row can alter the entry of its own night and of the next, so a batch works its products'
+    entries out again from their earliest new night on. A night without a change is stored too,
+    without a `change_type`, which withdraws an entry made before.
+    """
+
+    input_schema = SNAPSHOT_ARCHIVE
+
+    def __init__(
+        self, spark: SparkSession, folder: str, attribute_map: AttributeMap = DEFAULT_MAP
+    ) -> None:
+        super().__init__(spark, folder)
+        self._attribute_map = attribute_map
+        self._rows = UpsertTable(spark, f"{folder}/rows", SNAPSHOT_ARCHIVE, preferred_per_night)
+        self._feed = UpsertTable.last_write_wins(spark, f"{folder}/feed", FEED, FEED.names[:2])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._rows.upsert(preferred_per_night(batch))
+        arrived = materialize(aggregate(batch, [KEY], since=f"min({NIGHT})"), "arrived-codes")
+        changes = successive_changes(self._rows.read(_only_codes(arrived)))
+        renewed = changes.join(arrived, KEY).where(f"{NIGHT} >= since")
+        documents = build_documents(renewed, self._attribute_map, FEED.names[1:-1])
+        document = f"IF(change_type IS NULL, NULL, {payload_json()}) AS document"
+        self._feed.upsert(documents.selectExpr(*FEED.names[:-1], document))
+
+    def result(self) -> DataFrame:
+        return self._feed.read().where("change_type IS NOT NULL")

@@ -1,15 +1,16 @@
 """Streaming jobs over the PIM's responses. Each ends with what its batch operator would give."""
 
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from nightshelf.functions.status import outcome, unanswered
 from nightshelf.functions.times import is_between, time_literal
-from nightshelf.model.schemas import DATE, PIM_RESPONSE, TEXT
+from nightshelf.model.schemas import DATE, INT, LONG, PIM_RESPONSE, TEXT, TIME, schema_of
 from nightshelf.operators import failures, responses
-from nightshelf.operators.columns import join_null_safe, pick
+from nightshelf.operators.columns import pick
 from nightshelf.sources.tables import no_rows
 from nightshelf.storage.versioned import VersionedTable
 from nightshelf.streaming.base import StreamJob
@@ -18,6 +19,10 @@ from nightshelf.streaming.tables import ResponseLedger, UpsertTable
 _LANDED = StructType(
     [*PIM_RESPONSE.fields, StructField("outcome", TEXT), StructField("received_date", DATE)]
 )
+_COUNTED = schema_of(
+    response_id=LONG, received_at=TIME, phase=TEXT, status_code=INT, batch=LONG, received_date=DATE
+)
+_DAY = "CAST(received_at AS DATE) AS received_date"
 
 
 class ProductStatus(StreamJob):
@@ -52,7 +57,7 @@ class _LedgerJob(StreamJob):
         self._ledger = ResponseLedger(spark, f"{folder}/responses", schema, partition)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        derived = (f"{outcome()} AS outcome", "CAST(received_at AS DATE) AS received_date")
+        derived = (f"{outcome()} AS outcome", _DAY)
         return pick(stream.selectExpr("*", *derived), self._ledger.schema.names)
 
 
@@ -69,60 +74,55 @@ class ResponseIngest(_LedgerJob):
         return self._ledger.read()
 
 
-class LiveErrorReport(_LedgerJob):
+class LiveErrorReport(StreamJob):
     """Keeps the error report while runs are going.
 
-    Only the products in a batch are written again, paired from the landed responses of their runs.
-    A withdrawn rejection is stored as a row without statuses, which hides the earlier row.
+    A batch stores only its own last response per run, product and phase, and reads nothing. The
+    latest of those wins, so late rows, copies and a replayed batch need no special care.
     """
 
+    input_schema = PIM_RESPONSE
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, "run_id", "phase", "identifier", "status_code", "message")
-        schema = self._pair(no_rows(spark, PIM_RESPONSE)).schema
-        self._table = UpsertTable.last_write_wins(
-            spark, f"{folder}/report", schema, responses.REPORT_KEY
-        )
+        super().__init__(spark, folder)
+        schema = responses.last_verdicts(self.prepare(no_rows(spark, PIM_RESPONSE))).schema
+        self._table = UpsertTable(spark, f"{folder}/verdicts", schema, responses.merge_verdicts)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return responses.with_report_key(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if runs := self._ledger.land(batch):
-            arrived = responses.with_report_key(batch).select(*responses.REPORT_KEY).distinct()
-            paired = self._pair(self._ledger.read(runs))
-            self._table.upsert(join_null_safe(paired, arrived, responses.REPORT_KEY))
+        self._table.upsert(responses.last_verdicts(batch))
 
     def result(self) -> DataFrame:
         return responses.standing_rejections(self._table.read())
 
-    @staticmethod
-    def _pair(rows: DataFrame) -> DataFrame:
-        return responses.pair_rejections(responses.with_report_key(rows))
 
+class FailureRates(StreamJob):
+    """Keeps the share of failures per phase in sliding windows.
 
-class FailureRates(_LedgerJob):
-    """Keeps the share of failures per phase in sliding windows, recounting those a batch hits."""
+    Each batch adds the counts of the responses that it was the first to land, in one upsert. A
+    replayed batch finds that upsert made and adds nothing.
+    """
 
-    _WINDOW = ["phase", "window_start"]
+    input_schema = PIM_RESPONSE
 
     def __init__(
         self, spark: SparkSession, folder: str, minutes: int = 30, every: int = 10
     ) -> None:
-        super().__init__(spark, folder, "received_date", "phase", "status_code")
-        self._minutes = minutes
-        self._every = every
-        schema = self._rates(no_rows(spark, PIM_RESPONSE)).schema
-        self._table = UpsertTable.last_write_wins(spark, f"{folder}/rates", schema, self._WINDOW)
+        super().__init__(spark, folder)
+        self._count = partial(failures.window_counts, minutes=minutes, every=every)
+        self._ledger = ResponseLedger(spark, f"{folder}/responses", _COUNTED, "received_date")
+        schema = self._count(no_rows(spark, PIM_RESPONSE)).schema
+        self._table = UpsertTable(spark, f"{folder}/counts", schema, failures.merge_window_counts)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if days := self._ledger.land(batch):
-            reach = timedelta(minutes=self._minutes).days + 1
-            nearby = {day + timedelta(shift) for day in days for shift in range(-reach, reach + 1)}
-            hit = self._rates(batch).select(*self._WINDOW)
-            self._table.upsert(self._rates(self._ledger.read(nearby)).join(hit, self._WINDOW))
+        if self._table.upserts <= batch_id:
+            days = self._ledger.land(batch.selectExpr("*", _DAY, f"{batch_id}L AS batch"))
+            self._table.upsert(self._count(self._ledger.read(days).where(f"batch = {batch_id}")))
 
     def result(self) -> DataFrame:
-        return self._table.read()
-
-    def _rates(self, rows: DataFrame) -> DataFrame:
-        return failures.failure_rates(rows, self._minutes, self._every)
+        return failures.with_failure_rate(self._table.read())
 
 
 class OutageSessions(_LedgerJob):

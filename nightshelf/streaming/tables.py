@@ -6,8 +6,10 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from nightshelf.functions.sql import any_of
+from nightshelf.functions.times import is_between
 from nightshelf.model.schemas import INT
-from nightshelf.operators.columns import pick
+from nightshelf.operators.columns import aggregate, pick
 from nightshelf.operators.dedupe import keep_first_per_key
 from nightshelf.operators.responses import RESPONSE_IDENTITY
 from nightshelf.storage import files
@@ -19,8 +21,9 @@ _REVISION = "_revision"
 class UpsertTable:
     """A keyed table to which each upsert adds only its own rows, in one atomic commit.
 
-    Readers see the one row per key that `choose` picks. Every `compact_every` upserts the chosen
-    rows are written as a new base, which keeps reading cheap.
+    Readers see the row per key that `choose` picks or sums up. Every `compact_every` upserts are
+    merged into one folder, every so many of those into one again, and so on. Reading stays cheap,
+    and a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -31,6 +34,8 @@ class UpsertTable:
         choose: Callable[[DataFrame], DataFrame],
         compact_every: int = 30,
     ) -> None:
+        if compact_every < 2:
+            raise ValueError("compact_every must be at least 2")
         stored = StructType([*schema.fields, StructField(_REVISION, INT)])
         self._table = VersionedTable(spark, path, stored)
         self._choose = choose
@@ -47,25 +52,35 @@ class UpsertTable:
 
         return cls(spark, path, schema, newest, **options)
 
+    @property
+    def upserts(self) -> int:
+        """How many upserts have been committed."""
+        return self._table.latest_version()
+
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, at most one per key."""
-        version = self._table.latest_version()
-        added = self._table.stage(rows.selectExpr("*", f"{version + 1} AS {_REVISION}"))
-        folders = [*self._table.folders(version), added]
-        if len(folders) > self._compact_every:
-            folders = [self._table.stage(self._choose(self._table.read_folders(folders)))]
-        self._table.commit(folders, based_on=version)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._choose(self._table.read()).drop(_REVISION)
+        revision = self.upserts + 1
+        added = self._table.stage(rows.selectExpr("*", f"{revision} AS {_REVISION}"))
+        folders = [*self._table.folders(revision - 1), added]
+        merged, versions = 1, revision + 1
+        while versions % self._compact_every == 0:
+            merged, versions = merged + self._compact_every - 1, versions // self._compact_every
+        if len(newest := folders[-merged:]) > 1:
+            folders[-merged:] = [self._table.stage(self._choose(self._table.read_folders(newest)))]
+        self._table.commit(folders, based_on=revision - 1)
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current row of every key, or of the keys whose rows `narrow` keeps."""
+        rows = self._table.read()
+        return self._choose(narrow(rows) if narrow else rows).drop(_REVISION)
 
 
 class ResponseLedger:
     """A plain Parquet table that holds each response once, partitioned by one of its columns.
 
-    Copies of a response fall in the same partition. A batch is therefore checked only against the
-    partitions that it touches, however late it is and however long the stream has run.
+    Copies of a response have the same partition and time, and files are in the order of time. A
+    batch is therefore checked only against the periods that it touches, however late it is and
+    however long the stream has run.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str) -> None:
@@ -76,14 +91,18 @@ class ResponseLedger:
 
     def land(self, batch: DataFrame) -> list[Any]:
         """Append the responses not yet held. Returns the partitions that the batch touches."""
-        touched = sorted(row[0] for row in batch.select(self._partition).distinct().collect())
-        if touched:
+        ends = {"start": "min(received_at)", "end": "max(received_at)"}
+        spans = aggregate(batch, [self._partition], **ends)
+        periods = {value: period for value, *period in spans.collect()}
+        if periods:
+            near = any_of([is_between("received_at", *period) for period in periods.values()])
             arrived = pick(batch, self.schema.names).dropDuplicates(RESPONSE_IDENTITY)
-            fresh = arrived.join(self.read(touched), RESPONSE_IDENTITY, "left_anti")
+            fresh = arrived.join(self.read(periods).where(near), RESPONSE_IDENTITY, "left_anti")
             # Rebalancing gathers small partitions into few files and splits a large one.
-            writer = fresh.hint("rebalance", self._partition).write.partitionBy(self._partition)
-            writer.mode("append").parquet(self._path)
-        return touched
+            gathered = fresh.hint("rebalance", self._partition)
+            writer = gathered.sortWithinPartitions(self._partition, "received_at").write
+            writer.partitionBy(self._partition).mode("append").parquet(self._path)
+        return sorted(periods)
 
     def partitions(self) -> list[str]:
         """The values, as text, for which there is a partition."""

@@ -1,7 +1,7 @@
 """Each streaming job ends with its batch operator's result, whatever happens on the way."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
@@ -15,7 +15,7 @@ from nightshelf.operators import failures, responses
 from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.snapshot import build_snapshot
 from nightshelf.sources.tables import read_table
-from nightshelf.streaming.products import ContentUpsert, ItemSync
+from nightshelf.streaming.products import ChangeFeed, ContentUpsert, ItemSync
 from nightshelf.streaming.responses import (
     FailureRates,
     LiveErrorReport,
@@ -141,6 +141,46 @@ def test_the_outbox_gets_each_changed_item_once(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("job_type", "table", "rows"), [(LiveErrorReport, "verdicts", 1), (FailureRates, "counts", 3)]
+)
+def test_a_small_batch_after_a_large_one_stays_small(spark, tmp_path, job_type, table, rows):
+    feed = Feed(spark, tmp_path, job_type)
+    feed.deliver([response(n, 5, 422) | {"identifier": f"P{n}"} for n in range(5_000)])
+    earlier = set(tmp_path.glob(f"job/{table}/data/*"))
+    feed.deliver([response(-1, 6, 204, "associations") | {"identifier": "P7"}])
+    (added,) = set(tmp_path.glob(f"job/{table}/data/*")) - earlier
+    stored = pq.read_table(added).to_pylist()
+    assert [(row.get("responses", 1), row.get("values")) for row in stored] == [(1, None)] * rows
+
+
+def test_item_batches_do_not_read_the_other_tables_again(spark, tmp_path):
+    sources = simple_sources(spark, tmp_path / "tables", {"same": {}, "new": {}})
+    previous = build_snapshot(sources).where("item_code = 'same'")
+    job = ItemSync(spark, str(tmp_path / "job"), sources, previous)
+    items = [{"item_code": "same"}, {"item_code": "new"}]
+    batch = job.prepare(frame(spark, job.input_schema, items))
+    for table in (tmp_path / "tables").iterdir():
+        table.write_bytes(b"")
+    job.process(batch, 0)
+    assert bag(job.result(), "identifier") == {("new",): 1}
+
+
+def test_late_rows_add_alter_and_withdraw_entries_of_the_change_feed(spark, tmp_path):
+    def deliver(titles, **options):
+        rows = [
+            {"item_code": "P", "snapshot_date": date(2025, 1, day), "title70": title}
+            for day, title in titles.items()
+        ]
+        entries = feed.deliver(rows, **options)
+        entries = entries.selectExpr("day(snapshot_date)", "day(previous_date)")
+        return sorted(bag(entries).elements())
+
+    feed = Feed(spark, tmp_path, ChangeFeed)
+    assert deliver({2: "A", 4: "B", 6: "B"}) == [(2, None), (4, 2)]
+    assert deliver({1: "A", 3: "B", 5: "A"}, crash=True) == [(1, None), (3, 2), (5, 4), (6, 5)]
+
+
 def test_compaction_keeps_the_last_write_of_each_key(spark, tmp_path):
     layout = schema_of(key=TEXT, value=INT)
     table = UpsertTable.last_write_wins(spark, str(tmp_path), layout, ["key"], compact_every=2)
