@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 from types import ModuleType
 
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from nightshelf.jobs import nightly
 from nightshelf.jobs.policies import ByContent, ByKey
 from nightshelf.jobs.resend import resend_failures
+from nightshelf.jobs.scope import Scope
+from nightshelf.operators.changes import ClearingLimit
 from nightshelf.plans import (
     audits,
     catalog,
@@ -29,8 +32,10 @@ from nightshelf.plans import (
 from nightshelf.session import build_session
 from nightshelf.sinks.outputs import Outputs
 from nightshelf.sinks.publish import RequestLimits
-from nightshelf.sources.jdbc import Database, read_database_sources
-from nightshelf.sources.tables import Sources, read_sources
+from nightshelf.sources.jdbc import Database
+from nightshelf.sources.settings import read_configured_sources
+from nightshelf.sources.tables import Sources, read_sources, read_two_sources
+from nightshelf.storage.scratch import working_tables
 from nightshelf.streaming import products as product_streams
 from nightshelf.streaming import responses as response_streams
 from nightshelf.streaming.base import StreamJob
@@ -52,6 +57,7 @@ _PLAN_MODULES = (
 
 STREAM_JOBS = {
     "content": product_streams.ContentUpsert,
+    "change-feed": product_streams.ChangeFeed,
     "responses": response_streams.ResponseIngest,
     "product-status": response_streams.ProductStatus,
     "error-report": response_streams.LiveErrorReport,
@@ -76,8 +82,8 @@ def available_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 @contextmanager
-def _exiting_if_unset() -> Iterator[None]:
-    """Turn the complaint about a missing environment variable into a plain message."""
+def _exiting_if_misconfigured() -> Iterator[None]:
+    """Turn the complaint about a missing or wrong setting into a plain message."""
     try:
         yield
     except ValueError as error:
@@ -87,14 +93,16 @@ def _exiting_if_unset() -> Iterator[None]:
 def _sources(options: argparse.Namespace) -> Sources:
     if options.tables:
         return read_sources(build_session(), options.tables)
-    with _exiting_if_unset():
+    with _exiting_if_misconfigured():
+        if options.settings:
+            return read_configured_sources(build_session(), options.settings)
         erp = Database.from_environment("ERP", connections=options.connections)
         content = Database.from_environment("CONTENT", connections=options.connections)
-    return read_database_sources(build_session(), erp, content)
+    return read_two_sources(build_session(), erp, content)
 
 
 def _pim() -> RemotePim:
-    with _exiting_if_unset():
+    with _exiting_if_misconfigured():
         return RemotePim.from_environment()
 
 
@@ -102,24 +110,41 @@ def _limits(options: argparse.Namespace) -> RequestLimits:
     return RequestLimits(options.batch_size, options.max_concurrent)
 
 
+def _scope(options: argparse.Namespace) -> Scope:
+    return Scope(options.warehouse, options.sellable_only)
+
+
 def _sync(options: argparse.Namespace) -> None:
     pim = _pim()
     policy = ByContent() if options.by_content else ByKey()
+    share = options.max_cleared_share
+    with _exiting_if_misconfigured():
+        choices = nightly.SyncOptions(
+            policy=policy,
+            limits=_limits(options),
+            scope=replace(
+                _scope(options), active_only=options.active_only, product_type=options.product_type
+            ),
+            per_item=options.per_item,
+            guard=None if share is None else ClearingLimit(share),
+        )
     run = nightly.run_sync(
         _sources(options),
         options.state,
         options.output,
         options.run_date,
         pim,
-        nightly.SyncOptions(policy=policy, limits=_limits(options)),
+        choices,
         run_id=options.run_id,
         stop_after=options.stop_after,
     )
     run.outcomes().groupBy(policy.label, "outcome").count().orderBy(policy.label, "outcome").show()
+    if run.stopped_by:
+        raise SystemExit(f"nightshelf: stopped for lost values in {', '.join(run.stopped_by)}")
 
 
 def _seed(options: argparse.Namespace) -> None:
-    nightly.seed_state(_sources(options), options.state)
+    nightly.seed_state(_sources(options), options.state, _scope(options))
 
 
 def _resend(options: argparse.Namespace) -> None:
@@ -168,11 +193,16 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument(
         "--databases", action="store_true", help="read ERP_JDBC_URL and CONTENT_JDBC_URL"
     )
+    origin.add_argument("--settings", help="a JSON file with each source's place and own names")
     reading.add_argument("--connections", type=int, default=8, help="per database table")
 
     stateful = argparse.ArgumentParser(add_help=False)
     stateful.add_argument("--state", required=True, help="the folder of the saved snapshot")
 
+    scoped = argparse.ArgumentParser(add_help=False, parents=[reading, stateful])
+    scoped.add_argument("--warehouse", default=Scope.warehouse_code, help="whose items to take")
+    scoped.add_argument("--sellable-only", action="store_true", help="leave other items out")
+
     sending = argparse.ArgumentParser(add_help=False)
     sending.add_argument("--output", required=True, help="the folder for responses and reports")
     sending.add_argument("--batch-size", type=int, default=100, help="payloads per request")
@@ -193,13 +223,17 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    run = command("sync", _sync, "run or resume the nightly sync", reading, stateful, sending)
+    run = command("sync", _sync, "run or resume the nightly sync", scoped, sending)
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     run.add_argument("--run-id", type=int, help="by default the run date as yyyyMMdd")
     run.add_argument("--by-content", action="store_true", help="compare rows without their keys")
+    run.add_argument("--active-only", action="store_true", help="hold inactive items' changes back")
+    run.add_argument("--product-type", help="hold the changes of all other types back")
+    run.add_argument("--per-item", action="store_true", help="send one request per product")
+    run.add_argument("--max-cleared-share", type=float, help="stop if a column loses more values")
     run.add_argument("--stop-after", type=nightly.Step, choices=list(nightly.Step))
 
-    command("seed", _seed, "save today's snapshot without publishing", reading, stateful)
+    command("seed", _seed, "save today's snapshot without publishing", scoped)
 
     resend = command("resend", _resend, "send earlier runs' open failures again", reading, sending)
     resend.add_argument("--run-id", type=int, required=True, help="an id that no run has had")
@@ -222,4 +256,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("nightshelf").setLevel(logging.INFO)
-    options.action(options)
+    with working_tables():
+        options.action(options)

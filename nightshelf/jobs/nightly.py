@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from enum import StrEnum
 from typing import Any
@@ -10,17 +10,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from nightshelf.functions.status import accepted
 from nightshelf.jobs.journal import Journal
 from nightshelf.jobs.policies import CHANGED, ByKey, Parts, SyncPolicy, folders_of
+from nightshelf.jobs.scope import Extract, Scope
 from nightshelf.model import phases
 from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap
 from nightshelf.model.schemas import KEY, SNAPSHOT, TEXT
-from nightshelf.operators.alerts import DEFAULT_ROUTES, Route
+from nightshelf.operators.alerts import DEFAULT_ROUTES, PER_ITEM, STOPPED, Route
+from nightshelf.operators.changes import ClearingLimit, change_summary
 from nightshelf.operators.documents import build_documents
-from nightshelf.operators.snapshot import build_snapshot
 from nightshelf.sinks.outputs import Outputs
 from nightshelf.sinks.publish import RequestLimits, product_outcomes, publish_phase
 from nightshelf.sources.tables import Sources
+from nightshelf.storage.scratch import working_tables
 from nightshelf.storage.versioned import VersionedTable
 from nightshelf.transports.delivery import Transport
 
@@ -31,25 +34,36 @@ class Step(StrEnum):
     """The steps of a run, in order. Only the last one changes what readers of the state see."""
 
     COMPARE = "compare"
+    GUARD = "guard"
     RECORD_DOCUMENTS = "record_documents"
     SEND_VALUES = "send_values"
     SEND_ASSOCIATIONS = "send_associations"
+    SEND_ITEMS = "send_items"
     REPORT = "report"
     WRITE_STATE = "write_state"
     COMMIT = "commit"
 
 
-_PUBLISHING_STEPS = {Step.RECORD_DOCUMENTS, Step.SEND_VALUES, Step.SEND_ASSOCIATIONS, Step.REPORT}
-
-
 @dataclass(frozen=True)
 class SyncOptions:
-    """The choices of a sync. Resume a run with the options that it was started with."""
+    """The choices of a sync. Resume a run with the options that it was started with.
+
+    With `per_item`, each document goes whole in a request of its own, instead of in two bulk
+    phases. With a `guard`, a run whose extract has lost too many of a column's values raises an
+    alert, and neither sends nor commits anything.
+    """
 
     policy: SyncPolicy = ByKey()
     attribute_map: AttributeMap = DEFAULT_MAP
     limits: RequestLimits = RequestLimits()
     routes: Mapping[str, Route] = field(default_factory=DEFAULT_ROUTES.copy)
+    scope: Scope = Scope()
+    per_item: bool = False
+    guard: ClearingLimit | None = None
+
+    def __post_init__(self) -> None:
+        if (self.guard or self.scope.holds_changes) and not isinstance(self.policy, ByKey):
+            raise ValueError("only a sync by key can be guarded or hold changes back")
 
 
 def default_run_id(run_date: date) -> int:
@@ -81,30 +95,40 @@ class SyncRun:
         self._journal = Journal(state.spark, outputs.path("journal", run_id))
 
     def advance(
-        self, sources: Sources, transport: Transport, stop_after: Step | None = None
+        self, extract: Extract, transport: Transport, stop_after: Step | None = None
     ) -> None:
         """Do the steps that no earlier start has finished."""
         attempt = self._journal.begin_attempt()
         actions = {
-            Step.COMPARE: lambda: self._compare(sources),
+            Step.COMPARE: lambda: self._compare(extract),
+            Step.GUARD: self._guard,
             Step.RECORD_DOCUMENTS: self._record_documents,
             Step.SEND_VALUES: lambda: self._send(phases.VALUES, transport, attempt),
             Step.SEND_ASSOCIATIONS: lambda: self._send(phases.ASSOCIATIONS, transport, attempt),
-            Step.REPORT: self._report,
+            Step.SEND_ITEMS: lambda: self._send(phases.WHOLE_DOCUMENT, transport, attempt),
+            Step.REPORT: self._report_items if self._options.per_item else self._report,
             Step.WRITE_STATE: self._write_state,
             Step.COMMIT: self._commit,
         }
         for step in Step:
-            is_needed = step not in _PUBLISHING_STEPS or self._comparison["has_documents"]
-            if is_needed and not self._journal.is_done(step):
+            if self._is_needed(step) and not self._journal.is_done(step):
                 log.info("run %d, attempt %d: %s", self.run_id, attempt, step)
-                self._journal.record(step, {"attempt": attempt, **(actions[step]() or {})})
-            if step is stop_after:
+                with working_tables():
+                    self._journal.record(step, {"attempt": attempt, **(actions[step]() or {})})
+            if step is stop_after or self.stopped_by:
                 return
 
+    @property
+    def stopped_by(self) -> list[str]:
+        """The sorted columns for which the guard stopped the run; none if it went on."""
+        is_judged = self._journal.is_done(Step.GUARD)
+        return self._journal.facts(Step.GUARD)["stopped_by"] if is_judged else []
+
     @property
     def committed_version(self) -> int:
         """The version of the state with which the run ended."""
+        if self.stopped_by:
+            return self._comparison["based_on"]
         return self._journal.facts(Step.COMMIT)["version"]
 
     def changes(self) -> DataFrame:
@@ -122,10 +146,32 @@ class SyncRun:
         return self.outputs.responses(self.run_id)
 
     def outcomes(self) -> DataFrame:
-        """Each changed product with its two statuses and 'accepted', 'failed' or 'not_sent'."""
-        changed = self.changes().selectExpr(f"{KEY} AS identifier", self._options.policy.label)
-        answered = changed.join(product_outcomes(self.responses()), "identifier", "left")
-        return answered.fillna("not_sent", ["outcome"])
+        """Each changed product with its two statuses and its `outcome`.
+
+        That is 'accepted' or 'failed' once sent, 'held' if the scope keeps it back, 'stopped'
+        for all products of a stopped run, and otherwise 'not_sent'.
+        """
+        policy, changes = self._options.policy, self.changes()
+        answers = product_outcomes(self.responses())
+        if self._options.scope.holds_changes and not self.stopped_by:
+            held = policy.to_send(changes).join(self._rows_to_send(), KEY, "left_anti")
+            held = held.selectExpr(f"{KEY} AS identifier", "'held' AS outcome")
+            answers = answers.unionByName(held, allowMissingColumns=True)
+        changed = changes.selectExpr(f"{KEY} AS identifier", policy.label)
+        unsent = "stopped" if self.stopped_by else "not_sent"
+        return changed.join(answers, "identifier", "left").fillna(unsent, ["outcome"])
+
+    def _is_needed(self, step: Step) -> bool:
+        match step:
+            case Step.GUARD:
+                return self._options.guard is not None
+            case Step.RECORD_DOCUMENTS | Step.REPORT:
+                return self._comparison["has_documents"]
+            case Step.SEND_VALUES | Step.SEND_ASSOCIATIONS:
+                return self._comparison["has_documents"] and not self._options.per_item
+            case Step.SEND_ITEMS:
+                return self._comparison["has_documents"] and self._options.per_item
+        return True
 
     @property
     def _comparison(self) -> dict[str, Any]:
@@ -135,19 +181,30 @@ class SyncRun:
         schema = StructType([StructField(self._options.policy.label, TEXT), *self.state.schema])
         return self.state.spark.read.schema(schema).parquet(*folders_of(parts, CHANGED))
 
-    def _rows_to_send(self) -> DataFrame:
-        return self._options.policy.to_send(self.changes())
+    def _rows_to_send(self, parts: Parts | None = None) -> DataFrame:
+        changes = self.changes() if parts is None else self._read_changes(parts)
+        return self._options.scope.released(self._options.policy.to_send(changes))
 
-    def _compare(self, sources: Sources) -> dict[str, Any]:
+    def _compare(self, extract: Extract) -> dict[str, Any]:
         self._options.attribute_map.check_columns(self.state.schema.names)
-        policy = self._options.policy
         version = self.state.latest_version()
-        parts = policy.compare(sources, self.state.read(version), self.state)
-        has_documents = not policy.to_send(self._read_changes(parts)).isEmpty()
+        previous = self.state.read(version)
+        parts = self._options.policy.compare(extract, self._options.scope, previous, self.state)
+        has_documents = not self._rows_to_send(parts).isEmpty()
         return {"based_on": version, "parts": parts, "has_documents": has_documents}
 
+    def _guard(self) -> dict[str, Any]:
+        pairs = self._options.policy.lasting_pairs(self.state, self._comparison["parts"])
+        summary = change_summary(pairs, self._options.guard)
+        broken = self.outputs.write_change_summary(summary, self.run_id).where("stop")
+        columns = sorted(row.column_name for row in broken.collect())
+        self._alert(STOPPED, len(columns), ", ".join(columns))
+        return {"stopped_by": columns}
+
     def _record_documents(self) -> None:
         self.outputs.write_documents(self._rows_to_send(), self.run_id, self._options.attribute_map)
+        if self._options.per_item:
+            self.outputs.write_document_lines(self.run_id)
 
     def _send(self, phase: str, transport: Transport, attempt: int) -> None:
         if self.state.latest_version() != self._comparison["based_on"]:
@@ -155,16 +212,31 @@ class SyncRun:
                 f"a later run has committed, so run {self.run_id} would send outdated documents"
             )
         limits = self._options.limits
+        if phase == phases.WHOLE_DOCUMENT:
+            limits = replace(limits, batch_size=1)
         documents = self.documents()
         publish_phase(documents, phase, transport, self.outputs, self.run_id, limits, attempt)
 
-    def _report(self) -> None:
-        this_run = self.state.spark.sql(
+    def _this_run(self) -> DataFrame:
+        return self.state.spark.sql(
             f"SELECT {self.run_id}L AS run_id, DATE '{self.run_date}' AS run_date"
         )
-        self.outputs.report_failures(self.responses(), this_run, self._options.routes)
+
+    def _report(self) -> None:
+        self.outputs.report_failures(self.responses(), self._this_run(), self._options.routes)
         self.outputs.write_empty_transport_errors(self.run_id)
 
+    def _report_items(self) -> None:
+        self.outputs.log_item_errors(self.run_id)
+        self._alert(PER_ITEM, self.responses().where(f"NOT {accepted()}").count())
+
+    def _alert(self, kind: str, count: int, detail: str = "") -> None:
+        if count:
+            route = self._options.routes[kind]
+            route = replace(route, description=f"{route.description} {detail}".rstrip())
+            failure = self._this_run().selectExpr("*", f"'{kind}' kind", f"{count}L item_count")
+            self.outputs.write_alerts(failure, {**self._options.routes, kind: route})
+
     def _write_state(self) -> dict[str, Any]:
         parts = self._comparison["parts"]
         return {"folders": self._options.policy.next_state(self.state, parts, self.responses())}
@@ -175,8 +247,12 @@ class SyncRun:
         return {"version": based_on if folders is None else self.state.commit(folders, based_on)}
 
 
+def _session_of(extract: Extract) -> SparkSession:
+    return extract.spark if isinstance(extract, Sources) else extract.sparkSession
+
+
 def run_sync(
-    sources: Sources,
+    sources: Extract,
     state_dir: str,
     output_dir: str,
     run_date: date,
@@ -188,14 +264,16 @@ def run_sync(
 ) -> SyncRun:
     """Publish what has changed since the committed state, report failures and save the new state.
 
+    `sources` are the source tables, or a snapshot that was extracted from them beforehand.
+
     A missing state counts as an empty one. Calling this again with the same folders and run id
     resumes the run from its stored snapshot and documents; on a finished run it does nothing. A
     second sync on the same day therefore needs a `run_id` of its own. With `stop_after` the run
     pauses after that step, for instance to have its documents reviewed.
     """
     run = SyncRun(
-        snapshot_state(sources.spark, state_dir),
-        Outputs(sources.spark, output_dir),
+        snapshot_state(_session_of(sources), state_dir),
+        Outputs(_session_of(sources), output_dir),
         default_run_id(run_date) if run_id is None else run_id,
         run_date,
         options,
@@ -204,10 +282,11 @@ def run_sync(
     return run
 
 
-def seed_state(sources: Sources, state_dir: str) -> VersionedTable:
+def seed_state(sources: Extract, state_dir: str, scope: Scope = Scope()) -> VersionedTable:
     """Commit today's snapshot as the first state and send nothing, for a PIM that is filled."""
-    state = snapshot_state(sources.spark, state_dir)
+    state = snapshot_state(_session_of(sources), state_dir)
     if state.versions():
         raise FileExistsError(f"{state_dir} already has a state; seeding would hide its changes")
-    state.save(build_snapshot(sources), based_on=0)
+    with working_tables():
+        state.save(scope.snapshot(sources), based_on=0)
     return state

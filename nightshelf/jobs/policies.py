@@ -8,13 +8,13 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
+from nightshelf.functions.sql import struct_of
 from nightshelf.functions.status import unanswered
+from nightshelf.jobs.scope import Extract, Scope
 from nightshelf.model.schemas import KEY
 from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.diff import diff_by_content, pair_rows, upserts
-from nightshelf.operators.snapshot import build_snapshot, current_rows
 from nightshelf.sinks.publish import product_outcomes
-from nightshelf.sources.tables import Sources
 from nightshelf.storage.versioned import VersionedTable
 
 # The staged folders of a comparison by name. A part without rows may be absent.
@@ -34,7 +34,9 @@ class SyncPolicy(ABC):
     label: str
 
     @abstractmethod
-    def compare(self, sources: Sources, previous: DataFrame, state: VersionedTable) -> Parts:
+    def compare(
+        self, extract: Extract, scope: Scope, previous: DataFrame, state: VersionedTable
+    ) -> Parts:
         """Stage today's snapshot and its changes against `previous`."""
 
     @abstractmethod
@@ -57,8 +59,10 @@ class ByKey(SyncPolicy):
 
     label = "change_type"
 
-    def compare(self, sources: Sources, previous: DataFrame, state: VersionedTable) -> Parts:
-        pairs = pair_rows(current_rows(sources), preferred_rows(previous))
+    def compare(
+        self, extract: Extract, scope: Scope, previous: DataFrame, state: VersionedTable
+    ) -> Parts:
+        pairs = pair_rows(scope.current_rows(extract), preferred_rows(previous))
         kept = """IF(change_type = 'update',
                      array(current, previous), array(coalesce(current, previous)))"""
         part = f"""CASE WHEN age = 1 THEN 'replaced'
@@ -67,6 +71,16 @@ class ByKey(SyncPolicy):
         labelled = rows.selectExpr(KEY, "product.*", "change_type", f"{part} AS part")
         return state.stage_parts(labelled, "part")
 
+    def lasting_pairs(self, state: VersionedTable, parts: Parts) -> DataFrame:
+        """The structs `previous` and `current` of each product that is in both snapshots."""
+        same, changed, replaced = (
+            state.read_folders(folders_of(parts, name))
+            for name in ("unchanged", CHANGED, "replaced")
+        )
+        row = struct_of(name for name in state.schema.names if name != KEY)
+        updates = pair_rows(changed, replaced).where("previous IS NOT NULL")
+        return updates.select("previous", "current").union(same.selectExpr(row, row))
+
     def to_send(self, changes: DataFrame) -> DataFrame:
         return upserts(changes)
 
@@ -90,8 +104,10 @@ class ByContent(SyncPolicy):
 
     label = "taken_from"
 
-    def compare(self, sources: Sources, previous: DataFrame, state: VersionedTable) -> Parts:
-        snapshot = state.stage(build_snapshot(sources))
+    def compare(
+        self, extract: Extract, scope: Scope, previous: DataFrame, state: VersionedTable
+    ) -> Parts:
+        snapshot = state.stage(scope.snapshot(extract))
         changes = diff_by_content(state.read_folders([snapshot]), previous)
         return {"snapshot": snapshot, CHANGED: state.stage(changes)}
 

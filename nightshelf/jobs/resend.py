@@ -11,7 +11,7 @@ from nightshelf.sinks.outputs import Outputs
 from nightshelf.sinks.publish import RequestLimits, product_outcomes, publish
 from nightshelf.sources.tables import Sources
 from nightshelf.storage import files
-from nightshelf.storage.scratch import WorkingTable, materialize
+from nightshelf.storage.scratch import materialize, working_tables
 from nightshelf.transports.delivery import Transport
 
 
@@ -33,10 +33,10 @@ def resend_failures(
         raise FileExistsError(f"run {run_id} already has responses; choose a new run id")
     codes = failing_products(response_log).selectExpr(f"identifier AS {KEY}").distinct()
     codes = materialize(codes, "failing-codes")
-    rows = WorkingTable(current_rows(narrow_sources(sources, codes)), "resent-rows")
-    documents = build_documents(rows.rows, attribute_map)
-    responses = publish(documents, transport, outputs, run_id, limits)
-    rows.drop()
+    with working_tables():
+        rows = materialize(current_rows(narrow_sources(sources, codes)), "resent-rows")
+        documents = build_documents(rows, attribute_map)
+        responses = publish(documents, transport, outputs, run_id, limits)
     answered = codes.toDF("identifier").join(product_outcomes(responses), "identifier", "left")
     return answered.selectExpr(
         "identifier", "coalesce(outcome, 'gone') AS outcome", "values_status", "associations_status"

@@ -14,6 +14,8 @@ from nightshelf.operators.responses import IN_EITHER_PHASE
 
 TRANSPORT_KINDS = {VALUES: "values_transport", ASSOCIATIONS: "associations_transport"}
 VALIDATION = "validation"
+PER_ITEM = "per_item"
+STOPPED = "stopped"
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,18 @@ DEFAULT_ROUTES = {
         "Web Requests",
         ("web-team", "data-team"),
     ),
+    PER_ITEM: Route(
+        "PIM Sync Product Data Failure",
+        "Some products' requests failed. The attached log has their codes and errors.",
+        "Data Requests",
+        ("data-team",),
+    ),
+    STOPPED: Route(
+        "PIM Sync Stopped",
+        "Nothing was sent or saved, because the extract has lost many values in these columns:",
+        "Data Requests",
+        ("data-team",),
+    ),
 }
 
 
@@ -74,12 +88,16 @@ def route_alerts(failures: DataFrame, routes: Mapping[str, Route] = DEFAULT_ROUT
     def by_kind(field: str) -> str:
         return lookup("kind", {kind: getattr(route, field) for kind, route in routes.items()})
 
-    count = f"IF(kind = {literal(VALIDATION)}, '(' || item_count || ')', '')"
+    def count(kind: str, wording: str) -> str:
+        return f"IF(kind = {literal(kind)}, format_string('{wording}', item_count), '')"
+
+    day = "' - ' || date_format(run_date, 'yy/MM/dd')"
+    title = (by_kind("title"), count(PER_ITEM, " (%d)"), day, count(VALIDATION, "(%d)"))
     assignees = {kind: ",".join(route.assignees) for kind, route in routes.items()}
     return failures.selectExpr(
         "run_id",
         "kind",
-        f"{by_kind('title')} || ' - ' || date_format(run_date, 'yy/MM/dd') || {count} AS title",
+        f"{' || '.join(title)} AS title",
         f"{by_kind('status')} AS status",
         f"{by_kind('folder')} AS folder",
         "item_count",

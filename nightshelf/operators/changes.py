@@ -1,5 +1,7 @@
 """What a night's changes consist of. The inputs are paired rows, from `diff.pair_rows`."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from nightshelf.functions.product import link_targets
@@ -47,10 +49,22 @@ def column_changes(pairs: DataFrame, attribute_map: AttributeMap = DEFAULT_MAP)
     )
 
 
-def change_summary(pairs: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class ClearingLimit:
+    """A column looks broken if over `share` of its values are cleared, and at least `products`.
+
+    The second bound keeps a few edits of a rarely filled column from stopping a run.
+    """
+
+    share: float = 0.2
+    products: int = 10
+
+
+def change_summary(pairs: DataFrame, limit: ClearingLimit = ClearingLimit()) -> DataFrame:
     """Per column, among the products in both snapshots: how many were set, changed or cleared.
 
-    A source table that was extracted only in part shows here as a column cleared for many.
+    A source table that was extracted only in part shows here as a column cleared for many, and
+    `stop` says that a column is beyond the `limit`.
     """
     columns = pairs.schema["current"].dataType.names
 
@@ -73,6 +87,7 @@ def change_summary(pairs: DataFrame) -> DataFrame:
         f"{text_at('place', columns)} AS column_name",
         "* EXCEPT (place)",
         "try_divide(cleared, filled_before) AS cleared_share",
+        f"cleared >= {limit.products} AND cleared > {limit.share} * filled_before AS stop",
     )
 
 

@@ -51,7 +51,8 @@ SELECT column_name, count(old_value) AS filled_before,
        count(new_value) FILTER (old_value IS NULL) AS newly_set,
        count(*) FILTER (old_value <> new_value) AS changed,
        count(old_value) FILTER (new_value IS NULL) AS cleared,
-       cleared / nullif(filled_before, 0) AS cleared_share
+       cleared / nullif(filled_before, 0) AS cleared_share,
+       cleared >= 10 AND 5 * cleared > filled_before AS stop
 FROM cells GROUP BY 1"""
 
 COLUMN_CHANGES_SQL = f"{_WITH_CELLS} FROM changed_cells"

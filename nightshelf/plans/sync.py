@@ -1,52 +1,66 @@
 """Rehearsals of the nightly job: what tonight's run would do, also when things go wrong."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightshelf.functions.sql import literal
 from nightshelf.functions.status import accepted, rejected
 from nightshelf.jobs import nightly
 from nightshelf.jobs.policies import ByContent
+from nightshelf.jobs.scope import Scope
 from nightshelf.model.phases import VALUES
 from nightshelf.model.schemas import KEY
+from nightshelf.operators.changes import ClearingLimit
 from nightshelf.operators.columns import aggregate, join_null_safe
+from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.diff import upserts
 from nightshelf.operators.documents import attribute_count
+from nightshelf.operators.nights import archived_nights, snapshot_of
 from nightshelf.plans.inputs import RUN_DATE
-from nightshelf.sources.tables import read_sources, table_path
+from nightshelf.sources.tables import Sources, read_sources, read_table, table_path
 from nightshelf.storage.scratch import new_folder
 from nightshelf.transports.delivery import Transport
-from nightshelf.transports.stand_in import accepting_pim, stand_in_pim, with_outage
+from nightshelf.transports.stand_in import accepting_pim, single_item_pim, stand_in_pim, with_outage
 
 
-class _Rehearsal:
+class Rehearsal:
     """New state and output folders. The state starts out as a pointer to `last_snapshot`."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, with_state: bool = True) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        with_state: bool = True,
+        sources: Sources | None = None,
+    ) -> None:
         folder = new_folder(spark, "sync")
         self._folders = (f"{folder}/state", f"{folder}/output")
-        self._sources = read_sources(spark, tables_dir)
+        self._sources = sources or read_sources(spark, tables_dir)
         if with_state:
             state = nightly.snapshot_state(spark, self._folders[0])
             state.commit([table_path(tables_dir, "last_snapshot")])
 
     def run(self, run_date: date, transport: Transport, **choices: Any) -> nightly.SyncRun:
+        """Run or resume the nightly job in these folders."""
         return nightly.run_sync(self._sources, *self._folders, run_date, transport, **choices)
 
-
-def _with_saved_price(rows: DataFrame, run: nightly.SyncRun) -> DataFrame:
-    saved = run.state.read().selectExpr(
-        f"{KEY} AS identifier", "true AS in_state", "standard_unit_price AS state_price"
-    )
-    return rows.join(saved, "identifier", "left").fillna(False, ["in_state"])
+    @staticmethod
+    def with_saved_price(rows: DataFrame, run: nightly.SyncRun) -> DataFrame:
+        """Add whether the state that a run left holds each `identifier`, and at which price."""
+        saved = run.state.read(run.committed_version).selectExpr(
+            f"{KEY} AS identifier", "true AS in_state", "standard_unit_price AS state_price"
+        )
+        return rows.join(saved, "identifier", "left").fillna(False, ["in_state"])
 
 
 def run_sync(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run the nightly job; return each change's outcome and what the new state holds for it."""
-    run = _Rehearsal(spark, tables_dir).run(run_date, stand_in_pim)
-    return _with_saved_price(run.outcomes(), run)
+    run = Rehearsal(spark, tables_dir).run(run_date, stand_in_pim)
+    return Rehearsal.with_saved_price(run.outcomes(), run)
 
 
 def run_sync_by_content(
@@ -54,7 +68,7 @@ def run_sync_by_content(
 ) -> DataFrame:
     """Run the job under the `ByContent` policy; return each product sent and its answers."""
     options = nightly.SyncOptions(policy=ByContent())
-    run = _Rehearsal(spark, tables_dir).run(run_date, stand_in_pim, options=options)
+    run = Rehearsal(spark, tables_dir).run(run_date, stand_in_pim, options=options)
     sent = run.documents().selectExpr("identifier", "enabled", f"{attribute_count()} AS attributes")
     answered = run.outcomes().join(sent, "identifier")
     return answered.selectExpr(
@@ -73,7 +87,7 @@ def run_sync_first_load(
     spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Run the job without any state, so that it sends the whole catalog; count per brand."""
-    run = _Rehearsal(spark, tables_dir, with_state=False).run(run_date, stand_in_pim)
+    run = Rehearsal(spark, tables_dir, with_state=False).run(run_date, stand_in_pim)
     brands = run.changes().selectExpr(f"{KEY} AS identifier", "product_line")
     sent = aggregate(
         run.outcomes().join(brands, "identifier"),
@@ -92,7 +106,7 @@ def run_sync_retry(spark: SparkSession, tables_dir: str, run_date: date = RUN_DA
 
     The second night sends just what failed in the first, and the third has nothing to do.
     """
-    rehearsal = _Rehearsal(spark, tables_dir)
+    rehearsal = Rehearsal(spark, tables_dir)
     nights = []
     for night, transport in enumerate((stand_in_pim, accepting_pim, accepting_pim)):
         run = rehearsal.run(run_date + timedelta(night), transport)
@@ -112,18 +126,18 @@ def run_sync_restart(spark: SparkSession, tables_dir: str, run_date: date = RUN_
 
     Returns each stored response with the `attempt` that sent it.
     """
-    rehearsal = _Rehearsal(spark, tables_dir)
+    rehearsal = Rehearsal(spark, tables_dir)
     for last_step in (nightly.Step.SEND_VALUES, nightly.Step.WRITE_STATE):
         rehearsal.run(run_date, stand_in_pim, stop_after=last_step)
     run = rehearsal.run(run_date, stand_in_pim)
     answers = run.responses().select("identifier", "phase", "status_code", "attempt")
-    return _with_saved_price(answers, run)
+    return Rehearsal.with_saved_price(answers, run)
 
 
 def run_sync_outage(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run the job while every values request fails; show that all changes stay pending."""
     transport = with_outage(stand_in_pim, during=VALUES, error="connection lost")
-    run = _Rehearsal(spark, tables_dir).run(run_date, transport)
+    run = Rehearsal(spark, tables_dir).run(run_date, transport)
     errors = run.responses().where(f"phase = '{VALUES}'").select("identifier", "message")
     report = run.outputs.error_report(run.run_id).selectExpr("identifier", "true AS listed")
     products = (
@@ -139,4 +153,57 @@ def run_sync_outage(spark: SparkSession, tables_dir: str, run_date: date = RUN_D
             "listed IS NOT NULL AS reported",
         )
     )
-    return _with_saved_price(products, run)
+    return Rehearsal.with_saved_price(products, run)
+
+
+def run_sync_narrowed(
+    spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE, product_type: str = "D"
+) -> DataFrame:
+    """Sync the sellable items twice: first active ones of one type, then all that is pending."""
+    rehearsal = Rehearsal(spark, tables_dir)
+    sellable = Scope(sellable_only=True)
+    scopes = (replace(sellable, active_only=True, product_type=product_type), sellable)
+    runs = []
+    for run_no, scope in enumerate(scopes, 1):
+        options = nightly.SyncOptions(scope=scope)
+        run = rehearsal.run(run_date, stand_in_pim, options=options, run_id=run_no)
+        outcomes = Rehearsal.with_saved_price(run.outcomes(), run)
+        runs.append(outcomes.selectExpr(f"{run_no} AS run_no", "*"))
+    return reduce(DataFrame.unionByName, runs)
+
+
+def run_sync_per_item(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Run the job with one request per product; return each failure's logged error and alert."""
+    options = nightly.SyncOptions(per_item=True)
+    run = Rehearsal(spark, tables_dir).run(run_date, single_item_pim, options=options)
+    outcomes = run.outcomes().select("identifier", "change_type", "outcome")
+    logged = outcomes.join(run.outputs.item_errors(run.run_id), "identifier", "left")
+    title, folder = run.outputs.alerts(run.run_id).select("title", "folder").first() or (None, None)
+    return Rehearsal.with_saved_price(logged, run).selectExpr(
+        "*",
+        f"IF(outcome = 'failed', {literal(title)}, NULL) AS alert_title",
+        f"IF(outcome = 'failed', {literal(folder)}, NULL) AS alert_folder",
+    )
+
+
+def run_sync_guarded(
+    spark: SparkSession, tables_dir: str, guard: ClearingLimit = ClearingLimit()
+) -> DataFrame:
+    """Sync the archived nights in turn, stopping any whose extract has lost too many values.
+
+    The first night is the baseline, so a lone one is compared with itself and gives no rows. After
+    a stopped night, the next goes on from the last good state.
+    """
+    archive = read_table(spark, tables_dir, "snapshot_archive")
+    first, *later = archived_nights(archive) or [RUN_DATE]
+    folder = new_folder(spark, "sync")
+    folders = (f"{folder}/state", f"{folder}/output")
+    nightly.seed_state(preferred_rows(snapshot_of(archive, first)), folders[0])
+    options = nightly.SyncOptions(guard=guard)
+    nights = []
+    for night in later or [first]:
+        run = nightly.run_sync(snapshot_of(archive, night), *folders, night, stand_in_pim, options)
+        stopped_by = f"{literal(','.join(run.stopped_by) or None)} AS stopped_by"
+        outcomes = Rehearsal.with_saved_price(run.outcomes(), run)
+        nights.append(outcomes.selectExpr(f"DATE '{night}' AS run_date", "*", stopped_by))
+    return reduce(DataFrame.unionByName, nights)

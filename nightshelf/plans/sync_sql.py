@@ -1,6 +1,14 @@
 """The results of `sync` in DuckDB SQL."""
 
-from nightshelf.plans.shared_sql import WITH_PRODUCTS, documents_of
+from nightshelf.plans.extracts_sql import IS_SELLABLE
+from nightshelf.plans.publishing_sql import UPSERT_PER_ITEM_SQL
+from nightshelf.plans.shared_sql import (
+    CONTENT_COLUMNS,
+    WITH_NIGHTS,
+    WITH_PRODUCTS,
+    documents_of,
+    with_products,
+)
 
 _WITH_OUTCOMES = f"""{WITH_PRODUCTS},
 outcomes AS (
@@ -54,3 +62,69 @@ SELECT identifier, change_type, NULL::INTEGER AS values_status, 'connection lost
        associations_status, associations_status = 422 AS reported,
        change_type = 'update' AS in_state, p.standard_unit_price AS state_price
 FROM sent LEFT JOIN previous_rows p USING (item_code)"""
+
+RUN_SYNC_NARROWED_SQL = f"""{with_products(IS_SELLABLE)},
+first_run AS (SELECT *, enabled AND product_type IS NOT DISTINCT FROM 'D' AS goes FROM sent),
+both_runs AS (
+    SELECT 1 AS run_no, * FROM first_run
+    UNION ALL SELECT 2, * REPLACE (true AS goes) FROM first_run WHERE NOT (goes AND is_accepted))
+SELECT run_no, identifier, change_type, CASE WHEN goes THEN r.values_status END AS values_status,
+       CASE WHEN goes THEN r.associations_status END AS associations_status,
+       CASE WHEN NOT goes THEN 'held' WHEN is_accepted THEN 'accepted' ELSE 'failed' END AS outcome,
+       outcome = 'accepted' OR change_type = 'update' AS in_state,
+       if(outcome = 'accepted', r.standard_unit_price, p.standard_unit_price) AS state_price
+FROM both_runs r LEFT JOIN previous_rows p USING (item_code)
+UNION ALL
+SELECT 1, item_code, change_type, NULL, NULL, 'not_sent', false, NULL
+FROM changes WHERE change_type = 'delete'"""
+
+RUN_SYNC_PER_ITEM_SQL = f"""{WITH_PRODUCTS}
+SELECT item_code AS identifier, change_type,
+       CASE delivered WHEN true THEN 'accepted' WHEN false THEN 'failed' ELSE 'not_sent' END
+           AS outcome,
+       error, outcome = 'accepted' OR change_type = 'update' AS in_state,
+       CASE delivered WHEN true THEN c.standard_unit_price WHEN false THEN p.standard_unit_price END
+           AS state_price,
+       CASE WHEN NOT delivered
+            THEN 'PIM Sync Product Data Failure (' || fail_count || ') - 25/03/07'
+       END AS alert_title,
+       CASE WHEN NOT delivered THEN 'Data Requests' END AS alert_folder
+FROM changes c LEFT JOIN previous_rows p USING (item_code)
+LEFT JOIN ({UPSERT_PER_ITEM_SQL}) t ON t.identifier = c.item_code"""
+
+RUN_SYNC_GUARDED_SQL = f"""{WITH_NIGHTS},
+extracts AS (
+    SELECT night_no, item_code, {{'cells': cells, 'price': standard_unit_price}} AS product,
+           values_status, associations_status, is_accepted
+    FROM ({documents_of("night_rows")})),
+runs(night_no, item_code, saved, change_type, stopped_by) AS (
+    SELECT night_no, item_code, product, NULL::VARCHAR, NULL::VARCHAR
+    FROM extracts WHERE night_no = 1
+    UNION ALL (
+        WITH paired AS (
+            FROM (SELECT item_code, saved FROM runs) FULL JOIN (
+                SELECT item_code, product, is_accepted FROM extracts
+                WHERE night_no = (SELECT max(night_no) + 1 FROM runs)) USING (item_code)),
+        compared AS (
+            SELECT unnest({CONTENT_COLUMNS}) AS name, unnest(saved.cells) AS before,
+                   unnest(product.cells) AS after
+            FROM paired WHERE product IS NOT NULL),
+        broken AS (
+            SELECT name FROM compared WHERE before IS NOT NULL GROUP BY name
+            HAVING count(*) - count(after) >= 10 AND 5 * (count(*) - count(after)) > count(*))
+        SELECT night_no, item_code,
+               if(faulty IS NULL AND is_accepted IS NOT false, product, saved),
+               CASE WHEN product IS NOT DISTINCT FROM saved THEN NULL
+                    WHEN saved IS NULL THEN 'insert'
+                    WHEN product IS NULL THEN 'delete' ELSE 'update' END,
+               faulty
+        FROM paired, (SELECT string_agg(name, ',' ORDER BY name) AS faulty FROM broken), nights
+        WHERE night_no = (SELECT max(night_no) + 1 FROM runs)))
+SELECT snapshot_date AS run_date, item_code AS identifier, change_type,
+       CASE WHEN stopped_by IS NULL THEN e.values_status END AS values_status,
+       CASE WHEN stopped_by IS NULL THEN e.associations_status END AS associations_status,
+       CASE WHEN stopped_by IS NOT NULL THEN 'stopped' WHEN change_type = 'delete' THEN 'not_sent'
+            WHEN is_accepted THEN 'accepted' ELSE 'failed' END AS outcome,
+       saved IS NOT NULL AS in_state, saved.price AS state_price, stopped_by
+FROM runs JOIN nights USING (night_no) LEFT JOIN extracts e USING (night_no, item_code)
+WHERE change_type IS NOT NULL"""

@@ -1,7 +1,10 @@
 """The output folder, in which runs leave everything that a person or a later job may look at.
 
+    change_summary/run=<id>/                   Parquet, a guarded run's changes per column
     documents/run=<id>/                        nested Parquet, as it was about to be sent
-    responses/run=<id>/during=<phase>/         Parquet, one row per payload
+    document_lines/run=<id>/                   JSON lines, the same for a per-item run
+    payloads/run=<id>/during=<phase>/          Parquet, the JSON of a phase that is sent in waves
+    responses/run=<id>/during=<phase>/         Parquet, one row per payload; a folder per wave
     transport_errors/run=<id>/during=<phase>/  CSV, one row per failed request
     error_report/run=<id>/                     CSV, one row per rejected product
     item_errors/run=<id>/                      CSV, one row per failure of a per-item upsert
@@ -17,18 +20,21 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from nightshelf.functions.sql import lookup
+from nightshelf.functions.status import accepted
 from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap
-from nightshelf.model.phases import PHASES
+from nightshelf.model.phases import PHASES, WHOLE_DOCUMENT
 from nightshelf.model.schemas import INT, LONG, PIM_RESPONSE, TEXT, TIME, schema_of
 from nightshelf.operators.alerts import (
     DEFAULT_ROUTES,
+    PER_ITEM,
+    STOPPED,
     TRANSPORT_KINDS,
     VALIDATION,
     Route,
     failure_counts,
     route_alerts,
 )
-from nightshelf.operators.documents import build_documents
+from nightshelf.operators.documents import build_documents, payload_json
 from nightshelf.operators.responses import error_report, transport_errors
 from nightshelf.session import side_by_side
 from nightshelf.sources.delimited import csv_reader, csv_writer
@@ -55,6 +61,7 @@ ERROR_REPORT = schema_of(
     status_code_associations_sync_error=INT,
     message_associations_sync_error=TEXT,
 )
+ITEM_ERROR = schema_of(identifier=TEXT, error=TEXT)
 ALERT = schema_of(
     run_id=LONG,
     kind=TEXT,
@@ -75,10 +82,24 @@ class Outputs:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, table: str, run_id: int | str | None = None, phase: str | None = None) -> str:
-        """The folder of a table, of a run's part of it, or of one phase of that run."""
-        run_part = "" if run_id is None else f"/run={run_id}"
-        return f"{self.root}/{table}{run_part}" + (f"/during={phase}" if phase else "")
+    def path(
+        self,
+        table: str,
+        run_id: int | str | None = None,
+        phase: str | None = None,
+        wave: int | None = None,
+    ) -> str:
+        """The folder of a table, of a run's part of it, or of one phase or wave of that run."""
+        parts = {"run": run_id, "during": phase, "wave": wave}
+        given = (f"{name}={value}" for name, value in parts.items() if value is not None)
+        return "/".join([self.root, table, *given])
+
+    def write_change_summary(self, summary: DataFrame, run_id: int) -> DataFrame:
+        """Record what a run would change per column, and return the record."""
+        path = self.path("change_summary", run_id)
+        with files.replacing(self.spark, path) as draft:
+            summary.write.parquet(draft)
+        return self.spark.read.schema(summary.schema).parquet(path)
 
     def write_documents(
         self, rows: DataFrame, run_id: int, attribute_map: AttributeMap = DEFAULT_MAP
@@ -95,9 +116,26 @@ class Outputs:
         """The recorded documents of a run."""
         return self.spark.read.parquet(self.path("documents", run_id))
 
-    def write_responses(self, responses: DataFrame, run_id: int, phase: str) -> None:
-        """Store the responses of one phase."""
-        with files.replacing(self.spark, self.path("responses", run_id, phase)) as draft:
+    def write_document_lines(self, run_id: int) -> None:
+        """Record a run's documents also as they go out when sent whole, one to a line."""
+        with files.replacing(self.spark, self.path("document_lines", run_id)) as draft:
+            self.documents(run_id).selectExpr(payload_json()).write.text(draft)
+
+    def payload_files(
+        self, payloads: DataFrame, run_id: int, phase: str, per_file: int
+    ) -> list[str]:
+        """The files of a phase's payloads, in a fixed order. Only the first call writes them."""
+        folder = self.path("payloads", run_id, phase)
+        if not files.exists(self.spark, folder):
+            with files.replacing(self.spark, folder) as draft:
+                payloads.write.option("maxRecordsPerFile", per_file).parquet(draft)
+        return [f"{folder}/{name}" for name in files.list_names(self.spark, folder)]
+
+    def write_responses(
+        self, responses: DataFrame, run_id: int, phase: str, wave: int | None = None
+    ) -> None:
+        """Store the responses of one phase, or of one wave of it."""
+        with files.replacing(self.spark, self.path("responses", run_id, phase, wave)) as draft:
             responses.write.parquet(draft)
 
     def responses(self, run_id: int | None = None) -> DataFrame:
@@ -105,6 +143,18 @@ class Outputs:
         reader = self.spark.read.format("parquet").schema(STORED_RESPONSE)
         return self._load(reader, self.path("responses", run_id))
 
+    def log_item_errors(self, run_id: int) -> DataFrame:
+        """Log each document that a run sent whole and in vain, and return the log."""
+        failed = self.responses(run_id).where(f"phase = '{WHOLE_DOCUMENT}' AND NOT {accepted()}")
+        log = failed.selectExpr("identifier", "coalesce(message, 'status ' || status_code) error")
+        with files.replacing(self.spark, self.path("item_errors", run_id)) as draft:
+            csv_writer(log).save(draft)
+        return self.item_errors(run_id)
+
+    def item_errors(self, run_id: int) -> DataFrame:
+        """The logged failures of a run that sent one request per product."""
+        return self._load(csv_reader(self.spark, ITEM_ERROR), self.path("item_errors", run_id))
+
     def write_transport_errors(self, log: DataFrame) -> None:
         """Write one log for each run and phase that occurs in `log`."""
         keyed = log.selectExpr("*", "run_id AS run", "phase AS during")
@@ -141,7 +191,8 @@ class Outputs:
 
     def write_alerts(self, failures: DataFrame, routes: Mapping[str, Route]) -> None:
         """Raise an alert for each dated failure count whose run has none of that kind yet."""
-        attachments = {VALIDATION: self.path("error_report", "<run>")} | {
+        tables = {VALIDATION: "error_report", PER_ITEM: "item_errors", STOPPED: "change_summary"}
+        attachments = {kind: self.path(table, "<run>") for kind, table in tables.items()} | {
             kind: self.path("transport_errors", "<run>", phase)
             for phase, kind in TRANSPORT_KINDS.items()
         }

@@ -6,6 +6,7 @@ is read from storage, so looking at a result never sends anything again.
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -16,23 +17,27 @@ from nightshelf.model.phases import PHASES, WHOLE_DOCUMENT
 from nightshelf.operators.columns import aggregate, pick
 from nightshelf.operators.documents import payload_json
 from nightshelf.sinks.outputs import STORED_RESPONSE, Outputs
-from nightshelf.sources.delimited import csv_reader, csv_writer
 from nightshelf.storage import files
-from nightshelf.transports.delivery import DELIVERY_SCHEMA, Transport, deliver
+from nightshelf.transports.delivery import DELIVERY_SCHEMA, RequestErrors, Transport, deliver
 
 
 @dataclass(frozen=True)
 class RequestLimits:
     """How many payloads a request may hold, and how many requests may be open at once.
 
-    Without `max_concurrent`, every running task has one open request.
+    Without `max_concurrent`, every running task has one open request. With it, a phase goes out in
+    waves of that many tasks, each with up to about `payloads_per_task`. `request_errors` are the
+    exceptions besides `OSError` with which the transport reports a failed request.
     """
 
     batch_size: int = 100
     max_concurrent: int | None = None
+    payloads_per_task: int = 10_000
+    request_errors: RequestErrors = ()
 
     def __post_init__(self) -> None:
-        if self.batch_size < 1 or (self.max_concurrent is not None and self.max_concurrent < 1):
+        limits = (self.batch_size, self.max_concurrent, self.payloads_per_task)
+        if any(limit is not None and limit < 1 for limit in limits):
             raise ValueError("request limits must be at least 1")
 
 
@@ -49,22 +54,39 @@ def publish_phase(
 
     A failed request leaves responses without a status, and the task carries on. If Spark runs a
     task twice, its requests are repeated but only one set of responses is kept.
+
+    Under `max_concurrent` the payloads are first stored, by all cores. A wave's responses appear
+    all at once and mark it as done, so calling this again for the run sends only the other waves.
     """
-    payloads = documents.selectExpr("identifier", f"{payload_json(phase)} AS payload")
-    if limits.max_concurrent:
-        payloads = payloads.coalesce(limits.max_concurrent)
-    answers = payloads.mapInArrow(
-        partial(deliver, transport=transport, phase=phase, batch_size=limits.batch_size),
-        from_arrow_schema(DELIVERY_SCHEMA, prefer_timestamp_ntz=True),
-    )
-    responses = answers.selectExpr(
-        "*",
-        f"xxhash64({run_id}L, {literal(phase)}, identifier) AS response_id",
-        f"{run_id}L AS run_id",
-        f"{literal(phase)} AS phase",
-        f"{attempt} AS attempt",
+    send = partial(
+        deliver,
+        transport=transport,
+        phase=phase,
+        batch_size=limits.batch_size,
+        errors=limits.request_errors,
     )
-    outputs.write_responses(pick(responses, STORED_RESPONSE.names), run_id, phase)
+
+    def responses_to(payloads: DataFrame, first_task: int = 0) -> DataFrame:
+        schema = from_arrow_schema(DELIVERY_SCHEMA, prefer_timestamp_ntz=True)
+        responses = payloads.mapInArrow(partial(send, first_task=first_task), schema).selectExpr(
+            "*",
+            f"xxhash64({run_id}L, {literal(phase)}, identifier) AS response_id",
+            f"{run_id}L AS run_id",
+            f"{literal(phase)} AS phase",
+            f"{attempt} AS attempt",
+        )
+        return pick(responses, STORED_RESPONSE.names)
+
+    payloads = documents.selectExpr("identifier", f"{payload_json(phase)} AS payload")
+    if not (tasks := limits.max_concurrent):
+        outputs.write_responses(responses_to(payloads), run_id, phase)
+        return
+    stored = outputs.payload_files(payloads, run_id, phase, limits.payloads_per_task)
+    for wave, paths in enumerate(batched(stored, tasks)):
+        if not files.exists(outputs.spark, outputs.path("responses", run_id, phase, wave)):
+            part = outputs.spark.read.schema(payloads.schema).parquet(*paths)
+            responses = responses_to(part.repartition(tasks), first_task=wave * tasks)
+            outputs.write_responses(responses, run_id, phase, wave)
 
 
 def publish(
@@ -84,10 +106,17 @@ def publish(
 
 
 def product_outcomes(responses: DataFrame) -> DataFrame:
-    """For one run's responses: each product's two statuses, and 'accepted' or 'failed'."""
-    statuses = {f"{p}_status": f"max(status_code) FILTER (WHERE phase = '{p}')" for p in PHASES}
-    outcome = f"IF({' AND '.join(map(accepted, statuses))}, 'accepted', 'failed') AS outcome"
-    return aggregate(responses, ["identifier"], **statuses).selectExpr("*", outcome)
+    """For one run's responses: each product's two statuses, and 'accepted' or 'failed'.
+
+    A document that was sent whole has one answer and neither of the statuses.
+    """
+    phases = (*PHASES, WHOLE_DOCUMENT)
+    statuses = {f"{p}_status": f"max(status_code) FILTER (WHERE phase = '{p}')" for p in phases}
+    *by_phase, whole = statuses
+    taken = f"{' AND '.join(map(accepted, by_phase))} OR {accepted(whole)}"
+    outcome = f"IF({taken}, 'accepted', 'failed') AS outcome"
+    answers = aggregate(responses, ["identifier"], **statuses)
+    return answers.selectExpr("identifier", *by_phase, outcome)
 
 
 def upsert_per_item(
@@ -105,15 +134,10 @@ def upsert_per_item(
     limits = RequestLimits(batch_size=1, max_concurrent=max_concurrent)
     publish_phase(documents, WHOLE_DOCUMENT, transport, outputs, run_id, limits)
     results = outputs.responses(run_id).where(f"phase = '{WHOLE_DOCUMENT}'")
-    failures = results.where(f"NOT {accepted()}").selectExpr(
-        "identifier", "coalesce(message, 'status ' || status_code) AS error"
-    )
-    log_path = outputs.path("item_errors", run_id)
-    with files.replacing(outputs.spark, log_path) as draft:
-        csv_writer(failures).save(draft)
-    log = csv_reader(outputs.spark, failures.schema).load(log_path)
+    log = outputs.log_item_errors(run_id)
     delivered = results.where(accepted()).selectExpr("identifier", "true AS delivered")
     everything = delivered.unionByName(
         log.selectExpr("*", "false AS delivered"), allowMissingColumns=True
     )
-    return everything.selectExpr("*", f"{failures.count()}L AS fail_count")
+    fail_count = results.where(f"NOT {accepted()}").count()
+    return everything.selectExpr("*", f"{fail_count}L AS fail_count")

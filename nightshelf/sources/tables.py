@@ -1,14 +1,17 @@
 """The source tables of a sync, and reading them from a folder of Parquet tables."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass, fields
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, fields
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from nightshelf.functions.sql import quoted
 from nightshelf.model.schemas import TABLES
 from nightshelf.session import side_by_side
+from nightshelf.storage import files
 
 
 @dataclass(frozen=True)
@@ -29,16 +32,30 @@ class Sources:
         return self.erp_item.sparkSession
 
 
-SOURCE_TABLES = tuple(field.name for field in fields(Sources))
+SOURCE_TABLES = tuple(table.name for table in fields(Sources))
 
 
-def require_columns(table: str, found: Iterable[str], schema: StructType) -> None:
-    """Fail, naming them, if declared columns are not among those found."""
+def require_columns(table: str, found: Iterable[str], needed: Iterable[str]) -> None:
+    """Fail, naming them, if needed columns are not among those found."""
     present = {column.lower() for column in found}
-    if missing := [column for column in schema.names if column.lower() not in present]:
+    if missing := [column for column in needed if column.lower() not in present]:
         raise ValueError(f"table {table} lacks the columns {', '.join(missing)}")
 
 
+def under_declared_names(
+    rows: DataFrame, table: str, schema: StructType, stored_as: Mapping[str, str]
+) -> DataFrame:
+    """The columns of `schema`, from a table that has some of them under other names."""
+    stored = [stored_as.get(name, name) for name in schema.names]
+    require_columns(table, rows.columns, stored)
+    return rows.selectExpr(
+        *(
+            f"CAST({quoted(name)} AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
+            for name, column in zip(stored, schema)
+        )
+    )
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table."""
     return spark.read.schema(schema).parquet()
@@ -56,7 +73,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     every product. So the stored schema is checked first.
     """
     path = table_path(folder, name)
-    require_columns(name, spark.read.parquet(path).columns, TABLES[name])
+    require_columns(name, spark.read.parquet(path).columns, TABLES[name].names)
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
@@ -68,3 +85,37 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def read_sources(spark: SparkSession, folder: str) -> Sources:
     """Read the seven source tables."""
     return Sources(*read_tables(spark, folder, *SOURCE_TABLES))
+
+
+class TableSource(Protocol):
+    """A place that holds some of the source tables."""
+
+    def read_tables(self, spark: SparkSession, *names: str) -> list[DataFrame]:
+        """Read source tables under their declared schemas."""
+
+
+@dataclass(frozen=True)
+class TableFolder:
+    """A folder of Parquet tables, with its own names for tables and, per table, for columns."""
+
+    folder: str
+    table_names: Mapping[str, str] = field(default_factory=dict)
+    column_names: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+    def read_tables(self, spark: SparkSession, *names: str) -> list[DataFrame]:
+        """Read source tables under their declared schemas."""
+        return side_by_side(spark, *(partial(self._read, spark, name) for name in names))
+
+    def _read(self, spark: SparkSession, name: str) -> DataFrame:
+        table = self.table_names.get(name, name)
+        if not files.exists(spark, path := table_path(self.folder, table)):
+            raise ValueError(f"{self.folder} lacks the table {table}")
+        stored_as = self.column_names.get(name, {})
+        return under_declared_names(spark.read.parquet(path), table, TABLES[name], stored_as)
+
+
+def read_two_sources(spark: SparkSession, erp: TableSource, content: TableSource) -> Sources:
+    """Read the ERP tables from one source and the web content tables from another."""
+    erp_tables = [name for name in SOURCE_TABLES if name.startswith("erp_")]
+    web_tables = [name for name in SOURCE_TABLES if name.startswith("web_")]
+    return Sources(*erp.read_tables(spark, *erp_tables), *content.read_tables(spark, *web_tables))

@@ -1,4 +1,4 @@
-"""Ways to hand payloads to a PIM. This is the only Python code that runs on executors."""
+"""Ways to hand payloads to a PIM. This is the only Python code that a sync runs on executors."""
 
 import sys
 

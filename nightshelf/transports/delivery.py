@@ -22,9 +22,11 @@ class TransportError(OSError):
 
 
 # Makes one request: takes the phase and JSON payloads, and returns an answer for each, in order.
-# It raises an OSError if the request fails; any other exception is a bug and fails the job.
+# It raises an OSError, or an exception named in `RequestLimits.request_errors`, if the request
+# fails; any other exception is a bug and fails the job.
 # Spark may run a task twice, so sending a payload again must be harmless.
 Transport = Callable[[str, Sequence[str]], Sequence[Answer]]
+RequestErrors = tuple[type[Exception], ...]
 
 DELIVERY_SCHEMA = pa.schema(
     {
@@ -38,27 +40,37 @@ DELIVERY_SCHEMA = pa.schema(
 )
 
 
-def make_request(transport: Transport, phase: str, payloads: Sequence[str]) -> Sequence[Answer]:
+def make_request(
+    transport: Transport, phase: str, payloads: Sequence[str], errors: RequestErrors = ()
+) -> Sequence[Answer]:
     """The answers to one request. If it fails, each payload gets no status and the error's text."""
     try:
         answers = transport(phase, payloads)
         if len(answers) != len(payloads):
             raise TransportError(f"{len(answers)} answers to {len(payloads)} payloads")
         return answers
-    except OSError as error:
+    except (OSError, *errors) as error:
         return [Answer(None, str(error) or type(error).__name__)] * len(payloads)
 
 
 def deliver(
-    batches: Iterator[pa.RecordBatch], transport: Transport, phase: str, batch_size: int
+    batches: Iterator[pa.RecordBatch],
+    transport: Transport,
+    phase: str,
+    batch_size: int,
+    errors: RequestErrors = (),
+    first_task: int = 0,
 ) -> Iterator[pa.RecordBatch]:
-    """Send a task's `payload` column, one request at a time, and yield a row per payload."""
-    request_ids = count(TaskContext.get().partitionId() << 32)
+    """Send a task's `payload` column, one request at a time, and yield a row per payload.
+
+    Request ids hold the task's number, which counts from `first_task`.
+    """
+    request_ids = count((first_task + TaskContext.get().partitionId()) << 32)
     for batch in batches:
         rows = []
         for start in range(0, batch.num_rows, batch_size):
             payloads = batch["payload"].slice(start, batch_size).to_pylist()
-            answers = make_request(transport, phase, payloads)
+            answers = make_request(transport, phase, payloads, errors)
             request = (next(request_ids), datetime.now(UTC).replace(tzinfo=None))
             rows.extend((*request, *answer) for answer in answers)
         if rows:

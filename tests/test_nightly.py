@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 from nightshelf.jobs.nightly import Step, SyncOptions, run_sync, seed_state, snapshot_state
 from nightshelf.jobs.policies import ByContent
 from nightshelf.jobs.resend import resend_failures
-from nightshelf.transports.stand_in import accepting_pim, stand_in_pim, with_outage
+from nightshelf.jobs.scope import Scope
+from nightshelf.operators.changes import ClearingLimit
+from nightshelf.transports.stand_in import accepting_pim, single_item_pim, stand_in_pim, with_outage
 from tests.recording import Recorder
 from tests.support import bag, by_key, simple_sources
 
@@ -110,7 +112,7 @@ def test_a_run_stopped_after_every_step_ends_like_one_that_never_stopped(shop):
         run = shop.sync(sources=shop.yesterday, stop_after=step)
     shop.sync()
     assert_finished_normally(shop, run)
-    assert set(bag(run.responses(), "phase", "attempt")) == {("values", 3), ("associations", 4)}
+    assert set(bag(run.responses(), "phase", "attempt")) == {("values", 4), ("associations", 5)}
 
 
 def test_steps_that_ended_just_before_a_crash_can_be_done_again(shop):
@@ -166,3 +168,47 @@ def test_the_stored_responses_of_runs_are_a_log_from_which_to_resend(shop):
 def test_seeding_never_replaces_a_state(shop):
     with pytest.raises(FileExistsError):
         seed_state(shop.today, shop.state_dir)
+
+
+def test_held_changes_go_nowhere_and_stay_pending(shop):
+    sources = shop.sources("typed", TODAY | {"added": NEW | {"product_type": "D"}})
+    narrowed = shop.sync(sources=sources, options=SyncOptions(scope=Scope(product_type="D")))
+    assert bag(narrowed.outcomes(), "outcome") == {("accepted",): 1, ("held",): 3, ("not_sent",): 1}
+    assert shop.pim.sent("values") == list(by_key(narrowed.documents(), "identifier", "enabled"))
+    assert narrowed.outputs.alerts().isEmpty()
+    shop.sync(NEXT_DAY, sources=sources)
+    assert (shop.pim.sent("values"), shop.saved_prices()) == (CHANGED, STATE_AFTER)
+    with pytest.raises(ValueError, match="by key"):
+        SyncOptions(policy=ByContent(), scope=Scope(active_only=True))
+
+
+def test_the_warehouse_decides_what_the_snapshot_holds(shop):
+    run = shop.sync(options=SyncOptions(scope=Scope("001")), stop_after=Step.COMPARE)
+    assert bag(run.changes(), "change_type") == {("delete",): 4}
+
+
+def test_a_per_item_run_records_lines_logs_failures_and_raises_one_alert(shop, tmp_path):
+    pim = Recorder(tmp_path / "single requests", single_item_pim)
+    run = shop.sync(transport=pim.transport, options=SyncOptions(per_item=True))
+    assert [len(request["payloads"]) for request in pim.requests()] == [1] * 4
+    assert shop.spark.read.text(run.outputs.path("document_lines", run.run_id)).count() == 4
+    assert bag(run.outputs.item_errors(run.run_id)) == {("edited badly", "bad UPC"): 1}
+    assert by_key(run.outputs.alerts(), "title", "report_path") == {
+        "PIM Sync Product Data Failure (1) - 25/03/07": run.outputs.path("item_errors", run.run_id)
+    }
+    assert shop.saved_prices() == STATE_AFTER | {"added badly": 2}
+
+
+def test_a_broken_extract_stops_its_night_also_when_resumed_and_the_next_goes_on(shop):
+    options = SyncOptions(guard=ClearingLimit(share=0.5, products=2))
+    broken = shop.sources("broken", TODAY | {"same": {}, "edited": {}})
+    for _ in range(2):
+        run = shop.sync(sources=broken, options=options)
+    assert (run.stopped_by, run.state.versions()) == (["standard_unit_price"], [1])
+    assert (set(bag(run.outcomes(), "outcome")), shop.pim.requests()) == ({("stopped",)}, [])
+    (alert,) = run.outputs.alerts().collect()
+    assert alert.description.endswith(": standard_unit_price")
+    assert shop.spark.read.parquet(alert.report_path).where("stop").first().cleared == 2
+
+    assert shop.sync(NEXT_DAY, options=options).stopped_by == []
+    assert shop.saved_prices() == STATE_AFTER

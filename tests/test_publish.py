@@ -1,4 +1,5 @@
 import time
+from http.client import HTTPException, IncompleteRead
 
 import pytest
 
@@ -82,6 +83,38 @@ def test_a_task_that_dies_midway_leaves_each_response_once(documents, outputs, t
     assert list(bag(responses, "identifier", "phase").values()) == [1] * 40
 
 
+def test_a_phase_that_stops_midway_resends_only_its_unfinished_wave(documents, outputs, tmp_path):
+    limits = RequestLimits(batch_size=1, max_concurrent=2, payloads_per_task=3)
+    first_try = tmp_path / "first try"
+
+    def breaks_down(phase, payloads):
+        if len(list(first_try.iterdir())) >= 13:
+            raise RuntimeError("the cluster is gone")
+        return accepting_pim(phase, payloads)
+
+    with pytest.raises(Exception, match="the cluster is gone"):
+        publish(documents, Recorder(first_try, breaks_down).transport, outputs, 1, limits)
+    finished = set(by_key(outputs.responses(1), "identifier", "phase"))
+    assert 13 - 2 * 3 < len(finished) <= 14
+
+    pim = Recorder(tmp_path / "second try")
+    responses = publish(documents, pim.transport, outputs, 1, limits)
+    assert pim.sent("values") == sorted(set(CODES) - finished)
+    assert list(bag(responses, "identifier", "phase").values()) == [1] * 40
+    assert len(bag(responses, "phase", "request_id")) == 40
+
+
+def test_a_failure_of_a_named_type_is_stored_as_unanswered(documents, outputs):
+    def cut_off(phase, payloads):
+        raise IncompleteRead(b"")
+
+    limits = RequestLimits(request_errors=(HTTPException,))
+    responses = publish(documents, cut_off, outputs, 1, limits)
+    assert bag(responses, "status_code", "message") == {(None, "IncompleteRead(0 bytes read)"): 40}
+    with pytest.raises(IncompleteRead):
+        make_request(cut_off, "values", ["{}"])
+
+
 def test_too_few_answers_fail_the_request():
     answers = make_request(lambda phase, payloads: [], "values", ["{}"])
     assert [(a.status_code, a.message) for a in answers] == [(None, "0 answers to 1 payloads")]

@@ -1,3 +1,4 @@
+import json
 import random
 import uuid
 from collections import Counter
@@ -10,8 +11,9 @@ from nightshelf.model import schemas
 from nightshelf.model.schemas import AMOUNT, DATE, TEXT, schema_of
 from nightshelf.operators.snapshot import build_snapshot
 from nightshelf.sources import delimited, json_lines
-from nightshelf.sources.jdbc import SPLIT_COLUMNS, Database, read_database_sources
-from nightshelf.sources.tables import SOURCE_TABLES, read_sources, read_table
+from nightshelf.sources.jdbc import SPLIT_COLUMNS, Database
+from nightshelf.sources.settings import read_configured_sources
+from nightshelf.sources.tables import SOURCE_TABLES, read_sources, read_table, read_two_sources
 from tests.support import bag, by_key, frame
 
 
@@ -106,7 +108,7 @@ def test_null_quoted_and_repeated_keys_are_read_once(spark, database_url):
 
 def test_databases_give_the_same_snapshot_as_files(spark, database_url, awkward_dir):
     database = Database(database_url, connections=2)
-    from_databases = build_snapshot(read_database_sources(spark, database, database))
+    from_databases = build_snapshot(read_two_sources(spark, database, database))
     assert bag(from_databases) == bag(build_snapshot(read_sources(spark, awkward_dir)))
 
 
@@ -123,3 +125,45 @@ def test_the_login_comes_from_the_environment_and_is_never_printed(monkeypatch):
     database = Database.from_environment("ERP")
     assert (database.url, database.properties) == ("jdbc:example:erp", {"password": "made-up"})
     assert "made-up" not in repr(database)
+
+
+def test_values_that_a_cast_would_alter_are_quarantined(spark, tmp_path):
+    bad_columns = {
+        "19.999,2020-01-01": "price",
+        "1e3,2020-01-01": "price",
+        "19.99,2020": "day",
+        "19.99,2020-01-01 junk": "day",
+        "19.99,2020-02-30": "day",
+        "-19.9900 ,2020-01-01 ": None,
+        ",": None,
+    }
+    lines = (f"{number},{values}\n" for number, values in enumerate(bad_columns))
+    (tmp_path / "export.csv").write_text("code,price,day\n" + "".join(lines))
+    parsed = delimited.parse_csv(spark, str(tmp_path), schema_of(code=TEXT, price=AMOUNT, day=DATE))
+    rows = sorted(parsed.collect())
+    assert [row.bad_column for row in rows] == list(bad_columns.values())
+    assert (rows[5].price, rows[5].day) == (Decimal("-19.99"), date(2020, 1, 1))
+
+
+def test_a_database_is_read_under_its_own_column_names(spark, database_url, awkward_dir):
+    stored_as = {"warehouse_code": "VENDOR_NO"}
+    database = Database(database_url, {}, 3, {"stock": "erp_item_vendor"}, {"stock": stored_as})
+    layout = schema_of(warehouse_code=TEXT, item_code=TEXT)
+    expected = bag(read_table(spark, awkward_dir, "erp_item_vendor"), "vendor_no", "item_code")
+    assert bag(database.read(spark, "stock", layout, ["warehouse_code"])) == expected
+
+
+@pytest.mark.parametrize(
+    ("names", "complaint"),
+    [
+        ({"tables": {"erp_item": "Article"}}, "lacks the table Article"),
+        ({"columns": {"erp_item": {"udf_upc": "Bar Code"}}}, "lacks the columns Bar Code"),
+        ({"columns": {"erp_item": {"upc": "udf_upc"}}}, "unknown names: erp_item.upc"),
+        ({"jdbc": "ERP"}, "either a folder or a jdbc"),
+    ],
+)
+def test_wrong_settings_are_refused_by_name(spark, awkward_dir, tmp_path, names, complaint):
+    settings = {"erp": {"folder": awkward_dir, **names}, "content": {"folder": awkward_dir}}
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    with pytest.raises(ValueError, match=complaint):
+        read_configured_sources(spark, str(tmp_path / "settings.json"))
