@@ -32,12 +32,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of a benchmark item, or all of a shorter one."""
+    """Drop the documents with ten words in a row of a benchmark item, or all of a shorter one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and count `n_chars` anew. A null text keeps its row as it is."""
+    """Replace personal data by its kind, and count `n_chars` anew. Null texts stay as they are."""
     masked = mask_personal_data(docs)
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
