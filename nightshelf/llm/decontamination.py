@@ -167,7 +167,8 @@ def drop_contaminated(
     table.drop()
     hit = materialize(stretches.select("key", "checksum").distinct(), "contaminated")
     entry = unused_name("hit")
-    marked = Lookup(hit, hit.columns).attach(rows, [F.col(quoted(key)), F.xxhash64(utf8(text))], entry)
+    identity = [F.col(quoted(key)), F.xxhash64(utf8(text))]
+    marked = Lookup(hit, hit.columns).attach(rows, identity, entry)
     return marked.where(F.col(entry).isNull()).drop(entry)
 
 
@@ -175,7 +176,9 @@ def _type_of(rows: DataFrame, column: str) -> str:
     return rows.schema[column].dataType.simpleString()
 
 
-def _index_segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
+def _index_segments(
+    batches: Iterator[pa.RecordBatch], segment_bytes: int
+) -> Iterator[pa.RecordBatch]:
     numbers = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
         for part in text_slices(batch["text"], segment_bytes):

@@ -44,7 +44,8 @@ class Lookup:
     def _sift(self, rows: DataFrame, keys: Sequence[Column], likely: bool) -> DataFrame:
         word, bit = _filter_place(keys)
         number, bits = unused_name("word"), unused_name("bits")
-        beside = rows.join(F.broadcast(self._filter.toDF(number, bits)), word == F.col(number), "left")
+        words = F.broadcast(self._filter.toDF(number, bits))
+        beside = rows.join(words, word == F.col(number), "left")
         is_set = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(bit) != 0
         return beside.where(is_set if likely else ~is_set).drop(number, bits)
 

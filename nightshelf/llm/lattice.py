@@ -28,7 +28,7 @@ class PieceTrie:
         self._children = np.zeros(len(prefixes) << 8, np.min_scalar_type(len(prefixes)))
         for prefix in prefixes[1:]:
             self._children[node_of[prefix[:-1]] << 8 | prefix[-1]] = node_of[prefix]
-        self._piece_at = np.array([matchable.get(prefix, NO_PIECE) for prefix in prefixes], np.int32)
+        self._piece_at = np.array([matchable.get(text, NO_PIECE) for text in prefixes], np.int32)
         self._byte_pieces = np.array(byte_pieces, np.int32)
         self.scores = np.array(scores, float)
         self.lengths = np.ones(len(scores), np.int64)
@@ -77,7 +77,7 @@ class Lattice:
         self._longest = trie.longest_endings(content, bounds)
         # A cell is a stretch whose ends no piece crosses. Scores start from zero in each.
         places = np.arange(len(self._longest))
-        starts = np.where(self._longest == NO_PIECE, places - 1, places - trie.lengths[self._longest])
+        starts = places - np.where(self._longest == NO_PIECE, 1, trie.lengths[self._longest])
         self._inside = np.append(np.minimum.accumulate(starts[:0:-1])[::-1] < places[:-1], False)
         self._cells = np.flatnonzero(~self._inside)
         self._best, self._margin = np.zeros((2, len(places)))
@@ -85,7 +85,7 @@ class Lattice:
         self._forward()
 
     def _forward(self) -> None:
-        """Viterbi, in all cells at once: each place's best score, last piece and lead over the next."""
+        """Viterbi, in all cells at once: each place's best score, last piece and lead."""
         trie, carried = self._trie, np.zeros(len(self._best))
         front = self._cells[:-1] + 1
         while len(front):
@@ -141,7 +141,8 @@ class Lattice:
             while piece != NO_PIECE:
                 start = place - trie.lengths.item(piece)
                 ahead = self._best.item(start) if self._inside[start] else 0.0
-                steps.append((self._best.item(place) - ahead - trie.scores.item(piece), start, piece))
+                detour = self._best.item(place) - ahead - trie.scores.item(piece)
+                steps.append((detour, start, piece))
                 piece = trie.shorter.item(piece)
             for detour, start, piece in reversed(steps):
                 heappush(frontier, (loss + detour, next(order), start, (piece, tail)))

@@ -2,7 +2,7 @@
 
 A regular expression proposes spans, a validator such as a checksum confirms them, and words nearby
 raise or lower the score. Each kind is searched on its own, leftmost first and without overlap, and
-a proposal that fails is dropped without another try inside it. Spans of different kinds may overlap.
+a proposal that fails is dropped without another try inside it. Different kinds may overlap.
 
 The patterns never backtrack over a group and never restart inside a run, so that very long texts
 take linear time and no stack.
@@ -74,7 +74,7 @@ def is_social_security_number(span: str) -> str:
 class Recognizer:
     """One kind of personal data.
 
-    `confirm` turns the SQL for a proposed span into a condition. A confirmed span starts at `score`;
+    `confirm` turns the SQL for a proposal into a condition. A confirmed span starts at `score`;
     below `MIN_SCORE`, it counts only with one of the `context` words nearby. Texts that lack the
     literal `cue` are not searched.
     """
@@ -177,7 +177,7 @@ def _spans(text: str, recognizers: Sequence[Recognizer], min_score: float) -> st
     found = ", ".join(_spans_of(kind, rank) for rank, kind in enumerate(recognizers))
     kept = f"sort_array(filter(concat({found}), span -> span.score >= {min_score!r}D))"
     kind = text_at("span.rank", (recognizer.kind for recognizer in recognizers))
-    named = f"named_struct('kind', {kind}, 'start', span.start, 'end', span.end, 'score', span.score)"
+    named = f"struct({kind} AS kind, span.start AS start, span.end AS end, span.score AS score)"
     unmarked = f"replace(coalesce({text}, ''), {_MARK}, {_STAND_IN})"
     return _bind(unmarked, "body", f"transform({kept}, span -> {named})")
 
@@ -211,7 +211,7 @@ def _score(recognizer: Recognizer) -> str:
 
 
 def _sums_before(sizes: str) -> str:
-    """For each entry, the sum of the earlier ones. Appending copies an array, so it goes by block."""
+    """For each entry, the sum of the earlier ones; by block, since appending copies an array."""
 
     def running(values: str, first: str) -> str:
         append = "(sums, size) -> concat(sums, array(element_at(sums, -1) + size))"
@@ -226,7 +226,7 @@ def _sums_before(sizes: str) -> str:
 
 
 def _masked(text: str, spans: str) -> str:
-    """With starts and ends sorted apart, a span opens a new stretch if the end before it has passed.
+    """With starts and ends sorted apart, a span opens a stretch if the end before it has passed.
 
     The text is cut as UTF-32, where finding a place takes no scan. Each cut gets a byte order mark,
     or one that belongs to the text would be taken for it.

@@ -61,7 +61,7 @@ class PieceModel:
 
     @classmethod
     def from_file(cls, path: str) -> "PieceModel":
-        """Read a lossless model: one with byte fallback, that splits at spaces and normalizes nothing."""
+        """Read a model that has byte fallback, splits at spaces and normalizes nothing."""
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         byte_pieces = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
@@ -115,7 +115,8 @@ class PieceModel:
         runners_up = self._runners_up(words.dictionary, used[np.concatenate(doubtful)], best_paths)
         alternatives = []
         for total, first, at in zip(totals.tolist(), first_words, doubtful):
-            spans = zip((places[at] - places[first]).tolist(), (places[at + 1] - places[at]).tolist())
+            starts, sizes = places[at] - places[first], places[at + 1] - places[at]
+            spans = zip(starts.tolist(), sizes.tolist())
             choices = dict(zip(spans, map(runners_up.get, used[at].tolist())))
             alternatives.append(_alternatives(total, choices, best_paths))
 

@@ -1,7 +1,7 @@
 """The text operators over a folder of Parquet tables, with the parameters used in production.
 
 The tables are `documents` (doc_id, text, ...), `pages` (page_id, url, html), `benchmark` (item_id,
-text) and `labels` (doc_id, toxic). Tokenizer files are in the folder `tokenizer_dir`, by default the
+text) and `labels` (doc_id, toxic). Tokenizer files are in the folder `tokenizer_dir`, or else the
 one that the environment variable TOKENIZER_DIR names.
 """
 
@@ -49,7 +49,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's group of near copies, by four-word shingles, and whether it is the one kept."""
+    """Each document's group of near copies, by four-word shingles, and whether it is kept."""
     documents = read_table(spark, tables_dir, "documents")
     return near_duplicate_groups(documents, similarity=Similarity(words=4, percent=80))
 
@@ -90,7 +90,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(
     spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's best SentencePiece ids, its next best segmentations and a round-trip check."""
+    """Each document's best SentencePiece ids, the next best, and a round-trip check."""
     return encoded_documents(read_table(spark, tables_dir, "documents"), tokenizer_dir)
 
 
@@ -154,7 +154,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity. A quarter is `held_out` from training, to measure accuracy on."""
     documents = read_table(spark, tables_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    model = train_toxicity_model(documents, read_table(spark, tables_dir, "labels").where(~held_out))
+    labels = read_table(spark, tables_dir, "labels")
+    model = train_toxicity_model(documents, labels.where(~held_out))
     return add_toxicity_scores(documents, model).select(
         "doc_id",
         held_out.alias("held_out"),

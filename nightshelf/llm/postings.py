@@ -105,7 +105,7 @@ class Segment:
             yield phrase[fits], start[fits], end[fits]
 
     def _end_in_order(self, phrases: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """The earliest end of each phrase whose first term is at `start`; far off if there is none."""
+        """The earliest end of each phrase whose first term is at `start`; far off if none is."""
         end = np.where(self._gap(phrases[:, 0], start) == 0, start, _POSITION_MASK)
         for terms in phrases.T:
             end = np.minimum(end + self._gap(terms, end) + 1, _POSITION_MASK)

@@ -49,7 +49,11 @@ def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def estimate_jaccard(
-    above: np.ndarray, below: np.ndarray, registers: int, left_size: np.ndarray, right_size: np.ndarray
+    above: np.ndarray,
+    below: np.ndarray,
+    registers: int,
+    left_size: np.ndarray,
+    right_size: np.ndarray,
 ) -> np.ndarray:
     """The similarities of greatest likelihood, for pairs of sets of known, positive sizes.
 

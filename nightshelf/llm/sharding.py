@@ -119,7 +119,7 @@ class ShardLayout:
         return placed.withColumn("position", position).drop(slot, start)
 
     def write(self, rows: DataFrame, slot_map: SlotMap, folder: str) -> None:
-        """Write a new Parquet table with a folder per shard, each by several tasks if it is large."""
+        """Write a new Parquet table with a folder per shard; several tasks share a large one."""
         order = ("shard", "virtual_slot", *map(quoted, self._keys))
         placed = self.assign(rows, slot_map).repartitionByRange(*order)
         placed.sortWithinPartitions(*order).write.partitionBy("shard").parquet(folder)

@@ -40,7 +40,7 @@ class Training:
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """`embeddings` is dimensions by buckets, `output` classes by dimensions, and `bias` per class."""
+    """`embeddings` is dimensions by buckets, `output` classes by dimensions, `bias` per class."""
 
     embeddings: np.ndarray
     output: np.ndarray

@@ -108,9 +108,11 @@ class _StateMaps:
             states, counts = transducer.run(self.entries[rows, columns], heads[rows])
             stale = rows[states != tail_entries[rows]]
             tail_entries[rows] = states
-            tail_exits[stale], tail_counts[stale] = transducer.run(tail_entries[stale], tails[stale])
+            rerun = transducer.run(tail_entries[stale], tails[stale])
+            tail_exits[stale], tail_counts[stale] = rerun
             exits, is_new = self._enter(rows + 1, tail_exits[rows])
-            self.exits[rows, columns], self.counts[rows, columns] = exits, counts + tail_counts[rows]
+            self.exits[rows, columns] = exits
+            self.counts[rows, columns] = counts + tail_counts[rows]
             waiting = is_new & (rows + 1 < len(chunks))
             rows, columns = rows[waiting] + 1, exits[waiting]
 

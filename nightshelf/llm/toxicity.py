@@ -47,7 +47,8 @@ def train_toxicity_model(
 
     by_chance = [F.xxhash64("key"), "key"]
     classes = (known.rows.where(F.col("label") == value) for value in _CLASSES)
-    drawn = reduce(DataFrame.union, (c.orderBy(by_chance).limit(examples_per_class) for c in classes))
+    firsts = (members.orderBy(by_chance).limit(examples_per_class) for members in classes)
+    drawn = reduce(DataFrame.union, firsts)
     drawn = aggregate(texts.join(F.broadcast(drawn), "key"), ["key", "label"], text="min(text)")
     sample = WorkingTable(drawn.withColumn("number", F.monotonically_increasing_id()), "sample")
     listed = sample.rows.orderBy(by_chance).select("number", "label", F.length("text")).collect()
@@ -76,7 +77,7 @@ def add_toxicity_scores(
     """Add the probability that each whole text is toxic, without a shuffle.
 
     The model's size is fixed by `Training`, whatever the data. A null or empty text scores as the
-    model's bias alone. Rows stay as they are, repeats included; a column named `output` is replaced.
+    model's bias. Rows stay as they are, repeats included; a column named `output` is replaced.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
 

@@ -37,7 +37,7 @@ State = tuple[int, bytes, bytes, bytes]
 class CountingTransducer:
     """Counts as the tokenizer does that has these merges, in order, and these special tokens."""
 
-    def __init__(self, merges: Sequence[tuple[bytes, bytes]], specials: Sequence[bytes] = ()) -> None:
+    def __init__(self, merges: Sequence[tuple[bytes, bytes]], specials: Sequence[bytes]) -> None:
         if any(one in other or other in one for one, other in combinations(specials, 2)):
             raise ValueError("a special token must not contain another")
         self._definition = (merges, specials)
@@ -87,7 +87,7 @@ class CountingTransducer:
         self._recent = np.full((1 << _TABLE_BITS, 2), -1, np.int64)
 
     def run(self, states: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read each row of bytes from its own state; return the last states and the tokens emitted."""
+        """Read each row of bytes from its own state; return the last states and the counts."""
         counts = np.zeros(len(states), np.int64)
         for symbols in np.ascontiguousarray(chunks.T):
             transitions = self._look_up(states << 8 | symbols)
@@ -115,7 +115,7 @@ class CountingTransducer:
         return transition
 
     def _read(self, state: State, byte: bytes) -> tuple[State, int]:
-        """Hold back what may begin a special token, and pass the rest on. One ends the text before."""
+        """Hold back what may begin a special token and pass the rest on. A whole one ends words."""
         kind, word, undecided, special = state
         if byte == END_OF_TEXT:
             return self._states[START], self._finish(kind, word, undecided + special)

@@ -114,7 +114,8 @@ def _entries(rules: DataFrame) -> DataFrame:
     host, path = host_and_path(F.concat(F.lit("://"), "rule"))
     decision = F.struct(F.length(F.concat(host, path)), F.length(host), "verdict", "rule")
     given = rules.dropna(subset=["rule", "verdict"]).where(host != "")
-    return given.select(host, path, decision.cast(_DECISION_TYPE)).toDF("domain", "prefix", "decision")
+    entries = given.select(host, path, decision.cast(_DECISION_TYPE))
+    return entries.toDF("domain", "prefix", "decision")
 
 
 def _by_trie(rows: DataFrame, entries: DataFrame, output: str) -> DataFrame:
@@ -129,7 +130,7 @@ def _by_trie(rows: DataFrame, entries: DataFrame, output: str) -> DataFrame:
 
 
 def _by_join(rows: DataFrame, entries: DataFrame, output: str) -> DataFrame:
-    """Look up each parent domain with each prefix of the path that is as long as one of its rules."""
+    """Look up each parent domain with each prefix of the path as long as one of its rules."""
     lengths = entries.select("domain", F.length("prefix").alias("length")).distinct()
     parents = "transform(split(host, '[.]'), (label, i) -> substring_index(host, '.', -i - 1))"
     decisions = (

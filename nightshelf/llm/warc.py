@@ -46,7 +46,9 @@ RECORD_SCHEMA = pa.schema(
 DAMAGED = "damaged"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
@@ -115,7 +117,8 @@ def _record(moment: datetime) -> Column:
 def _record_id(key: Column) -> Column:
     """A name-based UUID, so that a repeated task writes the same and a revisit can work it out."""
     name = F.md5(F.concat_ws(":", "digest", key.cast("string")))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _one_line(value: Column) -> Column:
@@ -143,7 +146,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
         stop = f"(offset DIV {split_bytes} + 1) * {split_bytes} AS stop"
         return starts.selectExpr("file", "offset", stop).repartitionByRange(total, "file", "offset")
 
-    splits = listing.selectExpr("file", f"explode(sequence(0, length - 1, {split_bytes})) AS offset")
+    splits = listing.selectExpr("file", f"explode(sequence(0, length - 1, {split_bytes})) offset")
     found = to_split_end(splits).mapInArrow(_list_candidates, "file string, offset long, exit long")
     candidates = WorkingTable(found, "record-candidates")
     entries = _chain_entries(listing.selectExpr("file", "0L AS offset"), candidates.rows, most)
@@ -286,7 +289,8 @@ def _list_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             last = last[last]
         exits = successors[last]
         exits = pa.array(exits, mask=(exits < split.stop) | (exits >= split.file_size))
-        yield pa.record_batch({"file": pa.repeat(file, len(starts)), "offset": starts, "exit": exits})
+        files = pa.repeat(file, len(starts))
+        yield pa.record_batch({"file": files, "offset": starts, "exit": exits})
 
 
 def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

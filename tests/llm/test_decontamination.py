@@ -53,7 +53,9 @@ def test_search_equals_brute_force_over_many_segments_and_blocks(
         frame(spark, ITEMS, list(enumerate(items))), 5, slack, 100, max_broadcast_bytes
     )
     found = Counter(
-        (row.key, row.item_id, at) for row in stretches.collect() for at in range(row.start, row.end)
+        (row.key, row.item_id, at)
+        for row in stretches.collect()
+        for at in range(row.start, row.end)
     )
     assert found == Counter(
         (doc_id, item_id, at)

@@ -3,8 +3,15 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from nightshelf.llm import fingerprints
-from nightshelf.llm.fingerprints import add_fingerprints, bucket_counts, difference, digests, likeness
+from nightshelf.llm.fingerprints import (
+    MULTIPLIERS,
+    TRIPLETS,
+    add_fingerprints,
+    bucket_counts,
+    difference,
+    digests,
+    likeness,
+)
 from tests.llm.texts import documents, odd_rows, prose
 from tests.support import bag, frame
 
@@ -12,7 +19,7 @@ from tests.support import bag, frame
 def plain_counts(text):
     counts, padded = [0] * 128, bytes(4) + text
     for at in range(4, len(padded)):
-        for (near, far), multiplier in zip(fingerprints.TRIPLETS, fingerprints.MULTIPLIERS.tolist()):
+        for (near, far), multiplier in zip(TRIPLETS, MULTIPLIERS.tolist()):
             triplet = int.from_bytes([padded[at], padded[at - near], padded[at - far]])
             mixed = (triplet + 1) * multiplier % 2**32
             counts[(mixed ^ mixed >> 15) * multiplier % 2**32 >> 25] += 1
@@ -26,7 +33,7 @@ def unpack(digest):
 
 
 def plain_difference(left, right):
-    (checksum, *steps), codes = (abs(one - other) for one, other in zip(unpack(left), unpack(right)))
+    (checksum, *steps), codes = (abs(a - b) for a, b in zip(unpack(left), unpack(right)))
     header = bool(checksum) + sum(step if step <= 1 else 1 + 12 * (step - 1) for step in steps)
     return min(header + sum(6 if code == 3 else code for code in codes), 400)
 

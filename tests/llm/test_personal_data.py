@@ -11,7 +11,8 @@ from tests.support import bag, by_key, physical_plan
 
 FRAGMENTS = [
     *"a@.-_+ ()1907\n😀\x01",
-    *("4111 1111 1111 1111", "378282246310005", "10.0.0.1", "256", "0.", "+44 20 7946 0958", "x@y.z"),
+    *("4111 1111 1111 1111", "378282246310005", "+44 20 7946 0958"),
+    *("10.0.0.1", "256", "0.", "x@y.z"),
 ]
 
 
@@ -79,7 +80,8 @@ def test_checksums_confirm_and_context_adjusts(spark):
 
 
 def test_very_long_runs_take_neither_stack_nor_quadratic_time(spark):
-    texts = ["1 " * 500_000, "7" * 10**6, "a" * 10**6 + " @", "x@y" + ".z" * 300_000, "a@b.c " * 30_000]
+    texts = ["1 " * 500_000, "7" * 10**6, "a" * 10**6 + " @", "x@y" + ".z" * 300_000]
+    texts.append("a@b.c " * 30_000)
     assert [len(spans) for spans in spans_of(spark, texts)] == [0, 0, 0, 1, 30_000]
 
 

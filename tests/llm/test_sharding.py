@@ -53,6 +53,6 @@ def test_written_shards_hold_what_the_map_says(spark, tmp_path):
 
 
 def test_an_empty_table_stores_a_map_that_other_keys_cannot_use(spark, tmp_path):
-    assert shard_records(documents(spark, []), str(tmp_path), 4, ["doc_id"], F.lit(1)).collect() == []
+    assert shard_records(documents(spark, []), str(tmp_path), 4, ["doc_id"], F.lit(1)).isEmpty()
     with pytest.raises(ValueError, match="other keys"):
         ShardLayout(spark, str(tmp_path), ["text"]).read()

@@ -18,7 +18,8 @@ def sentence(seed, *words):
 def labelled(spark):
     # The insult is made up for the test.
     texts = [(n, sentence(n, "grumblesnort" if n % 5 == 0 else "")) for n in range(100, 400)]
-    labels = [(n, int(n % 5 == 0)) for n in range(100, 450)] + [(None, 1), (3, None), (7, 0), (0, 0)]
+    labels = [(n, int(n % 5 == 0)) for n in range(100, 450)]
+    labels += [(None, 1), (3, None), (7, 0), (0, 0)]
     return documents(spark, texts + odd_rows()), frame(spark, LABELS, labels * 2)
 
 

@@ -39,7 +39,8 @@ def test_verdicts_equal_brute_force(spark, max_broadcast_bytes):
 
 @BOTH_WAYS
 def test_odd_urls_and_rules(spark, max_broadcast_bytes):
-    rules = [("org/", ALLOW), ("X.org/en/1", ALLOW), ("X.org/en/1", BLOCK), (None, BLOCK), ("a", None)]
+    rules = [("org/", ALLOW), ("X.org/en/1", ALLOW), ("X.org/en/1", BLOCK)]
+    rules += [(None, BLOCK), ("a", None)]
     expected = {
         None: ("", "", None, BLOCK),
         "": ("", "", None, BLOCK),

@@ -12,7 +12,8 @@ PAGES = "page_id long, url string, html string, digest string, key string"
 
 
 def record(block, kind=b"resource"):
-    return b"WARC/1.0\r\nWARC-Type: %s\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n" % (kind, len(block), block)
+    header = b"WARC/1.0\r\nWARC-Type: %s\r\ncontent-length: %d" % (kind, len(block))
+    return header + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def round_trip(spark, folder, rows, **options):

@@ -26,4 +26,5 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     """Nulls, empty and blank texts, a repeated row, a repeated key and a very long text."""
     long_text = " ".join(prose(0, 2_000) * 100)
     texts = [None, "", " \n", "x", "Grüße, 世界 😀", long_text]
-    return [*enumerate(texts), (None, "no key"), (None, None), (7, "twice"), (7, "twice"), (7, "other")]
+    repeated = [(7, "twice"), (7, "twice"), (7, "other")]
+    return [*enumerate(texts), (None, "no key"), (None, None), *repeated]
