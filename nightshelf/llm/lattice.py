@@ -4,17 +4,50 @@ A forward Viterbi pass scores the best way to every position. Searching backward
 those scores as its heuristic, A* never overestimates or underestimates what remains, and so finds
 whole paths in the order of their scores (Nagata, "A stochastic Japanese morphological analyzer
 using a forward-DP backward-A* N-best search algorithm", 1994).
+
+An edge scores its piece's log-probability. Under a `MergeOrder` it loses `MERGE_PENALTY` besides,
+unless merging the text up to its end would end in this very piece. Exactly one path then has no
+penalty, and it is the one that merging gives.
 """
 
 from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
 from itertools import count
+from math import inf
 
 import numpy as np
 
+from nightshelf.llm.merges import Memo, merged
 from nightshelf.llm.tasks import offsets, ranges, run_sums
 
 NO_PIECE = -1
+MERGE_PENALTY = 1000.0
+
+_MAX_PAIRS = 1_000_000
+
+
+class MergeOrder:
+    """Tells which pieces of a BPE model can follow each other: those that merging leaves as a pair.
+
+    If a text merges into some pieces and a further piece can follow the last of them, then the
+    longer text merges into all of these. So the forward pass need only look at neighbours.
+    """
+
+    def __init__(self, spellings: Sequence[bytes], ranks: dict[str, float]) -> None:
+        self._texts = ["", *(spelling.decode(errors="replace") for spelling in spellings)]
+        self._ranks = ranks
+        self._pairs = Memo(self._stays_a_pair)
+
+    def allows(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """1 where a piece can follow the one before it, which may be `NO_PIECE`, else 0."""
+        if len(self._pairs) > _MAX_PAIRS:
+            self._pairs.clear()
+        return self._pairs((before.astype(np.int64) + 1) * len(self._texts) + pieces + 1)
+
+    def _stays_a_pair(self, pair: int) -> int:
+        left, right = (self._texts[number] for number in divmod(pair, len(self._texts)))
+        parts = merged([*left, *right], lambda one, other: self._ranks.get(one + other, inf))
+        return int(parts[-1] == right)
 
 
 class PieceTrie:
@@ -71,8 +104,11 @@ class Lattice:
     Of paths with equal scores, that with the longer last piece is the better.
     """
 
-    def __init__(self, trie: PieceTrie, content: np.ndarray, bounds: np.ndarray) -> None:
+    def __init__(
+        self, trie: PieceTrie, order: MergeOrder | None, content: np.ndarray, bounds: np.ndarray
+    ) -> None:
         self._trie = trie
+        self._order = order
         self._bounds = bounds
         self._longest = trie.longest_endings(content, bounds)
         # A cell is a stretch whose ends no piece crosses. Scores start from zero in each.
@@ -94,7 +130,11 @@ class Lattice:
             rows, pieces = np.arange(len(places)), self._longest[places]
             last = pieces.copy()
             while len(rows):
-                scores = carried[places[rows] - trie.lengths[pieces]] + trie.scores[pieces]
+                starts = places[rows] - trie.lengths[pieces]
+                scores = carried[starts] + trie.scores[pieces]
+                if self._order:
+                    before = np.where(self._inside[starts], self._last[starts], NO_PIECE)
+                    scores += MERGE_PENALTY * (self._order.allows(before, pieces) - 1)
                 leading = best[rows]
                 second[rows] = np.maximum(second[rows], np.minimum(scores, leading))
                 better = np.flatnonzero(scores > leading)
@@ -126,8 +166,8 @@ class Lattice:
         here as the loss against the best path. Among equals the newest goes first, so the search
         runs straight down each path.
         """
-        trie, order = self._trie, count(0, -1)
-        frontier = [(0.0, next(order), int(self._bounds[word + 1]), ())]
+        trie, turns = self._trie, count(0, -1)
+        frontier = [(0.0, next(turns), int(self._bounds[word + 1]), ())]
         while frontier:
             loss, _, place, tail = heappop(frontier)
             if place == self._bounds[word]:
@@ -142,7 +182,9 @@ class Lattice:
                 start = place - trie.lengths.item(piece)
                 ahead = self._best.item(start) if self._inside[start] else 0.0
                 detour = self._best.item(place) - ahead - trie.scores.item(piece)
+                if self._order and piece != self._last[place]:
+                    detour += MERGE_PENALTY
                 steps.append((detour, start, piece))
                 piece = trie.shorter.item(piece)
             for detour, start, piece in reversed(steps):
-                heappush(frontier, (loss + detour, next(order), start, (piece, tail)))
+                heappush(frontier, (loss + detour, next(turns), start, (piece, tail)))

@@ -1,9 +1,9 @@
 """Encoding text into the n best segmentations under a SentencePiece model, and decoding it.
 
 A segmentation's score is the sum of its pieces' log-probabilities. A unigram model stores those. A
-BPE model stores only ranks, from which Zipf's law gives them here. Its best segmentation is then
-the most probable one, which need not be the one that its merge order produces. Any segmentation
-decodes to the same text, with this module or with the `sentencepiece` library.
+BPE model stores only the ranks of its merges: Zipf's law makes probabilities of them, and a piece
+that goes against the merges is penalized (see `lattice`). Either way the best segmentation is the
+one that the `sentencepiece` library gives, and every segmentation decodes to the same text.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from nightshelf.functions.sql import quoted
-from nightshelf.llm.lattice import Lattice, PieceTrie
+from nightshelf.llm.lattice import Lattice, MergeOrder, PieceTrie
 from nightshelf.llm.tasks import (
     cut_at,
     joined,
@@ -58,6 +58,7 @@ class PieceModel:
     matchable: dict[bytes, int]
     byte_pieces: list[int]
     prefix: bytes
+    merge_ranks: dict[str, float] | None
 
     @classmethod
     def from_file(cls, path: str) -> "PieceModel":
@@ -84,9 +85,19 @@ class PieceModel:
         spelled = {piece: text for text, piece in matchable.items()}
         spelled |= {piece: bytes([byte]) for byte, piece in enumerate(byte_pieces)}
         spellings = [spelled.get(piece) or model.decode([piece]).encode() for piece in ids]
-        scores = _log_probabilities(np.array([model.get_score(i) for i in ids]), [*texts.values()])
+        stored = np.array([model.get_score(piece) for piece in texts.values()])
+        # The library does not tell a model's type, but only ranks are all whole numbers.
+        ranks = dict(zip(texts, (-stored).tolist())) if np.all(stored % 1 == 0) else None
+        likelihoods = _zipf_law(stored) if ranks else stored
+        scores = np.full(len(ids), likelihoods.min() - 1)
+        scores[list(texts.values())] = likelihoods
+        scores = np.round(scores / _SCORE_STEP) * _SCORE_STEP
         prefix = normalized.removesuffix(sample).encode()
-        return cls(spellings, scores.tolist(), matchable, byte_pieces, prefix)
+        return cls(spellings, scores.tolist(), matchable, byte_pieces, prefix, ranks)
+
+    @cached_property
+    def _merge_order(self) -> MergeOrder | None:
+        return MergeOrder(self.spellings, self.merge_ranks) if self.merge_ranks else None
 
     @cached_property
     def _trie(self) -> PieceTrie:
@@ -132,16 +143,19 @@ class PieceModel:
         ends = bounds[offsets(ids.value_lengths().fill_null(0).to_numpy())].tolist()
         return [content[a:b].tobytes().removeprefix(self.prefix) for a, b in zip(ends, ends[1:])]
 
+    def _lattice(self, words: pa.Array) -> Lattice:
+        return Lattice(self._trie, self._merge_order, *joined(words))
+
     def _best_paths(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """Each word's best pieces, their score, and its lead over the next best."""
         parts = list(text_slices(words, _LATTICE_BYTES)) or [slice(0)]
-        solved = (Lattice(self._trie, *joined(words[part])).best_paths() for part in parts)
+        solved = (self._lattice(words[part]).best_paths() for part in parts)
         pieces, counts, scores, margins = map(np.concatenate, zip(*solved))
         return pa.ListArray.from_arrays(offsets(counts), pieces), scores, margins
 
     def _runners_up(self, words: pa.Array, wanted: np.ndarray, best_paths: int) -> dict[int, Paths]:
         wanted = np.unique(wanted)
-        lattice = Lattice(self._trie, *joined(words.take(wanted)))
+        lattice = self._lattice(words.take(wanted))
         paths = (list(islice(lattice.paths(at), 1, best_paths)) for at in range(len(wanted)))
         return dict(zip(wanted.tolist(), paths))
 
@@ -158,15 +172,10 @@ class PieceModel:
         return cut_at(content, starts).dictionary_encode(), np.searchsorted(starts, bounds)
 
 
-def _log_probabilities(stored: np.ndarray, matchable: list[int]) -> np.ndarray:
-    """Scores that are all whole numbers are ranks. Byte pieces score below every other piece."""
-    scores = stored[matchable]
-    if np.all(scores == np.round(scores)):
-        weights = 1 / (1 + np.argsort(np.argsort(-scores, kind="stable")))
-        scores = np.log(weights / weights.sum())
-    complete = np.full(len(stored), scores.min() - 1)
-    complete[matchable] = scores
-    return np.round(complete / _SCORE_STEP) * _SCORE_STEP
+def _zipf_law(scores: np.ndarray) -> np.ndarray:
+    """Log-probabilities in inverse proportion to each score's place from the top."""
+    weights = 1 / (1 + np.argsort(np.argsort(-scores, kind="stable")))
+    return np.log(weights / weights.sum())
 
 
 def _alternatives(

@@ -13,10 +13,13 @@ import unicodedata
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import combinations
+from math import inf
 
 import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
 
+from nightshelf.llm.merges import Memo, merged
+
 START = 0
 # Ends a text: it settles all tokens and leads back to `START`. UTF-8 never uses this byte.
 END_OF_TEXT = b"\xff"
@@ -27,7 +30,6 @@ CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 # The class of the characters in the word being read; between words there is none.
 _NONE, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 _COUNT_BITS = 24
-_TABLE_BITS = 21
 
 # The word's class, its unsettled bytes, bytes not yet given to a word, and the start of what may
 # be a special token.
@@ -46,6 +48,7 @@ class CountingTransducer:
         self._specials, self._special_beginnings = set(specials), _beginnings(specials)
         self._contraction_beginnings = _beginnings(CONTRACTIONS)
         self._cuts = lru_cache(1 << 17)(self._merge)
+        self._transitions = Memo(self._compile)
         self._forget()
 
     def __reduce__(self) -> tuple:
@@ -82,37 +85,24 @@ class CountingTransducer:
     def _forget(self) -> None:
         self._states: list[State] = [(_NONE, b"", b"", b"")]
         self._numbers = {self._states[START]: START}
-        self._transitions: dict[int, int] = {}
-        # The transition that was last asked for at each hash, where numpy can look it up.
-        self._recent = np.full((1 << _TABLE_BITS, 2), -1, np.int64)
+        self._transitions.clear()
 
     def run(self, states: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read each row of bytes from its own state; return the last states and the counts."""
         counts = np.zeros(len(states), np.int64)
         for symbols in np.ascontiguousarray(chunks.T):
-            transitions = self._look_up(states << 8 | symbols)
+            transitions = self._transitions(states << 8 | symbols)
             states = transitions >> _COUNT_BITS
             counts += transitions & ((1 << _COUNT_BITS) - 1)
         return states, counts
 
-    def _look_up(self, keys: np.ndarray) -> np.ndarray:
-        places = (keys * 0x2545F4914F6CDD1D >> (64 - _TABLE_BITS)) & (len(self._recent) - 1)
-        found_keys, transitions = self._recent.take(places, axis=0).T
-        missed = np.flatnonzero(found_keys != keys)
-        if len(missed):
-            transitions[missed] = [self._transition(key) for key in keys[missed].tolist()]
-            self._recent[places[missed]] = np.column_stack((keys[missed], transitions[missed]))
-        return transitions
-
-    def _transition(self, key: int) -> int:
-        transition = self._transitions.get(key)
-        if transition is None:
-            state, emitted = self._read(self._states[key >> 8], bytes([key & 0xFF]))
-            number = self._numbers.setdefault(state, len(self._states))
-            if number == len(self._states):
-                self._states.append(state)
-            transition = self._transitions[key] = number << _COUNT_BITS | emitted
-        return transition
+    def _compile(self, key: int) -> int:
+        """From a state's number and a byte to the next state's number and the tokens emitted."""
+        state, emitted = self._read(self._states[key >> 8], bytes([key & 0xFF]))
+        number = self._numbers.setdefault(state, len(self._states))
+        if number == len(self._states):
+            self._states.append(state)
+        return number << _COUNT_BITS | emitted
 
     def _read(self, state: State, byte: bytes) -> tuple[State, int]:
         """Hold back what may begin a special token and pass the rest on. A whole one ends words."""
@@ -181,19 +171,9 @@ class CountingTransducer:
 
     def _merge(self, word: bytes) -> int:
         """The offsets of a word's token boundaries, both ends included, as a set of bits."""
-        rank_of, never = self._ranks.get, len(self._definition[0])
         parts = [word[at : at + 1] for at in range(len(word))]
-        ranks = [rank_of(pair, never) for pair in zip(parts, parts[1:])]
-        while ranks and (first := min(ranks)) < never:
-            at = ranks.index(first)
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((parts[at - 1], parts[at]), never)
-            if at < len(ranks):
-                ranks[at] = rank_of((parts[at], parts[at + 1]), never)
         cuts = 1
-        for part in reversed(parts):
+        for part in reversed(merged(parts, lambda *pair: self._ranks.get(pair, inf))):
             cuts = cuts << len(part) | 1
         return cuts
 

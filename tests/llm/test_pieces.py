@@ -1,10 +1,12 @@
 import struct
+from functools import cache
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from nightshelf.llm.lattice import MERGE_PENALTY
 from nightshelf.llm.pieces import PieceModel, alternative_ids, decode_pieces, encode_pieces
 from nightshelf.llm.plans import PIECE_MODEL, tokenizer_file
 from tests.llm.texts import documents, odd_rows
@@ -16,6 +18,11 @@ def model():
     return PieceModel.from_file(tokenizer_file(PIECE_MODEL))
 
 
+@cache
+def library(path=None):
+    return SentencePieceProcessor(model_file=path or tokenizer_file(PIECE_MODEL))
+
+
 def segmentations(encoding):
     """The score and the ids of the best path and of each alternative."""
     found = [(encoding["score"], encoding["ids"])]
@@ -27,13 +34,20 @@ def segmentations(encoding):
     return found
 
 
-def every_path(model, text):
-    if not text:
-        return [[]]
-    starts = [(size, model.matchable.get(text[:size].encode())) for size in range(1, len(text) + 1)]
-    steps = [(size, [piece]) for size, piece in starts if piece is not None]
-    steps = steps or [(1, [model.byte_pieces[byte] for byte in text[0].encode()])]
-    return [first + rest for size, first in steps for rest in every_path(model, text[size:])]
+def every_path(model, text, end):
+    """The ids and the score of every way to cut a space and the text up to `end`."""
+    if end < 0:
+        return {(): 0}
+    head, paths = " " + text[:end], {}
+    merges_into = library().encode(text[:end])[-1:] or [model.matchable[b" "]]
+    steps = [(n, [model.matchable.get(head[-n:].encode())]) for n in range(1, len(head) + 1)]
+    spelled = [(1, [model.byte_pieces[byte] for byte in head[-1].encode()])]
+    for size, ids in [step for step in steps if step[1] != [None]] or spelled:
+        goes_against = ids != merges_into and (size, ids) not in spelled
+        gain = sum(model.scores[piece] for piece in ids) - MERGE_PENALTY * goes_against
+        before = every_path(model, text, end - size)
+        paths |= {(*path, *ids): score + gain for path, score in before.items()}
+    return paths
 
 
 def unigram_model(scores):
@@ -55,29 +69,40 @@ def test_the_n_best_equal_brute_force(model, best_paths):
     texts = ["a", "in the end", "to be or a I", "x  \n🦩é", "aaaaaaaa", "on on on on", "   ", "▁"]
     encodings = model.encode([text.encode() for text in texts], best_paths).to_pylist()
     for text, encoding in zip(texts, encodings):
-        paths = {tuple(p): sum(model.scores[i] for i in p) for p in every_path(model, " " + text)}
+        paths = every_path(model, text, len(text))
         found = segmentations(encoding)
         assert [score for score, _ in found] == sorted(paths.values(), reverse=True)[:best_paths]
         assert all(paths.pop(tuple(ids)) == score for score, ids in found)
 
 
+def test_the_best_path_of_a_bpe_model_is_the_librarys_encoding(model):
+    random = Random(4)
+    fragments = [*" \n\taeinrst1-=é梦🦩", " " * 9, "<s>", "-" * 11, " the", "tion", "aaaa"]
+    vocabulary = [spelling.decode() for spelling in model.matchable]
+    texts = [
+        "".join(random.choices(source, k=random.randrange(30)))
+        for source in [fragments, vocabulary] * 1_000
+    ]
+    found = model.encode([text.encode() for text in texts], 1).field("ids")
+    assert found.to_pylist() == library().encode(texts)
+
+
 def test_a_unigram_model_gives_the_librarys_n_best(tmp_path):
     random = Random(3)
     texts = {"".join(random.choices("abc", k=random.randint(1, 4))) for _ in range(60)}
     vocabulary = sorted({"▁", *"abc", *texts, *(f"▁{text[:2]}" for text in texts)})
     path = tmp_path / "unigram.model"
     path.write_bytes(unigram_model({text: -random.uniform(2, 9) for text in vocabulary}))
-    own, library = PieceModel.from_file(str(path)), SentencePieceProcessor(model_file=str(path))
+    own = PieceModel.from_file(str(path))
     for text in ("abcab cba", "bacc ü acb", "ca  bbac"):
         found = segmentations(own.encode([text.encode()], 5)[0].as_py())
-        assert [ids for _, ids in found] == library.nbest_encode(text, nbest_size=5)
+        assert [ids for _, ids in found] == library(str(path)).nbest_encode(text, nbest_size=5)
 
 
 def test_the_library_decodes_every_alternative(model):
     text = "  Tabs\tand\r\nlines, <s> 梦 🦩 ﬁn. "
-    library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     found = segmentations(model.encode([text.encode()], 8)[0].as_py())
-    assert [library.decode(ids) for _, ids in found] == [text] * 8
+    assert [library().decode(ids) for _, ids in found] == [text] * 8
 
 
 def test_odd_rows_and_their_alternatives_decode_to_their_text(spark):

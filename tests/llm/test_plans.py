@@ -1,13 +1,13 @@
-import os
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from nightshelf.llm import plans, plans_sql
-from tests.support import assert_matches_sql, bag, by_key
+from tests.support import assert_matches_sql, bag
 
 
 def column_by_id(folder, table, column):
@@ -24,7 +24,7 @@ def test_plan_matches_its_statement(spark, sample_dir, name):
 
 
 def test_token_counts_are_the_tokenizers(spark, sample_dir):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], plans.BYTE_TOKENIZER))
+    tokenizer = Tokenizer.from_file(plans.tokenizer_file(plans.BYTE_TOKENIZER))
     expected = Counter()
     for doc_id, text in column_by_id(sample_dir, "documents", "text").items():
         tokens = len(tokenizer.encode(text, add_special_tokens=False))
@@ -32,9 +32,12 @@ def test_token_counts_are_the_tokenizers(spark, sample_dir):
     assert bag(plans.document_token_counts(spark, sample_dir)) == expected
 
 
-def test_every_document_survives_encoding(spark, sample_dir):
-    round_trips = by_key(plans.document_pieces(spark, sample_dir), "doc_id", "round_trip")
-    assert round_trips == dict.fromkeys(column_by_id(sample_dir, "documents", "text"), True)
+def test_pieces_are_the_librarys_and_decode_again(spark, sample_dir):
+    library = SentencePieceProcessor(model_file=plans.tokenizer_file(plans.PIECE_MODEL))
+    texts = column_by_id(sample_dir, "documents", "text")
+    rows = plans.document_pieces(spark, sample_dir).toArrow().to_pylist()
+    found = {row["doc_id"]: (row["ids"], row["round_trip"]) for row in rows}
+    assert found == {doc_id: (library.encode(text), True) for doc_id, text in texts.items()}
 
 
 def test_shards_have_near_equal_bytes_and_gapless_places(spark, sample_dir):
