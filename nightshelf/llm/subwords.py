@@ -19,22 +19,24 @@ from nightshelf.llm.tasks import offsets, run_sums
 GRAM_SIZES = range(3, 8)
 
 _MOMENTUM, _SCALE_MEMORY = 0.8, 0.9
+_CHANCE_DRAWS = 8
 
 
 @dataclass(frozen=True)
 class Training:
     """The model's size, and the schedule of full-batch Adam steps that fits it.
 
-    Every step also pulls the embeddings towards zero by `shrinkage` of its length. Only subwords
-    that the data keeps pushing stay non-zero, so that rare words are not learned by heart.
+    An L1 penalty pulls each embedding towards zero, with `lasso` times the gradient that labels
+    drawn by chance would give it. So rare words are not learned by heart, and the penalty fades as
+    the sample grows.
     """
 
     buckets: int = 1 << 19
     dimensions: int = 4
     steps: int = 40
-    embedding_rate: float = 1.0
+    embedding_rate: float = 0.5
     output_rate: float = 0.1
-    shrinkage: float = 0.2
+    lasso: float = 0.4
     seed: int = 0
 
 
@@ -80,8 +82,9 @@ def fit(
     output = np.linalg.qr(random.normal(size=(training.dimensions, classes))).Q.T.astype(np.float32)
     embeddings, bias = np.zeros((training.dimensions, training.buckets), np.float32), np.log(priors)
     bags, truth = SubwordBags(texts, training.buckets), np.eye(classes)[:, labels]
+    noise = _chance_gradients(bags, weights * (1 - priors[labels]), random)
     optimizers = (
-        _Adam(embeddings, training.embedding_rate, training.shrinkage),
+        _Adam(embeddings, training.embedding_rate),
         _Adam(output, training.output_rate),
         _Adam(bias, training.output_rate),
     )
@@ -90,27 +93,36 @@ def fit(
         per_bucket = np.array([bags.spread(error) for error in errors[1:]])
         per_bucket = np.vstack([-per_bucket.sum(axis=0), per_bucket])
         gradients = (output.T @ per_bucket, per_bucket @ embeddings.T, errors.sum(axis=1))
-        for optimizer, gradient in zip(optimizers, gradients):
-            optimizer.step(gradient, pace=min(2 - 2 * step / training.steps, 1))
+        penalties = (training.lasso * np.outer(np.ptp(output, axis=0), noise), 0, 0)
+        for optimizer, gradient, penalty in zip(optimizers, gradients, penalties):
+            optimizer.step(gradient, penalty, pace=min(2 - 2 * step / training.steps, 1))
     return SubwordModel(embeddings, output, bias)
 
 
+def _chance_gradients(
+    bags: "SubwordBags", errors: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """How large each bucket's gradient is if errors have random signs, plus the usual size."""
+    signs = random.choice([-1, 1], (_CHANCE_DRAWS, len(errors)))
+    squares = sum(bags.spread(errors * sign) ** 2 for sign in signs) / _CHANCE_DRAWS
+    return np.sqrt(squares) + np.sqrt(squares.sum() / max(int(np.count_nonzero(squares)), 1))
+
+
 class _Adam:
-    """Updates an array in place. Entries with far smaller gradients than others move less."""
+    """Updates an array in place, by Adam steps that end in the soft threshold of an L1 penalty."""
 
-    def __init__(self, values: np.ndarray, rate: float, shrinkage: float = 0.0) -> None:
-        self._values, self._rate, self._shrinkage = values, rate, shrinkage
+    def __init__(self, values: np.ndarray, rate: float) -> None:
+        self._values, self._rate = values, rate
         self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
         self._steps = 0
 
-    def step(self, gradient: np.ndarray, pace: float) -> None:
+    def step(self, gradient: np.ndarray, penalty: np.ndarray | float, pace: float) -> None:
         self._steps += 1
         self._mean += (gradient - self._mean) * self._blend(_MOMENTUM)
         self._square += (gradient**2 - self._square) * self._blend(_SCALE_MEMORY)
-        scale, length = np.sqrt(self._square), self._rate * pace
-        scale += 0.01 * scale.max(axis=-1, keepdims=True) + 1e-12
-        self._values -= length * self._mean / scale
-        self._values -= self._values.clip(-self._shrinkage * length, self._shrinkage * length)
+        length = self._rate * pace / (np.sqrt(self._square) + penalty + 1e-12)
+        self._values -= length * self._mean
+        self._values -= self._values.clip(-length * penalty, length * penalty)
 
     def _blend(self, memory: float) -> float:
         return (1 - memory) / (1 - memory**self._steps)
