@@ -14,12 +14,13 @@ import numpy as np
 import pyarrow as pa
 
 from nightshelf.llm.postings import split_words
-from nightshelf.llm.tasks import offsets, run_sums
+from nightshelf.llm.tasks import offsets, run_sums, text_slices
 
 GRAM_SIZES = range(3, 8)
 
 _MOMENTUM, _SCALE_MEMORY = 0.8, 0.9
 _CHANCE_DRAWS = 8
+_BLOCK_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -140,19 +141,25 @@ class SubwordBags:
         self._text_bounds = np.searchsorted(uses, np.arange(len(texts) + 1) << 32)
         self._words = uses.astype(np.int32)
         self._shares = (counts / sizes[uses >> 32]).astype(np.float32)
-        self._grams, self._word_bounds = _hashed_grams(coded.dictionary, buckets)
+        # A word has some tens of subwords, so words go by blocks to keep working arrays small.
+        parts = list(text_slices(coded.dictionary, _BLOCK_BYTES)) or [slice(0)]
+        self._blocks = [(part, *_hashed_grams(coded.dictionary[part], buckets)) for part in parts]
         self._buckets = buckets
 
     def average(self, per_bucket: np.ndarray) -> np.ndarray:
         """For each text, the mean over its words of the sum over their buckets."""
-        per_word = run_sums(per_bucket.take(self._grams), self._word_bounds)
+        sums = [run_sums(per_bucket.take(grams), bounds) for _, grams, bounds in self._blocks]
+        per_word = np.concatenate(sums)
         return run_sums(per_word.take(self._words) * self._shares, self._text_bounds)
 
     def spread(self, per_text: np.ndarray) -> np.ndarray:
         """The transpose of `average`, which carries gradients back to the buckets."""
         per_use = np.repeat(per_text, np.diff(self._text_bounds)) * self._shares
-        per_gram = np.repeat(np.bincount(self._words, per_use), np.diff(self._word_bounds))
-        return np.bincount(self._grams, per_gram, self._buckets).astype(np.float32)
+        per_word = np.bincount(self._words, per_use).astype(np.float32)
+        per_bucket = np.zeros(self._buckets, np.float32)
+        for part, grams, bounds in self._blocks:
+            np.add.at(per_bucket, grams, np.repeat(per_word[part], np.diff(bounds)))
+        return per_bucket
 
 
 def _hashed_grams(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -68,9 +68,10 @@ def per_text(
     ship_library(spark)
 
     @F.arrow_udf(result_type)
-    def over_texts(texts: pa.Array) -> pa.Array:
-        parts = text_slices(texts, slice_bytes)
-        return pa.concat_arrays([compute(texts[part].to_pylist()) for part in parts])
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in text_slices(texts, slice_bytes):
+                yield compute(texts[part].to_pylist())
 
     return over_texts(utf8(column))
 

@@ -15,7 +15,7 @@ from nightshelf.operators.columns import aggregate
 from nightshelf.storage.scratch import WorkingTable
 
 THRESHOLD = 0.3
-# Training takes about 15 bytes of memory for each byte of its sample.
+# Training takes about ten bytes of memory for each byte of its sample.
 EXAMPLES_PER_CLASS = 2_500
 BYTES_PER_CLASS = 8 << 20
 

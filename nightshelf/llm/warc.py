@@ -55,6 +55,7 @@ _GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]{1,18})[ \t]*\r\n", re.IGNORECASE)
 _READ_BYTES = 1 << 13
 _BATCH_BYTES = 4 << 20
+_SPLITS_PER_TASK = 16
 
 
 def write_archives(
@@ -141,10 +142,11 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
     total, most = listing.select(F.sum(per_file), F.max(per_file)).first()
     if not total:
         return spark.createDataFrame(RECORD_SCHEMA.empty_table())
+    tasks = max(min(total, spark.sparkContext.defaultParallelism), total // _SPLITS_PER_TASK)
 
     def to_split_end(starts: DataFrame) -> DataFrame:
         stop = f"(offset DIV {split_bytes} + 1) * {split_bytes} AS stop"
-        return starts.selectExpr("file", "offset", stop).repartitionByRange(total, "file", "offset")
+        return starts.selectExpr("file", "offset", stop).repartitionByRange(tasks, "file", "offset")
 
     splits = listing.selectExpr("file", f"explode(sequence(0, length - 1, {split_bytes})) offset")
     found = to_split_end(splits).mapInArrow(_list_candidates, "file string, offset long, exit long")
