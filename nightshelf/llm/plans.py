@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nightshelf.llm import warc
 from nightshelf.llm.decontamination import contamination
+from nightshelf.llm.fingerprints import add_fingerprints
 from nightshelf.llm.near_duplicates import near_duplicate_groups
 from nightshelf.llm.personal_data import CARD, EMAIL, IP_ADDRESS, PHONE, find_personal_data
 from nightshelf.llm.pieces import encode_pieces
@@ -48,6 +49,12 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's similarity digest."""
+    documents = read_table(spark, tables_dir, "documents")
+    return add_fingerprints(documents).select("doc_id", "fingerprint")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near copies, by four-word shingles, and whether it is kept."""
     documents = read_table(spark, tables_dir, "documents")

@@ -7,6 +7,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from nightshelf.llm import plans, plans_sql
+from nightshelf.llm.__main__ import main
 from tests.support import assert_matches_sql, bag
 
 
@@ -59,3 +60,8 @@ def test_toxicity_is_found_among_held_out_documents(spark, data_dir):
     outcomes = Counter((labels.get(row.doc_id), row.predicted) for row in rows if row.held_out)
     assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[0, 1])
+
+
+def test_the_command_line_writes_a_plans_result(spark, sample_dir, tmp_path):
+    main(["document_fingerprints", "--tables", sample_dir, "--output", str(tmp_path / "digests")])
+    assert pq.read_table(tmp_path / "digests").shape == (1_000, 2)
