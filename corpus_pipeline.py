@@ -14,7 +14,8 @@ from nightshelf.llm.near_duplicates import drop_near_duplicates
 from nightshelf.llm.personal_data import mask_personal_data
 from nightshelf.llm.plans import encoded_documents, read_table
 from nightshelf.llm.toxicity import drop_toxic, train_toxicity_model
-from nightshelf.storage.scratch import WorkingTable
+from nightshelf.storage import files
+from nightshelf.storage.scratch import new_folder, working_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,12 +57,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a folder that also holds `labels` and `benchmark`."""
-    docs, before = read_table(spark, sf_dir, "documents"), None
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` of a folder that also holds `labels` and `benchmark`.
+
+    Each stage's result appears whole in a folder of its name under `work_dir`, by default a new one
+    under `spark.checkpoint.dir`. A second call with the same `work_dir` does only the missing ones.
+    """
+    work_dir = work_dir or new_folder(spark, "corpus")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        written = WorkingTable(stage(spark, docs, sf_dir), name)
-        if before:
-            before.drop()
-        docs, before = written.rows, written
+        if not files.exists(spark, folder := f"{work_dir}/{name}"):
+            with working_tables(), files.replacing(spark, folder) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft)
+        docs = spark.read.parquet(folder)
     return docs
