@@ -42,6 +42,10 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     assert bag(decoded, "doc_id", "text") == bag(docs.selectExpr("doc_id", "coalesce(text, '')"))
 
 
-def test_empty_tables_pass_through_every_stage(spark, tmp_path):
+def test_empty_tables_pass_and_a_second_run_repeats_no_stage(spark, tmp_path, monkeypatch):
     write_folder(spark, tmp_path, [], [], [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    folders = (str(tmp_path), str(tmp_path / "work"))
+    assert corpus_pipeline.run(spark, *folders).collect() == []
+    unusable = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", unusable)
+    assert "ids" in corpus_pipeline.run(spark, *folders).columns
