@@ -1,17 +1,18 @@
 """Groups of near-duplicate texts, from banded SetSketch registers.
 
 1. Equal texts become one node, and nodes that agree in a band of registers share a bucket.
-2. Every node is tried against the smallest set in each of its buckets. A pair is first estimated
-   from the sketches and then verified on the texts. These stars settle most buckets, however large.
-3. A bucket whose nodes are still in several groups is searched in full, but only across groups and
-   in tiles of bounded size. Crowded ones first lose the nodes that provably have no further link.
-
-No bucket is capped, and no pair is listed within a group that the stars have joined.
+2. A bucket's pivot is its most central node, and a pivot's star is all nodes of its buckets. Each
+   is tried against the pivot: estimated from the sketches, then verified on the texts. That settles
+   most of a star in linear time, however large it is.
+3. A star whose nodes are still in several groups is searched in full, in tiles of bounded size. Its
+   largest group never meets itself, and a tile emits only links that join two groups. A crowded
+   star first loses the nodes that provably have no further link.
+4. Connected components of all links are the result.
+
+No bucket is capped. What remains quadratic is the comparing, in tiles, of texts that narrowly miss
+a very large group.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,11 @@ from nightshelf.operators.columns import aggregate
 from nightshelf.operators.graph import connected_components
 from nightshelf.storage.scratch import WorkingTable, materialize
 
-TILE_NODES = 128
+TILE_SHINGLES = 1 << 16
 
+# Each node weighs this much besides its shingles, which bounds the nodes in a tile.
+_NODE_WEIGHT = 256
+_LINKS = "src long, dst long"
 _SKETCH_SLICE_BYTES = 1 << 18
 
 
@@ -33,7 +37,7 @@ def near_duplicate_groups(
     key: str = "doc_id",
     text: str = "text",
     similarity: Similarity = Similarity(),
-    tile_nodes: int = TILE_NODES,
+    tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
     """Per row: its key, `n_shingles`, `component_id` and whether it is `kept`.
 
@@ -42,7 +46,7 @@ def near_duplicate_groups(
     repeated key are judged one by one, and a null key is never a component's name and never kept.
     Other columns are ignored, and an empty table gives no rows.
     """
-    members = _Search(rows, key, text, similarity, tile_nodes).members()
+    members = _Search(rows, key, text, similarity, tile_shingles).members()
     kept = "coalesce(key = component_id, false) AS kept"
     return members.selectExpr(f"key AS {quoted(key)}", "size AS n_shingles", "component_id", kept)
 
@@ -55,7 +59,7 @@ def drop_near_duplicates(
     The row with the smallest key stays, null counting as the largest. A tie goes to the smallest
     digest of the text, and of rows equal in both any one stays.
     """
-    members = _Search(rows, key, text, similarity, TILE_NODES).members().where("size > 0")
+    members = _Search(rows, key, text, similarity, TILE_SHINGLES).members().where("size > 0")
     counted = aggregate(members, ["key", "digest"], stays="any(leads)", copies="count(*)")
     affected = materialize(counted.where("copies > 1 OR NOT stays"), "duplicates")
     entry = unused_name("duplicate")
@@ -76,16 +80,16 @@ class _Search:
     """One search for links, with the working tables that it needs on the way."""
 
     def __init__(
-        self, rows: DataFrame, key: str, text: str, similarity: Similarity, tile_nodes: int
+        self, rows: DataFrame, key: str, text: str, similarity: Similarity, tile_shingles: int
     ) -> None:
         self._spark = rows.sparkSession
         self._similarity = similarity
-        self._tile_nodes = tile_nodes
+        self._tile_shingles = tile_shingles
         self._tables: list[WorkingTable] = []
         self._texts = rows.select(F.col(quoted(key)).alias("key"), utf8(text).alias("text"))
 
     def members(self) -> DataFrame:
-        """Each row's `key`, `digest`, set `size` and `component_id`, and whether it `leads` that."""
+        """Each row's `key`, `digest`, set `size` and `component_id`, and whether it `leads`."""
         sketched = self._store(self._sketched(), "sketches")
         rows = materialize(sketched.select("key", "digest", "sketch.size"), "sketched-rows")
         distinct = aggregate(
@@ -114,34 +118,54 @@ class _Search:
     def _sketched(self) -> DataFrame:
         kind = "struct<size: long, registers: binary>"
         sketch = per_text(self._spark, self._similarity.sketches, kind, "text", _SKETCH_SLICE_BYTES)
-        return self._texts.select("key", _digest(F.col("text")).alias("digest"), sketch.alias("sketch"))
+        digest = _digest(F.col("text"))
+        return self._texts.select("key", digest.alias("digest"), sketch.alias("sketch"))
 
     def _groups(self, nodes: DataFrame) -> DataFrame:
         """The `group` of every `node` that has a link."""
-        buckets = self._shared_buckets(nodes)
-        candidates = self._with_texts(nodes.join(buckets.select("node").distinct(), "node"))
-        stars = buckets.where("node <> pivot").selectExpr("node AS src", "pivot AS dst").distinct()
-        links = self._verified(self._screened(stars, candidates), candidates)
-        groups = self._components(links)
-
-        unsettled = self._unsettled(buckets, groups, candidates)
-        further = self._verified(self._pairs_across_groups(unsettled, candidates), candidates)
-        if further.isEmpty():
-            return groups
-        return self._components(further.union(groups))
-
-    def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
-        """Each `node` of each `bucket` that has several, with their number and their `pivot`."""
+        stars = self._stars(nodes)
+        ends = stars.selectExpr("explode(array(node, pivot)) AS node").distinct()
+        candidates = self._with_texts(nodes.join(ends, "node"))
+
+        def beside(end: str, name: str) -> DataFrame:
+            return candidates.selectExpr(f"node AS {end}", f"struct(*) AS {name}")
+
+        pairs = stars.join(beside("node", "one"), "node").join(beside("pivot", "other"), "pivot")
+        spokes = self._store(pairs.mapInArrow(self._similarity.linked_pairs, _LINKS), "spokes")
+        # The nodes linked to one pivot are connected, which is all that a group has to be here.
+        linked = stars.join(spokes.toDF("node", "pivot"), ["node", "pivot"])
+        groups = aggregate(linked, ["node"], group="max(struct(centrality, pivot)).pivot")
+        members = stars.join(groups, "node", "left")
+        members = members.withColumn("group", F.coalesce("group", "node"))
+
+        unsettled = self._tiled(members)
+        crowded = unsettled.where("tiles > 2")
+        if not crowded.isEmpty():
+            thinned = self._tiled(self._linkable(crowded, candidates))
+            unsettled = unsettled.where("tiles <= 2").union(thinned)
+        meetings = self._meetings(unsettled, candidates)
+        further = meetings.mapInArrow(self._similarity.spanning_links, _LINKS)
+        return connected_components(spokes.union(further)).selectExpr("node", "group_id AS group")
+
+    def _stars(self, nodes: DataFrame) -> DataFrame:
+        """Each `node` and its `size`, with each `pivot` of its buckets and that one's `centrality`.
+
+        A node's centrality is the number of nodes in all its buckets. It is highest for the text of
+        which the others are edits.
+        """
         width = 2 * self._similarity.band_width
-        band = f"substr(sketch.registers, band * {width} + 1, {width})"
-        bands = f"transform(sequence(0, {self._similarity.bands - 1}), band -> xxhash64(band, {band}))"
-        # Ties in size are broken alike in all bands, so that their stars coincide.
-        order = "sketch.size * 65536 + pmod(hash(node), 65536) AS rank"
-        banded = nodes.selectExpr("node", order, f"explode({bands}) AS bucket")
-        counted = aggregate(banded, ["bucket"], pivot="min_by(node, rank)", nodes="count(*)")
-        shared = Lookup(self._store(counted.where("nodes > 1"), "pivots"), ["bucket"])
-        found = shared.matches(banded.drop("rank"), [F.col("bucket")], "shared")
-        return self._store(found.select("node", "shared.*"), "buckets")
+        band = f"xxhash64(band, substr(sketch.registers, band * {width} + 1, {width}))"
+        bands = f"transform(sequence(0, {self._similarity.bands - 1}), band -> {band})"
+        banded = nodes.selectExpr("node", "sketch.size", f"explode({bands}) AS bucket")
+        shared = aggregate(banded, ["bucket"], nodes="count(*)").where("nodes > 1")
+        lookup = Lookup(self._store(shared, "shared-buckets"), ["bucket"])
+        rank = "struct(sum(shared.nodes) OVER (PARTITION BY node) AS centrality, node AS pivot)"
+        found = lookup.matches(banded, [F.col("bucket")], "shared")
+        ranked = found.selectExpr("*", f"{rank} AS rank")
+        buckets = self._store(ranked.drop("shared"), "buckets")
+        pivots = self._store(aggregate(buckets, ["bucket"], top="max(rank)"), "pivots")
+        stars = buckets.join(pivots, "bucket").select("node", "size", "top.*")
+        return self._store(stars.where("node <> pivot").distinct(), "stars")
 
     def _with_texts(self, nodes: DataFrame) -> DataFrame:
         wanted = Lookup(self._store(nodes, "bucketed-nodes"), ["key", "digest"])
@@ -149,82 +173,49 @@ class _Search:
         texts = found.select("wanted.node", "wanted.sketch", "text").dropDuplicates(["node"])
         return self._store(texts, "candidates")
 
-    def _screened(self, pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-        similarity = self._similarity
-
-        @F.arrow_udf("boolean")
-        def may_be_linked(left: pa.Array, right: pa.Array) -> pa.Array:
-            return similarity.may_be_linked(left, right)
-
-        sketched = _at_both_ends(pairs, candidates, "sketch")
-        return sketched.where(may_be_linked("src_sketch", "dst_sketch")).select("src", "dst")
-
-    def _verified(self, pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-        texts = _at_both_ends(self._store(pairs, "pairs"), candidates, "text")
-        return self._store(texts.mapInArrow(self._similarity.confirm, "src long, dst long"), "links")
-
-    def _components(self, links: DataFrame) -> DataFrame:
-        return self._store(connected_components(links).selectExpr("node", "group_id group"), "groups")
-
-    def _unsettled(self, buckets: DataFrame, groups: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The nodes of buckets that may hold a further link, with their `group` and the `tiles`.
+    def _tiled(self, members: DataFrame) -> DataFrame:
+        """The members of the stars that have several groups, each in one `tile` of so many `tiles`.
 
-        A pivot has met its whole bucket already and is left out.
+        The first `outer` tiles hold the nodes outside the star's largest group.
         """
-        rest = buckets.where("nodes > 2 AND node <> pivot").join(groups, "node", "left")
-        mixed = self._mixed(rest.selectExpr("bucket", "node", "coalesce(group, node) AS group"))
-        crowded = mixed.where("tiles > 1")
-        if crowded.isEmpty():
-            return mixed
-        return mixed.where("tiles = 1").union(self._mixed(self._linkable(crowded, candidates)))
-
-    def _mixed(self, members: DataFrame) -> DataFrame:
-        members = self._store(members.select("bucket", "node", "group"), "members")
-        tiles = f"int(ceil(count(*) / {self._tile_nodes}))"
-        counted = aggregate(members, ["bucket"], tiles=tiles, mixed="min(group) < max(group)")
-        mixed = self._store(counted.where("mixed").drop("mixed"), "mixed-buckets")
-        return members.join(mixed, "bucket")
+        members = self._store(members.select("pivot", "node", "size", "group"), "members")
+        groups = aggregate(members, ["pivot", "group"], weight=f"sum(size + {_NODE_WEIGHT})")
+        layouts = aggregate(
+            groups,
+            ["pivot"],
+            largest="max_by(group, weight)",
+            inner=f"ceil(max(weight) / {self._tile_shingles})",
+            outer=f"ceil((sum(weight) - max(weight)) / {self._tile_shingles})",
+        )
+        tile = "IF(group = largest, outer + pmod(hash(node), inner), pmod(hash(node), outer)) tile"
+        placed = members.join(self._store(layouts.where("outer > 0"), "layouts"), "pivot")
+        return placed.selectExpr(*members.columns, tile, "outer", "outer + inner AS tiles")
 
     def _linkable(self, crowded: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Leave out the nodes with too few shingles that other groups have, exactly.
+        """Leave out the nodes with too few shingles that other groups have. No link is lost.
 
-        Texts that only share a passage crowd a bucket without being linked. A link needs an overlap
-        of t / (1 + t) of both sizes together, and no partner is smaller than the bucket's smallest.
+        Texts that only share a passage crowd a star without being linked. A link needs an overlap
+        of t / (1 + t) of both sizes together, and no partner is smaller than the star's smallest.
         """
         texts = crowded.select("node", "group").distinct().join(candidates, "node")
         hashed = per_text(self._spark, self._similarity.hashed_shingles, "array<long>", "text")
-        sets = self._store(texts.select("node", "group", hashed.alias("set")), "shingle-sets")
-        shingles = sets.selectExpr("node", "group", "size(set) AS size", "explode(set) AS shingle")
+        shingles = texts.select("node", "group", F.explode(hashed).alias("shingle"))
+        shingles = self._store(shingles, "shingles")
         spread = aggregate(shingles, ["shingle"], mixed="min(group) < max(group)").where("mixed")
         common = shingles.join(self._store(spread, "common-shingles"), "shingle")
-        overlaps = self._store(aggregate(common, ["node", "size"], overlap="count(*)"), "overlaps")
+        overlaps = self._store(aggregate(common, ["node"], overlap="count(*)"), "overlaps")
         percent = self._similarity.percent
-        hopeful = crowded.join(overlaps.where(f"100 * overlap >= {percent}L * size"), "node")
-        smallest = self._store(aggregate(hopeful, ["bucket"], smallest="min(size)"), "smallest")
-        enough = f"{100 + percent} * overlap >= {percent}L * (size + smallest)"
-        return hopeful.join(smallest, "bucket").where(enough)
-
-    def _pairs_across_groups(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Compare the sketches of each tile with those of the bucket's other tiles, and its own."""
-        dealt = members.join(candidates.drop("text"), "node").selectExpr(
-            "*", "int(pmod(xxhash64(node), tiles)) AS tile"
-        )
-        sent = dealt.selectExpr("*", "explode(sequence(0, tiles - 1)) AS other").selectExpr(
-            "*", "least(tile, other) AS low", "greatest(tile, other) AS high"
-        )
-        side = "collect_list(struct(node, group, sketch)) FILTER (WHERE tile = {})".format
-        meetings = aggregate(sent, ["bucket", "low", "high"], one=side("low"), two=side("high"))
-        similarity = self._similarity
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for one, two in zip(batch["one"], batch["two"]):
-                    yield similarity.pairs_between(one.values, two.values)
-
-        return meetings.mapInArrow(compare, "src long, dst long").distinct()
-
-
-def _at_both_ends(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    for end in ("src", "dst"):
-        pairs = pairs.join(nodes.selectExpr(f"node AS {end}", f"{column} AS {end}_{column}"), end)
-    return pairs
+        hopeful = crowded.join(overlaps, "node").where(f"100 * overlap >= {percent} * size")
+        smallest = self._store(aggregate(hopeful, ["pivot"], smallest="min(size)"), "smallest")
+        enough = f"{100 + percent} * overlap >= {percent} * (size + smallest)"
+        return hopeful.join(smallest, "pivot").where(enough)
+
+    @staticmethod
+    def _meetings(members: DataFrame, candidates: DataFrame) -> DataFrame:
+        """A row for each outer tile with each tile of its star, itself included."""
+        partners = "explode(sequence(0, IF(tile < outer, tiles, outer) - 1)) AS partner"
+        sent = members.join(candidates, "node").selectExpr("*", partners)
+        sent = sent.selectExpr("*", "least(tile, partner) low", "greatest(tile, partner) high")
+        side = "collect_list(struct(node, group, sketch, text)) FILTER (WHERE tile = {})".format
+        meetings = aggregate(sent, ["pivot", "low", "high"], one=side("low"), other=side("high"))
+        return meetings.where("low < high OR size(one) > 1")

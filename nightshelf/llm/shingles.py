@@ -1,12 +1,13 @@
 """The work of near-duplicate detection that happens inside one task, on word shingles.
 
 A word is a run of anything but ASCII white space, with A-Z in lower case. A text with fewer words
-than a shingle has the whole sequence as its only one, and a text without words has none.
+than a shingle has the whole sequence as its only one, and a text without words has none. Sketches
+only choose the pairs to verify; a link is decided on the words themselves, never on hashes.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import chain
 from math import sqrt
 
@@ -64,42 +65,61 @@ class Similarity:
         rows = set_sketch.sketch(sets.values.to_numpy().view(np.uint64), sizes, self.registers)
         return pa.StructArray.from_arrays([sizes, list(map(bytes, rows))], ["size", "registers"])
 
-    def may_be_linked(self, left: pa.StructArray, right: pa.StructArray) -> pa.Array:
-        """Whether each pair of sketches is worth verifying."""
-        return pa.array(self._plausible(*self._unpack(left), *self._unpack(right)))
-
-    def pairs_between(self, left: pa.StructArray, right: pa.StructArray) -> pa.RecordBatch:
-        """The pairs worth verifying among two bounded lists of `node`, `group` and `sketch`."""
-        nodes, groups = ([s.field(f).to_numpy() for s in (left, right)] for f in ("node", "group"))
-        apart = groups[0][:, None] != groups[1]
-        at = np.nonzero(np.triu(apart) if np.array_equal(*nodes) else apart)
-        sides = (self._unpack(side.field("sketch")) for side in (left, right))
-        keep = self._plausible(*(part[rows] for side, rows in zip(sides, at) for part in side))
-        ends = nodes[0][at[0][keep]], nodes[1][at[1][keep]]
-        return pa.record_batch({"src": np.minimum(*ends), "dst": np.maximum(*ends)})
-
-    def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The `src` and `dst` of the pairs whose texts are linked, by their words and not hashes."""
+    def linked_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The links among pairs of nodes, `one` and `other`, each with its `sketch` and `text`."""
         shingles_of = lru_cache(4)(self._shingles)
-
-        def linked(left: pa.Scalar, right: pa.Scalar) -> bool:
-            one, other = shingles_of(left.as_py()), shingles_of(right.as_py())
-            shared = len(one & other)
-            return 100 * shared >= self.percent * (len(one) + len(other) - shared)
-
         for batch in batches:
-            links = pa.array(map(linked, batch["src_text"], batch["dst_text"]), pa.bool_())
-            yield batch.select(["src", "dst"]).filter(links)
+            one, other = batch["one"], batch["other"]
+            links = []
+            for row in np.flatnonzero(self._plausible(*self._unpack(one), *self._unpack(other))):
+                left, right = (shingles_of(side[row]["text"].as_py()) for side in (one, other))
+                if self._is_link(len(left & right), len(left) + len(right)):
+                    links.append((one[row]["node"].as_py(), other[row]["node"].as_py()))
+            yield _as_batch(links)
+
+    def spanning_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For two lists of such nodes: just enough links to join every `group` that they can."""
+        for batch in batches:
+            meetings = zip(batch["one"], batch["other"])
+            yield _as_batch([link for a, b in meetings for link in self._span(a.values, b.values)])
+
+    def _span(self, one: pa.StructArray, other: pa.StructArray) -> Iterator[tuple[int, int]]:
+        members = pa.concat_arrays([one, other])
+        nodes, groups = (members.field(name).to_numpy().copy() for name in ("node", "group"))
+        apart = groups[: len(one), None] != groups[len(one) :]
+        lefts, rights = np.nonzero(np.triu(apart) if one.equals(other) else apart)
+        rights += len(one)
+        registers, sizes = self._unpack(members)
+        likely = self._plausible(registers[lefts], sizes[lefts], registers[rights], sizes[rights])
+        numbers: dict[tuple[bytes, ...], int] = {}
+
+        @cache
+        def bits_of(member: int) -> tuple[int, int]:
+            """A member's shingles as a set of bits, and their number."""
+            shingles = self._shingles(members[member]["text"].as_py())
+            held = np.bincount([numbers.setdefault(shingle, len(numbers)) for shingle in shingles])
+            return int.from_bytes(np.packbits(held, bitorder="little"), "little"), len(shingles)
+
+        for left, right in zip(lefts[likely].tolist(), rights[likely].tolist()):
+            if groups[left] != groups[right]:
+                (left_bits, left_size), (right_bits, right_size) = bits_of(left), bits_of(right)
+                if self._is_link((left_bits & right_bits).bit_count(), left_size + right_size):
+                    groups[groups == groups[right]] = groups[left]
+                    yield nodes[left], nodes[right]
+
+    def _is_link(self, shared: int, both_sizes: int) -> bool:
+        return 100 * shared >= self.percent * (both_sizes - shared)
 
     def _words(self, text: bytes) -> list[bytes]:
         words = text.lower().split()
-        return words + [_FILLER] * (self.words - len(words)) if 0 < len(words) < self.words else words
+        return words and words + [_FILLER] * (self.words - len(words))
 
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = self._words(text)
         return set(zip(*(words[place:] for place in range(self.words))))
 
-    def _unpack(self, sketches: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    def _unpack(self, nodes: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+        sketches = nodes.field("sketch")
         registers = np.frombuffer(b"".join(sketches.field("registers").to_pylist()), np.uint16)
         return registers.reshape(-1, self.registers), sketches.field("size").to_numpy()
 
@@ -113,3 +133,7 @@ class Similarity:
         smaller, larger = np.minimum(left_size, right_size), np.maximum(left_size, right_size)
         close = estimate >= threshold - max(_ESTIMATE_MARGIN * error, 1 / self.registers)
         return close & (100 * smaller >= self.percent * larger)
+
+
+def _as_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["src", "dst"])

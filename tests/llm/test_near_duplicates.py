@@ -67,11 +67,11 @@ def test_the_estimate_is_no_worse_than_counting_equal_registers(left, right, sha
     assert np.mean((estimates - truth) ** 2) <= 1.02 * np.mean((agreement - truth) ** 2)
 
 
-@pytest.mark.parametrize(("width", "tile_nodes"), [(4, 128), (5, 6)])
-def test_groups_equal_brute_force(spark, width, tile_nodes):
+@pytest.mark.parametrize(("width", "tile_shingles"), [(4, 65_536), (5, 2_000)])
+def test_groups_equal_brute_force(spark, width, tile_shingles):
     texts = tangled_texts()
     rows = documents(spark, list(enumerate(texts)))
-    groups = near_duplicate_groups(rows, similarity=Similarity(width), tile_nodes=tile_nodes)
+    groups = near_duplicate_groups(rows, similarity=Similarity(width), tile_shingles=tile_shingles)
     assert bag(groups) == brute_force(texts, width)
 
 
@@ -79,8 +79,9 @@ def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark, only_shuffle
     words = prose(1, 103)
     texts = [" ".join(words), " ".join(words[:83]), " ".join(words[21:])]
     texts += ["One\tTWO", " one two\n", "one two three", "É", "é", "a\u00a0b", "a b", "a a a a a"]
-    groups = near_duplicate_groups(documents(spark, list(enumerate(texts))), similarity=Similarity(4))
-    assert [row.component_id for row in sorted(groups.collect())] == [0, 0, 2, 3, 3, 5, 6, 7, 8, 9, 10]
+    rows = documents(spark, list(enumerate(texts)))
+    groups = sorted(near_duplicate_groups(rows, similarity=Similarity(4)).collect())
+    assert [row.component_id for row in groups] == [0, 0, 2, 3, 3, 5, 6, 7, 8, 9, 10]
 
 
 def test_odd_rows_are_judged_one_by_one(spark):
