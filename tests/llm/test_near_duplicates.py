@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from nightshelf.llm import set_sketch
+from nightshelf.llm import near_duplicates, set_sketch
 from nightshelf.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from nightshelf.llm.shingles import Similarity
 from nightshelf.llm.tasks import scramble
@@ -75,6 +75,18 @@ def test_groups_equal_brute_force(spark, width, tile_shingles):
     assert bag(groups) == brute_force(texts, width)
 
 
+def test_tiles_alone_find_every_link_of_a_crowded_star(spark, monkeypatch):
+    def one_star_with_an_unrelated_pivot(search, nodes):
+        pivot = nodes.where("key = 0").first().node
+        members = nodes.where("key > 0")
+        return members.selectExpr("node", "sketch.size", "0 AS centrality", f"{pivot}L AS pivot")
+
+    monkeypatch.setattr(near_duplicates._Search, "_stars", one_star_with_an_unrelated_pivot)
+    texts = ["like no other", *tangled_texts()]
+    groups = near_duplicate_groups(documents(spark, list(enumerate(texts))), tile_shingles=8_000)
+    assert bag(groups) == brute_force(texts, 5)
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark, only_shuffles):
     words = prose(1, 103)
     texts = [" ".join(words), " ".join(words[:83]), " ".join(words[21:])]
