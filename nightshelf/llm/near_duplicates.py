@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from nightshelf.functions.sql import quoted
 from nightshelf.llm.joins import Lookup, unused_name
-from nightshelf.llm.shingles import Similarity
+from nightshelf.llm.shingles import MANY_GROUPS, Similarity
 from nightshelf.llm.tasks import per_text, utf8
 from nightshelf.operators.columns import aggregate
 from nightshelf.operators.graph import connected_components
@@ -198,14 +198,20 @@ class _Search:
         of t / (1 + t) of both sizes together, and no partner is smaller than the star's smallest.
         """
         texts = crowded.select("node", "group").distinct().join(candidates, "node")
-        hashed = per_text(self._spark, self._similarity.hashed_shingles, "array<long>", "text")
-        shingles = texts.select("node", "group", F.explode(hashed).alias("shingle"))
-        shingles = self._store(shingles, "shingles")
-        spread = aggregate(shingles, ["shingle"], mixed="min(group) < max(group)").where("mixed")
-        common = shingles.join(self._store(spread, "common-shingles"), "shingle")
-        overlaps = self._store(aggregate(common, ["node"], overlap="count(*)"), "overlaps")
+        schema = "shingle long, node long, group long"
+        uses = self._store(texts.mapInArrow(self._similarity.shingle_owners, schema), "shingles")
+        # Counting what one group has to itself keeps the hot, common shingles out of the join.
+        is_private = f"min(group) = max(group) AND min(group) <> {MANY_GROUPS}"
+        owned = aggregate(uses, ["shingle"], private=is_private, node="min(node)", uses="count(*)")
+        private = self._store(owned.where("private"), "private-shingles")
+        repeated = uses.join(private.where("uses > 1"), "shingle", "left_semi")
+        owners = private.where("uses = 1").select("node").union(repeated.select("node"))
+        counts = self._store(aggregate(owners, ["node"], private="count(*)"), "private-counts")
+        overlaps = crowded.join(counts, "node", "left").withColumn(
+            "overlap", F.expr("size - coalesce(private, 0)")
+        )
         percent = self._similarity.percent
-        hopeful = crowded.join(overlaps, "node").where(f"100 * overlap >= {percent} * size")
+        hopeful = overlaps.where(f"100 * overlap >= {percent} * size")
         smallest = self._store(aggregate(hopeful, ["pivot"], smallest="min(size)"), "smallest")
         enough = f"{100 + percent} * overlap >= {percent} * (size + smallest)"
         return hopeful.join(smallest, "pivot").where(enough)

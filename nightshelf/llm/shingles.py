@@ -16,8 +16,11 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from nightshelf.llm import set_sketch
-from nightshelf.llm.tasks import offsets, ranges, scramble
+from nightshelf.llm.tasks import offsets, ranges, scramble, text_slices
 
+MANY_GROUPS = -1
+
+_COMBINED_BYTES = 4 << 20
 # A pair is verified unless its estimate lies this many standard errors below the threshold.
 _ESTIMATE_MARGIN = 6
 _FILLER = b" "
@@ -65,6 +68,22 @@ class Similarity:
         rows = set_sketch.sketch(sets.values.to_numpy().view(np.uint64), sizes, self.registers)
         return pa.StructArray.from_arrays([sizes, list(map(bytes, rows))], ["size", "registers"])
 
+    def shingle_owners(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each hashed `shingle` of each `text`, with its `node` and `group`.
+
+        A shingle that several groups have among the texts at hand gets one row, in `MANY_GROUPS`.
+        """
+        for batch in batches:
+            for part in text_slices(batch["text"], _COMBINED_BYTES):
+                sets = self.hashed_shingles(batch["text"][part].to_pylist())
+                hashes, rows = sets.values.to_numpy(), sets.value_parent_indices().to_numpy()
+                nodes, groups = (batch[name][part].to_numpy()[rows] for name in ("node", "group"))
+                _, firsts, which = np.unique(hashes, return_index=True, return_inverse=True)
+                mixed = np.bincount(which, groups != groups[firsts][which]) > 0
+                groups[firsts[mixed]] = MANY_GROUPS
+                owners = pa.record_batch({"shingle": hashes, "node": nodes, "group": groups})
+                yield owners.filter(~mixed[which] | (groups == MANY_GROUPS))
+
     def linked_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The links among pairs of nodes, `one` and `other`, each with its `sketch` and `text`."""
         shingles_of = lru_cache(4)(self._shingles)
