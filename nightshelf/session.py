@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One sync uses more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, tasks ask over the network for each name that they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A status row for every product does not have to fit the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
