@@ -60,6 +60,8 @@ def drop_near_duplicates(
     digest of the text, and of rows equal in both any one stays.
     """
     members = _Search(rows, key, text, similarity, TILE_SHINGLES).members().where("size > 0")
+    # Grouping straight after the join by digest would keep a large group of copies in one task.
+    members = materialize(members, "judged-rows")
     counted = aggregate(members, ["key", "digest"], stays="any(leads)", copies="count(*)")
     affected = materialize(counted.where("copies > 1 OR NOT stays"), "duplicates")
     entry = unused_name("duplicate")
