@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from nightshelf.functions.sql import quoted
 from nightshelf.llm.joins import unused_name
 from nightshelf.storage import files
+from nightshelf.storage.scratch import materialize
 
 SLOTS = 8192
+# A slot with this many times the mean number of records is numbered by several tasks.
+CROWDING = 8
 
 
 class SlotMap(NamedTuple):
@@ -40,9 +43,9 @@ class SlotLoads(NamedTuple):
 class ShardLayout:
     """The versions of a slot map in a folder, for records with the given key columns.
 
-    Null is a key like any other. Records with equal keys share a slot, so a key that a large part
-    of the records have needs a further column beside it. One task numbers a slot's records; choose
-    `slots` for the size that the data may reach.
+    Null is a key like any other. Records with equal keys share a slot, and so a shard. A key that
+    outweighs a shard is numbered and written by many tasks, but only a further key column can even
+    the shards. Choose `slots` for the size that the data may reach.
     """
 
     def __init__(
@@ -103,7 +106,7 @@ class ShardLayout:
 
         Records go by slot and then by key; those with equal keys get consecutive positions in any
         order. `loads` must be those of `rows`: they tell where a slot starts, so that no task has
-        to see a whole shard.
+        to see a whole shard, and which slots are too crowded for one task.
         """
         filled = [0] * slot_map.shards
         starts = []
@@ -114,16 +117,37 @@ class ShardLayout:
         table = self._spark.createDataFrame(pa.table({slot: range(self._slots), start: starts}))
         placed = self.assign(rows, slot_map)
         placed = placed.join(F.broadcast(table), F.col("virtual_slot") == F.col(slot))
-        in_slot = Window.partitionBy("virtual_slot").orderBy(*map(quoted, self._keys))
-        position = F.col(start) + F.row_number().over(in_slot) - 1
-        return placed.withColumn("position", position).drop(slot, start)
+        crowded = np.flatnonzero(loads.records > CROWDING * (loads.records.mean() + 1)).tolist()
+        is_crowded = F.col("virtual_slot").isin(crowded)
+        ranked = self._ranked(placed.where(~is_crowded))
+        if crowded:
+            ranked = ranked.unionByName(self._ranked_by_runs(placed.where(is_crowded)))
+        return ranked.withColumn("position", F.col(start) + F.col("position")).drop(slot, start)
 
     def write(self, rows: DataFrame, slot_map: SlotMap, folder: str) -> None:
         """Write a new Parquet table with a folder per shard; several tasks share a large one."""
         order = ("shard", "virtual_slot", *map(quoted, self._keys))
-        placed = self.assign(rows, slot_map).repartitionByRange(*order)
+        origin = unused_name("origin")
+        placed = self.assign(rows, slot_map).withColumn(origin, F.spark_partition_id())
+        placed = placed.repartitionByRange(*order, origin).drop(origin)
         placed.sortWithinPartitions(*order).write.partitionBy("shard").parquet(folder)
 
+    def _ranked(self, rows: DataFrame) -> DataFrame:
+        """Set `position` to each record's place in its slot."""
+        in_slot = Window.partitionBy("virtual_slot").orderBy(*map(quoted, self._keys))
+        return rows.withColumn("position", F.row_number().over(in_slot) - 1)
+
+    def _ranked_by_runs(self, rows: DataFrame) -> DataFrame:
+        """`_ranked` for slots of any size. A run is a key's records from one input partition."""
+        run, origin, before = map(unused_name, ("run", "origin", "before"))
+        identity = F.struct(*map(quoted, self._keys), F.spark_partition_id().alias(origin))
+        dealt = materialize(rows.withColumn(run, identity), "crowded-slots")
+        so_far = F.sum("count").over(Window.partitionBy("virtual_slot").orderBy(run))
+        runs = dealt.groupBy("virtual_slot", run).count()
+        starts = materialize(runs.select(run, (so_far - F.col("count")).alias(before)), "runs")
+        place = F.col(before) + F.row_number().over(Window.partitionBy(run).orderBy(before)) - 1
+        return dealt.join(starts, run).withColumn("position", place).drop(run, before)
+
     def _path(self, version: int) -> str:
         return f"{self._folder}/{version:010d}.json"
 

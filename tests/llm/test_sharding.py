@@ -44,6 +44,28 @@ def test_odd_rows_get_gapless_positions(spark, tmp_path):
         assert sorted(shard.position) == list(range(len(shard)))
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_third_of_the_rows_under_one_key_is_shared_by_tasks(
+    spark, tmp_path, only_shuffles, hot_key
+):
+    key = f"IF(id % 3 = 0, {hot_key}, id) AS count"
+    rows = spark.range(0, 6_000, 1, 16).selectExpr("'old' AS position", "id", key)
+    layout = ShardLayout(spark, str(tmp_path / "map"), ["count"], slots=64)
+    loads = layout.measure(rows, F.lit(1))
+    slot_map = layout.rebalance(loads, 2)
+    placed = layout.number(rows, slot_map, loads).withColumn("task", F.spark_partition_id())
+    placed = placed.toPandas().fillna({"count": -1}).sort_values("position")
+    assert sorted(placed.id) == list(range(6_000))
+    assert placed[placed.id % 3 == 0].task.value_counts().max() <= 1_000
+    for _, shard in placed.groupby("shard"):
+        assert list(shard.position) == list(range(len(shard)))
+        assert shard.set_index(["virtual_slot", "count"]).index.is_monotonic_increasing
+
+    layout.write(rows, slot_map, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards")).where("id % 3 = 0")
+    assert max(bag(written, "_metadata.file_path").values()) <= 1_000
+
+
 def test_written_shards_hold_what_the_map_says(spark, tmp_path):
     rows = spark.range(500)
     layout = ShardLayout(spark, str(tmp_path / "map"), ["id"])
