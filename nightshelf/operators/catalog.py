@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from nightshelf.functions.sql import array_of, is_one_of, literal, named_struct, quoted, text_at
 from nightshelf.functions.text import same_number
 from nightshelf.model.attributes import ASSOCIATIONS, DEFAULT_MAP, AttributeMap, Kind
-from nightshelf.operators.columns import aggregate
+from nightshelf.operators.columns import aggregate, join_null_safe
 from nightshelf.operators.documents import RowMapping
 from nightshelf.operators.erp import item_codes
 from nightshelf.storage.scratch import materialize
@@ -54,15 +54,24 @@ def merge_into_catalog(catalog: DataFrame, sent: DataFrame) -> DataFrame:
 
     `enabled`, sent attributes and all association lists are overwritten; attributes that are not
     sent stay. Nothing is deleted, and merging the same products again changes nothing.
+
+    `sent` is read three times, so pass a stored table. If Spark finds it small, products that were
+    not sent are never shuffled. Otherwise the joins share one shuffle of the catalog: being
+    null-safe, none of them adds a filter of its own to the scan.
     """
+    untouched, matched = (
+        join_null_safe(catalog, sent.select("identifier"), ["identifier"], how)
+        for how in ("left_anti", "left_semi")
+    )
     incoming = sent.selectExpr("identifier", "struct(*) AS new", "attribute_values.code AS codes")
     kept = "filter(coalesce(attribute_values, array()), v -> NOT array_contains(codes, v.code))"
-    return catalog.join(incoming, "identifier", "full").selectExpr(
+    merged = join_null_safe(incoming, matched, ["identifier"], "left").selectExpr(
         "identifier",
         "coalesce(new.enabled, enabled) AS enabled",
-        f"IF(new IS NULL, attribute_values, new.attribute_values || {kept}) AS attribute_values",
+        f"new.attribute_values || {kept} AS attribute_values",
         "coalesce(new.associations, associations) AS associations",
     )
+    return untouched.unionByName(merged)
 
 
 def merged_fields(merged: DataFrame, before: DataFrame, sent: DataFrame) -> DataFrame:

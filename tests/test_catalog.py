@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from nightshelf.model.schemas import PIM_PRODUCT
@@ -5,7 +7,7 @@ from nightshelf.operators import catalog
 from nightshelf.operators.snapshot import current_rows
 from nightshelf.sources.tables import read_sources, read_table
 from nightshelf.storage.scratch import materialize
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +31,22 @@ def test_merging_the_same_products_again_changes_nothing(held, current):
     assert products(once) == products(catalog.merge_into_catalog(once, sent))
 
 
+def merge_plan(held, current):
+    sent = materialize(catalog.catalog_products(current), "sent")
+    merged = catalog.merge_into_catalog(held, sent)
+    merged.collect()
+    return physical_plan(merged).partition("== Initial Plan ==")[0]
+
+
+def test_a_small_change_set_is_merged_without_a_shuffle(held, current):
+    assert "Exchange hashpartitioning" not in merge_plan(held, current)
+
+
+def test_a_large_change_set_shuffles_the_catalog_once(held, current, only_shuffles):
+    # One shuffle each for the catalog, the sent products and their identifiers.
+    assert len(re.findall(r"- Exchange hashpartitioning", merge_plan(held, current))) == 3
+
+
 def test_after_sending_everything_only_what_a_sync_never_removes_has_drifted(held, current):
     merged = catalog.merge_into_catalog(held, catalog.catalog_products(current))
     problems = set(bag(catalog.catalog_drift(current, merged), "problem"))
