@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from nightshelf.model import schemas
-from nightshelf.operators import alerts, audits, failures, nights, responses
+from nightshelf.operators import alerts, audits, failures, nights, profiles, responses
 from nightshelf.operators.changes import ClearingLimit, change_summary
 from nightshelf.operators.diff import pair_rows
 from tests.support import bag, frame
@@ -191,3 +191,76 @@ def test_barcode_audit(spark):
     items = frame(spark, schemas.ERP_ITEM, [{"item_code": "A", "udf_upc": upc} for upc in expected])
     found = bag(audits.barcode_problems(items), "barcode", "problem")
     assert found == Counter(pair for pair in expected.items() if pair[1])
+
+
+def codes(spark, *item_codes):
+    return frame(spark, "item_code string", [(code,) for code in item_codes])
+
+
+def test_items_left_out(spark):
+    vendor_of = [("fine ", "V"), ("no vendor", None), ("blank", " "), ("far", "V"), ("far", "V")]
+    items = [{"item_code": code, "primary_vendor_no": vendor} for code, vendor in vendor_of]
+    offers = [("fine", "V "), ("blank", "V"), ("blank ", "V"), ("blank", "W")]
+    stock = [("fine", "000 "), ("no vendor", "000"), ("blank", "000"), ("far", "001")]
+    found = audits.items_left_out(
+        frame(spark, schemas.ERP_ITEM, items),
+        frame(spark, "item_code string, vendor_no string", offers),
+        frame(
+            spark,
+            schemas.ERP_ITEM_WAREHOUSE,
+            [{"item_code": code, "warehouse_code": warehouse} for code, warehouse in stock],
+        ),
+    )
+    assert bag(found) == {
+        ("blank", None, "", False, True, 2): 1,
+        ("far", None, "V", True, True, 0): 2,
+    }
+
+
+def test_content_gaps(spark):
+    found = audits.content_gaps(
+        items=codes(spark, "FULL ", "SLIP", "SLIP ", "HALF", "É"),
+        general=codes(spark, "FULL", "FULL", " slip ", "HALF", "é"),
+        info=codes(spark, "FULL", "SLIP", "é"),
+        google=codes(spark, "HALF", "SLIP "),
+    )
+    assert sorted(bag(found).elements()) == [
+        ("HALF", "no_info", True, False),
+        ("SLIP", "no_general", False, True),
+        ("É", "neither", False, False),
+    ]
+
+
+def test_orphan_rows(spark):
+    tables = {"one": codes(spark, "AB", "ab ", "ab ", "gone"), "other": codes(spark, "gone")}
+    assert sorted(bag(audits.orphan_rows(codes(spark, "AB ", "Ab", "Ab"), tables)).elements()) == [
+        ("one", "ab ", 2, "AB"),
+        ("one", "gone", 1, None),
+        ("other", "gone", 1, None),
+    ]
+
+
+def test_repeated_keys(spark):
+    rows = [("single", "x", 1), *[("copies", None, 1)] * 3, ("empty", None, 1), ("empty", "", 1)]
+    rows += [("both", "x", 1), ("both", "x", 1), ("both", "X", 2)]
+    found = audits.repeated_keys(frame(spark, "code string, title string, size int", rows), "code")
+    assert sorted(bag(found).elements()) == [
+        ("both", 3, 2, "size,title"),
+        ("copies", 3, 1, ""),
+        ("empty", 2, 2, "title"),
+    ]
+
+
+def test_category_roots(spark):
+    expected = [
+        ("twice", "A > B > C", "A", 2),
+        ("twice", "A", "A", 2),
+        ("other", "A >B", "A", 2),
+        ("tight", "A>B", "A>B", 1),
+        ("rootless", " > A", "", 2),
+        ("empty", "", "", 2),
+        ("unset", None, None, 1),
+    ]
+    rows = [{"item_code": code, "google_product_category": path} for code, path, *_ in expected]
+    found = profiles.category_roots(frame(spark, schemas.WEB_GOOGLE, rows * 2))
+    assert bag(found) == Counter(expected)
