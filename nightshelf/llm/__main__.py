@@ -19,6 +19,9 @@ PLANS = (
     plans.url_verdicts,
     plans.document_shards,
     plans.toxicity_scores,
+    plans.language_collocations,
+    plans.document_runs,
+    plans.simhash_documents,
 )
 
 

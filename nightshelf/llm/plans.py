@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightshelf.llm import warc
+from nightshelf.llm.collocations import mine_collocations
 from nightshelf.llm.decontamination import contamination
 from nightshelf.llm.fingerprints import add_fingerprints
 from nightshelf.llm.near_duplicates import near_duplicate_groups
 from nightshelf.llm.personal_data import CARD, EMAIL, IP_ADDRESS, PHONE, find_personal_data
 from nightshelf.llm.pieces import encode_pieces
+from nightshelf.llm.runs import find_runs, strongest_run
 from nightshelf.llm.sharding import shard_records
 from nightshelf.llm.shingles import Similarity
+from nightshelf.llm.simhash import SimHash, simhash_groups
 from nightshelf.llm.tasks import utf8
 from nightshelf.llm.token_counts import add_token_counts
 from nightshelf.llm.toxicity import THRESHOLD, add_toxicity_scores, train_toxicity_model
@@ -169,3 +172,40 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words.
+
+    A phrase occurs `a` times, and the parts of its weakest cut `l` and `r` times, in `n` words.
+    """
+    return mine_collocations(read_table(spark, tables_dir, "documents")).selectExpr(
+        *("lang", "rank", "phrase"),
+        *("count AS a", "left_count AS l", "right_count AS r", "total_words AS n"),
+        "score",
+    )
+
+
+def document_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how strongly each document repeats itself word for word."""
+    return run_report(read_table(spark, tables_dir, "documents"))
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Per `doc_id`: the number of runs, the strongest, and digests of all runs and what remains."""
+    found = find_runs(documents).select("doc_id", "repeats.*")
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    return found.withColumn("strongest", strongest_run(F.col("runs"))).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "strongest.*",
+        "1000 * strongest.length DIV strongest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def simhash_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group within two bits per link."""
+    documents = read_table(spark, tables_dir, "documents")
+    return simhash_groups(documents, simhash=SimHash(words=3, distance=2))

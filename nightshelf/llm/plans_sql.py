@@ -102,3 +102,46 @@ SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow')
 FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
 """
+
+LANGUAGE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           unnest(regexp_split_to_array({_lower("text")}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+),
+split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+places AS (
+    SELECT lang, unnest(words) AS x, unnest(words[2:]) AS y, unnest(words[3:]) AS z FROM split
+),
+ones AS (SELECT lang, x, count(*) AS f FROM places GROUP BY ALL),
+twos AS (SELECT lang, x, y, count(*) AS f FROM places WHERE y NOTNULL GROUP BY ALL HAVING f >= 10),
+threes AS (
+    SELECT lang, x, y, z, count(*) AS f FROM places WHERE z NOTNULL GROUP BY ALL HAVING f >= 10
+),
+held AS (SELECT lang, x, y, f FROM threes UNION ALL SELECT lang, y, z, f FROM threes),
+cuts AS (
+    SELECT p.lang, p.x || ' ' || p.y AS phrase, p.f AS a, 1 AS k, l.f AS l, r.f AS r
+    FROM twos p
+    JOIN ones l ON l.lang = p.lang AND l.x = p.x
+    JOIN ones r ON r.lang = p.lang AND r.x = p.y
+    ANTI JOIN held h ON h.lang = p.lang AND h.x = p.x AND h.y = p.y AND 100 * h.f >= 50 * p.f
+    UNION ALL
+    SELECT p.lang, concat_ws(' ', p.x, p.y, p.z), p.f, 1, l.f, r.f
+    FROM threes p
+    JOIN ones l ON l.lang = p.lang AND l.x = p.x
+    JOIN twos r ON r.lang = p.lang AND r.x = p.y AND r.y = p.z
+    UNION ALL
+    SELECT p.lang, concat_ws(' ', p.x, p.y, p.z), p.f, 2, l.f, r.f
+    FROM threes p
+    JOIN twos l ON l.lang = p.lang AND l.x = p.x AND l.y = p.y
+    JOIN ones r ON r.lang = p.lang AND r.x = p.z
+),
+weakest AS (
+    SELECT *, (1000000 * a::HUGEINT * a // (l::HUGEINT * r))::BIGINT AS score FROM cuts
+    QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest JOIN (SELECT lang, sum(f)::BIGINT AS n FROM ones GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
