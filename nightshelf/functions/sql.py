@@ -62,10 +62,3 @@ def lookup(value: str, table: Mapping[str, str | None]) -> str:
 def string_map(entries: Mapping[str, str]) -> str:
     """A constant map of texts, such as the options of `from_json`."""
     return f"map({', '.join(f'{literal(key)}, {literal(text)}' for key, text in entries.items())})"
-
-
-def content_digest(columns: Iterable[str]) -> str:
-    """The SHA-256 of some columns' names and values, as 32 bytes. Null differs from every value."""
-    seconds = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    exact_times = string_map({"timestampNTZFormat": seconds, "timestampFormat": f"{seconds}XXX"})
-    return f"unhex(sha2(to_json({struct_of(columns)}, {exact_times}), 256))"

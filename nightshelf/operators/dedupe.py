@@ -4,7 +4,8 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from nightshelf.functions.sql import content_digest, quoted, struct_of
+from nightshelf.functions.digests import content_digest
+from nightshelf.functions.sql import quoted, struct_of
 from nightshelf.model.schemas import KEY
 from nightshelf.operators.columns import aggregate
 from nightshelf.operators.skew import join_per_key
@@ -47,12 +48,25 @@ def preferred_rows(
 def drop_all_duplicates(rows: DataFrame, ignoring: Sequence[str]) -> DataFrame:
     """Remove every row that equals another one in all columns but `ignoring`; null equals null.
 
-    Only SHA-256 digests are counted, and copies collapse before the shuffle. The rows are read
-    twice, so pass stored ones; they are not shuffled at all if few of them stay.
+    Rows are read once and meet by their digest. Two copies are enough to rule a content out, so no
+    partition sends more than two, however many it has.
     """
-    digest = content_digest(column for column in rows.columns if column not in ignoring)
-    # Declared as never null, or the join's own null check would compute each digest a second time.
-    digested = rows.selectExpr("*", f"coalesce({digest}, X'') AS _digest")
-    counts = aggregate(digested, ["_digest"], copies="count(*)")
+    digest = content_digest(field for field in rows.schema if field.name not in ignoring)
+    return (
+        rows.selectExpr("struct(*) AS _row", f"{digest} AS _digest")
+        .selectExpr("*", "row_number() OVER (PARTITION BY _digest ORDER BY _digest) AS _copy")
+        .where("_copy <= 2")
+        .selectExpr("_row", "count(*) OVER (PARTITION BY _digest) AS _copies")
+        .where("_copies = 1")
+        .select("_row.*")
+    )
+
+
+def drop_repeated_digests(rows: DataFrame, digest: str) -> DataFrame:
+    """`drop_all_duplicates` for rows that were stored with their digest, which is dropped too.
+
+    Only that column is read for counting, and the rows are not shuffled if few of them stay.
+    """
+    counts = aggregate(rows, [digest], copies="count(*)")
     single = counts.where("copies = 1").drop("copies")
-    return join_per_key(digested, single, "_digest", "left_semi").drop("_digest")
+    return join_per_key(rows, single, digest, "left_semi").drop(digest)

@@ -7,11 +7,18 @@ null there, and one that only it has is ignored. Null equals null.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
+from nightshelf.functions.digests import content_digest, digest_field
 from nightshelf.functions.sql import named_struct, quoted, struct_of
 from nightshelf.model.schemas import KEY
 from nightshelf.operators.columns import align_to, pick
-from nightshelf.operators.dedupe import EDIT_TIME, drop_all_duplicates, keep_first_per_key
+from nightshelf.operators.dedupe import (
+    EDIT_TIME,
+    drop_all_duplicates,
+    drop_repeated_digests,
+    keep_first_per_key,
+)
 
 
 def pair_rows(
@@ -66,19 +73,40 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = KEY) -> DataF
     return untouched.unionByName(pick(upserts(changes), table.columns))
 
 
+def stored_digest(schema: StructType, key: str = KEY) -> StructField:
+    """The column that `with_content_digest` adds to rows of a schema."""
+    return digest_field(field for field in schema if field.name != key)
+
+
+def with_content_digest(rows: DataFrame, schema: StructType, key: str = KEY) -> DataFrame:
+    """The rows under `schema`, and last the digest of all but their key, unless they have it."""
+    column = stored_digest(schema, key)
+    digest = content_digest(field for field in schema if field.name != key)
+    return align_to(rows, StructType([*schema, column])).selectExpr(
+        f"* EXCEPT ({column.name})", f"coalesce({column.name}, {digest}) AS {column.name}"
+    )
+
+
 def diff_by_content(current: DataFrame, previous: DataFrame, key: str = KEY) -> DataFrame:
     """One row per key among the rows whose content, key aside, occurs only once in both snapshots.
 
     `taken_from` is 'current' or 'previous'; a current row is preferred. Since keys are not
     compared, equal products cancel out and a removed product comes back with its old values.
-    Prefer `diff_by_key` unless a consumer relies on this behaviour. Both inputs are read twice.
+    Prefer `diff_by_key` unless a consumer relies on this behaviour.
+
+    If `current` was stored by way of `with_content_digest`, the stored digests are compared first.
     """
+    content = current.schema[:-1]
+    is_digested = stored_digest(content, key).name in current.columns
+    if is_digested:
+        previous = with_content_digest(previous, content, key)
     stacked = current.selectExpr("'current' AS taken_from", "*").union(
         align_to(previous, current.schema).selectExpr("'previous' AS taken_from", "*")
     )
+    if is_digested:
+        single = drop_repeated_digests(stacked, current.columns[-1])
+    else:
+        single = drop_all_duplicates(stacked, ignoring=["taken_from", key])
     newest_first = [f"{EDIT_TIME} DESC NULLS LAST"] if EDIT_TIME in current.columns else []
-    return keep_first_per_key(
-        drop_all_duplicates(stacked, ignoring=["taken_from", key]),
-        [key],
-        ["taken_from = 'previous'", *newest_first, struct_of(current.columns)],
-    )
+    order = ["taken_from = 'previous'", *newest_first, struct_of(single.columns[1:])]
+    return keep_first_per_key(single, [key], order)

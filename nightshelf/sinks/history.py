@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from nightshelf.functions.sql import content_digest
+from nightshelf.functions.digests import content_digest
 from nightshelf.functions.times import date_array
 from nightshelf.model.schemas import DATE, KEY, SNAPSHOT, TEXT, schema_of
 from nightshelf.operators.columns import align_to
@@ -27,7 +27,7 @@ class SnapshotHistory:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = SNAPSHOT) -> None:
         self._table = VersionedTable(spark, path, StructType(schema.fields + VALIDITY.fields))
-        self._digest = content_digest(schema.names)
+        self._digest = content_digest(schema)
 
     def read(self) -> DataFrame:
         """All versions of all products."""

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightshelf.functions.sql import content_digest
+from nightshelf.functions.digests import content_digest
 from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap
 from nightshelf.model.schemas import (
     DATE,
@@ -43,7 +43,7 @@ FEED = schema_of(
     document=TEXT,
 )
 
-_DIGEST = content_digest(SNAPSHOT.names)
+_DIGEST = content_digest(SNAPSHOT)
 
 
 def _only_codes(codes: DataFrame) -> Callable[[DataFrame], DataFrame]:

@@ -4,9 +4,15 @@ from datetime import datetime
 import pytest
 
 from nightshelf.operators.dedupe import preferred_rows
-from nightshelf.operators.diff import apply_changes, diff_by_content, diff_by_key
+from nightshelf.operators.diff import (
+    apply_changes,
+    diff_by_content,
+    diff_by_key,
+    with_content_digest,
+)
 from nightshelf.operators.snapshot import current_rows
 from nightshelf.plans.inputs import read_both_days
+from nightshelf.storage.scratch import materialize
 from tests.support import bag, frame, physical_plan
 
 LAYOUT = "item_code string, title string"
@@ -90,8 +96,22 @@ def test_by_content_nothing_is_shuffled_or_sorted_by_the_whole_content(days, onl
     plan = physical_plan(diff_by_content(*days))
     assert set(re.findall(r"hashpartitioning\((\w+)#\d+, 8", plan)) == {"_digest", "item_code"}
     assert set(re.findall(r"Sort \[(\w+)", plan)) == {"_digest", "item_code"}
-    # Each snapshot is joined to the digests on its own, and the few rows that stay meet by code.
-    assert (plan.count("Exchange"), plan.count("SortAggregate")) == (2 * 2 + 1, 0)
+    # The rows meet once by digest, and the few that stay meet by code.
+    assert (plan.count("Exchange"), plan.count("SortAggregate")) == (2, 0)
+
+
+def test_stored_digests_give_the_same_rows_and_only_those_that_stay_are_shuffled(days):
+    current, previous = (materialize(with_content_digest(d, d.schema), "day") for d in days)
+    changes = diff_by_content(current, previous)
+    assert bag(changes) == bag(diff_by_content(current, days[1])) == bag(diff_by_content(*days))
+    assert set(re.findall(r"hashpartitioning\((\w+)#", physical_plan(changes))) == {"item_code"}
+
+
+def test_a_stored_digest_is_used_unless_it_is_of_another_layout(spark, days):
+    current = materialize(with_content_digest(days[0], days[0].schema), "day")
+    assert diff_by_content(current, current.replace("c", "edited behind the digest")).isEmpty()
+    wider = days[0].selectExpr("*", "1 AS retired")
+    assert diff_by_content(current, with_content_digest(wider, wider.schema)).isEmpty()
 
 
 def test_by_content_a_microsecond_is_a_change(spark):
