@@ -15,7 +15,8 @@ from nightshelf.jobs import nightly
 from nightshelf.jobs.policies import ByContent, ByKey
 from nightshelf.jobs.resend import resend_failures
 from nightshelf.jobs.scope import Scope
-from nightshelf.operators.changes import ClearingLimit
+from nightshelf.jobs.state import snapshot_state
+from nightshelf.operators.changes import ClearingLimit, DeletionLimit
 from nightshelf.plans import (
     audits,
     catalog,
@@ -117,7 +118,7 @@ def _scope(options: argparse.Namespace) -> Scope:
 def _sync(options: argparse.Namespace) -> None:
     pim = _pim()
     policy = ByContent() if options.by_content else ByKey()
-    share = options.max_cleared_share
+    cleared, deleted = options.max_cleared_share, options.max_deleted_share
     with _exiting_if_misconfigured():
         choices = nightly.SyncOptions(
             policy=policy,
@@ -126,7 +127,9 @@ def _sync(options: argparse.Namespace) -> None:
                 _scope(options), active_only=options.active_only, product_type=options.product_type
             ),
             per_item=options.per_item,
-            guard=None if share is None else ClearingLimit(share),
+            guard=None if cleared is None else ClearingLimit(cleared),
+            deletion_limit=None if deleted is None else DeletionLimit(deleted),
+            state_buckets=options.state_buckets,
         )
     run = nightly.run_sync(
         _sources(options),
@@ -168,7 +171,7 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _stream_items(options: argparse.Namespace) -> None:
     sources = _sources(options)
-    previous = nightly.snapshot_state(sources.spark, options.state).read()
+    previous = snapshot_state(sources.spark, options.state).read()
     job = product_streams.ItemSync(sources.spark, options.folder, sources, previous)
     _follow_inbox(job, options)
 
@@ -231,6 +234,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--product-type", help="hold the changes of all other types back")
     run.add_argument("--per-item", action="store_true", help="send one request per product")
     run.add_argument("--max-cleared-share", type=float, help="stop if a column loses more values")
+    run.add_argument("--max-deleted-share", type=float, help="stop if more products are gone")
+    run.add_argument("--state-buckets", type=int, help="keep the state in so many buckets")
     run.add_argument("--stop-after", type=nightly.Step, choices=list(nightly.Step))
 
     command("seed", _seed, "save today's snapshot without publishing", scoped)

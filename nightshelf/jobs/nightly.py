@@ -5,26 +5,32 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 from enum import StrEnum
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
 
 from nightshelf.functions.status import accepted
 from nightshelf.jobs.journal import Journal
-from nightshelf.jobs.policies import CHANGED, ByKey, Parts, SyncPolicy, folders_of
+from nightshelf.jobs.policies import ByKey, Comparison, SyncPolicy
 from nightshelf.jobs.scope import Extract, Scope
+from nightshelf.jobs.state import SnapshotState, snapshot_state
 from nightshelf.model import phases
 from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap
-from nightshelf.model.schemas import KEY, SNAPSHOT, TEXT
+from nightshelf.model.schemas import KEY
 from nightshelf.operators.alerts import DEFAULT_ROUTES, PER_ITEM, STOPPED, Route
-from nightshelf.operators.changes import ClearingLimit, change_summary
+from nightshelf.operators.changes import (
+    ClearingLimit,
+    DeletionLimit,
+    Turnover,
+    change_summary,
+    turnover_summary,
+)
 from nightshelf.operators.documents import build_documents
 from nightshelf.sinks.outputs import Outputs
 from nightshelf.sinks.publish import RequestLimits, product_outcomes, publish_phase
 from nightshelf.sources.tables import Sources
 from nightshelf.storage.scratch import working_tables
-from nightshelf.storage.versioned import VersionedTable
 from nightshelf.transports.delivery import Transport
 
 log = logging.getLogger(__name__)
@@ -50,7 +56,8 @@ class SyncOptions:
 
     With `per_item`, each document goes whole in a request of its own, instead of in two bulk
     phases. With a `guard`, a run whose extract has lost too many of a column's values raises an
-    alert, and neither sends nor commits anything.
+    alert, and neither sends nor commits anything. `deletion_limit` does the same for lost products.
+    `state_buckets` changes the number of buckets in which a sync by key keeps the state.
     """
 
     policy: SyncPolicy = ByKey()
@@ -60,6 +67,8 @@ class SyncOptions:
     scope: Scope = Scope()
     per_item: bool = False
     guard: ClearingLimit | None = None
+    deletion_limit: DeletionLimit | None = None
+    state_buckets: int | None = None
 
     def __post_init__(self) -> None:
         if (self.guard or self.scope.holds_changes) and not isinstance(self.policy, ByKey):
@@ -71,17 +80,12 @@ def default_run_id(run_date: date) -> int:
     return int(run_date.strftime("%Y%m%d"))
 
 
-def snapshot_state(spark: SparkSession, state_dir: str) -> VersionedTable:
-    """The state of a sync: the snapshot as the PIM is known to hold it."""
-    return VersionedTable(spark, state_dir, SNAPSHOT)
-
-
 class SyncRun:
     """One run: its steps, and what they have stored so far."""
 
     def __init__(
         self,
-        state: VersionedTable,
+        state: SnapshotState,
         outputs: Outputs,
         run_id: int,
         run_date: date,
@@ -120,7 +124,7 @@ class SyncRun:
 
     @property
     def stopped_by(self) -> list[str]:
-        """The sorted columns for which the guard stopped the run; none if it went on."""
+        """The sorted columns that stopped the run, the key if products were lost; else none."""
         is_judged = self._journal.is_done(Step.GUARD)
         return self._journal.facts(Step.GUARD)["stopped_by"] if is_judged else []
 
@@ -128,16 +132,20 @@ class SyncRun:
     def committed_version(self) -> int:
         """The version of the state with which the run ended."""
         if self.stopped_by:
-            return self._comparison["based_on"]
+            return self._comparison.based_on
         return self._journal.facts(Step.COMMIT)["version"]
 
     def changes(self) -> DataFrame:
         """The change set that the run found."""
-        return self._read_changes(self._comparison["parts"])
+        return self._options.policy.changes(self.state, self._comparison)
+
+    def turnover(self) -> Turnover:
+        """How many products the state had, and how many the run found new and gone."""
+        return self._options.policy.turnover(self.state, self._comparison)
 
     def documents(self) -> DataFrame:
         """The recorded documents; none if there was nothing to send."""
-        if self._comparison["has_documents"]:
+        if self._has_documents:
             return self.outputs.documents(self.run_id)
         return build_documents(self._rows_to_send(), self._options.attribute_map)
 
@@ -164,38 +172,41 @@ class SyncRun:
     def _is_needed(self, step: Step) -> bool:
         match step:
             case Step.GUARD:
-                return self._options.guard is not None
+                return bool(self._options.guard or self._options.deletion_limit)
             case Step.RECORD_DOCUMENTS | Step.REPORT:
-                return self._comparison["has_documents"]
+                return self._has_documents
             case Step.SEND_VALUES | Step.SEND_ASSOCIATIONS:
-                return self._comparison["has_documents"] and not self._options.per_item
+                return self._has_documents and not self._options.per_item
             case Step.SEND_ITEMS:
-                return self._comparison["has_documents"] and self._options.per_item
+                return self._has_documents and self._options.per_item
         return True
 
     @property
-    def _comparison(self) -> dict[str, Any]:
-        return self._journal.facts(Step.COMPARE)
+    def _comparison(self) -> Comparison:
+        facts = self._journal.facts(Step.COMPARE)
+        return Comparison(*(facts[name] for name in Comparison._fields))
 
-    def _read_changes(self, parts: Parts) -> DataFrame:
-        schema = StructType([StructField(self._options.policy.label, TEXT), *self.state.schema])
-        return self.state.spark.read.schema(schema).parquet(*folders_of(parts, CHANGED))
+    @property
+    def _has_documents(self) -> bool:
+        return self._journal.facts(Step.COMPARE)["has_documents"]
 
-    def _rows_to_send(self, parts: Parts | None = None) -> DataFrame:
-        changes = self.changes() if parts is None else self._read_changes(parts)
+    def _rows_to_send(self, compared: Comparison | None = None) -> DataFrame:
+        changes = self._options.policy.changes(self.state, compared or self._comparison)
         return self._options.scope.released(self._options.policy.to_send(changes))
 
     def _compare(self, extract: Extract) -> dict[str, Any]:
         self._options.attribute_map.check_columns(self.state.schema.names)
-        version = self.state.latest_version()
-        previous = self.state.read(version)
-        parts = self._options.policy.compare(extract, self._options.scope, previous, self.state)
-        has_documents = not self._rows_to_send(parts).isEmpty()
-        return {"based_on": version, "parts": parts, "has_documents": has_documents}
+        compared = self._options.policy.compare(extract, self._options.scope, self.state)
+        return {**compared._asdict(), "has_documents": not self._rows_to_send(compared).isEmpty()}
 
     def _guard(self) -> dict[str, Any]:
-        pairs = self._options.policy.lasting_pairs(self.state, self._comparison["parts"])
-        summary = change_summary(pairs, self._options.guard)
+        summaries = []
+        if limit := self._options.deletion_limit:
+            summaries.append(turnover_summary(self.state.spark, self.turnover(), limit))
+        if limit := self._options.guard:
+            pairs = self._options.policy.lasting_pairs(self.state, self._comparison)
+            summaries.append(change_summary(pairs, limit))
+        summary = reduce(DataFrame.union, summaries)
         broken = self.outputs.write_change_summary(summary, self.run_id).where("stop")
         columns = sorted(row.column_name for row in broken.collect())
         self._alert(STOPPED, len(columns), ", ".join(columns))
@@ -207,7 +218,7 @@ class SyncRun:
             self.outputs.write_document_lines(self.run_id)
 
     def _send(self, phase: str, transport: Transport, attempt: int) -> None:
-        if self.state.latest_version() != self._comparison["based_on"]:
+        if self.state.latest_version() != self._comparison.based_on:
             raise RuntimeError(
                 f"a later run has committed, so run {self.run_id} would send outdated documents"
             )
@@ -238,12 +249,12 @@ class SyncRun:
             self.outputs.write_alerts(failure, {**self._options.routes, kind: route})
 
     def _write_state(self) -> dict[str, Any]:
-        parts = self._comparison["parts"]
-        return {"folders": self._options.policy.next_state(self.state, parts, self.responses())}
+        policy = self._options.policy
+        return {"folders": policy.next_state(self.state, self._comparison, self.responses())}
 
     def _commit(self) -> dict[str, Any]:
         folders = self._journal.facts(Step.WRITE_STATE)["folders"]
-        based_on = self._comparison["based_on"]
+        based_on = self._comparison.based_on
         return {"version": based_on if folders is None else self.state.commit(folders, based_on)}
 
 
@@ -272,7 +283,7 @@ def run_sync(
     pauses after that step, for instance to have its documents reviewed.
     """
     run = SyncRun(
-        snapshot_state(_session_of(sources), state_dir),
+        snapshot_state(_session_of(sources), state_dir, options.state_buckets),
         Outputs(_session_of(sources), output_dir),
         default_run_id(run_date) if run_id is None else run_id,
         run_date,
@@ -282,7 +293,7 @@ def run_sync(
     return run
 
 
-def seed_state(sources: Extract, state_dir: str, scope: Scope = Scope()) -> VersionedTable:
+def seed_state(sources: Extract, state_dir: str, scope: Scope = Scope()) -> SnapshotState:
     """Commit today's snapshot as the first state and send nothing, for a PIM that is filled."""
     state = snapshot_state(_session_of(sources), state_dir)
     if state.versions():

@@ -5,27 +5,37 @@ and the new state both come from these, so the state never records a change that
 """
 
 from abc import ABC, abstractmethod
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from nightshelf.functions.sql import struct_of
 from nightshelf.functions.status import unanswered
 from nightshelf.jobs.scope import Extract, Scope
-from nightshelf.model.schemas import KEY
-from nightshelf.operators.dedupe import preferred_rows
-from nightshelf.operators.diff import diff_by_content, pair_rows, upserts
+from nightshelf.jobs.state import SnapshotState
+from nightshelf.model.schemas import KEY, TEXT
+from nightshelf.operators.changes import TURNOVER_COUNTS, Turnover
+from nightshelf.operators.columns import aggregate
+from nightshelf.operators.diff import (
+    changed_rows,
+    diff_by_content,
+    pair_rows,
+    stored_digest,
+    upserts,
+    with_content_digest,
+)
 from nightshelf.sinks.publish import product_outcomes
-from nightshelf.storage.versioned import VersionedTable
-
-# The staged folders of a comparison by name. A part without rows may be absent.
-Parts = dict[str, str]
 
 CHANGED = "changed"
 
 
-def folders_of(parts: Parts, name: str) -> list[str]:
-    """The folder of a part, or none."""
-    return [parts[name]] if name in parts else []
+class Comparison(NamedTuple):
+    """The version that a run compared with, its staged folders, and what it counted on the way."""
+
+    based_on: int
+    parts: dict[str, str]
+    counts: dict[str, int]
 
 
 class SyncPolicy(ABC):
@@ -34,10 +44,17 @@ class SyncPolicy(ABC):
     label: str
 
     @abstractmethod
-    def compare(
-        self, extract: Extract, scope: Scope, previous: DataFrame, state: VersionedTable
-    ) -> Parts:
-        """Stage today's snapshot and its changes against `previous`."""
+    def compare(self, extract: Extract, scope: Scope, state: SnapshotState) -> Comparison:
+        """Stage the changes of today's snapshot against the latest version of the state."""
+
+    def changes(self, state: SnapshotState, compared: Comparison) -> DataFrame:
+        """The staged change set."""
+        schema = StructType([StructField(self.label, TEXT), *state.schema])
+        return state.spark.read.schema(schema).parquet(compared.parts[CHANGED])
+
+    @abstractmethod
+    def turnover(self, state: SnapshotState, compared: Comparison) -> Turnover:
+        """How many products the state had, and how many have come and gone."""
 
     @abstractmethod
     def to_send(self, changes: DataFrame) -> DataFrame:
@@ -45,7 +62,7 @@ class SyncPolicy(ABC):
 
     @abstractmethod
     def next_state(
-        self, state: VersionedTable, parts: Parts, responses: DataFrame
+        self, state: SnapshotState, compared: Comparison, responses: DataFrame
     ) -> list[str] | None:
         """The folders of the version to commit, or None to keep the committed one."""
 
@@ -53,68 +70,70 @@ class SyncPolicy(ABC):
 class ByKey(SyncPolicy):
     """Compare product by product, and keep a change pending until the PIM has accepted it.
 
-    Unchanged rows are staged in a folder of their own, which the new version simply lists. The
-    bulk of the snapshot is therefore shuffled once and written once per run.
+    Only changed rows are written. The others are counted as they pass, and stay in their files.
     """
 
     label = "change_type"
 
-    def compare(
-        self, extract: Extract, scope: Scope, previous: DataFrame, state: VersionedTable
-    ) -> Parts:
-        pairs = pair_rows(scope.current_rows(extract), preferred_rows(previous))
-        kept = """IF(change_type = 'update',
-                     array(current, previous), array(coalesce(current, previous)))"""
-        part = f"""CASE WHEN age = 1 THEN 'replaced'
-                        WHEN change_type = 'unchanged' THEN 'unchanged' ELSE '{CHANGED}' END"""
-        rows = pairs.selectExpr("change_type", KEY, f"posexplode({kept}) AS (age, product)")
-        labelled = rows.selectExpr(KEY, "product.*", "change_type", f"{part} AS part")
-        return state.stage_parts(labelled, "part")
-
-    def lasting_pairs(self, state: VersionedTable, parts: Parts) -> DataFrame:
+    def compare(self, extract: Extract, scope: Scope, state: SnapshotState) -> Comparison:
+        version, seen = state.latest_version(), Observation()
+        counts = (F.expr(count).alias(name) for name, count in TURNOVER_COUNTS.items())
+        pairs = state.pair_with(scope.current_rows(extract), version).observe(seen, *counts)
+        parts = {CHANGED: state.stage(changed_rows(pairs))}
+        return Comparison(version, parts, seen.get)
+
+    def turnover(self, state: SnapshotState, compared: Comparison) -> Turnover:
+        return Turnover(**compared.counts)
+
+    def lasting_pairs(self, state: SnapshotState, compared: Comparison) -> DataFrame:
         """The structs `previous` and `current` of each product that is in both snapshots."""
-        same, changed, replaced = (
-            state.read_folders(folders_of(parts, name))
-            for name in ("unchanged", CHANGED, "replaced")
+        changes = self.changes(state, compared)
+        row = f"struct(* EXCEPT ({KEY}, change_type))"
+        news = changes.selectExpr(KEY, "change_type", f"{row} AS changed")
+        saved = state.products(compared.based_on).selectExpr(KEY, f"struct(* EXCEPT ({KEY})) previous")
+        return (
+            saved.join(state.clustered_like(news, compared.based_on), KEY, "left")
+            .where("change_type IS DISTINCT FROM 'delete'")
+            .selectExpr("previous", "coalesce(changed, previous) AS current")
         )
-        row = struct_of(name for name in state.schema.names if name != KEY)
-        updates = pair_rows(changed, replaced).where("previous IS NOT NULL")
-        return updates.select("previous", "current").union(same.selectExpr(row, row))
 
     def to_send(self, changes: DataFrame) -> DataFrame:
         return upserts(changes)
 
-    def next_state(self, state: VersionedTable, parts: Parts, responses: DataFrame) -> list[str]:
-        folders = folders_of(parts, "unchanged")
-        if CHANGED in parts:
-            outcomes = product_outcomes(responses)
-            accepted = outcomes.where("outcome = 'accepted'").selectExpr(f"identifier AS {KEY}")
-            new = state.read_folders([parts[CHANGED]]).join(accepted, KEY, "left_semi")
-            old = state.read_folders(folders_of(parts, "replaced")).join(accepted, KEY, "left_anti")
-            folders.append(state.stage(new.unionByName(old)))
-        return folders
+    def next_state(
+        self, state: SnapshotState, compared: Comparison, responses: DataFrame
+    ) -> list[str]:
+        outcomes = product_outcomes(responses).selectExpr(f"identifier AS {KEY}", "outcome")
+        answered = self.changes(state, compared).join(outcomes, KEY, "left")
+        settled = answered.where("change_type = 'delete' OR outcome = 'accepted'")
+        return state.stage_applied(settled, compared.based_on)
 
 
 class ByContent(SyncPolicy):
     """Compare by content, send removed products once more, and move on despite rejections.
 
     A rejected product is not sent again until it changes. Only a request without an answer holds
-    the state back.
+    the state back. Each row is saved with its digest, so no later comparison computes that again.
     """
 
     label = "taken_from"
 
-    def compare(
-        self, extract: Extract, scope: Scope, previous: DataFrame, state: VersionedTable
-    ) -> Parts:
-        snapshot = state.stage(scope.snapshot(extract))
-        changes = diff_by_content(state.read_folders([snapshot]), previous)
-        return {"snapshot": snapshot, CHANGED: state.stage(changes)}
+    def compare(self, extract: Extract, scope: Scope, state: SnapshotState) -> Comparison:
+        version, digest = state.latest_version(), [stored_digest(state.schema)]
+        snapshot = state.stage(with_content_digest(scope.snapshot(extract), state.schema))
+        changes = diff_by_content(state.read_folders([snapshot], digest), state.read(version, digest))
+        return Comparison(version, {"snapshot": snapshot, CHANGED: state.stage(changes)}, {})
+
+    def turnover(self, state: SnapshotState, compared: Comparison) -> Turnover:
+        """Codes take no part in this comparison, so they are read and counted when asked for."""
+        days = (state.read_folders([compared.parts["snapshot"]]), state.read(compared.based_on))
+        pairs = pair_rows(*(day.selectExpr(KEY, "true AS listed").distinct() for day in days))
+        return Turnover(*aggregate(pairs, [], **TURNOVER_COUNTS).first())
 
     def to_send(self, changes: DataFrame) -> DataFrame:
         return changes
 
     def next_state(
-        self, state: VersionedTable, parts: Parts, responses: DataFrame
+        self, state: SnapshotState, compared: Comparison, responses: DataFrame
     ) -> list[str] | None:
-        return [parts["snapshot"]] if responses.where(unanswered()).isEmpty() else None
+        return [compared.parts["snapshot"]] if responses.where(unanswered()).isEmpty() else None

@@ -1,8 +1,9 @@
 """What a night's changes consist of. The inputs are paired rows, from `diff.pair_rows`."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nightshelf.functions.product import link_targets
 from nightshelf.functions.sql import array_of, is_one_of, named_struct, quoted, text_at
@@ -60,11 +61,45 @@ class ClearingLimit:
     products: int = 10
 
 
-def change_summary(pairs: DataFrame, limit: ClearingLimit = ClearingLimit()) -> DataFrame:
+@dataclass(frozen=True)
+class DeletionLimit:
+    """An extract looks cut short if over `share` of the saved products are gone from it.
+
+    As with a `ClearingLimit`, at least `products` must be gone.
+    """
+
+    share: float = 0.2
+    products: int = 1
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.share < 1:
+            raise ValueError("the share of deleted products must be at least 0 and below 1")
+
+
+class Turnover(NamedTuple):
+    """How many products were `saved` before a comparison, and how many it finds new and gone."""
+
+    saved: int
+    inserted: int
+    deleted: int
+
+
+# The fields of a `Turnover`, as aggregates over paired rows.
+TURNOVER_COUNTS = {
+    "saved": "count_if(change_type <> 'insert')",
+    "inserted": "count_if(change_type = 'insert')",
+    "deleted": "count_if(change_type = 'delete')",
+}
+
+
+def change_summary(
+    pairs: DataFrame, limit: ClearingLimit = ClearingLimit(), deletions: DeletionLimit | None = None
+) -> DataFrame:
     """Per column, among the products in both snapshots: how many were set, changed or cleared.
 
     A source table that was extracted only in part shows here as a column cleared for many, and
-    `stop` says that a column is beyond the `limit`.
+    `stop` says that a column is beyond the `limit`. If whole products are missing, only the row that
+    `deletions` adds can tell: it is that of the key, which an insert sets and a delete clears.
     """
     columns = pairs.schema["current"].dataType.names
 
@@ -74,20 +109,42 @@ def change_summary(pairs: DataFrame, limit: ClearingLimit = ClearingLimit()) ->
                         WHEN {new} IS NULL THEN 'cleared'
                         WHEN {old} = {new} THEN 'kept' ELSE 'changed' END"""
 
-    in_both = pairs.where("previous IS NOT NULL AND current IS NOT NULL")
+    fates = f"""CASE WHEN previous IS NULL THEN array('set')
+                     WHEN current IS NULL THEN array('cleared')
+                     ELSE {array_of(["'kept'", *map(fate, columns)])} END"""
     counts = aggregate(
-        in_both.selectExpr(f"posexplode({array_of(map(fate, columns))}) AS (place, fate)"),
+        pairs.selectExpr(f"posexplode({fates}) AS (place, fate)"),
         ["place"],
         filled_before="count_if(fate NOT IN ('empty', 'set'))",
         newly_set="count_if(fate = 'set')",
         changed="count_if(fate = 'changed')",
         cleared="count_if(fate = 'cleared')",
     )
+    name = text_at("place", [KEY, *columns])
+    if deletions is None:
+        return _judged(counts.where("place > 0"), name, _is_beyond(limit))
+    return _judged(counts, name, f"IF(place = 0, {_is_beyond(deletions)}, {_is_beyond(limit)})")
+
+
+def turnover_summary(spark: SparkSession, turnover: Turnover, limit: DeletionLimit) -> DataFrame:
+    """The key's row of a `change_summary`, from counts that are already known."""
+    counts = spark.sql(
+        f"SELECT {turnover.saved}L AS filled_before, {turnover.inserted}L AS newly_set,"
+        f" 0L AS changed, {turnover.deleted}L AS cleared"
+    )
+    return _judged(counts, f"'{KEY}'", _is_beyond(limit))
+
+
+def _is_beyond(limit: ClearingLimit | DeletionLimit) -> str:
+    return f"cleared >= {limit.products} AND cleared > {limit.share} * filled_before"
+
+
+def _judged(counts: DataFrame, name: str, stop: str) -> DataFrame:
     return counts.selectExpr(
-        f"{text_at('place', columns)} AS column_name",
-        "* EXCEPT (place)",
+        f"{name} AS column_name",
+        *("filled_before", "newly_set", "changed", "cleared"),
         "try_divide(cleared, filled_before) AS cleared_share",
-        f"cleared >= {limit.products} AND cleared > {limit.share} * filled_before AS stop",
+        f"{stop} AS stop",
     )
 
 

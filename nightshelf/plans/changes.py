@@ -49,8 +49,8 @@ def column_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many products each column changed for, to stop a broken extract before it is sent."""
-    return changes.change_summary(read_pairs(spark, tables_dir))
+    """How many products and values came, changed or went, to stop a broken extract in time."""
+    return changes.change_summary(read_pairs(spark, tables_dir), deletions=changes.DeletionLimit())
 
 
 def needless_resends(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,7 +53,12 @@ SELECT column_name, count(old_value) AS filled_before,
        count(old_value) FILTER (new_value IS NULL) AS cleared,
        cleared / nullif(filled_before, 0) AS cleared_share,
        cleared >= 10 AND 5 * cleared > filled_before AS stop
-FROM cells GROUP BY 1"""
+FROM cells GROUP BY 1
+UNION ALL
+SELECT 'item_code', (SELECT count(*) FROM previous_rows) AS saved,
+       count(*) FILTER (change_type = 'insert'), 0, count(*) FILTER (change_type = 'delete') AS gone,
+       gone / nullif(saved, 0), 5 * gone > saved
+FROM changes"""
 
 COLUMN_CHANGES_SQL = f"{_WITH_CELLS} FROM changed_cells"
 

@@ -137,14 +137,14 @@ def _one_per_code(table: str, key: str = "item_code") -> str:
     return f"FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"
 
 
-def with_products(item_condition: str) -> str:
+def with_products(item_condition: str, warehouse: str = "000") -> str:
     """The snapshot and its changes, for the ERP items that meet a condition."""
     return f"""
 WITH RECURSIVE
 items AS (FROM ({_trimmed("erp_item")}) WHERE {item_condition}),
 vendors AS ({_trimmed("erp_item_vendor")}),
 brands AS ({_trimmed("erp_product_line")}),
-main_stock AS (FROM ({_trimmed("erp_item_warehouse")}) WHERE warehouse_code = '000'),
+main_stock AS (FROM ({_trimmed("erp_item_warehouse")}) WHERE warehouse_code = '{warehouse}'),
 erp_rows AS (
     SELECT {", ".join(ERP_EXTRACT.names)}, erp_item_key FROM (
         FROM items JOIN main_stock USING (item_code) JOIN vendors USING (item_code)

@@ -6,11 +6,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightshelf.jobs.nightly import seed_state, snapshot_state
+from nightshelf.jobs.nightly import seed_state
+from nightshelf.jobs.state import SnapshotState, snapshot_state
 from nightshelf.model.schemas import KEY
 from nightshelf.operators.columns import aggregate, fold_columns, join_null_safe
 from nightshelf.operators.dedupe import preferred_rows
-from nightshelf.operators.diff import apply_changes, diff_by_key, upserts
+from nightshelf.operators.diff import changed_rows, diff_by_key, upserts
 from nightshelf.operators.nights import archived_nights, snapshot_of
 from nightshelf.operators.snapshot import current_rows
 from nightshelf.plans.extracts import SHOWN_COLUMNS
@@ -46,13 +47,27 @@ def snapshot_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     sources, previous = read_both_days(spark, tables_dir)
     state = snapshot_state(spark, new_folder(spark, "state"))
-    base = state.read(state.save(preferred_rows(previous)))
-    changes = WorkingTable(diff_by_key(current_rows(sources), base), "changes")
-    state.save(apply_changes(base, changes.rows))
+    version = state.commit(state.stage_base(preferred_rows(previous)))
+    changes = WorkingTable(changed_rows(state.pair_with(current_rows(sources), version)), "changes")
+    state.commit(state.stage_applied(changes.rows, version))
     state.stage(upserts(changes.rows).drop("change_type"))
     changes.drop()
+    return _version_listing(snapshot_state(spark, state.path))
 
-    reader = snapshot_state(spark, state.path)
+
+def snapshot_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commit each archived night as a version that stores only its changes; read them all back."""
+    archive = read_table(spark, tables_dir, "snapshot_archive")
+    state = snapshot_state(spark, new_folder(spark, "state"))
+    first, *later = archived_nights(archive) or [RUN_DATE]
+    version = state.commit(state.stage_base(preferred_rows(snapshot_of(archive, first))))
+    for night in later:
+        pairs = state.pair_with(preferred_rows(snapshot_of(archive, night)), version)
+        version = state.commit(state.stage_applied(changed_rows(pairs), version), version)
+    return _version_listing(state)
+
+
+def _version_listing(reader: SnapshotState) -> DataFrame:
     versions = reader.versions()
     listings = (
         reader.read(version).selectExpr(

@@ -14,6 +14,11 @@ SELECT version, item_code, version = 2 AS is_latest, standard_unit_price, udf_gs
        title150, date_updated
 FROM (SELECT 1 AS version, * FROM previous_rows UNION ALL SELECT 2, * FROM current_rows)"""
 
+SNAPSHOT_VERSIONS_SQL = f"""{WITH_NIGHTS}
+SELECT night_no::INTEGER AS version, item_code, night_no = max(night_no) OVER () AS is_latest,
+       standard_unit_price, udf_gsa_temp_price, title150, date_updated
+FROM night_rows"""
+
 SNAPSHOT_HISTORY_SQL = f"""{WITH_PRODUCTS}
 SELECT item_code, DATE '2025-03-06' AS valid_from,
        CASE WHEN change_type IS NOT NULL THEN DATE '2025-03-07' END AS valid_to,

@@ -12,9 +12,10 @@ from nightshelf.functions.status import accepted, rejected
 from nightshelf.jobs import nightly
 from nightshelf.jobs.policies import ByContent
 from nightshelf.jobs.scope import Scope
+from nightshelf.jobs.state import snapshot_state
 from nightshelf.model.phases import VALUES
 from nightshelf.model.schemas import KEY
-from nightshelf.operators.changes import ClearingLimit
+from nightshelf.operators.changes import ClearingLimit, DeletionLimit
 from nightshelf.operators.columns import aggregate, join_null_safe
 from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.diff import upserts
@@ -41,7 +42,7 @@ class Rehearsal:
         self._folders = (f"{folder}/state", f"{folder}/output")
         self._sources = sources or read_sources(spark, tables_dir)
         if with_state:
-            state = nightly.snapshot_state(spark, self._folders[0])
+            state = snapshot_state(spark, self._folders[0])
             state.commit([table_path(tables_dir, "last_snapshot")])
 
     def run(self, run_date: date, transport: Transport, **choices: Any) -> nightly.SyncRun:
@@ -207,3 +208,25 @@ def run_sync_guarded(
         outcomes = Rehearsal.with_saved_price(run.outcomes(), run)
         nights.append(outcomes.selectExpr(f"DATE '{night}' AS run_date", "*", stopped_by))
     return reduce(DataFrame.unionByName, nights)
+
+
+def run_sync_deletion_limit(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: date = RUN_DATE,
+    mistyped_warehouse: str = "0",
+    limit: DeletionLimit = DeletionLimit(),
+) -> DataFrame:
+    """Sync with a mistyped warehouse, which loses most products and is stopped, and then rightly.
+
+    Returns each run's products per change type and outcome, and the size of the state after it.
+    """
+    rehearsal = Rehearsal(spark, tables_dir)
+    runs = []
+    for run_no, scope in enumerate((Scope(mistyped_warehouse), Scope()), 1):
+        options = nightly.SyncOptions(scope=scope, deletion_limit=limit)
+        run = rehearsal.run(run_date, stand_in_pim, options=options, run_id=run_no)
+        counts = aggregate(run.outcomes(), ["change_type", "outcome"], products="count(*)")
+        saved = run.state.products(run.committed_version).count()
+        runs.append(counts.selectExpr(f"{run_no} AS run_no", "*", f"{saved}L AS state_products"))
+    return reduce(DataFrame.unionByName, runs)

@@ -3,9 +3,11 @@
 from nightshelf.plans.extracts_sql import IS_SELLABLE
 from nightshelf.plans.publishing_sql import UPSERT_PER_ITEM_SQL
 from nightshelf.plans.shared_sql import (
+    ALL_COLUMNS,
     CONTENT_COLUMNS,
     WITH_NIGHTS,
     WITH_PRODUCTS,
+    changes_between,
     documents_of,
     with_products,
 )
@@ -128,3 +130,30 @@ SELECT snapshot_date AS run_date, item_code AS identifier, change_type,
        saved IS NOT NULL AS in_state, saved.price AS state_price, stopped_by
 FROM runs JOIN nights USING (night_no) LEFT JOIN extracts e USING (night_no, item_code)
 WHERE change_type IS NOT NULL"""
+
+
+def _limited_run(run_no: int, current: str, saved: str) -> str:
+    """The outcomes of a run that stops if over a fifth of the products are gone, and its state."""
+    return f"""
+changes_{run_no} AS ({changes_between(current, saved)}),
+outcomes_{run_no} AS (
+    SELECT *, CASE WHEN 5 * count(*) FILTER (change_type = 'delete') OVER ()
+                        > (SELECT count(*) FROM {saved}) THEN 'stopped'
+                   WHEN change_type = 'delete' THEN 'not_sent'
+                   WHEN is_accepted THEN 'accepted' ELSE 'failed' END AS outcome
+    FROM ({documents_of(f"changes_{run_no}")})),
+state_{run_no} AS (
+    SELECT {ALL_COLUMNS} FROM outcomes_{run_no} WHERE outcome = 'accepted'
+    UNION ALL FROM {saved}
+    ANTI JOIN (FROM outcomes_{run_no} WHERE outcome IN ('accepted', 'not_sent')) USING (item_code)),
+run_{run_no} AS (
+    SELECT {run_no} AS run_no, change_type, outcome, count(*) AS products,
+           (SELECT count(*) FROM state_{run_no}) AS state_products
+    FROM outcomes_{run_no} GROUP BY change_type, outcome)"""
+
+
+RUN_SYNC_DELETION_LIMIT_SQL = f"""{WITH_PRODUCTS},
+mistaken_rows AS ({with_products("true", warehouse="0")} FROM current_rows),
+{_limited_run(1, "mistaken_rows", "previous_rows")},
+{_limited_run(2, "current_rows", "state_1")}
+FROM run_1 UNION ALL FROM run_2"""

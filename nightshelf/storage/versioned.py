@@ -12,7 +12,7 @@ from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from nightshelf.storage import files
 
@@ -60,13 +60,16 @@ class VersionedTable:
             for folder in commit["folders"]
         ]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the latest. Later commits do not affect the result."""
-        return self.read_folders(self.folders(version))
+    def read(self, version: int | None = None, also: Sequence[StructField] = ()) -> DataFrame:
+        """The rows of a version, by default the latest. Later commits do not affect the result.
 
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        `also` names columns beyond the schema, which a writer may or may not have stored.
+        """
+        return self.read_folders(self.folders(version), also)
+
+    def read_folders(self, folders: Sequence[str], also: Sequence[StructField] = ()) -> DataFrame:
         """The rows of data folders, committed or not."""
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(StructType([*self.schema, *also])).parquet(*folders)
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows to a new data folder and return it. Readers see nothing of it yet."""

@@ -6,14 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from nightshelf.jobs.nightly import Step, SyncOptions, run_sync, seed_state, snapshot_state
-from nightshelf.jobs.policies import ByContent
+from nightshelf.jobs.nightly import Step, SyncOptions, run_sync, seed_state
+from nightshelf.jobs.policies import ByContent, ByKey
 from nightshelf.jobs.resend import resend_failures
 from nightshelf.jobs.scope import Scope
-from nightshelf.operators.changes import ClearingLimit
+from nightshelf.jobs.state import snapshot_state
+from nightshelf.operators.changes import ClearingLimit, DeletionLimit
 from nightshelf.transports.stand_in import accepting_pim, single_item_pim, stand_in_pim, with_outage
 from tests.recording import Recorder
-from tests.support import bag, by_key, simple_sources
+from tests.support import bag, by_key, physical_plan, simple_sources
 
 DAY = date(2025, 3, 7)
 NEXT_DAY = date(2025, 3, 8)
@@ -212,3 +213,40 @@ def test_a_broken_extract_stops_its_night_also_when_resumed_and_the_next_goes_on
 
     assert shop.sync(NEXT_DAY, options=options).stopped_by == []
     assert shop.saved_prices() == STATE_AFTER
+
+
+@pytest.mark.parametrize("policy", [ByKey(), ByContent()], ids=["by key", "by content"])
+def test_an_empty_or_halved_extract_sends_and_commits_nothing(shop, policy):
+    options = SyncOptions(policy=policy, deletion_limit=DeletionLimit(share=0.25))
+    for run_id, left in ((4, {}), (2, {"same": OLD, "edited": NEW})):
+        run = shop.sync(sources=shop.sources(f"cut {run_id}", left), options=options, run_id=run_id)
+        assert (run.stopped_by, run.turnover()) == (["item_code"], (4, 0, run_id))
+        (alert,) = run.outputs.alerts(run_id).collect()
+        assert shop.spark.read.parquet(alert.report_path).first().cleared_share == run_id / 4
+    assert (run.state.versions(), shop.pim.requests()) == ([1], [])
+
+    at_the_limit = shop.sync(options=options)
+    assert (at_the_limit.turnover(), at_the_limit.committed_version) == ((4, 2, 1), 2)
+
+
+def test_a_first_load_has_nothing_to_lose_even_if_it_is_empty(shop, tmp_path):
+    options = SyncOptions(guard=ClearingLimit(), deletion_limit=DeletionLimit(share=0))
+    folders = (str(tmp_path / "new state"), str(tmp_path / "new output"))
+    run = run_sync(shop.sources("nothing", {}), *folders, DAY, stand_in_pim, options)
+    assert (run.stopped_by, run.turnover(), run.state.read().count()) == ([], (0, 0, 0), 0)
+    with pytest.raises(ValueError, match="below 1"):
+        DeletionLimit(share=20)
+
+
+def test_a_second_night_neither_shuffles_nor_rewrites_the_state(shop, only_shuffles):
+    state = shop.sync().state
+    files_before = set(state.read().inputFiles())
+    shop.sync(NEXT_DAY, sources=shop.sources("later", TODAY | {"same": NEW}))
+    assert shop.saved_prices() == STATE_AFTER | {"same": 2}
+    assert by_key(state.read(2), "item_code", "standard_unit_price") == STATE_AFTER
+    (added,) = set(state.read().inputFiles()) ^ files_before
+    assert list(bag(shop.spark.read.parquet(added), "item_code")) == [("same",)]
+
+    current = state.read(1)
+    shuffles = [physical_plan(state.pair_with(current, v)).count("Exchange") for v in (1, 2, 3)]
+    assert shuffles == [2, 1, 1]
