@@ -2,29 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightshelf.model.schemas import PIM_PRODUCT
+from nightshelf.functions.sql import literal
 from nightshelf.operators import catalog
 from nightshelf.operators.snapshot import current_rows
-from nightshelf.plans.inputs import read_upserts
-from nightshelf.sources.tables import read_sources, read_table, table_path
+from nightshelf.plans.inputs import catalog_copy, read_upserts
+from nightshelf.sinks.catalog import CatalogTable
+from nightshelf.sources.tables import read_sources, read_table
 from nightshelf.storage.scratch import materialize, new_folder
-from nightshelf.storage.versioned import VersionedTable
-
-
-def _catalog_copy(spark: SparkSession, tables_dir: str) -> VersionedTable:
-    """A table whose first version points to `pim_product`, and stays readable during a rewrite."""
-    table = VersionedTable(spark, new_folder(spark, "catalog"), PIM_PRODUCT)
-    table.commit([table_path(tables_dir, "pim_product")])
-    return table
 
 
 def merge_into_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert today's changes into the catalog; return every field of the result and its origin."""
-    table = _catalog_copy(spark, tables_dir)
+    return _merged_fields(catalog_copy(spark, tables_dir), read_upserts(spark, tables_dir))
+
+
+def merge_brand_into_catalog(
+    spark: SparkSession, tables_dir: str, product_line: str = "VORQ", rows_per_file: int = 500
+) -> DataFrame:
+    """Upsert one brand's changes into a catalog in order of code, rewriting only their files."""
+    table = CatalogTable(spark, new_folder(spark, "catalog"), rows_per_file)
+    table.save(read_table(spark, tables_dir, "pim_product"))
+    of_brand = read_upserts(spark, tables_dir).where(f"product_line = {literal(product_line)}")
+    return _merged_fields(table, of_brand)
+
+
+def _merged_fields(table: CatalogTable, rows: DataFrame) -> DataFrame:
     before = table.read()
-    sent = materialize(catalog.catalog_products(read_upserts(spark, tables_dir)), "sent-products")
-    table.save(catalog.merge_into_catalog(before, sent))
-    return catalog.merged_fields(table.read(), before, sent)
+    sent = materialize(catalog.catalog_products(rows), "sent-products")
+    return catalog.merged_fields(table.read(table.merge(sent)), before, sent)
 
 
 def catalog_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +40,7 @@ def catalog_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def disable_removed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disable and unlink the products that have left the ERP, since the sync never deletes."""
-    table = _catalog_copy(spark, tables_dir)
+    table = catalog_copy(spark, tables_dir)
     before = table.read()
     items = read_table(spark, tables_dir, "erp_item")
     removed = materialize(catalog.removed_products(before, items), "removed-products")

@@ -16,25 +16,33 @@ _LISTS = union_all(
     f" coalesce(array_to_string({entries}, ','), ''), NULL, '{origin}' FROM {table}"
     for a in ASSOCIATIONS
     for origin, table, entries in (
-        ("sent", "sent", tokens(a.column)),
+        ("sent", "merged", tokens(a.column)),
         ("kept", "pim_product", f"associations.{a.catalog_field}"),
     )
 )
 
-MERGE_INTO_CATALOG_SQL = f"""{_WITH_HELD},
+
+def _merged_fields(condition: str) -> str:
+    return f"""{_WITH_HELD},
+merged AS (FROM sent WHERE {condition}),
 offered AS (
     SELECT identifier, 'values' AS section, attribute AS field, data, unit, 'sent' AS origin
-    FROM ({attributes_of("upserts")}) WHERE data IS NOT NULL
+    FROM ({attributes_of("merged")}) WHERE data IS NOT NULL
     UNION ALL SELECT identifier, 'values', attribute, data, unit, 'kept' FROM held
     UNION ALL {_LISTS}),
 products AS (
     SELECT identifier, coalesce(s.enabled, p.enabled) AS enabled,
            CASE WHEN p.enabled IS NULL THEN 'inserted' WHEN s.enabled IS NULL THEN 'untouched'
                 ELSE 'updated' END AS action
-    FROM pim_product p FULL JOIN sent s USING (identifier))
+    FROM pim_product p FULL JOIN merged s USING (identifier))
 FROM offered JOIN products USING (identifier)
 QUALIFY origin = max(origin) OVER (PARTITION BY identifier, section, field)"""
 
+
+MERGE_INTO_CATALOG_SQL = _merged_fields("true")
+
+MERGE_BRAND_INTO_CATALOG_SQL = _merged_fields("product_line = 'VORQ'")
+
 # Source amounts have two places, so a held amount can only be equal if any further ones are zeros.
 CATALOG_DRIFT_SQL = rf"""{_WITH_HELD},
 findings AS (

@@ -9,8 +9,9 @@ from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.diff import changed_rows, pair_rows, upserts
 from nightshelf.operators.documents import build_documents
 from nightshelf.operators.snapshot import current_rows
+from nightshelf.sinks.catalog import CatalogTable
 from nightshelf.sinks.outputs import Outputs
-from nightshelf.sources.tables import SOURCE_TABLES, Sources, read_tables
+from nightshelf.sources.tables import SOURCE_TABLES, Sources, read_tables, table_path
 from nightshelf.storage.scratch import materialize, new_folder
 
 # The day of the sources, unless a plan is given another; `last_snapshot` is of the day before.
@@ -47,3 +48,10 @@ def stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_outputs(spark: SparkSession) -> Outputs:
     """An empty output folder."""
     return Outputs(spark, new_folder(spark, "output"))
+
+
+def catalog_copy(spark: SparkSession, tables_dir: str) -> CatalogTable:
+    """A new catalog table whose first version lists the files of `pim_product`."""
+    table = CatalogTable(spark, new_folder(spark, "catalog"))
+    table.adopt(table_path(tables_dir, "pim_product"))
+    return table

@@ -10,6 +10,7 @@ it wants is taken.
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -50,16 +51,19 @@ class VersionedTable:
     def folders(self, version: int | None = None) -> list[str]:
         """The data folders of a version, by default the latest."""
         version = self.latest_version() if version is None else version
-        if version == 0:
-            return []
-        if not self._is_committed(version):
-            raise LookupError(f"{self.path} has no version {version}")
-        commit = files.read_record(self.spark, self._commit_path(version))
         return [
             f"{self.path}/{folder}" if folder.startswith("data/") else folder
-            for folder in commit["folders"]
+            for folder in self.notes(version)["folders"]
         ]
 
+    def notes(self, version: int) -> dict[str, Any]:
+        """What the commit of a version has recorded."""
+        if version == 0:
+            return {"folders": []}
+        if not self._is_committed(version):
+            raise LookupError(f"{self.path} has no version {version}")
+        return files.read_record(self.spark, self._commit_path(version))
+
     def read(self, version: int | None = None, also: Sequence[StructField] = ()) -> DataFrame:
         """The rows of a version, by default the latest. Later commits do not affect the result.
 
@@ -84,14 +88,14 @@ class VersionedTable:
         names = files.list_names(self.spark, folder)
         return {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in names}
 
-    def commit(self, folders: Sequence[str], based_on: int | None = None) -> int:
+    def commit(self, folders: Sequence[str], based_on: int | None = None, **notes: Any) -> int:
         """Make `folders` the version after `based_on`, by default after the latest, and return it.
 
         Folders of earlier versions can be listed again, and so can a Parquet table elsewhere;
         nothing is copied. Repeating a commit that already succeeded does nothing.
         """
         version = (self.latest_version() if based_on is None else based_on) + 1
-        commit = {"folders": [self._portable(folder) for folder in folders]}
+        commit = {"folders": [self._portable(folder) for folder in folders], **notes}
         try:
             files.create_record(self.spark, self._commit_path(version), commit)
         except FileExistsError:
