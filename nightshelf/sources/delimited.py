@@ -3,12 +3,13 @@
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql.types import DecimalType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from nightshelf.functions.casts import exact_cast, is_misfit
 from nightshelf.functions.sql import literal, quoted, string_map, struct_of
-from nightshelf.functions.text import matches
-from nightshelf.model.schemas import BOOLEAN, DATE, TEXT, TIME, schema_of
+from nightshelf.model.schemas import TEXT, schema_of
 from nightshelf.operators.columns import strip_trailing_spaces
+from nightshelf.sources.csv_splits import by_size, split_records
 from nightshelf.sources.loads import LoadResult
 
 # RFC 4180 quoting. Null is an empty field and '' is a quoted one; nothing is trimmed.
@@ -21,12 +22,8 @@ DIALECT = {
 }
 
 _MISSHAPEN = "_misshapen_record"
-_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_SHAPES = {
-    DATE: _DAY,
-    TIME: _DAY + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6}0*)?",
-    BOOLEAN: "(?i:true|false|0|1)",
-}
+# Spark reads both '' and null as null, unless its marker for null is a text that never occurs.
+_NULL_MARKER = uuid.uuid4().hex
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -37,12 +34,10 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     """A reader of such files, which fails if a header does not match the schema.
 
-    Values may hold line breaks, so a file is read by one task: export to many files.
+    Values may hold line breaks, so it reads each file in one task. `parse_csv` splits large ones.
     """
-    # Spark reads both '' and null as null, unless its marker for null is a text that never occurs.
-    null_marker = uuid.uuid4().hex
     return spark.read.format("csv").schema(schema).options(
-        **DIALECT, header=True, enforceSchema=False, multiLine=True, nullValue=null_marker
+        **DIALECT, header=True, enforceSchema=False, multiLine=True, nullValue=_NULL_MARKER
     )
 
 
@@ -51,12 +46,12 @@ def parse_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     `record` is the text of a misfit and null otherwise. `bad_column` names its first value that
     does not fit its type; a record with too few or too many fields need not have one.
+    A file that is larger than `spark.sql.files.maxPartitionBytes` is read by several tasks.
     """
-    as_texts = schema_of(**dict.fromkeys([*schema.names, _MISSHAPEN], TEXT))
-    texts = csv_reader(spark, as_texts).option("columnNameOfCorruptRecord", _MISSHAPEN).load(path)
-    typed = {field.name: _exactly(field) for field in schema}
+    texts = _read_texts(spark, path, schema.names)
+    typed = {f.name: exact_cast(quoted(f.name), TEXT, f.dataType) for f in schema}
     misfits = [
-        f"IF({quoted(f.name)} <> '' AND {typed[f.name]} IS NULL, {literal(f.name)}, NULL)"
+        f"IF({is_misfit(quoted(f.name), TEXT, f.dataType)}, {literal(f.name)}, NULL)"
         for f in schema
         if f.dataType != TEXT
     ]
@@ -70,13 +65,22 @@ def parse_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-def _exactly(field: StructField) -> str:
-    """SQL for a text as its field's type, or null. A bare cast would round, fill in or cut off."""
-    text, kind = quoted(field.name), field.dataType
-    value, shape = f"try_cast({text} AS {kind.simpleString()})", _SHAPES.get(kind)
-    if isinstance(kind, DecimalType):
-        shape = rf"[+-]?[0-9]*(\.[0-9]{{0,{kind.scale}}}0*)?"
-    return f"IF({matches(text, rf'\A *{shape} *\z')}, {value}, NULL)" if shape else value
+def _read_texts(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """Each record's values as texts, and its whole text if it has too few or too many."""
+    schema = schema_of(**dict.fromkeys([*names, _MISSHAPEN], TEXT))
+    whole_files = csv_reader(spark, schema).option("columnNameOfCorruptRecord", _MISSHAPEN)
+    small, large = by_size(spark, path)
+    if not large:
+        return whole_files.load(path)
+    records, irregular = split_records(spark, large, names)
+    options = DIALECT | {"nullValue": _NULL_MARKER, "columnNameOfCorruptRecord": _MISSHAPEN}
+    # The parser drops a U+FEFF with which its input starts, so a value is put before each record.
+    layout = literal(", ".join(f"{quoted(name)} STRING" for name in ["_lead", *schema.names]))
+    values = f"inline(array(from_csv('-,' || record, {layout}, {string_map(options)})))"
+    parsed = records.selectExpr(values).selectExpr(
+        *map(quoted, names), f"substr({_MISSHAPEN}, 3) AS {_MISSHAPEN}"
+    )
+    return parsed.union(whole_files.load(small + irregular))
 
 
 def load_erp_export(spark: SparkSession, path: str, schema: StructType, folder: str) -> LoadResult:

@@ -6,9 +6,10 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from nightshelf.functions.sql import quoted
+from nightshelf.functions.casts import exact_cast, is_lossless, is_misfit
+from nightshelf.functions.sql import literal, quoted
 from nightshelf.model.schemas import TABLES
 from nightshelf.session import side_by_side
 from nightshelf.storage import files
@@ -45,14 +46,24 @@ def require_columns(table: str, found: Iterable[str], needed: Iterable[str]) ->
 def under_declared_names(
     rows: DataFrame, table: str, schema: StructType, stored_as: Mapping[str, str]
 ) -> DataFrame:
-    """The columns of `schema`, from a table that has some of them under other names."""
+    """The columns of `schema`, from a table that has some of them under other names or types.
+
+    Reading a value that its declared type cannot hold fails, since it would be published altered.
+    """
     stored = [stored_as.get(name, name) for name in schema.names]
     require_columns(table, rows.columns, stored)
+    stored_types = {column.name.lower(): column.dataType for column in rows.schema}
+
+    def converted(name: str, declared: DataType) -> str:
+        conversion = (quoted(name), stored_types[name.lower()], declared)
+        if is_lossless(*conversion[1:]):
+            return f"CAST({quoted(name)} AS {declared.simpleString()})"
+        complaint = literal(f"column {name} of table {table} does not fit {declared.simpleString()}: ")
+        failure = f"raise_error({complaint} || string({quoted(name)}))"
+        return f"IF({is_misfit(*conversion)}, {failure}, {exact_cast(*conversion)})"
+
     return rows.selectExpr(
-        *(
-            f"CAST({quoted(name)} AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
-            for name, column in zip(stored, schema)
-        )
+        *(f"{converted(name, c.dataType)} AS {quoted(c.name)}" for name, c in zip(stored, schema))
     )
 
 

@@ -8,12 +8,18 @@ from decimal import Decimal
 import pytest
 
 from nightshelf.model import schemas
-from nightshelf.model.schemas import AMOUNT, DATE, TEXT, schema_of
+from nightshelf.model.schemas import AMOUNT, DATE, INT, TEXT, schema_of
 from nightshelf.operators.snapshot import build_snapshot
 from nightshelf.sources import delimited, json_lines
 from nightshelf.sources.jdbc import SPLIT_COLUMNS, Database
 from nightshelf.sources.settings import read_configured_sources
-from nightshelf.sources.tables import SOURCE_TABLES, read_sources, read_table, read_two_sources
+from nightshelf.sources.tables import (
+    SOURCE_TABLES,
+    read_sources,
+    read_table,
+    read_two_sources,
+    under_declared_names,
+)
 from tests.support import bag, by_key, frame
 
 
@@ -167,3 +173,24 @@ def test_wrong_settings_are_refused_by_name(spark, awkward_dir, tmp_path, names,
     (tmp_path / "settings.json").write_text(json.dumps(settings))
     with pytest.raises(ValueError, match=complaint):
         read_configured_sources(spark, str(tmp_path / "settings.json"))
+
+
+@pytest.mark.parametrize(
+    ("declared", "fitting", "loaded", "misfit"),
+    [
+        (AMOUNT, "19.9900", Decimal("19.99"), "19.9990"),
+        (AMOUNT, "'19.9'", Decimal("19.90"), "'19.999'"),
+        (AMOUNT, "double('NaN')", None, "1e11"),
+        (INT, "2.0D", 2, "2.7D"),
+        (INT, "5L", 5, "5000000000L"),
+        (DATE, "TIMESTAMP_NTZ '2020-01-02'", date(2020, 1, 2), "TIMESTAMP_NTZ '2020-01-02 03:00'"),
+    ],
+)
+def test_a_stored_value_that_a_cast_would_alter_fails(spark, declared, fitting, loaded, misfit):
+    def load(value):
+        stored = spark.sql(f"SELECT explode(array({value}, NULL)) AS `Own Name`")
+        return under_declared_names(stored, "Article", schema_of(a=declared), {"a": "Own Name"})
+
+    assert load(fitting).collect() == [(loaded,), (None,)]
+    with pytest.raises(Exception, match="column Own Name of table Article does not fit"):
+        load(misfit).collect()
