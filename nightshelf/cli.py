@@ -36,6 +36,7 @@ from nightshelf.sinks.publish import RequestLimits
 from nightshelf.sources.jdbc import Database
 from nightshelf.sources.settings import read_configured_sources
 from nightshelf.sources.tables import Sources, read_sources, read_two_sources
+from nightshelf.storage.published import locate
 from nightshelf.storage.scratch import working_tables
 from nightshelf.streaming import products as product_streams
 from nightshelf.streaming import responses as response_streams
@@ -108,7 +109,7 @@ def _pim() -> RemotePim:
 
 
 def _limits(options: argparse.Namespace) -> RequestLimits:
-    return RequestLimits(options.batch_size, options.max_concurrent)
+    return RequestLimits(options.batch_size, options.max_concurrent, max_bytes=options.max_bytes)
 
 
 def _scope(options: argparse.Namespace) -> Scope:
@@ -176,6 +177,11 @@ def _stream_items(options: argparse.Namespace) -> None:
     _follow_inbox(job, options)
 
 
+def _locate(options: argparse.Namespace) -> None:
+    for path in locate(build_session(), options.folder.rstrip("/")):
+        print(path)
+
+
 def _list_plans(options: argparse.Namespace) -> None:
     for name, plan in available_plans().items():
         print(f"{name:26}{inspect.getdoc(plan).splitlines()[0]}")
@@ -209,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     sending = argparse.ArgumentParser(add_help=False)
     sending.add_argument("--output", required=True, help="the folder for responses and reports")
     sending.add_argument("--batch-size", type=int, default=100, help="payloads per request")
+    sending.add_argument("--max-bytes", type=int, default=RequestLimits.max_bytes, help="per request")
     sending.add_argument("--max-concurrent", type=int, default=8, help="requests open at once")
 
     streaming = argparse.ArgumentParser(add_help=False)
@@ -248,6 +255,9 @@ def _parser() -> argparse.ArgumentParser:
     purpose = "put the documents of arriving ERP items into an outbox"
     command("stream-items", _stream_items, purpose, reading, stateful, streaming)
 
+    where = command("locate", _locate, "print the paths to read for an output table or export")
+    where.add_argument("folder", help="such as OUTPUT/error_report or OUTPUT/documents/run=20250307")
+
     command("plans", _list_plans, "list the ready-made reports and rehearsals")
     plan = command("plan", _run_plan, "run one of them")
     plan.add_argument("name", choices=available_plans(), metavar="NAME")

@@ -10,7 +10,7 @@ from nightshelf.plans.inputs import RUN_ID, new_outputs, stored_documents
 from nightshelf.sinks import publish
 from nightshelf.sources.tables import read_sources, read_table
 from nightshelf.transports.remote import RemotePim
-from nightshelf.transports.stand_in import single_item_pim, stand_in_pim
+from nightshelf.transports.stand_in import single_item_pim, stand_in_pim, with_size_limit
 
 _ANSWER = ("identifier", "phase", "status_code", "message")
 
@@ -23,6 +23,13 @@ def publish_documents(spark: SparkSession, tables_dir: str, batch_size: int = 10
     return responses.select(*_ANSWER)
 
 
+def publish_size_limited(spark: SparkSession, tables_dir: str, pim_bytes: int = 8_000) -> DataFrame:
+    """Send today's changes to a PIM with an unknown size limit; only oversized payloads fail."""
+    pim = with_size_limit(stand_in_pim, pim_bytes)
+    documents = stored_documents(spark, tables_dir)
+    return publish.publish(documents, pim, new_outputs(spark), RUN_ID).select(*_ANSWER)
+
+
 def publish_to_remote_pim(
     spark: SparkSession, tables_dir: str, max_concurrent: int = 8
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of `publishing` in DuckDB SQL."""
 
+from nightshelf.plans.documents_sql import PAYLOAD_AUDIT_WRITE_SQL
 from nightshelf.plans.responses_sql import RESPONSE_TABLES
 from nightshelf.plans.shared_sql import WITH_PRODUCTS, documents_of
 
@@ -10,6 +11,11 @@ UNION ALL
 SELECT identifier, 'associations', associations_status,
        CASE associations_status WHEN 422 THEN 'empty product code' END FROM sent"""
 
+PUBLISH_SIZE_LIMITED_SQL = f"""
+SELECT identifier, phase, if(strlen(payload) > 8000, 413, status_code) AS status_code,
+       if(strlen(payload) > 8000, 'payload too large', message) AS message
+FROM ({PUBLISH_DOCUMENTS_SQL}) JOIN ({PAYLOAD_AUDIT_WRITE_SQL}) USING (identifier, phase)"""
+
 UPSERT_PER_ITEM_SQL = f"""{WITH_PRODUCTS},
 tried AS (
     SELECT identifier, CASE WHEN length(description) > 4000 THEN 'payload too large'

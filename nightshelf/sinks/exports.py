@@ -1,7 +1,7 @@
 """Files for the PIM's bulk import, and the ready and quarantine folders of a validation.
 
 Each export has a fixed name inside the folder given, and exporting again replaces it. Each
-function returns what it wrote, read back.
+function returns what it wrote, read back; `published.locate` finds the files later.
 """
 
 from collections.abc import Sequence
@@ -13,14 +13,13 @@ from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap
 from nightshelf.operators.documents import measure_columns, payload_json
 from nightshelf.operators.validation import DEFAULT_RULES, Rule, check_documents
 from nightshelf.sources.delimited import csv_reader, csv_writer
-from nightshelf.storage import files
+from nightshelf.storage.published import publishing
 
 
 def export_json_lines(documents: DataFrame, folder: str) -> DataFrame:
     """Write one document per line to `documents.jsonl`; returns each line's identifier and text."""
-    path = f"{folder}/documents.jsonl"
-    with files.replacing(documents.sparkSession, path) as draft:
-        documents.selectExpr(payload_json()).write.text(draft)
+    with publishing(documents.sparkSession, f"{folder}/documents.jsonl") as path:
+        documents.selectExpr(payload_json()).write.text(path)
     return documents.sparkSession.read.text(path).selectExpr(
         "get_json_object(value, '$.identifier') AS identifier", "value AS document"
     )
@@ -30,10 +29,9 @@ def export_measures(
     rows: DataFrame, folder: str, attribute_map: AttributeMap = DEFAULT_MAP
 ) -> DataFrame:
     """Write each product's measures and their units to `measures.csv`."""
-    path = f"{folder}/measures.csv"
     flat = measure_columns(rows, attribute_map)
-    with files.replacing(rows.sparkSession, path) as draft:
-        csv_writer(flat).save(draft)
+    with publishing(rows.sparkSession, f"{folder}/measures.csv") as path:
+        csv_writer(flat).save(path)
     return csv_reader(rows.sparkSession, flat.schema).load(path)
 
 
@@ -51,15 +49,14 @@ def screen_documents(
     attribute_map: AttributeMap = DEFAULT_MAP,
 ) -> Screening:
     """In one pass, sort documents into `screened/verdict=ready` and `.../verdict=quarantined`."""
-    path = f"{folder}/screened"
     checked = check_documents(documents, rules, attribute_map).selectExpr(
         "identifier",
         f"{payload_json()} AS document",
         "violations",
         "IF(size(violations) = 0, 'ready', 'quarantined') AS verdict",
     )
-    with files.replacing(documents.sparkSession, path) as draft:
-        checked.write.partitionBy("verdict").parquet(draft)
+    with publishing(documents.sparkSession, f"{folder}/screened") as path:
+        checked.write.partitionBy("verdict").parquet(path)
     stored = documents.sparkSession.read.schema(checked.schema).parquet(path)
     return Screening(
         ready=stored.where("verdict = 'ready'").select("identifier", "document"),

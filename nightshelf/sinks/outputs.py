@@ -9,17 +9,19 @@
     error_report/run=<id>/                     CSV, one row per rejected product
     item_errors/run=<id>/                      CSV, one row per failure of a per-item upsert
     journal/run=<id>/                          the steps that a nightly run has finished
-    alerts/                                    Parquet, one row per run and kind of failure
+    alerts/batch=<name>/                       Parquet, one row per run and kind of failure
 
+Each of these is published by a marker (see `storage.published`), so it shows whole or not at all.
 Writing a run again replaces that run's part of a table and touches no other run.
 """
 
+import uuid
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from nightshelf.functions.sql import lookup
 from nightshelf.functions.status import accepted
 from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap
 from nightshelf.model.phases import PHASES, WHOLE_DOCUMENT
@@ -40,6 +42,7 @@ from nightshelf.session import side_by_side
 from nightshelf.sources.delimited import csv_reader, csv_writer
 from nightshelf.sources.tables import no_rows
 from nightshelf.storage import files
+from nightshelf.storage.published import is_published, locate, publishing, publishing_parts
 from nightshelf.storage.scratch import WorkingTable
 
 # `attempt` tells which start of a resumed run sent the payload.
@@ -74,6 +77,14 @@ ALERT = schema_of(
     report_path=TEXT,
 )
 
+# The table and phase of the report that goes with each kind of alert.
+_ATTACHMENTS = {
+    VALIDATION: ("error_report", None),
+    PER_ITEM: ("item_errors", None),
+    STOPPED: ("change_summary", None),
+    **{kind: ("transport_errors", phase) for phase, kind in TRANSPORT_KINDS.items()},
+}
+
 
 class Outputs:
     """Writes and reads the tables of an output folder. Readers cover one run, or else all."""
@@ -85,7 +96,7 @@ class Outputs:
     def path(
         self,
         table: str,
-        run_id: int | str | None = None,
+        run_id: int | None = None,
         phase: str | None = None,
         wave: int | None = None,
     ) -> str:
@@ -94,12 +105,15 @@ class Outputs:
         given = (f"{name}={value}" for name, value in parts.items() if value is not None)
         return "/".join([self.root, table, *given])
 
+    def locate(self, table: str, run_id: int | None = None, phase: str | None = None) -> list[str]:
+        """The paths to read for what has been published of a table, a run or a phase."""
+        return locate(self.spark, self.path(table, run_id, phase))
+
     def write_change_summary(self, summary: DataFrame, run_id: int) -> DataFrame:
         """Record what a run would change per column, and return the record."""
-        path = self.path("change_summary", run_id)
-        with files.replacing(self.spark, path) as draft:
+        with publishing(self.spark, self.path("change_summary", run_id)) as draft:
             summary.write.parquet(draft)
-        return self.spark.read.schema(summary.schema).parquet(path)
+        return self.spark.read.schema(summary.schema).parquet(draft)
 
     def write_documents(
         self, rows: DataFrame, run_id: int, attribute_map: AttributeMap = DEFAULT_MAP
@@ -109,16 +123,16 @@ class Outputs:
         Sorting reads its input twice, so pass stored rows. They are sorted while still flat.
         """
         documents = build_documents(rows.orderBy(attribute_map.key_column), attribute_map)
-        with files.replacing(self.spark, self.path("documents", run_id)) as draft:
+        with publishing(self.spark, self.path("documents", run_id)) as draft:
             documents.write.parquet(draft)
 
     def documents(self, run_id: int) -> DataFrame:
         """The recorded documents of a run."""
-        return self.spark.read.parquet(self.path("documents", run_id))
+        return self.spark.read.parquet(*self.locate("documents", run_id))
 
     def write_document_lines(self, run_id: int) -> None:
         """Record a run's documents also as they go out when sent whole, one to a line."""
-        with files.replacing(self.spark, self.path("document_lines", run_id)) as draft:
+        with publishing(self.spark, self.path("document_lines", run_id)) as draft:
             self.documents(run_id).selectExpr(payload_json()).write.text(draft)
 
     def payload_files(
@@ -126,16 +140,16 @@ class Outputs:
     ) -> list[str]:
         """The files of a phase's payloads, in a fixed order. Only the first call writes them."""
         folder = self.path("payloads", run_id, phase)
-        if not files.exists(self.spark, folder):
-            with files.replacing(self.spark, folder) as draft:
+        if not is_published(self.spark, folder):
+            with publishing(self.spark, folder) as draft:
                 payloads.write.option("maxRecordsPerFile", per_file).parquet(draft)
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, folder)]
+        return files.list_files(self.spark, locate(self.spark, folder))
 
     def write_responses(
         self, responses: DataFrame, run_id: int, phase: str, wave: int | None = None
     ) -> None:
         """Store the responses of one phase, or of one wave of it."""
-        with files.replacing(self.spark, self.path("responses", run_id, phase, wave)) as draft:
+        with publishing(self.spark, self.path("responses", run_id, phase, wave)) as draft:
             responses.write.parquet(draft)
 
     def responses(self, run_id: int | None = None) -> DataFrame:
@@ -147,7 +161,7 @@ class Outputs:
         """Log each document that a run sent whole and in vain, and return the log."""
         failed = self.responses(run_id).where(f"phase = '{WHOLE_DOCUMENT}' AND NOT {accepted()}")
         log = failed.selectExpr("identifier", "coalesce(message, 'status ' || status_code) error")
-        with files.replacing(self.spark, self.path("item_errors", run_id)) as draft:
+        with publishing(self.spark, self.path("item_errors", run_id)) as draft:
             csv_writer(log).save(draft)
         return self.item_errors(run_id)
 
@@ -164,8 +178,9 @@ class Outputs:
         """Give each phase of a run that has no log an empty one, to show that nothing failed."""
         for phase in PHASES:
             path = self.path("transport_errors", run_id, phase)
-            if not files.exists(self.spark, path):
-                csv_writer(no_rows(self.spark, TRANSPORT_ERROR)).save(path)
+            if not is_published(self.spark, path):
+                with publishing(self.spark, path) as draft:
+                    csv_writer(no_rows(self.spark, TRANSPORT_ERROR)).save(draft)
 
     def transport_errors(self, run_id: int | None = None) -> DataFrame:
         """The logged failed requests."""
@@ -190,16 +205,18 @@ class Outputs:
         return stored if run_id is None else stored.where(f"run_id = {run_id}")
 
     def write_alerts(self, failures: DataFrame, routes: Mapping[str, Route]) -> None:
-        """Raise an alert for each dated failure count whose run has none of that kind yet."""
-        tables = {VALIDATION: "error_report", PER_ITEM: "item_errors", STOPPED: "change_summary"}
-        attachments = {kind: self.path(table, "<run>") for kind, table in tables.items()} | {
-            kind: self.path("transport_errors", "<run>", phase)
-            for phase, kind in TRANSPORT_KINDS.items()
-        }
-        report_path = f"replace({lookup('kind', attachments)}, '<run>', string(run_id))"
-        new = failures.join(self.alerts(), ["run_id", "kind"], "left_anti")
-        alerts = route_alerts(new.selectExpr("*", f"{report_path} AS report_path"), routes)
-        alerts.write.mode("append").parquet(self.path("alerts"))
+        """Raise an alert for each dated failure count whose run has none of that kind yet.
+
+        There is one count per published report, so they are few enough to look those up.
+        """
+        new = failures.join(self.alerts(), ["run_id", "kind"], "left_anti").toArrow()
+        if not new.num_rows:
+            return
+        reports = [self._report_path(row["run_id"], row["kind"]) for row in new.to_pylist()]
+        attached = new.append_column("report_path", pa.array(reports, pa.string()))
+        alerts = route_alerts(self.spark.createDataFrame(attached), routes)
+        with publishing(self.spark, f"{self.path('alerts')}/batch={uuid.uuid4().hex}") as draft:
+            alerts.coalesce(1).write.parquet(draft)
 
     def report_failures(
         self,
@@ -220,9 +237,13 @@ class Outputs:
         self.write_alerts(failure_counts(responses, report.rows).join(run_dates, "run_id"), routes)
         report.drop()
 
+    def _report_path(self, run_id: int, kind: str) -> str | None:
+        table, phase = _ATTACHMENTS[kind]
+        return next(iter(self.locate(table, run_id, phase)), None)
+
     def _replace_runs(self, rows: DataFrame, table: str, *part_columns: str) -> None:
-        with files.replacing_parts(self.spark, self.path(table)) as draft:
+        with publishing_parts(self.spark, self.path(table), len(part_columns)) as draft:
             csv_writer(rows).partitionBy(*part_columns).save(draft)
 
     def _load(self, reader: DataFrameReader, path: str) -> DataFrame:
-        return reader.option("recursiveFileLookup", "true").load(files.if_present(self.spark, path))
+        return reader.option("recursiveFileLookup", "true").load(locate(self.spark, path))

@@ -17,13 +17,21 @@ from nightshelf.model.phases import PHASES, WHOLE_DOCUMENT
 from nightshelf.operators.columns import aggregate, pick
 from nightshelf.operators.documents import payload_json
 from nightshelf.sinks.outputs import STORED_RESPONSE, Outputs
-from nightshelf.storage import files
-from nightshelf.transports.delivery import DELIVERY_SCHEMA, RequestErrors, Transport, deliver
+from nightshelf.storage.published import is_published
+from nightshelf.transports.delivery import (
+    DELIVERY_SCHEMA,
+    RequestErrors,
+    Sender,
+    Transport,
+    deliver,
+)
 
 
 @dataclass(frozen=True)
 class RequestLimits:
-    """How many payloads a request may hold, and how many requests may be open at once.
+    """How many payloads and bytes a request may hold, and how many may be open at once.
+
+    A PIM that takes fewer bytes costs each task a few refused requests; see `Sender`.
 
     Without `max_concurrent`, every running task has one open request. With it, a phase goes out in
     waves of that many tasks, each with up to about `payloads_per_task`. `request_errors` are the
@@ -34,9 +42,10 @@ class RequestLimits:
     max_concurrent: int | None = None
     payloads_per_task: int = 10_000
     request_errors: RequestErrors = ()
+    max_bytes: int = 4 << 20
 
     def __post_init__(self) -> None:
-        limits = (self.batch_size, self.max_concurrent, self.payloads_per_task)
+        limits = (self.batch_size, self.max_concurrent, self.payloads_per_task, self.max_bytes)
         if any(limit is not None and limit < 1 for limit in limits):
             raise ValueError("request limits must be at least 1")
 
@@ -58,13 +67,8 @@ def publish_phase(
     Under `max_concurrent` the payloads are first stored, by all cores. A wave's responses appear
     all at once and mark it as done, so calling this again for the run sends only the other waves.
     """
-    send = partial(
-        deliver,
-        transport=transport,
-        phase=phase,
-        batch_size=limits.batch_size,
-        errors=limits.request_errors,
-    )
+    sender = Sender(transport, phase, limits.batch_size, limits.max_bytes, limits.request_errors)
+    send = partial(deliver, sender=sender)
 
     def responses_to(payloads: DataFrame, first_task: int = 0) -> DataFrame:
         schema = from_arrow_schema(DELIVERY_SCHEMA, prefer_timestamp_ntz=True)
@@ -83,7 +87,7 @@ def publish_phase(
         return
     stored = outputs.payload_files(payloads, run_id, phase, limits.payloads_per_task)
     for wave, paths in enumerate(batched(stored, tasks)):
-        if not files.exists(outputs.spark, outputs.path("responses", run_id, phase, wave)):
+        if not is_published(outputs.spark, outputs.path("responses", run_id, phase, wave)):
             part = outputs.spark.read.schema(payloads.schema).parquet(*paths)
             responses = responses_to(part.repartition(tasks), first_task=wave * tasks)
             outputs.write_responses(responses, run_id, phase, wave)

@@ -6,13 +6,21 @@ Spark's readers.
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import closing
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The schemes of stores that show a new file only once it is complete, and that rename by copying.
+OBJECT_STORES = frozenset({"s3", "s3a", "s3n", "gs", "oss", "cosn", "obs"})
+
+# Hadoop's option that has the store itself refuse a second writer, where the connector supports it.
+_ONLY_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` of a path."""
@@ -46,6 +54,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The sorted files that a reader of some files or folders would read."""
+    return sorted(map(unquote, spark.read.format("binaryFile").load(list(paths)).inputFiles()))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is free."""
     file_system, location = locate(spark, source)
@@ -56,29 +69,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-@contextmanager
-def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Give a draft path to write to, which takes the place of `folder` once it is complete.
-
-    Spark's overwrite mode deletes the old content before it has the new. Here a failed write
-    leaves the old content in place, and a successful one keeps it beside under a hidden name.
-    """
-    draft = _hidden_beside(folder, "draft")
-    yield draft
-    _put_in_place(spark, draft, folder)
-
-
-@contextmanager
-def replacing_parts(spark: SparkSession, table: str) -> Iterator[str]:
-    """Like `replacing`, for each folder written into the draft. Other parts of `table` stay."""
-    draft = _hidden_beside(f"{table}/parts", "draft")
-    yield draft
-    for name in list_names(spark, draft):
-        _put_in_place(spark, f"{draft}/{name}", f"{table}/{name}")
-    file_system, emptied = locate(spark, draft)
-    file_system.delete(emptied, True)
-
-
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a file that `create_record` wrote."""
     file_system, location = locate(spark, path)
@@ -91,22 +81,22 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def create_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Create a small JSON file that readers see whole or not at all. It must not exist yet."""
-    draft = _hidden_beside(path, "draft")
-    file_system, location = locate(spark, draft)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(json.dumps(record).encode())
-    finally:
-        stream.close()
-    move(spark, draft, path)
+    content = json.dumps(record).encode()
+    if absolute(spark, path).partition(":")[0] in OBJECT_STORES:
+        _create(spark, path, content)
+    else:
+        parent, _, name = path.rpartition("/")
+        _create(spark, draft := f"{parent}/.{name}.draft-{uuid.uuid4().hex}", content)
+        move(spark, draft, path)
 
 
-def _put_in_place(spark: SparkSession, draft: str, folder: str) -> None:
-    if exists(spark, folder):
-        move(spark, folder, _hidden_beside(folder, "replaced"))
-    move(spark, draft, folder)
-
-
-def _hidden_beside(path: str, tag: str) -> str:
-    parent, _, name = path.rpartition("/")
-    return f"{parent}/.{name}.{tag}-{uuid.uuid4().hex}"
+def _create(spark: SparkSession, path: str, content: bytes) -> None:
+    file_system, location = locate(spark, path)
+    request = file_system.createFile(location).recursive().overwrite(False)
+    try:
+        with closing(request.opt(_ONLY_IF_ABSENT, "true").build()) as stream:
+            stream.write(content)
+    except Py4JJavaError as error:
+        if file_system.exists(location):
+            raise FileExistsError(path) from error
+        raise

@@ -28,7 +28,7 @@ from nightshelf.operators.nights import preferred_per_night, successive_changes
 from nightshelf.operators.snapshot import enrich_items, preferred_content
 from nightshelf.session import side_by_side
 from nightshelf.sources.tables import Sources
-from nightshelf.storage import files
+from nightshelf.storage.published import is_published, locate, publishing
 from nightshelf.storage.scratch import materialize
 from nightshelf.streaming.base import StreamJob
 from nightshelf.streaming.tables import UpsertTable
@@ -115,18 +115,18 @@ class ItemSync(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         folder = f"{self._outbox}/batch={batch_id}"
-        if files.exists(self.spark, folder):
+        if is_published(self.spark, folder):
             return
         changes = self._changes(batch)
         documents = build_documents(changes, self._attribute_map, ["source_code", "change_type"])
         entries = documents.selectExpr(
-            "source_code", "identifier", "change_type", f"{payload_json()} AS document"
+            *OUTBOX.names[:3], f"{payload_json()} AS document", f"{batch_id}L AS batch"
         )
-        with files.replacing(self.spark, folder) as draft:
+        with publishing(self.spark, folder) as draft:
             entries.write.parquet(draft)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(OUTBOX).parquet(*files.if_present(self.spark, self._outbox))
+        return self.spark.read.schema(OUTBOX).parquet(*locate(self.spark, self._outbox))
 
     def _changes(self, items: DataFrame) -> DataFrame:
         narrow = _only_codes(materialize(item_codes(items), "arrived-codes"))

@@ -1,11 +1,15 @@
 """What a transport is, and the loop in which a task feeds it."""
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
-from itertools import count
+from functools import partial
+from http import HTTPStatus
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 
 
@@ -21,6 +25,13 @@ class TransportError(OSError):
     """A request failed as a whole, so nothing is known about its payloads."""
 
 
+class RequestTooLarge(TransportError):
+    """The PIM refused a request for its size, and took none of its payloads."""
+
+
+# The answer for a payload that is refused as too large even in a request of its own.
+TOO_LARGE = Answer(HTTPStatus.REQUEST_ENTITY_TOO_LARGE.value, "payload too large")
+
 # Makes one request: takes the phase and JSON payloads, and returns an answer for each, in order.
 # It raises an OSError, or an exception named in `RequestLimits.request_errors`, if the request
 # fails; any other exception is a bug and fails the job.
@@ -43,23 +54,64 @@ DELIVERY_SCHEMA = pa.schema(
 def make_request(
     transport: Transport, phase: str, payloads: Sequence[str], errors: RequestErrors = ()
 ) -> Sequence[Answer]:
-    """The answers to one request. If it fails, each payload gets no status and the error's text."""
+    """The answers to one request. If it fails, each payload gets no status and the error's text.
+
+    `RequestTooLarge` is passed on, unless the request cannot be made smaller.
+    """
     try:
         answers = transport(phase, payloads)
         if len(answers) != len(payloads):
             raise TransportError(f"{len(answers)} answers to {len(payloads)} payloads")
         return answers
+    except RequestTooLarge:
+        if len(payloads) > 1:
+            raise
+        return [TOO_LARGE]
     except (OSError, *errors) as error:
         return [Answer(None, str(error) or type(error).__name__)] * len(payloads)
 
 
+class Sender:
+    """Packs payloads into requests of at most `batch_size` payloads and `max_bytes` bytes.
+
+    Bytes are those of the payloads in UTF-8, with one between each two. A payload that is larger by
+    itself goes alone. A request that is refused as too large is halved until it is taken, and no
+    later one of several payloads is as large as one that was refused.
+    """
+
+    def __init__(
+        self,
+        transport: Transport,
+        phase: str,
+        batch_size: int,
+        max_bytes: int,
+        errors: RequestErrors = (),
+    ) -> None:
+        self._request = partial(make_request, transport, phase, errors=errors)
+        self._batch_size = batch_size
+        self._max_bytes = max_bytes
+
+    def answers(self, payloads: pa.Array) -> Iterator[Sequence[Answer]]:
+        """The answers of one request after another, which cover the payloads in their order."""
+        while len(payloads):
+            answers = self._send_first(payloads[: self._batch_size])
+            payloads = payloads[len(answers) :]
+            yield answers
+
+    def _send_first(self, payloads: pa.Array) -> Sequence[Answer]:
+        sizes = pc.binary_length(payloads).to_pylist()
+        bodies = list(accumulate(sizes, lambda body, size: body + 1 + size))
+        taken = max(bisect_right(bodies, self._max_bytes), 1)
+        while True:
+            try:
+                return self._request(payloads[:taken].to_pylist())
+            except RequestTooLarge:
+                self._max_bytes = bodies[taken - 1] - 1
+                taken //= 2
+
+
 def deliver(
-    batches: Iterator[pa.RecordBatch],
-    transport: Transport,
-    phase: str,
-    batch_size: int,
-    errors: RequestErrors = (),
-    first_task: int = 0,
+    batches: Iterator[pa.RecordBatch], sender: Sender, first_task: int = 0
 ) -> Iterator[pa.RecordBatch]:
     """Send a task's `payload` column, one request at a time, and yield a row per payload.
 
@@ -68,9 +120,7 @@ def deliver(
     request_ids = count((first_task + TaskContext.get().partitionId()) << 32)
     for batch in batches:
         rows = []
-        for start in range(0, batch.num_rows, batch_size):
-            payloads = batch["payload"].slice(start, batch_size).to_pylist()
-            answers = make_request(transport, phase, payloads, errors)
+        for answers in sender.answers(batch["payload"]):
             request = (next(request_ids), datetime.now(UTC).replace(tzinfo=None))
             rows.extend((*request, *answer) for answer in answers)
         if rows:

@@ -12,7 +12,7 @@ from typing import Any, Self
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
-from nightshelf.transports.delivery import Answer, TransportError
+from nightshelf.transports.delivery import Answer, RequestTooLarge, TransportError
 from nightshelf.transports.stand_in import answer_to
 
 LOGIN_VARIABLES = ("PIM_BASE_URL", "PIM_CLIENT_ID", "PIM_SECRET", "PIM_USERNAME", "PIM_PASSWORD")
@@ -87,6 +87,8 @@ class RemotePim:
                     continue
                 if error.code != HTTPStatus.TOO_MANY_REQUESTS and error.code < 500:
                     raise
+            except RequestTooLarge:
+                raise
             except (OSError, HTTPException):
                 pass
             time.sleep(self.first_pause_seconds * 2**retry)
@@ -95,7 +97,12 @@ class RemotePim:
     def _patch(self, body: bytes) -> bytes:
         self._token = self._token or self._log_in()
         headers = {"Authorization": f"Bearer {self._token}", "Content-Type": self.content_type}
-        return self._call("PATCH", self.products_path, body, headers)
+        try:
+            return self._call("PATCH", self.products_path, body, headers)
+        except HTTPError as error:
+            if error.code == HTTPStatus.REQUEST_ENTITY_TOO_LARGE:
+                raise RequestTooLarge(f"{len(body)} bytes") from error
+            raise
 
     def _log_in(self) -> str:
         client = base64.b64encode(f"{self.client_id}:{self.secret}".encode()).decode()

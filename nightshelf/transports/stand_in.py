@@ -5,7 +5,7 @@ import re
 from collections.abc import Sequence
 from typing import Any
 
-from nightshelf.transports.delivery import Answer, Transport, TransportError
+from nightshelf.transports.delivery import Answer, RequestTooLarge, Transport, TransportError
 
 ACCEPTED = Answer(204)
 LONGEST_DESCRIPTION = 4000
@@ -59,3 +59,14 @@ def with_outage(transport: Transport, during: str, error: str) -> Transport:
         return transport(phase, payloads)
 
     return send
+
+
+def with_size_limit(transport: Transport, max_bytes: int) -> Transport:
+    """A transport behind a gateway that refuses requests whose lines add up to more bytes."""
+
+    def send(phase: str, payloads: Sequence[str]) -> Sequence[Answer]:
+        if len("\n".join(payloads).encode()) > max_bytes:
+            raise RequestTooLarge
+        return transport(phase, payloads)
+
+    return send

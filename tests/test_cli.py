@@ -54,13 +54,14 @@ def test_pause_resume_and_resend(spark, tables, tmp_path, monkeypatch, capsys):
     assert "failed" in capsys.readouterr().out
 
 
-def test_after_seeding_arriving_items_are_no_news(spark, tables, tmp_path):
+def test_after_seeding_arriving_items_are_no_news(spark, tables, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     shutil.copyfile(f"{tables}/erp_item.parquet", tmp_path / "inbox/items.parquet")
     common = ["--tables", tables, "--state", f"{tmp_path}/state"]
     cli.main(["seed", *common])
     cli.main(["stream-items", *common, "--inbox", f"{tmp_path}/inbox", "--folder", str(tmp_path)])
-    assert spark.read.parquet(f"{tmp_path}/outbox").isEmpty()
+    cli.main(["locate", f"{tmp_path}/outbox"])
+    assert spark.read.parquet(*capsys.readouterr().out.splitlines()).isEmpty()
 
 
 def test_a_stream_catches_up_and_ends(spark, tables, tmp_path):

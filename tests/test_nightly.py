@@ -192,10 +192,10 @@ def test_a_per_item_run_records_lines_logs_failures_and_raises_one_alert(shop, t
     pim = Recorder(tmp_path / "single requests", single_item_pim)
     run = shop.sync(transport=pim.transport, options=SyncOptions(per_item=True))
     assert [len(request["payloads"]) for request in pim.requests()] == [1] * 4
-    assert shop.spark.read.text(run.outputs.path("document_lines", run.run_id)).count() == 4
+    assert shop.spark.read.text(run.outputs.locate("document_lines", run.run_id)).count() == 4
     assert bag(run.outputs.item_errors(run.run_id)) == {("edited badly", "bad UPC"): 1}
     assert by_key(run.outputs.alerts(), "title", "report_path") == {
-        "PIM Sync Product Data Failure (1) - 25/03/07": run.outputs.path("item_errors", run.run_id)
+        "PIM Sync Product Data Failure (1) - 25/03/07": run.outputs.locate("item_errors")[0]
     }
     assert shop.saved_prices() == STATE_AFTER | {"added badly": 2}
 

@@ -1,14 +1,16 @@
 import time
 from http.client import HTTPException, IncompleteRead
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from nightshelf.model.schemas import SNAPSHOT
 from nightshelf.operators.documents import build_documents
 from nightshelf.sinks.outputs import Outputs
 from nightshelf.sinks.publish import RequestLimits, product_outcomes, publish, upsert_per_item
-from nightshelf.transports.delivery import make_request
-from nightshelf.transports.stand_in import accepting_pim, single_item_pim
+from nightshelf.transports.delivery import TOO_LARGE, Sender, make_request
+from nightshelf.transports.stand_in import ACCEPTED, accepting_pim, single_item_pim, with_size_limit
 from tests.recording import Recorder
 from tests.support import bag, by_key, frame
 
@@ -133,5 +135,49 @@ def test_per_item_upserts_make_one_request_each_and_log_failures(documents, outp
         (True, None, 1): 19,
         (False, "bad UPC", 1): 1,
     }
-    logged = "".join(part.read_text() for part in tmp_path.glob("output/item_errors/*/part-*"))
+    (log,) = outputs.locate("item_errors")
+    logged = "".join(part.read_text() for part in Path(log).glob("part-*"))
     assert "P03,bad UPC" in logged
+
+
+def send(payloads, max_bytes, pim_bytes):
+    """The answers to some payloads, and every request that was made for them."""
+    requests = []
+
+    def gateway(phase, sent):
+        requests.append(sent)
+        return with_size_limit(accepting_pim, pim_bytes)(phase, sent)
+
+    answered = Sender(gateway, "values", 100, max_bytes).answers(pa.array(payloads))
+    return [answer for answers in answered for answer in answers], requests
+
+
+def test_requests_are_filled_to_their_limit_in_bytes_and_a_larger_payload_goes_alone():
+    payloads = ["éé", "abcde", "a", "x" * 11, "abcde", "abcde", "b"]
+    answers, requests = send(payloads, max_bytes=10, pim_bytes=99)
+    assert requests == [["éé", "abcde"], ["a"], ["x" * 11], ["abcde"], ["abcde", "b"]]
+    assert answers == [ACCEPTED] * 7
+
+
+@pytest.mark.parametrize("place", [0, 37, 99])
+def test_one_oversized_payload_does_not_fail_the_other_99(place):
+    payloads = ["x" * (5_000 if number == place else 9) for number in range(100)]
+    answers, requests = send(payloads, max_bytes=10**6, pim_bytes=2_000)
+    assert answers == [TOO_LARGE if number == place else ACCEPTED for number in range(100)]
+    assert len(requests) <= 20
+
+
+def test_an_unknown_limit_is_learned_from_a_few_refusals():
+    answers, requests = send(["x" * 99] * 1_000, max_bytes=10**6, pim_bytes=1_000)
+    assert answers == [ACCEPTED] * 1_000
+    assert [len(request) for request in requests[:9]] == [100, 50, 25, 12, 6, 11, 5, 10, 10]
+    assert max(map(len, requests[9:])) == 10
+
+
+def test_an_oversized_product_is_stored_as_rejected(spark, outputs):
+    rows = [{"item_code": c, "description": "long " * 999 * (c == "P07")} for c in CODES]
+    documents = build_documents(frame(spark, SNAPSHOT, rows).coalesce(1))
+    responses = publish(documents, with_size_limit(accepting_pim, 3_000), outputs, 1)
+    refused = responses.where("status_code IS DISTINCT FROM 204")
+    assert list(bag(refused, "identifier", "phase", "status_code")) == [("P07", "values", 413)]
+    assert responses.count() == 40

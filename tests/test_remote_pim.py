@@ -1,11 +1,12 @@
 import json
 from urllib.error import HTTPError
 
+import pyarrow as pa
 import pytest
 
 from nightshelf.plans.publishing import publish_to_remote_pim
 from nightshelf.plans.publishing_sql import PUBLISH_DOCUMENTS_SQL
-from nightshelf.transports.delivery import Answer, make_request
+from nightshelf.transports.delivery import TOO_LARGE, Answer, Sender, make_request
 from nightshelf.transports.remote import LOGIN_VARIABLES, RemotePim
 from tests.support import assert_matches_sql, bag
 
@@ -98,3 +99,11 @@ def test_without_an_address_publishing_is_a_dry_run_and_says_so(spark, awkward_d
     responses = publish_to_remote_pim(spark, awkward_dir)
     assert set(bag(responses, "sent_to")) == {("https://dry-run.invalid",)}
     assert_matches_sql(responses.drop("sent_to"), PUBLISH_DOCUMENTS_SQL, awkward_dir)
+
+
+def test_a_request_that_is_too_large_is_halved_and_not_tried_again():
+    pim, requests = scripted(TOKEN, refusal(413), refusal(413), ALL_TAKEN)
+    answers = Sender(pim, "values", 100, 10**6).answers(pa.array(PAYLOADS))
+    assert list(answers) == [[TOO_LARGE], [Answer(201)]]
+    sent = [request.data.decode().split("\n") for request in requests[1:]]
+    assert sent == [PAYLOADS, PAYLOADS[:1], PAYLOADS[1:]]

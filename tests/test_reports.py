@@ -52,9 +52,9 @@ def test_every_kind_of_alert_needs_a_route(log):
         alerts.route_alerts(log, {})
 
 
-def test_each_run_with_rejections_has_an_ordered_report(log, outputs, tmp_path, only_shuffles):
+def test_each_run_with_rejections_has_an_ordered_report(log, outputs, only_shuffles):
     outputs.write_error_report(error_report(log.where("run_id <> 2 OR status_code = 204")))
-    reports = sorted(tmp_path.glob("error_report/run=*"))
+    reports = list(map(Path, outputs.locate("error_report")))
     assert [report.name for report in reports] == ["run=1", "run=3", "run=4", "run=5"]
     for report in reports:
         identifiers = []
@@ -65,12 +65,12 @@ def test_each_run_with_rejections_has_an_ordered_report(log, outputs, tmp_path,
 
 
 def test_recorded_documents_are_nested_ordered_and_replaced(
-    spark, awkward_dir, outputs, tmp_path, only_shuffles
+    spark, awkward_dir, outputs, only_shuffles
 ):
     rows = read_table(spark, awkward_dir, "last_snapshot")
     for _ in range(2):
         outputs.write_documents(rows, run_id=1)
-    parts = sorted(tmp_path.glob("documents/run=1/part-*"))
+    parts = sorted(Path(*outputs.locate("documents", 1)).glob("part-*"))
     stored = [document for part in parts for document in pq.read_table(part).to_pylist()]
     assert len(parts) > 1
     assert [d["identifier"] for d in stored] == sorted(row.item_code for row in rows.collect())
