@@ -14,7 +14,7 @@ from nightshelf.llm.near_duplicates import drop_near_duplicates
 from nightshelf.llm.personal_data import mask_personal_data
 from nightshelf.llm.plans import encoded_documents, read_table
 from nightshelf.llm.toxicity import drop_toxic, train_toxicity_model
-from nightshelf.storage import files
+from nightshelf.storage.published import is_published, locate, publishing
 from nightshelf.storage.scratch import new_folder, working_tables
 
 
@@ -66,8 +66,8 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     work_dir = work_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not files.exists(spark, folder := f"{work_dir}/{name}"):
-            with working_tables(), files.replacing(spark, folder) as draft:
+        if not is_published(spark, folder := f"{work_dir}/{name}"):
+            with working_tables(), publishing(spark, folder) as draft:
                 stage(spark, docs, sf_dir).write.parquet(draft)
-        docs = spark.read.parquet(folder)
+        docs = spark.read.parquet(*locate(spark, folder))
     return docs
