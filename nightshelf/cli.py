@@ -6,21 +6,25 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightshelf.jobs import nightly
+from nightshelf.jobs.corrections import Dispatch, backfill_attributes, repair_catalog, roll_back
 from nightshelf.jobs.policies import ByContent, ByKey
 from nightshelf.jobs.resend import resend_failures
+from nightshelf.jobs.retention import archive_old_responses, response_table
 from nightshelf.jobs.scope import Scope
 from nightshelf.jobs.state import snapshot_state
+from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap
 from nightshelf.operators.changes import ClearingLimit, DeletionLimit
 from nightshelf.plans import (
     audits,
     catalog,
     changes,
+    corrections,
     documents,
     extracts,
     links,
@@ -31,11 +35,12 @@ from nightshelf.plans import (
     sync,
 )
 from nightshelf.session import build_session
+from nightshelf.sinks.catalog import CatalogTable
 from nightshelf.sinks.outputs import Outputs
 from nightshelf.sinks.publish import RequestLimits
 from nightshelf.sources.jdbc import Database
-from nightshelf.sources.settings import read_configured_sources
-from nightshelf.sources.tables import Sources, read_sources, read_two_sources
+from nightshelf.sources.settings import read_attribute_map, read_configured_sources
+from nightshelf.sources.tables import Sources, read_sources, read_table, read_two_sources
 from nightshelf.storage.published import locate
 from nightshelf.storage.scratch import working_tables
 from nightshelf.streaming import products as product_streams
@@ -47,6 +52,7 @@ _PLAN_MODULES = (
     sync,
     extracts,
     changes,
+    corrections,
     documents,
     publishing,
     state,
@@ -116,6 +122,11 @@ def _scope(options: argparse.Namespace) -> Scope:
     return Scope(options.warehouse, options.sellable_only)
 
 
+def _attribute_map(path: str | None) -> AttributeMap:
+    with _exiting_if_misconfigured():
+        return read_attribute_map(build_session(), path) if path else DEFAULT_MAP
+
+
 def _sync(options: argparse.Namespace) -> None:
     pim = _pim()
     policy = ByContent() if options.by_content else ByKey()
@@ -123,6 +134,7 @@ def _sync(options: argparse.Namespace) -> None:
     with _exiting_if_misconfigured():
         choices = nightly.SyncOptions(
             policy=policy,
+            attribute_map=_attribute_map(options.map),
             limits=_limits(options),
             scope=replace(
                 _scope(options), active_only=options.active_only, product_type=options.product_type
@@ -155,12 +167,50 @@ def _resend(options: argparse.Namespace) -> None:
     pim = _pim()
     sources = _sources(options)
     outputs = Outputs(sources.spark, options.output)
-    outcomes = resend_failures(
-        sources, outputs.responses(), pim, outputs, options.run_id, limits=_limits(options)
-    )
+    choices = (_attribute_map(options.map), _limits(options))
+    outcomes = resend_failures(sources, outputs.responses(), pim, outputs, options.run_id, *choices)
     outcomes.groupBy("outcome").count().orderBy("outcome").show()
 
 
+def _dispatch(options: argparse.Namespace) -> Dispatch:
+    return Dispatch(options.output, _pim(), options.run_id, limits=_limits(options))
+
+
+def _show_answers(responses: DataFrame, *further: str) -> None:
+    columns = ["phase", "status_code", *further]
+    responses.groupBy(columns).count().orderBy(columns).show()
+
+
+def _repair(options: argparse.Namespace) -> None:
+    dispatch, sources = _dispatch(options), _sources(options)
+    table = CatalogTable(sources.spark, options.catalog)
+    if options.export:
+        table.adopt(options.export)
+    _show_answers(repair_catalog(sources, table, dispatch, _attribute_map(options.map)), "repaired")
+
+
+def _rollback(options: argparse.Namespace) -> None:
+    dispatch, saved = _dispatch(options), snapshot_state(build_session(), options.state)
+    archive = read_table(saved.spark, options.tables, "snapshot_archive")
+    if not (job := roll_back(archive, options.to, saved, dispatch, _attribute_map(options.map))):
+        raise SystemExit(f"nightshelf: the archive has no night up to {options.to}")
+    _show_answers(job.responses())
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    dispatch, saved = _dispatch(options), snapshot_state(build_session(), options.state)
+    maps = map(_attribute_map, (options.old_map, options.map))
+    _show_answers(backfill_attributes(saved, *maps, dispatch).responses())
+
+
+def _archive_responses(options: argparse.Namespace) -> None:
+    log = response_table(build_session(), options.log)
+    if options.add:
+        log.commit([*log.folders(), *locate(log.spark, options.add.rstrip("/"))])
+    archive = archive_old_responses(log, options.archive, options.before)
+    print(f"{log.read().count()} responses are live and {archive.read().count()} archived")
+
+
 def _follow_inbox(job: StreamJob, options: argparse.Namespace) -> None:
     trigger = {"processingTime": f"{options.every} seconds"} if options.every else {}
     job.start(job.read_inbox(options.inbox), **trigger).awaitTermination()
@@ -214,10 +264,16 @@ def _parser() -> argparse.ArgumentParser:
 
     sending = argparse.ArgumentParser(add_help=False)
     sending.add_argument("--output", required=True, help="the folder for responses and reports")
+    sending.add_argument("--map", help="a JSON file with changes to the attribute map")
     sending.add_argument("--batch-size", type=int, default=100, help="payloads per request")
-    sending.add_argument("--max-bytes", type=int, default=RequestLimits.max_bytes, help="per request")
+    sending.add_argument(
+        "--max-bytes", type=int, default=RequestLimits.max_bytes, help="bytes per request"
+    )
     sending.add_argument("--max-concurrent", type=int, default=8, help="requests open at once")
 
+    correcting = argparse.ArgumentParser(add_help=False, parents=[sending])
+    correcting.add_argument("--run-id", type=int, required=True, help="an id that no run has had")
+
     streaming = argparse.ArgumentParser(add_help=False)
     streaming.add_argument("--inbox", required=True, help="where Parquet files arrive")
     streaming.add_argument("--folder", required=True, help="for the job's tables and checkpoint")
@@ -247,8 +303,24 @@ def _parser() -> argparse.ArgumentParser:
 
     command("seed", _seed, "save today's snapshot without publishing", scoped)
 
-    resend = command("resend", _resend, "send earlier runs' open failures again", reading, sending)
-    resend.add_argument("--run-id", type=int, required=True, help="an id that no run has had")
+    command("resend", _resend, "send earlier runs' open failures again", reading, correcting)
+
+    repair = command("repair", _repair, "send what has drifted in the PIM", reading, correcting)
+    repair.add_argument("--catalog", required=True, help="the folder of the PIM's stored copy")
+    repair.add_argument("--export", help="a Parquet export of the PIM, to take as that copy first")
+
+    rollback = command("rollback", _rollback, "return to an archived night", stateful, correcting)
+    rollback.add_argument("--tables", required=True, help="holds snapshot_archive.parquet")
+    rollback.add_argument("--to", type=date.fromisoformat, required=True, help="the last good day")
+
+    backfill = command("backfill", _backfill, "publish a new attribute map", stateful, correcting)
+    backfill.add_argument("--old-map", help="the file given as --map so far, if any")
+
+    moving = command("archive-responses", _archive_responses, "move old runs out of a response log")
+    moving.add_argument("--log", required=True, help="the folder of the live log")
+    moving.add_argument("--add", help="a folder of responses to add to it first")
+    moving.add_argument("--archive", required=True, help="the folder of the archive")
+    moving.add_argument("--before", type=datetime.fromisoformat, required=True, help="in UTC")
 
     stream = command("stream", _stream, "keep a table up to date from arriving files", streaming)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -256,7 +328,7 @@ def _parser() -> argparse.ArgumentParser:
     command("stream-items", _stream_items, purpose, reading, stateful, streaming)
 
     where = command("locate", _locate, "print the paths to read for an output table or export")
-    where.add_argument("folder", help="such as OUTPUT/error_report or OUTPUT/documents/run=20250307")
+    where.add_argument("folder", help="such as OUTPUT/error_report or OUTPUT/documents/run=ID")
 
     command("plans", _list_plans, "list the ready-made reports and rehearsals")
     plan = command("plan", _run_plan, "run one of them")

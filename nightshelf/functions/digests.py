@@ -2,7 +2,7 @@
 
 A row is encoded cell by cell, with a semicolon between the parts. A null is an empty part, a number
 or date is its text, and anything else is its length in bytes followed by those bytes. Nothing is
-escaped or decoded, so text that is not valid UTF-8 keeps its identity, and no cell can pass for two.
+escaped or decoded, so text that is not valid UTF-8 keeps its identity, and cells stay apart.
 """
 
 from collections.abc import Iterable
@@ -44,7 +44,8 @@ def _parts(value: str, data_type: T.DataType) -> str:
             content = f"IF({value} IS NULL, NULL, {_encoded(data_type, value)})"
         case T.ArrayType():
             element = f"concat_ws(';', {_parts('element', data_type.elementType)})"
-            content = f"size({value}) || ';' || concat_ws(';', transform({value}, element -> {element}))"
+            elements = f"concat_ws(';', transform({value}, element -> {element}))"
+            content = f"size({value}) || ';' || {elements}"
         case T.MapType():
             entry = T.StructType().add("key", data_type.keyType).add("value", data_type.valueType)
             return _parts(f"array_sort(map_entries({value}))", T.ArrayType(entry))

@@ -18,11 +18,18 @@ class Journal:
             for name in files.list_names(spark, f"{folder}/steps")
         }
 
-    def begin_attempt(self) -> int:
-        """Note that the run is being started, and return the number of this start."""
-        attempt = len(files.list_names(self._spark, f"{self._folder}/attempts")) + 1
-        application = {"application_id": self._spark.sparkContext.applicationId}
-        files.create_record(self._spark, f"{self._folder}/attempts/{attempt}.json", application)
+    def begin_attempt(self, job: str) -> int:
+        """Note that a job is starting the run, and return the number of this start.
+
+        A job of another kind would take the run's outputs for its own, and is refused.
+        """
+        starts = f"{self._folder}/attempts"
+        attempt = len(files.list_names(self._spark, starts)) + 1
+        first = files.read_record(self._spark, f"{starts}/1.json") if attempt > 1 else {}
+        if first.get("job", job) != job:
+            raise FileExistsError(f"{self._folder} belongs to another job; choose a new run id")
+        start = {"job": job, "application_id": self._spark.sparkContext.applicationId}
+        files.create_record(self._spark, f"{starts}/{attempt}.json", start)
         return attempt
 
     def is_done(self, step: str) -> bool:

@@ -18,7 +18,7 @@ from nightshelf.jobs.state import SnapshotState, snapshot_state
 from nightshelf.model import phases
 from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap
 from nightshelf.model.schemas import KEY
-from nightshelf.operators.alerts import DEFAULT_ROUTES, PER_ITEM, STOPPED, Route
+from nightshelf.operators.alerts import DEFAULT_ROUTES, PER_ITEM, STOPPED, Route, one_run
 from nightshelf.operators.changes import (
     ClearingLimit,
     DeletionLimit,
@@ -102,7 +102,7 @@ class SyncRun:
         self, extract: Extract, transport: Transport, stop_after: Step | None = None
     ) -> None:
         """Do the steps that no earlier start has finished."""
-        attempt = self._journal.begin_attempt()
+        attempt = self._journal.begin_attempt("sync")
         actions = {
             Step.COMPARE: lambda: self._compare(extract),
             Step.GUARD: self._guard,
@@ -229,9 +229,7 @@ class SyncRun:
         publish_phase(documents, phase, transport, self.outputs, self.run_id, limits, attempt)
 
     def _this_run(self) -> DataFrame:
-        return self.state.spark.sql(
-            f"SELECT {self.run_id}L AS run_id, DATE '{self.run_date}' AS run_date"
-        )
+        return one_run(self.state.spark, self.run_id, self.run_date)
 
     def _report(self) -> None:
         self.outputs.report_failures(self.responses(), self._this_run(), self._options.routes)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from nightshelf.functions.sql import struct_of
 from nightshelf.functions.status import unanswered
 from nightshelf.jobs.scope import Extract, Scope
 from nightshelf.jobs.state import SnapshotState
@@ -87,10 +88,9 @@ class ByKey(SyncPolicy):
 
     def lasting_pairs(self, state: SnapshotState, compared: Comparison) -> DataFrame:
         """The structs `previous` and `current` of each product that is in both snapshots."""
-        changes = self.changes(state, compared)
-        row = f"struct(* EXCEPT ({KEY}, change_type))"
-        news = changes.selectExpr(KEY, "change_type", f"{row} AS changed")
-        saved = state.products(compared.based_on).selectExpr(KEY, f"struct(* EXCEPT ({KEY})) previous")
+        row = struct_of(name for name in state.schema.names if name != KEY)
+        news = self.changes(state, compared).selectExpr(KEY, "change_type", f"{row} AS changed")
+        saved = state.products(compared.based_on).selectExpr(KEY, f"{row} AS previous")
         return (
             saved.join(state.clustered_like(news, compared.based_on), KEY, "left")
             .where("change_type IS DISTINCT FROM 'delete'")
@@ -121,7 +121,8 @@ class ByContent(SyncPolicy):
     def compare(self, extract: Extract, scope: Scope, state: SnapshotState) -> Comparison:
         version, digest = state.latest_version(), [stored_digest(state.schema)]
         snapshot = state.stage(with_content_digest(scope.snapshot(extract), state.schema))
-        changes = diff_by_content(state.read_folders([snapshot], digest), state.read(version, digest))
+        current = state.read_folders([snapshot], digest)
+        changes = diff_by_content(current, state.read(version, digest))
         return Comparison(version, {"snapshot": snapshot, CHANGED: state.stage(changes)}, {})
 
     def turnover(self, state: SnapshotState, compared: Comparison) -> Turnover:

@@ -34,5 +34,5 @@ class SnapshotState(BucketedTable):
 def snapshot_state(
     spark: SparkSession, state_dir: str, buckets: int | None = None
 ) -> SnapshotState:
-    """The state in a folder. Naming other `buckets` than it has makes the next commit rewrite it."""
+    """The state in a folder. With other `buckets` than it has, the next commit rewrites it."""
     return SnapshotState(spark, state_dir, SNAPSHOT, KEY, buckets)

@@ -2,8 +2,9 @@
 
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum
+from typing import Self
 
 
 class Kind(StrEnum):
@@ -165,6 +166,14 @@ class AttributeMap:
         """The attributes of the given kinds, in document order."""
         return [attribute for attribute in self.attributes if attribute.kind in kinds]
 
+    def revised(self, attributes: Iterable[Attribute] = (), without: Iterable[str] = ()) -> Self:
+        """This map less some codes. An attribute replaces that of its code, or else comes last."""
+        by_code = {attribute.code: attribute for attribute in (*self.attributes, *attributes)}
+        for code in without:
+            if by_code.pop(code, None) is None:
+                raise ValueError(f"the attribute map has no code {code}")
+        return replace(self, attributes=tuple(by_code.values()))
+
     def check_columns(self, columns: Iterable[str]) -> None:
         """Fail if the map names a column that is not among `columns`."""
         if unknown := sorted(self.source_columns.difference(columns)):

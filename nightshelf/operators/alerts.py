@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nightshelf.functions.json_text import first_record_id
 from nightshelf.functions.sql import literal, lookup
@@ -80,6 +81,11 @@ def run_dates(responses: DataFrame) -> DataFrame:
     return aggregate(responses, ["run_id"], run_date="CAST(min(received_at) AS DATE)")
 
 
+def one_run(spark: SparkSession, run_id: int, run_date: date) -> DataFrame:
+    """The `run_dates` of a run whose date is known."""
+    return spark.sql(f"SELECT {run_id}L AS run_id, DATE '{run_date}' AS run_date")
+
+
 def route_alerts(failures: DataFrame, routes: Mapping[str, Route] = DEFAULT_ROUTES) -> DataFrame:
     """Word and address failure counts that have a `run_date` and a `report_path`."""
     if missing := sorted(DEFAULT_ROUTES.keys() - routes.keys()):

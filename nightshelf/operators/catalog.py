@@ -53,7 +53,8 @@ def merge_into_catalog(catalog: DataFrame, sent: DataFrame) -> DataFrame:
     """Create or update the `sent` products, as the PIM does.
 
     `enabled`, sent attributes and all association lists are overwritten; attributes that are not
-    sent stay. Nothing is deleted, and merging the same products again changes nothing.
+    sent stay, and one that is sent with null data goes. A null `enabled` or `associations` was not
+    sent, and creates no product. None is deleted, and merging the same again changes nothing.
 
     `sent` is read three times, so pass a stored table. If Spark finds it small, products that were
     not sent are never shuffled. Otherwise the joins share one shuffle of the catalog: being
@@ -68,10 +69,10 @@ def merge_into_catalog(catalog: DataFrame, sent: DataFrame) -> DataFrame:
     merged = join_null_safe(incoming, matched, ["identifier"], "left").selectExpr(
         "identifier",
         "coalesce(new.enabled, enabled) AS enabled",
-        f"new.attribute_values || {kept} AS attribute_values",
+        f"filter(new.attribute_values, v -> v.data IS NOT NULL) || {kept} AS attribute_values",
         "coalesce(new.associations, associations) AS associations",
     )
-    return untouched.unionByName(merged)
+    return untouched.unionByName(merged.where("enabled IS NOT NULL"))
 
 
 def merged_fields(merged: DataFrame, before: DataFrame, sent: DataFrame) -> DataFrame:

@@ -98,8 +98,8 @@ def change_summary(
     """Per column, among the products in both snapshots: how many were set, changed or cleared.
 
     A source table that was extracted only in part shows here as a column cleared for many, and
-    `stop` says that a column is beyond the `limit`. If whole products are missing, only the row that
-    `deletions` adds can tell: it is that of the key, which an insert sets and a delete clears.
+    `stop` says that a column is beyond the `limit`. Whole products that are missing show only in
+    the row that `deletions` adds: that of the key, which an insert sets and a delete clears.
     """
     columns = pairs.schema["current"].dataType.names
 

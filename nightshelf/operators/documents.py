@@ -69,6 +69,11 @@ class RowMapping:
         """The entries of an association list, never null."""
         return list_tokens(quoted(association.column, self._parent), self._map.blank_texts)
 
+    def lists(self) -> str:
+        """The `associations` of the document."""
+        lists = {a.name: named_struct({"products": self.tokens(a)}) for a in self._map.associations}
+        return named_struct(lists)
+
 
 def attribute_values(rows: DataFrame, attribute_map: AttributeMap = DEFAULT_MAP) -> DataFrame:
     """One row per product and attribute that has a value, with its kind, text and unit."""
@@ -97,22 +102,20 @@ def build_documents(
     in `carry` are passed on.
     """
     mapping = RowMapping(attribute_map, rows.schema)
-    values = {a.code: _envelope(a, mapping.value(a)) for a in attribute_map.attributes}
-    lists = {
-        association.name: named_struct({"products": mapping.tokens(association)})
-        for association in attribute_map.associations
-    }
+    values = {a.code: envelope(a, mapping.value(a)) for a in attribute_map.attributes}
     return rows.selectExpr(
         f"{mapping.identifier} AS identifier",
         f"{mapping.enabled} AS enabled",
         f"{named_struct(values)} AS `values`",
-        f"{named_struct(lists)} AS associations",
+        f"{mapping.lists()} AS associations",
         *map(quoted, carry),
     )
 
 
-def _envelope(attribute: Attribute, value: str) -> str:
-    """Wrap a value as [{"data": ..., "locale": null, "scope": null}].
+def envelope(attribute: Attribute, value: str, sent_if: str | None = None) -> str:
+    """Wrap a value as [{"data": ..., "locale": null, "scope": null}], if there is one.
+
+    With the condition `sent_if`, that decides instead, and a missing value gives null data.
 
     The envelope is a map because `to_json` keeps a map's null values while it drops a struct's
     null fields: one call writes the explicit nulls and omits the missing attributes.
@@ -122,7 +125,10 @@ def _envelope(attribute: Attribute, value: str) -> str:
         data = array_of([named_struct({"amount": value, "currency": literal(attribute.unit)})])
     elif attribute.kind is Kind.MEASURE:
         data = named_struct({"amount": value, "unit": literal(attribute.unit)})
-    return f"IF({value} IS NULL, NULL, array(map('data', {data}, 'locale', NULL, 'scope', NULL)))"
+    if sent_if:
+        data = f"IF({value} IS NULL, NULL, {data})"
+    wrapped = f"array(map('data', {data}, 'locale', NULL, 'scope', NULL))"
+    return f"IF({sent_if or f'{value} IS NOT NULL'}, {wrapped}, NULL)"
 
 
 def text_in_document(attribute: Attribute) -> str:

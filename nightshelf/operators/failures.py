@@ -3,11 +3,13 @@
 None of these sorts a product's whole history in one task.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightshelf.functions.status import accepted, rejected, unanswered
-from nightshelf.functions.times import time_slot, whole_seconds
+from nightshelf.functions.times import time_literal, time_slot, whole_seconds
 from nightshelf.operators.columns import aggregate
 from nightshelf.operators.responses import RESPONSE_IDENTITY, in_order
 from nightshelf.operators.skew import join_per_key
@@ -64,6 +66,23 @@ def open_failures(responses: DataFrame) -> DataFrame:
     )
 
 
+def with_reason_to_keep(responses: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each response once, with `kept_because`: why a log still needs it, or null.
+
+    It is 'recent' if its run has any response from `cutoff` on. Otherwise it may be its product's
+    'last_accepted' in the phase, or an 'open_failure' since then.
+    """
+    is_recent = f"max(received_at) >= {time_literal(cutoff)}"
+    dated = join_per_key(responses, aggregate(responses, ["run_id"], is_recent=is_recent), "run_id")
+    taken = responses.where(f"identifier IS NOT NULL AND {accepted()}")
+    standing = aggregate(taken, _TRACK, last_accepted=f"max({in_order()})")
+    reason = f"""CASE WHEN is_recent THEN 'recent' WHEN identifier IS NULL THEN NULL
+                      WHEN {in_order()} = last_accepted THEN 'last_accepted'
+                      WHEN {in_order()} < last_accepted THEN NULL ELSE 'open_failure' END"""
+    judged = join_per_key(dated, standing, _TRACK, "left")
+    return _without_repeats(judged.selectExpr(*responses.columns, f"{reason} AS kept_because"))
+
+
 def rejection_episodes(responses: DataFrame, slot_seconds: int = 60) -> DataFrame:
     """Each unbroken series of rejections of a product in a phase, and when it was fixed.
 

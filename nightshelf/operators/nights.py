@@ -4,17 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from nightshelf.functions.digests import content_digest
 from nightshelf.functions.sql import array_of, literal, quoted, struct_of
-from nightshelf.functions.status import rejected
+from nightshelf.functions.status import accepted, rejected
 from nightshelf.functions.times import date_array
 from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap
-from nightshelf.model.phases import VALUES
+from nightshelf.model.phases import PHASES, VALUES
 from nightshelf.model.schemas import KEY, NIGHT
 from nightshelf.operators.alerts import run_dates
 from nightshelf.operators.columns import aggregate, pick
 from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.documents import RowMapping
-from nightshelf.operators.responses import in_order, with_errors
+from nightshelf.operators.responses import IN_EITHER_PHASE, in_order, with_errors
 from nightshelf.operators.skew import join_per_key
 from nightshelf.storage.scratch import materialize
 
@@ -56,6 +57,63 @@ def successive_changes(rows: DataFrame) -> DataFrame:
     )
 
 
+def nightly_upserts(archive: DataFrame) -> DataFrame:
+    """The `change_type` of each product that a night added or changed since the night before it.
+
+    Unlike in `successive_changes`, a product that was missing on that night is an insert.
+    """
+    nights = date_array(archived_nights(archive))
+    digest = content_digest(field for field in archive.schema if field.name not in (KEY, NIGHT))
+    earlier = f"lag(struct(night_no, digest)) OVER (PARTITION BY {KEY} ORDER BY {NIGHT}) AS earlier"
+    kind = """CASE WHEN earlier.night_no IS DISTINCT FROM night_no - 1 THEN 'insert'
+                   WHEN earlier.digest <> digest THEN 'update' END"""
+    return (
+        preferred_per_night(archive)
+        .selectExpr(KEY, NIGHT, f"array_position({nights}, {NIGHT}) night_no", f"{digest} digest")
+        .selectExpr("*", earlier)
+        .where("night_no > 1")
+        .selectExpr(f"{KEY} AS identifier", NIGHT, f"{kind} AS change_type")
+        .where("change_type IS NOT NULL")
+    )
+
+
+def change_delivery(archive: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each of the `nightly_upserts` with the first run from its day on that delivered the product.
+
+    A run delivers it if its last responses in both phases are acceptances. `attempts` counts the
+    runs that tried until then, and `state` is 'delivered', 'failing' or 'never_sent'.
+
+    A product's changes and attempts go into one timeline, which is read backwards. That has a row
+    per night and per run, where a join would have one per pair of them.
+    """
+    verdict = in_order(f"{accepted()} AS ok")
+    taken = {phase: f"max({verdict}) FILTER (WHERE phase = '{phase}')" for phase in PHASES}
+    tried = aggregate(responses.where(IN_EITHER_PHASE), ["identifier", "run_id"], **taken)
+    starts = aggregate(responses, ["run_id"], started="min(received_at)")
+    attempts = join_per_key(tried.where("identifier IS NOT NULL"), starts, "run_id").selectExpr(
+        *("identifier", "run_id", "started"),
+        f"date(started) AS {NIGHT}",
+        f"{' AND '.join(f'`{phase}`.ok' for phase in PHASES)} AS delivered",
+    )
+    since = f"""OVER (PARTITION BY identifier ORDER BY {NIGHT} DESC, started DESC NULLS LAST,
+                      run_id DESC ROWS UNBOUNDED PRECEDING)"""
+    delivery = f"IF(delivered, struct(run_id, {NIGHT} AS day, ahead), NULL)"
+    return (
+        nightly_upserts(archive)
+        .unionByName(attempts, allowMissingColumns=True)
+        .selectExpr("*", f"count(run_id) {since} AS ahead")
+        .selectExpr("*", f"last({delivery}, true) {since} AS next")
+        .where("change_type IS NOT NULL")
+        .selectExpr(
+            *("identifier", NIGHT, "change_type"),
+            "IF(next IS NOT NULL, 'delivered', IF(ahead > 0, 'failing', 'never_sent')) AS state",
+            "ahead - coalesce(next.ahead - 1, 0) AS attempts",
+            "next.run_id AS delivered_run",
+            f"datediff(next.day, {NIGHT}) AS delay_days",
+        )
+    )
+
+
 def rejected_values(
     responses: DataFrame, archive: DataFrame, attribute_map: AttributeMap = DEFAULT_MAP
 ) -> DataFrame:

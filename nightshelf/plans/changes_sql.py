@@ -55,10 +55,10 @@ SELECT column_name, count(old_value) AS filled_before,
        cleared >= 10 AND 5 * cleared > filled_before AS stop
 FROM cells GROUP BY 1
 UNION ALL
-SELECT 'item_code', (SELECT count(*) FROM previous_rows) AS saved,
-       count(*) FILTER (change_type = 'insert'), 0, count(*) FILTER (change_type = 'delete') AS gone,
-       gone / nullif(saved, 0), 5 * gone > saved
-FROM changes"""
+SELECT 'item_code', saved, came, 0, gone, gone / nullif(saved, 0), 5 * gone > saved
+FROM (SELECT count(*) AS saved FROM previous_rows),
+     (SELECT count(*) AS came FROM changes WHERE change_type = 'insert'),
+     (SELECT count(*) AS gone FROM changes WHERE change_type = 'delete')"""
 
 COLUMN_CHANGES_SQL = f"{_WITH_CELLS} FROM changed_cells"
 

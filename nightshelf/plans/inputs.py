@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from nightshelf.jobs.nightly import default_run_id
+from nightshelf.jobs.state import SnapshotState, snapshot_state
+from nightshelf.model.schemas import KEY
 from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.diff import changed_rows, pair_rows, upserts
 from nightshelf.operators.documents import build_documents
@@ -55,3 +57,18 @@ def catalog_copy(spark: SparkSession, tables_dir: str) -> CatalogTable:
     table = CatalogTable(spark, new_folder(spark, "catalog"))
     table.adopt(table_path(tables_dir, "pim_product"))
     return table
+
+
+def state_copy(spark: SparkSession, tables_dir: str) -> SnapshotState:
+    """A new state whose first version points to `last_snapshot`."""
+    state = snapshot_state(spark, new_folder(spark, "state"))
+    state.commit([table_path(tables_dir, "last_snapshot")])
+    return state
+
+
+def with_saved_price(rows: DataFrame, state_rows: DataFrame) -> DataFrame:
+    """Add whether a state holds each `identifier`, and at which price."""
+    saved = state_rows.selectExpr(
+        f"{KEY} AS identifier", "true AS in_state", "standard_unit_price AS state_price"
+    )
+    return rows.join(saved, "identifier", "left").fillna(False, ["in_state"])

@@ -1,11 +1,14 @@
 """Reports and alerts made from the PIM's responses."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from nightshelf.jobs import retention
 from nightshelf.operators import alerts, failures, nights, responses
 from nightshelf.plans.inputs import new_outputs
-from nightshelf.sources.tables import read_table, read_tables
-from nightshelf.storage.scratch import materialize, working_tables
+from nightshelf.sources.tables import read_table, read_tables, table_path
+from nightshelf.storage.scratch import materialize, new_folder, working_tables
 
 
 def _read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +91,26 @@ def rejection_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_weekly_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each day, about how many products were sent and rejected in the past seven days."""
     return responses.rolling_products(_read_log(spark, tables_dir), days=7)
+
+
+def change_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each archived change with the run that got it into the PIM, or the attempts that failed."""
+    archive, log = read_tables(spark, tables_dir, "snapshot_archive", "pim_response")
+    return nights.change_delivery(archive, log)
+
+
+def archive_old_responses(
+    spark: SparkSession, tables_dir: str, cutoff: datetime = datetime(2025, 2, 5)
+) -> DataFrame:
+    """Move old runs to an archive, but for the answers that still tell a product's status."""
+    log = retention.response_table(spark, new_folder(spark, "log"))
+    log.commit([table_path(tables_dir, "pim_response")])
+    archive = retention.archive_old_responses(log, new_folder(spark, "archive"), cutoff)
+    live, archived = (
+        table.read(also=[retention.KEPT_BECAUSE]).selectExpr(
+            *("response_id", f"'{store}' AS store", "kept_because"),
+            *("run_id", "phase", "identifier", "status_code", "received_at"),
+        )
+        for store, table in (("live", log), ("archive", archive))
+    )
+    return live.union(archived)

@@ -184,3 +184,41 @@ SELECT phase, received_date, count(*) AS responses, count(DISTINCT identifier) A
        count(DISTINCT identifier) FILTER (is_refused) AS rejected
 FROM days JOIN answers USING (phase)
 WHERE received_at::DATE BETWEEN received_date - 6 AND received_date GROUP BY 1, 2"""
+
+CHANGE_DELIVERY_SQL = f"""{WITH_NIGHTS}, {RESPONSE_TABLES},
+runs AS (
+    SELECT run_id, min(received_at)::DATE AS run_date,
+           row_number() OVER (ORDER BY min(received_at), run_id) AS run_no
+    FROM answers GROUP BY run_id),
+tries AS (
+    SELECT identifier AS item_code, run_id, run_date, run_no, count(*) FILTER (is_ok) = 2 AS arrived
+    FROM last_in_run JOIN runs USING (run_id)
+    WHERE phase IN ('values', 'associations') GROUP BY ALL),
+edits AS (
+    SELECT c.item_code AS identifier, c.snapshot_date,
+           if(p.item_code IS NULL, 'insert', 'update') AS change_type
+    FROM night_rows c
+    LEFT JOIN night_rows p ON p.item_code = c.item_code AND p.night_no = c.night_no - 1
+    WHERE c.night_no > 1 AND c.cells IS DISTINCT FROM p.cells),
+paired AS (
+    SELECT *, min(run_no) FILTER (arrived) OVER (PARTITION BY identifier, snapshot_date) AS first_no
+    FROM edits LEFT JOIN tries ON item_code = identifier AND run_date >= snapshot_date)
+SELECT identifier, snapshot_date, change_type,
+       CASE WHEN bool_or(arrived) THEN 'delivered' WHEN count(run_id) > 0 THEN 'failing'
+            ELSE 'never_sent' END AS state,
+       count(run_id) AS attempts, max(run_id) FILTER (arrived) AS delivered_run,
+       (max(run_date) FILTER (arrived) - snapshot_date)::INTEGER AS delay_days
+FROM paired WHERE first_no IS NULL OR run_no <= first_no GROUP BY 1, 2, 3"""
+
+ARCHIVE_OLD_RESPONSES_SQL = f"""WITH {RESPONSE_TABLES},
+judged AS (
+    SELECT *,
+           coalesce(max(turn) FILTER (is_ok) OVER (PARTITION BY identifier, phase), 0) AS last_ok,
+           CASE WHEN max(received_at) OVER (PARTITION BY run_id) >= '2025-02-05' THEN 'recent'
+                WHEN identifier IS NOT NULL AND turn = last_ok THEN 'last_accepted'
+                WHEN identifier IS NOT NULL AND turn > last_ok THEN 'open_failure'
+           END AS kept_because
+    FROM answers)
+SELECT response_id, if(kept_because IS NULL, 'archive', 'live') AS store, kept_because, run_id,
+       phase, identifier, status_code, received_at
+FROM judged"""

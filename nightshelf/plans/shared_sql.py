@@ -83,12 +83,12 @@ def attribute_text(attribute: Attribute) -> str:
     return f"nullif(nullif({text(attribute.column)}, ''), 'nan')"
 
 
-def attributes_of(table: str) -> str:
+def attributes_of(table: str, attributes: Iterable[Attribute] = ATTRIBUTES) -> str:
     """One row per product and attribute, with null `data` where the attribute is missing."""
     return union_all(
         f"SELECT item_code AS identifier, '{a.code}' AS attribute, '{a.kind}' AS kind,"
         f" {attribute_text(a)} AS data, nullif('{a.unit or ''}', '') AS unit FROM {table}"
-        for a in ATTRIBUTES
+        for a in attributes
     )
 
 

@@ -12,7 +12,6 @@ from nightshelf.functions.status import accepted, rejected
 from nightshelf.jobs import nightly
 from nightshelf.jobs.policies import ByContent
 from nightshelf.jobs.scope import Scope
-from nightshelf.jobs.state import snapshot_state
 from nightshelf.model.phases import VALUES
 from nightshelf.model.schemas import KEY
 from nightshelf.operators.changes import ClearingLimit, DeletionLimit
@@ -21,8 +20,8 @@ from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.diff import upserts
 from nightshelf.operators.documents import attribute_count
 from nightshelf.operators.nights import archived_nights, snapshot_of
-from nightshelf.plans.inputs import RUN_DATE
-from nightshelf.sources.tables import Sources, read_sources, read_table, table_path
+from nightshelf.plans.inputs import RUN_DATE, state_copy, with_saved_price
+from nightshelf.sources.tables import Sources, read_sources, read_table
 from nightshelf.storage.scratch import new_folder
 from nightshelf.transports.delivery import Transport
 from nightshelf.transports.stand_in import accepting_pim, single_item_pim, stand_in_pim, with_outage
@@ -38,12 +37,9 @@ class Rehearsal:
         with_state: bool = True,
         sources: Sources | None = None,
     ) -> None:
-        folder = new_folder(spark, "sync")
-        self._folders = (f"{folder}/state", f"{folder}/output")
+        state_dir = state_copy(spark, tables_dir).path if with_state else new_folder(spark, "state")
+        self._folders = (state_dir, new_folder(spark, "output"))
         self._sources = sources or read_sources(spark, tables_dir)
-        if with_state:
-            state = snapshot_state(spark, self._folders[0])
-            state.commit([table_path(tables_dir, "last_snapshot")])
 
     def run(self, run_date: date, transport: Transport, **choices: Any) -> nightly.SyncRun:
         """Run or resume the nightly job in these folders."""
@@ -52,10 +48,7 @@ class Rehearsal:
     @staticmethod
     def with_saved_price(rows: DataFrame, run: nightly.SyncRun) -> DataFrame:
         """Add whether the state that a run left holds each `identifier`, and at which price."""
-        saved = run.state.read(run.committed_version).selectExpr(
-            f"{KEY} AS identifier", "true AS in_state", "standard_unit_price AS state_price"
-        )
-        return rows.join(saved, "identifier", "left").fillna(False, ["in_state"])
+        return with_saved_price(rows, run.state.read(run.committed_version))
 
 
 def run_sync(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:

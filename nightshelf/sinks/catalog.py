@@ -14,5 +14,5 @@ class CatalogTable(RangedTable):
         super().__init__(spark, path, PIM_PRODUCT, "identifier", rows_per_file)
 
     def merge(self, sent: DataFrame) -> int:
-        """Create or update stored products, and return the version. Other files are not rewritten."""
+        """Create or update some stored products in their files alone, and return the version."""
         return self.rewrite(sent.select(self.key), lambda held: merge_into_catalog(held, sent))

@@ -122,7 +122,11 @@ class Outputs:
 
         Sorting reads its input twice, so pass stored rows. They are sorted while still flat.
         """
-        documents = build_documents(rows.orderBy(attribute_map.key_column), attribute_map)
+        ordered = rows.orderBy(attribute_map.key_column)
+        self.record_documents(build_documents(ordered, attribute_map), run_id)
+
+    def record_documents(self, documents: DataFrame, run_id: int) -> None:
+        """Record documents as they are."""
         with publishing(self.spark, self.path("documents", run_id)) as draft:
             documents.write.parquet(draft)
 

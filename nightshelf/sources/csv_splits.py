@@ -40,7 +40,7 @@ class SplitFiles(NamedTuple):
 
 
 def by_size(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
-    """The files at a path that fit into `spark.sql.files.maxPartitionBytes`, and the larger ones."""
+    """The files at a path that fit into `spark.sql.files.maxPartitionBytes`, and the others."""
     listed = spark.read.format("binaryFile").load(path).select("path", "length").collect()
     small, large = [], []
     limit = spark._jconf.filesMaxPartitionBytes()
@@ -75,7 +75,7 @@ def split_records(spark: SparkSession, paths: Sequence[str], header: Sequence[st
 
 
 def _checked_lines(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
-    """Each line with its counts, and whether it is regular if its split begins outside or inside."""
+    """Each line with its counts, and whether it fits if its split begins outside or inside."""
     lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
@@ -116,7 +116,8 @@ def _with_running_counts(lines: DataFrame) -> DataFrame:
                 place, odd, odd_starts = places[-1], parities[-1], counts[-1]
                 yield pa.record_batch([*part.columns, places, parities[:-1] == 1, counts], names)
 
-    schema = StructType([*lines.schema, *schema_of(place=LONG, starts_odd=BOOLEAN, odd_starts=LONG)])
+    added = schema_of(place=LONG, starts_odd=BOOLEAN, odd_starts=LONG)
+    schema = StructType([*lines.schema, *added])
     names = schema.names
     return lines.mapInArrow(count, schema)
 

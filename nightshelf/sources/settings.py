@@ -17,7 +17,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from nightshelf.model.schemas import TABLES
+from nightshelf.model.attributes import DEFAULT_MAP, Attribute, AttributeMap, Kind
+from nightshelf.model.schemas import SNAPSHOT, TABLES
 from nightshelf.sources.jdbc import Database
 from nightshelf.sources.tables import Sources, TableFolder, read_two_sources
 from nightshelf.storage import files
@@ -47,3 +48,20 @@ def _source(name: str, entry: Mapping[str, Any]) -> Database | TableFolder:
     return Database.from_environment(
         entry["jdbc"], connections=connections, table_names=tables, column_names=columns
     )
+
+
+def read_attribute_map(spark: SparkSession, path: str) -> AttributeMap:
+    """The default map as a JSON file revises it, with the arguments of `AttributeMap.revised`:
+
+        {"without": ["OnJet"],
+         "attributes": [{"code": "OnEbay", "column": "udf_isebay", "kind": "flag"}]}
+    """
+    revision = files.read_record(spark, path)
+    try:
+        listed = revision.pop("attributes", [])
+        attributes = [Attribute(**a | {"kind": Kind(a.get("kind", Kind.PLAIN))}) for a in listed]
+        revised = DEFAULT_MAP.revised(attributes, **revision)
+    except TypeError as error:
+        raise ValueError(f"{path} is no attribute map: {error}") from None
+    revised.check_columns(SNAPSHOT.names)
+    return revised

@@ -58,8 +58,8 @@ def under_declared_names(
         conversion = (quoted(name), stored_types[name.lower()], declared)
         if is_lossless(*conversion[1:]):
             return f"CAST({quoted(name)} AS {declared.simpleString()})"
-        complaint = literal(f"column {name} of table {table} does not fit {declared.simpleString()}: ")
-        failure = f"raise_error({complaint} || string({quoted(name)}))"
+        complaint = f"column {name} of table {table} does not fit {declared.simpleString()}: "
+        failure = f"raise_error({literal(complaint)} || string({quoted(name)}))"
         return f"IF({is_misfit(*conversion)}, {failure}, {exact_cast(*conversion)})"
 
     return rows.selectExpr(

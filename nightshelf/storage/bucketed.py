@@ -24,13 +24,13 @@ _LAYOUT_FILE = "_buckets.json"
 
 
 def default_buckets(spark: SparkSession) -> int:
-    """As many buckets as a shuffle has partitions, so that a join's other side fits them as it is."""
+    """As many buckets as a shuffle has partitions, which a join's other side fits as it is."""
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
     return min(int(spark.conf.get(limit)) for limit in limits)
 
 
 def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> int:
-    """Write a new folder with a file, sorted by key, per bucket that has rows; return their number."""
+    """Write a new folder with one sorted file per bucket in use, and return the number of rows."""
     written = Observation()
     counted = rows.repartition(buckets, quoted(key)).observe(written, F.expr("count(*) AS rows"))
     with _passing_table(rows.sparkSession) as name:
@@ -95,7 +95,7 @@ class BucketedTable(VersionedTable):
         layouts = {folder: f"{folder}/{_LAYOUT_FILE}" for folder in self.folders(version)}
         if not all(files.exists(self.spark, layout) for layout in layouts.values()):
             return []
-        return [Layer(folder, **files.read_record(self.spark, layouts[folder])) for folder in layouts]
+        return [Layer(f, **files.read_record(self.spark, layout)) for f, layout in layouts.items()]
 
     def takes_changes(self, version: int) -> bool:
         """Whether `stage_changes` can build on a version, or it is time for a new base."""
@@ -108,7 +108,7 @@ class BucketedTable(VersionedTable):
         return self._newest(layers, also).where("NOT _deleted").drop(*(m.name for m in _MARKS))
 
     def clustered_like(self, rows: DataFrame, version: int) -> DataFrame:
-        """Partition rows as a version is. Spark would else shuffle the side with fewer partitions."""
+        """Partition rows as a version is, or Spark would shuffle the side with fewer partitions."""
         layers = self.layers(version)
         return rows.repartition(layers[0].buckets, quoted(self.key)) if layers else rows
 

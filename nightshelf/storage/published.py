@@ -42,9 +42,9 @@ def publishing_parts(spark: SparkSession, table: str, depth: int = 1) -> Iterato
     """
     draft = _new_draft()
     yield f"{table}/{draft}"
-    parts = [""]
+    root, parts = f"{table}/{draft}", [""]
     for _ in range(depth):
-        parts = [f"{p}/{name}" for p in parts for name in files.list_names(spark, f"{table}/{draft}{p}")]
+        parts = [f"{p}/{name}" for p in parts for name in files.list_names(spark, root + p)]
 
     def publish(part: str) -> None:
         edition = len(_markers(spark, table + part)) + 1

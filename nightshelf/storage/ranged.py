@@ -108,7 +108,7 @@ class RangedTable(VersionedTable):
         """The replaced files in folders that the last `keep_versions` versions still need."""
         needed = {path for v in self.versions()[-keep_versions:] for path in self.folders(v)}
         own = {posixpath.dirname(path) for path in needed if path.startswith(f"{self.path}/data/")}
-        stored = {f"{folder}/{name}" for folder in own for name in files.list_names(self.spark, folder)}
+        stored = {f"{f}/{name}" for f in own for name in files.list_names(self.spark, f)}
         return sorted(stored - needed)
 
     def _write(self, rows: DataFrame) -> list[FileRange]:

@@ -56,14 +56,15 @@ def test_a_small_change_writes_only_the_files_of_its_buckets(state):
 
 
 @pytest.mark.parametrize("partitions", [3, 6, 20])
-def test_only_the_other_side_of_a_comparison_is_shuffled(state, only_shuffles, settings, partitions):
+def test_a_comparison_shuffles_only_its_other_side(state, only_shuffles, settings, partitions):
     version = change(state, {"P1": 5})
     settings({"spark.sql.shuffle.partitions": str(partitions)})
     current = frame(state.spark, LAYOUT, list(PRICES.items())).dropDuplicates(["item_code"])
     pairs = state.pair_with(current, version)
     above_the_state, scan, _ = physical_plan(pairs).partition("Bucketed: true")
     assert scan and "Exchange" not in above_the_state
-    assert by_key(pairs.where("change_type <> 'unchanged'"), "item_code", "previous.price") == {"P1": 5}
+    changed = pairs.where("change_type <> 'unchanged'")
+    assert by_key(changed, "item_code", "previous.price") == {"P1": 5}
 
 
 def test_a_plain_version_is_bucketed_by_its_first_change(spark, tmp_path):
@@ -82,7 +83,7 @@ def test_the_number_of_buckets_stays_until_another_is_named(spark, state):
     assert prices(state.read()) == PRICES | {"P1": 2}
 
 
-def test_a_copy_can_be_read_under_a_wider_layout_and_the_catalog_stays_empty(spark, state, tmp_path):
+def test_a_copy_is_read_under_a_wider_layout_and_no_table_stays_registered(spark, state, tmp_path):
     change(state, {"P1": 5})
     wider = schema_of(item_code=TEXT, added=TEXT, price=INT)
     rows = open_state(spark, shutil.copytree(state.path, tmp_path / "copy"), layout=wider).read()

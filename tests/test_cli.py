@@ -1,3 +1,5 @@
+import json
+import re
 import shutil
 
 import pytest
@@ -69,3 +71,31 @@ def test_a_stream_catches_up_and_ends(spark, tables, tmp_path):
     shutil.copyfile(f"{tables}/web_product_info.parquet", tmp_path / "inbox/edits.parquet")
     cli.main(["stream", "content", "--inbox", f"{tmp_path}/inbox", "--folder", str(tmp_path)])
     assert not ContentUpsert(spark, str(tmp_path)).result().isEmpty()
+
+
+def test_a_map_file_is_checked_and_then_backfilled(spark, tables, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(RemotePim, "from_environment", RemotePim.dry_run)
+    snapshot_state(spark, f"{tmp_path}/state").commit([f"{tables}/last_snapshot.parquet"])
+    folders = ["--state", f"{tmp_path}/state", "--output", f"{tmp_path}/output", "--run-id", "1"]
+
+    def backfill(**attribute):
+        (tmp_path / "map.json").write_text(json.dumps({"attributes": [attribute]}))
+        cli.main(["backfill", *folders, "--map", f"{tmp_path}/map.json"])
+
+    with pytest.raises(SystemExit, match="unknown columns: udf_ebay"):
+        backfill(code="OnEbay", column="udf_ebay")
+    with pytest.raises(SystemExit, match="no night up to 2020-01-01"):
+        cli.main(["rollback", *folders, "--tables", tables, "--to", "2020-01-01"])
+    backfill(code="OnEbay", column="udf_isebay", kind="flag")
+    assert "204" in capsys.readouterr().out
+
+
+def test_an_export_is_repaired_and_its_responses_archived(tables, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(RemotePim, "from_environment", RemotePim.dry_run)
+    catalog = ["--catalog", f"{tmp_path}/catalog", "--export", f"{tables}/pim_product.parquet"]
+    cli.main(["repair", "--tables", tables, *catalog, "--output", str(tmp_path), "--run-id", "1"])
+    assert "true" in capsys.readouterr().out
+    folders = ["--log", f"{tmp_path}/log", "--archive", f"{tmp_path}/archive"]
+    added = ["--add", f"{tmp_path}/responses"]
+    cli.main(["archive-responses", *folders, *added, "--before", "2999-01-01"])
+    assert re.match("[1-9][0-9]+ responses are live and 0 archived", capsys.readouterr().out)

@@ -60,7 +60,8 @@ def test_a_changed_byte_of_invalid_text_is_a_change_by_content_and_in_history(sp
 def test_a_changed_byte_of_invalid_text_reaches_the_outbox(spark, tmp_path):
     sources = simple_sources(spark, tmp_path / "tables", {"edited": {}, "same": {}})
     titles = F.expr(f"IF(item_code = 'edited', {GRAVE}, {ACUTE})")
-    today = replace(sources, web_product_info=sources.web_product_info.withColumn("title70", titles))
+    content = sources.web_product_info.withColumn("title70", titles)
+    today = replace(sources, web_product_info=content)
     previous = current_rows(sources).withColumn("title70", F.expr(ACUTE))
     sources.erp_item.write.parquet(str(tmp_path / "inbox"))
     job = ItemSync(spark, str(tmp_path / "job"), today, previous)

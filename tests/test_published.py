@@ -3,7 +3,13 @@ import shutil
 import pytest
 
 from nightshelf.storage import files
-from nightshelf.storage.published import editions, is_published, locate, publishing, publishing_parts
+from nightshelf.storage.published import (
+    editions,
+    is_published,
+    locate,
+    publishing,
+    publishing_parts,
+)
 
 
 @pytest.fixture(autouse=True, params=["file system", "object store"])
@@ -30,7 +36,8 @@ def test_a_stop_before_the_marker_shows_the_old_content_or_none(spark, tmp_path)
             spark.range(5, 9).write.parquet(draft)
             assert numbers(spark, tmp_path) == shown
             raise KeyboardInterrupt
-        assert (numbers(spark, tmp_path), is_published(spark, str(tmp_path))) == (shown, bool(shown))
+        assert numbers(spark, tmp_path) == shown
+        assert is_published(spark, str(tmp_path)) == bool(shown)
         publish(spark, tmp_path, 2)
 
 

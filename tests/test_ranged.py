@@ -33,7 +33,7 @@ def test_only_files_that_hold_a_sent_product_are_rewritten(spark, table):
     assert [file.first for file in table.files_spanning(sent)] == [b"P020", b"P100", b"P180"]
     table.merge(sent)
     replaced = [file for file in before if file not in table.ranges()]
-    assert [(file.first, file.last) for file in replaced] == [(b"P020", b"P038"), (b"P180", b"P198")]
+    assert [file[1:] for file in replaced] == [(b"P020", b"P038"), (b"P180", b"P198")]
     assert titles(table.read()) == titles(merge_into_catalog(table.read(1), sent))
     assert titles(table.read(1)) == dict.fromkeys(CODES, "old")
     assert table.unused_files(keep_versions=1) == sorted(file.path for file in replaced)
@@ -43,7 +43,8 @@ def test_only_files_that_hold_a_sent_product_are_rewritten(spark, table):
 def test_a_product_is_found_again_however_the_ranges_come_to_overlap(spark, table):
     random, expected = Random(1), dict.fromkeys(CODES, "old")
     odd_codes = ["", "P0", "P101", "Ａ", "😀"]
-    for night, codes in enumerate([odd_codes, [], random.sample(CODES, 4), odd_codes[1:] + CODES[:1]]):
+    nights = [odd_codes, [], random.sample(CODES, 4), odd_codes[1:] + CODES[:1]]
+    for night, codes in enumerate(nights):
         table.merge(products(spark, codes, str(night)))
         expected |= dict.fromkeys(codes, str(night))
         assert titles(table.read()) == expected
