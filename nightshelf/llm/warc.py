@@ -3,7 +3,7 @@
 Many tasks read one file, and a task cannot tell a record's header from a copy of one inside a
 payload. So each task lists every candidate in its split with the offset of its successor. Only the
 candidates that the chain from the start of the file reaches are records. Pointer jumping finds
-them: inside a split with numpy, and from split to split with joins.
+them: from split to split with joins, and inside a split with numpy. Only those are then read.
 
 Archives are written by Spark's own writer. They are read by byte range through PyArrow, from a
 mounted folder, HDFS, S3, GCS or Azure.
@@ -29,7 +29,7 @@ from nightshelf.llm.tasks import ship_library, utf8
 from nightshelf.storage.scratch import WorkingTable, materialize
 
 MIN_REVISIT_BYTES = 100
-SPLIT_BYTES = 16 << 20
+SPLIT_BYTES = 4 << 20
 
 # Fields that the writer adds to the standard ones. A revisit has no payload to measure.
 PAGE_ID, REFERS_TO_PAGE_ID, PAYLOAD_LENGTH = "Page-ID", "Refers-To-Page-ID", "Payload-Length"
@@ -55,7 +55,10 @@ _GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]{1,18})[ \t]*\r\n", re.IGNORECASE)
 _READ_BYTES = 1 << 13
 _BATCH_BYTES = 4 << 20
-_SPLITS_PER_TASK = 16
+_SPLITS_PER_TASK = 32
+_CANDIDATES = (
+    "file string, stop long, candidates array<struct<offset: long, successor: long, exit: long>>"
+)
 
 
 def write_archives(
@@ -145,15 +148,18 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
     tasks = max(min(total, spark.sparkContext.defaultParallelism), total // _SPLITS_PER_TASK)
 
     def to_split_end(starts: DataFrame) -> DataFrame:
-        stop = f"(offset DIV {split_bytes} + 1) * {split_bytes} AS stop"
-        return starts.selectExpr("file", "offset", stop).repartitionByRange(tasks, "file", "offset")
+        return starts.selectExpr("*", f"(offset DIV {split_bytes} + 1) * {split_bytes} AS stop")
+
+    def in_tasks(ranges: DataFrame) -> DataFrame:
+        return ranges.repartition(tasks, "file", "stop")
 
     splits = listing.selectExpr("file", f"explode(sequence(0, length - 1, {split_bytes})) offset")
-    found = to_split_end(splits).mapInArrow(_list_candidates, "file string, offset long, exit long")
-    candidates = WorkingTable(found, "record-candidates")
-    entries = _chain_entries(listing.selectExpr("file", "0L AS offset"), candidates.rows, most)
-    candidates.drop()
-    return to_split_end(entries).mapInArrow(_read_records, from_arrow_schema(RECORD_SCHEMA))
+    found = in_tasks(to_split_end(splits)).mapInArrow(_list_candidates, _CANDIDATES)
+    per_split = materialize(found, "record-candidates")
+    candidates = per_split.selectExpr("file", "inline(candidates)").drop("successor")
+    entries = _chain_entries(listing.selectExpr("file", "0L AS offset"), candidates, most)
+    entered = in_tasks(to_split_end(entries).join(per_split, ["file", "stop"]))
+    return entered.mapInArrow(_read_records, from_arrow_schema(RECORD_SCHEMA))
 
 
 def _chain_entries(starts: DataFrame, candidates: DataFrame, most_splits: int) -> DataFrame:
@@ -272,49 +278,68 @@ class _GzipSplit(_Split):
         return offset - len(member.unused_data) if member.eof else None
 
 
-def _open_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Split]]:
+def _open_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, _Split]]:
+    """Each row, with the bytes of its `file` from its `offset` to its `stop`."""
     for batch in batches:
-        for file, start, stop in zip(*batch.to_pydict().values()):
+        for row in batch.to_struct_array():
+            file, start, stop = (row[name].as_py() for name in ("file", "offset", "stop"))
             uri = quote(re.sub("^s3[an]:", "s3:", file), safe=":/@")
             file_system, location = FileSystem.from_uri(uri)
             with file_system.open_input_file(location) as source:
-                yield file, (_GzipSplit if file.endswith(".gz") else _Split)(source, start, stop)
+                yield row, (_GzipSplit if file.endswith(".gz") else _Split)(source, start, stop)
+
+
+def _jumps(starts: np.ndarray, successors: np.ndarray) -> Iterator[np.ndarray]:
+    """For each candidate of a split, the one 1, 2, 4, ... records on, or the last of its chain."""
+    following = np.searchsorted(starts, successors).clip(max=len(starts) - 1)
+    jump = np.where(starts[following] == successors, following, np.arange(len(starts)))
+    for _ in range(len(starts).bit_length() + 1):
+        yield jump
+        jump = jump[jump]
 
 
 def _list_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each candidate with the `exit` at which its chain enters a later split, if it does."""
-    for file, split in _open_splits(batches):
+    """Each split's candidates, with the `exit` at which their chain enters a later split if any."""
+    for row, split in _open_splits(batches):
         starts, successors = np.array(list(split.candidates()), np.int64).reshape(-1, 2).T
-        following = np.searchsorted(starts, successors).clip(max=len(starts) - 1)
-        last = np.where(starts[following] == successors, following, np.arange(len(starts)))
-        for _ in range(len(starts).bit_length()):
-            last = last[last]
+        *_, last = _jumps(starts, successors)
         exits = successors[last]
         exits = pa.array(exits, mask=(exits < split.stop) | (exits >= split.file_size))
-        files = pa.repeat(file, len(starts))
-        yield pa.record_batch({"file": files, "offset": starts, "exit": exits})
+        found = pa.record_batch({"offset": starts, "successor": successors, "exit": exits})
+        listed = pa.ListArray.from_arrays([0, len(found)], found.to_struct_array())
+        yield pa.record_batch({"file": [row["file"]], "stop": [row["stop"]], "candidates": listed})
+
+
+def _verified_records(split: _Split, candidates: pa.StructArray) -> Iterator[tuple]:
+    """The offset, type, headers and payload of each candidate that the split's start leads to."""
+    starts, successors = (candidates.field(name).to_numpy() for name in ("offset", "successor"))
+    reached = starts == split.start
+    for jump in _jumps(starts, successors):
+        reached[jump[reached]] = True
+    verified_to = split.start
+    for offset in starts[reached].tolist():
+        if not (record := split.record(offset)):
+            break
+        header, block, verified_to = record
+        headers = _fields(header)
+        if headers.get("content-type", "").startswith("application/http"):
+            block = block.partition(_BLANK_LINE)[2]
+        yield offset, headers.get("warc-type"), headers, block
+    if verified_to < split.stop:
+        yield verified_to, DAMAGED, {}, None
 
 
 def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, held = [], 0
-    for file, split in _open_splits(batches):
-        offset = split.start
-        while offset < split.stop:
-            record = split.record(offset)
-            if not record:
-                rows.append((file, offset, DAMAGED, {}, None))
-                break
-            header, block, successor = record
-            headers = _fields(header)
-            if headers.get("content-type", "").startswith("application/http"):
-                block = block.partition(_BLANK_LINE)[2]
-            rows.append((file, offset, headers.get("warc-type"), headers, block))
-            offset, held = successor, held + len(header) + len(block)
+    for row, split in _open_splits(batches):
+        file, records, held = row["file"].as_py(), [], 0
+        for *fields, payload in _verified_records(split, row["candidates"].values):
+            records.append((file, *fields, payload))
+            held += len(payload or b"")
             if held >= _BATCH_BYTES:
-                yield pa.record_batch(list(zip(*rows)), schema=RECORD_SCHEMA)
-                rows, held = [], 0
-    if rows:
-        yield pa.record_batch(list(zip(*rows)), schema=RECORD_SCHEMA)
+                yield pa.record_batch(list(zip(*records)), schema=RECORD_SCHEMA)
+                records, held = [], 0
+        if records:
+            yield pa.record_batch(list(zip(*records)), schema=RECORD_SCHEMA)
 
 
 def _fields(header: bytes) -> dict[str, str]:

@@ -1,10 +1,13 @@
 import gzip
 import hashlib
+import re
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 
+from nightshelf.llm import plans, warc
 from nightshelf.llm.warc import DAMAGED, archived_pages, read_archives, write_archives
 from tests.support import bag, frame
 
@@ -68,5 +71,49 @@ def test_a_broken_chain_is_reported(spark, tmp_path):
     assert found == {(0, "resource"): 2, (len(whole), DAMAGED): 2}
 
 
+def test_only_listed_candidates_become_records(spark, tmp_path, monkeypatch):
+    list_candidates = warc._list_candidates
+
+    def without_the_second(batches):
+        for batch in list_candidates(batches):
+            (split,) = batch.to_pylist()
+            del split["candidates"][1]
+            yield pa.RecordBatch.from_pylist([split], batch.schema)
+
+    monkeypatch.setattr(warc, "_list_candidates", without_the_second)
+    (tmp_path / "small.warc").write_bytes(record(b"x") * 3)
+    found = bag(read_archives(spark, str(tmp_path)), "offset", "record_type")
+    assert found == {(0, "resource"): 1, (len(record(b"x")), DAMAGED): 1}
+
+
+def parsed_in_sequence(content):
+    """Each record's fields and payload, from the start of an archive on."""
+    while content:
+        header, _, rest = content.partition(b"\r\n\r\n")
+        fields = dict(re.findall(r"\r\n([^:]+): ([^\r]*)", header.decode()))
+        length = int(fields["Content-Length"])
+        yield fields, rest[:length].partition(b"\r\n\r\n")[2]
+        content = rest[length + 4 :]
+
+
+def test_the_plan_equals_a_sequential_parser(spark, tmp_path, monkeypatch):
+    forged = record(b"forged").decode()
+    rows = [(n, "u", f"{forged * (n % 4)}<p>{n % 5}") for n in range(60)]
+    frame(spark, PAGES, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    monkeypatch.setattr(plans, "new_folder", lambda spark, label: str(tmp_path / label))
+    pages = plans.archive_round_trip(spark, str(tmp_path)).drop("url")
+
+    archives = (path.read_bytes() for path in tmp_path.glob("archives/part-*"))
+    records = [parsed for content in archives for parsed in parsed_in_sequence(content)]
+    by_id = {fields["WARC-Record-ID"]: (int(fields["Page-ID"]), body) for fields, body in records}
+    expected = Counter()
+    for fields, body in records:
+        original, body = by_id.get(fields.get("WARC-Refers-To"), (None, body))
+        digest = hashlib.sha256(body).hexdigest()
+        expected[int(fields["Page-ID"]), len(body), digest, fields["WARC-Type"], original] += 1
+    assert bag(pages) == expected
+    assert bag(pages, "record_type") == {("response",): 40, ("revisit",): 20}
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     assert round_trip(spark, tmp_path, []).collect() == []
