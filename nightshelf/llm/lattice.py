@@ -10,8 +10,9 @@ unless merging the text up to its end would end in this very piece. Exactly one
 penalty, and it is the one that merging gives.
 """
 
+from bisect import insort
 from collections.abc import Iterator, Sequence
-from heapq import heappop, heappush
+from functools import lru_cache
 from itertools import count
 from math import inf
 
@@ -24,6 +25,12 @@ NO_PIECE = -1
 MERGE_PENALTY = 1000.0
 
 _MAX_PAIRS = 1_000_000
+# Cells up to this many bytes advance side by side. Longer ones are too few to fill numpy's arrays.
+_SHORT_CELL = 48
+_REMEMBERED_STEPS = 1 << 14
+
+# The score and the last piece of some consecutive places, scores being relative to the latest.
+Window = tuple[tuple[float, int], ...]
 
 
 class MergeOrder:
@@ -40,9 +47,16 @@ class MergeOrder:
 
     def allows(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """1 where a piece can follow the one before it, which may be `NO_PIECE`, else 0."""
+        return self._known_pairs()((before.astype(np.int64) + 1) * len(self._texts) + pieces + 1)
+
+    def allows_one(self, before: int, piece: int) -> int:
+        """`allows` for a single piece."""
+        return self._known_pairs().value((before + 1) * len(self._texts) + piece + 1)
+
+    def _known_pairs(self) -> Memo:
         if len(self._pairs) > _MAX_PAIRS:
             self._pairs.clear()
-        return self._pairs((before.astype(np.int64) + 1) * len(self._texts) + pieces + 1)
+        return self._pairs
 
     def _stays_a_pair(self, pair: int) -> int:
         left, right = (self._texts[number] for number in divmod(pair, len(self._texts)))
@@ -114,16 +128,20 @@ class Lattice:
         # A cell is a stretch whose ends no piece crosses. Scores start from zero in each.
         places = np.arange(len(self._longest))
         starts = places - np.where(self._longest == NO_PIECE, 1, trie.lengths[self._longest])
-        self._inside = np.append(np.minimum.accumulate(starts[:0:-1])[::-1] < places[:-1], False)
+        reach = np.append(places[:-1] - np.minimum.accumulate(starts[:0:-1])[::-1], 0)
+        self._inside = reach > 0
         self._cells = np.flatnonzero(~self._inside)
         self._best, self._margin = np.zeros((2, len(places)))
         self._last = np.full(len(places), NO_PIECE, np.int32)
-        self._forward()
+        is_short = np.diff(self._cells) <= _SHORT_CELL
+        self._forward(self._cells[:-1][is_short])
+        for start, end in zip(self._cells[:-1][~is_short], self._cells[1:][~is_short]):
+            self._forward_alone(range(start + 1, end + 1), reach)
 
-    def _forward(self) -> None:
-        """Viterbi, in all cells at once: each place's best score, last piece and lead."""
+    def _forward(self, cells: np.ndarray) -> None:
+        """Viterbi, in many cells at once: each place's best score, last piece and lead."""
         trie, carried = self._trie, np.zeros(len(self._best))
-        front = self._cells[:-1] + 1
+        front = cells + 1
         while len(front):
             places = front[self._longest[front] != NO_PIECE]
             best, second = np.full((2, len(places)), -np.inf)
@@ -146,6 +164,36 @@ class Lattice:
             carried[places] = best * self._inside[places]
             front = front[self._inside[front]] + 1
 
+    def _forward_alone(self, cell: range, reach: np.ndarray) -> None:
+        """Viterbi in one cell. `reach` is how far before each place a later piece can start.
+
+        A step depends only on that window. In a run of one character or pattern the same windows
+        come round again, so nearly all steps are remembered ones.
+        """
+        step = lru_cache(_REMEMBERED_STEPS)(self._step)
+        window, score = ((0.0, NO_PIECE),), 0.0
+        for place in cell:
+            window, gain, margin = step(window, self._longest.item(place), reach.item(place))
+            score += gain
+            self._best[place], self._margin[place], self._last[place] = score, margin, window[-1][1]
+
+    def _step(self, window: Window, piece: int, reach: int) -> tuple[Window, float, float]:
+        """The next window, and the gain and the lead of its last place, where `piece` ends."""
+        if piece == NO_PIECE:
+            return (*window, (0.0, NO_PIECE))[-reach - 1 :], 0.0, 0.0
+        best, second, last = -inf, -inf, piece
+        while piece != NO_PIECE:
+            score, before = window[-self._trie.lengths.item(piece)]
+            score += self._trie.scores.item(piece)
+            if self._order and not self._order.allows_one(before, piece):
+                score -= MERGE_PENALTY
+            second = max(second, min(score, best))
+            if score > best:
+                best, last = score, piece
+            piece = self._trie.shorter.item(piece)
+        kept = (*window, (best, last))[-reach - 1 :]
+        return tuple((score - best, before) for score, before in kept), best, best - second
+
     def best_paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All words' best pieces; per word their number, score and lead over the next best."""
         on_path = np.zeros(len(self._best), bool)
@@ -159,32 +207,39 @@ class Lattice:
         margins = np.minimum.reduceat(self._margin[ends], firsts[:-1])
         return pieces, np.diff(firsts), run_sums(self._trie.scores[pieces], firsts), margins
 
-    def paths(self, word: int) -> Iterator[tuple[float, list[int]]]:
-        """A word's paths from the best down, each with its score's distance below the best.
+    def paths(self, word: int, wanted: int) -> Iterator[tuple[float, list[int]]]:
+        """A word's `wanted` best paths in order, each with its score's distance below the best.
 
         A partial path's rank is its own score plus the forward score of where it has got to, kept
-        here as the loss against the best path. Among equals the newest goes first, so the search
-        runs straight down each path.
+        here as the loss against the best path. That is exact, so a path is finished by following
+        the best pieces, and the frontier needs only as many entries as paths are still wanted.
+        Among equals the newest goes first.
         """
-        trie, turns = self._trie, count(0, -1)
-        frontier = [(0.0, next(turns), int(self._bounds[word + 1]), ())]
-        while frontier:
-            loss, _, place, tail = heappop(frontier)
-            if place == self._bounds[word]:
-                pieces = []
-                while tail:
-                    piece, tail = tail
-                    pieces.append(piece)
-                yield loss, pieces
-                continue
-            piece, steps = self._longest.item(place), []
-            while piece != NO_PIECE:
+        first, turns = self._bounds.item(word), count(0, -1)
+        frontier = [(0.0, next(turns), self._bounds.item(word + 1), [], 0, [])]
+        while frontier and wanted:
+            loss, _, place, parent, shared, turn_off = frontier.pop(0)
+            pieces, wanted = parent[:shared] + turn_off, wanted - 1
+            while place > first:
+                has_room = len(frontier) < wanted
+                if has_room or frontier and loss + self._margin.item(place) <= frontier[-1][0]:
+                    for detour, start, piece in reversed(self._detours(place)):
+                        branch = (start, pieces, len(pieces), [piece])
+                        insort(frontier, (loss + detour, next(turns), *branch))
+                    del frontier[wanted:]
+                pieces.append(self._last.item(place))
+                place -= self._trie.lengths.item(pieces[-1])
+            yield loss, pieces[::-1]
+
+    def _detours(self, place: int) -> list[tuple[float, int, int]]:
+        """The loss and the start of each piece but the best that ends at a place, longest first."""
+        trie, steps = self._trie, []
+        piece, penalty = self._longest.item(place), MERGE_PENALTY if self._order else 0.0
+        while piece != NO_PIECE:
+            if piece != self._last.item(place):
                 start = place - trie.lengths.item(piece)
                 ahead = self._best.item(start) if self._inside[start] else 0.0
                 detour = self._best.item(place) - ahead - trie.scores.item(piece)
-                if self._order and piece != self._last[place]:
-                    detour += MERGE_PENALTY
-                steps.append((detour, start, piece))
-                piece = trie.shorter.item(piece)
-            for detour, start, piece in reversed(steps):
-                heappush(frontier, (loss + detour, next(turns), start, (piece, tail)))
+                steps.append((detour + penalty, start, piece))
+            piece = trie.shorter.item(piece)
+        return steps

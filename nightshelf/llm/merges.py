@@ -38,7 +38,7 @@ class Memo:
         found_keys, values = self._recent.take(places, axis=0).T
         missed = np.flatnonzero(found_keys != keys)
         if len(missed):
-            values[missed] = [self._value(key) for key in keys[missed].tolist()]
+            values[missed] = [self.value(key) for key in keys[missed].tolist()]
             self._recent[places[missed]] = np.column_stack((keys[missed], values[missed]))
         return values
 
@@ -47,7 +47,8 @@ class Memo:
         self._known.clear()
         self._recent.fill(-1)
 
-    def _value(self, key: int) -> int:
+    def value(self, key: int) -> int:
+        """The value for one key."""
         value = self._known.get(key)
         if value is None:
             value = self._known[key] = self._function(key)

@@ -8,7 +8,6 @@ one that the `sentencepiece` library gives, and every segmentation decodes to th
 
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
 from operator import itemgetter
 
 import numpy as np
@@ -156,7 +155,7 @@ class PieceModel:
     def _runners_up(self, words: pa.Array, wanted: np.ndarray, best_paths: int) -> dict[int, Paths]:
         wanted = np.unique(wanted)
         lattice = self._lattice(words.take(wanted))
-        paths = (list(islice(lattice.paths(at), 1, best_paths)) for at in range(len(wanted)))
+        paths = (list(lattice.paths(at, best_paths))[1:] for at in range(len(wanted)))
         return dict(zip(wanted.tolist(), paths))
 
     def _split(self, texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -207,6 +206,9 @@ def encode_pieces(
     Ties go to the longer last piece. A null or empty text has no pieces and no alternatives. Unlike
     the `sentencepiece` library, this keeps a literal U+2581 apart from a space. Rows stay as they
     are, repeats included; a column named `output` is replaced.
+
+    Time grows in proportion to a text's length. Prose takes a fraction of a second per megabyte. A
+    megabyte without a space, or of one character, takes some seconds and about 200 MB.
     """
     if best_paths < 1:
         raise ValueError("best_paths must be at least 1")

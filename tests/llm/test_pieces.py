@@ -1,4 +1,5 @@
 import struct
+from base64 import b64encode
 from functools import cache
 from random import Random
 
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from nightshelf.llm import lattice
 from nightshelf.llm.lattice import MERGE_PENALTY
 from nightshelf.llm.pieces import PieceModel, alternative_ids, decode_pieces, encode_pieces
 from nightshelf.llm.plans import PIECE_MODEL, tokenizer_file
@@ -87,6 +89,29 @@ def test_the_best_path_of_a_bpe_model_is_the_librarys_encoding(model):
     assert found.to_pylist() == library().encode(texts)
 
 
+def test_long_runs_and_long_words_give_the_librarys_ids(model):
+    runs = [unit * (100_003 // len(unit)) for unit in (" ", "-", "a", "ha", "═", "\n\t")]
+    texts = [*runs, b64encode(Random(1).randbytes(75_000)).decode()]
+    encodings = model.encode([text.encode() for text in texts], 3).to_pylist()
+    assert [encoding["ids"] for encoding in encodings] == library().encode(texts)
+    for text, encoding in zip(texts, encodings):
+        assert {library().decode(ids) for _, ids in segmentations(encoding)} == {text}
+
+
+def test_a_cell_gives_the_same_paths_alone_as_among_others(model, monkeypatch):
+    random = Random(6)
+    fragments = [*" \naeinrst-é═梦🦩", " the", "tion"]
+    texts = [
+        "".join(random.choice(fragments) * random.choice([1, 1, 2, 30]) for _ in range(9)).encode()
+        for _ in range(200)
+    ] + [b"cut \xe2\x95 a\x90\x90"]
+    encodings = []
+    for short_cell in (0, 10**6):
+        monkeypatch.setattr(lattice, "_SHORT_CELL", short_cell)
+        encodings.append(model.encode(texts, 6).to_pylist())
+    assert encodings[0] == encodings[1]
+
+
 def test_a_unigram_model_gives_the_librarys_n_best(tmp_path):
     random = Random(3)
     texts = {"".join(random.choices("abc", k=random.randint(1, 4))) for _ in range(60)}
