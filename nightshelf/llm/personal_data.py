@@ -22,6 +22,27 @@ CONTEXT_GAIN = 0.3
 CONTEXT_LOSS = 0.2
 # Words that announce a number of some other sort.
 DOUBTING_WORDS = ("invoice", "isbn", "order", "part", "serial", "sku", "tracking", "version")
+# The countries whose international bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 # A control character marks the ends of proposals; where a text has it, another takes its place.
 _MARK, _STAND_IN = literal("\x01"), literal("\x02")
@@ -46,6 +67,16 @@ def is_card_number(span: str) -> str:
     return f"(length({span}) >= 14 AND {_bind(_digits(span), 'digits', passes)})"
 
 
+def _iban_pattern() -> str:
+    """A number ends at its country's length, or a short word after it would be taken for a part."""
+    known = (
+        f"(?<=(?:{countries.replace(' ', '|')})..)(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    accounts = "|".join([*known, "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"])
+    return f"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{{2}}(?:{accounts})(?![A-Za-z0-9])"
+
+
 def is_iban(span: str) -> str:
     """Whether the span has 15 to 34 characters that pass the mod-97 check of ISO 13616."""
     value = "int(conv(substr(account, (place + 3) % length(account) + 1, 1), 36, 10))"
@@ -118,7 +149,7 @@ PHONE = Recognizer(
 )
 IBAN = Recognizer(
     "iban",
-    r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    _iban_pattern(),
     score=0.8,
     context=("account", "bank", "iban", "transfer"),
     confirm=is_iban,

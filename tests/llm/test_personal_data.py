@@ -1,11 +1,13 @@
 """All addresses and numbers here are made up for the tests, or are published examples."""
 
 import re
+from hashlib import sha256
 from random import Random
 
 from pyspark.sql import functions as F
 
 from nightshelf.llm.personal_data import RECOGNIZERS, find_personal_data, mask_personal_data
+from nightshelf.llm.plans import personal_data_report
 from tests.llm.texts import documents, odd_rows
 from tests.support import bag, by_key, physical_plan
 
@@ -55,11 +57,29 @@ def test_common_kinds_equal_plain_regular_expressions(spark):
     assert [[span[:3] for span in spans] for spans in found] == list(map(plain_spans, texts))
 
 
+def test_the_report_counts_and_digests_the_common_kinds_and_lists_all(spark, tmp_path):
+    random = Random(2)
+    texts = ["".join(random.choices(FRAGMENTS, k=size)) + "; SSN 078-05-1120" for size in range(40)]
+    documents(spark, [*enumerate(texts), (99, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    *rows, of_null = sorted(personal_data_report(spark, str(tmp_path)).collect())
+    assert of_null[1:7] == (0, 0, 0, 0, sha256().hexdigest(), "")
+    for row, text in zip(rows, texts, strict=True):
+        spans = plain_spans(text)
+        listed = [":".join(map(str, span)) for span in spans]
+        assert list(row[1:5]) == [[span[0] for span in spans].count(kind) for kind in PLAIN_RULES]
+        assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
+        assert row.spans.split(",") == [*listed, f"ssn:{len(text) - 11}:{len(text)}"]
+
+
 def test_checksums_confirm_and_context_adjusts(spark):
     expected = {
         "to GB82 WEST 1234 5698 7654 32.": [("iban", 3, 30, 0.8)],
         "IBAN: DE89370400440532013000": [("iban", 6, 28, 1.0)],
         "IBAN: DE88370400440532013000": [],
+        "IBAN BE68 5390 0754 7034 BIC GKCCBEBB": [("iban", 5, 24, 1.0)],
+        "IBAN AT61 1904 3002 3457 3201 EUR": [("iban", 5, 29, 1.0)],
+        "IBAN ES9121000418450200051332 100 EUR": [("iban", 5, 29, 1.0)],
+        "BE68539007547034 BE68539007547034": [("iban", 0, 16, 0.8), ("iban", 17, 33, 0.8)],
         "4111-1111-1111-1111": [("card", 0, 19, 0.7)],
         "4111-1111-1111-1111 (Visa)": [("card", 0, 19, 1.0)],
         "order 4111-1111-1111-1111": [("card", 6, 25, 0.5)],
