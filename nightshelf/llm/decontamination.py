@@ -2,11 +2,12 @@
 
 The index is divided by document into segments of bounded size. Building it takes no shuffle, and
 the commonest word's postings are spread like everything else. A search reads only the postings of
-the benchmark's terms, and brings each segment together with each bounded block of the benchmark.
+the benchmark's terms and shuffles them once, by segment. The benchmark is encoded and broadcast;
+one of more than `BLOCK_BYTES` is searched for a block at a time.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from itertools import count
 from math import ceil
 
@@ -18,15 +19,14 @@ from pyspark.sql import functions as F
 
 from nightshelf.functions.sql import quoted
 from nightshelf.llm.joins import Lookup, unused_name
-from nightshelf.llm.postings import Segment, invert, split_words
+from nightshelf.llm.postings import Passages, Segment, invert, split_words
 from nightshelf.llm.tasks import ship_library, text_slices, utf8
 from nightshelf.operators.columns import aggregate
 from nightshelf.storage.scratch import WorkingTable, materialize
 
 WINDOW = 10
 SEGMENT_BYTES = 6 << 20
-BLOCK_BYTES = 2 << 20
-MAX_BROADCAST_BYTES = 16 << 20
+BLOCK_BYTES = 64 << 20
 
 
 class PositionalIndex:
@@ -57,46 +57,45 @@ class PositionalIndex:
         self,
         items: DataFrame,
         window: int = WINDOW,
-        slack: int = 0,
+        slack: int | Sequence[int] = 0,
         block_bytes: int = BLOCK_BYTES,
-        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ) -> DataFrame:
         """The stretches of documents that match `items`, which have an `item_id` and a `text`.
 
         A window is that many consecutive words of an item, or all of a shorter one. It matches as
         an exact phrase or, with `slack`, in order with up to so many other words in between. One
         item's overlapping matches form one stretch. The result has the document's `segment`,
-        `first`, `key` and `checksum`, the `item_id`, and the words `start` to `end`, exclusive.
+        `first`, `key` and `checksum`, the `item_id`, the words `start` to `end`, exclusive, and
+        the `slack`, of which several can be tried in one pass.
         """
         ship_library(items.sparkSession)
         items = items.select("item_id", utf8("text").alias("text"))
         size = items.select(F.sum(F.length("text") + 16)).first()[0] or 0
         blocks = max(ceil(size / block_bytes), 1)
-        items = items.distinct().withColumn("block", F.pmod(F.hash("item_id", "text"), blocks))
-        small_side = F.broadcast if size <= max_broadcast_bytes else lambda side: side
-
-        terms = items.mapInArrow(_terms_by_block, "block int, term binary").distinct()
-        terms = WorkingTable(terms, "benchmark-terms")
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-        documents = self.documents.where("n_words > 0").withColumn("block", every_block)
-        postings = self._table.select("segment", "term", "postings")
-        wanted = postings.join(small_side(terms.rows), "term")
-        index_side = documents.unionByName(wanted, allowMissingColumns=True)
-        meetings = documents.selectExpr("segment AS at", "block").distinct()
-        item_side = meetings.join(small_side(items), "block").withColumnRenamed("block", "part")
+        block = F.pmod(F.hash("item_id", "text"), blocks)
+        slacks = [slack] if isinstance(slack, int) else sorted(set(slack))
+        found = (self._search_block(items.where(block == n), window, slacks) for n in range(blocks))
+        return reduce(DataFrame.union, found)
+
+    def _search_block(self, items: DataFrame, window: int, slacks: list[int]) -> DataFrame:
+        spark, block = items.sparkSession, items.distinct().toArrow()
+        passages = Passages.encode(block["text"])
+        shared = spark.sparkContext.broadcast((block["item_id"], passages))
+        terms = spark.createDataFrame(pa.table({"term": passages.terms.cast(pa.binary())}))
+        codes = F.broadcast(terms.select(F.xxhash64("term").alias("code")))
+        postings = self._table.where("term IS NOT NULL")
+        wanted = postings.join(codes, F.xxhash64("term") == F.col("code"), "left_semi")
+        documents = self._table.where("n_words > 0")
+
+        def search(segment: pa.Table) -> pa.Table:
+            return _search_segment(segment, *shared.value, window, slacks)
 
         schema = (
             f"segment long, key {_type_of(documents, 'key')}, checksum long, first long,"
-            f" item_id {_type_of(items, 'item_id')}, start long, end long"
+            f" item_id {_type_of(items, 'item_id')}, start long, end long, slack long"
         )
-        stretches = (
-            index_side.groupBy("segment", "block")
-            .cogroup(item_side.groupBy("at", "part"))
-            .applyInArrow(lambda left, right: _search_segment(left, right, window, slack), schema)
-        )
-        stretches = materialize(stretches, "stretches")
-        terms.drop()
-        return stretches
+        stretches = documents.union(wanted).groupBy("segment").applyInArrow(search, schema)
+        return materialize(stretches, "stretches")
 
 
 def index_rows(
@@ -120,9 +119,12 @@ def contamination(
     text: str = "text",
     window: int = WINDOW,
     slack: int = 0,
+    near_slack: int | None = None,
 ) -> DataFrame:
     """Per row: its key, `n_words`, `n_hit` (the words inside any match) and the matching `items`.
 
+    With `near_slack`, `n_near` counts the words inside the matches that have this slack instead.
+
     Null and empty texts have no words, as documents and as items, and long ones count whole. Rows
     with repeated or null keys are judged one by one. An item is listed once, however many of its
     rows match; one without an id marks words but is not listed. Other columns are ignored. No rows
@@ -130,25 +132,26 @@ def contamination(
     """
     table = WorkingTable(index_rows(rows, key, text), "index")
     index = PositionalIndex(table.rows)
-    stretches = index.search(items, window, slack)
+    counted = {"n_hit": slack} | ({} if near_slack is None else {"n_near": near_slack})
+    stretches = index.search(items, window, list(counted.values()))
     documents = materialize(index.documents, "indexed-documents")
     table.drop()
 
-    earlier = Window.partitionBy("segment", "first").orderBy("start", "end")
+    earlier = Window.partitionBy("segment", "first", "slack").orderBy("start", "end")
     covered_to = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     fresh = F.greatest(F.col("end") - F.greatest("start", covered_to), F.lit(0))
     hits = aggregate(
         stretches.withColumn("fresh", fresh),
         ["segment", "first"],
-        n_hit="sum(fresh)",
-        items="sort_array(collect_set(item_id))",
+        items=f"sort_array(collect_set(item_id) FILTER (WHERE slack = {slack}))",
+        **{name: f"sum(fresh) FILTER (WHERE slack = {gaps})" for name, gaps in counted.items()},
     )
     # A document without words shares its position with the next one.
     placed = documents.withColumn("first", F.expr("IF(n_words > 0, first, -1)"))
     return placed.join(hits, ["segment", "first"], "left").selectExpr(
         f"key AS {quoted(key)}",
         "n_words",
-        "coalesce(n_hit, 0) AS n_hit",
+        *(f"coalesce({name}, 0) AS {name}" for name in counted),
         "coalesce(items, array()) AS items",
     )
 
@@ -192,25 +195,25 @@ def _index_segments(
             yield from segment.add_column(0, "segment", number).to_batches()
 
 
-def _terms_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words, bounds = split_words(batch["text"].to_pylist())
-        blocks = np.repeat(batch["block"].to_numpy(), np.diff(bounds))
-        yield pa.record_batch({"block": blocks, "term": words.cast(pa.binary())})
-
-
-def _search_segment(segment: pa.Table, block: pa.Table, window: int, slack: int) -> pa.Table:
+def _search_segment(
+    segment: pa.Table, item_ids: pa.ChunkedArray, items: Passages, window: int, slacks: list[int]
+) -> pa.Table:
     documents = segment.filter(segment["first"].is_valid()).sort_by("first")
     terms = segment.filter(segment["first"].is_null())
     firsts = documents["first"].to_numpy()
     ends = firsts + documents["n_words"].to_numpy()
     lists = Segment(terms["term"].combine_chunks(), terms["postings"].combine_chunks(), ends)
-    found = lists.search(block["text"].to_pylist(), window, slack)
-    at = np.searchsorted(ends, found.start, "right")
-    return (
-        documents.select(["segment", "key", "checksum", "first"])
-        .take(at)
-        .append_column("item_id", block["item_id"].take(found.item))
-        .append_column("start", pa.array(found.start - firsts[at]))
-        .append_column("end", pa.array(found.end - firsts[at]))
-    )
+
+    def stretches(slack: int) -> pa.Table:
+        found = lists.search(items, window, slack)
+        at = np.searchsorted(ends, found.start, "right")
+        return (
+            documents.select(["segment", "key", "checksum", "first"])
+            .take(at)
+            .append_column("item_id", item_ids.take(found.item))
+            .append_column("start", pa.array(found.start - firsts[at]))
+            .append_column("end", pa.array(found.end - firsts[at]))
+            .append_column("slack", pa.repeat(slack, len(at)))
+        )
+
+    return pa.concat_tables(map(stretches, slacks))

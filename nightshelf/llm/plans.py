@@ -31,6 +31,7 @@ from nightshelf.storage.scratch import materialize, new_folder
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
+NEAR_SLACK = 2
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 URL_RULES = {
@@ -85,15 +86,19 @@ def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten-word passages of the benchmark, and whose."""
+    """How many of each document's words lie in ten-word passages of the benchmark, and whose.
+
+    `n_near` also counts the passages that are interrupted by up to `NEAR_SLACK` other words.
+    """
     tables = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
-    return contamination(*tables).selectExpr(
+    return contamination(*tables, near_slack=NEAR_SLACK).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
         "bigint(size(items)) AS n_items",
         "sha2(array_join(sort_array(CAST(items AS ARRAY<STRING>)), ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
+        "n_near",
     )
 
 

@@ -5,18 +5,20 @@ words of a segment's documents are numbered through, and a term's postings are t
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from nightshelf.llm.tasks import cut_at, joined, offsets, ranges, slices
+from nightshelf.llm.tasks import cut_at, joined, offsets, ranges, slices, text_slices
 
 _WORD_BYTES = bytes(c if c > 127 or chr(c).isalnum() else ord(" ") for c in range(256)).lower()
 _POSITION = np.dtype("<u4")
 _POSITION_MASK = (1 << 32) - 1
 _CANDIDATES_AT_ONCE = 1 << 19
+_WINDOWS_AT_ONCE = 1 << 17
+_ENCODED_BYTES = 4 << 20
 
 
 def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -37,6 +39,23 @@ def invert(words: pa.Array) -> tuple[pa.Array, pa.Array]:
     return coded.dictionary, cut_at(positions, offsets(np.bincount(terms)) * _POSITION.itemsize)
 
 
+class Passages(NamedTuple):
+    """Texts to search for: their distinct `terms`, all `words` as term numbers, and `bounds`."""
+
+    terms: pa.Array
+    words: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def encode(cls, texts: pa.ChunkedArray) -> Self:
+        """Split texts into words, once for all segments."""
+        parts = list(text_slices(texts, _ENCODED_BYTES)) or [slice(0)]
+        words, bounds = zip(*(split_words(texts[part].to_pylist()) for part in parts))
+        coded = pa.concat_arrays(words).dictionary_encode()
+        sizes = np.concatenate(list(map(np.diff, bounds)))
+        return cls(coded.dictionary, coded.indices.to_numpy(), offsets(sizes))
+
+
 class Stretches(NamedTuple):
     """Ranges of word positions, `end` exclusive, each with the number of the item it matches."""
 
@@ -66,18 +85,11 @@ class Segment:
         owners = np.repeat(np.arange(len(terms)), self._counts)
         self._entries = np.append(owners << 32 | content.view(_POSITION), 1 << 62)
 
-    def search(self, items: list[bytes], window: int, slack: int) -> Stretches:
+    def search(self, items: Passages, window: int, slack: int) -> Stretches:
         """Where the items' windows occur in order, with at most `slack` other words among them."""
-        words, bounds = split_words(items)
-        terms = pc.index_in(words, self._terms).fill_null(-1).to_numpy().astype(np.int64)
-        widths = np.minimum(np.diff(bounds), window)
+        own_terms = pc.index_in(items.terms, self._terms).fill_null(-1).to_numpy().astype(np.int64)
         found = [np.zeros((3, 0), np.int64)]
-        for width in np.unique(widths[widths > 0]):
-            chosen = np.flatnonzero(widths == width)
-            counts = np.diff(bounds)[chosen] - width + 1
-            phrases = terms[ranges(bounds[chosen], counts)[:, None] + np.arange(width)]
-            present = (phrases >= 0).all(axis=1)
-            phrases, owners = phrases[present], np.repeat(chosen, counts)[present]
+        for owners, phrases in _known_windows(items, own_terms, window):
             for phrase, start, end in self._occurrences(phrases, slack):
                 found.append(np.array(Stretches(owners[phrase], start, end).merged()))
         return Stretches(*np.hstack(found)).merged()
@@ -115,3 +127,21 @@ class Segment:
         """The distance from each position to the term's next; far beyond the segment if none."""
         wanted = terms << 32 | positions
         return self._entries[np.searchsorted(self._entries, wanted)] - wanted
+
+
+def _known_windows(
+    items: Passages, own_terms: np.ndarray, window: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In batches, the item and the terms of each window all of whose terms a segment has."""
+    sizes = np.diff(items.bounds)
+    for part in slices(sizes, _WINDOWS_AT_ONCE):
+        terms = own_terms[items.words[items.bounds[part.start] : items.bounds[part.stop]]]
+        unknown_before, firsts = offsets(terms < 0), offsets(sizes[part])
+        widths = np.minimum(sizes[part], window)
+        for width in np.unique(widths[widths > 0]):
+            chosen = np.flatnonzero(widths == width)
+            counts = sizes[part][chosen] - width + 1
+            starts = ranges(firsts[chosen], counts)
+            known = unknown_before[starts] == unknown_before[starts + width]
+            owners = np.repeat(part.start + chosen, counts)
+            yield owners[known], terms[starts[known, None] + np.arange(width)]

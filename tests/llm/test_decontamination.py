@@ -41,16 +41,16 @@ def babble(random, words):
     return "".join(random.choice("aAbcÉé") + random.choice(" ,_\n") for _ in range(words))
 
 
-@pytest.mark.parametrize(("slack", "max_broadcast_bytes"), [(0, 1 << 20), (2, 0)])
+@pytest.mark.parametrize(("slack", "block_bytes"), [(0, 100), (2, 100), (1, 1 << 20)])
 def test_search_equals_brute_force_over_many_segments_and_blocks(
-    spark, only_shuffles, slack, max_broadcast_bytes
+    spark, only_shuffles, slack, block_bytes
 ):
     random = Random(slack)
     texts = [babble(random, random.randrange(60)) for _ in range(60)]
     items = [babble(random, size) for size in (0, 1, 3, 4, 5, 9, 30)] + ["a b unheard c a"]
     rows = index_rows(documents(spark, list(enumerate(texts))), segment_bytes=500)
     stretches = PositionalIndex(materialize(rows, "index")).search(
-        frame(spark, ITEMS, list(enumerate(items))), 5, slack, 100, max_broadcast_bytes
+        frame(spark, ITEMS, list(enumerate(items))), 5, slack, block_bytes
     )
     found = Counter(
         (row.key, row.item_id, at)
@@ -73,6 +73,14 @@ def test_words_under_several_items_count_once(spark):
     assert tuple(result.first()) == (1, 40, 20, [8, 9, 10])
 
 
+def test_exact_and_near_hits_are_counted_apart_in_one_search(spark):
+    words = prose(1, 30)
+    text = " ".join([*words[:10], "between", *words[15:20], "um", "er", *words[20:25], "after"])
+    benchmark = frame(spark, ITEMS, [(1, " ".join(words[:12])), (2, " ".join(words[15:]))])
+    result = contamination(documents(spark, [(1, text)]), benchmark, near_slack=2).first()
+    assert (result.n_words, result.n_hit, result.n_near, result["items"]) == (24, 10, 22, [1])
+
+
 def test_odd_rows_are_judged_one_by_one(spark):
     items = [(1, "Twice!"), (1, "twice"), (None, "key"), (2, None), (3, ""), (4, prose(0, 1)[0])]
     rows, benchmark = documents(spark, odd_rows()), frame(spark, ITEMS, items)

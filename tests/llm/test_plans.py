@@ -17,11 +17,20 @@ def column_by_id(folder, table, column):
 
 
 @pytest.mark.parametrize(
-    "name", ["near_duplicate_documents", "archive_round_trip", "benchmark_overlap", "url_verdicts"]
+    "name",
+    [
+        "near_duplicate_documents",
+        "archive_round_trip",
+        "benchmark_overlap",
+        "url_verdicts",
+        "language_collocations",
+    ],
 )
 def test_plan_matches_its_statement(spark, sample_dir, name):
     statement = getattr(plans_sql, f"{name.upper()}_SQL")
-    assert_matches_sql(getattr(plans, name)(spark, sample_dir), statement, sample_dir)
+    # No statement covers near matches; the search's own tests compare those with brute force.
+    result = getattr(plans, name)(spark, sample_dir).drop("n_near")
+    assert_matches_sql(result, statement, sample_dir)
 
 
 def test_token_counts_are_the_tokenizers(spark, sample_dir):
