@@ -4,20 +4,26 @@
 2. A bucket's pivot is its most central node, and a pivot's star is all nodes of its buckets. Each
    is tried against the pivot: estimated from the sketches, then verified on the texts. That settles
    most of a star in linear time, however large it is.
-3. A star whose nodes are still in several groups is searched in full, in tiles of bounded size. Its
-   largest group never meets itself, and a tile emits only links that join two groups. A crowded
-   star first loses the nodes that provably have no further link.
-4. Connected components of all links are the result.
-
-No bucket is capped. What remains quadratic is the comparing, in tiles, of texts that narrowly miss
-a very large group.
+3. A crowded star loses the nodes that provably have no further link. The others meet as small
+   bitmaps, and each is verified against its few nearest. Only a node with more hopeful partners
+   than that stays in the star.
+4. A star whose nodes are still in several groups is searched in full, in tiles of bounded size. Its
+   largest group never meets itself, and a tile emits only links that join two groups.
+5. Connected components of all links are the result.
+
+No bucket is capped. What remains quadratic is the comparing of a crowded star's bitmaps, and that
+of the texts of large groups which miss each other by less than bitmaps can tell.
 """
 
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightshelf.functions.sql import quoted
 from nightshelf.llm.joins import Lookup, unused_name
+from nightshelf.llm.parities import bitmaps, closest_partners
 from nightshelf.llm.shingles import MANY_GROUPS, Similarity
 from nightshelf.llm.tasks import per_text, utf8
 from nightshelf.operators.columns import aggregate
@@ -28,6 +34,9 @@ TILE_SHINGLES = 1 << 16
 
 # Each node weighs this much besides its shingles, which bounds the nodes in a tile.
 _NODE_WEIGHT = 256
+# A tile of bitmaps stands for this many times the shingles of a tile of texts.
+_BITMAP_GAIN = 32
+_NEAREST = 4
 _LINKS = "src long, dst long"
 _SKETCH_SLICE_BYTES = 1 << 18
 
@@ -128,26 +137,65 @@ class _Search:
         stars = self._stars(nodes)
         ends = stars.selectExpr("explode(array(node, pivot)) AS node").distinct()
         candidates = self._with_texts(nodes.join(ends, "node"))
-
-        def beside(end: str, name: str) -> DataFrame:
-            return candidates.selectExpr(f"node AS {end}", f"struct(*) AS {name}")
-
-        pairs = stars.join(beside("node", "one"), "node").join(beside("pivot", "other"), "pivot")
-        spokes = self._store(pairs.mapInArrow(self._similarity.linked_pairs, _LINKS), "spokes")
+        spokes = self._verified(stars.select("node", "pivot"), candidates)
         # The nodes linked to one pivot are connected, which is all that a group has to be here.
         linked = stars.join(spokes.toDF("node", "pivot"), ["node", "pivot"])
         groups = aggregate(linked, ["node"], group="max(struct(centrality, pivot)).pivot")
         members = stars.join(groups, "node", "left")
         members = members.withColumn("group", F.coalesce("group", "node"))
 
-        unsettled = self._tiled(members)
+        links, unsettled = spokes, self._tiled(members, self._tile_shingles)
         crowded = unsettled.where("tiles > 2")
         if not crowded.isEmpty():
-            thinned = self._tiled(self._linkable(crowded, candidates))
+            linkable = self._linkable(crowded, candidates)
+            links, remaining = self._link_nearest(linkable, candidates, links)
+            thinned = self._tiled(remaining, self._tile_shingles)
             unsettled = unsettled.where("tiles <= 2").union(thinned)
-        meetings = self._meetings(unsettled, candidates)
+        meetings = self._meetings(unsettled, candidates, "sketch, text")
         further = meetings.mapInArrow(self._similarity.spanning_links, _LINKS)
-        return connected_components(spokes.union(further)).selectExpr("node", "group_id AS group")
+        return connected_components(links.union(further)).selectExpr("node", "group_id AS group")
+
+    def _verified(self, pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The links among some pairs of nodes."""
+
+        def beside(end: str, name: str) -> DataFrame:
+            return candidates.selectExpr(f"node AS {end}", f"struct(*) AS {name}")
+
+        ends = pairs.toDF("src", "dst")
+        texts = ends.join(beside("src", "one"), "src").join(beside("dst", "other"), "dst")
+        return self._store(texts.mapInArrow(self._similarity.linked_pairs, _LINKS), "links")
+
+    def _link_nearest(
+        self, members: DataFrame, candidates: DataFrame, links: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add the links to each member's nearest; also return the members that may have more.
+
+        A pair goes untried only if both its nodes have more partners, so only such nodes remain.
+        """
+        similarity = self._similarity
+        members = self._tiled(members, _BITMAP_GAIN * self._tile_shingles)
+
+        def bitmaps_of(texts: list[bytes]) -> pa.Array:
+            return bitmaps(similarity.hashed_shingles(texts))
+
+        bitmap = per_text(self._spark, bitmaps_of, "binary", "text").alias("bitmap")
+        mapped = candidates.join(members, "node", "left_semi").select("node", bitmap)
+        meetings = self._meetings(members, self._store(mapped, "bitmaps"), "size, bitmap")
+        search = partial(closest_partners, percent=similarity.percent, partners=_NEAREST + 1)
+        offers = meetings.mapInArrow(search, "node long, partner long, distance long").distinct()
+        place = "row_number() OVER (PARTITION BY node ORDER BY distance, hash(node, partner)) place"
+        ranked = offers.selectExpr("*", place).where(f"place <= {_NEAREST + 1}")
+        nearest = self._store(ranked, "nearest")
+
+        pairs = nearest.selectExpr("least(node, partner)", "greatest(node, partner)").distinct()
+        links = links.union(self._verified(pairs, candidates))
+        remaining = members.join(nearest.where(f"place > {_NEAREST}"), "node", "left_semi")
+        if remaining.isEmpty():
+            return links, members.limit(0)
+        groups = self._store(connected_components(links).drop("group_size"), "groups")
+        regrouped = remaining.join(groups, "node", "left")
+        regrouped = regrouped.withColumn("group", F.coalesce("group_id", "node"))
+        return groups.toDF("src", "dst"), regrouped
 
     def _stars(self, nodes: DataFrame) -> DataFrame:
         """Each `node` and its `size`, with each `pivot` of its buckets and that one's `centrality`.
@@ -175,7 +223,7 @@ class _Search:
         texts = found.select("wanted.node", "wanted.sketch", "text").dropDuplicates(["node"])
         return self._store(texts, "candidates")
 
-    def _tiled(self, members: DataFrame) -> DataFrame:
+    def _tiled(self, members: DataFrame, tile_shingles: int) -> DataFrame:
         """The members of the stars that have several groups, each in one `tile` of so many `tiles`.
 
         The first `outer` tiles hold the nodes outside the star's largest group.
@@ -186,8 +234,8 @@ class _Search:
             groups,
             ["pivot"],
             largest="max_by(group, weight)",
-            inner=f"ceil(max(weight) / {self._tile_shingles})",
-            outer=f"ceil((sum(weight) - max(weight)) / {self._tile_shingles})",
+            inner=f"ceil(max(weight) / {tile_shingles})",
+            outer=f"ceil((sum(weight) - max(weight)) / {tile_shingles})",
         )
         tile = "IF(group = largest, outer + pmod(hash(node), inner), pmod(hash(node), outer)) tile"
         placed = members.join(self._store(layouts.where("outer > 0"), "layouts"), "pivot")
@@ -219,11 +267,14 @@ class _Search:
         return hopeful.join(smallest, "pivot").where(enough)
 
     @staticmethod
-    def _meetings(members: DataFrame, candidates: DataFrame) -> DataFrame:
-        """A row for each outer tile with each tile of its star, itself included."""
+    def _meetings(members: DataFrame, candidates: DataFrame, carried: str) -> DataFrame:
+        """A row for each outer tile with each tile of its star, itself included.
+
+        Each side lists its nodes, their groups and the `carried` columns.
+        """
         partners = "explode(sequence(0, IF(tile < outer, tiles, outer) - 1)) AS partner"
         sent = members.join(candidates, "node").selectExpr("*", partners)
         sent = sent.selectExpr("*", "least(tile, partner) low", "greatest(tile, partner) high")
-        side = "collect_list(struct(node, group, sketch, text)) FILTER (WHERE tile = {})".format
+        side = f"collect_list(struct(node, group, {carried})) FILTER (WHERE tile = {{}})".format
         meetings = aggregate(sent, ["pivot", "low", "high"], one=side("low"), other=side("high"))
         return meetings.where("low < high OR size(one) > 1")

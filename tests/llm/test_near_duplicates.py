@@ -87,6 +87,26 @@ def test_tiles_alone_find_every_link_of_a_crowded_star(spark, monkeypatch):
     assert bag(groups) == brute_force(texts, 5)
 
 
+def test_pages_of_one_template_equal_brute_force_and_few_texts_reach_a_tile(spark, monkeypatch):
+    random, template = Random(7), prose(7, 300)
+    texts = [
+        " ".join(w if at % 20 != 9 else str(random.randrange(6)) for at, w in enumerate(template))
+        for _ in range(600)
+    ]
+    meetings, sent = near_duplicates._Search._meetings, Counter()
+
+    def counted(members, candidates, carried):
+        tiles = meetings(members, candidates, carried)
+        sent[carried] = tiles.selectExpr("coalesce(sum(size(one) + size(other)), 0)").first()[0]
+        return tiles
+
+    monkeypatch.setattr(near_duplicates._Search, "_meetings", staticmethod(counted))
+    rows = documents(spark, list(enumerate(texts)))
+    groups = near_duplicate_groups(rows, similarity=Similarity(4), tile_shingles=3_000)
+    assert bag(groups) == brute_force(texts, 4)
+    assert sent["sketch, text"] < Similarity().bands * len(texts)
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark, only_shuffles):
     words = prose(1, 103)
     texts = [" ".join(words), " ".join(words[:83]), " ".join(words[21:])]
