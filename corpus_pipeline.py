@@ -6,20 +6,28 @@ the work back further than one stage. Personal data is masked only after the ben
 a mask inside a benchmark passage would hide it.
 """
 
+from hashlib import sha256
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightshelf import __version__
 from nightshelf.llm.decontamination import drop_contaminated
 from nightshelf.llm.near_duplicates import drop_near_duplicates
 from nightshelf.llm.personal_data import mask_personal_data
-from nightshelf.llm.plans import encoded_documents, read_table
+from nightshelf.llm.plans import PIECE_MODEL, encoded_documents, read_table, tokenizer_file
 from nightshelf.llm.toxicity import drop_toxic, train_toxicity_model
 from nightshelf.storage.published import is_published, locate, publishing
 from nightshelf.storage.scratch import new_folder, working_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents finds toxic."""
+    """Drop the documents that a model of the folder's labelled documents finds toxic.
+
+    A null text is scored as an empty one, and long ones count whole. Rows are judged by their text
+    alone, so repeated ones share a fate. A score equal to the threshold is toxic.
+    """
     labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_toxic(docs, train_toxicity_model(*labelled))
 
@@ -33,14 +41,23 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with ten words in a row of a benchmark item, or all of a shorter one."""
+    """Drop the documents with ten words in a row of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and such items match nothing. Repeated rows go or stay together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and count `n_chars` anew. Null texts stay as they are."""
+    """Replace personal data by its kind, and count `n_chars` anew if there is such a column.
+
+    Null texts and repeated rows stay as they are. Overlapping spans get the first one's kind.
+    """
     masked = mask_personal_data(docs)
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    if "n_chars" not in docs.columns:
+        return masked
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return masked.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,14 +77,27 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the `documents` of a folder that also holds `labels` and `benchmark`.
 
-    Each stage's result appears whole in a folder of its name under `work_dir`, by default a new one
-    under `spark.checkpoint.dir`. A second call with the same `work_dir` does only the missing ones.
+    Each stage's result appears whole in a folder under `work_dir`, by default a new one under
+    `spark.checkpoint.dir`. The folder is named for the stage and for all that went into it. So a
+    second call reuses a result only if its inputs, and those of the stages before, are unchanged.
     """
     work_dir = work_dir or new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs, inputs = read_table(spark, sf_dir, "documents"), sha256(__version__.encode())
     for name, stage in STAGES:
-        if not is_published(spark, folder := f"{work_dir}/{name}"):
+        inputs.update(name.encode() + _inputs_of(name, spark, sf_dir))
+        if not is_published(spark, folder := f"{work_dir}/{name}-{inputs.hexdigest()[:16]}"):
             with working_tables(), publishing(spark, folder) as draft:
                 stage(spark, docs, sf_dir).write.parquet(draft)
         docs = spark.read.parquet(*locate(spark, folder))
     return docs
+
+
+def _inputs_of(stage: str, spark: SparkSession, sf_dir: str) -> bytes:
+    """What a stage adds to the inputs: a model, or the names, sizes and times of tables' files."""
+    if stage == "sentencepiece":
+        return Path(tokenizer_file(PIECE_MODEL)).read_bytes()
+    tables = {"toxicity": ["documents", "labels"], "decontamination": ["benchmark"]}.get(stage, [])
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    stored = listing.load([f"{sf_dir}/{table}.parquet" for table in tables])
+    (checksum,) = stored.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    return str(checksum).encode()
