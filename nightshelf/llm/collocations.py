@@ -8,7 +8,7 @@ begins with a given prefix scores more than the prefix's count over its first wo
 2. The pairs are the frontier. Each pass over the corpus grows those with the highest bounds by a
    word at either end, which gives their triples and tells whether a triple absorbs them.
 3. A language's last ranked score is its bar. Pairs whose bound is below it leave the frontier, and
-   the search ends when that is empty. A pair whose bound equals the bar stays, for it may win a tie.
+   the search ends when that is empty. A pair whose bound equals the bar stays: it may win a tie.
 
 Only counts are shuffled, combined in each task first. Triples outside the frontier are not counted.
 """
@@ -59,8 +59,8 @@ def mine_collocations(
     counts. Ties in rank go to the higher count and then to the phrase's bytes.
 
     A-Z are lower-cased, occurrences may overlap, and no phrase spans punctuation or a line break.
-    A null language is 'und'. Null and empty texts add nothing, long ones count whole, and a repeated
-    row counts each time. Other columns are ignored, and an empty table gives no rows.
+    A null language is 'und'. Null and empty texts add nothing, long ones count whole, and repeated
+    rows count each time. Other columns are ignored, and an empty table gives no rows.
     """
     lang = F.coalesce(F.col(quoted(language)).cast("string"), F.lit(UNKNOWN_LANGUAGE))
     corpus = rows.select(lang.cast("binary").alias("lang"), utf8(text).alias("text"))
@@ -176,7 +176,7 @@ def _with_count(phrases: DataFrame, part: str, counts: DataFrame, name: str) ->
 
 
 def _lowest_bounds(frontier: DataFrame, breadth: int) -> DataFrame:
-    """The `lowest` of each language's `breadth` highest bounds, from a histogram of bounded size."""
+    """The `lowest` of each language's `breadth` highest bounds, from a bounded histogram."""
     histogram = aggregate(frontier, ["lang", "bound"], pairs="count(*)")
     higher = "sum(pairs) OVER (PARTITION BY lang ORDER BY bound DESC) - pairs AS higher"
     taken = histogram.selectExpr("*", higher).where(f"higher < {breadth}")

@@ -127,8 +127,8 @@ def close_pairs(nodes: DataFrame, distance: int, bucket_size: int = BUCKET_SIZE)
 class Pattern(NamedTuple):
     """The pairs of fingerprints that agree in all `fixed` bits and differ in all `wild` ones.
 
-    Both are signed 64-bit masks. A distance of 2 has under 3,000 patterns in all, and one of 3 under
-    100,000, which bounds what is collected and broadcast.
+    Both are signed 64-bit masks. A distance of 2 has under 3,000 patterns in all, and one of 3
+    under 100,000, which bounds what is collected and broadcast.
     """
 
     fixed: int

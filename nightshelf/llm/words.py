@@ -34,7 +34,8 @@ class Words:
         followed = np.ones(len(self.ids) + 1, bool)
         followed[self.bounds] = False
         if stops:
-            followed[np.searchsorted(self._starts, np.flatnonzero(self._bytes_among(stops)))] = False
+            places = np.flatnonzero(self._bytes_among(stops))
+            followed[np.searchsorted(self._starts, places)] = False
         return followed[1:]
 
     def _bytes_among(self, wanted: bytes) -> np.ndarray:

@@ -17,10 +17,11 @@ def plain_ranking(rows, selection):
         for piece in re.split(rb"[.,;:!?\n-\r]", (text or "").encode().lower()):
             words = re.findall(rb"[^ \t]+", piece)
             for width in (1, 2, 3):
-                counts["und" if lang is None else lang].update(zip(*(words[n:] for n in range(width))))
+                phrases = zip(*(words[place:] for place in range(width)))
+                counts["und" if lang is None else lang].update(phrases)
     ranking = Counter()
     for lang, f in counts.items():
-        candidates = {phrase for phrase in f if len(phrase) > 1 and f[phrase] >= selection.min_count}
+        candidates = {p for p, count in f.items() if len(p) > 1 and count >= selection.min_count}
         absorbed = {
             pair
             for triple in candidates

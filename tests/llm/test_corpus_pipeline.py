@@ -49,3 +49,31 @@ def test_empty_tables_pass_and_a_second_run_repeats_no_stage(spark, tmp_path, mo
     unusable = [(name, None) for name, _ in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", unusable)
     assert "ids" in corpus_pipeline.run(spark, *folders).columns
+
+
+def test_a_stage_is_done_again_once_anything_before_it_has_changed(spark, tmp_path, monkeypatch):
+    done = []
+
+    def noted(name, stage):
+        return name, lambda *arguments: done.append(name) or stage(*arguments)
+
+    def kept(corpus):
+        done.clear()
+        result = corpus_pipeline.run(spark, str(tmp_path / corpus), str(tmp_path / "work"))
+        return sorted(row.doc_id for row in result.collect()), len(done)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noted(*s) for s in corpus_pipeline.STAGES])
+    for corpus, ids in (("first", [1, 2]), ("second", [3])):
+        rows = [(n, " ".join(prose(n, 30))) for n in ids]
+        write_folder(spark, tmp_path / corpus, rows, [(n, 0) for n in ids], [])
+    assert [kept("first"), kept("second"), kept("first")] == [([1, 2], 5), ([3], 5), ([1, 2], 0)]
+
+    leaked = frame(spark, "item_id long, text string", [(1, " ".join(prose(2, 12)))])
+    leaked.write.mode("append").parquet(str(tmp_path / "first/benchmark.parquet"))
+    assert kept("first") == ([1], 3)
+
+
+def test_masking_needs_only_the_text(spark):
+    # The address is made up for the test.
+    docs = frame(spark, "doc_id long, text string", [(1, "a@example.org")])
+    assert corpus_pipeline.mask_private_spans(spark, docs, "").collect() == [(1, "[EMAIL]")]

@@ -26,7 +26,7 @@ def plain_runs(words, min_repeats=4, min_words=6):
 
 
 def plain_collapse(words, runs):
-    dropped = {place for start, size, period in runs for place in range(start + period, start + size)}
+    dropped = {at for start, size, period in runs for at in range(start + period, start + size)}
     return b" ".join(word for place, word in enumerate(words) if place not in dropped)
 
 
@@ -59,7 +59,7 @@ def test_the_grouping_gives_the_longest_lyndon_word_at_each_position():
 @pytest.mark.parametrize("limits", [(4, 6), (3, 10), (2, 2)])
 def test_runs_and_collapsed_texts_equal_brute_force(limits):
     random = Random(1)
-    sequences = [*product("ab", repeat=10), *(loops(random, random.randint(0, 3)) for _ in range(300))]
+    sequences = [*product("ab", repeat=10), *(loops(random, n % 4) for n in range(300))]
     texts = [random.choice([" ", "\t\n", " \f"]).join(words).encode() for words in sequences]
     for text, found in zip(texts, Repetition(*limits).findings(texts).to_pylist(), strict=True):
         expected = plain_runs(text.split(), *limits)

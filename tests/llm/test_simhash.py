@@ -61,7 +61,8 @@ def test_all_close_pairs_are_found_also_in_divided_buckets(spark, distance, buck
     sparse = (random.sample(range(64), n % 4) for n in range(300))
     values = {centre ^ sum(1 << place for place in flips) for flips in (*dense, *sparse)}
     signed = sorted(np.array(list(values), np.uint64).view(np.int64).tolist())
-    expected = {(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance}
+    pairs = combinations(signed, 2)
+    expected = {(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance}
     nodes = frame(spark, "node long", [(value,) for value in signed * 2])
     assert set(bag(close_pairs(nodes, distance, bucket_size))) == expected
 
