@@ -106,20 +106,35 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     Of all shortest paths to it, `origin` is the smallest start and `parent` the smallest node one
     step before. Pass stored, distinct edges: they are read several times.
 
-    A node with one incoming edge simply follows its parent, so chains and trees of such nodes are
-    collapsed by doubling. Only the other nodes, the junctions, are searched pass by pass.
+    No shortest path turns straight back. So an edge whose source has only one other way in simply
+    follows that edge, and chains of such edges are collapsed by doubling, also where their links go
+    both ways. Only the nodes where chains begin, the junctions, are searched pass by pass.
     """
     starts = materialize(starts.select("node").distinct(), "starts")
     inward = edges.where("src <> dst").join(starts.toDF("dst"), "dst", "left_anti")
-    parents = materialize(aggregate(inward, ["dst"], only="min(src)", count="count(*)"), "parents")
-    chains = follow_chains(parents.where("count = 1").selectExpr("dst AS src", "only AS dst"))
-    junctions = parents.where("count > 1").select("dst")
-    routes = inward.join(junctions, "dst").join(chains, "src", "left").selectExpr(
-        "coalesce(last, src) AS node", "coalesce(hops, 0) + 1 AS hops", "src", "dst"
+    ways_in = aggregate(inward, ["dst"], low="min(src)", high="max(src)", count="count(*)")
+    few_ways_in = ways_in.where("count <= 2").withColumnRenamed("dst", "src")
+    came_from = """CASE WHEN low = high THEN nullif(low, dst)
+                        WHEN low = dst THEN high WHEN high = dst THEN low END AS came_from"""
+    steps = join_per_key(inward, few_ways_in, "src", "left").selectExpr("src", "dst", came_from)
+    following = steps.where("came_from IS NOT NULL")
+    chains = follow_chains(
+        following.selectExpr("array(src, dst) AS src", "array(came_from, src) AS dst")
+    )
+    first_steps = steps.where("came_from IS NULL").selectExpr("src node", "1 hops", "src", "dst")
+    later_steps = chains.where("hops > 0").selectExpr("last[0]", "hops + 1", "src[0]", "src[1]")
+    routes = materialize(first_steps.union(later_steps), "routes")
+
+    junctions = routes.where("hops = 1").selectExpr("node AS dst").distinct()
+    found = _shortest_paths(starts, materialize(routes.join(junctions, "dst"), "routes"))
+    onward = routes.join(found, "node").selectExpr("dst", "origin", "src", "depth + hops")
+    return aggregate(
+        found.union(onward),
+        ["node"],
+        origin="min(struct(depth, origin)).origin",
+        parent="min(struct(depth, parent)).parent",
+        depth="min(depth)",
     )
-    found = _shortest_paths(starts, materialize(routes, "routes"))
-    following = chains.toDF("dst", "node", "hops").join(parents, "dst").join(found, "node")
-    return found.union(following.selectExpr("dst", "origin", "only", "depth + hops"))
 
 
 def _shortest_paths(starts: DataFrame, routes: DataFrame) -> DataFrame:

@@ -39,9 +39,13 @@ def test_chains_of_any_length_end_and_loops_do_not(spark):
     assert bag(found) == Counter(expected)
 
 
-def test_breadth_first_finds_the_smallest_origin_and_parent_of_shortest_paths(spark):
+@pytest.mark.parametrize("both_ways", [0, 0.8])
+def test_breadth_first_finds_the_smallest_origin_and_parent_of_shortest_paths(spark, both_ways):
     long_tail = [(node, node + 1) for node in range(99, 119)]
-    edges, starts = random_edges(60, 150) + long_tail + [(119, 100)], [3, 40, 99]
+    edges, starts = random_edges(60, 70 if both_ways else 150) + long_tail, [3, 40, 99]
+    edges += [(119, 100), (200, 201), (201, 202), (202, 200)]
+    reversed_too = random.Random(1).sample(edges, int(both_ways * len(edges)))
+    edges = sorted({*edges, *((dst, src) for src, dst in reversed_too)})
     expected = {node: (node, None, 0) for node in starts}
     for depth in range(1, 60):
         level = {node for node, found in expected.items() if found[2] == depth - 1}
@@ -56,7 +60,8 @@ def test_breadth_first_finds_the_smallest_origin_and_parent_of_shortest_paths(sp
     )
 
 
-def test_a_chain_of_a_thousand_links_takes_few_passes(spark, monkeypatch):
+@pytest.mark.parametrize("both_ways", [False, True])
+def test_a_chain_of_a_thousand_links_takes_few_passes(spark, monkeypatch, both_ways):
     written = []
 
     def counted(rows, label, **options):
@@ -66,6 +71,7 @@ def test_a_chain_of_a_thousand_links_takes_few_passes(spark, monkeypatch):
     monkeypatch.setattr(graph, "WorkingTable", counted)
     # The second start joins the chain at 500 by a path of the same length, and wins both ties.
     edges = [(n, n + 1) for n in (*range(1000), *range(-500, -1))] + [(-1, 500)]
+    edges += [(dst, src) for src, dst in edges if both_ways]
     starts = frame(spark, "node int", [(0,), (-500,)])
     found = graph.breadth_first(starts, frame(spark, EDGES, edges))
     assert set(bag(found.where("node IN (499, 500, 1000)"))) == {
