@@ -7,7 +7,7 @@ lists the old folders again and adds one that has files only for the buckets tha
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from nightshelf.functions.sql import literal, quoted
+from nightshelf.functions.sql import is_one_of, literal, quoted
 from nightshelf.storage import files
+from nightshelf.storage.scratch import WorkingFolder
 from nightshelf.storage.versioned import VersionedTable
 
+# Up to this many keys are looked up by name, so that only their buckets are read.
+MAX_NAMED_KEYS = 2_000
+
 _MARKS = (StructField("_version", IntegerType()), StructField("_deleted", BooleanType()))
 _LAYOUT_FILE = "_buckets.json"
 
@@ -53,6 +57,26 @@ def read_bucketed(
         return spark.table(name)
 
 
+def materialize_bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """Like `materialize`, for a table in which keys are looked up again and again."""
+    spark = rows.sparkSession
+    folder, buckets = WorkingFolder(spark, label).path, default_buckets(spark)
+    write_bucketed(rows, folder, key, buckets)
+    return read_bucketed(spark, [folder], rows.schema, key, buckets)
+
+
+def only_keys(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Narrows bucketed tables to some stored text keys, without shuffling the tables.
+
+    Few keys become a filter, for which Spark opens only their buckets and skips most sorted pages
+    there. Many would touch every bucket, and are joined.
+    """
+    named = keys.select(key, F.is_valid_utf8(key).alias("is_text")).head(MAX_NAMED_KEYS + 1)
+    if len(named) > MAX_NAMED_KEYS or not all(row.is_text for row in named):
+        return lambda table: table.join(keys, key, "left_semi")
+    return lambda table: table.where(is_one_of(quoted(key), (row[0] for row in named)))
+
+
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     """Spark learns of buckets only from its catalog. Dropping an external table keeps its files."""
@@ -147,7 +171,7 @@ class BucketedTable(VersionedTable):
         return rows.selectExpr("*", age).where("_age = 1").drop("_age")
 
     def _write(self, rows: DataFrame, buckets: int) -> Layer:
-        folder = self._new_data_folder()
+        folder = self.new_data_folder()
         layout = {"buckets": buckets, "rows": write_bucketed(rows, folder, self.key, buckets)}
         files.create_record(self.spark, f"{folder}/{_LAYOUT_FILE}", layout)
         return Layer(folder, **layout)

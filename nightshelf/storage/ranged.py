@@ -112,7 +112,7 @@ class RangedTable(VersionedTable):
         return sorted(stored - needed)
 
     def _write(self, rows: DataFrame) -> list[FileRange]:
-        folder = self._new_data_folder()
+        folder = self.new_data_folder()
         writer = rows.orderBy(quoted(self.key)).write
         writer.option("maxRecordsPerFile", self._rows_per_file).parquet(folder)
         return [

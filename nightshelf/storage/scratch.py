@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from nightshelf.storage import files
 
-_scope: ContextVar[list["WorkingTable"]] = ContextVar("working_tables")
+_scope: ContextVar[list["WorkingFolder"]] = ContextVar("working_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,28 +39,35 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/nightshelf/{label}-{uuid.uuid4().hex}"
 
 
-class WorkingTable:
+class WorkingFolder:
+    """A new `path` in the shared folder, which `working_tables` clears up."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self.path = new_folder(spark, label)
+        _scope.get([]).append(self)
+
+    def drop(self) -> None:
+        """Remove the folder that this object made. Nothing can be read from it afterwards."""
+        file_system, location = files.locate(self._spark, self.path)
+        file_system.delete(location, True)
+
+
+class WorkingTable(WorkingFolder):
     """A DataFrame computed once and written to a new folder; `rows` reads it back."""
 
     def __init__(self, rows: DataFrame, label: str, count_where: str = "true") -> None:
-        self._spark = rows.sparkSession
-        self._path = new_folder(self._spark, label)
-        _scope.get([]).append(self)
+        super().__init__(rows.sparkSession, label)
         self._written = Observation()
         counted = rows.observe(self._written, F.expr(f"count_if({count_where}) AS row_count"))
-        counted.write.parquet(self._path)
-        self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
+        counted.write.parquet(self.path)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self.path)
 
     @property
     def row_count(self) -> int:
         """The rows that meet `count_where`. They were counted during the write."""
         return self._written.get["row_count"]
 
-    def drop(self) -> None:
-        """Remove the folder that this object made. `rows` cannot be read afterwards."""
-        file_system, location = files.locate(self._spark, self._path)
-        file_system.delete(location, True)
-
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, for a result that several later steps read."""
@@ -70,7 +77,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def working_tables() -> Iterator[None]:
     """Drop every working table made inside the block when it ends, also if it fails."""
-    made: list[WorkingTable] = []
+    made: list[WorkingFolder] = []
     outer = _scope.set(made)
     try:
         yield

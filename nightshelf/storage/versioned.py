@@ -75,15 +75,19 @@ class VersionedTable:
         """The rows of data folders, committed or not."""
         return self.spark.read.schema(StructType([*self.schema, *also])).parquet(*folders)
 
+    def new_data_folder(self) -> str:
+        """A path at which to stage rows."""
+        return f"{self.path}/data/{uuid.uuid4().hex}"
+
     def stage(self, rows: DataFrame) -> str:
         """Write rows to a new data folder and return it. Readers see nothing of it yet."""
-        folder = self._new_data_folder()
+        folder = self.new_data_folder()
         rows.write.parquet(folder)
         return folder
 
     def stage_parts(self, rows: DataFrame, column: str) -> dict[str, str]:
         """Like `stage`, but in one pass to one data folder per value found in a label column."""
-        folder = self._new_data_folder()
+        folder = self.new_data_folder()
         rows.write.partitionBy(column).parquet(folder)
         names = files.list_names(self.spark, folder)
         return {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in names}
@@ -132,8 +136,5 @@ class VersionedTable:
             return folder.removeprefix(f"{self.path}/")
         return files.absolute(self.spark, folder)
 
-    def _new_data_folder(self) -> str:
-        return f"{self.path}/data/{uuid.uuid4().hex}"
-
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:08d}.json"

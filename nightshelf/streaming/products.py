@@ -1,6 +1,5 @@
 """Streaming jobs over edits of the source tables."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +27,7 @@ from nightshelf.operators.nights import preferred_per_night, successive_changes
 from nightshelf.operators.snapshot import enrich_items, preferred_content
 from nightshelf.session import side_by_side
 from nightshelf.sources.tables import Sources
+from nightshelf.storage.bucketed import materialize_bucketed, only_keys
 from nightshelf.storage.published import is_published, locate, publishing
 from nightshelf.storage.scratch import materialize
 from nightshelf.streaming.base import StreamJob
@@ -46,12 +46,6 @@ FEED = schema_of(
 _DIGEST = content_digest(SNAPSHOT)
 
 
-def _only_codes(codes: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Narrows tables to some stored codes. Files that are in order of code are mostly skipped."""
-    in_range = F.col(KEY).between(*codes.select(F.min(KEY), F.max(KEY)).first())
-    return lambda table: table.where(in_range).join(codes, KEY, "left_semi")
-
-
 class ContentUpsert(StreamJob):
     """Keeps each product's newest web content, in whatever order the edits arrive.
 
@@ -79,8 +73,8 @@ class ItemSync(StreamJob):
     the outbox whole, and a replayed batch that finds it there does nothing.
 
     The other tables are read once, when the stream starts. Each product's content is chosen then,
-    its previous row is reduced to a digest, and all is stored in order of code, so that a batch
-    reads only the range of codes that it spans.
+    its previous row is reduced to a digest, and all is stored in buckets by code, so that a small
+    batch reads only the buckets of its own codes.
     """
 
     input_schema = ERP_ITEM
@@ -101,16 +95,14 @@ class ItemSync(StreamJob):
         self._by_code: list[DataFrame] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        def store(rows: DataFrame) -> DataFrame:
-            return materialize(rows.repartitionByRange(KEY).sortWithinPartitions(KEY), "by-code")
-
         tables = (
             self._sources.erp_item_vendor.withColumn(KEY, F.rtrim(KEY)),
             self._sources.erp_item_warehouse.withColumn(KEY, F.rtrim(KEY)),
             preferred_content(self._sources).where(f"{KEY} IS NOT NULL"),
             preferred_rows(self._previous).selectExpr(KEY, f"{_DIGEST} AS previous"),
         )
-        self._by_code = side_by_side(self.spark, *(partial(store, rows) for rows in tables))
+        writes = (partial(materialize_bucketed, rows, KEY, "by-code") for rows in tables)
+        self._by_code = side_by_side(self.spark, *writes)
         return stream.selectExpr("*", f"{KEY} AS source_code")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -129,7 +121,7 @@ class ItemSync(StreamJob):
         return self.spark.read.schema(OUTBOX).parquet(*locate(self.spark, self._outbox))
 
     def _changes(self, items: DataFrame) -> DataFrame:
-        narrow = _only_codes(materialize(item_codes(items), "arrived-codes"))
+        narrow = only_keys(materialize(item_codes(items), "arrived-codes"), KEY)
         vendors, warehouses, content, digests = map(narrow, self._by_code)
         erp = erp_extract(items, vendors, warehouses, carry=["source_code"])
         return (
@@ -155,13 +147,15 @@ class ChangeFeed(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._attribute_map = attribute_map
-        self._rows = UpsertTable(spark, f"{folder}/rows", SNAPSHOT_ARCHIVE, preferred_per_night)
+        self._rows = UpsertTable(
+            spark, f"{folder}/rows", SNAPSHOT_ARCHIVE, preferred_per_night, bucket_by=KEY
+        )
         self._feed = UpsertTable.last_write_wins(spark, f"{folder}/feed", FEED, FEED.names[:2])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._rows.upsert(preferred_per_night(batch))
         arrived = materialize(aggregate(batch, [KEY], since=f"min({NIGHT})"), "arrived-codes")
-        changes = successive_changes(self._rows.read(_only_codes(arrived)))
+        changes = successive_changes(self._rows.read(only_keys(arrived, KEY)))
         renewed = changes.join(arrived, KEY).where(f"{NIGHT} >= since")
         documents = build_documents(renewed, self._attribute_map, FEED.names[1:-1])
         document = f"IF(change_type IS NULL, NULL, {payload_json()}) AS document"

@@ -13,6 +13,7 @@ from nightshelf.operators.columns import aggregate, pick
 from nightshelf.operators.dedupe import keep_first_per_key
 from nightshelf.operators.responses import RESPONSE_IDENTITY
 from nightshelf.storage import files
+from nightshelf.storage.bucketed import default_buckets, read_bucketed, write_bucketed
 from nightshelf.storage.versioned import VersionedTable
 
 _REVISION = "_revision"
@@ -24,6 +25,8 @@ class UpsertTable:
     Readers see the row per key that `choose` picks or sums up. Every `compact_every` upserts are
     merged into one folder, every so many of those into one again, and so on. Reading stays cheap,
     and a row is rewritten only a logarithmic number of times.
+
+    A table that is begun with `bucket_by` is kept in buckets of that column, for `only_keys`.
     """
 
     def __init__(
@@ -33,6 +36,7 @@ class UpsertTable:
         schema: StructType,
         choose: Callable[[DataFrame], DataFrame],
         compact_every: int = 30,
+        bucket_by: str | None = None,
     ) -> None:
         if compact_every < 2:
             raise ValueError("compact_every must be at least 2")
@@ -40,10 +44,11 @@ class UpsertTable:
         self._table = VersionedTable(spark, path, stored)
         self._choose = choose
         self._compact_every = compact_every
+        self._bucket_by = bucket_by
 
     @classmethod
     def last_write_wins(
-        cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], **options: int
+        cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], **options: Any
     ) -> Self:
         """A table in which an upserted row replaces the stored row of its key."""
 
@@ -60,20 +65,39 @@ class UpsertTable:
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, at most one per key."""
         revision = self.upserts + 1
-        added = self._table.stage(rows.selectExpr("*", f"{revision} AS {_REVISION}"))
+        buckets = self._buckets(revision - 1)
+        added = self._stage(rows.selectExpr("*", f"{revision} AS {_REVISION}"), buckets)
         folders = [*self._table.folders(revision - 1), added]
         merged, versions = 1, revision + 1
         while versions % self._compact_every == 0:
             merged, versions = merged + self._compact_every - 1, versions // self._compact_every
         if len(newest := folders[-merged:]) > 1:
-            folders[-merged:] = [self._table.stage(self._choose(self._table.read_folders(newest)))]
-        self._table.commit(folders, based_on=revision - 1)
+            folders[-merged:] = [self._stage(self._choose(self._read(newest, buckets)), buckets)]
+        self._table.commit(folders, based_on=revision - 1, buckets=buckets)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current row of every key, or of the keys whose rows `narrow` keeps."""
-        rows = self._table.read()
+        version = self.upserts
+        rows = self._read(self._table.folders(version), self._buckets(version))
         return self._choose(narrow(rows) if narrow else rows).drop(_REVISION)
 
+    def _buckets(self, version: int) -> int | None:
+        if version == 0 and self._bucket_by:
+            return default_buckets(self._table.spark)
+        return self._table.notes(version).get("buckets")
+
+    def _stage(self, rows: DataFrame, buckets: int | None) -> str:
+        if not buckets:
+            return self._table.stage(rows)
+        write_bucketed(rows, folder := self._table.new_data_folder(), self._bucket_by, buckets)
+        return folder
+
+    def _read(self, folders: Sequence[str], buckets: int | None) -> DataFrame:
+        table = self._table
+        if not (buckets and folders):
+            return table.read_folders(folders)
+        return read_bucketed(table.spark, folders, table.schema, self._bucket_by, buckets)
+
 
 class ResponseLedger:
     """A plain Parquet table that holds each response once, partitioned by one of its columns.

@@ -1,10 +1,12 @@
 import shutil
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from nightshelf.jobs.state import SnapshotState
 from nightshelf.model.schemas import INT, TEXT, schema_of
+from nightshelf.storage import bucketed
 from tests.support import by_key, frame, physical_plan
 
 LAYOUT = schema_of(item_code=TEXT, price=INT)
@@ -96,3 +98,23 @@ def test_all_products_can_go_and_come_back(state):
     emptied = change(state, dict.fromkeys(PRICES))
     change(state, {"P1": 1})
     assert (prices(state.read(emptied)), prices(state.read())) == ({}, {"P1": 1})
+
+
+def test_a_few_scattered_keys_open_only_their_own_buckets(spark):
+    rows = frame(spark, LAYOUT, list(PRICES.items()))
+    table = bucketed.materialize_bucketed(rows, "item_code", "prices")
+    file_of = by_key(table.selectExpr("*", "input_file_name() AS file"), "item_code", "file")
+    for needless in set(file_of.values()) - {file_of["P0"], file_of["P9"]}:
+        Path(needless.removeprefix("file:")).write_bytes(b"")
+    narrow = bucketed.only_keys(rows.where("item_code IN ('P0', 'P9')"), "item_code")
+    assert prices(narrow(table)) == {"P0": 0, "P9": 0}
+
+
+def test_many_keys_and_those_that_are_no_valid_text_are_joined(spark, monkeypatch):
+    # The second code is Latin-1, made up for the test.
+    rows = spark.sql("VALUES ('A', 1), (string(X'E9'), 2), ('B', 3), ('C', 4) t(item_code, price)")
+    table = bucketed.materialize_bucketed(rows, "item_code", "prices")
+    monkeypatch.setattr(bucketed, "MAX_NAMED_KEYS", 1)
+    for wanted in ([2], [3, 4], []):
+        narrow = bucketed.only_keys(rows.where(rows.price.isin(wanted)), "item_code")
+        assert sorted(row.price for row in narrow(table).collect()) == wanted

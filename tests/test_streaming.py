@@ -181,9 +181,11 @@ def test_late_rows_add_alter_and_withdraw_entries_of_the_change_feed(spark, tmp_
     assert deliver({1: "A", 3: "B", 5: "A"}, crash=True) == [(1, None), (3, 2), (5, 4), (6, 5)]
 
 
-def test_compaction_keeps_the_last_write_of_each_key(spark, tmp_path):
+@pytest.mark.parametrize("bucket_by", [None, "key"])
+def test_compaction_keeps_the_last_write_of_each_key(spark, tmp_path, bucket_by):
     layout = schema_of(key=TEXT, value=INT)
-    table = UpsertTable.last_write_wins(spark, str(tmp_path), layout, ["key"], compact_every=2)
+    options = {"compact_every": 2, "bucket_by": bucket_by}
+    table = UpsertTable.last_write_wins(spark, str(tmp_path), layout, ["key"], **options)
     for rows in ([("a", 9), (None, 9)], [("b", 9)], [("a", 2)], [(None, 1)]):
         table.upsert(frame(spark, layout, rows))
     assert by_key(table.read(), "key", "value") == {"a": 2, "b": 9, None: 1}
