@@ -5,7 +5,6 @@ free text, so nothing bounds their number; neither they nor the words are hashed
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nightshelf.functions.product import category_root
 from nightshelf.functions.text import blank_to_null
@@ -25,12 +24,18 @@ NAMING_COLUMNS = (
     "price_list_description",
 )
 
+# A word names this many categories outright. For all others, only its highest gain is looked at.
+LEADING_CATEGORIES = 6
+# A category that is provably this many times less likely than another is not scored.
+NEGLIGIBLE_ODDS = 100
+
 
 def suggest_categories(products: DataFrame, smoothing: float = 0.1) -> DataFrame:
     """Each product's known top-level category as `label`, the `predicted` one and its `confidence`.
 
     A category's word frequencies are mixed with the share `smoothing` of the whole catalog's. The
-    candidates for a product are the categories that share a word with it, and the commonest one.
+    prediction is the likeliest of all categories, and its confidence is its share among those that
+    `_scores` finds worth scoring.
     """
     label = f"{blank_to_null(category_root('google_product_category'))} AS label"
     examples = store_examples(
@@ -40,13 +45,10 @@ def suggest_categories(products: DataFrame, smoothing: float = 0.1) -> DataFrame
     categories = materialize(
         aggregate(train, ["category"], products="count(*)", length="sum(size(words))"), "categories"
     )
-    # Every product gets the empty word, which leads to the commonest category without any gain.
-    commonest = categories.orderBy(F.desc("products"), "category").limit(1)
-    fallback = commonest.selectExpr("'' AS word", "category", "0D AS gain")
-    gains = _word_gains(train, categories, smoothing).union(fallback)
-    words = examples.rows.selectExpr(KEY, "explode(array_append(words, '')) AS word")
-    summed = aggregate(join_per_key(words, gains, "word"), [KEY, "category"], gain="sum(gain)")
-    scored = summed.join(categories, "category").selectExpr("*", "gain + ln(products) AS score")
+    # Every product gets the empty word, whose gain is a category's prior.
+    priors = categories.selectExpr("'' AS word", "category", "ln(products) AS gain")
+    gains = materialize(_word_gains(train, categories, smoothing).union(priors), "gains")
+    scored = _scores(examples.rows.selectExpr(KEY, "array_append(words, '') AS words"), gains)
     answers = aggregate(
         scored.selectExpr("*", f"max(score) OVER (PARTITION BY {KEY}) - score AS behind"),
         [KEY],
@@ -56,6 +58,52 @@ def suggest_categories(products: DataFrame, smoothing: float = 0.1) -> DataFrame
     return with_answers(examples.rows.join(answers, KEY, "left"), "predicted", "confidence")
 
 
+def _scores(products: DataFrame, gains: DataFrame) -> DataFrame:
+    """The exact `score` of each product for the categories that can come close to its best.
+
+    A common word occurs in nearly all categories, so joining on words would pair every product with
+    every category. Instead each word's leading categories give upper bounds, and the exact score of
+    the most promising sets a bar. Only where an unnamed category could reach it are all scored.
+    """
+
+    def uses(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("* EXCEPT (words)", "explode(words) AS word")
+
+    def summed(found: DataFrame) -> DataFrame:
+        return aggregate(found, [KEY, "category"], score="sum(gain)")
+
+    def exactly(pairs: DataFrame) -> DataFrame:
+        wanted = products.join(pairs.select(KEY, "category"), KEY)
+        return summed(uses(wanted).join(gains, ["word", "category"]))
+
+    bounds = materialize(_bounds(uses(products), gains), "score-bounds")
+    favourites = aggregate(bounds, [KEY], category="max(struct(bound, category)).category")
+    bars = exactly(favourites).selectExpr(KEY, "score AS bar")
+    close = bounds.join(bars, KEY).where(f"bound >= bar - ln({NEGLIGIBLE_ODDS})")
+    contenders = materialize(close, "contenders")
+    vague = products.join(contenders.where("others_bound >= bar"), KEY, "left_semi")
+    sharing_a_word = summed(uses(vague).where("word <> ''").join(gains, "word"))
+    others = sharing_a_word.join(contenders, [KEY, "category"], "left_anti")
+    with_prior = others.join(gains.where("word = ''"), "category")
+    return exactly(contenders).union(with_prior.selectExpr(KEY, "category", "score + gain"))
+
+
+def _bounds(uses: DataFrame, gains: DataFrame) -> DataFrame:
+    """A product's highest possible score in each category that a word names, and in all others."""
+    place = "row_number() OVER (PARTITION BY word ORDER BY gain DESC, category) AS place"
+    rest = f"max(IF(place > {LEADING_CATEGORIES}, gain, 0)) OVER (PARTITION BY word) AS rest"
+    top = gains.selectExpr("*", place).where(f"place <= {LEADING_CATEGORIES + 1}")
+    leads = top.selectExpr("*", rest).where(f"place <= {LEADING_CATEGORIES}")
+    parts = aggregate(
+        join_per_key(uses, leads, "word"),
+        [KEY, "category"],
+        excess="sum(gain - rest)",
+        rest="sum(IF(place = 1, rest, 0))",
+    )
+    totals = parts.selectExpr("*", f"sum(rest) OVER (PARTITION BY {KEY}) AS others_bound")
+    return totals.selectExpr(KEY, "category", "others_bound + excess AS bound", "others_bound")
+
+
 def _word_gains(train: DataFrame, categories: DataFrame, smoothing: float) -> DataFrame:
     """How much log-likelihood a `word` gives a `category` over those that it was never seen in."""
     uses = train.selectExpr("category", "explode(words) AS word")

@@ -10,6 +10,7 @@ from itertools import product
 
 import pytest
 
+from nightshelf.learning import categories
 from nightshelf.learning.categories import suggest_categories
 from nightshelf.learning.risk import learn_rejection_rules, score_rejection_risk
 from nightshelf.learning.weights import estimate_ship_weights
@@ -48,6 +49,24 @@ def test_categories_beat_the_commonest_one(spark, data_dir, size):
     assert statistics.mean(row.label == row.predicted for row in test) >= guessing + 0.35
 
 
+def test_bounds_spare_most_scores_and_change_no_suggestion(spark, data_dir, monkeypatch):
+    scores, scored_pairs, results = categories._scores, [], []
+
+    def counted(products, gains):
+        scored = scores(products, gains)
+        scored_pairs.append(scored.count())
+        return scored
+
+    monkeypatch.setattr(categories, "_scores", counted)
+    for leading, odds in ((categories.LEADING_CATEGORIES, categories.NEGLIGIBLE_ODDS), (99, 1e300)):
+        monkeypatch.setattr(categories, "LEADING_CATEGORIES", leading)
+        monkeypatch.setattr(categories, "NEGLIGIBLE_ODDS", odds)
+        suggestions = predictions.category_suggestions(spark, str(data_dir / "sf0.1"))
+        results.append(sorted(suggestions.select("item_code", "predicted", "confidence").collect()))
+    assert scored_pairs[0] < scored_pairs[1] / 2
+    assert all(a[:2] == b[:2] and abs(a[2] - b[2]) < 0.05 for a, b in zip(*results, strict=True))
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_weights_beat_the_median_weight(spark, data_dir, size):
     train, test = split(predictions.ship_weight_estimates(spark, str(data_dir / size)).collect())
