@@ -1,3 +1,5 @@
+import math
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -38,6 +40,17 @@ def plain_difference(left, right):
     return min(header + sum(6 if code == 3 else code for code in codes), 400)
 
 
+def test_every_field_of_a_digest_equals_a_plain_version():
+    texts = [b"", b"a", b"ab" * 300, *(" ".join(prose(n, n * n)).encode() for n in range(1, 20))]
+    for text, digest in zip(texts, digests(texts).to_pylist(), strict=True):
+        counts = plain_counts(text)
+        low, middle, high = (sorted(counts)[place] for place in (31, 63, 95))
+        ratios = [16 * quartile // max(high, 1) for quartile in (low, middle)]
+        header, codes = map(list, unpack(digest))
+        assert header == [zlib.crc32(text) % 256, int(math.log(len(text) + 1, 1.3)), *ratios]
+        assert codes == [(count > low) + (count > middle) + (count > high) for count in counts]
+
+
 def test_counts_equal_a_plain_loop_across_blocks():
     texts = [b"", b"a", " ".join(prose(1, 11_000)).encode(), b"", "é".encode() * 50]
     assert bucket_counts(texts).tolist() == [plain_counts(text) for text in texts]

@@ -1,9 +1,13 @@
+import zlib
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from nightshelf.llm.plans import document_shards
 from nightshelf.llm.sharding import ShardLayout, balance, shard_records
 from tests.llm.texts import documents, odd_rows
 from tests.support import bag, by_key
@@ -78,3 +82,28 @@ def test_an_empty_table_stores_a_map_that_other_keys_cannot_use(spark, tmp_path)
     assert shard_records(documents(spark, []), str(tmp_path), 4, ["doc_id"], F.lit(1)).isEmpty()
     with pytest.raises(ValueError, match="other keys"):
         ShardLayout(spark, str(tmp_path), ["text"]).read()
+
+
+def test_the_plan_equals_dealing_the_largest_slot_to_the_lightest_shard(spark, tmp_path):
+    texts = {n: None if n % 50 == 0 else "é" * (n * n % 301) for n in range(3_000)}
+    documents(spark, list(texts.items())).write.parquet(f"{tmp_path}/documents.parquet")
+    slots = defaultdict(list)
+    for doc_id, text in texts.items():
+        content, code = (text or "").encode(), 42
+        for key in (doc_id, zlib.crc32(content)):
+            code = xxh64_intdigest(key.to_bytes(8, "little"), code)
+        slots[code % 8192].append((code % 8192, doc_id, len(content) + 16))
+
+    def weight(records):
+        return sum(size for *_, size in records)
+
+    shards = [[] for _ in range(40)]
+    for slot in sorted(slots, key=lambda slot: (-weight(slots[slot]), slot)):
+        min(shards, key=weight).extend(slots[slot])
+    expected = (
+        (*record, shard, place)
+        for shard, records in enumerate(shards)
+        for place, record in enumerate(sorted(records))
+    )
+    found = document_shards(spark, str(tmp_path))
+    assert bag(found, "virtual_slot", "doc_id", "size", "shard", "slot") == Counter(expected)

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nightshelf.llm.subwords import SubwordBags, Training
+from nightshelf.llm import subwords
+from nightshelf.llm.subwords import SubwordBags, SubwordModel, Training
 from nightshelf.llm.toxicity import add_toxicity_scores, drop_toxic, train_toxicity_model
 from tests.llm.texts import documents, odd_rows, prose
 from tests.support import bag, frame
@@ -66,3 +67,47 @@ def test_without_examples_nothing_is_rejected(spark):
     untaught = train_toxicity_model(nothing, frame(spark, LABELS, []), training=SMALL)
     assert drop_toxic(rows, untaught).count() == 2
     assert drop_toxic(nothing, untaught).collect() == []
+
+
+def plain_probabilities(model, text):
+    """Sum the subwords' vectors, average over the words, and take the softmax of the output."""
+    vector, words = np.zeros(len(model.embeddings)), text.lower().split()
+    for marked in (f"<{word}>" for word in words):
+        for size in range(3, 8):
+            for start in range(len(marked) - size + 1):
+                code = 0
+                for character in marked[start : start + size]:
+                    code = (code ^ code >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+                vector += model.embeddings[:, code * model.embeddings.shape[1] >> 32] / len(words)
+    odds = np.exp(model.output @ vector + model.bias)
+    return odds / odds.sum()
+
+
+def test_scores_equal_a_plain_forward_pass(spark, model):
+    texts = ["", "a", "É é é", "Grumblesnort", sentence(1, "grumblesnart"), sentence(100, "x x")]
+    scored = add_toxicity_scores(documents(spark, list(enumerate(texts))), model)
+    expected = [plain_probabilities(model, text)[1] for text in texts]
+    assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected, rel=1e-3)
+
+
+def test_training_follows_the_gradient_of_the_cross_entropy(monkeypatch):
+    texts, labels = ["bad bad word", "fine word", "so bad", "all fine"], np.array([1, 0, 1, 0])
+    take_step, seen = subwords._Adam.step, []
+
+    def noting(optimizer, gradient, *arguments, **options):
+        seen.append((optimizer._values.astype(float), gradient))
+        take_step(optimizer, gradient, *arguments, **options)
+
+    monkeypatch.setattr(subwords._Adam, "step", noting)
+    subwords.fit(list(map(str.encode, texts)), labels, np.array([2, 2]), Training(16, steps=2))
+    model = SubwordModel(*(values for values, _ in seen[-3:]))
+
+    def loss():
+        return -np.mean([np.log(plain_probabilities(model, t)[c]) for t, c in zip(texts, labels)])
+
+    for values, gradient in seen[-3:]:
+        assert abs(gradient).max() > 1e-3
+        for place in np.ndindex(values.shape):
+            before = loss()
+            values[place] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
