@@ -1,13 +1,14 @@
 """Digests that differ whenever two rows differ in any byte.
 
-A row is encoded cell by cell, with a semicolon between the parts. A null is an empty part, a number
-or date is its text, and anything else is its length in bytes followed by those bytes. Nothing is
+A row's encoding starts with a header, which has each number or date, and the length in bytes of
+every other cell. Null is marked as such there. The bytes of those other cells follow. Nothing is
 escaped or decoded, so text that is not valid UTF-8 keeps its identity, and cells stay apart.
 """
 
 from collections.abc import Iterable
 from hashlib import sha256
 
+import pyspark
 from pyspark.sql import types as T
 
 from nightshelf.functions.sql import quoted
@@ -18,43 +19,53 @@ def content_digest(fields: Iterable[T.StructField]) -> str:
 
     Only digests over the same columns and types can be compared.
     """
-    return f"coalesce(unhex(sha2({_encoded(fields)}, 256)), X'')"
+    encoding = _encoded((quoted(field.name), field.dataType) for field in fields)
+    return f"coalesce(unhex(sha2({encoding}, 256)), X'')"
 
 
 def digest_field(fields: Iterable[T.StructField]) -> T.StructField:
     """The column in which to store such a digest.
 
-    Its name depends on the layout, so a digest stored under another layout reads as null.
+    Its name depends on the layout and on Spark's version, which words the header. So a digest that
+    was stored under another one reads as null.
     """
-    layout = sha256(T.StructType(list(fields)).simpleString().encode()).hexdigest()
-    return T.StructField(f"_digest_{layout[:12]}", T.BinaryType())
+    layout = f"{T.StructType(list(fields)).simpleString()} {pyspark.__version__}"
+    return T.StructField(f"_digest_{sha256(layout.encode()).hexdigest()[:12]}", T.BinaryType())
 
 
-def _encoded(fields: Iterable[T.StructField], parent: str | None = None) -> str:
-    cells = (_parts(quoted(field.name, parent), field.dataType) for field in fields)
-    return f"concat_ws({', '.join(["';'", *cells])})"
+def _encoded(cells: Iterable[tuple[str, T.DataType]]) -> str:
+    header, contents = [], []
+    for value, data_type in cells:
+        if content := _content(value, data_type):
+            contents.append(content)
+        header.append(f"octet_length({content})" if content else _unambiguous(value, data_type))
+    parts = [f"string(struct({', '.join(header)}))", *contents]
+    return f"concat_ws('', {', '.join(parts)})"
 
 
-def _parts(value: str, data_type: T.DataType) -> str:
-    """One or two arguments for `concat_ws`, which leaves out the bytes of a null."""
+def _content(value: str, data_type: T.DataType) -> str | None:
+    """The bytes of a value whose type has no fixed size."""
     match data_type:
         case T.StringType() | T.BinaryType():
-            content = f"CAST({value} AS STRING)"
+            return f"CAST({value} AS STRING)"
         case T.StructType():
-            content = f"IF({value} IS NULL, NULL, {_encoded(data_type, value)})"
+            fields = _encoded((quoted(field.name, value), field.dataType) for field in data_type)
+            return f"IF({value} IS NULL, NULL, {fields})"
         case T.ArrayType():
-            element = f"concat_ws(';', {_parts('element', data_type.elementType)})"
-            elements = f"concat_ws(';', transform({value}, element -> {element}))"
-            content = f"size({value}) || ';' || {elements}"
+            element = _encoded([("element", data_type.elementType)])
+            return f"array_join(transform({value}, element -> {element}), '')"
         case T.MapType():
             entry = T.StructType().add("key", data_type.keyType).add("value", data_type.valueType)
-            return _parts(f"array_sort(map_entries({value}))", T.ArrayType(entry))
+            return _content(f"array_sort(map_entries({value}))", T.ArrayType(entry))
+    return None
+
+
+def _unambiguous(value: str, data_type: T.DataType) -> str:
+    match data_type:
         case T.TimestampType():
             # As text, the two times of an hour that the clocks repeat would look the same.
-            return _parts(f"unix_micros({value})", T.LongType())
+            return f"unix_micros({value})"
         case T.FloatType() | T.DoubleType():
             # Adding zero turns -0.0 into 0.0, to which it is equal.
-            return f"coalesce(CAST({value} + 0D AS STRING), '')"
-        case _:
-            return f"coalesce(CAST({value} AS STRING), '')"
-    return f"coalesce(CAST(octet_length({content}) AS STRING), ''), {content}"
+            return f"{value} + 0D"
+    return value

@@ -15,7 +15,7 @@ from tests.support import bag, frame, simple_sources
 
 # Two titles in Latin-1, made up for the test. Neither is valid UTF-8.
 ACUTE, GRAVE = "string(X'436166E9')", "string(X'436166E8')"
-TEXTS = [None, "", ";", "0", "0;", "1;a", "a", "a;", ";a", "é"]
+TEXTS = [None, "null", "", "a", "aa", "aaa", "0", "{1}a", "}", ", ", "é"]
 # The clocks of the tests' time zone show half past one at both of these times.
 REPEATED_HOUR = [datetime(2024, 11, 3, hour, 30, tzinfo=UTC) for hour in (5, 6)]
 
@@ -24,11 +24,11 @@ REPEATED_HOUR = [datetime(2024, 11, 3, hour, 30, tzinfo=UTC) for hour in (5, 6)]
     ("kind", "values"),
     [
         ("string", TEXTS),
-        ("binary", [None, b"", b"\xe8", b"\xe9", b"\xef\xbf\xbd", b";"]),
+        ("binary", [None, b"", b"\xe8", b"\xe9", b"\xef\xbf\xbd", b"\xe8\xe9"]),
         ("decimal(12,2)", [None, *map(Decimal, ("0", "-1", "1", "1.01", "11"))]),
         ("double", [None, 0.0, 0.1 + 0.2, 0.3, float("nan"), float("inf")]),
         ("timestamp", [None, *REPEATED_HOUR]),
-        ("array<string>", [None, [], [None], [None, None], [""], ["", ""], [";"], ["a", None]]),
+        ("array<string>", [None, [], [None], [None, None], [""], ["", ""], ["{0}"], ["a"]]),
         ("array<array<int>>", [None, [], [[]], [None], [[None]], [[1], [2]], [[1, 2]], [[12]]]),
         ("struct<x: string, y: int>", [None, {}, {"x": ""}, {"y": 0}, {"x": "0"}]),
         ("map<string, int>", [None, {}, {"": None}, {"a": 1}, {"a": 1, "b": 2}, {"a": 2, "b": 1}]),
