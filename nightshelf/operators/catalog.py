@@ -161,6 +161,11 @@ def removed_products(catalog: DataFrame, items: DataFrame) -> DataFrame:
 
 def disable_products(catalog: DataFrame, identifiers: DataFrame) -> DataFrame:
     """The catalog with the given products disabled and taken out of every association list."""
+    return with_disabling_edits(catalog, disabling_edits(catalog, identifiers))
+
+
+def disabling_edits(catalog: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """Store each product that is still enabled though `gone`, or has `lost` link targets."""
     links = catalog.selectExpr("identifier", f"explode(array_distinct({_ALL_ENTRIES})) AS target")
     # Each collected list is part of one product's own lists, so it fits wherever that row does.
     losses = aggregate(
@@ -168,12 +173,17 @@ def disable_products(catalog: DataFrame, identifiers: DataFrame) -> DataFrame:
         ["identifier"],
         lost="collect_list(target)",
     )
+    still_on = catalog.where("enabled").join(identifiers, "identifier", "left_semi")
+    gone = still_on.selectExpr("identifier", "true AS gone")
+    return materialize(gone.join(losses, "identifier", "full"), "catalog-edits")
+
+
+def with_disabling_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:
+    """A catalog, or a part of one, after its `disabling_edits`."""
     remaining = {
         field: f"filter({entries}, id -> id IS NULL OR NOT array_contains(lost, id))"
         for field, entries in _LISTS.items()
     }
-    gone = identifiers.selectExpr("identifier", "true AS gone")
-    edits = materialize(gone.join(losses, "identifier", "full"), "catalog-edits")
     return catalog.join(edits, "identifier", "left").selectExpr(
         "identifier",
         "enabled AND gone IS NULL AS enabled",

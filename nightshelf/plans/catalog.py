@@ -44,5 +44,5 @@ def disable_removed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = table.read()
     items = read_table(spark, tables_dir, "erp_item")
     removed = materialize(catalog.removed_products(before, items), "removed-products")
-    table.save(catalog.disable_products(before, removed))
+    table.disable(removed)
     return catalog.disabling_effects(before, table.read(), removed)

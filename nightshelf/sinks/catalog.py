@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightshelf.model.schemas import PIM_PRODUCT
-from nightshelf.operators.catalog import merge_into_catalog
+from nightshelf.operators.catalog import disabling_edits, merge_into_catalog, with_disabling_edits
 from nightshelf.storage.ranged import ROWS_PER_FILE, RangedTable
 
 
@@ -16,3 +16,8 @@ class CatalogTable(RangedTable):
     def merge(self, sent: DataFrame) -> int:
         """Create or update some stored products in their files alone, and return the version."""
         return self.rewrite(sent.select(self.key), lambda held: merge_into_catalog(held, sent))
+
+    def disable(self, identifiers: DataFrame) -> int:
+        """Disable and unlink products in the files that this changes, and return the version."""
+        edits = disabling_edits(self.read(), identifiers)
+        return self.rewrite(edits.select(self.key), lambda held: with_disabling_edits(held, edits))

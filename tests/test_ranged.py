@@ -64,6 +64,15 @@ def test_an_adopted_table_is_neither_copied_nor_altered(spark, tmp_path):
     assert titles(table.read()) == titles(spark.read.parquet(source)) | {"P010": "new"}
 
 
+def test_disabling_rewrites_the_files_of_the_product_and_its_referrers_once(spark, table):
+    table.merge(frame(spark, PIM_PRODUCT, [("P190", True, [], {"related": ["P010", "P012"]})]))
+    removed = frame(spark, "identifier string", [("P010",)])
+    before, once, twice = (set(table.ranges(v)) for v in (2, *map(table.disable, [removed] * 2)))
+    assert (sorted(file.first for file in before - once), once) == ([b"P000", b"P180"], twice)
+    edited = table.read().where("NOT enabled OR associations IS NOT NULL")
+    assert by_key(edited, "identifier", "associations.related") == {"P010": None, "P190": ["P012"]}
+
+
 def test_a_merge_that_fails_leaves_the_catalog_as_it_was(spark, table):
     with pytest.raises(Exception, match="the disk is full"):
         keys = products(spark, ["P010"], "new").select("identifier")
