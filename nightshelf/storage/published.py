@@ -76,6 +76,23 @@ def editions(spark: SparkSession, folder: str) -> list[str]:
     return [_draft_of(spark, folder, marker) for marker in _markers(spark, folder)]
 
 
+def unused_drafts(spark: SparkSession, table: str) -> list[str]:
+    """The abandoned and the replaced drafts of a table, which `locate` no longer leads to.
+
+    They may be removed once no writer, and no reader of an earlier edition, is active.
+    """
+
+    def drafts_in(folder: str) -> Iterator[str]:
+        drafts = f"{folder}/_drafts"
+        yield from (f"{drafts}/{name}" for name in files.list_names(spark, drafts))
+        for name in files.list_names(spark, folder):
+            if "=" in name:
+                yield from drafts_in(f"{folder}/{name}")
+
+    needed = {path.rpartition("/_drafts/")[2].partition("/")[0] for path in locate(spark, table)}
+    return [draft for draft in drafts_in(table) if posixpath.basename(draft) not in needed]
+
+
 def _new_draft() -> str:
     return f"_drafts/{uuid.uuid4().hex}"
 

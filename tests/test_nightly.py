@@ -12,6 +12,8 @@ from nightshelf.jobs.resend import resend_failures
 from nightshelf.jobs.scope import Scope
 from nightshelf.jobs.state import snapshot_state
 from nightshelf.operators.changes import ClearingLimit, DeletionLimit
+from nightshelf.sinks.publish import RequestLimits
+from nightshelf.storage import files
 from nightshelf.transports.stand_in import accepting_pim, single_item_pim, stand_in_pim, with_outage
 from tests.recording import Recorder
 from tests.support import bag, by_key, physical_plan, simple_sources
@@ -250,3 +252,24 @@ def test_a_second_night_neither_shuffles_nor_rewrites_the_state(shop, only_shuff
     current = state.read(1)
     shuffles = [physical_plan(state.pair_with(current, v)).count("Exchange") for v in (1, 2, 3)]
     assert shuffles == [2, 1, 1]
+
+
+def test_on_an_object_store_a_run_renames_nothing_and_survives_lost_markers(shop, monkeypatch):
+    create_record = files.create_record
+    failing = ["/documents/", "/error_report/", "/alerts/", "/commits/"]
+
+    def loses_each_once(spark, path, record):
+        if failing and failing[0] in path:
+            raise ConnectionError(failing.pop(0))
+        create_record(spark, path, record)
+
+    monkeypatch.setattr(files, "OBJECT_STORES", {"file"})
+    monkeypatch.setattr(files, "create_record", loses_each_once)
+    monkeypatch.delattr(files, "move")
+    options = SyncOptions(limits=RequestLimits(max_concurrent=2))
+    outputs = shop.sync(options=options, stop_after=Step.COMPARE).outputs
+    for unfinished in list(failing):
+        with pytest.raises(ConnectionError, match=unfinished):
+            shop.sync(options=options)
+        assert (outputs.locate(unfinished.strip("/")), shop.saved_prices()) == ([], STATE_BEFORE)
+    assert_finished_normally(shop, shop.sync(options=options))

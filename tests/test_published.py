@@ -9,6 +9,7 @@ from nightshelf.storage.published import (
     locate,
     publishing,
     publishing_parts,
+    unused_drafts,
 )
 
 
@@ -47,6 +48,7 @@ def test_a_reader_of_an_earlier_edition_is_not_disturbed(spark, tmp_path):
     publish(spark, tmp_path, 7, 8)
     assert (reader.count(), numbers(spark, tmp_path)) == (2, [7])
     assert [spark.read.parquet(path).count() for path in editions(spark, str(tmp_path))] == [2, 1]
+    assert unused_drafts(spark, str(tmp_path)) == editions(spark, str(tmp_path))[:1]
 
 
 def test_of_two_writers_the_later_to_finish_fails(spark, tmp_path):
@@ -74,6 +76,7 @@ def test_parts_appear_whole_and_one_by_one_and_can_be_copied(spark, tmp_path, mo
     with pytest.raises(OSError, match="connection lost"):
         write(10, 30)
     assert numbers(spark, table) == [5, *range(10, 20), 25]
+    assert unused_drafts(spark, str(table)) == []
     copy = shutil.copytree(table, tmp_path / "copy")
     assert numbers(spark, copy / "run=2") == [25]
     assert all(path.startswith(str(copy)) for path in locate(spark, str(copy)))
