@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightshelf.functions.text import matches
@@ -58,8 +57,7 @@ def split_records(spark: SparkSession, paths: Sequence[str], header: Sequence[st
     lines = materialize(_checked_lines(spark, paths, header), "csv-lines")
     splits = materialize(_split_starts(lines), "csv-splits")
     irregular = splits.where("NOT is_regular").select("file").distinct().collect()
-    # There is a short row per split, as there is in the plan that reads the files.
-    placed = lines.join(F.broadcast(splits.where("is_regular")), _SPLIT).selectExpr(
+    placed = lines.join(splits.where("is_regular"), _SPLIT).selectExpr(
         *_SPLIT,
         "place",
         "IF(has_crlf AND endswith(line, X'0D'), substr(line, 1, length(line) - 1), line) AS line",
@@ -110,7 +108,7 @@ def _with_running_counts(lines: DataFrame) -> DataFrame:
                 if reading != (reading := [part[key][0].as_py() for key in _SPLIT]):
                     place, odd, odd_starts = 0, 0, 0
                 flips = part["flips"].to_numpy(zero_copy_only=False)
-                parities = np.cumsum([odd, *flips]) % 2
+                parities = np.cumsum(np.append(odd, flips)) % 2
                 places = place + 1 + np.arange(len(part))
                 counts = odd_starts + np.cumsum(parities[:-1])
                 place, odd, odd_starts = places[-1], parities[-1], counts[-1]
