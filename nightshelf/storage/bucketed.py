@@ -24,15 +24,24 @@ from nightshelf.storage.versioned import VersionedTable
 MAX_NAMED_KEYS = 2_000
 
 _MARKS = (StructField("_version", IntegerType()), StructField("_deleted", BooleanType()))
+_SMALLEST_BUCKET_BYTES = 8 << 20
 _LAYOUT_FILE = "_buckets.json"
 
 
-def default_buckets(spark: SparkSession) -> int:
+def most_buckets(spark: SparkSession) -> int:
     """As many buckets as a shuffle has partitions, which a join's other side fits as it is."""
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
     return min(int(spark.conf.get(limit)) for limit in limits)
 
 
+def fitting_buckets(rows: DataFrame) -> int:
+    """`most_buckets`, or as few as one per core if the sources of the rows are small."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(size // _SMALLEST_BUCKET_BYTES, cores), most_buckets(rows.sparkSession))
+
+
 def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> int:
     """Write a new folder with one sorted file per bucket in use, and return the number of rows."""
     written = Observation()
@@ -60,7 +69,7 @@ def read_bucketed(
 def materialize_bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:
     """Like `materialize`, for a table in which keys are looked up again and again."""
     spark = rows.sparkSession
-    folder, buckets = WorkingFolder(spark, label).path, default_buckets(spark)
+    folder, buckets = WorkingFolder(spark, label).path, fitting_buckets(rows)
     write_bucketed(rows, folder, key, buckets)
     return read_bucketed(spark, [folder], rows.schema, key, buckets)
 
@@ -98,8 +107,8 @@ class Layer(NamedTuple):
 class BucketedTable(VersionedTable):
     """A `VersionedTable` whose versions may also be layers, as `stage_base` begins them.
 
-    `buckets` is the number for a new base, by default `default_buckets`. A version that was saved
-    in any other way is plain: it is read as it is, and its keys may repeat.
+    Unless `buckets` fixes their number, it follows the table's size whenever the base is written.
+    A version that was saved in any other way is plain: it is read as it is, and keys may repeat.
     """
 
     def __init__(
@@ -127,9 +136,8 @@ class BucketedTable(VersionedTable):
 
     def read(self, version: int | None = None, also: Sequence[StructField] = ()) -> DataFrame:
         version = self.latest_version() if version is None else version
-        if not (layers := self.layers(version)):
-            return super().read(version, also)
-        return self._newest(layers, also).where("NOT _deleted").drop(*(m.name for m in _MARKS))
+        layers = self.layers(version)
+        return self._visible(layers, also) if layers else super().read(version, also)
 
     def clustered_like(self, rows: DataFrame, version: int) -> DataFrame:
         """Partition rows as a version is, or Spark would shuffle the side with fewer partitions."""
@@ -139,7 +147,7 @@ class BucketedTable(VersionedTable):
     def stage_base(self, rows: DataFrame) -> list[str]:
         """Write all rows of a version, one per key, and return the folders to commit."""
         marked = rows.selectExpr("*", "0 AS _version", "false AS _deleted")
-        return [self._write(marked, self._buckets or default_buckets(self.spark)).folder]
+        return [self._write(marked, self._buckets or fitting_buckets(rows)).folder]
 
     def stage_changes(self, changes: DataFrame, is_deleted: str, based_on: int) -> list[str]:
         """Write what a version changes, one row per key, and return the folders to commit.
@@ -155,12 +163,17 @@ class BucketedTable(VersionedTable):
         if added.rows:
             layers.append(added)
         for depth, layer in enumerate(layers[:-1]):
-            if layer.rows <= sum(above.rows for above in layers[depth + 1 :]):
-                merged = self._newest(layers[depth:]).where("true" if depth else "NOT _deleted")
-                layers[depth:] = [self._write(merged, layer.buckets)]
-                break
+            if layer.rows > sum(above.rows for above in layers[depth + 1 :]):
+                continue
+            if depth == 0:
+                return self.stage_base(self._visible(layers))
+            layers[depth:] = [self._write(self._newest(layers[depth:]), layer.buckets)]
+            break
         return [layer.folder for layer in layers]
 
+    def _visible(self, layers: Sequence[Layer], also: Sequence[StructField] = ()) -> DataFrame:
+        return self._newest(layers, also).where("NOT _deleted").drop(*(m.name for m in _MARKS))
+
     def _newest(self, layers: Sequence[Layer], also: Sequence[StructField] = ()) -> DataFrame:
         stored = StructType([*self.schema, *also, *_MARKS])
         folders = [layer.folder for layer in layers]

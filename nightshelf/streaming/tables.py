@@ -13,7 +13,7 @@ from nightshelf.operators.columns import aggregate, pick
 from nightshelf.operators.dedupe import keep_first_per_key
 from nightshelf.operators.responses import RESPONSE_IDENTITY
 from nightshelf.storage import files
-from nightshelf.storage.bucketed import default_buckets, read_bucketed, write_bucketed
+from nightshelf.storage.bucketed import most_buckets, read_bucketed, write_bucketed
 from nightshelf.storage.versioned import VersionedTable
 
 _REVISION = "_revision"
@@ -83,7 +83,7 @@ class UpsertTable:
 
     def _buckets(self, version: int) -> int | None:
         if version == 0 and self._bucket_by:
-            return default_buckets(self._table.spark)
+            return most_buckets(self._table.spark)
         return self._table.notes(version).get("buckets")
 
     def _stage(self, rows: DataFrame, buckets: int | None) -> str:

@@ -75,7 +75,7 @@ def test_a_plain_version_is_bucketed_by_its_first_change(spark, tmp_path):
     assert (state.layers(), state.read().count()) == ([], 4)
     change(state, {"B": 2, "C": None})
     assert prices(state.read()) == {"A": 1, "B": 2}
-    assert [layer[1:] for layer in state.layers()] == [(8, 2)]
+    assert [layer.rows for layer in state.layers()] == [2]
 
 
 def test_the_number_of_buckets_stays_until_another_is_named(spark, state):
@@ -85,6 +85,16 @@ def test_the_number_of_buckets_stays_until_another_is_named(spark, state):
     assert prices(state.read()) == PRICES | {"P1": 2}
 
 
+def test_a_table_that_has_outgrown_its_buckets_gets_more(spark, tmp_path, settings, monkeypatch):
+    cores, state = spark.sparkContext.defaultParallelism, open_state(spark, tmp_path)
+    settings({"spark.sql.shuffle.partitions": str(cores + 3)})
+    change(state, {"P1": 1})
+    monkeypatch.setattr(bucketed, "_SMALLEST_BUCKET_BYTES", 10)
+    change(state, PRICES)
+    assert [layer.buckets for v in (1, 2) for layer in state.layers(v)] == [cores, cores + 3]
+    assert prices(state.read()) == PRICES
+
+
 def test_a_copy_is_read_under_a_wider_layout_and_no_table_stays_registered(spark, state, tmp_path):
     change(state, {"P1": 5})
     wider = schema_of(item_code=TEXT, added=TEXT, price=INT)
