@@ -28,6 +28,7 @@ class FileRange(NamedTuple):
     path: str
     first: bytes
     last: bytes
+    rows: int
 
 
 class RangedTable(VersionedTable):
@@ -52,7 +53,7 @@ class RangedTable(VersionedTable):
         """The files of a version, by default the latest. Their ranges may overlap."""
         version = self.latest_version() if version is None else version
         listed = zip(self.folders(version), self.notes(version).get("ranges", []), strict=True)
-        return [FileRange(path, *map(bytes.fromhex, ends)) for path, ends in listed]
+        return [FileRange(path, *map(bytes.fromhex, ends), rows) for path, (*ends, rows) in listed]
 
     def adopt(self, parquet_table: str) -> int:
         """Commit the files of a Parquet table as they are, reading only their keys."""
@@ -60,16 +61,21 @@ class RangedTable(VersionedTable):
 
     def save(self, rows: DataFrame, based_on: int | None = None) -> int:
         """Commit `rows` as a whole new version. Saving the table's own rows tidies its ranges."""
-        return self._commit(self._write(rows), based_on)
+        return self._commit(self._write(rows.orderBy(quoted(self.key))), based_on)
 
     def rewrite(self, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> int:
         """Replace the files that hold any of some stored keys by what `edit` makes of their rows.
 
-        It may add rows for those of the keys that no file holds. Returns the new version.
+        It may add rows for those of the keys that no file holds. The new files are made full, so
+        that many small changes do not leave many small files. Returns the new version.
         """
-        version = self.latest_version()
+        version, key = self.latest_version(), quoted(self.key)
         touched = self.files_holding(keys, version)
-        edited = self._write(edit(self.read_folders([file.path for file in touched])))
+        most_rows = sum(file.rows for file in touched) + keys.count()
+        rows = edit(self.read_folders([file.path for file in touched]))
+        dealt = rows.repartitionByRange(most_rows // self._rows_per_file + 1, key)
+        # Ranges come from a sample, so one may run somewhat over without starting another file.
+        edited = self._write(dealt.sortWithinPartitions(key), leeway=self._rows_per_file // 2)
         return self._commit([*set(self.ranges(version)).difference(touched), *edited], version)
 
     def files_holding(self, keys: DataFrame, version: int | None = None) -> list[FileRange]:
@@ -111,10 +117,9 @@ class RangedTable(VersionedTable):
         stored = {f"{f}/{name}" for f in own for name in files.list_names(self.spark, f)}
         return sorted(stored - needed)
 
-    def _write(self, rows: DataFrame) -> list[FileRange]:
+    def _write(self, ordered: DataFrame, leeway: int = 0) -> list[FileRange]:
         folder = self.new_data_folder()
-        writer = rows.orderBy(quoted(self.key)).write
-        writer.option("maxRecordsPerFile", self._rows_per_file).parquet(folder)
+        ordered.write.option("maxRecordsPerFile", self._rows_per_file + leeway).parquet(folder)
         return [
             file._replace(path=f"{folder}/{posixpath.basename(file.path)}")
             for file in self._measure(folder)
@@ -123,10 +128,10 @@ class RangedTable(VersionedTable):
     def _measure(self, folder: str) -> list[FileRange]:
         key = F.col(quoted(self.key)).cast("binary")
         per_file = self.read_folders([folder]).groupBy("_metadata.file_path")
-        ends = per_file.agg(F.min(key), F.max(key)).collect()
-        return [FileRange(unquote(path), bytes(first), bytes(last)) for path, first, last in ends]
+        found = per_file.agg(F.min(key), F.max(key), F.count("*")).collect()
+        return [FileRange(unquote(path), *map(bytes, ends), rows) for path, *ends, rows in found]
 
     def _commit(self, ranges: Sequence[FileRange], based_on: int | None) -> int:
         ordered = sorted(ranges, key=lambda file: (file.first, file.path))
-        ends = [[file.first.hex(), file.last.hex()] for file in ordered]
-        return self.commit([file.path for file in ordered], based_on, ranges=ends)
+        notes = [[file.first.hex(), file.last.hex(), file.rows] for file in ordered]
+        return self.commit([file.path for file in ordered], based_on, ranges=notes)
