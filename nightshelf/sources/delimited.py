@@ -11,6 +11,7 @@ from nightshelf.model.schemas import TEXT, schema_of
 from nightshelf.operators.columns import strip_trailing_spaces
 from nightshelf.sources.csv_splits import by_size, split_records
 from nightshelf.sources.loads import LoadResult
+from nightshelf.storage.scratch import working_tables
 
 # RFC 4180 quoting. Null is an empty field and '' is a quoted one; nothing is trimmed.
 DIALECT = {
@@ -21,7 +22,7 @@ DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-_MISSHAPEN = "_misshapen_record"
+MISSHAPEN = "_misshapen_record"
 # Spark reads both '' and null as null, unless its marker for null is a text that never occurs.
 _NULL_MARKER = uuid.uuid4().hex
 
@@ -48,7 +49,7 @@ def parse_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     does not fit its type; a record with too few or too many fields need not have one.
     A file that is larger than `spark.sql.files.maxPartitionBytes` is read by several tasks.
     """
-    texts = _read_texts(spark, path, schema.names)
+    texts = read_texts(spark, path, schema.names)
     typed = {f.name: exact_cast(quoted(f.name), TEXT, f.dataType) for f in schema}
     misfits = [
         f"IF({is_misfit(quoted(f.name), TEXT, f.dataType)}, {literal(f.name)}, NULL)"
@@ -61,24 +62,29 @@ def parse_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return checked.selectExpr(
         *(f"{value} AS {quoted(name)}" for name, value in typed.items()),
         "bad_column",
-        f"coalesce({_MISSHAPEN}, IF(bad_column IS NULL, NULL, {text})) AS record",
+        f"coalesce({MISSHAPEN}, IF(bad_column IS NULL, NULL, {text})) AS record",
     )
 
 
-def _read_texts(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """Each record's values as texts, and its whole text if it has too few or too many."""
-    schema = schema_of(**dict.fromkeys([*names, _MISSHAPEN], TEXT))
-    whole_files = csv_reader(spark, schema).option("columnNameOfCorruptRecord", _MISSHAPEN)
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of the first CSV file at a path."""
+    return spark.read.options(**DIALECT, header=True, multiLine=True).csv(path).columns
+
+
+def read_texts(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """Each record's values as texts, and as `MISSHAPEN` its text if it has too few or too many."""
+    schema = schema_of(**dict.fromkeys([*names, MISSHAPEN], TEXT))
+    whole_files = csv_reader(spark, schema).option("columnNameOfCorruptRecord", MISSHAPEN)
     small, large = by_size(spark, path)
     if not large:
         return whole_files.load(path)
     records, irregular = split_records(spark, large, names)
-    options = DIALECT | {"nullValue": _NULL_MARKER, "columnNameOfCorruptRecord": _MISSHAPEN}
+    options = DIALECT | {"nullValue": _NULL_MARKER, "columnNameOfCorruptRecord": MISSHAPEN}
     # The parser drops a U+FEFF with which its input starts, so a value is put before each record.
     layout = literal(", ".join(f"{quoted(name)} STRING" for name in ["_lead", *schema.names]))
     values = f"inline(array(from_csv('-,' || record, {layout}, {string_map(options)})))"
     parsed = records.selectExpr(values).selectExpr(
-        *map(quoted, names), f"substr({_MISSHAPEN}, 3) AS {_MISSHAPEN}"
+        *map(quoted, names), f"substr({MISSHAPEN}, 3) AS {MISSHAPEN}"
     )
     return parsed.union(whole_files.load(small + irregular))
 
@@ -89,10 +95,10 @@ def load_erp_export(spark: SparkSession, path: str, schema: StructType, folder:
     One pass writes the good records to `load_status=loaded` and the others, with `bad_column` and
     their text in `record`, to `load_status=quarantined`.
     """
-    records = strip_trailing_spaces(parse_csv(spark, path, schema), keep=["record"]).selectExpr(
-        "*", "IF(record IS NULL, 'loaded', 'quarantined') AS load_status"
-    )
-    records.write.partitionBy("load_status").parquet(folder)
+    with working_tables():
+        parsed = strip_trailing_spaces(parse_csv(spark, path, schema), keep=["record"])
+        records = parsed.selectExpr("*", "IF(record IS NULL, 'loaded', 'quarantined') load_status")
+        records.write.partitionBy("load_status").parquet(folder)
     stored = spark.read.schema(records.schema).parquet(folder)
     return LoadResult(
         loaded=stored.where("load_status = 'loaded'").drop("bad_column", "record", "load_status"),

@@ -7,9 +7,9 @@ The file is JSON, with an entry each for `erp` and `content`:
              "columns": {"erp_item": {"item_code": "Article No"}}},
      "content": {"folder": "/exports/shop"}}
 
-A source is a `folder` of Parquet tables, or a database whose address and login are in the
-environment variables that start with the value of `jdbc`. A name that is not listed is the same
-there as in `model.schemas`.
+A source is a `folder` of Parquet tables, or of exports if its `format` is "csv", or a database
+whose address and login are in the environment variables that start with the value of `jdbc`. A name
+that is not listed is the same there as in `model.schemas`.
 """
 
 from collections.abc import Mapping
@@ -19,11 +19,13 @@ from pyspark.sql import SparkSession
 
 from nightshelf.model.attributes import DEFAULT_MAP, Attribute, AttributeMap, Kind
 from nightshelf.model.schemas import SNAPSHOT, TABLES
+from nightshelf.sources.csv_folder import CsvFolder
 from nightshelf.sources.jdbc import Database
 from nightshelf.sources.tables import Sources, TableFolder, read_two_sources
 from nightshelf.storage import files
 
-_FIELDS = {"folder", "jdbc", "connections", "tables", "columns"}
+_FIELDS = {"folder", "format", "jdbc", "connections", "tables", "columns"}
+_FORMATS = {"parquet": TableFolder, "csv": CsvFolder}
 
 
 def read_configured_sources(spark: SparkSession, settings_path: str) -> Sources:
@@ -43,7 +45,9 @@ def _source(name: str, entry: Mapping[str, Any]) -> Database | TableFolder:
     if ("folder" in entry) == ("jdbc" in entry):
         raise ValueError(f"the settings of {name} need either a folder or a jdbc prefix")
     if "folder" in entry:
-        return TableFolder(entry["folder"], tables, columns)
+        if not (reader := _FORMATS.get(entry.get("format", "parquet"))):
+            raise ValueError(f"the format of {name} must be {' or '.join(_FORMATS)}")
+        return reader(entry["folder"], tables, columns)
     connections = entry.get("connections", Database.connections)
     return Database.from_environment(
         entry["jdbc"], connections=connections, table_names=tables, column_names=columns

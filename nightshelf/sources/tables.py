@@ -119,10 +119,16 @@ class TableFolder:
 
     def _read(self, spark: SparkSession, name: str) -> DataFrame:
         table = self.table_names.get(name, name)
-        if not files.exists(spark, path := table_path(self.folder, table)):
+        if not files.exists(spark, path := self._path(table)):
             raise ValueError(f"{self.folder} lacks the table {table}")
         stored_as = self.column_names.get(name, {})
-        return under_declared_names(spark.read.parquet(path), table, TABLES[name], stored_as)
+        return under_declared_names(self._load(spark, path), table, TABLES[name], stored_as)
+
+    def _path(self, table: str) -> str:
+        return table_path(self.folder, table)
+
+    def _load(self, spark: SparkSession, path: str) -> DataFrame:
+        return spark.read.parquet(path)
 
 
 def read_two_sources(spark: SparkSession, erp: TableSource, content: TableSource) -> Sources:

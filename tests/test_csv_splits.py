@@ -4,6 +4,7 @@ from random import Random
 import pytest
 
 from nightshelf.model.schemas import INT, TEXT, schema_of
+from nightshelf.sources.csv_folder import CsvFolder
 from nightshelf.sources.csv_splits import split_records
 from nightshelf.sources.delimited import csv_writer, parse_csv
 from tests.support import bag, frame
@@ -62,3 +63,20 @@ def test_a_large_export_with_other_columns_is_refused(spark, tmp_path, settings)
     settings({SPLIT_SIZE: "30"})
     with pytest.raises(Exception, match="CSV header does not conform"):
         parse_csv(spark, str(tmp_path), LAYOUT).collect()
+
+
+@pytest.mark.parametrize("split_size", ["16", "1m"])
+def test_a_source_is_read_by_its_header_and_loses_no_record(spark, tmp_path, settings, split_size):
+    def read(last_record):
+        export = f'New Style,note,PRODUCT_LINE\n1,"a\nb",A\n{last_record}'
+        (tmp_path / "Brands.csv").write_text(export)
+        own_names = {"web_product_line": {"is_new_style": "New Style"}}
+        source = CsvFolder(str(tmp_path), {"web_product_line": "Brands"}, own_names)
+        return bag(*source.read_tables(spark, "web_product_line"))
+
+    settings({SPLIT_SIZE: split_size})
+    assert read(',,""') == {("A", True): 1, ("", None): 1}
+    # These two records are damaged on purpose.
+    for record, complaint in (("0,cut", "too many values: 0,cut"), ("yes,,B", "column New Style")):
+        with pytest.raises(Exception, match=complaint):
+            read(record)

@@ -165,6 +165,7 @@ def test_a_database_is_read_under_its_own_column_names(spark, database_url, awkw
         ({"tables": {"erp_item": "Article"}}, "lacks the table Article"),
         ({"columns": {"erp_item": {"udf_upc": "Bar Code"}}}, "lacks the columns Bar Code"),
         ({"columns": {"erp_item": {"upc": "udf_upc"}}}, "unknown names: erp_item.upc"),
+        ({"format": "xml"}, "must be parquet or csv"),
         ({"jdbc": "ERP"}, "either a folder or a jdbc"),
     ],
 )
