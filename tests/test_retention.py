@@ -7,8 +7,8 @@ from nightshelf.operators.failures import open_failures
 from nightshelf.operators.nights import change_delivery
 from nightshelf.operators.responses import product_status
 from nightshelf.sources.tables import table_path
+from tests.logs import answer, at, log_of
 from tests.support import bag, by_key, frame
-from tests.test_worked_examples import answer, at, log_of
 
 DAY = 24 * 3600
 

@@ -1,37 +1,16 @@
 """Reports and audits on a few rows each, with ties, nulls and repeats, worked out by hand."""
 
 from collections import Counter
-from datetime import datetime, timedelta
 from decimal import Decimal
 
 from nightshelf.model import schemas
 from nightshelf.operators import alerts, audits, failures, nights, profiles, responses
 from nightshelf.operators.changes import ClearingLimit, change_summary
 from nightshelf.operators.diff import pair_rows
+from tests.logs import answer, at, log_of
 from tests.support import bag, frame
 
 
-def at(second):
-    return datetime(2025, 1, 2) + timedelta(seconds=second)
-
-
-def answer(number, second, identifier, status, run=1, **more):
-    return {
-        "response_id": number,
-        "run_id": run,
-        "phase": "values",
-        "request_id": number // 2,
-        "identifier": identifier,
-        "status_code": status,
-        "received_at": at(second),
-    } | more
-
-
-def log_of(spark, *answers):
-    """A log in which every row was delivered twice."""
-    return frame(spark, schemas.PIM_RESPONSE, [*answers, *answers])
-
-
 def test_run_summary(spark):
     log = log_of(
         spark,

@@ -8,8 +8,8 @@ import pytest
 
 from nightshelf.cli import available_plans
 from tests.awkward_tables import write_tables
+from tests.logs import answer, at
 from tests.support import bag
-from tests.test_worked_examples import answer, at
 
 PRODUCT_TABLES = ("erp_item", "erp_item_warehouse", "web_general", "web_product_info")
 
