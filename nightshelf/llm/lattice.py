@@ -168,7 +168,7 @@ class Lattice:
         """Viterbi in one cell. `reach` is how far before each place a later piece can start.
 
         A step depends only on that window. In a run of one character or pattern the same windows
-        come round again, so nearly all steps are remembered ones.
+        recur, so nearly all steps are remembered ones.
         """
         step = lru_cache(_REMEMBERED_STEPS)(self._step)
         window, score = ((0.0, NO_PIECE),), 0.0
