@@ -22,6 +22,7 @@ from nightshelf.functions.sql import quoted
 from nightshelf.llm.phrase_counts import count_extensions, count_words
 from nightshelf.llm.tasks import utf8
 from nightshelf.operators.columns import aggregate
+from nightshelf.operators.skew import join_per_key
 from nightshelf.storage.scratch import WorkingTable, materialize
 
 FULL_SCORE = 1_000_000
@@ -93,20 +94,20 @@ class _Search:
         breadth = self._selection.top
         while frontier.row_count:
             breadth *= _WIDENING
-            queued = frontier.rows.join(_lowest_bounds(frontier.rows, breadth), "lang")
-            stems = WorkingTable(queued.where("bound >= lowest"), "stems")
+            queued = _with_cutoff(frontier.rows, "bound", breadth)
+            stems = WorkingTable(queued.where("bound >= cutoff"), "stems")
             triples = self._grow(stems, 2, at_both_ends=False)
             settled = self._unabsorbed(stems.rows, triples.rows).union(
                 self._scored_triples(stems.rows, triples.rows)
             )
-            best = materialize(self._leaders(best.select(*_SCORED).union(settled)), "ranking")
+            best = self._leaders(best.select(*_SCORED).union(settled))
 
             bars = best.where(f"rank = {self._selection.top}").selectExpr("lang", "score AS bar")
             hopeful = queued.join(bars, "lang", "left").where(
-                "bound < lowest AND bound >= coalesce(bar, 0)"
+                "bound < cutoff AND bound >= coalesce(bar, 0)"
             )
             spent = (frontier, stems, triples)
-            frontier = WorkingTable(hopeful.drop("lowest", "bar"), "frontier")
+            frontier = WorkingTable(hopeful.drop("cutoff", "bar"), "frontier")
             for table in spent:
                 table.drop()
         for table in (self._words, self._pairs):
@@ -151,12 +152,21 @@ class _Search:
         return stems.join(longer, ["lang", "phrase"], "left").where(stays).select(*_SCORED)
 
     def _leaders(self, scored: DataFrame) -> DataFrame:
-        """Rank in shares first, so that no task sorts all phrases of a language."""
+        """Each language's ranking. Only phrases that reach or tie for a rank are sorted.
+
+        Ties can be many, so those are ranked in shares first.
+        """
+        stored = WorkingTable(scored, "scored-phrases")
+        scored, top = stored.rows, self._selection.top
+        for merit in ("score", "struct(score, count)"):
+            scored = _with_cutoff(scored, merit, top).where(f"{merit} >= cutoff").drop("cutoff")
         shares = scored.sparkSession.conf.get("spark.sql.shuffle.partitions")
         for group in (f"lang, pmod(xxhash64(phrase), {shares})", "lang"):
             rank = f"row_number() OVER (PARTITION BY {group} ORDER BY {_ORDER}) AS rank"
-            scored = scored.selectExpr(*_SCORED, rank).where(f"rank <= {self._selection.top}")
-        return scored
+            scored = scored.selectExpr(*_SCORED, rank).where(f"rank <= {top}")
+        ranking = materialize(scored, "ranking")
+        stored.drop()
+        return ranking
 
 
 def score_of(count: str, left_count: str, right_count: str) -> str:
@@ -175,9 +185,10 @@ def _with_count(phrases: DataFrame, part: str, counts: DataFrame, name: str) ->
     return phrases.selectExpr("*", f"{part} AS part").join(known, ["lang", "part"]).drop("part")
 
 
-def _lowest_bounds(frontier: DataFrame, breadth: int) -> DataFrame:
-    """The `lowest` of each language's `breadth` highest bounds, from a bounded histogram."""
-    histogram = aggregate(frontier, ["lang", "bound"], pairs="count(*)")
-    higher = "sum(pairs) OVER (PARTITION BY lang ORDER BY bound DESC) - pairs AS higher"
-    taken = histogram.selectExpr("*", higher).where(f"higher < {breadth}")
-    return materialize(aggregate(taken, ["lang"], lowest="min(bound)"), "lowest-bounds")
+def _with_cutoff(phrases: DataFrame, merit: str, wanted: int) -> DataFrame:
+    """Add the `cutoff`, the least merit among a language's `wanted` best, found by a histogram."""
+    merits = phrases.selectExpr("lang", f"{merit} AS merit")
+    histogram = aggregate(merits, ["lang", "merit"], phrases="count(*)")
+    better = "sum(phrases) OVER (PARTITION BY lang ORDER BY merit DESC) - phrases AS better"
+    taken = histogram.selectExpr("*", better).where(f"better < {wanted}")
+    return join_per_key(phrases, aggregate(taken, ["lang"], cutoff="min(merit)"), "lang")
