@@ -23,6 +23,7 @@ from nightshelf.llm.tasks import (
     joined,
     offsets,
     per_text,
+    release_memory,
     run_sums,
     ship_library,
     text_slices,
@@ -41,7 +42,7 @@ _SPACE_MARK = "▁"
 # Scores are multiples of this, so that their sums are exact and ties do not depend on the order.
 _SCORE_STEP = 2.0**-16
 # Much text at once has many equal words, and a small lattice stays in the processor's cache.
-_TEXT_BYTES = 4 << 20
+_TEXT_BYTES = 1 << 20
 _LATTICE_BYTES = 1 << 16
 
 # Ways to spell a word: how far each scores below the best, and its pieces.
@@ -215,6 +216,7 @@ def encode_pieces(
     model = rows.sparkSession.sparkContext.broadcast(PieceModel.from_file(model_file))
 
     def encode(texts: list[bytes]) -> pa.Array:
+        release_memory()
         return model.value.encode(texts, best_paths)
 
     encoding = per_text(rows.sparkSession, encode, ENCODING_TYPE, text, _TEXT_BYTES)

@@ -1,6 +1,8 @@
 """Running numpy code over text columns, a bounded number of bytes at a time."""
 
+import ctypes
 import io
+import platform
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -52,6 +54,13 @@ def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A process outlives its work, and allocators hoard."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def utf8(column: str) -> Column:
     """The bytes of a text column. Null has none."""
     return F.coalesce(F.col(quoted(column)).cast("binary"), F.lit(b""))
