@@ -17,6 +17,7 @@ from nightshelf.llm.decontamination import drop_contaminated
 from nightshelf.llm.near_duplicates import drop_near_duplicates
 from nightshelf.llm.personal_data import mask_personal_data
 from nightshelf.llm.plans import PIECE_MODEL, encoded_documents, read_table, tokenizer_file
+from nightshelf.llm.tasks import release_memory
 from nightshelf.llm.toxicity import drop_toxic, train_toxicity_model
 from nightshelf.storage.published import is_published, locate, publishing
 from nightshelf.storage.scratch import new_folder, working_tables
@@ -29,7 +30,9 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     alone, so repeated ones share a fate. A score equal to the threshold is toxic.
     """
     labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    return drop_toxic(docs, train_toxicity_model(*labelled))
+    model = train_toxicity_model(*labelled)
+    release_memory()
+    return drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
