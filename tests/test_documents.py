@@ -2,6 +2,7 @@ import csv
 import json
 from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from nightshelf.operators import validation
 from nightshelf.operators.documents import attribute_values, build_documents, payload_json
 from nightshelf.sinks import exports
 from nightshelf.sources.tables import read_table
+from nightshelf.storage.published import editions, locate
 from tests.support import bag, by_key, frame, physical_plan
 
 PRODUCT = {
@@ -88,7 +90,8 @@ def test_exporting_again_replaces_the_export_and_nothing_else(spark, tmp_path):
         lines = exports.export_json_lines(build_documents(rows), str(tmp_path))
     assert sorted(by_key(lines, "identifier", "document")) == ["B", "line\nbreak"]
     assert (tmp_path / "notes.txt").exists()
-    assert any(tmp_path.glob(".documents.jsonl.replaced-*/part-*"))
+    replaced, _ = editions(spark, f"{tmp_path}/documents.jsonl")
+    assert sorted(bag(spark.read.json(replaced), "identifier")) == [("A",), ("B",)]
 
 
 def test_a_failed_export_leaves_the_earlier_one_in_place(spark, tmp_path):
@@ -97,11 +100,12 @@ def test_a_failed_export_leaves_the_earlier_one_in_place(spark, tmp_path):
     with pytest.raises(Exception, match="no luck"):
         exports.export_json_lines(documents.where("raise_error('no luck') IS NULL"), str(tmp_path))
     assert earlier.count() == 1
+    assert spark.read.text(locate(spark, f"{tmp_path}/documents.jsonl")).count() == 1
 
 
 def test_the_measure_export_names_each_unit_column_after_its_measure(spark, tmp_path):
     exports.export_measures(frame(spark, SNAPSHOT, [PRODUCT]), str(tmp_path))
-    parts = (tmp_path / "measures.csv").glob("part-*")
+    parts = Path(*locate(spark, f"{tmp_path}/measures.csv")).glob("part-*")
     (record,) = (row for part in parts for row in csv.DictReader(part.read_text().splitlines()))
     assert list(record.items())[:5] == [
         ("identifier", "SKU-1"),

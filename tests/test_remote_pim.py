@@ -68,7 +68,7 @@ def test_overload_and_broken_connections_are_tried_again():
     ("replies", "error"),
     [
         ([TOKEN, refusal(503), refusal(503), refusal(503)], "503"),
-        ([TOKEN, refusal(413)], "413"),
+        ([TOKEN, refusal(400)], "400"),
         ([refusal(401)], "401"),
         ([TOKEN, b"<html>"], "unreadable reply"),
         ([TOKEN, b'{"identifier": "A", "status_code": "fine"}'], "unreadable reply"),
