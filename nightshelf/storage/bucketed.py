@@ -35,11 +35,14 @@ def most_buckets(spark: SparkSession) -> int:
 
 
 def fitting_buckets(rows: DataFrame) -> int:
-    """`most_buckets`, or as few as one per core if the sources of the rows are small."""
+    """`most_buckets`, or one per core if the sources of the rows are too small to fill those.
+
+    Any other number costs a join's other side one more shuffle, which only small tables can afford.
+    """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(size // _SMALLEST_BUCKET_BYTES, cores), most_buckets(rows.sparkSession))
+    cores, most = rows.sparkSession.sparkContext.defaultParallelism, most_buckets(rows.sparkSession)
+    return min(cores, most) if size < cores * _SMALLEST_BUCKET_BYTES else most
 
 
 def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> int:
