@@ -94,8 +94,8 @@ class _Search:
         breadth = self._selection.top
         while frontier.row_count:
             breadth *= _WIDENING
-            queued = _with_cutoff(frontier.rows, "bound", breadth)
-            stems = WorkingTable(queued.where("bound >= cutoff"), "stems")
+            queued = _with_cutoff(frontier.rows, "priority", breadth)
+            stems = WorkingTable(queued.where("priority >= cutoff"), "stems")
             triples = self._grow(stems, 2, at_both_ends=False)
             settled = self._unabsorbed(stems.rows, triples.rows).union(
                 self._scored_triples(stems.rows, triples.rows)
@@ -104,7 +104,7 @@ class _Search:
 
             bars = best.where(f"rank = {self._selection.top}").selectExpr("lang", "score AS bar")
             hopeful = queued.join(bars, "lang", "left").where(
-                "bound < cutoff AND bound >= coalesce(bar, 0)"
+                "priority < cutoff AND bound >= coalesce(bar, 0)"
             )
             spent = (frontier, stems, triples)
             frontier = WorkingTable(hopeful.drop("cutoff", "bar"), "frontier")
@@ -124,6 +124,7 @@ class _Search:
             "*",
             f"{score_of('count', 'left_count', 'right_count')} AS score",
             f"{score_of('count', 'left_count', 'count')} AS bound",
+            f"{_roughly('bound')} AS priority",
         )
 
     def _scored_triples(self, stems: DataFrame, triples: DataFrame) -> DataFrame:
@@ -158,7 +159,7 @@ class _Search:
         """
         stored = WorkingTable(scored, "scored-phrases")
         scored, top = stored.rows, self._selection.top
-        for merit in ("score", "struct(score, count)"):
+        for merit in (_roughly("score"), "struct(score, count)"):
             scored = _with_cutoff(scored, merit, top).where(f"{merit} >= cutoff").drop("cutoff")
         shares = scored.sparkSession.conf.get("spark.sql.shuffle.partitions")
         for group in (f"lang, pmod(xxhash64(phrase), {shares})", "lang"):
@@ -175,6 +176,11 @@ def score_of(count: str, left_count: str, right_count: str) -> str:
     return f"({whole} * {count} * {FULL_SCORE}) DIV ({left} * {right_count})"
 
 
+def _roughly(score: str) -> str:
+    """SQL that orders scores to about one percent, in fewer than 1,400 steps."""
+    return f"floor(100 * log1p({score}))"
+
+
 def _end_words(count: int) -> str:
     """SQL for the first words of `phrase`, or the last ones if `count` is negative."""
     return f"binary(substring_index(string(phrase), ' ', {count}))"
