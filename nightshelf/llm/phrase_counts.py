@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from nightshelf.llm.tasks import scramble, ship_library, text_slices
+from nightshelf.llm.tasks import release_memory, scramble, ship_library, text_slices
 from nightshelf.llm.words import Words, quick_hashes
 from nightshelf.operators.columns import aggregate
 from nightshelf.storage.scratch import WorkingTable
@@ -21,7 +21,7 @@ STOPS = b".,;:!?\n\v\f\r"
 # A filter has a 64-bit cell for every three phrases, and at most this many cells: 32 MB.
 MAX_FILTER_CELLS = 1 << 22
 
-_COMBINED_BYTES = 4 << 20
+_COMBINED_BYTES = 1 << 20
 _BITS_PER_PHRASE = 4
 
 
@@ -96,6 +96,7 @@ class _Piece:
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
     for batch in batches:
+        release_memory()
         for part in text_slices(batch["text"], _COMBINED_BYTES):
             yield _Piece(batch[part])
 
