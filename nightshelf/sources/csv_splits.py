@@ -1,35 +1,28 @@
 """Finding the records of large CSV files in many tasks, although values may hold line breaks.
 
-A line break ends a record if an even number of quotes comes before it. Each task reads the lines of
-one split and counts from the split's start. The few totals per split then tell whether each split
-began inside a value. Only the lines of records that have several are shuffled, to be put together.
+A line break ends a record if an even number of quotes comes before it. A first pass sums up each
+split, and a running count over these sums tells which splits start inside a value. A second pass
+then cuts each split into records where it is read. Only a split's first record and its unfinished
+last one are shuffled or stored.
 
-That reasoning needs every quote to open or close a value, or to be doubled inside one. All lines
+That reasoning needs every quote to open or close a value, or to be doubled inside one. All quotes
 are checked for it, and a file that breaks the rule is left to a reader that goes from its start.
 """
 
 import re
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from nightshelf.functions.sql import is_one_of
 from nightshelf.functions.text import matches
-from nightshelf.model.schemas import BOOLEAN, LONG, schema_of
 from nightshelf.operators.columns import aggregate
+from nightshelf.sources.csv_records import SPLIT, SURVEY, inner_records, survey_splits
 from nightshelf.storage.scratch import materialize
 
-# U+FFFF is what `from_csv` takes for the end of its input.
-_OPEN_VALUE = r'"(?:[^"\x{FFFF}]++|"")*+'
-_VALUE = rf'(?:{_OPEN_VALUE}"|[^",\x{{FFFF}}]*+)'
-_REGULAR_LINE = rf"\A(?:{_VALUE},)*+(?:{_VALUE}\r?|{_OPEN_VALUE})\z"
-_SPLIT = ["file", "split"]
-
 
 class SplitFiles(NamedTuple):
     """The text of each `record` of the regular files, and the paths of the other files."""
@@ -49,104 +42,82 @@ def by_size(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
 
 
 def split_records(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> SplitFiles:
-    """The records after the header of some UTF-8 files, each of which is read once.
+    """The records after the header of some UTF-8 files.
 
     Empty lines are no records. In a file whose header ends in CR LF, every CR LF is a line feed. A
     file is irregular if it has another header or a stray quote, or ends inside a value.
+
+    Two flags per split are collected and broadcast, which is less than Spark's own list of splits.
     """
-    lines = materialize(_checked_lines(spark, paths, header), "csv-lines")
-    splits = materialize(_split_starts(lines), "csv-splits")
-    irregular = splits.where("NOT is_regular").select("file").distinct().collect()
-    placed = lines.join(splits.where("is_regular"), _SPLIT).selectExpr(
-        *_SPLIT,
-        "place",
-        "IF(has_crlf AND endswith(line, X'0D'), substr(line, 1, length(line) - 1), line) AS line",
-        "records_before + IF(is_inside, odd_starts, place - odd_starts) AS number",
-        "starts_odd = is_inside AND NOT flips AS is_whole",
+    lines = _lines(spark, paths)
+    splits = materialize(_true_surveys(lines, header), "csv-splits")
+    flags = splits.select(*SPLIT, "starts_inside", "has_crlf", "is_regular").collect()
+    irregular = sorted({row.file for row in flags if not row.is_regular})
+    known = {row[: len(SPLIT)]: (row.starts_inside, row.has_crlf) for row in flags}
+    inner = lines.where(f"NOT {is_one_of('file', irregular)}").mapInArrow(
+        partial(inner_records, spark.sparkContext.broadcast(known)),
+        "record binary, has_crlf boolean",
     )
-    in_order = "array_sort(collect_list(struct(split, place, string(line) AS line))).line"
-    parts = placed.where("NOT is_whole")
-    joined = aggregate(parts, ["file", "number"], record=f"array_join({in_order}, '\\n')")
-    whole = placed.where("is_whole AND number > 1 AND line <> X''")
-    records = joined.select("record").union(whole.selectExpr("string(line)"))
-    return SplitFiles(records, [_as_pattern(unquote(row.file)) for row in irregular])
+    unified = r"IF(has_crlf, binary(replace(string(record), '\r\n', '\n')), record) AS record"
+    records = (
+        inner.union(_border_records(splits.where("is_regular")))
+        .selectExpr(unified)
+        .where("length(record) > 1")
+        .selectExpr("string(substr(record, 1, length(record) - 1)) AS record")
+    )
+    return SplitFiles(records, [_as_pattern(unquote(file)) for file in irregular])
+
 
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line with its split. Splits are the same whenever the lines are read.
 
-def _checked_lines(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
-    """Each line with its counts, and whether it fits if its split begins outside or inside."""
-    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
+    Spark would size them by the settings and the cores of the moment, so the files are scanned
+    under a copy of the settings that fixes the size. The union hands the scan back to the caller's
+    session.
+    """
+    steady = spark.newSession()
+    for name, value in spark.conf.getAll.items() - steady.conf.getAll.items():
+        steady.conf.set(name, value)
+    steady.conf.set("spark.sql.files.minPartitionNum", "1")
+    lines = steady.read.text(list(paths), lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
+        "_metadata.file_block_length AS size",
         "binary(value) AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS flips""",
-    )
-    names = ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, header))
-    outside, inside = (matches(t, _REGULAR_LINE) for t in ("string(line)", "'\"' || string(line)"))
-    return _with_running_counts(lines).selectExpr(
-        "*",
-        "split = 0 AND place = 1 AS is_header",
-        "is_header AND endswith(line, X'0D') AS is_crlf_header",
-        f"""CASE WHEN is_header THEN {matches("string(line)", rf"(?i)\A{names}\r?\z")}
-                 WHEN starts_odd THEN {inside} ELSE {outside} END AS fits_outside""",
-        f"IF(starts_odd, {outside}, {inside}) AS fits_inside",
     )
+    return spark.createDataFrame([], lines.schema).limit(0).union(lines)
 
 
-def _with_running_counts(lines: DataFrame) -> DataFrame:
-    """Count within each split, in the order of reading, which a window would have to shuffle for.
-
-    Adds a line's `place` from 1, whether it `starts_odd`, after an odd number of quotes, and how
-    many such `odd_starts` there are up to and including its own.
-    """
-
-    def count(batches):
-        reading, place, odd, odd_starts = None, 0, 0, 0
-        for batch in batches:
-            ends = {end.as_py() for key in _SPLIT for end in pc.run_end_encode(batch[key]).run_ends}
-            for start, stop in zip([0, *sorted(ends)], sorted(ends)):
-                part = batch[start:stop]
-                if reading != (reading := [part[key][0].as_py() for key in _SPLIT]):
-                    place, odd, odd_starts = 0, 0, 0
-                flips = part["flips"].to_numpy(zero_copy_only=False)
-                parities = np.cumsum(np.append(odd, flips)) % 2
-                places = place + 1 + np.arange(len(part))
-                counts = odd_starts + np.cumsum(parities[:-1])
-                place, odd, odd_starts = places[-1], parities[-1], counts[-1]
-                yield pa.record_batch([*part.columns, places, parities[:-1] == 1, counts], names)
-
-    added = schema_of(place=LONG, starts_odd=BOOLEAN, odd_starts=LONG)
-    schema = StructType([*lines.schema, *added])
-    names = schema.names
-    return lines.mapInArrow(count, schema)
-
-
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per split: whether its start `is_inside` a value, and how many records begin before it."""
-    totals = aggregate(
-        lines,
-        _SPLIT,
-        lines="count(*)",
-        odd_starts="count_if(starts_odd)",
-        flips="count_if(flips)",
-        fits_outside="every(fits_outside)",
-        fits_inside="every(fits_inside)",
-        is_crlf="any(is_crlf_header)",
-    )
-    so_far, in_file = "OVER (PARTITION BY file ORDER BY split)", "OVER (PARTITION BY file)"
+def _true_surveys(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    """The survey that holds for each split, the `records_before` it, and what its file is like."""
+    in_file, so_far = "PARTITION BY file", "PARTITION BY file ORDER BY split"
+    earlier = f"{so_far} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    names = ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, header))
+    is_header = matches("string(head)", rf"(?i)\A{names}\r?\n\z")
     return (
-        totals.selectExpr("*", f"(sum(flips) {so_far} - flips) % 2 = 1 AS is_inside")
-        .selectExpr("*", "IF(is_inside, odd_starts, lines - odd_starts) AS records")
+        lines.mapInArrow(survey_splits, SURVEY)
+        .selectExpr("*", f"count_if(ends_inside AND NOT starts_inside) OVER ({earlier}) AS flips")
+        .where("starts_inside = (flips % 2 = 1)")
         .selectExpr(
-            *_SPLIT,
-            "is_inside",
-            f"sum(records) {so_far} - records AS records_before",
-            f"any(is_crlf) {in_file} AS has_crlf",
-            f"""every(IF(is_inside, fits_inside, fits_outside)) {in_file}
-                AND sum(flips) {in_file} % 2 = 0 AS is_regular""",
+            "*",
+            f"sum(records) OVER ({so_far}) - records AS records_before",
+            f"any(split = 0 AND endswith(head, X'0D0A')) OVER ({in_file}) AS has_crlf",
+            f"""every(fits AND (split > 0 OR {is_header})) OVER ({in_file})
+                AND NOT max_by(ends_inside, split) OVER ({in_file}) AS is_regular""",
         )
     )
 
 
+def _border_records(splits: DataFrame) -> DataFrame:
+    """Each head with the tails that lead up to it. The first head of a file is its header."""
+    ends = "stack(2, records_before, head, records_before + records, tail) AS (number, piece)"
+    pieces = splits.selectExpr("file", "has_crlf", "split", ends).where("number > 0")
+    in_order = "array_sort(collect_list(struct(split, string(piece) AS piece))).piece"
+    record = f"binary(array_join({in_order}, ''))"
+    joined = aggregate(pieces, ["file", "has_crlf", "number"], record=record)
+    return joined.select("record", "has_crlf")
+
+
 def _as_pattern(path: str) -> str:
     """Readers take patterns, so a name's own brackets and stars are escaped."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -4,6 +4,7 @@ from random import Random
 import pytest
 
 from nightshelf.model.schemas import INT, TEXT, schema_of
+from nightshelf.sources import csv_records
 from nightshelf.sources.csv_folder import CsvFolder
 from nightshelf.sources.csv_splits import split_records
 from nightshelf.sources.delimited import csv_writer, parse_csv
@@ -58,6 +59,29 @@ def test_odd_files_give_the_same_rows_split_or_whole(spark, tmp_path, settings):
     assert {path.rpartition("/")[2] for path in irregular} == set(IRREGULAR)
 
 
+def test_records_are_cut_where_they_lie_whatever_the_settings_by_then(spark, tmp_path, settings):
+    rows = [f'"line\n{number}",x,{number}' for number in range(400)]
+    (tmp_path / "items.csv").write_text("\n".join(["a,b,n", *rows]))
+    settings({SPLIT_SIZE: "1000"})
+    records = split_records(spark, [str(tmp_path)], LAYOUT.names).records
+    settings({SPLIT_SIZE: "700"})
+    assert records.sparkSession is spark
+    assert bag(records) == Counter(zip(rows))
+    stored = [path for path in records.inputFiles() if not path.endswith(".csv")]
+    assert spark.read.parquet(*stored).selectExpr("sum(length(head || tail))").first()[0] < 300
+
+
+def test_a_quote_that_stays_open_too_long_leaves_its_file_whole(
+    spark, tmp_path, settings, monkeypatch
+):
+    value = "line\n" * 99
+    (tmp_path / "items.csv").write_text(f'a,b,n\n"{value}",x,1\n')
+    settings({SPLIT_SIZE: "200"})
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
+    assert len(split_records(spark, [str(tmp_path)], LAYOUT.names).irregular) == 1
+    assert bag(parse_csv(spark, str(tmp_path), LAYOUT)) == {(value, "x", 1, None, None): 1}
+
+
 def test_a_large_export_with_other_columns_is_refused(spark, tmp_path, settings):
     (tmp_path / "items.csv").write_text("b,a,n\n" + "x,y,1\n" * 9)
     settings({SPLIT_SIZE: "30"})
