@@ -1,42 +1,66 @@
 """A history of the snapshot that tells what each product looked like on any day."""
 
+import re
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from nightshelf.functions.digests import content_digest
+from nightshelf.functions.sql import struct_of
 from nightshelf.functions.times import date_array
-from nightshelf.model.schemas import DATE, KEY, SNAPSHOT, TEXT, schema_of
+from nightshelf.model.schemas import DATE, KEY, NIGHT, SNAPSHOT, TEXT, schema_of
 from nightshelf.operators.columns import align_to
-from nightshelf.operators.diff import upserts
+from nightshelf.operators.diff import apply_changes
+from nightshelf.session import side_by_side
+from nightshelf.storage.bucketed import BucketedTable
 from nightshelf.storage.scratch import WorkingTable
 from nightshelf.storage.versioned import VersionedTable
 
 # `valid_to` is exclusive, and null while the version is open.
 VALIDITY = schema_of(valid_from=DATE, valid_to=DATE, closed_by=TEXT)
 
+_CLOSED_ON = re.compile(r"/part=(\d{4}-\d\d-\d\d)$")
+
+
+class _OpenVersions(BucketedTable):
+    """The part of a history that has one row per product."""
+
+    def folders(self, version: int | None = None) -> list[str]:
+        return [folder for folder in super().folders(version) if not _CLOSED_ON.search(folder)]
+
 
 class SnapshotHistory:
     """One row per version of a product: all snapshot columns and the days on which they held.
 
-    Open and closed versions are stored apart. A merge rewrites only the open ones and those closed
-    on its own day, so its cost does not grow with the length of the history.
+    Open versions are a bucketed table, and closed ones lie in one folder per closing day. A day
+    therefore shuffles no stored version, and writes only those that it opens or closes.
+
+    Add days in their order. A change that the history already has, or has moved past, is skipped,
+    so adding a day again writes nothing. A product has one version per day: a second change on a
+    day takes the place of the first, and a change back undoes it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = SNAPSHOT) -> None:
-        self._table = VersionedTable(spark, path, StructType(schema.fields + VALIDITY.fields))
-        self._digest = content_digest(schema)
-
-    def read(self) -> DataFrame:
-        """All versions of all products."""
-        return self._table.read()
+        self.table = VersionedTable(spark, path, StructType([*schema, *VALIDITY]))
+        self._open = _OpenVersions(spark, path, self.table.schema, KEY)
+        self._schema = schema
+        self._cells = struct_of(name for name in schema.names if name != KEY)
+
+    def read(self, closed_after: date = date.min) -> DataFrame:
+        """The open versions and those closed after a day. Other days' folders are not opened."""
+        version = self.table.latest_version()
+        rows = self._open.read(version)
+        later = [folder for day, folder in self._closed(version).items() if day > closed_after]
+        return rows.union(self.table.read_folders(later)) if later else rows
 
     def as_of(self, day: date) -> DataFrame:
         """The snapshot as the run of that day left it."""
-        held = f"valid_from <= DATE '{day}' AND (valid_to IS NULL OR valid_to > DATE '{day}')"
-        return self.read().where(held).drop(*VALIDITY.names)
+        return self.read(day).where(f"valid_from <= DATE '{day}'").drop(*VALIDITY.names)
+
+    def as_archive(self, day: date) -> DataFrame:
+        """That snapshot as an archive of one night, to which a rollback can return."""
+        return self.as_of(day).selectExpr("*", f"DATE '{day}' AS {NIGHT}")
 
     def versions_on(self, days: Iterable[date]) -> DataFrame:
         """For each day, as `as_of`, the versions that held on it, with their `version_no`."""
@@ -46,53 +70,84 @@ class SnapshotHistory:
         return self.read().selectExpr("*", number).selectExpr(held_on, "*")
 
     def start(self, rows: DataFrame, day: date) -> None:
-        """Begin a new history with one open version per row."""
-        self._commit(self._opened(rows, day), kept=[], based_on=0)
+        """Begin a new history with one open version per row. Products do not repeat."""
+        opened = align_to(rows.selectExpr("*", f"DATE '{day}' AS valid_from"), self.table.schema)
+        self.table.commit(self._open.stage_base(opened), based_on=0)
 
     def merge(self, changes: DataFrame, run_date: date) -> None:
-        """Close the versions that a change set ends and open those that it begins.
-
-        Merge runs in their order. A change that the history already has, or has moved past, is
-        skipped, so merging a run again writes nothing. A product has one version per day: a second
-        change on a day takes the place of the first, and a change back undoes it.
-        """
-        version = self._table.latest_version()
-        folders = self._table.folders(version)
-        recent = [folder for folder in folders if folder.endswith(("=open", f"={run_date}"))]
-        versions = self._table.read_folders(recent)
-        day = f"DATE '{run_date}'"
-        moved_past = self._table.read(version).where(f"valid_from > {day} OR valid_to > {day}")
-        held = versions.where("valid_to IS NULL").selectExpr(KEY, f"{self._digest} AS held")
+        """Close the versions that a change set ends and open those that it begins."""
+        wanted = f"IF(change_type = 'delete', NULL, {self._cells}) AS wanted"
+        self._add_day(changes.selectExpr(KEY, wanted), run_date, "left")
+
+    def record(self, rows: DataFrame, day: date) -> None:
+        """Make a whole snapshot, one row per product, what holds from a day on."""
+        if self.table.latest_version():
+            wanted = align_to(rows, self._schema).selectExpr(KEY, f"{self._cells} AS wanted")
+            self._add_day(wanted, day, "full")
+        else:
+            self.start(rows, day)
+
+    def _closed(self, version: int) -> dict[date, str]:
+        found = filter(None, map(_CLOSED_ON.search, self.table.folders(version)))
+        return {date.fromisoformat(match[1]): match.string for match in found}
+
+    def _add_day(self, wanted: DataFrame, day: date, how: str) -> None:
+        version = self.table.latest_version()
+        closed = self._closed(version)
+        news = WorkingTable(self._news(wanted, day, how, version), "history-changes")
+        if news.row_count:
+            closed_today = closed.pop(day, None)
+            opened, ended = side_by_side(
+                self.table.spark,
+                lambda: self._stage_open(news.rows, version),
+                lambda: self._stage_closed(news.rows, closed_today),
+            )
+            self.table.commit([*opened, *closed.values(), *ended], version)
+        news.drop()
+
+    def _news(self, wanted: DataFrame, day: date, how: str, version: int) -> DataFrame:
+        """The products whose `wanted` cells are not the open ones, with their `morning` version."""
+
+        def packed(versions: DataFrame, name: str) -> DataFrame:
+            return versions.selectExpr(KEY, f"struct({self._cells} AS cells, valid_from) AS {name}")
+
+        today, closed = f"DATE '{day}'", self._closed(version)
         news = (
-            changes.selectExpr("*", f"IF(change_type = 'delete', NULL, {self._digest}) AS wanted")
-            .join(moved_past, KEY, "left_anti")
-            .join(held, KEY, "left")
-            .where("NOT (wanted <=> held)")
+            self._open.clustered_like(wanted, version)
+            .join(packed(self._open.read(version), "held"), KEY, how)
+            .where(f"NOT (wanted <=> held.cells) AND (held.valid_from > {today}) IS NOT TRUE")
         )
-        pending = WorkingTable(news, "history-changes")
-        if pending.row_count:
-            merged = self._apply(pending.rows, versions, run_date)
-            self._commit(merged, kept=[f for f in folders if f not in recent], based_on=version)
-        pending.drop()
-
-    def _apply(self, changes: DataFrame, versions: DataFrame, run_date: date) -> DataFrame:
-        """Take changed products back to the start of the day, and change them from there."""
-        day = f"DATE '{run_date}'"
-        fates = changes.selectExpr(KEY, "wanted", "IF(wanted IS NULL, 'delete', 'update') AS fate")
-        ending = f"IF(fate IS NULL, closed_by, IF(wanted = {self._digest}, NULL, fate))"
-        earlier = (
-            versions.join(fates, KEY, "left")
-            .where(f"fate IS NULL OR valid_from < {day}")
-            .selectExpr("* EXCEPT (valid_to, closed_by, wanted, fate)", f"{ending} AS closed_by")
-            .selectExpr("*", f"IF(closed_by IS NULL, NULL, {day}) AS valid_to")
+        if later := [folder for closing, folder in closed.items() if closing > day]:
+            news = news.join(self.table.read_folders(later), KEY, "left_anti")
+        morning = f"IF(held.valid_from < {today}, held, NULL)"
+        if day in closed:
+            news = news.join(packed(self.table.read_folders([closed[day]]), "ended"), KEY, "left")
+            morning = f"coalesce(ended, {morning})"
+        return news.selectExpr(KEY, "wanted", f"{morning} AS morning", f"{today} AS today")
+
+    def _stage_open(self, news: DataFrame, version: int) -> list[str]:
+        changes = news.selectExpr(
+            "IF(wanted IS NULL, 'delete', 'update') AS change_type",
+            KEY,
+            "wanted.*",
+            "IF(wanted = morning.cells, morning.valid_from, today) AS valid_from",
+            "date(NULL) AS valid_to",
+            "string(NULL) AS closed_by",
         )
-        ended_today = versions.where(f"valid_to = {day}").selectExpr(KEY, f"{self._digest} wanted")
-        beginning = upserts(changes).join(ended_today, [KEY, "wanted"], "left_anti")
-        return earlier.unionByName(self._opened(beginning, run_date))
-
-    def _opened(self, rows: DataFrame, day: date) -> DataFrame:
-        return align_to(rows.selectExpr("*", f"DATE '{day}' AS valid_from"), self._table.schema)
-
-    def _commit(self, versions: DataFrame, kept: list[str], based_on: int) -> None:
-        labelled = versions.selectExpr("*", "coalesce(string(valid_to), 'open') AS part")
-        self._table.commit([*kept, *self._table.stage_parts(labelled, "part").values()], based_on)
+        if self._open.takes_changes(version):
+            return self._open.stage_changes(changes, "change_type = 'delete'", version)
+        return self._open.stage_base(apply_changes(self._open.read(version), changes))
+
+    def _stage_closed(self, news: DataFrame, closed_today: str | None) -> list[str]:
+        ended = news.where("morning IS NOT NULL AND NOT (wanted <=> morning.cells)").selectExpr(
+            KEY,
+            "morning.cells.*",
+            "morning.valid_from",
+            "today AS valid_to",
+            "IF(wanted IS NULL, 'delete', 'update') AS closed_by",
+        )
+        if closed_today:
+            earlier = self.table.read_folders([closed_today]).join(news, KEY, "left_anti")
+            ended = ended.unionByName(earlier)
+        labelled = ended.selectExpr("*", "string(valid_to) AS part")
+        return list(self.table.stage_parts(labelled, "part").values())
