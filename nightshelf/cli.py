@@ -36,6 +36,7 @@ from nightshelf.plans import (
 )
 from nightshelf.session import build_session
 from nightshelf.sinks.catalog import CatalogTable
+from nightshelf.sinks.history import SnapshotHistory
 from nightshelf.sinks.outputs import Outputs
 from nightshelf.sinks.publish import RequestLimits
 from nightshelf.sources.jdbc import Database
@@ -153,6 +154,7 @@ def _sync(options: argparse.Namespace) -> None:
         choices,
         run_id=options.run_id,
         stop_after=options.stop_after,
+        history_dir=options.history,
     )
     run.outcomes().groupBy(policy.label, "outcome").count().orderBy(policy.label, "outcome").show()
     if run.stopped_by:
@@ -191,7 +193,10 @@ def _repair(options: argparse.Namespace) -> None:
 
 def _rollback(options: argparse.Namespace) -> None:
     dispatch, saved = _dispatch(options), snapshot_state(build_session(), options.state)
-    archive = read_table(saved.spark, options.tables, "snapshot_archive")
+    if options.history:
+        archive = SnapshotHistory(saved.spark, options.history).as_archive(options.to)
+    else:
+        archive = read_table(saved.spark, options.tables, "snapshot_archive")
     if not (job := roll_back(archive, options.to, saved, dispatch, _attribute_map(options.map))):
         raise SystemExit(f"nightshelf: the archive has no night up to {options.to}")
     _show_answers(job.responses())
@@ -299,6 +304,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--max-cleared-share", type=float, help="stop if a column loses more values")
     run.add_argument("--max-deleted-share", type=float, help="stop if more products are gone")
     run.add_argument("--state-buckets", type=int, help="keep the state in so many buckets")
+    run.add_argument("--history", help="a folder that keeps what the PIM held on every day")
     run.add_argument("--stop-after", type=nightly.Step, choices=list(nightly.Step))
 
     command("seed", _seed, "save today's snapshot without publishing", scoped)
@@ -310,7 +316,9 @@ def _parser() -> argparse.ArgumentParser:
     repair.add_argument("--export", help="a Parquet export of the PIM, to take as that copy first")
 
     rollback = command("rollback", _rollback, "return to an archived night", stateful, correcting)
-    rollback.add_argument("--tables", required=True, help="holds snapshot_archive.parquet")
+    past = rollback.add_mutually_exclusive_group(required=True)
+    past.add_argument("--tables", help="holds snapshot_archive.parquet")
+    past.add_argument("--history", help="the folder that the sync was given as --history")
     rollback.add_argument("--to", type=date.fromisoformat, required=True, help="the last good day")
 
     backfill = command("backfill", _backfill, "publish a new attribute map", stateful, correcting)

@@ -27,6 +27,7 @@ from nightshelf.operators.changes import (
     turnover_summary,
 )
 from nightshelf.operators.documents import build_documents
+from nightshelf.sinks.history import SnapshotHistory
 from nightshelf.sinks.outputs import Outputs
 from nightshelf.sinks.publish import RequestLimits, product_outcomes, publish_phase
 from nightshelf.sources.tables import Sources
@@ -122,6 +123,13 @@ class SyncRun:
             if step is stop_after or self.stopped_by:
                 return
 
+    def record_history(self, history: SnapshotHistory) -> None:
+        """Add the state that the run has committed to a history, unless a later one replaced it."""
+        latest = self.state.latest_version()
+        if self._journal.is_done(Step.COMMIT) and self.committed_version == latest:
+            with working_tables():
+                history.record(self.state.products(latest), self.run_date)
+
     @property
     def stopped_by(self) -> list[str]:
         """The sorted columns that stopped the run, the key if products were lost; else none."""
@@ -270,6 +278,7 @@ def run_sync(
     *,
     run_id: int | None = None,
     stop_after: Step | None = None,
+    history_dir: str | None = None,
 ) -> SyncRun:
     """Publish what has changed since the committed state, report failures and save the new state.
 
@@ -279,6 +288,9 @@ def run_sync(
     resumes the run from its stored snapshot and documents; on a finished run it does nothing. A
     second sync on the same day therefore needs a `run_id` of its own. With `stop_after` the run
     pauses after that step, for instance to have its documents reviewed.
+
+    With `history_dir`, the committed state is also added to a `SnapshotHistory`, which then tells
+    what the PIM held on any day. If a crash prevents that, a restart or the next run catches up.
     """
     run = SyncRun(
         snapshot_state(_session_of(sources), state_dir, options.state_buckets),
@@ -288,6 +300,8 @@ def run_sync(
         options,
     )
     run.advance(sources, transport, stop_after)
+    if history_dir:
+        run.record_history(SnapshotHistory(run.state.spark, history_dir))
     return run
 
 

@@ -21,6 +21,7 @@ from nightshelf.operators.diff import upserts
 from nightshelf.operators.documents import attribute_count
 from nightshelf.operators.nights import archived_nights, snapshot_of
 from nightshelf.plans.inputs import RUN_DATE, state_copy, with_saved_price
+from nightshelf.sinks.history import VALIDITY, SnapshotHistory
 from nightshelf.sources.tables import Sources, read_sources, read_table
 from nightshelf.storage.scratch import new_folder
 from nightshelf.transports.delivery import Transport
@@ -223,3 +224,17 @@ def run_sync_deletion_limit(
         saved = run.state.products(run.committed_version).count()
         runs.append(counts.selectExpr(f"{run_no} AS run_no", "*", f"{saved}L AS state_products"))
     return reduce(DataFrame.unionByName, runs)
+
+
+def run_sync_history(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Sync two nights with a history, the PIM refusing nothing in the second; return the versions.
+
+    A version begins on the day on which the PIM took it, so a rejected change shows a day later.
+    """
+    rehearsal = Rehearsal(spark, tables_dir)
+    history = SnapshotHistory(spark, new_folder(spark, "history"))
+    saved = preferred_rows(read_table(spark, tables_dir, "last_snapshot"))
+    history.start(saved, run_date - timedelta(1))
+    for night, transport in enumerate((stand_in_pim, accepting_pim)):
+        rehearsal.run(run_date + timedelta(night), transport, history_dir=history.table.path)
+    return history.read().select(KEY, *VALIDITY.names, "udf_upc", "standard_unit_price", "title150")

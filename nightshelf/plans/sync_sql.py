@@ -157,3 +157,14 @@ mistaken_rows AS ({with_products("true", warehouse="0")} FROM current_rows),
 {_limited_run(1, "mistaken_rows", "previous_rows")},
 {_limited_run(2, "current_rows", "state_1")}
 FROM run_1 UNION ALL FROM run_2"""
+
+RUN_SYNC_HISTORY_SQL = f"""{WITH_PRODUCTS},
+taken AS (
+    SELECT c.*, if(is_accepted IS false, DATE '2025-03-08', DATE '2025-03-07') AS taken_on
+    FROM changes c LEFT JOIN sent USING (item_code))
+SELECT item_code, DATE '2025-03-06' AS valid_from, taken_on AS valid_to, change_type AS closed_by,
+       p.udf_upc, p.standard_unit_price, p.title150
+FROM previous_rows p LEFT JOIN taken USING (item_code)
+UNION ALL
+SELECT item_code, taken_on, NULL, NULL, udf_upc, standard_unit_price, title150
+FROM taken WHERE change_type <> 'delete'"""

@@ -6,14 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from nightshelf import cli
 from nightshelf.jobs.nightly import Step, SyncOptions, run_sync, seed_state
 from nightshelf.jobs.policies import ByContent, ByKey
 from nightshelf.jobs.resend import resend_failures
 from nightshelf.jobs.scope import Scope
 from nightshelf.jobs.state import snapshot_state
 from nightshelf.operators.changes import ClearingLimit, DeletionLimit
+from nightshelf.sinks.history import SnapshotHistory
 from nightshelf.sinks.publish import RequestLimits
 from nightshelf.storage import files
+from nightshelf.transports.remote import RemotePim
 from nightshelf.transports.stand_in import accepting_pim, single_item_pim, stand_in_pim, with_outage
 from tests.recording import Recorder
 from tests.support import bag, by_key, physical_plan, simple_sources
@@ -273,3 +276,24 @@ def test_on_an_object_store_a_run_renames_nothing_and_survives_lost_markers(shop
             shop.sync(options=options)
         assert (outputs.locate(unfinished.strip("/")), shop.saved_prices()) == ([], STATE_BEFORE)
     assert_finished_normally(shop, shop.sync(options=options))
+
+
+def test_a_history_keeps_what_the_pim_took_and_a_rollback_returns_to_it(shop, monkeypatch):
+    folder, day_before = str(shop.folder / "history"), date(2025, 3, 6)
+    history = SnapshotHistory(shop.spark, folder)
+    paused = shop.sync(history_dir=folder, stop_after=Step.WRITE_STATE)
+    assert history.table.versions() == []
+    history.start(paused.state.read(), day_before)
+    shop.sync(history_dir=folder)
+    assert by_key(history.as_of(DAY), "item_code", "standard_unit_price") == STATE_AFTER
+
+    monkeypatch.setattr(RemotePim, "from_environment", RemotePim.dry_run)
+    folders = ["--history", folder, "--state", shop.state_dir, "--output", f"{shop.folder}/output"]
+    rollback = ["rollback", *folders, "--run-id", "1", "--to"]
+    with pytest.raises(SystemExit, match="no night up to"):
+        cli.main([*rollback, "2025-03-05"])
+    cli.main([*rollback, str(day_before)])
+    assert shop.saved_prices() == STATE_BEFORE
+
+    shop.sync(history_dir=folder)
+    assert history.table.versions() == [1, 2]
