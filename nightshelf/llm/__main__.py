@@ -21,7 +21,9 @@ PLANS = (
     plans.toxicity_scores,
     plans.language_collocations,
     plans.document_runs,
+    plans.documents_without_loops,
     plans.simhash_documents,
+    plans.simhash_distinct_documents,
 )
 
 

@@ -18,10 +18,10 @@ from nightshelf.llm.fingerprints import add_fingerprints
 from nightshelf.llm.near_duplicates import near_duplicate_groups
 from nightshelf.llm.personal_data import CARD, EMAIL, IP_ADDRESS, PHONE, find_personal_data
 from nightshelf.llm.pieces import encode_pieces
-from nightshelf.llm.runs import find_runs, strongest_run
+from nightshelf.llm.runs import find_runs, remove_repeats, strongest_run
 from nightshelf.llm.sharding import shard_records
 from nightshelf.llm.shingles import Similarity
-from nightshelf.llm.simhash import SimHash, simhash_groups
+from nightshelf.llm.simhash import SimHash, drop_simhash_duplicates, simhash_groups
 from nightshelf.llm.tasks import utf8
 from nightshelf.llm.token_counts import add_token_counts
 from nightshelf.llm.toxicity import THRESHOLD, add_toxicity_scores, train_toxicity_model
@@ -196,6 +196,11 @@ def document_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_report(read_table(spark, tables_dir, "documents"))
 
 
+def documents_without_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text with every loop cut down to one turn, and its layout kept."""
+    return remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
 def run_report(documents: DataFrame) -> DataFrame:
     """Per `doc_id`: the number of runs, the strongest, and digests of all runs and what remains."""
     found = find_runs(documents).select("doc_id", "repeats.*")
@@ -214,3 +219,8 @@ def simhash_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its group within two bits per link."""
     documents = read_table(spark, tables_dir, "documents")
     return simhash_groups(documents, simhash=SimHash(words=3, distance=2))
+
+
+def simhash_distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that remain if each SimHash group keeps only its first."""
+    return drop_simhash_duplicates(read_table(spark, tables_dir, "documents"))

@@ -4,7 +4,9 @@ Generated and scraped text often loops. A run is such a stretch: words one small
 are equal, and neither neighbouring word continues it. Nothing is shuffled.
 """
 
+import re
 from dataclasses import dataclass
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightshelf.functions.sql import quoted
 from nightshelf.llm.lyndon import runs_of
 from nightshelf.llm.tasks import offsets, per_text, ranges, scramble
 from nightshelf.llm.words import Words
 
 _FINDINGS = "struct<runs: array<struct<start: long, length: long, period: long>>, collapsed: {}>"
+_SPACE_AND_WORD = re.compile(rb"\s*+\S*+")
 
 
 @dataclass(frozen=True)
@@ -33,20 +37,29 @@ class Repetition:
     def findings(self, texts: list[bytes]) -> pa.StructArray:
         """The `runs` of each text, and its `collapsed` form."""
         words = Words(texts)
-        places = self._repetitive_stretches(words)
-        # Each gap between two stretches becomes a symbol of its own, which no run can cross.
-        symbols = -1 - np.arange(len(places))
-        symbols[places >= 0] = words.ids[places[places >= 0]]
-        found, periods, lengths = runs_of(symbols, self.min_repeats, self.min_words).T
-        starts = places[found]
-
+        starts, periods, lengths = self._runs(words)
         per_owner = np.searchsorted(starts, words.bounds)
         own_starts = starts - np.repeat(words.bounds[:-1], np.diff(per_owner))
         fields = {"start": own_starts, "length": lengths, "period": periods}
         runs = pa.ListArray.from_arrays(per_owner, pa.record_batch(fields).to_struct_array())
-        collapsed = _without(words, starts + periods, starts + lengths)
+        collapsed = _joined(words, _kept(words, starts, periods, lengths))
         return pa.StructArray.from_arrays([runs, collapsed], ["runs", "collapsed"])
 
+    def trimmed(self, texts: list[bytes]) -> pa.Array:
+        """Each text without its repeats and the white space before them; null if it has none."""
+        words = Words(texts)
+        per_owner = np.split(_kept(words, *self._runs(words)), words.bounds[1:-1])
+        return pa.array(map(_cut_out, texts, per_owner), pa.binary())
+
+    def _runs(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The starts, periods and lengths of all runs, with words numbered across the texts."""
+        places = self._repetitive_stretches(words)
+        # Each gap between two stretches becomes a symbol of its own, which no run can cross.
+        symbols = -1 - np.arange(len(places))
+        symbols[places >= 0] = words.ids[places[places >= 0]]
+        found, periods, lengths = runs_of(symbols, self.min_repeats, self.min_words).T
+        return places[found], periods, lengths
+
     def _repetitive_stretches(self, words: Words) -> np.ndarray:
         """The positions of the words that can lie in a run, with -1 around each stretch of them.
 
@@ -63,10 +76,21 @@ class Repetition:
         return np.insert(ranges(firsts, sizes), offsets(sizes), -1)
 
 
-def _without(words: Words, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-    """Each text's words outside some ranges, which may overlap, joined by single spaces."""
-    entered, left = (np.bincount(ends, minlength=len(words.ids) + 1) for ends in (starts, stops))
-    kept = np.cumsum(entered - left)[:-1] == 0
+def _kept(words: Words, starts: np.ndarray, periods: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether each word stays, because no run holds it after that run's first period."""
+    size = len(words.ids) + 1
+    entered, left = (np.bincount(starts + reach, minlength=size) for reach in (periods, lengths))
+    return np.cumsum(entered - left)[:-1] == 0
+
+
+def _cut_out(text: bytes, kept: np.ndarray) -> bytes | None:
+    if kept.all():
+        return None
+    return b"".join(compress(_SPACE_AND_WORD.findall(text), chain(kept.tolist(), repeat(True))))
+
+
+def _joined(words: Words, kept: np.ndarray) -> pa.Array:
+    """Each text's kept words, joined by single spaces."""
     remaining = words.vocabulary.take(words.ids[kept])
     per_owner = pa.LargeListArray.from_arrays(offsets(kept)[words.bounds], remaining)
     return pc.binary_join(per_owner, pa.scalar(b" ", pa.large_binary())).cast(pa.binary())
@@ -92,6 +116,19 @@ def find_runs(
     return rows.withColumn(output, found.cast(_FINDINGS.format("string")))
 
 
+def remove_repeats(
+    rows: DataFrame, text: str = "text", repetition: Repetition = Repetition()
+) -> DataFrame:
+    """Cut every run down to its first period, and leave the layout of the text as it is.
+
+    The words that go are those that `find_runs` collapses, each with the white space before it. So
+    line breaks and indentation survive, and a text without runs stays the same to the byte, null
+    and empty ones included. All rows and other columns stay, and texts count whole.
+    """
+    trimmed = per_text(rows.sparkSession, repetition.trimmed, "binary", text)
+    return rows.withColumn(text, F.coalesce(trimmed.cast("string"), F.col(quoted(text))))
+
+
 def strongest_run(runs: Column) -> Column:
     """The run with the most repeats of its period, the first of equal ones, or null for none."""
 

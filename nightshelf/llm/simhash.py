@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from nightshelf.functions.sql import quoted
-from nightshelf.llm.tasks import offsets, per_text, run_sums
+from nightshelf.llm.joins import Lookup, unused_name
+from nightshelf.llm.tasks import offsets, per_text, run_sums, utf8
 from nightshelf.operators.columns import aggregate
 from nightshelf.operators.graph import connected_components
 from nightshelf.storage.scratch import WorkingTable, materialize
@@ -99,6 +100,25 @@ def simhash_groups(
     )
 
 
+def drop_simhash_duplicates(
+    rows: DataFrame, key: str = "doc_id", text: str = "text", simhash: SimHash = SimHash()
+) -> DataFrame:
+    """The first row of each of the `simhash_groups`, with all its columns.
+
+    The smallest key stays, null counting as the largest, and a tie goes to the smallest SHA-256 of
+    the text. Rows that are equal in both stay or go together. Null, empty and blank texts are one
+    group. Most rows that stay are never shuffled, and an empty table stays empty.
+    """
+    name, digest = F.col(quoted(key)), F.unhex(F.sha2(utf8(text), 256))
+    identity = F.struct(name.isNull().alias("last"), name.alias("key"), digest.alias("digest"))
+    texts = rows.select(identity.alias("identity"), utf8(text).alias("text"))
+    groups = simhash_groups(texts, "identity", "text", simhash)
+    later = groups.where("NOT kept").select("identity").distinct()
+    dropped = Lookup(materialize(later, "duplicates"), ["identity"])
+    entry = unused_name("duplicate")
+    return dropped.attach(rows, [identity], entry).where(F.col(entry).isNull()).drop(entry)
+
+
 def close_pairs(nodes: DataFrame, distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Every pair of different 64-bit `node` values within `distance` bits, as `src` < `dst`.
 

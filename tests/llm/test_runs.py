@@ -7,7 +7,7 @@ import pytest
 
 from nightshelf.llm.lyndon import lyndon_array
 from nightshelf.llm.plans import run_report
-from nightshelf.llm.runs import Repetition, find_runs
+from nightshelf.llm.runs import Repetition, find_runs, remove_repeats
 from tests.llm.texts import documents, odd_rows
 from tests.support import bag
 
@@ -92,3 +92,21 @@ def test_odd_rows_keep_their_columns_and_a_long_loop_collapses(spark):
     assert find_runs(rows.limit(0)).collect() == []
     with pytest.raises(ValueError, match="twice"):
         Repetition(min_repeats=1)
+
+
+def test_trimming_leaves_the_words_that_brute_force_keeps():
+    random = Random(3)
+    spaced = ([random.choice(" \n\t") + word for word in loops(random, n % 4)] for n in range(200))
+    texts = [b"", *("".join(words).encode() for words in spaced)]
+    for text, trimmed in zip(texts, Repetition().trimmed(texts).to_pylist(), strict=True):
+        runs = plain_runs(text.split())
+        assert (trimmed is None) == (not runs)
+        assert (trimmed or text).split() == plain_collapse(text.split(), runs).split()
+
+
+def test_removing_repeats_keeps_the_layout_and_leaves_other_rows_alone(spark):
+    looping = "  Title\n\n" + "Buy  now\n" * 5 + "\tThe end.\n"
+    cleaned = remove_repeats(documents(spark, [(9, looping), *odd_rows()]))
+    odd = [(key, text and " ".join(text.split(" ")[:2_000])) for key, text in odd_rows()]
+    assert bag(cleaned) == bag(documents(spark, [(9, "  Title\n\nBuy  now\n\tThe end.\n"), *odd]))
+    assert remove_repeats(cleaned.limit(0), text="a.b").collect() == []

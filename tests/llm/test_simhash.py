@@ -8,7 +8,13 @@ import pytest
 from xxhash import xxh64_digest
 
 from nightshelf.llm.plans import simhash_documents
-from nightshelf.llm.simhash import Pattern, SimHash, close_pairs, simhash_groups
+from nightshelf.llm.simhash import (
+    Pattern,
+    SimHash,
+    close_pairs,
+    drop_simhash_duplicates,
+    simhash_groups,
+)
 from tests.llm.texts import documents, odd_rows, prose
 from tests.support import bag, frame
 
@@ -53,6 +59,20 @@ def test_chains_of_edits_and_odd_rows_equal_brute_force(spark, only_shuffles):
     assert simhash_groups(documents(spark, [])).collect() == []
 
 
+def test_dropping_keeps_the_first_row_of_each_group_with_all_its_columns(spark):
+    words = prose(2, 1_230)
+    drifting = [(100 + n, " ".join(words[n : n + 1_200])) for n in range(30)]
+    firsts = {key for key, _, _, kept in plain_groups(drifting) if kept}
+    assert len(firsts) < len(drifting)
+    later_copies = [(8, "TWICE"), (None, "twice"), (1, ""), (2, " \n"), (None, None)]
+    rows = [*drifting, *odd_rows(), *later_copies]
+    expected = [row for row in odd_rows() if row not in later_copies]
+    expected += [row for row in drifting if row[0] in firsts]
+    kept = drop_simhash_duplicates(documents(spark, rows), simhash=SimHash(words=3))
+    assert bag(kept) == bag(documents(spark, expected))
+    assert drop_simhash_duplicates(documents(spark, [])).collect() == []
+
+
 @pytest.mark.parametrize("distance, bucket_size", [(0, 64), (1, 64), (2, 999), (2, 2), (3, 30)])
 def test_all_close_pairs_are_found_also_in_divided_buckets(spark, distance, bucket_size):
     random = Random(distance)
