@@ -9,21 +9,21 @@ joined: its other bits are cut into segments in the same way, until the buckets
 is lost, and the work per fingerprint has a bound that does not depend on the data.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain, repeat
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from nightshelf.functions.sql import quoted
 from nightshelf.llm.joins import Lookup, unused_name
-from nightshelf.llm.tasks import offsets, per_text, run_sums, utf8
+from nightshelf.llm.span_hashes import span_hashes
+from nightshelf.llm.tasks import offsets, per_text, ranges, run_sums, utf8
+from nightshelf.llm.words import WHITE_SPACE
 from nightshelf.operators.columns import aggregate
 from nightshelf.operators.graph import connected_components
 from nightshelf.storage.scratch import WorkingTable, materialize
@@ -34,6 +34,8 @@ SEED = 42
 BUCKET_SIZE = 64
 
 _SIGNATURE = ["fixed", "wild", "value"]
+_FOLDED = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE)).lower()
+_LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
 @dataclass(frozen=True)
@@ -49,20 +51,40 @@ class SimHash:
 
     def fingerprints(self, texts: list[bytes]) -> pa.Array:
         """Each text's bits that are set in over half of its shingles' XXH64 hashes."""
-        shingles = [self._shingles(text.lower().split()) for text in texts]
-        counts = np.array([count for count, _ in shingles], np.int64)
-        bounds = offsets(counts)
-        hashed = map(xxh64_intdigest, chain(*(each for _, each in shingles)), repeat(SEED))
-        hashes = np.fromiter(hashed, np.uint64, bounds[-1]).view(np.int64)
-        fingerprints = np.zeros(len(texts), np.int64)
-        for bit in range(BITS):
-            fingerprints |= (2 * run_sums(hashes >> bit & 1, bounds) > counts) << np.int64(bit)
-        return pa.array(fingerprints)
-
-    def _shingles(self, words: list[bytes]) -> tuple[int, Iterable[bytes]]:
-        width = min(self.words, len(words))
-        shingles = map(b" ".join, zip(*(words[place:] for place in range(width))))
-        return (len(words) - width + 1 if words else 0), shingles
+        content, word_starts, word_bounds = _single_spaced(texts)
+        sizes = np.diff(word_bounds)
+        widths = np.minimum(sizes, self.words)
+        counts = sizes - widths + (sizes > 0)
+        firsts = ranges(word_bounds[:-1], counts)
+        starts, stops = word_starts[firsts], word_starts[firsts + np.repeat(widths, counts)] - 1
+        votes = _votes(span_hashes(content, starts, stops - starts, SEED), offsets(counts))
+        return pa.array(np.packbits(2 * votes > counts[:, None], bitorder="little").view("<i8"))
+
+
+def _single_spaced(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """All words in lower case with one space after each, so that every shingle is a span of them.
+
+    Also returns the `offsets` of the words in bytes, and those of the texts in words.
+    """
+    content = np.frombuffer(b" ".join([b"", *texts, b""]).translate(_FOLDED), np.uint8)
+    in_word = content != ord(" ")
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    word_bounds = np.searchsorted(edges[::2], offsets([len(text) + 1 for text in texts]))
+    spaced = content[1:][in_word[1:] | in_word[:-1]]
+    return spaced.tobytes(), offsets(edges[1::2] - edges[::2] + 1), word_bounds
+
+
+def _votes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each text and bit, how many of the text's hashes have that bit set.
+
+    One addition counts eight bits, each in a byte of its own, over blocks too short to overflow it.
+    """
+    blocks = np.union1d(bounds, np.arange(0, len(hashes), 255))
+    totals = np.zeros((len(blocks), BITS), np.int64)
+    for bit in range(8):
+        sums = run_sums(hashes >> np.uint64(bit) & _LOWEST_BIT_OF_EACH_BYTE, blocks)
+        totals[1:, bit::8] = sums.astype("<u8").view(np.uint8).reshape(-1, 8)
+    return np.diff(totals.cumsum(axis=0)[np.searchsorted(blocks, bounds)], axis=0)
 
 
 def simhash_groups(

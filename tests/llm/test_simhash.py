@@ -41,6 +41,14 @@ def plain_groups(rows):
     return expected
 
 
+def test_votes_are_exact_for_texts_of_any_number_of_shingles():
+    sizes = (0, 1, 4, 256, 257, 258, 0, 513, 70_000)
+    texts = [text for size in sizes for text in ("same " * size, " ".join(prose(size, size)))]
+    for batch in (texts, ["", " "]):
+        found = SimHash(words=3).fingerprints([text.encode() for text in batch]).to_pylist()
+        assert [value % 2**64 for value in found] == list(map(plain_fingerprint, batch))
+
+
 def test_the_sample_documents_equal_brute_force(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     expected = plain_groups(list(zip(table["doc_id"], table["text"])))
