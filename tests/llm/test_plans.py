@@ -74,3 +74,14 @@ def test_toxicity_is_found_among_held_out_documents(spark, data_dir):
 def test_the_command_line_writes_a_plans_result(spark, sample_dir, tmp_path):
     main(["document_fingerprints", "--tables", sample_dir, "--output", str(tmp_path / "digests")])
     assert pq.read_table(tmp_path / "digests").shape == (1_000, 2)
+
+
+def test_the_cleaning_plans_only_ever_take_away(spark, data_dir):
+    tables = str(data_dir / "sf0.001")
+    texts = column_by_id(tables, "documents", "text")
+    trimmed = dict(plans.documents_without_loops(spark, tables).collect())
+    assert trimmed.keys() == texts.keys()
+    assert all(Counter(trimmed[key].split()) <= Counter(texts[key].split()) for key in texts)
+    kept = dict(plans.simhash_distinct_documents(spark, tables).select("doc_id", "text").collect())
+    assert kept.items() < texts.items()
+    assert len(set(kept.values())) == len(kept) > len(texts) / 2
