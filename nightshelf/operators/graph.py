@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nightshelf.operators.columns import aggregate
-from nightshelf.operators.skew import join_per_key
+from nightshelf.operators.skew import join_per_key, shuffled
 from nightshelf.storage.scratch import WorkingTable, materialize, shared_folder
 
 
@@ -80,7 +80,7 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     finite chain is unfinished, a pass finishes at least one, so the first idle pass is the last.
     """
     goes_on = successors.selectExpr("src AS dst", "true AS goes_on")
-    first_hop = successors.join(goes_on, "dst", "left").selectExpr(
+    first_hop = successors.join(shuffled(goes_on), "dst", "left").selectExpr(
         "src", "dst", "1L AS hops", "goes_on IS NULL AS ended"
     )
     reach = WorkingTable(first_hop, "chains", count_where="NOT ended")
@@ -88,7 +88,7 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     while reach.row_count not in (0, unfinished):
         unfinished = reach.row_count
         onward = reach.rows.toDF("dst", "next_dst", "next_hops", "next_ended")
-        jumped = reach.rows.where("NOT ended").join(onward, "dst")
+        jumped = reach.rows.where("NOT ended").join(shuffled(onward), "dst")
         jumped = jumped.selectExpr("src", "next_dst", "hops + next_hops", "next_ended")
         doubled = WorkingTable(
             reach.rows.where("ended").union(jumped), "chains", count_where="NOT ended"
@@ -111,12 +111,14 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     both ways. Only the nodes where chains begin, the junctions, are searched pass by pass.
     """
     starts = materialize(starts.select("node").distinct(), "starts")
-    inward = edges.where("src <> dst").join(starts.toDF("dst"), "dst", "left_anti")
+    leading_on = edges.where("src <> dst").join(shuffled(starts.toDF("dst")), "dst", "left_anti")
+    inward = materialize(leading_on, "edges")
     ways_in = aggregate(inward, ["dst"], low="min(src)", high="max(src)", count="count(*)")
     few_ways_in = ways_in.where("count <= 2").withColumnRenamed("dst", "src")
     came_from = """CASE WHEN low = high THEN nullif(low, dst)
                         WHEN low = dst THEN high WHEN high = dst THEN low END AS came_from"""
-    steps = join_per_key(inward, few_ways_in, "src", "left").selectExpr("src", "dst", came_from)
+    entered = join_per_key(shuffled(inward), few_ways_in, "src", "left")
+    steps = entered.selectExpr("src", "dst", came_from)
     following = steps.where("came_from IS NOT NULL")
     chains = follow_chains(
         following.selectExpr("array(src, dst) AS src", "array(came_from, src) AS dst")
@@ -126,8 +128,8 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     routes = materialize(first_steps.union(later_steps), "routes")
 
     junctions = routes.where("hops = 1").selectExpr("node AS dst").distinct()
-    found = _shortest_paths(starts, materialize(routes.join(junctions, "dst"), "routes"))
-    onward = routes.join(found, "node").selectExpr("dst", "origin", "src", "depth + hops")
+    found = _shortest_paths(starts, materialize(routes.join(shuffled(junctions), "dst"), "routes"))
+    onward = routes.join(shuffled(found), "node").selectExpr("dst", "origin", "src", "depth + hops")
     return aggregate(
         found.union(onward),
         ["node"],
@@ -145,7 +147,7 @@ def _shortest_paths(starts: DataFrame, routes: DataFrame) -> DataFrame:
     roots = starts.selectExpr("node", "node origin", "IF(false, node, NULL) parent", "0 depth")
     best = WorkingTable(roots.selectExpr("*", "true AS improved"), "paths", count_where="improved")
     while best.row_count:
-        extended = routes.join(best.rows.where("improved"), "node")
+        extended = routes.join(shuffled(best.rows.where("improved")), "node")
         offers = extended.selectExpr("dst", "origin", "src", "depth + hops", "true")
         chosen = aggregate(
             best.rows.withColumn("improved", F.lit(False)).union(offers),

@@ -12,7 +12,7 @@ from nightshelf.model.schemas import KEY
 from nightshelf.operators import graph
 from nightshelf.operators.columns import aggregate, melt, strip_trailing_spaces
 from nightshelf.operators.erp import item_codes
-from nightshelf.operators.skew import join_per_key
+from nightshelf.operators.skew import join_per_key, shuffled
 from nightshelf.storage.scratch import materialize
 
 LIST_COLUMNS = tuple(association.column for association in ASSOCIATIONS)
@@ -130,9 +130,9 @@ def top_main_units(rows: DataFrame) -> DataFrame:
 
 def publish_closure(changed: DataFrame, current: DataFrame, catalog: DataFrame) -> DataFrame:
     """The changed products, and all that their links need and the catalog lacks, at any depth."""
-    held = catalog.select("identifier")
+    held = shuffled(catalog.select("identifier"))
     lacking = current.selectExpr(f"{KEY} AS dst").join(held.toDF("dst"), "dst", "left_anti")
-    edges = materialize(join_per_key(_edges(links_of(current)), lacking, "dst"), "edges")
+    edges = materialize(join_per_key(shuffled(_edges(links_of(current))), lacking, "dst"), "edges")
     return (
         graph.breadth_first(changed.selectExpr(f"{KEY} AS node"), edges)
         .selectExpr("node AS identifier", "depth", "parent AS needed_by")

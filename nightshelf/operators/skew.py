@@ -28,6 +28,15 @@ def join_per_key(
     return rows.join(materialize(per_key, "per-key"), keys, how)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join of these rows broadcast neither side, since both grow with the catalog.
+
+    Spark sizes a table by its compressed files and the share of columns in use. Sorted codes, or a
+    text made of many columns, then pass for small although they would fill the memory.
+    """
+    return rows.hint("merge")
+
+
 def join_columns(rows: DataFrame, key: str) -> list[str]:
     """The columns on which to join a table that `CrowdedKeys` may have spread."""
     return [key, SHARE] if SHARE in rows.columns else [key]

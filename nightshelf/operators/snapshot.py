@@ -10,7 +10,7 @@ from nightshelf.model.schemas import CONTENT, KEY, TABLES
 from nightshelf.operators.columns import pick
 from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.erp import MAIN_WAREHOUSE, erp_extract
-from nightshelf.operators.skew import ROWS_PER_SHARE, SHARE, CrowdedKeys, join_columns
+from nightshelf.operators.skew import ROWS_PER_SHARE, SHARE, CrowdedKeys, join_columns, shuffled
 from nightshelf.sources.tables import SOURCE_TABLES, Sources
 
 GENERAL_KEY = "general_item_code"
@@ -45,9 +45,8 @@ def enrich_items(erp: DataFrame, content: DataFrame, require_info: bool = True)
 
 def erp_rows(sources: Sources, warehouse_code: str = MAIN_WAREHOUSE) -> DataFrame:
     """The ERP half of the snapshot."""
-    return erp_extract(
-        sources.erp_item, sources.erp_item_vendor, sources.erp_item_warehouse, warehouse_code
-    )
+    vendors, warehouses = shuffled(sources.erp_item_vendor), shuffled(sources.erp_item_warehouse)
+    return erp_extract(sources.erp_item, vendors, warehouses, warehouse_code)
 
 
 def build_snapshot(

@@ -2,9 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from nightshelf.session import build_session
 from tests.awkward_tables import awkward_tables, write_tables
+from tests.support import physical_plan
 
 # Jobs over a few rows end before the JVM's optimizing compiler could pay off.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -71,3 +73,16 @@ def only_shuffles(settings):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that a test writes, in their order."""
+    plans, begin_writing = [], DataFrameWriter.__init__
+
+    def noting_the_plan(writer, rows):
+        plans.append(physical_plan(rows))
+        begin_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting_the_plan)
+    return plans

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightshelf.operators import graph
+from nightshelf.operators.links import LIST_COLUMNS, publish_closure
 from nightshelf.storage.scratch import WorkingTable
-from tests.support import bag, by_key, frame
+from tests.support import bag, by_key, frame, physical_plan
 
 EDGES = "src int, dst int"
 
@@ -120,3 +121,12 @@ def test_a_graph_without_edges(spark):
     assert graph.follow_chains(none).isEmpty()
     assert by_key(graph.breadth_first(nodes, none), "node", "depth") == {1: 0, 2: 0}
     assert by_key(graph.page_rank(nodes, none, iterations=2), "node", "score") == {1: 0.5, 2: 0.5}
+
+
+def test_a_closure_broadcasts_no_products_or_links(spark, written_plans):
+    layout = ", ".join(f"{column} string" for column in ("item_code", *LIST_COLUMNS))
+    current = frame(spark, layout, [("A", "B"), ("B", "C"), ("C", "D"), ("D", "E"), ("E", "A")])
+    catalog = frame(spark, "identifier string", [("A",), ("E",)])
+    closure = publish_closure(current.where("item_code = 'A'"), current, catalog)
+    assert by_key(closure, "identifier", "depth") == {"A": 0, "B": 1, "C": 2, "D": 3}
+    assert not any("Broadcast" in plan for plan in [*written_plans, physical_plan(closure)])
