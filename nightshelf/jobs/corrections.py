@@ -24,6 +24,7 @@ from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.diff import changed_rows
 from nightshelf.operators.documents import payload_json
 from nightshelf.operators.nights import archived_nights, snapshot_of
+from nightshelf.operators.skew import shuffled
 from nightshelf.operators.snapshot import current_rows
 from nightshelf.sinks.catalog import CatalogTable
 from nightshelf.sinks.outputs import Outputs
@@ -79,7 +80,7 @@ class Correction:
         def send(phase: str) -> None:
             if is_outdated():
                 raise RuntimeError(f"a later run has committed, so run {self.run_id} is outdated")
-            part = self.documents().where(_TAKES_PART[phase])
+            part = self.outputs.documents(self.run_id).where(_TAKES_PART[phase])
             transport, limits = self._dispatch.transport, self._dispatch.limits
             publish_phase(part, phase, transport, self.outputs, self.run_id, limits, self._attempt)
 
@@ -93,8 +94,8 @@ class Correction:
         self.step("report", report)
 
     def documents(self) -> DataFrame:
-        """The recorded documents."""
-        return self.outputs.documents(self.run_id)
+        """The recorded documents, which a join does not broadcast."""
+        return shuffled(self.outputs.documents(self.run_id))
 
     def responses(self) -> DataFrame:
         """The stored responses."""

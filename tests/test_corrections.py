@@ -8,12 +8,13 @@ from nightshelf.jobs.corrections import Dispatch, backfill_attributes, repair_ca
 from nightshelf.jobs.state import snapshot_state
 from nightshelf.model.attributes import DEFAULT_MAP, Attribute, AttributeMap, Kind
 from nightshelf.model.schemas import PIM_PRODUCT, SNAPSHOT, SNAPSHOT_ARCHIVE
+from nightshelf.operators.documents import payload_json
 from nightshelf.operators.patches import backfill_documents
 from nightshelf.sinks.catalog import CatalogTable
 from nightshelf.sinks.outputs import Outputs
 from nightshelf.transports.stand_in import stand_in_pim
 from tests.recording import Recorder
-from tests.support import bag, by_key, frame, simple_sources
+from tests.support import bag, by_key, frame, physical_plan, simple_sources
 
 KEPT_CODES = ("UPC", "Title70", "Keywords", "product_weight")
 SMALL_MAP = AttributeMap(tuple(a for a in DEFAULT_MAP.attributes if a.code in KEPT_CODES))
@@ -159,3 +160,13 @@ def test_a_backfill_sends_only_what_the_new_map_changes(spark, tmp_path, archive
         backfill_attributes(state, SMALL_MAP, mistaken, dispatch(2))
     with pytest.raises(FileExistsError, match="another job"):
         roll_back(archive, GOOD_DAY, state, dispatch(1))
+
+
+def test_the_documents_of_a_rollback_are_joined_without_a_broadcast(spark, tmp_path, dispatch):
+    state = snapshot_state(spark, str(tmp_path / "state"))
+    archive = frame(spark, SNAPSHOT_ARCHIVE, [{"item_code": "A", "snapshot_date": GOOD_DAY}])
+    job = roll_back(archive, GOOD_DAY, state, dispatch(1), SMALL_MAP)
+    sent = job.documents().selectExpr("identifier", "action", payload_json())
+    answered = sent.join(job.responses(), "identifier")
+    assert bag(answered, "identifier", "action", "status_code") == {("A", "restore", 204): 2}
+    assert "Broadcast" not in physical_plan(answered)
