@@ -27,6 +27,7 @@ from nightshelf.operators.changes import (
     turnover_summary,
 )
 from nightshelf.operators.documents import build_documents
+from nightshelf.operators.skew import shuffled
 from nightshelf.sinks.history import SnapshotHistory
 from nightshelf.sinks.outputs import Outputs
 from nightshelf.sinks.publish import RequestLimits, product_outcomes, publish_phase
@@ -152,9 +153,9 @@ class SyncRun:
         return self._options.policy.turnover(self.state, self._comparison)
 
     def documents(self) -> DataFrame:
-        """The recorded documents; none if there was nothing to send."""
+        """The recorded documents, which a join does not broadcast; none if none were to be sent."""
         if self._has_documents:
-            return self.outputs.documents(self.run_id)
+            return shuffled(self.outputs.documents(self.run_id))
         return build_documents(self._rows_to_send(), self._options.attribute_map)
 
     def responses(self) -> DataFrame:
@@ -233,7 +234,7 @@ class SyncRun:
         limits = self._options.limits
         if phase == phases.WHOLE_DOCUMENT:
             limits = replace(limits, batch_size=1)
-        documents = self.documents()
+        documents = self.outputs.documents(self.run_id)
         publish_phase(documents, phase, transport, self.outputs, self.run_id, limits, attempt)
 
     def _this_run(self) -> DataFrame:
