@@ -176,7 +176,7 @@ class SyncRun:
             answers = answers.unionByName(held, allowMissingColumns=True)
         changed = changes.selectExpr(f"{KEY} AS identifier", policy.label)
         unsent = "stopped" if self.stopped_by else "not_sent"
-        return changed.join(answers, "identifier", "left").fillna(unsent, ["outcome"])
+        return changed.join(shuffled(answers), "identifier", "left").fillna(unsent, ["outcome"])
 
     def _is_needed(self, step: Step) -> bool:
         match step:

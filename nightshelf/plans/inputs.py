@@ -10,6 +10,7 @@ from nightshelf.model.schemas import KEY
 from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.diff import changed_rows, pair_rows, upserts
 from nightshelf.operators.documents import build_documents
+from nightshelf.operators.skew import shuffled
 from nightshelf.operators.snapshot import current_rows
 from nightshelf.sinks.catalog import CatalogTable
 from nightshelf.sinks.outputs import Outputs
@@ -71,4 +72,4 @@ def with_saved_price(rows: DataFrame, state_rows: DataFrame) -> DataFrame:
     saved = state_rows.selectExpr(
         f"{KEY} AS identifier", "true AS in_state", "standard_unit_price AS state_price"
     )
-    return rows.join(saved, "identifier", "left").fillna(False, ["in_state"])
+    return rows.join(shuffled(saved), "identifier", "left").fillna(False, ["in_state"])

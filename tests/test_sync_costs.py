@@ -8,8 +8,9 @@ from nightshelf.jobs import nightly
 from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap
 from nightshelf.model.schemas import SNAPSHOT
 from nightshelf.operators.documents import payload_json
+from nightshelf.plans import sync
 from nightshelf.transports.stand_in import stand_in_pim
-from tests.support import by_key, frame, physical_plan
+from tests.support import bag, by_key, frame, physical_plan
 
 SMALL_MAP = AttributeMap(tuple(a for a in DEFAULT_MAP.attributes if a.code == "Title70"))
 DAY = date(2025, 3, 7)
@@ -28,3 +29,9 @@ def test_documents_are_joined_without_a_broadcast(run):
     shown = run.changes().select("item_code").join(texts, "item_code", "left")
     assert "Lamp" in by_key(shown, "item_code", "document")["A"]
     assert "Broadcast" not in physical_plan(shown)
+
+
+def test_outcomes_and_saved_prices_are_joined_without_a_broadcast(run):
+    shown = sync.Rehearsal.with_saved_price(run.outcomes(), run)
+    assert bag(shown, "identifier", "outcome", "in_state") == {("A", "accepted", True): 1}
+    assert "Broadcast" not in physical_plan(shown)
