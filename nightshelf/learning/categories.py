@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from nightshelf.functions.product import category_root
 from nightshelf.functions.text import blank_to_null
 from nightshelf.learning.examples import IS_TRAIN, distinct_words, store_examples, with_answers
+from nightshelf.learning.word_scores import SCORED, block_scorer
 from nightshelf.model.schemas import KEY
 from nightshelf.operators.columns import aggregate
-from nightshelf.operators.skew import join_per_key
+from nightshelf.operators.skew import join_per_key, shuffled
 from nightshelf.storage.scratch import materialize
 
 # The columns that say what a product is. Those of the shopping feed would give the answer away.
@@ -28,6 +29,8 @@ NAMING_COLUMNS = (
 LEADING_CATEGORIES = 6
 # A category that is provably this many times less likely than another is not scored.
 NEGLIGIBLE_ODDS = 100
+# About this many products share one copy of the gains of their words.
+PRODUCTS_PER_BLOCK = 20_000
 
 
 def suggest_categories(products: DataFrame, smoothing: float = 0.1) -> DataFrame:
@@ -49,59 +52,33 @@ def suggest_categories(products: DataFrame, smoothing: float = 0.1) -> DataFrame
     priors = categories.selectExpr("'' AS word", "category", "ln(products) AS gain")
     gains = materialize(_word_gains(train, categories, smoothing).union(priors), "gains")
     scored = _scores(examples.rows.selectExpr(KEY, "array_append(words, '') AS words"), gains)
-    answers = aggregate(
-        scored.selectExpr("*", f"max(score) OVER (PARTITION BY {KEY}) - score AS behind"),
-        [KEY],
-        predicted="min(category) FILTER (WHERE behind = 0)",
-        confidence="1 / sum(exp(-behind))",
-    )
-    return with_answers(examples.rows.join(answers, KEY, "left"), "predicted", "confidence")
+    answers = aggregate(scored, [KEY, "predicted"], confidence="1 / sum(exp(-behind))")
+    answered = examples.rows.join(shuffled(answers), KEY, "left")
+    return with_answers(answered, "predicted", "confidence")
 
 
 def _scores(products: DataFrame, gains: DataFrame) -> DataFrame:
-    """The exact `score` of each product for the categories that can come close to its best.
+    """How far each category that can come close to a product's `predicted` one is `behind` it.
 
-    A common word occurs in nearly all categories, so joining on words would pair every product with
-    every category. Instead each word's leading categories give upper bounds, and the exact score of
-    the most promising sets a bar. Only where an unnamed category could reach it are all scored.
+    A common word occurs in nearly all categories, so joining on words would shuffle a row for every
+    product and category. Instead products are dealt into blocks, and each block is sent the gains
+    of its own words once. A product's scores then arise in one task, where they can be summed up.
     """
-
-    def uses(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("* EXCEPT (words)", "explode(words) AS word")
-
-    def summed(found: DataFrame) -> DataFrame:
-        return aggregate(found, [KEY, "category"], score="sum(gain)")
-
-    def exactly(pairs: DataFrame) -> DataFrame:
-        wanted = products.join(pairs.select(KEY, "category"), KEY)
-        return summed(uses(wanted).join(gains, ["word", "category"]))
-
-    bounds = materialize(_bounds(uses(products), gains), "score-bounds")
-    favourites = aggregate(bounds, [KEY], category="max(struct(bound, category)).category")
-    bars = exactly(favourites).selectExpr(KEY, "score AS bar")
-    close = bounds.join(bars, KEY).where(f"bound >= bar - ln({NEGLIGIBLE_ODDS})")
-    contenders = materialize(close, "contenders")
-    vague = products.join(contenders.where("others_bound >= bar"), KEY, "left_semi")
-    sharing_a_word = summed(uses(vague).where("word <> ''").join(gains, "word"))
-    others = sharing_a_word.join(contenders, [KEY, "category"], "left_anti")
-    with_prior = others.join(gains.where("word = ''"), "category")
-    return exactly(contenders).union(with_prior.selectExpr(KEY, "category", "score + gain"))
-
-
-def _bounds(uses: DataFrame, gains: DataFrame) -> DataFrame:
-    """A product's highest possible score in each category that a word names, and in all others."""
-    place = "row_number() OVER (PARTITION BY word ORDER BY gain DESC, category) AS place"
-    rest = f"max(IF(place > {LEADING_CATEGORIES}, gain, 0)) OVER (PARTITION BY word) AS rest"
-    top = gains.selectExpr("*", place).where(f"place <= {LEADING_CATEGORIES + 1}")
-    leads = top.selectExpr("*", rest).where(f"place <= {LEADING_CATEGORIES}")
-    parts = aggregate(
-        join_per_key(uses, leads, "word"),
-        [KEY, "category"],
-        excess="sum(gain - rest)",
-        rest="sum(IF(place = 1, rest, 0))",
+    blocks = products.count() // PRODUCTS_PER_BLOCK + 1
+    dealt = products.selectExpr(
+        f"pmod(xxhash64({KEY}), {blocks}) AS block", f"binary({KEY}) AS code", "words"
+    )
+    wanted = dealt.selectExpr("block", "explode(words) AS word").distinct()
+    model = gains.selectExpr("word", "binary(category) AS category", "gain")
+    together = dealt.unionByName(model.join(shuffled(wanted), "word"), allowMissingColumns=True)
+    # Blocks are small for the work that they take, so Spark is kept from merging their partitions.
+    tasks = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        together.repartition(max(blocks, tasks), "block")
+        .groupBy("block")
+        .applyInArrow(block_scorer(LEADING_CATEGORIES, NEGLIGIBLE_ODDS), SCORED)
+        .selectExpr(f"string(code) {KEY}", "string(predicted) predicted", "explode(behind) behind")
     )
-    totals = parts.selectExpr("*", f"sum(rest) OVER (PARTITION BY {KEY}) AS others_bound")
-    return totals.selectExpr(KEY, "category", "others_bound + excess AS bound", "others_bound")
 
 
 def _word_gains(train: DataFrame, categories: DataFrame, smoothing: float) -> DataFrame:

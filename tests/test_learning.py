@@ -16,7 +16,7 @@ from nightshelf.learning.risk import learn_rejection_rules, score_rejection_risk
 from nightshelf.learning.weights import estimate_ship_weights
 from nightshelf.model.schemas import PIM_RESPONSE, SNAPSHOT
 from nightshelf.plans import predictions
-from tests.support import bag, by_key, frame
+from tests.support import bag, by_key, frame, physical_plan
 
 CODES = [f"P-{number}" for number in range(300)]
 
@@ -167,3 +167,20 @@ def test_hundreds_of_categories_are_told_apart(spark):
     ]
     suggestions = suggest_categories(frame(spark, SNAPSHOT, rows))
     assert bag(suggestions.selectExpr("label = predicted")) == {(True,): len(rows)}
+
+
+def test_scores_are_summed_up_before_they_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(categories, "PRODUCTS_PER_BLOCK", 7)
+    train = [code for code in CODES if not is_held_out(code)][:20]
+    rows = [{"item_code": c, "keywords": "lamp", "google_product_category": c} for c in train]
+    rows[0]["keywords"] = "lamp cable"
+    rows += [{"item_code": "bare"}, {"item_code": "wired", "keywords": "cable"}]
+    suggestions = suggest_categories(frame(spark, SNAPSHOT, rows))
+    after_scoring = physical_plan(suggestions).partition("FlatMapGroupsInArrow")[0]
+    assert "partial_sum" in after_scoring.rpartition("Exchange")[2]
+
+    found = {row.item_code: (row.predicted, row.confidence) for row in suggestions.collect()}
+    assert len(found) == len(rows) and all(predicted in train for predicted, _ in found.values())
+    assert found["bare"] == (min(train), pytest.approx(1 / categories.LEADING_CATEGORIES))
+    odds, rivals = 1 + 9 * 21 / 2, set(sorted(train)[: categories.LEADING_CATEGORIES]) - {train[0]}
+    assert found["wired"] == (train[0], pytest.approx(odds / (odds + len(rivals))))
