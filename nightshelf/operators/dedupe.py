@@ -25,24 +25,25 @@ def keep_first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str
 
 
 def preferred_rows(
-    rows: DataFrame, key: str = KEY, columns: Collection[str] | None = None
+    rows: DataFrame, key: str = KEY, columns: Collection[str] | None = None, per: Sequence[str] = ()
 ) -> DataFrame:
     """Keep one row per key: the last edited, and of those the smallest in column order.
 
     With `columns`, only these and the key are returned. Columns after the last wanted one cannot
-    affect the wanted values, so they are not even read.
+    affect the wanted values, so they are not even read. `per` names further columns of the key.
     """
-    others = [column for column in rows.columns if column != key]
+    keys = [key, *per]
+    others = [column for column in rows.columns if column not in keys]
     wanted = [column for column in others if columns is None or column in columns]
     if not wanted:
-        return rows.select(key).distinct()
+        return rows.select(*keys).distinct()
     # As one struct, a row is copied in one piece and serves as its own sort key.
     row = struct_of(others[: others.index(wanted[-1]) + 1])
     edited = EDIT_TIME if EDIT_TIME in others else "0"
-    packed = rows.selectExpr(quoted(key), f"{edited} AS _edited", f"{row} AS _row")
-    kept = keep_first_per_key(packed, [key], ["_edited DESC NULLS LAST", "_row"])
+    packed = rows.selectExpr(*map(quoted, keys), f"{edited} AS _edited", f"{row} AS _row")
+    kept = keep_first_per_key(packed, keys, ["_edited DESC NULLS LAST", "_row"])
     fields = ["_row.*"] if columns is None else [quoted(column, "_row") for column in wanted]
-    return kept.selectExpr(quoted(key), *fields)
+    return kept.selectExpr(*map(quoted, keys), *fields)
 
 
 def drop_all_duplicates(rows: DataFrame, ignoring: Sequence[str]) -> DataFrame:

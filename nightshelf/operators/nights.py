@@ -31,9 +31,8 @@ def snapshot_of(archive: DataFrame, night: date) -> DataFrame:
 
 
 def preferred_per_night(archive: DataFrame) -> DataFrame:
-    """Each product's preferred row of each night."""
-    keyed = archive.selectExpr(f"{struct_of([KEY, NIGHT])} AS _dated", f"* EXCEPT ({KEY}, {NIGHT})")
-    return pick(preferred_rows(keyed, "_dated").selectExpr("*", "_dated.*"), archive.columns)
+    """Each product's preferred row of each night. Rows that lie by product are not shuffled."""
+    return pick(preferred_rows(archive, per=[NIGHT]), archive.columns)
 
 
 def successive_changes(rows: DataFrame) -> DataFrame:

@@ -24,12 +24,13 @@ from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.documents import build_documents, payload_json
 from nightshelf.operators.erp import erp_extract, item_codes
 from nightshelf.operators.nights import preferred_per_night, successive_changes
+from nightshelf.operators.skew import ROWS_PER_SHARE, shuffled
 from nightshelf.operators.snapshot import enrich_items, preferred_content
 from nightshelf.session import side_by_side
 from nightshelf.sources.tables import Sources
 from nightshelf.storage.bucketed import materialize_bucketed, only_keys
 from nightshelf.storage.published import is_published, locate, publishing
-from nightshelf.storage.scratch import materialize
+from nightshelf.storage.scratch import WorkingTable, materialize
 from nightshelf.streaming.base import StreamJob
 from nightshelf.streaming.tables import UpsertTable
 
@@ -138,6 +139,8 @@ class ChangeFeed(StreamJob):
     A late row can alter the entry of its own night and of the next, so a batch works its products'
     entries out again from their earliest new night on. A night without a change is stored too,
     without a `change_type`, which withdraws an entry made before.
+
+    Rows and entries are kept in the same buckets by product, so a row is shuffled only on arrival.
     """
 
     input_schema = SNAPSHOT_ARCHIVE
@@ -150,13 +153,19 @@ class ChangeFeed(StreamJob):
         self._rows = UpsertTable(
             spark, f"{folder}/rows", SNAPSHOT_ARCHIVE, preferred_per_night, bucket_by=KEY
         )
-        self._feed = UpsertTable.last_write_wins(spark, f"{folder}/feed", FEED, FEED.names[:2])
+        self._feed = UpsertTable.last_write_wins(
+            spark, f"{folder}/feed", FEED, FEED.names[:2], bucket_by="identifier"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._rows.upsert(preferred_per_night(batch))
-        arrived = materialize(aggregate(batch, [KEY], since=f"min({NIGHT})"), "arrived-codes")
-        changes = successive_changes(self._rows.read(only_keys(arrived, KEY)))
-        renewed = changes.join(arrived, KEY).where(f"{NIGHT} >= since")
+        products = aggregate(batch, [KEY], since=f"min({NIGHT})", arrivals="count(*)")
+        arrived = WorkingTable(products, "arrived-codes", f"arrivals > {ROWS_PER_SHARE}")
+        # A product with very many rows has them thinned out before they meet in its bucket.
+        is_crowded = arrived.row_count > 0
+        self._rows.upsert(preferred_per_night(batch if is_crowded else self._rows.clustered(batch)))
+        stored = self._rows.read(only_keys(arrived.rows.hint("shuffle_hash"), KEY))
+        changes = successive_changes(stored).join(shuffled(arrived.rows), KEY)
+        renewed = changes.where(f"{NIGHT} >= since")
         documents = build_documents(renewed, self._attribute_map, FEED.names[1:-1])
         document = f"IF(change_type IS NULL, NULL, {payload_json()}) AS document"
         self._feed.upsert(documents.selectExpr(*FEED.names[:-1], document))

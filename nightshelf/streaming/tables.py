@@ -62,6 +62,11 @@ class UpsertTable:
         """How many upserts have been committed."""
         return self._table.latest_version()
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's buckets, so that choosing among them and storing share a shuffle."""
+        buckets = self._buckets(self.upserts)
+        return rows.repartition(buckets, self._bucket_by) if buckets else rows
+
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, at most one per key."""
         revision = self.upserts + 1

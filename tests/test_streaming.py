@@ -15,6 +15,7 @@ from nightshelf.operators import failures, responses
 from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.snapshot import build_snapshot
 from nightshelf.sources.tables import read_table
+from nightshelf.streaming import products as products_module
 from nightshelf.streaming.products import ChangeFeed, ContentUpsert, ItemSync
 from nightshelf.streaming.responses import (
     FailureRates,
@@ -24,7 +25,7 @@ from nightshelf.streaming.responses import (
     ResponseIngest,
 )
 from nightshelf.streaming.tables import UpsertTable
-from tests.support import bag, by_key, frame, simple_sources
+from tests.support import bag, by_key, frame, physical_plan, simple_sources
 
 
 class Feed:
@@ -190,3 +191,24 @@ def test_compaction_keeps_the_last_write_of_each_key(spark, tmp_path, bucket_by)
         table.upsert(frame(spark, layout, rows))
     assert by_key(table.read(), "key", "value") == {"a": 2, "b": 9, None: 1}
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+
+
+def test_a_feed_shuffles_a_row_only_when_it_arrives(spark, tmp_path, written_plans, monkeypatch):
+    def batch(*titles):
+        rows = [
+            {"item_code": "A", "snapshot_date": date(2025, 1, day), "title70": title}
+            for day, title in titles
+        ]
+        return frame(spark, ChangeFeed.input_schema, rows)
+
+    monkeypatch.setattr(products_module, "ROWS_PER_SHARE", 2)
+    job = ChangeFeed(spark, str(tmp_path))
+    job.process(batch((1, "old"), (3, "new")), 0)
+    job.process(batch((2, "new"), (2, "new"), (2, "other")), 1)
+    # Each batch writes its codes, rows and entries. For the entries, the codes are shuffled.
+    assert [plan.count("Exchange") for plan in written_plans] == [1, 1, 1, 1, 2, 1]
+    assert "Exchange" not in physical_plan(job.result())
+    assert by_key(job.result(), "snapshot_date", "change_type") == {
+        date(2025, 1, 1): "insert",
+        date(2025, 1, 2): "update",
+    }
