@@ -106,6 +106,6 @@ def snapshot_as_of(
     archive = read_table(spark, tables_dir, "snapshot_archive")
     history = SnapshotHistory(spark, new_folder(spark, "history"))
     for night in archived_nights(archive):
-        history.record(preferred_rows(snapshot_of(archive, night)), night)
+        history.record(snapshot_of(archive, night), night, choose=preferred_rows)
     shown = ["as_of", KEY, "version_no", "valid_from", "valid_to", *SHOWN_COLUMNS[1:]]
     return fold_columns(history.versions_on(days).drop("closed_by"), shown)

@@ -1,20 +1,23 @@
 """A history of the snapshot that tells what each product looked like on any day."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from nightshelf.functions.digests import content_digest, digest_field
 from nightshelf.functions.sql import struct_of
 from nightshelf.functions.times import date_array
 from nightshelf.model.schemas import DATE, KEY, NIGHT, SNAPSHOT, TEXT, schema_of
-from nightshelf.operators.columns import align_to
+from nightshelf.operators.columns import aggregate, align_to
 from nightshelf.operators.diff import apply_changes
+from nightshelf.operators.skew import shuffled
 from nightshelf.session import side_by_side
 from nightshelf.storage.bucketed import BucketedTable
-from nightshelf.storage.scratch import WorkingTable
+from nightshelf.storage.scratch import WorkingTable, working_tables
+from nightshelf.storage.sieve import sieve_for
 from nightshelf.storage.versioned import VersionedTable
 
 # `valid_to` is exclusive, and null while the version is open.
@@ -22,9 +25,11 @@ VALIDITY = schema_of(valid_from=DATE, valid_to=DATE, closed_by=TEXT)
 
 _CLOSED_ON = re.compile(r"/part=(\d{4}-\d\d-\d\d)$")
 
+_Selection = Callable[[DataFrame], DataFrame]
+
 
 class _OpenVersions(BucketedTable):
-    """The part of a history that has one row per product."""
+    """The part of a history that has one row per product, stored with the digest of its cells."""
 
     def folders(self, version: int | None = None) -> list[str]:
         return [folder for folder in super().folders(version) if not _CLOSED_ON.search(folder)]
@@ -43,14 +48,17 @@ class SnapshotHistory:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = SNAPSHOT) -> None:
         self.table = VersionedTable(spark, path, StructType([*schema, *VALIDITY]))
-        self._open = _OpenVersions(spark, path, self.table.schema, KEY)
+        cells = [field for field in schema if field.name != KEY]
+        digest = digest_field(cells)
+        self._digest, self._digest_name = content_digest(cells), digest.name
+        self._open = _OpenVersions(spark, path, StructType([*self.table.schema, digest]), KEY)
         self._schema = schema
         self._cells = struct_of(name for name in schema.names if name != KEY)
 
     def read(self, closed_after: date = date.min) -> DataFrame:
         """The open versions and those closed after a day. Other days' folders are not opened."""
         version = self.table.latest_version()
-        rows = self._open.read(version)
+        rows = self._open.read(version).drop(self._digest_name)
         later = [folder for day, folder in self._closed(version).items() if day > closed_after]
         return rows.union(self.table.read_folders(later)) if later else rows
 
@@ -64,37 +72,66 @@ class SnapshotHistory:
 
     def versions_on(self, days: Iterable[date]) -> DataFrame:
         """For each day, as `as_of`, the versions that held on it, with their `version_no`."""
+        version = self.table.latest_version()
+        closed = self.table.read_folders(list(self._closed(version).values()))
+        # An open version follows all closed ones, so it is numbered without leaving its bucket.
+        counts = self._open.clustered_like(aggregate(closed, [KEY], _closed="count(*)"), version)
+        counted = self._open.read(version).join(shuffled(counts), KEY, "left")
+        latest = counted.selectExpr(
+            f"* EXCEPT ({self._digest_name}, _closed)", "int(nvl(_closed, 0) + 1) AS version_no"
+        )
         number = f"row_number() OVER (PARTITION BY {KEY} ORDER BY valid_from) AS version_no"
         holds = "day -> valid_from <= day AND (valid_to IS NULL OR valid_to > day)"
         held_on = f"explode(filter({date_array(sorted(set(days)))}, {holds})) AS as_of"
-        return self.read().selectExpr("*", number).selectExpr(held_on, "*")
+        return closed.selectExpr("*", number).unionByName(latest).selectExpr(held_on, "*")
 
     def start(self, rows: DataFrame, day: date) -> None:
         """Begin a new history with one open version per row. Products do not repeat."""
         opened = align_to(rows.selectExpr("*", f"DATE '{day}' AS valid_from"), self.table.schema)
-        self.table.commit(self._open.stage_base(opened), based_on=0)
+        self.table.commit(self._open.stage_base(self._with_digest(opened)), based_on=0)
 
     def merge(self, changes: DataFrame, run_date: date) -> None:
         """Close the versions that a change set ends and open those that it begins."""
         wanted = f"IF(change_type = 'delete', NULL, {self._cells}) AS wanted"
         self._add_day(changes.selectExpr(KEY, wanted), run_date, "left")
 
-    def record(self, rows: DataFrame, day: date) -> None:
-        """Make a whole snapshot, one row per product, what holds from a day on."""
-        if self.table.latest_version():
-            wanted = align_to(rows, self._schema).selectExpr(KEY, f"{self._cells} AS wanted")
-            self._add_day(wanted, day, "full")
-        else:
-            self.start(rows, day)
+    def record(self, rows: DataFrame, day: date, choose: _Selection | None = None) -> None:
+        """Make a whole snapshot, one row per product, what holds from a day on.
+
+        Products may repeat if `choose` keeps one row of each. As that takes a shuffle, digests are
+        compared first, and most products whose rows all equal the open version stay out of it.
+        """
+        if not self.table.latest_version():
+            self.start(choose(rows) if choose else rows, day)
+            return
+        with working_tables():
+            narrow = sieve_for(self._unlike_open(rows), KEY) if choose else None
+            chosen = align_to(choose(narrow(rows)) if choose else rows, self._schema)
+            self._add_day(chosen.selectExpr(KEY, f"{self._cells} AS wanted"), day, "full", narrow)
+
+    def _with_digest(self, versions: DataFrame) -> DataFrame:
+        return versions.selectExpr("*", f"{self._digest} AS {self._digest_name}")
+
+    def _unlike_open(self, rows: DataFrame) -> DataFrame:
+        """The products that are new or gone, or have a row without the digest that is stored."""
+        version = self.table.latest_version()
+        digests = align_to(rows, self._schema).selectExpr(KEY, f"{self._digest} AS digest")
+        arrived = aggregate(digests, [KEY], low="min(digest)", high="max(digest)")
+        held = self._open.read(version).selectExpr(KEY, f"{self._digest_name} AS held")
+        both = self._open.clustered_like(arrived, version).join(held, KEY, "full")
+        return both.where("(low = held AND high = held) IS NOT TRUE").select(KEY)
 
     def _closed(self, version: int) -> dict[date, str]:
         found = filter(None, map(_CLOSED_ON.search, self.table.folders(version)))
         return {date.fromisoformat(match[1]): match.string for match in found}
 
-    def _add_day(self, wanted: DataFrame, day: date, how: str) -> None:
+    def _add_day(
+        self, wanted: DataFrame, day: date, how: str, narrow: _Selection | None = None
+    ) -> None:
         version = self.table.latest_version()
         closed = self._closed(version)
-        news = WorkingTable(self._news(wanted, day, how, version), "history-changes")
+        held = narrow(self._open.read(version)) if narrow else self._open.read(version)
+        news = WorkingTable(self._news(wanted, held, day, how, version), "history-changes")
         if news.row_count:
             closed_today = closed.pop(day, None)
             opened, ended = side_by_side(
@@ -105,7 +142,9 @@ class SnapshotHistory:
             self.table.commit([*opened, *closed.values(), *ended], version)
         news.drop()
 
-    def _news(self, wanted: DataFrame, day: date, how: str, version: int) -> DataFrame:
+    def _news(
+        self, wanted: DataFrame, held: DataFrame, day: date, how: str, version: int
+    ) -> DataFrame:
         """The products whose `wanted` cells are not the open ones, with their `morning` version."""
 
         def packed(versions: DataFrame, name: str) -> DataFrame:
@@ -114,7 +153,7 @@ class SnapshotHistory:
         today, closed = f"DATE '{day}'", self._closed(version)
         news = (
             self._open.clustered_like(wanted, version)
-            .join(packed(self._open.read(version), "held"), KEY, how)
+            .join(packed(held, "held"), KEY, how)
             .where(f"NOT (wanted <=> held.cells) AND (held.valid_from > {today}) IS NOT TRUE")
         )
         if later := [folder for closing, folder in closed.items() if closing > day]:
@@ -133,7 +172,7 @@ class SnapshotHistory:
             "IF(wanted = morning.cells, morning.valid_from, today) AS valid_from",
             "date(NULL) AS valid_to",
             "string(NULL) AS closed_by",
-        )
+        ).transform(self._with_digest)
         if self._open.takes_changes(version):
             return self._open.stage_changes(changes, "change_type = 'delete'", version)
         return self._open.stage_base(apply_changes(self._open.read(version), changes))

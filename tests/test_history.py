@@ -5,8 +5,10 @@ from itertools import groupby, product
 import pytest
 
 from nightshelf.model.schemas import INT, TEXT, schema_of
+from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.sinks import history as history_module
 from nightshelf.sinks.history import SnapshotHistory
+from nightshelf.storage import sieve
 from nightshelf.storage.scratch import WorkingTable
 from tests.support import bag, by_key, frame, physical_plan
 
@@ -73,3 +75,24 @@ def test_open_versions_without_buckets_get_them_with_the_next_change(spark, hist
     history.table.commit(list(history.table.stage_parts(labelled, "part").values()))
     record(history, {"A": 2, "B": 3}, DAYS[2])
     assert bag(history.read()) == Counter([closed, still_open, ("B", 3, DAYS[2], None, None)])
+
+
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_unchanged_products_are_left_out_before_choosing(spark, history, monkeypatch, is_crowded):
+    offered = []
+
+    def choose(rows):
+        offered.append(rows.count())
+        return preferred_rows(rows)
+
+    if is_crowded:
+        monkeypatch.setattr(sieve, "SIEVE_WORDS", 1)
+    record(history, PRICES | {"gone": 1}, DAYS[0])
+    today = PRICES | {"P1": None, "new": 1}
+    repeats = [("P2", -1), ("P3", 1), ("P4", 0)]
+    history.record(frame(spark, LAYOUT, [*today.items(), *repeats]), DAYS[1], choose)
+    assert offered[0] > 6 if is_crowded else offered == [6]
+    assert bag(history.versions_on([DAYS[1]]), "item_code", "price", "version_no") == Counter(
+        (code, price, 1 + (code in ("P1", "P2"))) for code, price in (today | {"P2": -1}).items()
+    )
+    assert by_key(history.as_of(DAYS[0]), "item_code", "price") == PRICES | {"gone": 1}
