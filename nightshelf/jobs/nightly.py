@@ -19,13 +19,7 @@ from nightshelf.model import phases
 from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap
 from nightshelf.model.schemas import KEY
 from nightshelf.operators.alerts import DEFAULT_ROUTES, PER_ITEM, STOPPED, Route, one_run
-from nightshelf.operators.changes import (
-    ClearingLimit,
-    DeletionLimit,
-    Turnover,
-    change_summary,
-    turnover_summary,
-)
+from nightshelf.operators.changes import ClearingLimit, DeletionLimit, Turnover, turnover_summary
 from nightshelf.operators.documents import build_documents
 from nightshelf.operators.skew import shuffled
 from nightshelf.sinks.history import SnapshotHistory
@@ -205,7 +199,8 @@ class SyncRun:
 
     def _compare(self, extract: Extract) -> dict[str, Any]:
         self._options.attribute_map.check_columns(self.state.schema.names)
-        compared = self._options.policy.compare(extract, self._options.scope, self.state)
+        guarded = {"for_summary": True} if self._options.guard else {}
+        compared = self._options.policy.compare(extract, self._options.scope, self.state, **guarded)
         return {**compared._asdict(), "has_documents": not self._rows_to_send(compared).isEmpty()}
 
     def _guard(self) -> dict[str, Any]:
@@ -213,8 +208,7 @@ class SyncRun:
         if limit := self._options.deletion_limit:
             summaries.append(turnover_summary(self.state.spark, self.turnover(), limit))
         if limit := self._options.guard:
-            pairs = self._options.policy.lasting_pairs(self.state, self._comparison)
-            summaries.append(change_summary(pairs, limit))
+            summaries.append(self._options.policy.summary(self.state, self._comparison, limit))
         summary = reduce(DataFrame.union, summaries)
         broken = self.outputs.write_change_summary(summary, self.run_id).where("stop")
         columns = sorted(row.column_name for row in broken.collect())
@@ -306,11 +300,20 @@ def run_sync(
     return run
 
 
-def seed_state(sources: Extract, state_dir: str, scope: Scope = Scope()) -> SnapshotState:
-    """Commit today's snapshot as the first state and send nothing, for a PIM that is filled."""
+def seed_state(
+    sources: Extract, state_dir: str, scope: Scope = Scope(), *, by_key: bool = False
+) -> SnapshotState:
+    """Commit today's snapshot as the first state and send nothing, for a PIM that is filled.
+
+    With `by_key`, each product's preferred row is stored in buckets, so that even the first sync by
+    key neither shuffles nor rewrites the state.
+    """
     state = snapshot_state(_session_of(sources), state_dir)
     if state.versions():
         raise FileExistsError(f"{state_dir} already has a state; seeding would hide its changes")
     with working_tables():
-        state.save(scope.snapshot(sources), based_on=0)
+        if by_key:
+            state.commit(state.stage_base(scope.current_rows(sources)), based_on=0)
+        else:
+            state.save(scope.snapshot(sources), based_on=0)
     return state

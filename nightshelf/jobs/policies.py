@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from nightshelf.functions.sql import struct_of
+from nightshelf.functions.sql import array_of, quoted, struct_of
 from nightshelf.functions.status import unanswered
 from nightshelf.jobs.scope import Extract, Scope
 from nightshelf.jobs.state import SnapshotState
 from nightshelf.model.schemas import KEY, TEXT
-from nightshelf.operators.changes import TURNOVER_COUNTS, Turnover
+from nightshelf.operators.changes import TURNOVER_COUNTS, ClearingLimit, Turnover, change_summary
 from nightshelf.operators.columns import aggregate
 from nightshelf.operators.diff import (
     changed_rows,
@@ -30,13 +30,15 @@ from nightshelf.sinks.publish import product_outcomes
 
 CHANGED = "changed"
 
+_KEPT = "kept"
+
 
 class Comparison(NamedTuple):
     """The version that a run compared with, its staged folders, and what it counted on the way."""
 
     based_on: int
     parts: dict[str, str]
-    counts: dict[str, int]
+    counts: dict[str, int | list[int]]
 
 
 class SyncPolicy(ABC):
@@ -76,15 +78,33 @@ class ByKey(SyncPolicy):
 
     label = "change_type"
 
-    def compare(self, extract: Extract, scope: Scope, state: SnapshotState) -> Comparison:
+    def compare(
+        self, extract: Extract, scope: Scope, state: SnapshotState, for_summary: bool = False
+    ) -> Comparison:
+        """With `for_summary`, also keep what spares `summary` a second pass over the state."""
         version, seen = state.latest_version(), Observation()
-        counts = (F.expr(count).alias(name) for name, count in TURNOVER_COUNTS.items())
-        pairs = state.pair_with(scope.current_rows(extract), version).observe(seen, *counts)
-        parts = {CHANGED: state.stage(changed_rows(pairs))}
-        return Comparison(version, parts, seen.get)
+        counts = TURNOVER_COUNTS | ({_KEPT: _kept_cells(state)} if for_summary else {})
+        observed = (F.expr(count).alias(name) for name, count in counts.items())
+        pairs = state.pair_with(scope.current_rows(extract), version).observe(seen, *observed)
+        changes = changed_rows(pairs, carry=["previous"] if for_summary else [])
+        return Comparison(version, {CHANGED: state.stage(changes)}, seen.get)
 
     def turnover(self, state: SnapshotState, compared: Comparison) -> Turnover:
-        return Turnover(**compared.counts)
+        return Turnover(*(compared.counts[name] for name in Turnover._fields))
+
+    def summary(
+        self, state: SnapshotState, compared: Comparison, limit: ClearingLimit
+    ) -> DataFrame:
+        """The `change_summary` of the products that are in both snapshots."""
+        if _KEPT not in compared.counts:
+            return change_summary(self.lasting_pairs(state, compared), limit)
+        cells = StructType([field for field in state.schema if field.name != KEY])
+        stored = StructType([*self.changes(state, compared).schema, StructField("previous", cells)])
+        changes = state.spark.read.schema(stored).parquet(compared.parts[CHANGED])
+        updates = changes.where("change_type = 'update'")
+        pairs = updates.selectExpr("previous", f"{struct_of(cells.names)} AS current")
+        kept = dict(zip(cells.names, compared.counts[_KEPT]))
+        return change_summary(pairs, limit, kept=kept)
 
     def lasting_pairs(self, state: SnapshotState, compared: Comparison) -> DataFrame:
         """The structs `previous` and `current` of each product that is in both snapshots."""
@@ -109,6 +129,14 @@ class ByKey(SyncPolicy):
         return state.stage_applied(settled, compared.based_on)
 
 
+def _kept_cells(state: SnapshotState) -> str:
+    """An aggregate over pairs: how many unchanged products fill each column, if there are any."""
+    unchanged = "change_type = 'unchanged'"
+    cells = (quoted(name, "previous") for name in state.schema.names if name != KEY)
+    counts = array_of(f"count_if({unchanged} AND {cell} IS NOT NULL)" for cell in cells)
+    return f"IF(count_if({unchanged}) > 0, {counts}, array())"
+
+
 class ByContent(SyncPolicy):
     """Compare by content, send removed products once more, and move on despite rejections.
 

@@ -1,5 +1,6 @@
 """What a night's changes consist of. The inputs are paired rows, from `diff.pair_rows`."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -93,13 +94,18 @@ TURNOVER_COUNTS = {
 
 
 def change_summary(
-    pairs: DataFrame, limit: ClearingLimit = ClearingLimit(), deletions: DeletionLimit | None = None
+    pairs: DataFrame,
+    limit: ClearingLimit = ClearingLimit(),
+    deletions: DeletionLimit | None = None,
+    kept: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Per column, among the products in both snapshots: how many were set, changed or cleared.
 
     A source table that was extracted only in part shows here as a column cleared for many, and
     `stop` says that a column is beyond the `limit`. Whole products that are missing show only in
     the row that `deletions` adds: that of the key, which an insert sets and a delete clears.
+
+    Unchanged products can be left out of `pairs` if `kept` says how many of them fill each column.
     """
     columns = pairs.schema["current"].dataType.names
 
@@ -120,6 +126,11 @@ def change_summary(
         changed="count_if(fate = 'changed')",
         cleared="count_if(fate = 'cleared')",
     )
+    if kept:
+        cells = array_of(f"{kept[column]}L" for column in columns)
+        filled = pairs.sparkSession.sql(f"SELECT pos + 1, col, 0L, 0L, 0L FROM posexplode({cells})")
+        sums = {count: f"sum({count})" for count in counts.columns[1:]}
+        counts = aggregate(counts.union(filled), ["place"], **sums)
     name = text_at("place", [KEY, *columns])
     if deletions is None:
         return _judged(counts.where("place > 0"), name, _is_beyond(limit))

@@ -46,12 +46,16 @@ def pair_rows(
     )
 
 
-def changed_rows(pairs: DataFrame, key: str = KEY) -> DataFrame:
-    """The change set of paired rows: `change_type` and the current row, or a delete's last row."""
+def changed_rows(pairs: DataFrame, key: str = KEY, carry: Sequence[str] = ()) -> DataFrame:
+    """The change set of paired rows: `change_type` and the current row, or a delete's last row.
+
+    The columns named in `carry` are passed on.
+    """
+    carried = [quoted(column) for column in carry]
     return (
         pairs.where("change_type <> 'unchanged'")
-        .selectExpr("change_type", quoted(key), "coalesce(current, previous) AS latest")
-        .selectExpr("change_type", quoted(key), "latest.*")
+        .selectExpr("change_type", quoted(key), "coalesce(current, previous) AS latest", *carried)
+        .selectExpr("change_type", quoted(key), "latest.*", *carried)
     )
 
 

@@ -193,7 +193,7 @@ def run_sync_guarded(
     first, *later = archived_nights(archive) or [RUN_DATE]
     folder = new_folder(spark, "sync")
     folders = (f"{folder}/state", f"{folder}/output")
-    nightly.seed_state(preferred_rows(snapshot_of(archive, first)), folders[0])
+    nightly.seed_state(snapshot_of(archive, first), folders[0], by_key=True)
     options = nightly.SyncOptions(guard=guard)
     nights = []
     for night in later or [first]:

@@ -7,6 +7,8 @@ import pytest
 from nightshelf.jobs import nightly
 from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap
 from nightshelf.model.schemas import SNAPSHOT
+from nightshelf.operators.changes import ClearingLimit, change_summary
+from nightshelf.operators.diff import pair_rows
 from nightshelf.operators.documents import payload_json
 from nightshelf.plans import sync
 from nightshelf.transports.stand_in import stand_in_pim
@@ -35,3 +37,21 @@ def test_outcomes_and_saved_prices_are_joined_without_a_broadcast(run):
     shown = sync.Rehearsal.with_saved_price(run.outcomes(), run)
     assert bag(shown, "identifier", "outcome", "in_state") == {("A", "accepted", True): 1}
     assert "Broadcast" not in physical_plan(shown)
+
+
+def test_a_guarded_night_reads_a_seeded_state_once_and_unshuffled(spark, tmp_path, written_plans):
+    before, after = (
+        frame(spark, SNAPSHOT, [{"item_code": code, "title70": t} for code, t in titles.items()])
+        for titles in (
+            {"same": "a", "empty": None, "edited": "a", "cleared": "a", "set": None, "gone": "a"},
+            {"same": "a", "empty": None, "edited": "b", "cleared": None, "set": "b", "new": "b"},
+        )
+    )
+    folders = str(tmp_path / "state"), str(tmp_path / "out")
+    nightly.seed_state(before.union(before), folders[0], by_key=True)
+    limit = ClearingLimit(products=1)
+    run = nightly.run_sync(after, *folders, DAY, stand_in_pim, nightly.SyncOptions(guard=limit))
+    assert run.stopped_by == ["title70"]
+    assert [plan.count("Exchange") for plan in written_plans if "spark_catalog" in plan] == [1]
+    summary = spark.read.parquet(*run.outputs.locate("change_summary", run.run_id))
+    assert bag(summary) == bag(change_summary(pair_rows(after, before), limit))
