@@ -19,7 +19,7 @@ from nightshelf.model.attributes import DEFAULT_MAP, AttributeMap
 from nightshelf.model.phases import ASSOCIATIONS, PHASES, VALUES
 from nightshelf.operators import patches
 from nightshelf.operators.alerts import DEFAULT_ROUTES, Route, one_run
-from nightshelf.operators.columns import melt
+from nightshelf.operators.columns import aggregate, melt
 from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.diff import changed_rows
 from nightshelf.operators.documents import payload_json
@@ -30,6 +30,7 @@ from nightshelf.sinks.catalog import CatalogTable
 from nightshelf.sinks.outputs import Outputs
 from nightshelf.sinks.publish import RequestLimits, product_outcomes, publish_phase
 from nightshelf.sources.tables import Sources
+from nightshelf.storage.bucketed import materialize_bucketed
 from nightshelf.storage.scratch import materialize, working_tables
 from nightshelf.transports.delivery import Transport
 
@@ -102,11 +103,16 @@ class Correction:
         return self.outputs.responses(self.run_id)
 
     def exchanges(self) -> DataFrame:
-        """Each `identifier` and `phase` that was sent, with its `payload` and `status_code`."""
+        """Each `identifier` and `phase` that was sent, with its `payload` and `status_code`.
+
+        Payloads are shuffled by `identifier` alone, so another join on it does not move them again.
+        """
         payloads = {p: f"IF({_TAKES_PART[p]}, {payload_json(p)}, NULL)" for p in PHASES}
         sent = melt(self.documents(), ["identifier"], payloads, "phase", "payload")
-        answers = self.responses().select("identifier", "phase", "status_code")
-        return sent.join(answers, ["identifier", "phase"])
+        listed = "collect_list(struct(phase, status_code))"
+        answers = aggregate(self.responses(), ["identifier"], answers=listed)
+        status = "explode(filter(answers, a -> a.phase = phase).status_code) AS status_code"
+        return sent.join(answers, "identifier").selectExpr(*sent.columns, status)
 
 
 def repair_catalog(
@@ -122,7 +128,7 @@ def repair_catalog(
     """
     job = Correction(sources.spark, "repair", dispatch)
     based_on = job.step("begin", catalog.latest_version)
-    current = materialize(current_rows(sources), "current-rows")
+    current = materialize_bucketed(current_rows(sources), attribute_map.key_column, "current-rows")
 
     def repairs(version: int) -> DataFrame:
         return patches.needed_repairs(current, catalog.read(version), attribute_map)

@@ -13,6 +13,7 @@ from nightshelf.operators.documents import RowMapping
 from nightshelf.operators.erp import item_codes
 from nightshelf.storage.scratch import materialize
 
+_VALUE_FIELDS = ("code", "data", "unit")
 _LISTS = {a.catalog_field: quoted(a.catalog_field, "associations") for a in ASSOCIATIONS}
 _ALL_ENTRIES = f"concat({', '.join(f'coalesce({ids}, array())' for ids in _LISTS.values())})"
 
@@ -21,6 +22,18 @@ def _joined(entries: str) -> str:
     return f"concat_ws(',', {entries})"
 
 
+def packed_values(entries: str) -> str:
+    """SQL for a column of attribute values as one array per field, which is less to shuffle."""
+    fields = {field: f"{entries}.{field}" for field in _VALUE_FIELDS}
+    return named_struct(fields | {"filled": f"transform({entries}, v -> v IS NOT NULL)"})
+
+
+def unpacked_values(packed: str) -> str:
+    """SQL for the attribute values from which a column of `packed_values` was made."""
+    entry = named_struct({field: f"{packed}.{field}[i]" for field in _VALUE_FIELDS})
+    return f"transform({packed}.filled, (is_filled, i) -> IF(is_filled, {entry}, NULL))"
+
+
 def catalog_products(rows: DataFrame, attribute_map: AttributeMap = DEFAULT_MAP) -> DataFrame:
     """The documents of snapshot rows, in the layout of a catalog."""
     mapping = RowMapping(attribute_map, rows.schema)
@@ -64,12 +77,15 @@ def merge_into_catalog(catalog: DataFrame, sent: DataFrame) -> DataFrame:
         join_null_safe(catalog, sent.select("identifier"), ["identifier"], how)
         for how in ("left_anti", "left_semi")
     )
-    incoming = sent.selectExpr("identifier", "struct(*) AS new", "attribute_values.code AS codes")
-    kept = "filter(coalesce(attribute_values, array()), v -> NOT array_contains(codes, v.code))"
+    parts = f"struct(enabled, associations, {packed_values('attribute_values')} AS packed)"
+    incoming = sent.selectExpr("identifier", f"{parts} AS new")
+    given = f"filter({unpacked_values('new.packed')}, v -> v.data IS NOT NULL)"
+    is_unsent = "v -> NOT array_contains(new.packed.code, v.code)"
+    kept = f"filter(coalesce(attribute_values, array()), {is_unsent})"
     merged = join_null_safe(incoming, matched, ["identifier"], "left").selectExpr(
         "identifier",
         "coalesce(new.enabled, enabled) AS enabled",
-        f"filter(new.attribute_values, v -> v.data IS NOT NULL) || {kept} AS attribute_values",
+        f"{given} || {kept} AS attribute_values",
         "coalesce(new.associations, associations) AS associations",
     )
     return untouched.unionByName(merged.where("enabled IS NOT NULL"))
@@ -111,7 +127,7 @@ def catalog_drift(
     """Every way in which the catalog differs from the current rows.
 
     Products are joined whole and their attributes compared afterwards, so the shuffle moves one
-    row per product rather than one per value.
+    row per product rather than one per value. Both sides list their values in the map's order.
     """
     mapping = RowMapping(attribute_map, current.schema)
     wanted = current.selectExpr(
@@ -119,35 +135,41 @@ def catalog_drift(
         f"{mapping.enabled} AS source_enabled",
         f"{mapping.texts()} AS texts",
     )
-    held = with_held_values(catalog).selectExpr(
-        "identifier", "enabled", "map_from_arrays(held.code, held) AS held"
+    codes = array_of(literal(a.code) for a in attribute_map.attributes)
+    # As a generator's output, the map is built once per product instead of once per code.
+    held = (
+        with_held_values(catalog)
+        .selectExpr("*", "explode(array(map_from_arrays(held.code, held))) AS by_code")
+        .selectExpr("*", f"transform({codes}, code -> by_code[code]) AS mapped")
+        .selectExpr("identifier", "enabled", "mapped.data AS pim_texts", "mapped.unit AS pim_units")
     )
     # Place 0 stands for the product itself; the attributes follow where both sides have it.
     places = "array(NULL) || IF(enabled IS NULL OR source_enabled IS NULL, array(), texts)"
     code = text_at("place", [None, *(a.code for a in attribute_map.attributes)])
+    at_place = f"struct({code}, get(pim_texts, place - 1), get(pim_units, place - 1))"
     amounts = [a.code for a in attribute_map.of_kind(Kind.PRICE, Kind.MEASURE)]
-    same_amount = f"{is_one_of('attribute', amounts)} AND {same_number('source_data', 'pim.data')}"
-    same_unit = f"pim.unit <=> {text_at('place - 1', (a.unit for a in attribute_map.attributes))}"
+    same_amount = f"{is_one_of('attribute', amounts)} AND {same_number('source_data', 'pim_data')}"
+    same_unit = f"pim_unit <=> {text_at('place - 1', (a.unit for a in attribute_map.attributes))}"
     problem = f"""
         CASE WHEN enabled IS NULL THEN 'not_in_pim'
              WHEN source_enabled IS NULL THEN 'only_in_pim'
              WHEN place = 0 THEN IF(enabled = source_enabled, NULL, 'enabled_differs')
-             WHEN pim IS NULL THEN IF(source_data IS NULL, NULL, 'value_missing')
+             WHEN pim_data IS NULL THEN IF(source_data IS NULL, NULL, 'value_missing')
              WHEN source_data IS NULL THEN 'value_stale'
-             WHEN NOT ({same_unit} AND (source_data = pim.data OR {same_amount}))
+             WHEN NOT ({same_unit} AND (source_data = pim_data OR {same_amount}))
                  THEN 'value_differs'
         END"""
     return (
         wanted.join(held, "identifier", "full")
         .selectExpr("*", f"posexplode({places}) AS (place, source_data)")
-        .selectExpr("*", f"inline(array(struct({code}, held[{code}]))) AS (attribute, pim)")
+        .selectExpr("*", f"inline(array({at_place})) AS (attribute, pim_data, pim_unit)")
         .selectExpr(
             "identifier",
             f"{problem} AS problem",
             "attribute",
             "source_data",
-            "pim.data AS pim_data",
-            "pim.unit AS pim_unit",
+            "pim_data",
+            "pim_unit",
         )
         .where("problem IS NOT NULL")
     )

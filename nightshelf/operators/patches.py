@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from nightshelf.functions.sql import array_of, literal, lookup, named_struct, quoted
 from nightshelf.functions.status import accepted
 from nightshelf.model.attributes import DEFAULT_MAP, Attribute, AttributeMap
-from nightshelf.operators.catalog import catalog_drift
+from nightshelf.operators.catalog import catalog_drift, packed_values, unpacked_values
 from nightshelf.operators.columns import aggregate
 from nightshelf.operators.documents import RowMapping, envelope, text_in_document
+from nightshelf.operators.skew import shuffled
 
 # What undoing does to a product, by the change that leads back to the earlier night.
 UNDOING = {"insert": "restore", "update": "revert", "delete": "disable"}
@@ -42,7 +43,7 @@ def needed_repairs(
     return (
         current.selectExpr(f"{mapping.identifier} AS identifier", f"{mapping.lists()} AS wanted")
         .join(catalog, "identifier", "left")
-        .join(drift, "identifier", "left")
+        .join(shuffled(drift), "identifier", "left")
         .selectExpr(
             "identifier",
             "enabled IS NULL AS is_new",
@@ -67,7 +68,7 @@ def repair_documents(
 
     values = named_struct({a.code: patch(a) for a in attribute_map.attributes})
     products = current.selectExpr("*", f"{mapping.identifier} AS identifier")
-    return products.join(repairs, "identifier").selectExpr(
+    return products.join(shuffled(repairs), "identifier").selectExpr(
         "identifier",
         f"IF(needs_values, {mapping.enabled}, NULL) AS enabled",
         f"IF(needs_values, {values}, NULL) AS `values`",
@@ -91,12 +92,19 @@ def accepted_parts(
         for a in attribute_map.associations
     }
     took_values, took_lists = accepted("values_status"), accepted("associations_status")
-    taken = documents.join(outcomes.where(f"{took_values} OR {took_lists}"), "identifier")
+    # Without their envelopes, the values are much less to shuffle.
+    parts = documents.selectExpr("*", f"{entries} AS entries").selectExpr(
+        "identifier",
+        "enabled",
+        f"{packed_values('entries')} AS packed",
+        f"{named_struct(lists)} AS lists",
+    )
+    taken = parts.join(outcomes.where(f"{took_values} OR {took_lists}"), "identifier")
     return taken.selectExpr(
         "identifier",
         f"IF({took_values}, enabled, NULL) AS enabled",
-        f"IF({took_values}, {entries}, array()) AS attribute_values",
-        f"IF({took_lists}, {named_struct(lists)}, NULL) AS associations",
+        f"IF({took_values}, {unpacked_values('packed')}, array()) AS attribute_values",
+        f"IF({took_lists}, lists, NULL) AS associations",
     )
 
 

@@ -1,9 +1,16 @@
 """A stored copy of the PIM's catalog, which takes the same upserts as the PIM."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightshelf.model.schemas import PIM_PRODUCT
-from nightshelf.operators.catalog import disabling_edits, merge_into_catalog, with_disabling_edits
+from nightshelf.operators.catalog import (
+    disabling_edits,
+    merge_into_catalog,
+    packed_values,
+    unpacked_values,
+    with_disabling_edits,
+)
 from nightshelf.storage.ranged import ROWS_PER_FILE, RangedTable
 
 
@@ -21,3 +28,8 @@ class CatalogTable(RangedTable):
         """Disable and unlink products in the files that this changes, and return the version."""
         edits = disabling_edits(self.read(), identifiers)
         return self.rewrite(edits.select(self.key), lambda held: with_disabling_edits(held, edits))
+
+    def _in_ranges(self, rows: DataFrame, count: int) -> DataFrame:
+        values = "attribute_values"
+        ordered = super()._in_ranges(rows.withColumn(values, F.expr(packed_values(values))), count)
+        return ordered.withColumn(values, F.expr(unpacked_values(values)))

@@ -69,13 +69,13 @@ class RangedTable(VersionedTable):
         It may add rows for those of the keys that no file holds. The new files are made full, so
         that many small changes do not leave many small files. Returns the new version.
         """
-        version, key = self.latest_version(), quoted(self.key)
+        version = self.latest_version()
         touched = self.files_holding(keys, version)
         most_rows = sum(file.rows for file in touched) + keys.count()
         rows = edit(self.read_folders([file.path for file in touched]))
-        dealt = rows.repartitionByRange(most_rows // self._rows_per_file + 1, key)
+        ordered = self._in_ranges(rows, most_rows // self._rows_per_file + 1)
         # Ranges come from a sample, so one may run somewhat over without starting another file.
-        edited = self._write(dealt.sortWithinPartitions(key), leeway=self._rows_per_file // 2)
+        edited = self._write(ordered, leeway=self._rows_per_file // 2)
         return self._commit([*set(self.ranges(version)).difference(touched), *edited], version)
 
     def files_holding(self, keys: DataFrame, version: int | None = None) -> list[FileRange]:
@@ -117,6 +117,10 @@ class RangedTable(VersionedTable):
         stored = {f"{f}/{name}" for f in own for name in files.list_names(self.spark, f)}
         return sorted(stored - needed)
 
+    def _in_ranges(self, rows: DataFrame, count: int) -> DataFrame:
+        key = quoted(self.key)
+        return rows.repartitionByRange(count, key).sortWithinPartitions(key)
+
     def _write(self, ordered: DataFrame, leeway: int = 0) -> list[FileRange]:
         folder = self.new_data_folder()
         ordered.write.option("maxRecordsPerFile", self._rows_per_file + leeway).parquet(folder)

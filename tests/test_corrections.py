@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -170,3 +171,23 @@ def test_the_documents_of_a_rollback_are_joined_without_a_broadcast(spark, tmp_p
     answered = sent.join(job.responses(), "identifier")
     assert bag(answered, "identifier", "action", "status_code") == {("A", "restore", 204): 2}
     assert "Broadcast" not in physical_plan(answered)
+
+
+def test_a_repair_moves_payloads_once_and_no_current_rows(spark, tmp_path, dispatch, only_shuffles):
+    sources = simple_sources(spark, tmp_path / "sources", {"A": {"title70": "Lamp"}})
+    catalog = CatalogTable(spark, str(tmp_path / "catalog"))
+    catalog.save(frame(spark, PIM_PRODUCT, [{"identifier": "A", "enabled": True}]))
+    result = repair_catalog(sources, catalog, dispatch(1), SMALL_MAP)
+    plan = physical_plan(result)
+    assert plan.count("Bucketed: true") == 2
+    assert not re.search(r"hashpartitioning\(identifier#\d+, phase", plan)
+    assert bag(result, "phase", "status_code", "repaired") == {("values", 204, True): 1}
+
+
+def test_a_merge_keeps_missing_and_null_values_of_other_products(spark, tmp_path):
+    odd = [None, [], [None, dict.fromkeys(["code", "data", "unit"]), {"code": "UPC", "data": ""}]]
+    rows = [{"identifier": str(v), "enabled": True, "attribute_values": v} for v in odd]
+    catalog = CatalogTable(spark, str(tmp_path))
+    before = catalog.save(frame(spark, PIM_PRODUCT, rows))
+    catalog.merge(frame(spark, PIM_PRODUCT, rows[1:2]))
+    assert sorted(catalog.read().collect()) == sorted(catalog.read(before).collect())
