@@ -16,7 +16,6 @@ from nightshelf.model.phases import VALUES
 from nightshelf.model.schemas import KEY
 from nightshelf.operators.changes import ClearingLimit, DeletionLimit
 from nightshelf.operators.columns import aggregate, join_null_safe
-from nightshelf.operators.dedupe import preferred_rows
 from nightshelf.operators.diff import upserts
 from nightshelf.operators.documents import attribute_count
 from nightshelf.operators.nights import archived_nights, snapshot_of
@@ -42,6 +41,10 @@ class Rehearsal:
         self._folders = (state_dir, new_folder(spark, "output"))
         self._sources = sources or read_sources(spark, tables_dir)
 
+    def seed(self, snapshot: DataFrame) -> DataFrame:
+        """Begin a missing state with a snapshot's preferred rows, and return these as stored."""
+        return nightly.seed_state(snapshot, self._folders[0], by_key=True).read()
+
     def run(self, run_date: date, transport: Transport, **choices: Any) -> nightly.SyncRun:
         """Run or resume the nightly job in these folders."""
         return nightly.run_sync(self._sources, *self._folders, run_date, transport, **choices)
@@ -231,9 +234,9 @@ def run_sync_history(spark: SparkSession, tables_dir: str, run_date: date = RUN_
 
     A version begins on the day on which the PIM took it, so a rejected change shows a day later.
     """
-    rehearsal = Rehearsal(spark, tables_dir)
+    rehearsal = Rehearsal(spark, tables_dir, with_state=False)
     history = SnapshotHistory(spark, new_folder(spark, "history"))
-    saved = preferred_rows(read_table(spark, tables_dir, "last_snapshot"))
+    saved = rehearsal.seed(read_table(spark, tables_dir, "last_snapshot"))
     history.start(saved, run_date - timedelta(1))
     for night, transport in enumerate((stand_in_pim, accepting_pim)):
         rehearsal.run(run_date + timedelta(night), transport, history_dir=history.table.path)

@@ -12,6 +12,7 @@ from nightshelf.operators.diff import pair_rows
 from nightshelf.operators.documents import payload_json
 from nightshelf.plans import sync
 from nightshelf.transports.stand_in import stand_in_pim
+from tests.awkward_tables import write_tables
 from tests.support import bag, by_key, frame, physical_plan
 
 SMALL_MAP = AttributeMap(tuple(a for a in DEFAULT_MAP.attributes if a.code == "Title70"))
@@ -55,3 +56,14 @@ def test_a_guarded_night_reads_a_seeded_state_once_and_unshuffled(spark, tmp_pat
     assert [plan.count("Exchange") for plan in written_plans if "spark_catalog" in plan] == [1]
     summary = spark.read.parquet(*run.outputs.locate("change_summary", run.run_id))
     assert bag(summary) == bag(change_summary(pair_rows(after, before), limit))
+
+
+def test_state_and_history_begin_from_one_reading(spark, tmp_path, written_plans, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    today = [{"item_code": "A", "warehouse_code": "000", "title150": "new"}]
+    names = ("erp_item", "erp_item_warehouse", "web_general", "web_product_info")
+    saved = {"last_snapshot": [{"item_code": "A", "title150": "old"}] * 2}
+    tables_dir = write_tables(tmp_path, dict.fromkeys(names, today) | saved)
+    versions = sync.run_sync_history(spark, tables_dir, DAY)
+    assert bag(versions, "title150", "valid_to") == {("old", DAY): 1, ("new", None): 1}
+    assert sum("last_snapshot.parquet" in plan for plan in written_plans) == 1
