@@ -4,10 +4,12 @@ Batches have the columns `SPLIT` and `line`. Every record keeps its last line fe
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from itertools import groupby, pairwise
+from functools import wraps
+from itertools import chain, groupby, pairwise
 from operator import attrgetter
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,16 @@ SURVEY = """file string, split long, size long, starts_inside boolean, ends_insi
             fits boolean, records long, head binary, tail binary"""
 # A quote that is still open after this many bytes is taken for a stray one.
 MAX_RECORD_BYTES = 8 << 20
+# A task's results wait in memory up to this size, and in a temporary file if they are larger.
+MAX_WAITING_BYTES = 32 << 20
 
 _QUOTE, _LINE_FEED, _RETURN = b'"\n\r'
 _BESIDE_A_QUOTE = list(b'",\n')
 # What `from_csv` takes for the end of its input.
 _END_MARK = "\uffff".encode()
 
+_Task = Callable[..., Iterator[pa.RecordBatch]]
+
 
 class _Lines:
     """Consecutive lines of one `split`, and where their quotes and ends are."""
@@ -84,6 +90,29 @@ class _Survey:
         self.records += len(ends)
 
 
+def _reading_first(task: _Task) -> _Task:
+    """Hold a task's results back until it has read all its lines.
+
+    Spark sends lines and takes results over one socket, and goes on sending while the task waits to
+    write. Once that socket is full in both directions, it can stall and the task with it.
+    """
+
+    @wraps(task)
+    def held_back(*arguments: object) -> Iterator[pa.RecordBatch]:
+        results = task(*arguments)
+        if (first := next(results, None)) is None:
+            return
+        with SpooledTemporaryFile(MAX_WAITING_BYTES) as waiting:
+            with pa.ipc.new_stream(waiting, first.schema) as writer:
+                for batch in chain([first], results):
+                    writer.write_batch(batch)
+            waiting.seek(0)
+            yield from pa.ipc.open_stream(waiting)
+
+    return held_back
+
+
+@_reading_first
 def survey_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Two rows of `SURVEY` per split, since its task cannot know how it starts."""
     for split, parts in groupby(_parts(batches), attrgetter("split")):
@@ -94,6 +123,7 @@ def survey_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist([dict(zip(SPLIT, split)) | asdict(s) for s in surveys])
 
 
+@_reading_first
 def inner_records(known: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each `record` between a split's head and its tail, and whether its file `has_crlf`.
 

@@ -1,6 +1,10 @@
+import tracemalloc
 from collections import Counter
+from functools import partial
 from random import Random
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from nightshelf.model.schemas import INT, TEXT, schema_of
@@ -104,3 +108,38 @@ def test_a_source_is_read_by_its_header_and_loses_no_record(spark, tmp_path, set
     for record, complaint in (("0,cut", "too many values: 0,cut"), ("yes,,B", "column New Style")):
         with pytest.raises(Exception, match=complaint):
             read(record)
+
+
+def batches_of_lines(splits, batches_per_split, lines):
+    for split in splits:
+        rows = [{"file": "items.csv", "split": split, "size": 1, "line": line} for line in lines]
+        yield from [pa.RecordBatch.from_pylist(rows)] * batches_per_split
+
+
+KNOWN = SimpleNamespace(value={("items.csv", split, 1): (False, False) for split in range(3)})
+CUT_RECORDS = partial(csv_records.inner_records, KNOWN)
+
+
+@pytest.mark.parametrize("task", [csv_records.survey_splits, CUT_RECORDS], ids=["survey", "cut"])
+def test_a_task_reads_all_its_lines_before_it_answers(task):
+    unread = batches_of_lines(range(3), 4, [b'"two', b'lines",x,1', b"x,y,2"])
+    assert len(next(task(unread))) > 0
+    assert list(unread) == []
+    assert list(task(unread)) == []
+
+
+def test_many_waiting_records_are_kept_whole_but_not_in_memory(monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_WAITING_BYTES", 1 << 20)
+    lines = [b"%s,y,%d" % (b"x" * 1_000, number) for number in range(100)]
+    found, arrow_before, arrow_peak = Counter(), pa.total_allocated_bytes(), 0
+    list(CUT_RECORDS(batches_of_lines([0], 1, lines)))
+    tracemalloc.start()
+    try:
+        for batch in CUT_RECORDS(batches_of_lines([0], 300, lines)):
+            found.update(batch["record"].to_pylist())
+            arrow_peak = max(arrow_peak, pa.total_allocated_bytes() - arrow_before)
+        _, python_peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == Counter(line + b"\n" for line in (lines * 300)[1:])
+    assert python_peak + arrow_peak < 8 << 20
